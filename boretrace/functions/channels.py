@@ -1,0 +1,54 @@
+"""The channels of a run log and the events that can be read from them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+CHANNELS = ("force_n", "feed_mm_s", "temp1_c", "temp2_c")
+
+# What the rigs define: the text logged at breakthrough, the force above which the drill touches
+# the specimen, and the force that the controller holds under regulation.
+MARKER = "False Signal Received"
+CONTACT_N = 0.5
+SETPOINT_N = 40.0
+
+# Bone takes lasting damage from this temperature on.
+OVERHEAT_C = 47.0
+
+
+def without_nan(name: str) -> Column:
+    """The column as a double, NaN as null: Spark would rank NaN above every real reading."""
+    return F.when(~F.isnan(name), F.col(name).cast("double"))
+
+
+def has(name: str) -> Column:
+    """Whether the row holds a reading in this column, in a form that reaches the Parquet scan."""
+    return F.col(name).isNotNull() & ~F.isnan(name)
+
+
+def is_marker() -> Column:
+    """Whether the row holds the breakthrough marker, spelt exactly."""
+    return F.col("marker").eqNullSafe(MARKER)
+
+
+def is_contact() -> Column:
+    """Whether the row's force shows contact. NaN must already have been turned into null."""
+    return F.col("force_n") > CONTACT_N
+
+
+def where(condition: Column, name: str) -> Column:
+    """The named column on rows that meet ``condition`` and null elsewhere."""
+    return F.when(condition, F.col(name))
+
+
+def first_in_file(name: str, condition: Column) -> Column:
+    """Aggregate: the column on the first row that meets ``condition``.
+
+    Slow temperature reads are written behind later force rows, so "first" goes by the position
+    in the file and never by time.
+    """
+    return F.min_by(name, where(condition, "row_no"))
+
+
+def last_in_file(name: str, condition: Column) -> Column:
+    """Aggregate: the column on the last row, by position, that meets ``condition``."""
+    return F.max_by(name, where(condition, "row_no"))

@@ -1,0 +1,28 @@
+"""Rounding and axis arithmetic."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_hundredths(value: Column) -> Column:
+    """Round as the lab's reports do: scale by 100, take the nearest integer, halves to even.
+
+    This differs from decimal rounding: 2.675 gives 2.68 although the double lies just below it.
+    """
+    return F.rint(value * 100) / 100
+
+
+def floor_to(value: Column, step: int) -> Column:
+    """The greatest multiple of ``step`` that is not above ``value``, so -0.3 gives ``-step``."""
+    whole = F.floor(value)
+    return whole - F.pmod(whole, F.lit(step))
+
+
+def steps(low: Column, high: Column, step: int = 1) -> Column:
+    """The array ``low, low + step, ...`` up to ``high``; empty when ``low`` exceeds ``high``."""
+    return F.when(low <= high, F.sequence(low, high, F.lit(step))).otherwise(F.array())
+
+
+def record(**fields: Column | str | int | float | None) -> Column:
+    """A struct with the given fields; plain Python values become literals."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])

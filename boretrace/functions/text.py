@@ -1,0 +1,45 @@
+"""Text that the jobs print or clean."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The wording that the lab knows: the live echo line and the lines of the averages report.
+ECHO_LINE = "Vrijeme: %s s, Aksijalna sila: %s N"
+REPORT_LABELS = {
+    "file_count": "Broj učitanih CSV datoteka",
+    "avg_max_force_n": "Prosječna najviša aksijalna sila",
+    "avg_drill_time_s": "Prosječno vrijeme bušenja",
+    "avg_temp_rise_c": "Prosječno povišenje temperature",
+    "avg_max_temp_c": "Prosječna maksimalna zabilježena temperatura",
+}
+
+_FIRST_COMMENT = r"(?s)\A(.*?)<!--.*?(?:-->|\z)"
+
+
+def echo_line(t_s: Column, force_n: Column) -> Column:
+    """The live line for one force reading, in any locale, with exact halves rounded to even."""
+    time = F.call_function("format_number", t_s, F.lit("0.00"))
+    force = F.call_function("format_number", force_n, F.lit("0.000000"))
+    return F.format_string(ECHO_LINE, time, force)
+
+
+def report_text() -> Column:
+    """A row of the folder report as text: the folder, then one labelled line per figure."""
+    lines = [
+        F.concat(F.lit(f"{label}: "), F.col(name).cast("string"))
+        for name, label in REPORT_LABELS.items()
+    ]
+    return F.concat_ws("\n", F.format_string("[%s]", "folder"), *lines)
+
+
+def strip_comments(text: Column) -> Column:
+    """Delete ``<!-- ... -->`` comments; an unclosed one reaches to the end of the text.
+
+    Deleting a comment can join its neighbours into a new opener, so comments go one at a time,
+    leftmost first. Each takes a "!" with it, which bounds the number of passes.
+    """
+    passes = F.sequence(F.lit(1), F.regexp_count(text, F.lit("!")))
+    stripped = F.aggregate(
+        passes, text, lambda rest, _: F.regexp_replace(rest, _FIRST_COMMENT, "$1")
+    )
+    return F.when(text.contains("<!--"), stripped).otherwise(text)

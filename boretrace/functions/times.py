@@ -1,0 +1,49 @@
+"""Arithmetic on timestamps without zone. No result depends on the session's time zone."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_EXACT_SECONDS = "decimal(18,6)"
+
+# The loggers name a run's file after its start.
+_RUN_FILE_NAME = "output_%s.csv"
+_RUN_FILE_STAMP = r"\Aoutput_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)([0-5]\d)"
+
+# Month/day/year with a 12-hour clock, as in "3/7/2025 4:05:09 PM".
+_TWELVE_HOUR_TIME = r"\A(\d\d?)/(\d\d?)/(\d{4}) (0?[1-9]|1[0-2]):(\d\d):([0-5]\d) [AP]M\z"
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` as a double."""
+    return (end - start).cast(_EXACT_SECONDS).cast("double")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Whole microseconds from ``start`` to ``end``."""
+    return ((end - start).cast(_EXACT_SECONDS) * 1_000_000).cast("long")
+
+
+def run_file_name(started_at: Column) -> Column:
+    """``output_YYYYMMDD_HHMMSS.csv`` for a run that started at the given time."""
+    to_the_second = F.substring_index(started_at.cast("string"), ".", 1)
+    return F.format_string(_RUN_FILE_NAME, F.translate(to_the_second, " -:", "_"))
+
+
+def time_in_file_name(file_name: Column) -> Column:
+    """The start time in a run file's name; null for other names and impossible times."""
+    return _timestamp(*_numbers(file_name, _RUN_FILE_STAMP))
+
+
+def twelve_hour_time(text: Column) -> Column:
+    """Read times like ``3/7/2025 4:05:09 PM``; null for other forms and impossible dates."""
+    month, day, year, hour, minute, second = _numbers(text, _TWELVE_HOUR_TIME)
+    afternoon = F.when(text.endswith("PM"), 12).otherwise(0)
+    return _timestamp(year, month, day, hour % 12 + afternoon, minute, second)
+
+
+def _numbers(text: Column, pattern: str) -> list[Column]:
+    return [F.regexp_extract(text, pattern, group).try_cast("int") for group in range(1, 7)]
+
+
+def _timestamp(year: Column, *rest: Column) -> Column:
+    return F.when(year > 0, F.try_make_timestamp_ntz(year, *rest))

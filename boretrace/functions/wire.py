@@ -1,0 +1,42 @@
+"""Decoders for what the force sensor and the controller send."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The devices' conventions: the two control codes, the size of a feed packet, the sensor's scale.
+ON_CODE = b"\x01\x00"
+OFF_CODE = b"\x00\x00"
+PACKET_BYTES = 4
+COUNTS_PER_NEWTON = 1_000_000
+
+
+def axial_counts(axes: Column) -> Column:
+    """The Z value of a raw X, Y, Z reading; null when the reading is too short to have one."""
+    return F.get(axes, 2)
+
+
+def newtons(zero_counts: Column, counts: Column) -> Column:
+    """Axial force against a zero. Counts fall under load, so the sign flips."""
+    return (zero_counts - counts) / COUNTS_PER_NEWTON
+
+
+def switches_on(code: Column) -> Column:
+    """True for an ON code, false for an OFF code, null for anything else."""
+    return F.when(code == F.lit(ON_CODE), True).when(code == F.lit(OFF_CODE), False)
+
+
+def is_whole_packet(payload: Column) -> Column:
+    """Whether a feed payload has exactly the length of one value."""
+    return F.length(payload) == PACKET_BYTES
+
+
+def big_endian_float(payload: Column) -> Column:
+    """The exact value of a 32-bit IEEE 754 float; null for other lengths, NaN and infinity."""
+    bits = F.conv(F.hex(payload), 16, 10).cast("long")
+    sign = F.when(F.shiftright(bits, 31) == 1, -1.0).otherwise(1.0)
+    exponent = F.shiftright(bits, 23).bitwiseAND(0xFF)
+    fraction = bits.bitwiseAND(0x7FFFFF)
+    subnormal = fraction * 2.0**-149
+    normal = (fraction + 2**23) * F.pow(2.0, exponent - 150)
+    size = F.when(exponent == 0, subnormal).when(exponent < 0xFF, normal)
+    return F.when(is_whole_packet(payload), sign * size)

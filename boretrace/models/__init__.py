@@ -1,0 +1 @@
+"""Fits, searches and learned models over the runs."""

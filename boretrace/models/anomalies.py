@@ -1,0 +1,67 @@
+"""Runs whose curves have an unusual shape for their specimen and drilling mode."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has
+from boretrace.models.profiles import block_means, force_profiles
+from boretrace.operators import folds, groups
+from boretrace.operators.cohorts import LABELS, MAD_PER_SIGMA, robust_scores
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import of_runs, per_run
+from boretrace.sources.workspace import checkpoint
+
+TEMPERATURE_BLOCKS = 8
+
+# Curves flatter than this are not stretched any further, since that would only magnify noise.
+_LEAST_SWING = 1.0
+# Shapes are of order 1. Peers that agree more closely than this do not make small offsets odd.
+_LEAST_MAD = 0.01
+
+
+def curve_anomaly_scores(runs: DataFrame, samples: DataFrame, least_peers: int = 5) -> DataFrame:
+    """One row per listed run whose curves have enough peers, ranked within specimen and mode.
+
+    A shape is a curve's block means, freed of its level and size. The normal shape is the median
+    of each block over the peers, and its tolerance their median absolute deviation, so odd runs
+    do not bend the norm. ``force_score`` and ``temp_score`` are the root mean square of a run's
+    robust z-scores, about 1 for an ordinary run; ``score`` is the greater of the two.
+    ``worst_curve`` and ``worst_block`` say where to look, and ``place`` 1 is the oddest run.
+    """
+
+    def temperature_profile(rows: DataFrame, run: Groups) -> DataFrame:
+        return block_means(rows, run, "temp1_c", TEMPERATURE_BLOCKS)
+
+    temperatures = per_run(samples, temperature_profile, keep=has("temp1_c"))
+    shapes = _shape(force_profiles(samples), "force", F.lit(0.0)).unionByName(
+        _shape(temperatures, "temperature", F.col("profile")[0])
+    )
+    blocks = checkpoint(of_runs(shapes, runs, *LABELS))
+    normed = robust_scores(blocks, [*LABELS, "curve", "block"]).where(F.col("peers") >= least_peers)
+    z = MAD_PER_SIGMA * (F.col("value") - F.col("median")) / F.greatest("mad", F.lit(_LEAST_MAD))
+
+    def oddness(curve: str) -> Column:
+        return F.sqrt(F.avg(F.when(F.col("curve") == curve, z * z)))
+
+    worst = F.max(F.struct(F.abs(z), "curve", "block"))
+    scores = normed.groupBy("run_id", *LABELS).agg(
+        F.max("peers").alias("peers"),
+        oddness("force").alias("force_score"),
+        oddness("temperature").alias("temp_score"),
+        F.greatest(oddness("force"), oddness("temperature")).alias("score"),
+        worst["curve"].alias("worst_curve"),
+        (worst["block"] + 1).alias("worst_block"),
+    )
+    sortable = checkpoint(scores.withColumn("rank", -F.col("score")))
+    return groups.scan(sortable, LABELS, ["rank", "run_id"], place=folds.position()).drop("rank")
+
+
+def _shape(profiles: DataFrame, curve: str, level: Column) -> DataFrame:
+    """One row per block: its offset from ``level``, as a share of the curve's mean offset."""
+    offsets = F.transform("profile", lambda mean: mean - level)
+    swing = F.aggregate(offsets, F.lit(0.0), lambda total, x: total + F.abs(x)) / F.size(offsets)
+    scale = F.greatest(swing, F.lit(_LEAST_SWING))
+    scaled = profiles.select("run_id", offsets.alias("offsets"), scale.alias("scale"))
+    blocks = scaled.select("*", F.posexplode("offsets").alias("block", "offset"))
+    value = (F.col("offset") / F.col("scale")).alias("value")
+    return blocks.select("run_id", F.lit(curve).alias("curve"), "block", value)

@@ -1,0 +1,99 @@
+"""An early warning of breakthrough, from nothing but what the run has shown so far."""
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has, is_contact, where
+from boretrace.models.training import SEED, Learned, feature_vector, fit_and_reload, is_held_out
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import FILE_ORDER, force_or_marker, in_hole, per_run, with_phases
+from boretrace.sources.workspace import checkpoint, stage
+
+# About a tenth and a half of a second of force readings.
+_RECENT_READINGS = (6, 32)
+_EXAMPLE = ("run_id", "row_no", "imminent")
+
+
+def predict_breakthrough(samples: DataFrame, model_path: str, warning_s: float = 0.5) -> Learned:
+    """Score each drilling force reading of the held-out runs for an end within ``warning_s``.
+
+    The quality is the area under the ROC curve, for which guessing gives 0.5.
+    """
+    described = stage(_examples(samples, warning_s), "breakthrough-examples")
+    vector = feature_vector(name for name in described.columns if name not in _EXAMPLE)
+    examples = described.select(*_EXAMPLE, vector.alias("features"))
+    labelled = examples.withColumn("label", F.col("imminent").cast("double"))
+
+    forest = RandomForestClassifier(numTrees=12, maxDepth=6, featureSubsetStrategy="0.5", seed=SEED)
+    model = fit_and_reload(forest, labelled.where(~is_held_out()), ["run_id", "row_no"], model_path)
+    tested, score = labelled.where(is_held_out()), F.lit(None).cast("double")
+    if model:
+        tested, score = model.transform(tested), 1 - vector_to_array("probability")[0]
+    scored = checkpoint(tested.select(*_EXAMPLE, "label", score.alias("score")))
+
+    area = None
+    if model and not scored.isEmpty():
+        area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
+    quality = scored.agg(
+        F.count_distinct("run_id").alias("test_runs"),
+        F.count("*").alias("test_readings"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+    )
+    return Learned(scored.drop("label"), quality, model_path if model else None)
+
+
+def _examples(samples: DataFrame, warning_s: float) -> DataFrame:
+    """The force readings from contact until before the end, with features of their past."""
+    force, t_s = F.col("force_n"), F.col("t_s")
+    lasted_s = F.greatest(t_s - F.col("t_before"), F.lit(0.0))
+    mean_n = F.col("force_sum") / F.col("place")
+
+    def recent_means(window: WindowSpec) -> dict[str, Column]:
+        return {
+            f"recent_{count}": (F.col("force_sum") - F.lag("force_sum", count).over(window)) / count
+            for count in _RECENT_READINGS
+        }
+
+    def describe(rows: DataFrame, run: Groups) -> DataFrame:
+        phased = with_phases(
+            rows,
+            run,
+            feed=folds.latest("feed_mm_s"),
+            t_before=folds.previous(where(force.isNotNull(), "t_s")),
+        )
+        history = run.scan(
+            phased.where(in_hole()),
+            FILE_ORDER,
+            end_row=folds.last("row_no"),
+            end_t_s=folds.last(t_s),
+            place=folds.running_count(force.isNotNull()),
+            force_sum=folds.running_sum(force),
+            peak_n=folds.running_max(force),
+            loaded_s=folds.running_sum(F.when(is_contact(), lasted_s)),
+            impulse_ns=folds.running_sum(force * lasted_s),
+            depth_mm=folds.running_sum(F.when(force.isNotNull(), F.col("feed") * lasted_s)),
+        )
+        readings = history.where(force.isNotNull() & (F.col("row_no") < F.col("end_row")))
+        short, long = (F.col(f"recent_{count}") for count in _RECENT_READINGS)
+        features = {
+            "drilling_s": t_s - F.col("contact_t_s"),
+            "force_over_peak": force / F.col("peak_n"),
+            "force_over_mean": F.try_divide(force, mean_n),
+            "short_over_long": F.try_divide(short, long),
+            "long_over_mean": F.try_divide(long, mean_n),
+            "mean_n": mean_n,
+            "feed_over_mean": F.try_divide(F.col("feed") * F.col("loaded_s"), "depth_mm"),
+            **{name: F.col(name) for name in ("loaded_s", "impulse_ns", "depth_mm", "feed")},
+        }
+        return run.nearby(readings, FILE_ORDER, max(_RECENT_READINGS), recent_means).select(
+            "run_id",
+            "row_no",
+            (F.col("end_t_s") - t_s <= warning_s).alias("imminent"),
+            *[value.cast("float").alias(name) for name, value in features.items()],
+        )
+
+    return per_run(samples, describe, keep=force_or_marker() | has("feed_mm_s"))

@@ -1,0 +1,53 @@
+"""Families of force profiles, found by k-means."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.models.profiles import PROFILE_BLOCKS
+from boretrace.sources.workspace import checkpoint
+
+_SEEDING_PASSES = (2, 8, 32)
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int = 6) -> tuple[DataFrame, DataFrame]:
+    """Group profiles into non-empty clusters; fewer only if there are fewer distinct profiles.
+
+    Returns the members (``run_id``, ``cluster``, ``cluster_size``, ``distance`` to the centre) and
+    the centres. Clusters are numbered from 1 in the order of their smallest ``run_id``.
+    """
+    assigned = _assign(checkpoint(profiles), clusters)
+    mean = F.array(*[F.avg(F.col("profile")[block]) for block in range(PROFILE_BLOCKS)])
+    families = assigned.groupBy("family").agg(
+        F.min("run_id").alias("first_run_id"),
+        F.count("*").alias("cluster_size"),
+        mean.alias("centre"),
+    )
+    family = F.struct("first_run_id", "family", "cluster_size", "centre")
+    in_order = F.sort_array(F.collect_list(family))
+    numbered = families.agg(in_order.alias("families")).select(F.posexplode("families"))
+    centres = checkpoint(numbered.select((F.col("pos") + 1).alias("cluster"), "col.*"))
+
+    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    members = assigned.join(F.broadcast(centres), "family").select(
+        "run_id", "cluster", "cluster_size", distance.alias("distance")
+    )
+    return members, centres.select("cluster", "cluster_size", "centre")
+
+
+def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
+    """Add ``family``, which is equal within a cluster and has at most ``clusters`` values."""
+    if len(profiles.select("profile").distinct().take(clusters + 1)) <= clusters:
+        return profiles.withColumn("family", F.col("profile"))
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    # A few far outliers can leave the seeding short of centres; more passes of it cure that.
+    for passes in _SEEDING_PASSES:
+        k_means = KMeans(
+            k=clusters, predictionCol="family", initSteps=passes, seed=passes, maxIter=300, tol=1e-4
+        )
+        model = k_means.fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means found fewer than {clusters} non-empty clusters")

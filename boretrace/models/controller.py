@@ -1,0 +1,129 @@
+"""The force controller's law, gains and delay, recovered from regulated runs.
+
+A PID controller with delay ``d`` sets ``feed(t) = kp * e + ki * integral(e) + kd * slope(e)`` from
+the force error ``e`` at ``t - d``. Between two feed values the unknown start of the integral
+cancels, which leaves a linear regression for each candidate delay. Spark adds up its normal
+equations over all runs; only these sums are solved in Python.
+"""
+
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import SETPOINT_N
+from boretrace.operators import folds
+from boretrace.operators.cohorts import LABELS
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import FILE_ORDER, force_or_marker, hole_readings, of_runs, per_run
+
+LAWS = ("P", "I", "PI", "PD", "PID")
+LEAST_STEPS = 30
+
+_TERMS = "PID"
+_PRODUCTS = tuple(combinations_with_replacement(f"{_TERMS}y", 2))
+_FIT = (
+    "law string, kp double, ki double, kd double, delay_readings int, delay_s double,"
+    " steps long, r_squared double, rmse_mm_s double"
+)
+
+
+def controller_identification(
+    runs: DataFrame,
+    samples: DataFrame,
+    by: Sequence[str] = LABELS,
+    longest_delay: int = 15,
+    setpoint_n: float = SETPOINT_N,
+) -> DataFrame:
+    """One row per group of regulated runs: the law and delay with the lowest BIC, and its gains.
+
+    Gains turn newtons of missing force into mm/s of feed, and are 0 for terms that the law lacks.
+    Delays of up to ``longest_delay`` force readings are tried. ``r_squared`` is the share of the
+    feed's changes that the law explains; where it is low, the feed follows more than the force.
+    Groups with fewer than ``LEAST_STEPS`` feed changes give no row.
+    """
+
+    def steps_of_run(rows: DataFrame, run: Groups) -> DataFrame:
+        return _feed_steps(rows, run, longest_delay, setpoint_n)
+
+    def choose(candidates: pd.DataFrame) -> pd.DataFrame:
+        fits = [_fit(sums, law) for _, sums in candidates.iterrows() for law in LAWS]
+        _, best = min(fits, key=lambda fit: fit[0])
+        return candidates[list(by)].head(1).assign(**best)
+
+    regulated = of_runs(samples, runs.where(F.col("layout") == "L6"))
+    steps = of_runs(per_run(regulated, steps_of_run, keep=force_or_marker()), runs, *by)
+    equations = steps.groupBy(*by, "delay_readings").agg(
+        F.count("*").alias("steps"),
+        F.avg("delay_s").alias("delay_s"),
+        *[F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in _PRODUCTS],
+    )
+    schema = f"{runs.select(*by).schema.toDDL()}, {_FIT}"
+    return equations.where(F.col("steps") >= LEAST_STEPS).groupBy(*by).applyInPandas(choose, schema)
+
+
+def _feed_steps(rows: DataFrame, run: Groups, longest_delay: int, setpoint_n: float) -> DataFrame:
+    """Per feed change and candidate delay: the changes of the feed (``y``) and of each term."""
+    error, lasted_s = setpoint_n - F.col("force_n"), F.col("t_s") - F.col("t_before")
+    paired = run.scan(
+        hole_readings(rows, run).select("run_id", "row_no", "t_s", "force_n", "feed_mm_s"),
+        FILE_ORDER,
+        t_before=folds.previous("t_s"),
+        error_before=folds.previous(error),
+    )
+    state = F.struct(
+        "t_s",
+        error.alias("P"),
+        F.col("integral").alias("I"),
+        F.when(lasted_s > 0, (error - F.col("error_before")) / lasted_s).alias("D"),
+    )
+    integrated = run.scan(paired, FILE_ORDER, integral=folds.running_sum(error * lasted_s))
+
+    def past_states(window: WindowSpec) -> dict[str, Column]:
+        delays = range(longest_delay + 1)
+        return {"past": F.array(*[F.lag("state", delay).over(window) for delay in delays])}
+
+    remembered = run.nearby(
+        integrated.withColumn("state", state), FILE_ORDER, longest_delay, past_states
+    )
+    updates = run.scan(
+        remembered.where(F.col("feed_mm_s").isNotNull()),
+        FILE_ORDER,
+        feed_before=folds.previous("feed_mm_s"),
+        past_before=folds.previous("past"),
+    )
+
+    # Entry, exit, glitches and a feed at its limit say nothing about the linear law.
+    def in_control(state: Column) -> Column:
+        return (F.abs(state["P"]) < setpoint_n / 2) & state["D"].isNotNull()
+
+    def changes(now: Column, before: Column) -> Column:
+        terms = [(now[term] - before[term]).alias(term) for term in _TERMS]
+        return F.struct(*terms, (F.col("t_s") - now["t_s"]).alias("delay_s"))
+
+    y = F.col("feed_mm_s") - F.col("feed_before")
+    usable = updates.where((y != 0) & F.forall(F.concat("past", "past_before"), in_control))
+    per_delay = F.posexplode(F.zip_with("past", "past_before", changes))
+    steps = usable.select("run_id", y.alias("y"), per_delay.alias("delay_readings", "step"))
+    return steps.select("run_id", "y", "delay_readings", "step.*")
+
+
+def _fit(sums: pd.Series, law: str) -> tuple[tuple, dict]:
+    """Solve one law at one delay. Returns its rank, lowest best, and its row."""
+    gram = np.array([[sums.get(a + b, sums.get(b + a)) for b in law] for a in law])
+    moments = np.array([sums[f"{term}y"] for term in law])
+    gains = dict(zip(law, np.linalg.lstsq(gram, moments)[0]))
+    # The floor keeps rounding error from telling perfect fits apart.
+    residual = max(sums["yy"] - moments @ list(gains.values()), sums["yy"] * 1e-12)
+    steps = sums["steps"]
+    bic = steps * np.log(residual / steps) + len(law) * np.log(steps)
+    return (bic, sums["delay_readings"]), {
+        "law": law,
+        **{f"k{term.lower()}": gains.get(term, 0.0) for term in _TERMS},
+        **sums[["delay_readings", "delay_s", "steps"]],
+        "r_squared": 1 - residual / sums["yy"],
+        "rmse_mm_s": np.sqrt(residual / steps),
+    }

@@ -1,0 +1,91 @@
+"""Newton's law of cooling, fitted to each run after its heat peak.
+
+For a given time constant the best amplitude is ``A / B`` and lowers the squared error by
+``A^2 / B``, with ``A = sum(y * exp(-x / tau))`` and ``B = sum(exp(-2 * x / tau))``. Both sums are
+smooth in ``log(tau)``, so their values at a few dozen Chebyshev nodes give them everywhere to
+rounding error. Spark adds them up at the nodes; the search for the optimum needs no readings.
+"""
+
+import numpy as np
+import pandas as pd
+from numpy.polynomial import chebyshev
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has
+from boretrace.functions.numbers import record
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups
+from boretrace.operators.joins import with_summary
+from boretrace.operators.samples import TIME_ORDER, per_run
+from boretrace.sources.workspace import checkpoint
+
+SHORTEST_TAU_S = 0.5
+LONGEST_TAU_S = 200.0
+
+_NODES = chebyshev.chebpts1(56)
+_GRID = np.linspace(-1, 1, 513)
+_BISECTIONS = 36
+
+
+def cooling_curve_fit(
+    samples: DataFrame, least_points: int = 8, least_peak_c: float = 2.0
+) -> DataFrame:
+    """Per run: the least-squares fit of ``amplitude_c * exp(-x / tau_s)``, and its ``rmse_c``.
+
+    The fitted curve is the specimen's temperature above the room, from its first peak on.
+    """
+    x, y = F.col("x"), F.col("y")
+
+    def after_peak(rows: DataFrame, run: Groups) -> DataFrame:
+        moment = F.struct(*TIME_ORDER)
+        excess = rows.withColumn("y", F.col("temp1_c") - F.col("temp2_c"))
+        peaked = run.scan(excess, TIME_ORDER, peak=folds.least(record(rank=-y, moment=moment)))
+        kept = peaked.where((moment >= F.col("peak.moment")) & (-F.col("peak.rank") >= least_peak_c))
+        peak_t_s = F.col("peak.moment.t_s")
+        return kept.select(
+            "run_id", peak_t_s.alias("peak_t_s"), (F.col("t_s") - peak_t_s).alias("x"), y
+        )
+
+    @F.pandas_udf("amplitude_c double, tau_s double")
+    def optimum(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        return _optimum(np.stack(a.to_list(), axis=1), np.stack(b.to_list(), axis=1))
+
+    points = checkpoint(per_run(samples, after_peak, keep=has("temp1_c") & has("temp2_c")))
+    decay = F.exp(-x / F.col("tau_s"))
+    fits = (
+        points.withColumn("tau_s", F.explode(F.lit(_tau(_NODES).tolist())))
+        .groupBy("run_id", "tau_s")
+        .agg(F.sum(y * decay).alias("a"), F.sum(decay * decay).alias("b"))
+        .groupBy("run_id")
+        .agg(F.sort_array(F.collect_list(F.struct("tau_s", "a", "b"))).alias("sums"))
+        .select("run_id", optimum("sums.a", "sums.b").alias("fit"))
+        .select("run_id", "fit.*")
+    )
+    error = y - F.col("amplitude_c") * decay
+    fitted = with_summary(points, fits, ["run_id"]).groupBy("peak_t_s", *fits.columns)
+    rated = fitted.agg(F.count("*").alias("points"), F.sqrt(F.avg(error * error)).alias("rmse_c"))
+    return rated.where(F.col("points") >= least_points).select(
+        "run_id", "points", "peak_t_s", "amplitude_c", "tau_s", "rmse_c"
+    )
+
+
+def _tau(u: np.ndarray) -> np.ndarray:
+    """Map -1..1 onto the allowed time constants, evenly in their logarithm."""
+    return SHORTEST_TAU_S * (LONGEST_TAU_S / SHORTEST_TAU_S) ** ((u + 1) / 2)
+
+
+def _optimum(a_at_nodes: np.ndarray, b_at_nodes: np.ndarray) -> pd.DataFrame:
+    """The best fit for each column: the best grid point, refined by bisection on the slope."""
+    degree = len(_NODES) - 1
+    a, b = (chebyshev.chebfit(_NODES, sums, degree) for sums in (a_at_nodes, b_at_nodes))
+    on_grid = chebyshev.chebvander(_GRID, degree)
+    best = np.argmax((on_grid @ a) ** 2 / (on_grid @ b), axis=0)
+    low, high = _GRID.take(best - 1, mode="clip"), _GRID.take(best + 1, mode="clip")
+    series = (a, b, chebyshev.chebder(a), chebyshev.chebder(b))
+    for _ in range(_BISECTIONS):
+        u = (low + high) / 2
+        a_at, b_at, a_slope, b_slope = (chebyshev.chebval(u, c, tensor=False) for c in series)
+        rising = a_at * (2 * a_slope * b_at - a_at * b_slope) > 0
+        low, high = np.where(rising, u, low), np.where(rising, high, u)
+    return pd.DataFrame({"amplitude_c": a_at / b_at, "tau_s": _tau(u)})

@@ -1,0 +1,51 @@
+"""How much each rig over- or under-reads force, apart from what it happened to drill."""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has, is_contact
+from boretrace.operators.cohorts import labelled
+from boretrace.sources.workspace import checkpoint
+
+CONDITION = ("specimen", "drill_mm", "set_feed_mm_s")
+
+
+def rig_gain_fit(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per rig with unregulated runs: its ``gain`` on the peak force. The gains multiply to 1.
+
+    The log of a run's peak is modelled as a condition effect plus a rig effect, by least squares
+    with the squared rig effects as a penalty. Runs enter as weighted means per rig and condition.
+    The penalty is one more observation per rig, of 0 under no condition, and what the model
+    predicts for that observation is the rig's effect.
+    """
+    cutting = samples.where(has("force_n") & is_contact())
+    peaks = cutting.groupBy("run_id").agg(F.log(F.max("force_n")).alias("log_peak"))
+    fitted_runs = labelled(runs.where(F.col("layout") == "L5"), "rig_id", *CONDITION)
+    conditioned = fitted_runs.withColumn("condition", F.to_json(F.struct(*CONDITION)))
+    is_penalty = F.grouping("condition") == 1
+    cells = checkpoint(
+        conditioned.join(peaks, "run_id")
+        .groupingSets([["rig_id", "condition"], ["rig_id"]], "rig_id", "condition")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.when(is_penalty, 0.0).otherwise(F.avg("log_peak")).alias("label"),
+            F.when(is_penalty, 1).otherwise(F.count("*")).alias("weight"),
+        )
+    )
+    rigs = cells.where(F.col("condition").isNull())
+    if cells.isEmpty():
+        return rigs.select("rig_id", "run_count", F.lit(1.0).alias("gain"))
+
+    indices, dummies = ["rig_no", "condition_no"], ["rig_dummies", "condition_dummies"]
+    stages = [
+        # "No condition" gets the spare last index, which the encoder turns into all zeros.
+        StringIndexer(inputCols=["rig_id", "condition"], outputCols=indices, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indices, outputCols=dummies),
+        VectorAssembler(inputCols=dummies, outputCol="features"),
+        LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1_000, tol=1e-14),
+    ]
+    effects = Pipeline(stages=stages).fit(cells).transform(rigs)
+    return effects.select("rig_id", "run_count", F.exp("prediction").alias("gain"))

@@ -1,0 +1,182 @@
+"""The three layers of a specimen, from the feed that the force controller chose in them.
+
+Cutting centred values after places ``i`` and ``j`` lowers their squared error by the gain
+
+    S(i)^2 / i + (S(j) - S(i))^2 / (j - i) + S(j)^2 / (n - j)
+
+where ``S`` is their prefix sum. The best cuts are found exactly. Places are grouped into tiles,
+and an ordinary run is one tile. For a long run, branch and bound over ever narrower tiles first
+discards the regions whose gain cannot be the best.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups
+from boretrace.operators.joins import with_summary
+from boretrace.operators.samples import FILE_ORDER, force_or_marker, hole_readings, of_runs, per_run
+from boretrace.sources.workspace import checkpoint
+
+LEAST_READINGS = 3
+TIE = 1e-9
+
+_FAN_OUT = 16
+_GAIN_DIGITS = 12
+
+
+def layer_boundaries(runs: DataFrame, samples: DataFrame, tile_places: int = 1_024) -> DataFrame:
+    """Three rows per three-layer run: the layers of most even feed between contact and end.
+
+    Each layer has at least three readings. Among splits within ``TIE`` of the best, the shortest
+    first layer wins, then the shortest second.
+    """
+    layered = of_runs(samples, runs.where(F.col("drill_mode") == "force_three_layers"))
+    values = checkpoint(per_run(layered, _prefix_sums, keep=force_or_marker() | has("feed_mm_s")))
+    place = F.col("place")
+    places = values.where(place.between(LEAST_READINGS, F.col("size") - LEAST_READINGS))
+    cuts = _best_cuts(places, _promising_tiles(places, tile_places), tile_places)
+
+    layer = F.when(place <= F.col("cuts.i"), 1).when(place <= F.col("cuts.j"), 2).otherwise(3)
+    layers = with_summary(values, cuts, ["run_id"]).groupBy("run_id", layer.alias("layer"))
+    return layers.agg(
+        F.count("*").alias("readings"),
+        F.min_by("t_s", "place").alias("start_t_s"),
+        F.max_by("t_s", "place").alias("end_t_s"),
+        F.avg("feed_mm_s").alias("mean_feed_mm_s"),
+    )
+
+
+def _gain(i, sum_i, j, sum_j, size):
+    """The gain of two cuts, for numpy arrays and for Spark columns alike."""
+    return sum_i**2 / i + (sum_j - sum_i) ** 2 / (j - i) + sum_j**2 / (size - j)
+
+
+def _prefix_sums(rows: DataFrame, run: Groups) -> DataFrame:
+    numbered = run.scan(
+        hole_readings(rows, run, "feed_mm_s").select("run_id", "row_no", "t_s", "feed_mm_s"),
+        FILE_ORDER,
+        place=folds.position(),
+        size=folds.total(F.lit(1)),
+        total=folds.total("feed_mm_s"),
+    )
+    centred = F.col("feed_mm_s") - F.col("total") / F.col("size")
+    return run.scan(
+        numbered.where(F.col("size") >= 3 * LEAST_READINGS),
+        FILE_ORDER,
+        prefix=folds.running_sum(centred),
+        energy=folds.running_sum(centred * centred),
+        all_energy=folds.total(centred * centred),
+    )
+
+
+def _promising_tiles(places: DataFrame, tile_places: int) -> DataFrame:
+    """Per run, the tiles ``tile_i`` and ``tile_j`` that can hold the best first and second cut."""
+    longest = places.agg(F.max("size")).first()[0] or 0
+    width = tile_places
+    while width < longest:
+        width *= _FAN_OUT
+    start = {"tile_i": F.lit(0), "tile_j": F.lit(0)}
+    front = places.select("run_id", "size", "all_energy").distinct().withColumns(start)
+    while width > tile_places:
+        width //= _FAN_OUT
+        front = _narrow(front, places, width)
+    return front
+
+
+def _narrow(front: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """Replace each region by those of its parts, ``width`` places a side, that stay promising."""
+    outline = F.struct(
+        F.min("place").alias("start"),
+        F.max("place").alias("stop"),
+        F.min_by("prefix", "place").alias("at_start"),
+        F.min("prefix").alias("low"),
+        F.max("prefix").alias("high"),
+        F.min("energy").alias("energy_at_start"),
+        F.max("energy").alias("energy_at_stop"),
+    )
+    parts = front
+    for tile in ("tile_i", "tile_j"):
+        first = F.col(tile) * _FAN_OUT
+        parts = parts.withColumn(tile, F.explode(F.sequence(first, first + _FAN_OUT - 1)))
+    regions = _with_tiles(parts.where("tile_i <= tile_j"), places, width, outline)
+
+    i, j = F.col("i"), F.col("j")
+    at_corner = _gain(i["start"], i["at_start"], j["start"], j["at_start"], F.col("size"))
+    reached = F.when(j["start"] - i["start"] >= LEAST_READINGS, F.round(at_corner, _GAIN_DIGITS))
+    judged = checkpoint(
+        regions.select(*front.columns, "i.start", reached.alias("gain"), _ceiling().alias("ceiling"))
+    )
+    leaders = judged.groupBy("run_id").agg(
+        F.max("gain").alias("best"), F.max_by("start", F.struct("gain", -F.col("start"))).alias("at")
+    )
+    ceiling, best = F.col("ceiling"), F.coalesce("best", F.lit(-1.0))
+    hopeless = ceiling * (1 + TIE) < best - TIE
+    loses_tie = (F.round(ceiling, _GAIN_DIGITS) <= best) & (F.col("start") > F.col("at"))
+    promising = with_summary(judged, leaders, ["run_id"]).where(~hopeless & ~loses_tie)
+    return promising.select(*front.columns)
+
+
+def _ceiling() -> Column:
+    """An upper bound of the gain in a region. No layer gains more than its squares sum to."""
+    i, j = F.col("i"), F.col("j")
+
+    def layer(low: Column, high: Column, shortest: Column, energy: Column) -> Column:
+        largest_sum = F.greatest(F.abs(low), F.abs(high))
+        return F.least(largest_sum**2 / F.greatest(shortest, F.lit(LEAST_READINGS)), energy)
+
+    first = layer(i["low"], i["high"], i["start"], i["energy_at_stop"])
+    second = layer(
+        j["low"] - i["high"],
+        j["high"] - i["low"],
+        j["start"] - i["stop"],
+        j["energy_at_stop"] - i["energy_at_start"],
+    )
+    third = layer(
+        j["low"], j["high"], F.col("size") - j["stop"], F.col("all_energy") - j["energy_at_start"]
+    )
+    return first + second + third
+
+
+def _with_tiles(regions: DataFrame, places: DataFrame, width: int, content: Column) -> DataFrame:
+    """Add the aggregate ``content`` of a region's two tiles as ``i`` and ``j``."""
+    tiles = places.groupBy("run_id", F.floor(F.col("place") / width)).agg(content)
+    for cut in "ij":
+        regions = regions.join(tiles.toDF("run_id", f"tile_{cut}", cut), ["run_id", f"tile_{cut}"])
+    return regions
+
+
+def _best_cuts(places: DataFrame, regions: DataFrame, width: int) -> DataFrame:
+    @F.pandas_udf("array<struct<i: long, j: long, gain: double>>")
+    def contenders(i: pd.DataFrame, j: pd.DataFrame, size: pd.Series) -> pd.Series:
+        return pd.Series(map(_contenders, i["start"], i["sums"], j["start"], j["sums"], size))
+
+    sums = F.sort_array(F.collect_list(F.struct("place", "prefix")))["prefix"]
+    content = F.struct(F.min("place").alias("start"), sums.alias("sums"))
+    searched = _with_tiles(regions, places, width, content)
+    found = searched.select("run_id", F.inline(contenders("i", "j", "size")))
+    # Only the leaders of the few surviving regions are left here.
+    ranked = found.withColumn("best", F.max("gain").over(Window.partitionBy("run_id")))
+    tied = ranked.where(F.col("gain") >= F.col("best") - TIE)
+    return tied.groupBy("run_id").agg(F.min(F.struct("i", "j")).alias("cuts"))
+
+
+def _contenders(
+    start_i: int, sums_i: np.ndarray, start_j: int, sums_j: np.ndarray, size: int
+) -> list[dict]:
+    """The cuts of one region that tie with its best and beat all that come before them."""
+    i = (start_i + np.arange(len(sums_i)))[:, None]
+    j = (start_j + np.arange(len(sums_j)))[None, :]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = _gain(i, sums_i[:, None], j, sums_j[None, :], size)
+    allowed = j - i >= LEAST_READINGS
+    best = gains.max(where=allowed, initial=-np.inf)
+    rows, columns = np.nonzero(allowed & (gains >= best - TIE))
+    leading = np.maximum.accumulate(gains[rows, columns].round(_GAIN_DIGITS))
+    return [
+        {"i": start_i + rows[at], "j": start_j + columns[at], "gain": gain}
+        for gain, at in zip(*np.unique(leading, return_index=True))
+    ]

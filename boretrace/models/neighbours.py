@@ -1,0 +1,173 @@
+"""The runs with the most similar force profiles, found through a distributed k-d tree.
+
+The profiles are cut into leaves of bounded size. Each run first searches its own leaf, which
+gives it a radius, and then only those leaves whose bounding box reaches into that radius.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import DCT
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from boretrace.models.profiles import PROFILE_BLOCKS
+from boretrace.operators.joins import with_summary
+from boretrace.sources.workspace import checkpoint
+
+_BITS_PER_LEVEL = 3
+_FAN_OUT = 2**_BITS_PER_LEVEL
+_VISITORS_PER_TASK = 8_192
+
+
+def nearest_profiles(
+    profiles: DataFrame, count: int = 5, leaf_rows: int = 512, reach: float = 1.0
+) -> DataFrame:
+    """Each run's ``count`` nearest other runs: ``place``, ``neighbour_run_id`` and ``distance``.
+
+    The result is exact, with ties going to the smaller id. A ``reach`` below 1 searches only that
+    share of the radius, which visits far fewer leaves and misses a few true neighbours.
+    """
+    points, depth = _grow_tree(_prepare(profiles, count), max(leaf_rows, count + 1))
+    members = points.where("is_member")
+    found = _best(_search_leaves(points, members, count), count)
+    if depth:
+        found = checkpoint(found)
+        radii = found.where(F.col("place") == count).select("run_id", "distance")
+        radius = F.coalesce(F.col("distance") * reach, F.lit(float("inf")))
+        probes = points.join(radii, "run_id", "left").withColumn("radius", radius)
+        farther = _search_leaves(_leaves_in_reach(probes, members, depth), members, count)
+        found = _best(found.drop("place").unionByName(farther), count)
+    return found.select("run_id", "place", "neighbour_run_id", "distance")
+
+
+def _prepare(profiles: DataFrame, count: int) -> DataFrame:
+    """Add the tree's coordinates, and ``is_member`` for the runs that can be anyone's neighbour.
+
+    The cosine transform keeps distances but gathers the variation of smooth curves on few axes,
+    which makes the boxes tight. Of identical profiles only the first few can ever be chosen.
+    """
+    profiles = checkpoint(profiles)
+    copy_no = F.row_number().over(Window.partitionBy("profile").orderBy("run_id"))
+    eligible = profiles.select("run_id", copy_no.alias("copy_no")).where(f"copy_no <= {count + 1}")
+    vectors = profiles.withColumn("vector", array_to_vector("profile"))
+    rotated = DCT(inputCol="vector", outputCol="rotated").transform(vectors)
+    return rotated.join(eligible, "run_id", "left").select(
+        "run_id",
+        "profile",
+        vector_to_array("rotated").alias("spot"),
+        F.col("copy_no").isNotNull().alias("is_member"),
+        F.lit(0).cast("long").alias("node"),
+    )
+
+
+def _grow_tree(points: DataFrame, leaf_rows: int) -> tuple[DataFrame, int]:
+    """Split crowded nodes at quantiles of their widest axis. ``node`` is the path to the leaf."""
+    axes = [F.col("spot")[axis] for axis in range(PROFILE_BLOCKS)]
+    widths = F.array(*[F.when(F.min(axis) < F.max(axis), F.var_pop(axis)) for axis in axes])
+    widest = F.array_position(widths, F.array_max(widths)).cast("int")
+    parts = F.least(F.greatest(F.ceil(F.count("*") / leaf_rows), F.lit(3)), F.lit(_FAN_OUT))
+
+    value, cuts = F.element_at("spot", F.col("axis")), F.col("cuts")
+    shares = [cut / _FAN_OUT for cut in range(1, _FAN_OUT)]
+    # A value that equals several cuts goes between them, so ties cannot stall the splitting.
+    below = F.size(F.filter(cuts, lambda cut: cut < value))
+    up_to = F.size(F.filter(cuts, lambda cut: cut <= value))
+    child = F.floor(F.floor((below + up_to) / 2) * F.col("parts") / _FAN_OUT)
+    deeper = F.col("node") * _FAN_OUT + F.coalesce(child, F.lit(0))
+
+    depth = 0
+    while True:
+        points = checkpoint(points)
+        members = points.where("is_member")
+        nodes = members.groupBy("node").agg(
+            F.count("*").alias("size"), widest.alias("axis"), parts.alias("parts")
+        )
+        crowded = nodes.where(F.col("size") > leaf_rows)
+        if crowded.isEmpty():
+            return points, depth
+        splits = (
+            with_summary(members, crowded, ["node"])
+            .groupBy("node", "axis", "parts")
+            .agg(F.percentile_approx(value, shares, 200).alias("cuts"))
+        )
+        placed = with_summary(points, splits, ["node"], "left").withColumn("node", deeper)
+        points, depth = placed.select(*points.columns), depth + 1
+
+
+def _leaves_in_reach(probes: DataFrame, members: DataFrame, depth: int) -> DataFrame:
+    """One row per probe and other leaf whose box is within its radius, found level by level."""
+
+    def box(low: str, high: str) -> list[Column]:
+        lows = [F.min(F.col(low)[axis]) for axis in range(PROFILE_BLOCKS)]
+        highs = [F.max(F.col(high)[axis]) for axis in range(PROFILE_BLOCKS)]
+        return [F.array(*lows).alias("low"), F.array(*highs).alias("high")]
+
+    squared_gap = "pow(greatest(low[{0}] - spot[{0}], spot[{0}] - high[{0}], 0), 2)"
+    distance_to_box = F.sqrt(F.expr(" + ".join(map(squared_gap.format, range(PROFILE_BLOCKS)))))
+    rounding_margin = 1e-9
+
+    leaves = checkpoint(members.groupBy("node").agg(*box("spot", "spot")))
+    visits = probes.withColumns({"home": F.col("node"), "node": F.lit(0).cast("long")})
+    for levels_below in reversed(range(depth)):
+        child = F.shiftright("node", _BITS_PER_LEVEL * levels_below).alias("child")
+        boxes = leaves.groupBy(child).agg(*box("low", "high"))
+        visits = (
+            visits.join(boxes.withColumn("node", F.shiftright("child", _BITS_PER_LEVEL)), "node")
+            .where(distance_to_box <= F.col("radius") + rounding_margin)
+            .select("run_id", "profile", "spot", "radius", "home", F.col("child").alias("node"))
+        )
+    away = visits.where(F.col("node") != F.col("home"))
+    return checkpoint(away.select("run_id", "profile", "node"))
+
+
+def _search_leaves(visitors: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Each visitor's nearest members of the leaf it visits. Busy leaves go to several tasks."""
+
+    def search(asking: pa.Table, leaf: pa.Table) -> pa.Table:
+        asker_ids, leaf_ids = asking["run_id"].to_numpy(), leaf["run_id"].to_numpy()
+        asker, member, distance = _nearest(_matrix(asking), _matrix(leaf), leaf_ids, count + 1)
+        found = {"run_id": asker_ids[asker], "neighbour_run_id": leaf_ids[member]}
+        return pa.table({**found, "distance": distance})
+
+    shards = F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("shards")
+    loads = visitors.groupBy("node").agg(shards)
+
+    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
+        loaded = with_summary(rows, loads, ["node"]).select("node", shard, "run_id", "profile")
+        return loaded.toDF("node", "shard", "run_id", "profile")
+
+    asking = sharded(visitors, F.pmod(F.xxhash64("run_id"), F.col("shards")))
+    leaves = sharded(members, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    meetings = asking.groupBy("node", "shard").cogroup(leaves.groupBy("node", "shard"))
+    found = meetings.applyInArrow(search, "run_id long, neighbour_run_id long, distance double")
+    return found.where(F.col("run_id") != F.col("neighbour_run_id"))
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["profile"].combine_chunks().flatten().to_numpy().reshape(-1, PROFILE_BLOCKS)
+
+
+def _nearest(
+    askers: np.ndarray, leaf: np.ndarray, leaf_ids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Indices and distances of each asker's nearest rows of ``leaf``.
+
+    A matrix product shortlists them; only the shortlist gets exact distances.
+    """
+    leaf_norms = np.square(leaf).sum(axis=1)
+    scores = leaf_norms - 2 * askers @ leaf.T
+    last = min(count, len(leaf)) - 1
+    margin = 1e-12 * (leaf_norms.max() + np.square(askers).sum(axis=1))
+    bar = np.partition(scores, last, axis=1)[:, last] + margin
+    asker, member = np.nonzero(scores <= bar[:, None])
+    distance = np.linalg.norm(askers[asker] - leaf[member], axis=1)
+    order = np.lexsort((leaf_ids[member], distance, asker))
+    kept = order[np.arange(len(asker)) - np.searchsorted(asker, asker) < count]
+    return asker[kept], member[kept], distance[kept]
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    nearest_first = Window.partitionBy("run_id").orderBy("distance", "neighbour_run_id")
+    ranked = candidates.withColumn("place", F.row_number().over(nearest_first))
+    return ranked.where(F.col("place") <= count)

@@ -1,0 +1,34 @@
+"""Curves of any length reduced to a fixed number of block means, so that runs can be compared."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import where
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import FILE_ORDER, force_or_marker, hole_readings, per_run
+
+PROFILE_BLOCKS = 16
+
+
+def block_means(readings: DataFrame, run: Groups, channel: str, blocks: int) -> DataFrame:
+    """Per run with enough readings: ``profile``, the means of equally many blocks of them."""
+    numbered = run.scan(
+        readings.select("run_id", "row_no", channel),
+        FILE_ORDER,
+        place=folds.position(),
+        size=folds.total(F.lit(1)),
+    )
+    block = F.floor(blocks * (F.col("place") - 1) / F.col("size"))
+    cut = numbered.where(F.col("size") >= blocks).withColumn("block", block)
+    means = [F.avg(where(F.col("block") == index, channel)) for index in range(blocks)]
+    return cut.groupBy("run_id").agg(F.array(*means).alias("profile"))
+
+
+def force_profiles(samples: DataFrame) -> DataFrame:
+    """Each run's force from contact to end as a ``profile`` of 16 means."""
+
+    def profile(rows: DataFrame, run: Groups) -> DataFrame:
+        return block_means(hole_readings(rows, run), run, "force_n", PROFILE_BLOCKS)
+
+    return per_run(samples, profile, keep=force_or_marker())

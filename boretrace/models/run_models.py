@@ -1,0 +1,156 @@
+"""Models that learn a run's labels or its temperature rise from its curves."""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import CONTACT_N, SETPOINT_N, is_contact, where
+from boretrace.models.training import SEED, Learned, feature_vector, fit_and_reload, split_by
+from boretrace.operators import folds
+from boretrace.operators.cohorts import LABELS
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import FILE_ORDER, in_hole, per_run, with_phases
+from boretrace.sources.workspace import checkpoint
+
+_FOREST = {"numTrees": 60, "maxDepth": 8, "featureSubsetStrategy": "onethird", "seed": SEED}
+_HOLE_PARTS = 5
+_LABEL_HASHES = 3
+
+
+def hole_features(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The listed runs with contact and end, with what their curves show.
+
+    The struct ``mechanics`` uses times, forces and feeds only; ``temp_rise_c`` stands apart.
+    """
+    force, feed, before = F.col("force_n"), F.col("feed_mm_s"), F.col("force_before")
+    cutting_n = F.avg(where(is_contact(), "force_n"))
+    lasted_s = F.greatest(F.col("t_s") - F.col("t_before"), F.lit(0.0))
+    mechanics = {
+        "drill_s": F.sum(lasted_s),
+        "impulse_ns": F.sum(force * lasted_s),
+        "cutting_n": cutting_n,
+        "peak_n": F.max(force),
+        "force_spread": F.stddev_pop(force) / cutting_n,
+        "roughness": F.avg(F.abs(force - before)) / cutting_n,
+        "loaded_share": F.avg(is_contact().cast("int")),
+        "lifts": F.count_if(~is_contact() & (before > CONTACT_N)),
+        "near_setpoint_share": F.avg((F.abs(force - SETPOINT_N) <= SETPOINT_N / 10).cast("int")),
+        "feed_mm_s": F.avg(F.when(feed > 0, feed)),
+        "feed_spread": F.try_divide(F.stddev_pop(feed), F.avg(feed)),
+    }
+    for part in range(_HOLE_PARTS):
+        for name, channel in (("force", force), ("feed", feed)):
+            mean = F.avg(F.when(F.col("part") == part, channel))
+            mechanics[f"{name}_in_part_{part}"] = F.try_divide(mean, F.avg(channel))
+    middle_feed = mechanics[f"feed_in_part_{_HOLE_PARTS // 2}"]
+    mechanics["middle_over_first_feed"] = F.try_divide(middle_feed, mechanics["feed_in_part_0"])
+
+    def describe(rows: DataFrame, run: Groups) -> DataFrame:
+        phased = with_phases(
+            rows, run, first_c=folds.first("temp1_c"), peak_c=folds.greatest("temp1_c")
+        )
+        readings = run.scan(
+            phased.where(in_hole() & force.isNotNull()),
+            FILE_ORDER,
+            place=folds.position(),
+            size=folds.total(F.lit(1)),
+            force_before=folds.previous(force),
+            t_before=folds.previous("t_s"),
+        ).withColumn("part", F.floor(_HOLE_PARTS * (F.col("place") - 1) / F.col("size")))
+        return readings.groupBy("run_id").agg(
+            F.struct(*[value.alias(name) for name, value in mechanics.items()]).alias("mechanics"),
+            F.max(F.col("peak_c") - F.col("first_c")).alias("temp_rise_c"),
+        )
+
+    return runs.join(per_run(samples, describe), "run_id")
+
+
+def classify_specimen(holes: DataFrame, model_path: str) -> Learned:
+    """Learn the specimen from ``hole_features``: the curves, the drill and the programmed feed."""
+    rise = F.col("temp_rise_c")
+    heat = [rise, F.try_divide(rise, "mechanics.impulse_ns"), F.try_divide(rise, "mechanics.drill_s")]
+    return _classify(holes, "specimen", [*_mechanics(holes), *_setup(), *heat], model_path)
+
+
+def classify_drill_mode(holes: DataFrame, model_path: str) -> Learned:
+    """Learn the drilling mode from ``hole_features``: the force and feed curves and the layout."""
+    return _classify(holes, "drill_mode", _mechanics(holes), model_path)
+
+
+def predict_temperature_rise(holes: DataFrame, model_path: str) -> Learned:
+    """Learn the temperature rise from ``hole_features``, using no temperature as an input.
+
+    The baseline predicts the mean of the training runs.
+    """
+    rise = F.col("temp_rise_c")
+    # A few hashes let trees tell any labels apart, also those first seen after training.
+    labels = [F.abs(F.hash(name, F.lit(i)) % 997) for name in LABELS for i in range(_LABEL_HASHES)]
+    examples = _examples(holes, "temp_rise_c", "unmeasured", [*_mechanics(holes), *_setup(), *labels])
+    # Sixty-fourths of a degree add up exactly, so the order of summing cannot change a split.
+    train = examples.where("split = 'train'").withColumn("label", F.rint(rise * 64) / 64)
+    forest = RandomForestRegressor(minInstancesPerNode=3, **_FOREST)
+    model = fit_and_reload(forest, train, ["run_id"], model_path)
+    unknown = F.lit(None).cast("double")
+    predicted = model.transform(examples) if model else examples.withColumn("prediction", unknown)
+    scored = predicted.select("run_id", "split", rise, F.col("prediction").alias("predicted_rise_c"))
+
+    baseline = train.agg(F.avg(rise)).scalar()
+    tested = scored.where("split = 'test'").withColumn("baseline", baseline)
+    quality = tested.agg(
+        F.count("*").alias("test_runs"),
+        F.avg(F.abs(F.col("predicted_rise_c") - rise)).alias("mean_absolute_error_c"),
+        F.avg(F.abs(F.col("baseline") - rise)).alias("baseline_mean_absolute_error_c"),
+    )
+    return Learned(scored, quality, model_path if model else None)
+
+
+def _classify(holes: DataFrame, target: str, features: list[Column], model_path: str) -> Learned:
+    """Fit a forest for ``target``. The baseline always names the commonest training label."""
+    examples = _examples(holes, target, "unlabelled", features)
+    train = examples.where("split = 'train'").withColumn("answer", F.col(target))
+    indexer = StringIndexer(inputCol="answer", outputCol="label")
+    pipeline = Pipeline(stages=[indexer, RandomForestClassifier(**_FOREST)])
+    model = fit_and_reload(pipeline, train, ["run_id"], model_path)
+
+    commonest = predicted = F.lit(None).cast("string")
+    confidence = F.lit(None).cast("double")
+    if model:
+        fitted_indexer, forest = model.stages
+        by_frequency = F.lit(list(fitted_indexer.labels))
+        examples = forest.transform(examples)
+        commonest, predicted = by_frequency[0], by_frequency[F.col("prediction").cast("int")]
+        confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
+    scored = examples.select(
+        "run_id", "split", target, predicted.alias("predicted"), confidence.alias("confidence")
+    )
+    quality = scored.where("split = 'test'").agg(
+        F.count("*").alias("test_runs"),
+        F.count_if(F.col("predicted") != F.col(target)).alias("errors"),
+        F.count_if(commonest != F.col(target)).alias("baseline_errors"),
+    )
+    return Learned(scored, quality, model_path if model else None)
+
+
+def _examples(holes: DataFrame, target: str, unknown: str, features: list[Column]) -> DataFrame:
+    split, vector = split_by(target, unknown), feature_vector(features)
+    return checkpoint(holes.select("run_id", split.alias("split"), target, vector.alias("features")))
+
+
+def _mechanics(holes: DataFrame) -> list[Column]:
+    names = holes.schema["mechanics"].dataType.names
+    return [*[F.col("mechanics")[name] for name in names], (F.col("layout") == "L6").cast("int")]
+
+
+def _setup() -> list[Column]:
+    """The drill and feed, and the force that the material needs for them.
+
+    Thrust grows with the drill's diameter and with a power of the feed between a half and one.
+    """
+    feed = F.coalesce("set_feed_mm_s", "mechanics.feed_mm_s")
+    per_feed = [F.try_divide("mechanics.cutting_n", F.pow(feed, power)) for power in (0.5, 0.75, 1)]
+    per_drill = [F.try_divide(force, "drill_mm") for force in per_feed]
+    return [F.col("drill_mm"), feed, *per_feed, *per_drill]

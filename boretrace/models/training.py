@@ -1,0 +1,72 @@
+"""What the learned models share: the held-out split, repeatable fitting and saving."""
+
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.sources.workspace import checkpoint
+
+SEED = 7
+HELD_OUT_EVERY = 5
+
+# Trees need a number where a feature does not exist; no feature here is ever this low.
+ABSENT = -1e6
+
+_EXAMPLES_PER_PARTITION = 50_000
+
+
+@dataclass(frozen=True)
+class Learned:
+    """The scored rows, one row on how well the model did on held-out runs, and where it lies.
+
+    Without training examples there is no model, and all predictions are null.
+    """
+
+    scored: DataFrame
+    quality: DataFrame
+    model_path: str | None
+
+
+def is_held_out() -> Column:
+    """Whether the row's run is kept for testing. Whole runs are, since their rows are alike."""
+    return F.col("run_id") % HELD_OUT_EVERY == 0
+
+
+def split_by(target: str, without_target: str) -> Column:
+    """``train``, ``test``, or the given word for rows whose ``target`` is unknown."""
+    known = F.when(is_held_out(), "test").otherwise("train")
+    return F.when(F.col(target).isNull(), without_target).otherwise(known)
+
+
+def feature_vector(features: Iterable[Column | str]) -> Column:
+    """The features as a vector for tree models."""
+    numbers = [F.coalesce(F.nanvl(feature, F.lit(None)), F.lit(ABSENT)) for feature in features]
+    return array_to_vector(F.array(*numbers))
+
+
+def new_model_path(folder: str) -> str:
+    """An unused path in ``folder``, so that earlier models stay as they are."""
+    return f"{folder}/model-{uuid.uuid4().hex}"
+
+
+def fit_and_reload(
+    estimator: Estimator, examples: DataFrame, identity: list[str], model_path: str
+) -> Model | None:
+    """Fit, save, and return the model as loaded from ``model_path``; None without examples.
+
+    Forests sample by position, so the examples are laid out in a way that depends on nothing but
+    themselves. Equal examples then give equal models, whatever else the input holds.
+    """
+    count = examples.count()
+    if not count:
+        return None
+    partitions = count // _EXAMPLES_PER_PARTITION + 1
+    laid_out = examples.repartition(partitions, *identity).sortWithinPartitions(*identity)
+    model = estimator.fit(checkpoint(laid_out))
+    model.save(model_path)
+    return type(model).load(model_path)

@@ -1,0 +1,122 @@
+"""Dynamic time warping of each run's force curve against the first run of its kind."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.numbers import record
+from boretrace.operators import folds
+from boretrace.operators.cohorts import LABELS, labelled
+from boretrace.operators.groups import Groups
+from boretrace.operators.joins import stack, with_summary
+from boretrace.operators.samples import FILE_ORDER, force_or_marker, hole_readings, of_runs, per_run
+from boretrace.sources.workspace import checkpoint
+
+READINGS_PER_POINT = 16
+
+_PAIR = ("run_id", "baseline_run_id", "points", "last_tile", "last_baseline_tile")
+
+
+def curve_warp_distance(
+    runs: DataFrame, samples: DataFrame, tile_points: int = 16_384
+) -> DataFrame:
+    """Per labelled run with contact and end: the warping cost to its specimen and mode's baseline.
+
+    The cost is exact, without band or normalisation. The cost matrix is cut into tiles of
+    ``tile_points`` a side, and tiles on one anti-diagonal are computed together and hand their
+    edges on. Curves of up to about an hour are one tile, which takes a single step.
+    """
+    kinds = labelled(runs, *LABELS, "started_at")
+    tiles = checkpoint(_curve_tiles(samples, tile_points).join(kinds, "run_id"))
+    curves = tiles.groupBy(*kinds.columns).agg(
+        F.sum(F.size("curve")).alias("points"), F.max("tile").alias("last_tile")
+    )
+    earliest = F.min(F.struct("started_at", "run_id", "last_tile"))
+    baselines = curves.groupBy(*LABELS).agg(
+        earliest["run_id"].alias("baseline_run_id"),
+        earliest["last_tile"].alias("last_baseline_tile"),
+    )
+    pairs = checkpoint(with_summary(curves, baselines, LABELS).select(*_PAIR))
+    is_baseline = F.col("run_id") == F.col("baseline_run_id")
+    distances = [
+        pairs.where(is_baseline).withColumn("distance", F.lit(0.0)),
+        *_sweep_diagonals(pairs.where(~is_baseline), tiles.select("run_id", "tile", "curve")),
+    ]
+    return stack(distances).select("run_id", "baseline_run_id", "points", "distance")
+
+
+def _curve_tiles(samples: DataFrame, tile_points: int) -> DataFrame:
+    def cut(rows: DataFrame, run: Groups) -> DataFrame:
+        readings = run.scan(hole_readings(rows, run), FILE_ORDER, place=folds.position())
+        in_order = F.sort_array(F.collect_list(F.struct("point", "force_n")))["force_n"]
+        point = F.floor((F.col("place") - 1) / READINGS_PER_POINT)
+        return (
+            readings.groupBy("run_id", point.alias("point"))
+            .agg(F.avg("force_n").alias("force_n"))
+            .groupBy("run_id", F.floor(F.col("point") / tile_points).alias("tile"))
+            .agg(in_order.alias("curve"))
+        )
+
+    return per_run(samples, cut, keep=force_or_marker())
+
+
+def _sweep_diagonals(pairs: DataFrame, tiles: DataFrame) -> list[DataFrame]:
+    """For each anti-diagonal of tiles: the pairs that end on it, with their ``distance``."""
+
+    @F.pandas_udf("bottom array<double>, right array<double>")
+    def cross(down: pd.Series, across: pd.Series, top: pd.Series, left: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_cross_tile, down, across, top, left), columns=["bottom", "right"])
+
+    tile, other = F.col("tile"), F.col("baseline_tile")
+    more_below, more_beside = tile < F.col("last_tile"), other < F.col("last_baseline_tile")
+    below = record(tile=tile + 1, baseline_tile=other, top=F.col("edges.bottom"), left=None)
+    beside = record(tile=tile, baseline_tile=other + 1, top=None, left=F.col("edges.right"))
+    handed_on = F.array(F.when(more_below, below), F.when(more_beside, beside))
+    baseline_tiles = tiles.toDF("baseline_run_id", "baseline_tile", "baseline")
+    no_edge = F.lit(None).cast("array<double>")
+    front = pairs.withColumns(
+        {"tile": F.lit(0), "baseline_tile": F.lit(0), "top": no_edge, "left": no_edge}
+    )
+    last_step = pairs.agg(F.max(F.col("last_tile") + F.col("last_baseline_tile"))).first()[0] or 0
+
+    finished = []
+    for step in range(last_step + 1):
+        crossed = (
+            front.join(tiles, ["run_id", "tile"])
+            .join(baseline_tiles, ["baseline_run_id", "baseline_tile"])
+            .select(*_PAIR, tile, other, cross("curve", "baseline", "top", "left").alias("edges"))
+        )
+        if step < last_step:
+            crossed = checkpoint(crossed)
+        done = crossed.where(~more_below & ~more_beside)
+        finished.append(done.select(*_PAIR, F.element_at("edges.bottom", -1).alias("distance")))
+        front = (
+            crossed.select(*_PAIR, F.inline(F.array_compact(handed_on)))
+            .groupBy(*_PAIR, tile, other)
+            .agg(F.max("top").alias("top"), F.max("left").alias("left"))
+        )
+    return finished
+
+
+def _cross_tile(
+    down: np.ndarray, across: np.ndarray, top: np.ndarray | None, left: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The costs along a tile's bottom and right edge, from those above it and to its left.
+
+    Every edge starts with the corner before it, and is None at the border of the matrix.
+    """
+    if len(down) > len(across):
+        return _cross_tile(across, down, left, top)[::-1]
+    row = np.full(len(across) + 1, np.inf) if top is None else top
+    if top is None and left is None:
+        row[0] = 0.0
+    left = np.full(len(down) + 1, np.inf) if left is None else left
+    right = [row[-1]]
+    for value, entry in zip(down, left[1:]):
+        # With the row's costs summed up, the steps to the right become a running minimum.
+        spent = np.concatenate(([0.0], np.abs(across - value).cumsum()))
+        arrivals = np.concatenate(([entry], np.minimum(row[1:], row[:-1]) - spent[:-1]))
+        row = spent + np.minimum.accumulate(arrivals)
+        right.append(row[-1])
+    return row, np.array(right)

@@ -1,0 +1,227 @@
+"""The tables behind a run's force and temperature diagram. Drawing is left to the reader's tool.
+
+There are two kinds of diagram. ``regulation`` adds the feed and the setpoint, and scales force
+and temperature apart. ``constant`` gives both axes the same upper bound.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import CHANNELS, SETPOINT_N, last_in_file, where
+from boretrace.functions.numbers import floor_to, record, steps
+from boretrace.operators import folds
+from boretrace.operators.folds import Fold
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import FILE_ORDER, per_run, without_nans
+from boretrace.operators.series import long_form
+
+# The kinds of diagram, each with the file layouts that have all its channels.
+KIND_LAYOUTS = {"regulation": ("L6",), "constant": ("L5", "L6")}
+KINDS = tuple(KIND_LAYOUTS)
+
+# The look of the lab's diagrams: legend entries, tick distances and the lowest temperature shown.
+CHANNEL_SERIES = {
+    "force_n": "Aksijalna sila",
+    "feed_mm_s": "Posmična brzina",
+    "temp1_c": "Temperatura uzorka",
+    "temp2_c": "Temperatura prostorije",
+}
+SETPOINT_SERIES = "Zadana aksijalna sila"
+BREAKTHROUGH_SERIES = "Detekcija proboja"
+FORCE_TICK_N = 10
+TEMP_TICK_C = 5
+LOWEST_TEMP_C = 20
+
+
+def common_horizon(samples: DataFrame) -> DataFrame:
+    """One row per run: the time at which its diagrams end, and the force on either side of it."""
+    kept, cut = F.col("t_s") <= F.col("horizon_t_s"), F.col("t_s") > F.col("horizon_t_s")
+
+    def force_rows(condition: Column) -> Column:
+        return F.when(F.max("horizon_t_s").isNotNull(), F.count(where(condition, "force_n")))
+
+    def split(rows: DataFrame, run: Groups) -> DataFrame:
+        times = ("temp1_last_t_s", "temp2_last_t_s", "horizon_t_s")
+        runs = _with_horizon(rows, run).groupBy("run_id")
+        return runs.agg(
+            *[F.max(name).alias(name) for name in times],
+            force_rows(kept).alias("kept_force_rows"),
+            force_rows(cut).alias("cut_force_rows"),
+            F.max(where(kept, "force_n")).alias("kept_max_force_n"),
+            F.max(where(cut, "force_n")).alias("cut_max_force_n"),
+        )
+
+    return per_run(samples, split)
+
+
+def trimmed_series(samples: DataFrame) -> DataFrame:
+    """One row per reading that is not past its run's horizon, in long form."""
+
+    def trim(rows: DataFrame, run: Groups) -> DataFrame:
+        shown = _with_horizon(rows, run).where(_is_shown())
+        return long_form(shown, ["run_id", "row_no", "t_s"], CHANNELS)
+
+    return per_run(samples, trim).select("run_id", "channel", "row_no", "t_s", "value")
+
+
+def chart_axes(samples: DataFrame) -> DataFrame:
+    """The axis bounds of both kinds of diagram, for every run that can be drawn."""
+
+    def extremes(rows: DataFrame, run: Groups) -> DataFrame:
+        runs = _with_horizon(rows, run).groupBy("run_id")
+        return runs.agg(*[fold.aggregate().alias(name) for name, fold in _extremes().items()])
+
+    both = F.array(*[record(kind=kind, **_bounds(kind)) for kind in KINDS])
+    return per_run(samples, extremes).where(_can_be_drawn()).select("run_id", F.inline(both))
+
+
+def axis_ticks(axes: DataFrame) -> DataFrame:
+    """One row per tick of the axes from ``chart_axes``. An inverted axis has none."""
+    both = F.array(*[record(axis=axis, ticks=ticks) for axis, ticks in _ticks().items()])
+    per_axis = axes.select("run_id", "kind", F.inline(both))
+    ticks = per_axis.select("run_id", "kind", "axis", F.posexplode("ticks").alias("index", "tick"))
+    return ticks.select("run_id", "kind", "axis", (F.col("index") + 1).alias("tick_no"), "tick")
+
+
+def diagram_series(samples: DataFrame, kind: str) -> DataFrame:
+    """One row per point or line of each run's diagram, with the bounds of the axis it is on.
+
+    Points end at the horizon, but the breakthrough line stands at the first marker even past it.
+    """
+    bounds, row_no = _bounds(kind), F.col("row_no")
+    nothing = F.lit(None).cast("double")
+
+    def entry(condition: Column, series: str, axis: str | None = None, **cells: Column) -> Column:
+        fields = {"series": series, "row_no": row_no, "t_s": F.col("t_s"), "value": nothing}
+        for end in ("low", "high"):
+            fields[f"axis_{end}"] = bounds[f"{axis}_{end}"].cast("double") if axis else nothing
+        return F.when(condition, record(**fields | cells))
+
+    def points(channel: str, axis: str | None) -> Column:
+        drawn = _is_shown() & F.col(channel).isNotNull()
+        return entry(drawn, CHANNEL_SERIES[channel], axis, value=F.col(channel))
+
+    entries = [
+        points("force_n", "force"),
+        points("temp1_c", "temp"),
+        points("temp2_c", "temp"),
+        entry(row_no == F.col("marker_row"), BREAKTHROUGH_SERIES),
+    ]
+    if kind == "regulation":
+        level = {"row_no": F.lit(0).cast("long"), "t_s": nothing, "value": F.lit(SETPOINT_N)}
+        entries.append(entry(row_no == F.col("first_row"), SETPOINT_SERIES, **level))
+        entries.append(points("feed_mm_s", None))
+
+    def draw(rows: DataFrame, run: Groups) -> DataFrame:
+        marked = _with_horizon(
+            rows,
+            run,
+            first_row=folds.least("row_no"),
+            marker_row=folds.least(where(F.col("is_marker"), "row_no")),
+        )
+        scaled = run.scan(marked, FILE_ORDER, **_extremes()).where(_can_be_drawn())
+        drawn = scaled.select("run_id", F.inline(F.array(*entries)))
+        return drawn.where(F.col("series").isNotNull())
+
+    return per_run(samples, draw)
+
+
+def diagram_axes(series: DataFrame) -> DataFrame:
+    """One row per diagram of ``diagram_series``: bounds, ticks, setpoint and breakthrough time."""
+
+    def of_series(label: str, column: str) -> Column:
+        return F.max(where(F.col("series") == label, column))
+
+    bounds = [
+        of_series(CHANNEL_SERIES[channel], f"axis_{end}").cast("long").alias(f"{axis}_{end}")
+        for axis, channel in (("force", "force_n"), ("temp", "temp1_c"))
+        for end in ("low", "high")
+    ]
+    axes = series.groupBy("run_id").agg(
+        *bounds,
+        of_series(SETPOINT_SERIES, "value").alias("setpoint_n"),
+        of_series(BREAKTHROUGH_SERIES, "t_s").alias("breakthrough_t_s"),
+    )
+    return axes.withColumns({f"{axis}_ticks": ticks for axis, ticks in _ticks().items()})
+
+
+def with_obstacle(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Add ``obstacle``: why the run gives no diagram, or null if it gives one."""
+
+    def earliest(channel: str) -> Column:
+        return F.min(where(F.col(channel).isNotNull(), "t_s"))
+
+    by_run = without_nans(samples).groupBy("run_id")
+    times = by_run.agg(
+        last_in_file("t_s", F.col("temp1_c").isNotNull()).alias("temp1_last_t_s"),
+        last_in_file("t_s", F.col("temp2_c").isNotNull()).alias("temp2_last_t_s"),
+        earliest("force_n").alias("force_from_t_s"),
+        earliest("temp1_c").alias("temp1_from_t_s"),
+    )
+    obstacle = (
+        F.when(_horizon().isNull(), "temperature_channel_empty")
+        .when(F.col("force_from_t_s").isNull(), "force_channel_empty")
+        .when(F.col("force_from_t_s") > _horizon(), "no_force_before_horizon")
+        .when(F.col("temp1_from_t_s") > _horizon(), "no_temperature_before_horizon")
+    )
+    return runs.join(times, "run_id", "left").select(*runs.columns, obstacle.alias("obstacle"))
+
+
+def _with_horizon(rows: DataFrame, run: Groups, **also: Fold) -> DataFrame:
+    """Add ``horizon_t_s``, where the first of the two temperature channels ends."""
+    scanned = run.scan(
+        rows,
+        FILE_ORDER,
+        temp1_last_t_s=folds.last(where(F.col("temp1_c").isNotNull(), "t_s")),
+        temp2_last_t_s=folds.last(where(F.col("temp2_c").isNotNull(), "t_s")),
+        **also,
+    )
+    return scanned.withColumn("horizon_t_s", _horizon())
+
+
+def _horizon() -> Column:
+    specimen, room = F.col("temp1_last_t_s"), F.col("temp2_last_t_s")
+    return F.when(specimen.isNotNull() & room.isNotNull(), F.least(specimen, room))
+
+
+def _is_shown() -> Column:
+    return F.col("t_s") <= F.col("horizon_t_s")
+
+
+def _extremes() -> dict[str, Fold]:
+    force, specimen, room = (where(_is_shown(), name) for name in ("force_n", "temp1_c", "temp2_c"))
+    return {
+        "least_force": folds.least(force),
+        "greatest_force": folds.greatest(force),
+        "least_temp": folds.least(F.least(specimen, room)),
+        "greatest_temp": folds.greatest(F.greatest(specimen, room)),
+        "greatest_temp1": folds.greatest(specimen),
+    }
+
+
+def _can_be_drawn() -> Column:
+    return F.col("greatest_force").isNotNull() & F.col("greatest_temp1").isNotNull()
+
+
+def _bounds(kind: str) -> dict[str, Column]:
+    force, temp = F.col("greatest_force"), F.col("greatest_temp")
+    if kind == "regulation":
+        temp_step = TEMP_TICK_C
+    elif kind == "constant":
+        temp_step = FORCE_TICK_N
+        force = temp = F.greatest(force, temp)
+    else:
+        raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
+    return {
+        "force_low": floor_to(F.col("least_force"), FORCE_TICK_N),
+        "force_high": floor_to(force, FORCE_TICK_N) + FORCE_TICK_N,
+        "temp_low": F.greatest(floor_to(F.col("least_temp"), temp_step), F.lit(LOWEST_TEMP_C)),
+        "temp_high": floor_to(temp, temp_step) + temp_step,
+    }
+
+
+def _ticks() -> dict[str, Column]:
+    return {
+        "force": steps(F.col("force_low"), F.col("force_high"), FORCE_TICK_N),
+        "temperature": steps(F.col("temp_low"), F.col("temp_high"), TEMP_TICK_C),
+    }

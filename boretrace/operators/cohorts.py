@@ -1,0 +1,188 @@
+"""Statistics that compare groups of runs: by specimen, drilling mode, drill and feed."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has, is_marker
+from boretrace.functions.numbers import record
+from boretrace.operators import groups
+from boretrace.operators.features import measure_values
+from boretrace.operators.groups import Groups, by_group
+from boretrace.operators.joins import with_summary
+from boretrace.operators.samples import (
+    FILE_ORDER,
+    breakthrough_time,
+    force_or_marker,
+    hole_readings,
+    of_runs,
+    per_run,
+    without_nans,
+)
+from boretrace.sources.workspace import checkpoint
+
+LABELS = ("specimen", "drill_mode")
+
+# The median absolute deviation of a normal distribution, in standard deviations.
+MAD_PER_SIGMA = 0.6745
+
+_LEVELS = {"specimen_mode": LABELS, "specimen": ("specimen",), "mode": ("drill_mode",), "all": ()}
+
+
+def labelled(runs: DataFrame, *labels: str) -> DataFrame:
+    """``run_id`` and the given labels, for the runs that have all of them."""
+    return runs.select("run_id", *labels).where(" AND ".join(f"{x} IS NOT NULL" for x in labels))
+
+
+def specimen_mode_summary(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each measure's distribution by specimen and mode, by either alone, and over all runs."""
+    levels = [
+        record(level=level, **{name: F.when(F.lit(name in used), F.col(name)) for name in LABELS})
+        for level, used in _LEVELS.items()
+    ]
+    values = checkpoint(measure_values(runs.select("run_id", *LABELS), samples))
+    keys = ["level", *LABELS, "measure"]
+    moments = [
+        F.count("*").alias("run_count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    ]
+    at_each_level = values.select(F.inline(F.array(*levels)), "measure", "value")
+    summary = groups.quantiles(at_each_level, keys, "value", {"median": 0.5}, moments)
+    return summary.select(*keys, "run_count", "mean", "stddev", "median", "lowest", "highest")
+
+
+def specimen_force_envelope(runs: DataFrame, samples: DataFrame, bin_s: float = 0.25) -> DataFrame:
+    """The typical force curve and its band per specimen and mode, with runs aligned at contact.
+
+    Forces are first averaged per run and time bin, so that each run weighs the same.
+    """
+
+    def binned(rows: DataFrame, run: Groups) -> DataFrame:
+        time_bin = F.floor((F.col("t_s") - F.col("contact_t_s")) / bin_s).alias("bin")
+        bins = hole_readings(rows, run).groupBy("run_id", time_bin)
+        return bins.agg(F.avg("force_n").alias("force_n"))
+
+    curves = per_run(samples, binned, keep=force_or_marker())
+    points = checkpoint(of_runs(curves, labelled(runs, *LABELS), *LABELS))
+    keys, band = [*LABELS, "bin"], {"p10_n": 0.1, "p50_n": 0.5, "p90_n": 0.9}
+    also = [F.count("*").alias("run_count"), F.avg("force_n").alias("mean_n")]
+    return groups.quantiles(points, keys, "force_n", band, also)
+
+
+def specimen_heat_envelope(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each specimen's temperature above the room, for every second around breakthrough.
+
+    Readings are first averaged per run and second, so that each run weighs the same.
+    """
+    excess = F.col("temp1_c") - F.col("temp2_c")
+
+    def by_second(rows: DataFrame, run: Groups) -> DataFrame:
+        timed = run.scan(rows, FILE_ORDER, break_t_s=breakthrough_time())
+        offset = F.floor(F.col("t_s") - F.col("break_t_s")).alias("offset_s")
+        readings = timed.where(F.col("break_t_s").isNotNull() & excess.isNotNull())
+        return readings.groupBy("run_id", offset).agg(F.avg(excess).alias("excess_c"))
+
+    curves = per_run(samples, by_second, keep=(has("temp1_c") & has("temp2_c")) | is_marker())
+    points = of_runs(curves, labelled(runs, "specimen"), "specimen")
+    return points.groupBy("specimen", "offset_s").agg(
+        F.count("*").alias("run_count"),
+        F.avg("excess_c").alias("mean_excess_c"),
+        F.stddev_samp("excess_c").alias("stddev_excess_c"),
+        F.max("excess_c").alias("max_excess_c"),
+    )
+
+
+def specimen_contrasts(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Welch's t test between the specimens, per drilling mode and measure.
+
+    Only one summary row per specimen meets the others; runs are never paired.
+    """
+    values = measure_values(labelled(runs, *LABELS), samples)
+    mean_variance = F.when(_varies("value"), F.var_samp("value") / F.count("*")).otherwise(0.0)
+    sides = values.groupBy("drill_mode", "measure", "specimen").agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean"), mean_variance.alias("u")
+    )
+    sides = checkpoint(sides.where(F.col("n") >= 2))
+
+    def side(letter: str) -> DataFrame:
+        own = ("specimen", "n", "mean", "u")
+        return sides.withColumnsRenamed({name: f"{name}_{letter}" for name in own})
+
+    u_a, u_b, n_a, n_b = map(F.col, ("u_a", "u_b", "n_a", "n_b"))
+    difference = F.col("mean_a") - F.col("mean_b")
+    pairs = side("a").join(side("b"), ["drill_mode", "measure"])
+    return pairs.where(F.col("specimen_a") < F.col("specimen_b")).select(
+        "drill_mode",
+        "measure",
+        "specimen_a",
+        "specimen_b",
+        n_a,
+        n_b,
+        difference.alias("mean_diff"),
+        F.try_divide(difference, F.sqrt(u_a + u_b)).alias("welch_t"),
+        F.try_divide((u_a + u_b) ** 2, u_a**2 / (n_a - 1) + u_b**2 / (n_b - 1)).alias("dof"),
+    )
+
+
+def feed_rate_effect(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The least-squares line of each measure on the programmed feed, per specimen and drill."""
+    feed = "set_feed_mm_s"
+    constant = runs.where(F.col("drill_mode") == "constant_feed")
+    values = measure_values(labelled(constant, "specimen", "drill_mm", feed), samples)
+    spread = F.stddev_pop("value") * F.stddev_pop(feed)
+    correlation = F.when(_varies("value"), F.try_divide(F.covar_pop("value", feed), spread))
+    lines = values.groupBy("specimen", "drill_mm", "measure").agg(
+        F.count("*").alias("run_count"),
+        F.regr_slope("value", feed).alias("slope"),
+        F.regr_intercept("value", feed).alias("intercept"),
+        correlation.alias("correlation"),
+        _varies(feed).alias("several_feeds"),
+    )
+    return lines.where("several_feeds").drop("several_feeds")
+
+
+def hottest_runs(runs: DataFrame, samples: DataFrame, places: int = 10) -> DataFrame:
+    """The ``places`` runs with the highest specimen temperature per specimen and mode."""
+    by_run = without_nans(samples).groupBy("run_id")
+    peaks = by_run.agg(F.max("temp1_c").alias("max_temp_c"), F.max("force_n").alias("max_force_n"))
+    measured = runs.join(peaks.where(F.col("max_temp_c").isNotNull()), "run_id")
+    # Spark cuts each partition to its own leaders before this shuffle, so no group is gathered.
+    ranking = Window.partitionBy(*LABELS).orderBy(F.desc("max_temp_c"), "run_id")
+    ranked = measured.withColumn("place", F.row_number().over(ranking))
+    return ranked.where(F.col("place") <= places).select(
+        "run_id", *LABELS, "place", "rig_id", "started_at", "max_temp_c", "max_force_n"
+    )
+
+
+def outlier_runs(
+    runs: DataFrame, samples: DataFrame, least_score: float = 3.5, least_peers: int = 5
+) -> DataFrame:
+    """The measures that lie far from those of runs with the same specimen, mode and drill."""
+    peers = (*LABELS, "drill_mm")
+    values = checkpoint(measure_values(labelled(runs, *peers), samples))
+    scored = robust_scores(values, [*peers, "measure"])
+    flagged = scored.where((F.col("peers") >= least_peers) & (F.abs("score") > least_score))
+    return flagged.select("run_id", "measure", "value", "median", "mad", "score")
+
+
+def robust_scores(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each ``value``'s modified z-score in its group (Iglewicz and Hoaglin, 1993).
+
+    The new columns are ``peers``, ``median``, ``mad`` and ``score``, null where ``mad`` is 0.
+    """
+    offset = F.col("value") - F.col("median")
+
+    def score(rows: DataFrame, group: Groups) -> DataFrame:
+        medians = group.quantiles(rows, "value", {"median": 0.5}, [F.count("*").alias("peers")])
+        centred = with_summary(rows, medians, keys).withColumn("distance", F.abs(offset))
+        scaled = with_summary(centred, group.quantiles(centred, "distance", {"mad": 0.5}), keys)
+        return scaled.withColumn("score", F.try_divide(MAD_PER_SIGMA * offset, "mad"))
+
+    return by_group(values, keys, score).drop("distance")
+
+
+def _varies(name: str) -> Column:
+    """Aggregate. Rounding can give equal values a tiny variance, so compare the extremes."""
+    return F.min(name) < F.max(name)

@@ -1,0 +1,164 @@
+"""Estimates from small, mergeable summaries, for questions over all readings."""
+
+import zlib
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has, is_contact
+from boretrace.operators.cohorts import LABELS, labelled
+from boretrace.operators.features import measure_values
+from boretrace.operators.joins import with_summary
+from boretrace.operators.samples import distinct_samples, of_runs
+from boretrace.sources.workspace import checkpoint
+
+# Ranks are off by at most one part in this many.
+QUANTILE_ACCURACY = 2_000
+# 2**14 registers give distinct counts a standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
+TEMPERATURE_BIN_C = 0.25
+
+
+def approx_force_quantiles(
+    runs: DataFrame, samples: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
+) -> DataFrame:
+    """Percentiles of the force in contact per specimen and mode, from a quantile sketch."""
+    cutting = distinct_samples(samples.where(has("force_n") & is_contact()))
+    shares = [percent / 100 for percent in percents]
+    by_labels = of_runs(cutting, runs, *LABELS).groupBy(*LABELS)
+    sketched = by_labels.agg(
+        F.count("*").alias("readings"),
+        F.percentile_approx("force_n", shares, QUANTILE_ACCURACY).alias("forces"),
+    )
+    pairs = F.explode(F.map_from_arrays(F.lit(list(percents)), "forces"))
+    return sketched.select("*", pairs.alias("percent", "force_n")).select(
+        *LABELS, "percent", "readings", "force_n"
+    )
+
+
+def approx_force_levels(samples: DataFrame) -> DataFrame:
+    """Per rig, and for all rigs under a null ``rig_id``: about how many distinct forces occur."""
+    level = F.xxhash64(F.when(F.col("force_n") != 0, F.col("force_n")).otherwise(0.0))
+    by_rig = distinct_samples(samples.where(has("force_n"))).groupBy("rig_id")
+    rigs = by_rig.agg(
+        F.count("*").alias("readings"),
+        F.min("force_n").alias("min_force_n"),
+        F.max("force_n").alias("max_force_n"),
+        F.hll_sketch_agg(level, DISTINCT_SKETCH_BITS).alias("sketch"),
+    )
+    return rigs.rollup("rig_id").agg(
+        F.sum("readings").alias("readings"),
+        F.min("min_force_n").alias("min_force_n"),
+        F.max("max_force_n").alias("max_force_n"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("levels"),
+    )
+
+
+def daily_temperature_summaries(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """One row per rig and day: the peak specimen temperature and a histogram of the readings.
+
+    ``histogram`` maps quarter-degree bins to counts. Histograms merge by addition without any
+    further loss, and their size depends on the probe's range, not on the number of readings.
+    """
+    measured = distinct_samples(samples.where(has("temp1_c"))).select("run_id", "temp1_c")
+    readings = of_runs(measured, runs, "rig_id", "started_at")
+    bins = readings.groupBy(
+        "rig_id",
+        F.col("started_at").cast("date").alias("day"),
+        F.floor(F.col("temp1_c") / TEMPERATURE_BIN_C).alias("bin"),
+    ).agg(F.count("*").alias("readings"), F.max("temp1_c").alias("max_c"))
+    return bins.groupBy("rig_id", "day").agg(
+        F.max("max_c").alias("max_c"),
+        F.map_from_entries(F.collect_list(F.struct("bin", "readings"))).alias("histogram"),
+    )
+
+
+def monthly_temperature(rigs: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Monthly temperature percentiles per site, from ``daily_temperature_summaries`` alone.
+
+    Each estimate is within half a bin of the true percentile.
+    """
+    keys = ["site", "month_start"]
+    entries = summaries.join(rigs.select("rig_id", "site"), "rig_id", "left").select(
+        "site",
+        F.trunc("day", "month").alias("month_start"),
+        "max_c",
+        F.explode("histogram").alias("bin", "readings"),
+    )
+    merged = entries.groupBy(*keys, "bin").agg(
+        F.sum("readings").alias("readings"), F.max("max_c").alias("max_c")
+    )
+    # A month has one row per bin here, however many readings it had.
+    month = Window.partitionBy(*keys)
+    ranked = merged.withColumns(
+        {
+            "through": F.sum("readings").over(month.orderBy("bin")),
+            "in_month": F.sum("readings").over(month),
+        }
+    )
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("through") * 100 >= F.col("in_month") * percent
+        centre = (F.min(F.when(reached, F.col("bin"))) + 0.5) * TEMPERATURE_BIN_C
+        return F.least(centre, F.max("max_c")).alias(f"p{percent}_c")
+
+    return ranked.groupBy(*keys).agg(
+        F.sum("readings").alias("readings"),
+        F.max("max_c").alias("max_c"),
+        *map(percentile, (50, 95, 99)),
+    )
+
+
+def report_confidence_intervals(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The mean of each measure per specimen, with its 95% bootstrap interval."""
+    values = measure_values(labelled(runs, "specimen"), samples)
+    return bootstrap_means(checkpoint(values), ["specimen", "measure"])
+
+
+def bootstrap_means(
+    values: DataFrame,
+    keys: list[str],
+    replicates: int = 1_000,
+    least_runs: int = 10,
+    shard_runs: int = 2_000,
+) -> DataFrame:
+    """Per group of (``run_id``, ``value``) rows: count, mean and 95% percentile bootstrap interval.
+
+    A group is hashed into shards of about ``shard_runs`` that resample their own values. A lone
+    shard draws exactly its size. Several shards each draw a Poisson number around theirs, which
+    needs no coordination and differs from the exact bootstrap by about one part in the group's
+    size. Seeds come from the data, so equal input gives equal intervals.
+    """
+
+    def resample(shard: pd.DataFrame) -> pd.DataFrame:
+        pool = np.sort(shard["value"].to_numpy())
+        random = np.random.default_rng([zlib.crc32(pool.tobytes()), shard["shard"].iloc[0]])
+        alone = shard["shards"].iloc[0] == 1
+        draws = np.full(replicates, len(pool)) if alone else random.poisson(len(pool), replicates)
+        replicate = np.arange(replicates)
+        totals = np.bincount(replicate.repeat(draws), random.choice(pool, draws.sum()), replicates)
+        group = {key: shard[key].iloc[0] for key in keys}
+        return pd.DataFrame({**group, "replicate": replicate, "draws": draws, "total": totals})
+
+    means = values.groupBy(*keys).agg(F.count("*").alias("run_count"), F.avg("value").alias("mean"))
+    shard_counts = means.where(F.col("run_count") >= least_runs).select(
+        *keys, F.ceil(F.col("run_count") / shard_runs).alias("shards")
+    )
+    schema = f"{values.select(*keys).schema.toDDL()}, replicate long, draws long, total double"
+    intervals = (
+        with_summary(values, shard_counts, keys)
+        .withColumn("shard", F.pmod(F.xxhash64("run_id"), F.col("shards")))
+        .groupBy(*keys, "shard")
+        .applyInPandas(resample, schema)
+        .groupBy(*keys, "replicate")
+        .agg(F.try_divide(F.sum("total"), F.sum("draws")).alias("mean"))
+        .groupBy(*keys)
+        .agg(
+            F.percentile("mean", 0.025).alias("ci_low"),
+            F.percentile("mean", 0.975).alias("ci_high"),
+        )
+    )
+    return means.join(intervals, keys, "left")

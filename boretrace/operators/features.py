@@ -1,0 +1,156 @@
+"""Each run reduced to the measures that the lab reports, and their averages."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import first_in_file, is_contact, is_marker, where
+from boretrace.functions.numbers import round_hundredths
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import per_run, with_phases, without_nans
+
+MEASURES = ("max_force_n", "drill_time_s", "temp_rise_c", "max_temp_c")
+
+
+def run_features(samples: DataFrame, zero_is_missing: bool = True) -> DataFrame:
+    """One row per run: peak force, contact, end, drill time, breakthrough and temperatures.
+
+    The lab's report takes a contact or end at time 0 for a missing one and gives such a run no
+    drill time. ``zero_is_missing=False`` counts it.
+    """
+    drill_time = F.col("end_t_s") - F.col("contact_t_s")
+    if zero_is_missing:
+        drill_time = F.when(~_has_zero_time(), drill_time)
+    return _landmarks(samples).select(
+        "run_id",
+        "max_force_n",
+        "contact_t_s",
+        "end_t_s",
+        drill_time.alias("drill_time_s"),
+        "breakthrough_t_s",
+        "first_temp_c",
+        "max_temp_c",
+        (F.col("max_temp_c") - F.col("first_temp_c")).alias("temp_rise_c"),
+    )
+
+
+def drill_times(samples: DataFrame) -> DataFrame:
+    """One row per run: its drill time with time 0 allowed, and whether the report counts it."""
+    status = (
+        F.when(F.col("contact_row").isNull(), "no_contact")
+        .when(F.col("end_row").isNull(), "no_end")
+        .when(_has_zero_time(), "zero_time")
+        .otherwise("counted")
+    )
+    return _landmarks(samples).select(
+        "run_id",
+        "contact_row",
+        "end_row",
+        (F.col("end_t_s") - F.col("contact_t_s")).alias("drill_time_s"),
+        "early_markers",
+        status.alias("status"),
+    )
+
+
+def _landmarks(samples: DataFrame) -> DataFrame:
+    """Per run: peaks, first values, the contact, and the first marker from the contact on.
+
+    Repeats cannot change a least or greatest value, so the samples are reduced where they are
+    read. Only one row per run and the few marker rows are shuffled.
+    """
+    rows = without_nans(samples)
+    summary = rows.groupBy("run_id").agg(
+        F.max("force_n").alias("max_force_n"),
+        F.min(where(is_contact(), "row_no")).alias("contact_row"),
+        first_in_file("t_s", is_contact()).alias("contact_t_s"),
+        first_in_file("temp1_c", F.col("temp1_c").isNotNull()).alias("first_temp_c"),
+        F.max("temp1_c").alias("max_temp_c"),
+    )
+    markers = samples.where(is_marker()).select("run_id", "row_no", "t_s").distinct()
+    after_contact = F.col("row_no") >= F.col("contact_row")
+    return (
+        summary.join(markers, "run_id", "left")
+        .groupBy(*summary.columns)
+        .agg(
+            F.min_by("t_s", "row_no").alias("breakthrough_t_s"),
+            F.min(where(after_contact, "row_no")).alias("end_row"),
+            first_in_file("t_s", after_contact).alias("end_t_s"),
+            (F.count("row_no") - F.count_if(after_contact)).alias("early_markers"),
+        )
+    )
+
+
+def _has_zero_time() -> Column:
+    return (F.col("contact_t_s") == 0) | (F.col("end_t_s") == 0)
+
+
+def by_position(samples: DataFrame) -> DataFrame:
+    """The samples as a reader sees them that takes every file for a five-column one.
+
+    The lab's desktop report does so: in a six-column file it finds the feed where it expects the
+    specimen temperature, and never a marker.
+    """
+    six_columns = F.col("layout") == "L6"
+    return samples.withColumns(
+        {
+            "temp1_c": where(six_columns, "feed_mm_s").otherwise(F.col("temp1_c")),
+            "marker": where(~six_columns, "marker"),
+        }
+    )
+
+
+def with_measures(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Every row of ``runs`` with the four measures; null for a run without samples."""
+    return runs.join(run_features(samples).select("run_id", *MEASURES), "run_id", "left")
+
+
+def measure_values(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The columns of ``runs`` with one row (``measure``, ``value``) per measure that a run has."""
+    measured = runs.join(run_features(samples), "run_id")
+    values = measured.unpivot(runs.columns, list(MEASURES), "measure", "value")
+    return values.where(F.col("value").isNotNull())
+
+
+def averages(
+    measured: DataFrame, by: Sequence[str], count_as: str, counted: Column | None = None
+) -> DataFrame:
+    """The lab's averages report over one row per run, grouped ``by`` some columns.
+
+    Every sum is divided by the number of all runs. A missing time or temperature adds 0, while a
+    run without force makes the force average NaN. Rows that fail ``counted`` only make their
+    group appear; a group without counted runs has averages of 0.
+    """
+    counted = F.lit(True) if counted is None else counted
+    count = F.count_if(counted)
+
+    def average(measure: str) -> Column:
+        absent = float("nan") if measure == "max_force_n" else 0.0
+        mean = F.avg(F.when(counted, F.coalesce(measure, F.lit(absent))))
+        return F.coalesce(round_hundredths(mean), F.lit(0.0)).alias(f"avg_{measure}")
+
+    return measured.groupBy(*by).agg(count.alias(count_as), *map(average, MEASURES))
+
+
+def run_report(
+    runs: DataFrame, samples: DataFrame, by: Sequence[str] = ("specimen", "drill_mode")
+) -> DataFrame:
+    """The averages report over the listed runs; ``by=()`` gives one row for all of them."""
+    return averages(with_measures(runs, samples), by, "run_count")
+
+
+def phase_summary(samples: DataFrame) -> DataFrame:
+    """One row per run and phase (approach, drilling, tail): its extent, force and temperature."""
+
+    def summarise(rows: DataFrame, run: Groups) -> DataFrame:
+        phases = with_phases(rows, run).groupBy("run_id", "phase")
+        return phases.agg(
+            F.count("*").alias("row_count"),
+            F.min("t_s").alias("from_t_s"),
+            F.max("t_s").alias("to_t_s"),
+            F.avg("force_n").alias("mean_force_n"),
+            F.max("force_n").alias("max_force_n"),
+            F.max("temp1_c").alias("max_temp_c"),
+        )
+
+    return per_run(samples, summarise)

@@ -1,0 +1,154 @@
+"""The live feeds of a logger launch, each on its own: zero, tare, packets and delivery.
+
+Every feed numbers its messages by ``seq`` within a ``launch_id``, and ``arrived_at`` never falls
+as ``seq`` rises. Messages may be stored twice, in any order, or not at all.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import where
+from boretrace.functions.times import micros_between
+from boretrace.functions.wire import axial_counts, big_endian_float, is_whole_packet, newtons
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups, by_group
+from boretrace.operators.joins import stack
+
+LAUNCH = ("launch_id",)
+
+
+def launch_zeros(force_readings: DataFrame) -> DataFrame:
+    """Per launch with readings: ``zero_counts``, the Z of its first reading, and its ``read_at``.
+
+    Only the first reading counts. If it has no Z the logger refuses to start, and the zero is null.
+    """
+    return force_readings.groupBy("launch_id").agg(
+        F.min_by(axial_counts(F.col("axes")), "seq").alias("zero_counts"),
+        F.min_by("arrived_at", "seq").alias("read_at"),
+    )
+
+
+def zero_reference(launches: DataFrame, force_readings: DataFrame) -> DataFrame:
+    """One row per listed launch: its zero, and the status ``ok``, ``refused`` or ``no_reading``."""
+    status = (
+        F.when(F.col("read_at").isNull(), "no_reading")
+        .when(F.col("zero_counts").isNull(), "refused")
+        .otherwise("ok")
+    )
+    zeroed = launches.join(launch_zeros(force_readings), "launch_id", "left")
+    return zeroed.select("launch_id", "rig_id", status.alias("status"), "zero_counts", "read_at")
+
+
+def refused_launches(launches: DataFrame, force_readings: DataFrame) -> DataFrame:
+    """The rows of ``zero_reference`` for launches that log nothing because they have no zero."""
+    return zero_reference(launches, force_readings).where(F.col("status") != "ok")
+
+
+def tare_force(force_readings: DataFrame) -> DataFrame:
+    """Every reading that has a Z as a force in newtons against its launch's zero."""
+    return by_group(force_readings, LAUNCH, tared)
+
+
+def tared(force_readings: DataFrame, launch: Groups) -> DataFrame:
+    """``tare_force`` as a step within other per-launch work."""
+    once = launch.distinct(force_readings.withColumn("counts", axial_counts(F.col("axes"))), "seq")
+    # Folds skip nulls; the struct lets a first reading without Z be seen for what it is.
+    zeroed = launch.scan(once, ["seq"], zero=folds.first(F.struct("counts")))
+    force = newtons(F.col("zero.counts"), F.col("counts")).alias("force_n")
+    forces = zeroed.select("launch_id", "seq", "rig_id", "arrived_at", force)
+    return forces.where(F.col("force_n").isNotNull())
+
+
+def decode_feed_packets(packets: DataFrame) -> DataFrame:
+    """Each packet once, with its value unless ``empty``, of ``bad_length`` or ``not_finite``."""
+    payload = F.col("payload")
+    byte_count = F.coalesce(F.length(payload), F.lit(0))
+    status = (
+        F.when(byte_count == 0, "empty")
+        .when(~is_whole_packet(payload), "bad_length")
+        .when(F.col("feed_mm_s").isNull(), "not_finite")
+        .otherwise("ok")
+    )
+    once = packets.select("launch_id", "seq", payload).distinct()
+    return once.withColumn("feed_mm_s", big_endian_float(payload)).select(
+        "launch_id", "seq", byte_count.alias("byte_count"), status.alias("status"), "feed_mm_s"
+    )
+
+
+def malformed_packets(packets: DataFrame) -> DataFrame:
+    """The packets that hold some bytes but not exactly one value, each once."""
+    payload = F.col("payload")
+    torn = packets.where((F.length(payload) > 0) & ~is_whole_packet(payload))
+    return torn.select("launch_id", "seq", "rig_id", "arrived_at", payload).distinct()
+
+
+def feed_latch(launches: DataFrame, force_readings: DataFrame, packets: DataFrame) -> DataFrame:
+    """Each force reading of a regulated launch with the feed that came since the reading before.
+
+    The newest packet wins and serves only once; ``overwritten`` counts those it displaced.
+    """
+    message = ("launch_id", "seq", "arrived_at")
+    readings = force_readings.where(axial_counts(F.col("axes")).isNotNull())
+    values = packets.where(is_whole_packet(F.col("payload")))
+    feed = big_endian_float(F.col("payload")).alias("feed_mm_s")
+    events = stack(
+        [
+            values.select(*message, F.lit(False).alias("is_reading"), feed),
+            readings.select(*message, F.lit(True).alias("is_reading")),
+        ]
+    )
+    is_reading, order = F.col("is_reading"), ["arrived_at", "is_reading", "seq"]
+
+    def latch(rows: DataFrame, launch: Groups) -> DataFrame:
+        merged = launch.scan(
+            launch.distinct(rows, "is_reading", "seq"),
+            order,
+            packet=folds.latest(F.when(~is_reading, F.struct("seq", "arrived_at", "feed_mm_s"))),
+            received=folds.running_count(~is_reading),
+        )
+        paired = launch.scan(merged.where(is_reading), order, used=folds.previous("received"))
+        fresh = F.col("received") - F.coalesce("used", F.lit(0))
+        packet = where(fresh > 0, "packet")
+        return paired.select(
+            "launch_id",
+            "seq",
+            packet["seq"].alias("packet_seq"),
+            packet["feed_mm_s"].alias("feed_mm_s"),
+            micros_between(packet["arrived_at"], F.col("arrived_at")).alias("age_us"),
+            F.greatest(fresh - 1, F.lit(0)).alias("overwritten"),
+        )
+
+    regulated = launches.where(F.col("logger") == "regulation")
+    return by_group(events.join(regulated, "launch_id", "left_semi"), LAUNCH, latch)
+
+
+def messages_of(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The columns that all feeds share, with each row's ``feed`` name."""
+    return stack(
+        rows.select("launch_id", "seq", "rig_id", "arrived_at", F.lit(name).alias("feed"))
+        for name, rows in feeds.items()
+    )
+
+
+def feed_delivery_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per rig and named feed: how many messages came twice, and how many never."""
+    hole = F.col("seq") - F.coalesce("seq_before", F.lit(0)) - 1
+
+    def audit(rows: DataFrame, feed: Groups) -> DataFrame:
+        messages = feed.gather(rows).groupBy("launch_id", "feed", "seq", "rig_id").count()
+        paired = feed.scan(messages, ["seq"], seq_before=folds.previous("seq"))
+        return paired.groupBy("launch_id", "feed", "rig_id").agg(
+            F.sum("count").alias("stored_rows"),
+            F.count("*").alias("messages"),
+            F.sum(hole).alias("lost_messages"),
+            F.max(hole).alias("longest_loss"),
+        )
+
+    launches = by_group(messages_of(feeds), [*LAUNCH, "feed"], audit)
+    return launches.groupBy("rig_id", "feed").agg(
+        F.count("*").alias("launches"),
+        *[F.sum(name).alias(name) for name in ("stored_rows", "messages", "lost_messages")],
+        F.max("longest_loss").alias("longest_loss"),
+    )

@@ -1,0 +1,75 @@
+"""Checks on uploaded run files: what loads, what lacks a column and what is stored twice."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.numbers import record
+from boretrace.functions.times import time_in_file_name
+from boretrace.operators.joins import with_summary
+from boretrace.sources.layouts import LAYOUTS, is_csv, layout_of
+from boretrace.sources.run_files import CELLS, RunFiles, lines_in
+from boretrace.sources.uploads import latest_revisions, read_uploads, upload_headers
+from boretrace.sources.workspace import checkpoint
+
+REQUIRED_COLUMNS = {
+    "compare_force": ("t_s", "force_n", "marker"),
+    "compare_temperature": ("t_s", "temp1_c", "marker"),
+    "constant_feed_diagram": ("t_s", "force_n", "temp1_c", "temp2_c", "marker"),
+    "regulation_diagram": ("t_s", "force_n", "feed_mm_s", "temp1_c", "temp2_c", "marker"),
+}
+
+
+def file_inventory(uploads: DataFrame) -> DataFrame:
+    """One row per uploaded file: whether it loads, its layout, its lines and its named start."""
+    size = F.length("content").cast("long").alias("size_bytes")
+    catalog = latest_revisions(uploads.select("run_id", "revision", "folder", "file_name", size))
+    revisions = uploads.groupBy("run_id").agg(F.count_distinct("revision").alias("revisions"))
+    inventory = RunFiles(catalog, read_uploads(uploads).lines).inventory()
+    return inventory.join(revisions, "run_id").select(
+        "run_id",
+        "revision",
+        "revisions",
+        *inventory.columns[2:],
+        time_in_file_name(F.col("file_name")).alias("named_at"),
+    )
+
+
+def missing_headers(uploads: DataFrame) -> DataFrame:
+    """One row per ``.csv`` upload, chart job and column that the job needs and the file lacks."""
+    names = F.coalesce(F.split("header", ","), F.array())
+
+    def present(column: str) -> Column:
+        accepted = {layout[column] for layout in LAYOUTS.values() if column in layout}
+        return F.arrays_overlap(names, F.lit(sorted(accepted)))
+
+    needs = [
+        record(job=job, column_name=column, present=F.col(column))
+        for job, columns in REQUIRED_COLUMNS.items()
+        for column in columns
+    ]
+    files = upload_headers(uploads).where(is_csv())
+    checked = files.withColumns({column: present(column) for column in CELLS})
+    lacking = checked.select("run_id", F.inline(F.array(*needs))).where(~F.col("present"))
+    return lacking.drop("present")
+
+
+def duplicate_run_files(uploads: DataFrame) -> DataFrame:
+    """One row per readable file with data whose bytes equal another's, the original included.
+
+    Contents are compared by SHA-256, which is taken where they are read.
+    """
+    lines = lines_in(F.col("content"))
+    has_data = is_csv() & layout_of(F.get(lines, 0)).isNotNull() & (F.size(lines) > 1)
+    digest = F.when(has_data, F.sha2("content", 256)).alias("digest")
+    latest = latest_revisions(uploads.select("run_id", "revision", "folder", "uploaded_at", digest))
+    files = checkpoint(latest.where(F.col("digest").isNotNull()))
+
+    copies = files.groupBy("digest").agg(
+        F.min(F.struct("uploaded_at", "run_id"))["run_id"].alias("original_run_id"),
+        F.count("*").alias("group_size"),
+    )
+    neighbours = files.groupBy("digest", "folder").agg((F.count("*") - 1).alias("in_same_folder"))
+    copied = with_summary(files, copies.where(F.col("group_size") > 1), ["digest"])
+    return with_summary(copied, neighbours, ["digest", "folder"]).select(
+        "run_id", "original_run_id", "group_size", "in_same_folder"
+    )

@@ -1,0 +1,119 @@
+"""Values that a row takes from the other rows of its group.
+
+A fold reduces an expression over a span of the ordered group and skips nulls. Every reduction
+here is associative, so a group can be folded in pieces; see ``boretrace.operators.groups``.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
+_REDUCERS = {
+    "sum": F.sum,
+    "min": F.min,
+    "max": F.max,
+    "first": lambda name: F.first(name, ignorenulls=True),
+    "last": lambda name: F.last(name, ignorenulls=True),
+}
+_FRAME_ENDS = {"group": Window.unboundedFollowing, "so_far": Window.currentRow, "before": -1}
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How to reduce ``value``, and over which rows."""
+
+    reducer: Literal["sum", "min", "max", "first", "last"]
+    span: Literal["group", "so_far", "before", "after"]
+    value: Column | str
+
+    def operand(self) -> Column:
+        """The expression that is folded."""
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
+    def over(self, name: str, window: WindowSpec) -> Column:
+        """The fold of column ``name`` as a window expression."""
+        if self.span == "after":
+            # An aggregate over the following rows would be recomputed for every row.
+            return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
+        frame = window.rowsBetween(Window.unboundedPreceding, _FRAME_ENDS[self.span])
+        return _REDUCERS[self.reducer](name).over(frame)
+
+    def aggregate(self, order: Sequence[str] = ()) -> Column:
+        """The reduction as a ``groupBy`` aggregate. Only "first" and "last" need the ``order``."""
+        value = self.operand()
+        if self.reducer in ("first", "last"):
+            pick = F.min_by if self.reducer == "first" else F.max_by
+            return pick(value, F.when(value.isNotNull(), F.struct(*order)))
+        return _REDUCERS[self.reducer](value)
+
+    def merge(self, inside: Column, outside: Column) -> Column:
+        """Combine the fold within a row's own piece with that of the other pieces in its span."""
+        if self.span == "group":
+            return outside
+        if self.reducer == "sum":
+            return F.coalesce(inside + outside, inside, outside)
+        nearest_wins = F.coalesce
+        return {"min": F.least, "max": F.greatest}.get(self.reducer, nearest_wins)(inside, outside)
+
+
+def total(value: Column | str) -> Fold:
+    """The sum over the whole group."""
+    return Fold("sum", "group", value)
+
+
+def least(value: Column | str) -> Fold:
+    """The least value in the whole group."""
+    return Fold("min", "group", value)
+
+
+def greatest(value: Column | str) -> Fold:
+    """The greatest value in the whole group."""
+    return Fold("max", "group", value)
+
+
+def first(value: Column | str) -> Fold:
+    """The first value in the whole group."""
+    return Fold("first", "group", value)
+
+
+def last(value: Column | str) -> Fold:
+    """The last value in the whole group."""
+    return Fold("last", "group", value)
+
+
+def running_sum(value: Column | str) -> Fold:
+    """The sum up to and including the row."""
+    return Fold("sum", "so_far", value)
+
+
+def running_max(value: Column | str) -> Fold:
+    """The greatest value up to and including the row."""
+    return Fold("max", "so_far", value)
+
+
+def running_count(condition: Column) -> Fold:
+    """How many rows up to and including this one meet ``condition``."""
+    return running_sum(F.when(condition, 1).otherwise(0))
+
+
+def position() -> Fold:
+    """The row's place in its group, from 1."""
+    return running_sum(F.lit(1))
+
+
+def latest(value: Column | str) -> Fold:
+    """The row's own value, or else the nearest one before it."""
+    return Fold("last", "so_far", value)
+
+
+def previous(value: Column | str) -> Fold:
+    """The nearest value before the row."""
+    return Fold("last", "before", value)
+
+
+def following(value: Column | str) -> Fold:
+    """The nearest value after the row."""
+    return Fold("first", "after", value)

@@ -1,0 +1,217 @@
+"""Ordered work and exact quantiles per group, whatever the size of the group.
+
+A window or an exact percentile brings a whole group to one task. That is the fastest plan for an
+ordinary run, and a fatal one for a logger that ran for a month or a rig that drilled a third of
+all holes. ``by_group`` therefore counts the groups first. Those that fit a task get plain
+windows; the others are cut into ranges that are worked on in parallel and stitched together
+from one summary row per range. Both ways give the same rows.
+"""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from boretrace.operators import folds
+from boretrace.operators.folds import Fold
+from boretrace.operators.joins import join_groups, stack
+from boretrace.sources.workspace import checkpoint
+
+TASK_ROWS_SETTING = "spark.boretrace.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
+# The most keys of oversized groups that are collected and broadcast.
+MOST_LISTED_GROUPS = 10_000
+
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task may be given."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Operations on groups that are known to fit into one task each."""
+
+    keys: tuple[str, ...]
+
+    def within(self, *keys: str) -> "Groups":
+        """The same operations on the subgroups that further keys form."""
+        return replace(self, keys=(*self.keys, *keys))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each group to one partition, so that later steps on it need no shuffle."""
+        return rows.repartition(*self.keys)
+
+    def distinct(self, rows: DataFrame, *identity: str) -> DataFrame:
+        """One of each set of repeated rows, which are those of a group with equal ``identity``."""
+        return self.gather(rows).dropDuplicates([*self.keys, *identity])
+
+    def scan(self, rows: DataFrame, order: Sequence[str], **columns: Fold) -> DataFrame:
+        """Add one column per fold. ``order`` must tell the rows of a group apart."""
+        window = Window.partitionBy(*self.keys).orderBy(*order)
+        folded = {name: fold.over(name, window) for name, fold in columns.items()}
+        return _with_operands(rows, columns).withColumns(folded)
+
+    def nearby(
+        self, rows: DataFrame, order: Sequence[str], reach: int, columns: WindowColumns
+    ) -> DataFrame:
+        """Add window expressions that look at most ``reach`` rows back and ahead."""
+        return rows.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*order)))
+
+    def quantiles(
+        self,
+        rows: DataFrame,
+        value: str,
+        shares: Mapping[str, float],
+        also: Sequence[Column] = (),
+        weight: str | None = None,
+    ) -> DataFrame:
+        """One row per group: exact, linearly interpolated quantiles, and the aggregates ``also``.
+
+        Null values are skipped. ``weight`` names a column that says how often a row counts.
+        """
+        found = F.percentile(value, list(shares.values()), _weight(weight)).alias("_quantiles")
+        named = {name: F.col("_quantiles")[index] for index, name in enumerate(shares)}
+        return rows.groupBy(*self.keys).agg(found, *also).withColumns(named).drop("_quantiles")
+
+
+@dataclass(frozen=True)
+class SplitGroups(Groups):
+    """The same operations for oversized groups, which are spread over ``pieces`` ranges."""
+
+    pieces: int
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def scan(self, rows: DataFrame, order: Sequence[str], **columns: Fold) -> DataFrame:
+        ranges = _with_operands(rows, columns).repartitionByRange(self.pieces, *self.keys, *order)
+        # Range borders come from a sample. The checkpoint pins them for both readers below.
+        pieces = checkpoint(ranges.withColumn("_piece", F.spark_partition_id()))
+        piece_keys = [*self.keys, "_piece"]
+        carried = {f"_outside_{name}": (name, fold) for name, fold in columns.items()}
+
+        summaries = pieces.groupBy(*piece_keys).agg(
+            *[
+                replace(fold, value=name).aggregate(order).alias(carry)
+                for carry, (name, fold) in carried.items()
+            ]
+        )
+        across = Window.partitionBy(*self.keys).orderBy("_piece")
+        carries = summaries.withColumns(
+            {carry: fold.over(carry, across) for carry, (_, fold) in carried.items()}
+        )
+
+        inside = Window.partitionBy(*piece_keys).orderBy(*order)
+        merged = {
+            name: fold.merge(fold.over(name, inside), F.col(carry))
+            for carry, (name, fold) in carried.items()
+        }
+        return join_groups(pieces, carries, piece_keys).withColumns(merged).drop("_piece", *carried)
+
+    def nearby(
+        self, rows: DataFrame, order: Sequence[str], reach: int, columns: WindowColumns
+    ) -> DataFrame:
+        # Rows near the edge of a block also visit the next block, as neighbours only.
+        size = max(task_rows(rows.sparkSession), reach)
+        before, home, after = (F.floor((F.col("_place") + by) / size) for by in (-reach, 0, reach))
+        visits = self.scan(rows, order, _place=folds.position()).withColumn(
+            "_block", F.explode(F.array_distinct(F.array(before, home, after)))
+        )
+        window = Window.partitionBy(*self.keys, "_block").orderBy("_place")
+        at_home = visits.withColumns(columns(window)).where(F.col("_block") == home)
+        return at_home.drop("_place", "_block")
+
+    def quantiles(
+        self,
+        rows: DataFrame,
+        value: str,
+        shares: Mapping[str, float],
+        also: Sequence[Column] = (),
+        weight: str | None = None,
+    ) -> DataFrame:
+        present = rows.where(F.col(value).isNotNull())
+        counts = present.groupBy(*self.keys, value).agg(F.sum(_weight(weight)).alias("_times"))
+        ranked = self.scan(
+            counts, [value], _through=folds.running_sum("_times"), _size=folds.total("_times")
+        )
+
+        def value_at(index: Column) -> Column:
+            return F.min(F.when(F.col("_through") > index, F.col(value)))
+
+        def quantile(share: float) -> Column:
+            index = (F.col("_size") - 1) * share
+            low, high = value_at(F.floor(index)), value_at(F.ceil(index))
+            part = F.max(index - F.floor(index))
+            return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+        found = ranked.groupBy(*self.keys).agg(
+            *[quantile(share).alias(name) for name, share in shares.items()]
+        )
+        everyone = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"), *also)
+        return join_groups(everyone, found, self.keys, "left").drop("_rows")
+
+
+GroupJob = Callable[[DataFrame, Groups], DataFrame]
+
+
+def by_group(
+    rows: DataFrame, keys: Sequence[str], job: GroupJob, sized_by: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Run ``job``, which must treat each group on its own, with a plan that suits their sizes.
+
+    The sizes come from a map-side count that reads only the key columns, and that runs at once.
+    If ``rows`` are costly to compute, checkpoint them first or name in ``sized_by`` cheaper
+    tables that together have at least as many rows in every group.
+    """
+    spark, keys = rows.sparkSession, tuple(keys)
+    limit = task_rows(spark)
+    members = stack(table.select(*keys) for table in sized_by or [rows])
+    sizes = members.groupBy(*keys).count()
+    oversized = sizes.where(F.col("count") > limit).take(MOST_LISTED_GROUPS + 1)
+    if not oversized:
+        return job(rows, Groups(keys))
+
+    def split(row_count: int) -> SplitGroups:
+        pieces = max(math.ceil(row_count / limit), spark.sparkContext.defaultParallelism)
+        return SplitGroups(keys, pieces)
+
+    if len(oversized) > MOST_LISTED_GROUPS:
+        return job(rows, split(members.count()))
+    listed = F.broadcast(spark.createDataFrame(oversized, sizes.schema).drop("count"))
+    small = job(join_groups(rows, listed, keys, "left_anti"), Groups(keys))
+    large_rows = sum(group["count"] for group in oversized)
+    large = job(join_groups(rows, listed, keys, "left_semi"), split(large_rows))
+    return small.unionByName(large)
+
+
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Fold) -> DataFrame:
+    """``Groups.scan`` behind the size check, for work that needs only one pass."""
+    return by_group(rows, keys, lambda part, groups: groups.scan(part, order, **columns))
+
+
+def quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    also: Sequence[Column] = (),
+    weight: str | None = None,
+) -> DataFrame:
+    """``Groups.quantiles`` behind the size check."""
+    return by_group(
+        rows, keys, lambda part, groups: groups.quantiles(part, value, shares, also, weight)
+    )
+
+
+def _with_operands(rows: DataFrame, columns: Mapping[str, Fold]) -> DataFrame:
+    return rows.withColumns({name: fold.operand() for name, fold in columns.items()})
+
+
+def _weight(name: str | None) -> Column:
+    return F.col(name) if name else F.lit(1)

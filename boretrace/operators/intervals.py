@@ -1,0 +1,79 @@
+"""Aggregates of points over intervals, without pairing each interval with each of its points."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import where
+from boretrace.functions.numbers import record
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups, by_group
+from boretrace.operators.joins import stack
+from boretrace.sources.workspace import checkpoint
+
+# At one instant intervals open before the points and close after them, so both ends count.
+_OPENS, _POINT, _CLOSES = range(3)
+
+
+def summarise_intervals(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    sized_by: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Each interval with the ``count``, ``sum`` and ``max`` of the points in it, ends included.
+
+    Intervals have ``from_at`` and ``to_at``, points have ``at`` and ``value``; both have the
+    ``keys`` and a ``seq`` that is unique among their group's intervals or points.
+
+    The interval ends cut the time line into segments, and points are aggregated once per segment.
+    An interval that overlaps no other is one segment. A longer one is covered by a few aligned
+    blocks of 1, 2, 4, ... segments, as in a segment tree, so even intervals that all overlap cost
+    only a logarithm more.
+    """
+    own = [name for name in intervals.columns if name not in (*keys, "from_at", "to_at")]
+    ends = F.array(record(at=F.col("from_at"), turn=_OPENS), record(at=F.col("to_at"), turn=_CLOSES))
+    events = stack(
+        [intervals.select(*keys, *own, F.inline(ends)), points.withColumn("turn", F.lit(_POINT))]
+    )
+    is_end = F.col("turn") != _POINT
+
+    def cut(rows: DataFrame, group: Groups) -> DataFrame:
+        numbered = group.scan(rows, ["at", "turn", "seq"], segment=folds.running_count(is_end))
+        inside = numbered.where(F.col("segment") > 0).groupBy(*keys, "segment")
+        return inside.agg(
+            *[F.max(where(is_end, name)).alias(name) for name in own],
+            F.count("value").alias("count"),
+            F.sum("value").alias("sum"),
+            F.max("value").alias("max"),
+        )
+
+    # Each segment begins with one interval end and carries that interval's own columns.
+    segments = checkpoint(by_group(events, keys, cut, sized_by))
+    spans = segments.groupBy(*keys, *own).agg(
+        F.min("segment").alias("start"), F.max("segment").alias("stop")
+    )
+    widest = spans.agg(F.max(F.col("stop") - F.col("start"))).first()[0] or 1
+    level = F.explode(F.lit(list(range(widest.bit_length()))))
+    merged = [F.sum("count").alias("count"), F.sum("sum").alias("sum"), F.max("max").alias("max")]
+
+    blocks = (
+        segments.withColumn("level", level)
+        .groupBy(*keys, "level", _block_of(F.col("segment")).alias("block"))
+        .agg(*merged)
+    )
+    covers = spans.withColumn("level", level).withColumn("block", F.explode(_edge_blocks()))
+    return covers.join(blocks, [*keys, "level", "block"]).groupBy(*keys, *own).agg(*merged)
+
+
+def _block_of(segment: Column) -> Column:
+    return F.call_function("shiftright", segment, F.col("level"))
+
+
+def _edge_blocks() -> Column:
+    """The blocks of this level that lie within [start, stop) while their parents do not."""
+    low, high = _block_of(F.col("start") - 1) + 1, _block_of(F.col("stop"))
+    left = F.when((low < high) & (low % 2 == 1), low)
+    right = F.when((low < high) & (high % 2 == 1), high - 1)
+    return F.array_compact(F.array(left, right))

@@ -1,0 +1,55 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_groups(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on grouping keys, among which null is a value like any other."""
+    aliases = {key: f"_other_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(other.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def with_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give each row the columns of its group's one row in ``summary``.
+
+    Adaptive execution cannot split a skewed join that is fused with an aggregation. Giving the
+    summary a stage of its own lets Spark measure it, broadcast it if it is small, and otherwise
+    split the partitions of the hot keys.
+    """
+    return join_groups(rows, summary.hint("rebalance"), keys, how)
+
+
+def fan_out(requests: DataFrame, details: DataFrame, key: str, per_shard: int = 64) -> DataFrame:
+    """Give each request all the detail rows of its key.
+
+    The output of a popular key is far larger than its input, which Spark's own skew handling
+    does not see. Such a key's requests are salted into shards of about ``per_shard``, and only
+    its details are copied to each shard.
+    """
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.count("*") / per_shard), F.lit(partitions))
+    popular = requests.groupBy(key).agg(needed.alias("_shards")).where(F.col("_shards") > 1)
+    shards = F.coalesce("_shards", F.lit(1))
+
+    salted = with_summary(requests, popular, [key], "left").withColumn(
+        "_shard", F.pmod(F.xxhash64(*requests.columns), shards)
+    )
+    copied = with_summary(details, popular, [key], "left").withColumn(
+        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
+    )
+    spread = copied.drop("_shards").repartition(partitions, key, "_shard")
+    return salted.drop("_shards").join(spread.hint("merge"), [key, "_shard"]).drop("_shard")
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames; a column that a frame lacks is null on its rows."""
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

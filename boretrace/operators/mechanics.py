@@ -1,0 +1,140 @@
+"""What the force and feed curves say about how a hole was drilled."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import (
+    SETPOINT_N,
+    first_in_file,
+    has,
+    is_contact,
+    last_in_file,
+    where,
+)
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import (
+    FILE_ORDER,
+    force_or_marker,
+    hole_readings,
+    in_hole,
+    of_runs,
+    per_run,
+    with_phases,
+)
+
+
+def setpoint_tracking(
+    runs: DataFrame,
+    samples: DataFrame,
+    setpoint_n: float = SETPOINT_N,
+    reached_within_n: float = 4.0,
+    band_n: float = 2.0,
+) -> DataFrame:
+    """Per regulated run with contact and end: how fast and how closely it holds the setpoint.
+
+    Errors are taken over the held stretch, from the first to the last reading that is at most
+    ``reached_within_n`` short of the setpoint.
+    """
+    force = F.col("force_n")
+    reached_row = where(force >= setpoint_n - reached_within_n, "row_no")
+
+    def rate(rows: DataFrame, run: Groups) -> DataFrame:
+        readings = run.scan(
+            hole_readings(rows, run),
+            FILE_ORDER,
+            held_from=folds.least(reached_row),
+            held_to=folds.greatest(reached_row),
+        )
+        held = F.col("row_no").between(F.col("held_from"), F.col("held_to"))
+        error = F.when(held, force - setpoint_n)
+        in_band = force.between(setpoint_n - band_n, setpoint_n + band_n)
+        return readings.groupBy("run_id").agg(
+            F.greatest(F.max(force) - setpoint_n, F.lit(0.0)).alias("overshoot_n"),
+            F.count_if(held).alias("held_rows"),
+            (first_in_file("t_s", held) - F.max("contact_t_s")).alias("rise_time_s"),
+            F.avg(error).alias("mean_error_n"),
+            F.sqrt(F.avg(error * error)).alias("rms_error_n"),
+            F.avg(F.when(held, in_band.cast("double"))).alias("in_band_share"),
+        )
+
+    regulated = of_runs(samples, runs.where(F.col("layout") == "L6"))
+    return per_run(regulated, rate, keep=force_or_marker())
+
+
+def drill_depth_and_work(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per listed run with contact and end: force impulse, depth and thrust work.
+
+    A force holds until the next one. The feed is the latest logged one under regulation and the
+    programmed one at constant feed; where neither is known, depth and work are null.
+    """
+    programmed = where(F.col("drill_mode") == "constant_feed", "set_feed_mm_s")
+    logged = F.coalesce("logged_feed", F.lit(0.0))
+    feed = F.when(F.col("layout") == "L6", logged).otherwise(programmed)
+    lasts_s = F.greatest(F.col("next_t_s") - F.col("t_s"), F.lit(0.0))
+
+    def integrate(rows: DataFrame, run: Groups) -> DataFrame:
+        phased = with_phases(rows, run, logged_feed=folds.latest("feed_mm_s"))
+        readings = phased.where(in_hole() & F.col("force_n").isNotNull())
+        timed = run.scan(readings, FILE_ORDER, next_t_s=folds.following("t_s"))
+        labelled = of_runs(timed, runs, "layout", "drill_mode", "set_feed_mm_s")
+        return labelled.groupBy("run_id").agg(
+            F.sum(F.col("force_n") * lasts_s).alias("impulse_ns"),
+            F.sum(feed * lasts_s).alias("depth_mm"),
+            (F.sum(F.col("force_n") * feed * lasts_s) / 1000).alias("work_j"),
+        )
+
+    return per_run(samples, integrate, keep=force_or_marker() | has("feed_mm_s"))
+
+
+def peck_cycles(runs: DataFrame, samples: DataFrame, least_readings: int = 5) -> DataFrame:
+    """One row per peck of an interval run: an unbroken stretch of forces that show contact."""
+
+    def split(rows: DataFrame, run: Groups) -> DataFrame:
+        counted = run.scan(rows, FILE_ORDER, lifts=folds.running_count(~is_contact()))
+        stretches = counted.where(is_contact()).groupBy("run_id", "lifts")
+        pecks = stretches.agg(
+            F.count("*").alias("readings"),
+            F.min_by("t_s", "row_no").alias("start_t_s"),
+            F.max_by("t_s", "row_no").alias("end_t_s"),
+            F.max("force_n").alias("max_force_n"),
+        ).where(F.col("readings") >= least_readings)
+        numbered = run.scan(
+            pecks, ["lifts"], peck_no=folds.position(), rest_from=folds.previous("end_t_s")
+        )
+        return numbered.select(
+            "run_id",
+            F.col("peck_no").cast("int"),
+            "readings",
+            "start_t_s",
+            "end_t_s",
+            "max_force_n",
+            (F.col("start_t_s") - F.col("rest_from")).alias("rest_s"),
+        )
+
+    pecked = of_runs(samples, runs.where(F.col("drill_mode") == "interval"))
+    return per_run(pecked, split, keep=has("force_n"))
+
+
+def breakthrough_lag(samples: DataFrame) -> DataFrame:
+    """Per run with contact and end: the time from the collapse of the force to the marker.
+
+    The force collapses on the first reading below half of the hole's peak that follows the
+    hole's last reading of at least that half. The lag is negative if the marker came first.
+    """
+    force, half_peak = F.col("force_n"), F.col("peak_n") / 2
+
+    def measure(rows: DataFrame, run: Groups) -> DataFrame:
+        ended = with_phases(rows, run).where("has_end")
+        peaked = run.scan(ended, FILE_ORDER, peak_n=folds.greatest(where(in_hole(), "force_n")))
+        strong_row = where(in_hole() & (force >= half_peak), "row_no")
+        scanned = run.scan(peaked, FILE_ORDER, last_strong_row=folds.greatest(strong_row))
+        collapsed = (F.col("row_no") > F.col("last_strong_row")) & (force < half_peak)
+        moments = scanned.groupBy("run_id").agg(
+            F.max("peak_n").alias("peak_n"),
+            first_in_file("t_s", collapsed).alias("drop_t_s"),
+            last_in_file("t_s", in_hole()).alias("end_t_s"),
+        )
+        return moments.withColumn("lag_s", F.col("end_t_s") - F.col("drop_t_s"))
+
+    return per_run(samples, measure, keep=force_or_marker())

@@ -1,0 +1,167 @@
+"""What the streaming monitors compute, as plain transformations of the feeds."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import OVERHEAT_C, has, where, without_nan
+from boretrace.functions.numbers import record
+from boretrace.functions.wire import axial_counts, switches_on
+from boretrace.operators import folds
+from boretrace.operators.feeds import LAUNCH, tare_force
+from boretrace.operators.groups import Groups, by_group
+from boretrace.operators.intervals import summarise_intervals
+from boretrace.operators.joins import stack
+
+RATE_WINDOW_S = 10
+
+
+def rate_window() -> Column:
+    """The start of the ten-second window in which a message arrived."""
+    return F.window("arrived_at", f"{RATE_WINDOW_S} seconds")["start"]
+
+
+def rig_rates(force_readings: DataFrame, temp_readings: DataFrame) -> DataFrame:
+    """Per rig and ten-second window: the rate of good readings and the number of faulty ones."""
+
+    def judged(readings: DataFrame, is_force: bool, good: Column) -> DataFrame:
+        verdict = {"window_start": rate_window(), "is_force": F.lit(is_force), "good": good}
+        return readings.withColumns(verdict).select("launch_id", "seq", "rig_id", *verdict)
+
+    readings = stack(
+        [
+            judged(force_readings, True, axial_counts(F.col("axes")).isNotNull()),
+            judged(temp_readings, False, has("ch1_c") & has("ch2_c")),
+        ]
+    )
+    is_force, good = F.col("is_force"), F.col("good")
+    windows = readings.distinct().groupBy("rig_id", "window_start")
+    return windows.agg(
+        (F.count_if(is_force & good) / RATE_WINDOW_S).alias("force_hz"),
+        F.count_if(is_force & ~good).alias("bad_force"),
+        (F.count_if(~is_force & good) / RATE_WINDOW_S).alias("temp_hz"),
+        F.count_if(~is_force & ~good).alias("bad_temp"),
+    )
+
+
+def overheat_alerts(
+    temp_readings: DataFrame, raise_c: float = OVERHEAT_C, clear_below_c: float = 45.0
+) -> DataFrame:
+    """One row per alert. Between the two levels nothing changes, so alerts do not flap."""
+    temp, hot, was_hot = F.col("temp_c"), F.col("hot"), F.coalesce("was_hot", F.lit(False))
+    verdict = F.when(temp >= raise_c, True).when(temp < clear_below_c, False)
+
+    def alerts(rows: DataFrame, launch: Groups) -> DataFrame:
+        measured = rows.where(has("ch1_c")).withColumn("temp_c", without_nan("ch1_c"))
+        states = launch.scan(
+            launch.distinct(measured, "seq"),
+            ["seq"],
+            hot=folds.latest(verdict),
+            was_hot=folds.previous(verdict),
+        )
+        raised_seq = folds.latest(where(~was_hot, "seq"))
+        alerting = launch.scan(states.where(hot | was_hot), ["seq"], raised_seq=raised_seq)
+        return alerting.groupBy("launch_id", "raised_seq").agg(
+            F.min_by("rig_id", "seq").alias("rig_id"),
+            F.min("arrived_at").alias("raised_at"),
+            F.max(where(~hot, "arrived_at")).alias("cleared_at"),
+            F.count_if(hot).alias("readings"),
+            F.max(temp).alias("peak_c"),
+        )
+
+    return by_group(temp_readings, LAUNCH, alerts)
+
+
+def sensor_uptime(
+    force_readings: DataFrame, longest_gap: timedelta = timedelta(milliseconds=100)
+) -> DataFrame:
+    """One row per stretch of usable force readings without a gap longer than ``longest_gap``."""
+
+    def stretches(rows: DataFrame, launch: Groups) -> DataFrame:
+        usable = launch.distinct(rows.where(axial_counts(F.col("axes")).isNotNull()), "seq")
+        arrivals = usable.select("launch_id", "seq", "arrived_at")
+        paired = launch.scan(arrivals, ["seq"], before=folds.previous("arrived_at"))
+        gap = F.col("arrived_at") - F.col("before")
+        starts = gap.isNull() | (gap > F.lit(longest_gap))
+        cut = launch.scan(paired, ["seq"], first_at=folds.latest(where(starts, "arrived_at")))
+        return cut.groupBy("launch_id", "first_at").agg(
+            F.max("arrived_at").alias("last_at"), F.count("*").alias("readings")
+        )
+
+    return by_group(force_readings, LAUNCH, stretches)
+
+
+def force_during_reads(force_readings: DataFrame, temp_readings: DataFrame) -> DataFrame:
+    """Each temperature reading with count, mean and peak of the forces during its slow read."""
+    forces = tare_force(force_readings).select(
+        "launch_id", F.col("arrived_at").alias("at"), "seq", F.col("force_n").alias("value")
+    )
+    reads = temp_readings.select(
+        "launch_id",
+        "seq",
+        F.col("asked_at").alias("from_at"),
+        F.col("arrived_at").alias("to_at"),
+        without_nan("ch1_c").alias("temp1_c"),
+    )
+    summed = summarise_intervals(
+        reads.distinct(), forces, LAUNCH, sized_by=[force_readings, temp_readings, temp_readings]
+    )
+    return summed.select(
+        "launch_id",
+        "seq",
+        "temp1_c",
+        F.col("count").alias("force_count"),
+        F.try_divide("sum", "count").alias("mean_force_n"),
+        F.col("max").alias("max_force_n"),
+    )
+
+
+def half_second_loads(rigs: DataFrame, force_readings: DataFrame) -> DataFrame:
+    """Per launch, rig and half second: its forces, those over the rig's limit, and their peak."""
+    forces = tare_force(force_readings).join(rigs, "rig_id", "left")
+    half_second = F.window("arrived_at", "500 milliseconds")["start"].alias("half_second")
+    return forces.groupBy("launch_id", "rig_id", half_second).agg(
+        F.count_if(F.col("force_n") > F.col("force_limit_n")).alias("over_count"),
+        F.count("*").alias("force_count"),
+        F.max("force_n").alias("max_force_n"),
+    )
+
+
+def sliding_seconds(rows: DataFrame, time: str) -> DataFrame:
+    """Each row twice, with the ``window_start`` of the two sliding seconds that hold its time."""
+    return rows.withColumn("window_start", F.window(time, "1 second", "500 milliseconds")["start"])
+
+
+def overloaded_seconds(loads: DataFrame, least_over: int = 5) -> DataFrame:
+    """Sum ``half_second_loads`` in their ``sliding_seconds``; keep those with enough overload."""
+    windows = loads.groupBy("rig_id", "window_start").agg(
+        F.sum("over_count").alias("over_count"),
+        F.sum("force_count").alias("force_count"),
+        F.max("max_force_n").alias("max_force_n"),
+    )
+    return windows.where(F.col("over_count") >= least_over)
+
+
+def latest_readings(messages: DataFrame) -> DataFrame:
+    """Per rig: its latest control signal, raw force and specimen temperature.
+
+    ``messages`` holds the rows of the three feeds together and may be a stream. A greatest value
+    ignores repeats and arrival order, so the state is one row per rig and needs no watermark.
+    """
+
+    def latest(value: Column) -> Column:
+        stamped = record(at=F.col("arrived_at"), launch=F.col("launch_id"), seq=F.col("seq"))
+        return F.max(F.when(value.isNotNull(), stamped.withField("value", value)))
+
+    is_on = switches_on(F.col("code"))
+    signal = latest(F.when(is_on, "on").when(~is_on, "off"))
+    force, temp = latest(axial_counts(F.col("axes"))), latest(without_nan("ch1_c"))
+    return messages.groupBy("rig_id").agg(
+        signal["value"].alias("last_signal"),
+        signal["at"].alias("signal_at"),
+        force["value"].alias("raw_z"),
+        force["at"].alias("force_at"),
+        temp["value"].alias("temp_c"),
+        temp["at"].alias("temp_at"),
+    )

@@ -1,0 +1,97 @@
+"""Several runs on one chart: the three-file comparison and its form for any number of runs."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has, is_marker, where
+from boretrace.functions.numbers import record
+from boretrace.operators.groups import Groups
+from boretrace.operators.joins import fan_out, with_summary
+from boretrace.operators.samples import FILE_ORDER, breakthrough_time, of_runs, per_run
+from boretrace.operators.series import long_form
+
+# Legend entry and line colour of the first, second and third file of a comparison.
+SLOT_STYLES = (
+    ("Teleća lopatična kost", "red"),
+    ("PETG materijal", "black"),
+    ("Sawbones sintetska kost", "green"),
+)
+
+
+def validate_comparisons(picks: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per comparison: whether it can be drawn and else the first slot that stops it.
+
+    ``picks`` has ``comparison_id``, ``slot`` and ``run_id``. ``files`` has one row per
+    ``run_id``, with a ``layout`` if the file is readable and so has all required headers.
+    """
+    known = files.select("run_id", F.col("layout").isNotNull().alias("readable"))
+    faults = {
+        "cancelled": F.col("run_id").isNull(),
+        "unknown_file": F.col("readable").isNull(),
+        "unreadable_file": ~F.col("readable"),
+    }
+    slots = len(SLOT_STYLES)
+    complete = (F.count("*") == slots) & (F.min("slot") == 1) & (F.max("slot") == slots)
+    comparisons = with_summary(picks, known, ["run_id"], "left").groupBy("comparison_id")
+    checked = comparisons.agg(
+        F.count("*").alias("pick_count"),
+        complete.alias("complete"),
+        *[F.min(where(condition, "slot")).alias(fault) for fault, condition in faults.items()],
+    )
+
+    def stopped_by(fault: str) -> Column:
+        return F.when(F.col(fault).isNotNull(), record(status=fault, bad_slot=F.col(fault)))
+
+    verdict = F.coalesce(
+        stopped_by("cancelled"),
+        F.when(~F.col("complete"), record(status="not_three", bad_slot=None)),
+        stopped_by("unknown_file"),
+        stopped_by("unreadable_file"),
+        record(status="ok", bad_slot=None),
+    )
+    return checked.withColumn("verdict", verdict).select("comparison_id", "pick_count", "verdict.*")
+
+
+def valid_picks(picks: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The picks of the comparisons that ``validate_comparisons`` accepts."""
+    return picks.join(verdicts.where(F.col("status") == "ok"), "comparison_id", "left_semi")
+
+
+def comparison_curves(
+    picks: DataFrame, samples: DataFrame, channel: str, cut_at_any_marker: bool = False
+) -> DataFrame:
+    """The labelled curve of one channel for each pick of valid comparisons.
+
+    A curve ends at the first marker on a row that also holds the channel. The loggers put markers
+    on rows of their own, so their files are drawn whole, as in the lab's own charts.
+    ``cut_at_any_marker`` ends every curve at its run's breakthrough instead.
+    """
+
+    def curve(rows: DataFrame, run: Groups) -> DataFrame:
+        points = _until_breakthrough(rows, run).where(F.col(channel).isNotNull())
+        return points.select("run_id", "row_no", "t_s", channel)
+
+    needed = has(channel) | is_marker() if cut_at_any_marker else has(channel)
+    styles = F.array(*[record(label=label, colour=colour) for label, colour in SLOT_STYLES])
+    drawn = fan_out(picks, per_run(samples, curve, keep=needed), "run_id")
+    return drawn.withColumn("style", F.element_at(styles, F.col("slot"))).select(
+        "comparison_id", "slot", "row_no", "run_id", "style.*", "t_s", channel
+    )
+
+
+def overlay_until_breakthrough(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Force and specimen temperature of every run with a specimen label, up to its breakthrough."""
+
+    def cut(rows: DataFrame, run: Groups) -> DataFrame:
+        labelled = runs.where(F.col("specimen").isNotNull())
+        shown = of_runs(_until_breakthrough(rows, run), labelled, "specimen")
+        return long_form(shown, ["run_id", "row_no", "specimen", "t_s"], ["force_n", "temp1_c"])
+
+    cells = per_run(samples, cut, keep=has("force_n") | has("temp1_c") | is_marker())
+    return cells.select("run_id", "channel", "row_no", "specimen", "t_s", "value")
+
+
+def _until_breakthrough(rows: DataFrame, run: Groups) -> DataFrame:
+    """The rows whose time is not past the first marker's; all of them if there is none."""
+    timed = run.scan(rows, FILE_ORDER, cut_t_s=breakthrough_time())
+    return timed.where(F.col("cut_t_s").isNull() | (F.col("t_s") <= F.col("cut_t_s")))

@@ -1,0 +1,149 @@
+"""Faults in the logged data: lost rows, stalls, glitches and frozen probes."""
+
+from functools import reduce
+from operator import add, or_
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import CHANNELS, has, is_contact, is_marker, where
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import FILE_ORDER, per_run
+from boretrace.operators.series import long_form
+
+_PROBES = ("temp1_c", "temp2_c")
+
+
+def archive_integrity(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """One row per listed or sampled run: repeats, lost rows and rows no logger would write."""
+    has_text = F.col("marker").isNotNull()
+    kinds = [has("force_n"), has("temp1_c") | has("temp2_c"), has_text]
+    flags = {
+        "nan_rows": reduce(or_, map(F.isnan, CHANNELS)),
+        "marker_rows": is_marker(),
+        "other_text_rows": has_text & ~is_marker(),
+        "mixed_rows": reduce(add, [kind.cast("int") for kind in kinds]) >= 2,
+    }
+    lines = samples.withColumns(flags).groupBy("run_id", "row_no", *flags).count()
+    sampled = lines.groupBy("run_id").agg(
+        F.count("*").alias("row_count"),
+        (F.sum("count") - F.count("*")).alias("repeated_rows"),
+        (F.max("row_no") - F.count("*")).alias("lost_rows"),
+        *[F.count_if(name).alias(name) for name in flags],
+    )
+    listed = runs.select("run_id", F.lit(True).alias("listed"))
+    absent = {"listed": False, **dict.fromkeys(sampled.columns[1:], 0)}
+    return listed.join(sampled, "run_id", "full").fillna(absent)
+
+
+def sampling_rates(samples: DataFrame) -> DataFrame:
+    """One row per run and channel: its real rate, its stalls, and how late its rows were written.
+
+    A gap is the time since the channel's previous row; negative gaps are only counted. A row's
+    lag is how far the file's clock had already got past the row's own time.
+    """
+    gap, lag = F.col("gap_s"), F.col("clock_s") - F.col("t_s")
+
+    def measure(rows: DataFrame, run: Groups) -> DataFrame:
+        clocked = run.scan(rows, FILE_ORDER, clock_s=folds.running_max("t_s"))
+        cells = long_form(clocked, ["run_id", "row_no", "t_s", "clock_s"], CHANNELS)
+        channel = run.within("channel")
+        readings = (
+            channel.scan(cells, FILE_ORDER, previous_t_s=folds.previous("t_s"))
+            .withColumn("gap_s", F.col("t_s") - F.col("previous_t_s"))
+            .withColumn("forward_s", F.when(gap >= 0, gap))
+        )
+        also = [
+            F.count("*").alias("readings"),
+            F.count_if(gap < 0).alias("backward_steps"),
+            F.try_divide(F.count("forward_s"), F.sum("forward_s")).alias("rate_hz"),
+            F.max("forward_s").alias("max_gap_s"),
+            F.count_if(lag > 0).alias("late_readings"),
+            F.max(lag).alias("max_lag_s"),
+        ]
+        return channel.quantiles(readings, "forward_s", {"median_gap_s": 0.5}, also)
+
+    return per_run(samples, measure).select(
+        "run_id",
+        "channel",
+        "readings",
+        "backward_steps",
+        "rate_hz",
+        "median_gap_s",
+        "max_gap_s",
+        "late_readings",
+        "max_lag_s",
+    )
+
+
+def force_spikes(
+    samples: DataFrame, reach: int = 4, least_jump_n: float = 3.0, least_mads: float = 8.0
+) -> DataFrame:
+    """The force readings that a Hampel filter rejects, and whether they fake contact or peak.
+
+    A spike differs from the median of itself and ``reach`` readings on either side by more than
+    ``least_jump_n`` and by more than ``least_mads`` median absolute deviations.
+    """
+    force, median = F.col("force_n"), F.col("median_n")
+    offsets = {f"near_{offset + reach}": offset for offset in range(-reach, reach + 1) if offset}
+    around = [force, *map(F.col, offsets)]
+    whole = around[1].isNotNull() & around[-1].isNotNull()
+    # Cheap to test and true of every spike, so few neighbourhoods need sorting.
+    uneven = F.greatest(*around) - F.least(*around) > least_jump_n
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(force, offset).over(window) for name, offset in offsets.items()}
+
+    def middle(values: list[Column]) -> Column:
+        return F.sort_array(F.array(*values))[reach]
+
+    def find(rows: DataFrame, run: Groups) -> DataFrame:
+        scanned = run.scan(
+            rows,
+            FILE_ORDER,
+            contact_row=folds.least(where(is_contact(), "row_no")),
+            peak_n=folds.greatest(force),
+        )
+        jump = F.abs(force - median)
+        spikes = (
+            run.nearby(scanned, FILE_ORDER, reach, neighbours)
+            .where(whole & uneven)
+            .withColumn("median_n", middle(around))
+            .where(jump > least_jump_n)
+            .withColumn("mad_n", middle([F.abs(value - median) for value in around]))
+            .where(jump > least_mads * F.col("mad_n"))
+        )
+        return spikes.select(
+            "run_id",
+            "row_no",
+            "t_s",
+            "force_n",
+            "median_n",
+            "mad_n",
+            F.col("row_no").eqNullSafe(F.col("contact_row")).alias("is_contact"),
+            (force == F.col("peak_n")).alias("is_peak"),
+        )
+
+    return per_run(samples, find, keep=has("force_n"))
+
+
+def stuck_thermocouples(samples: DataFrame, least_readings: int = 10) -> DataFrame:
+    """One row per stretch in which a probe gives the very same value ``least_readings`` times."""
+
+    def find(rows: DataFrame, run: Groups) -> DataFrame:
+        probe = run.within("channel")
+        readings = long_form(rows, ["run_id", "row_no", "t_s"], _PROBES)
+        paired = probe.scan(readings, FILE_ORDER, before=folds.previous("value"))
+        changed = F.col("value") != F.col("before")
+        counted = probe.scan(paired, FILE_ORDER, changes=folds.running_count(changed))
+        stretches = counted.groupBy("run_id", "channel", "changes").agg(
+            F.min("row_no").alias("first_row"),
+            F.max("row_no").alias("last_row"),
+            F.count("*").alias("readings"),
+            F.max("value").alias("value_c"),
+            (F.max_by("t_s", "row_no") - F.min_by("t_s", "row_no")).alias("duration_s"),
+        )
+        return stretches.where(F.col("readings") >= least_readings).drop("changes")
+
+    return per_run(samples, find, keep=has("temp1_c") | has("temp2_c"))

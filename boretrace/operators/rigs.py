@@ -1,0 +1,137 @@
+"""The health and the use of each rig."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import has, is_contact, where
+from boretrace.functions.times import seconds_between
+from boretrace.functions.wire import COUNTS_PER_NEWTON
+from boretrace.operators import folds, groups
+from boretrace.operators.features import with_measures
+from boretrace.operators.feeds import launch_zeros
+from boretrace.operators.groups import Groups, by_group
+from boretrace.operators.samples import (
+    FILE_ORDER,
+    breakthrough_time,
+    force_or_marker,
+    of_runs,
+    per_run,
+)
+from boretrace.sources.workspace import checkpoint
+
+_SECONDS_PER_DAY = 86_400
+
+
+def rig_noise_floor(samples: DataFrame, settle_s: float = 3.0) -> DataFrame:
+    """Per rig: exact quantiles of the unloaded force, and how often it would pass for contact.
+
+    The drill is unloaded from ``settle_s`` after a run's first marker.
+    """
+
+    def unloaded_levels(rows: DataFrame, run: Groups) -> DataFrame:
+        timed = run.scan(
+            rows,
+            FILE_ORDER,
+            break_t_s=breakthrough_time(),
+            break_row=folds.least(where(F.col("is_marker"), "row_no")),
+        )
+        settled = F.col("t_s") >= F.col("break_t_s") + settle_s
+        unloaded = timed.where(settled & (F.col("row_no") > F.col("break_row")))
+        readings = unloaded.where(F.col("force_n").isNotNull())
+        return readings.groupBy("run_id", "rig_id", "force_n").count()
+
+    levels = checkpoint(per_run(samples, unloaded_levels, keep=force_or_marker()))
+    contacts = F.sum(where(is_contact(), "count").otherwise(0))
+    totals = levels.groupBy("rig_id").agg(
+        F.count_distinct("run_id").alias("run_count"),
+        F.sum("count").alias("readings"),
+        (contacts / F.sum("count")).alias("false_contact_share"),
+    )
+    shares = {"p01_n": 0.01, "p50_n": 0.5, "p99_n": 0.99}
+    spread = groups.quantiles(levels, ["rig_id"], "force_n", shares, weight="count")
+    return totals.join(spread, "rig_id").select(
+        "rig_id", "run_count", "readings", *shares, "false_contact_share"
+    )
+
+
+def rig_baseline_chart(
+    runs: DataFrame,
+    samples: DataFrame,
+    history: int = 20,
+    least_history: int = 5,
+    sigmas: float = 3.0,
+) -> DataFrame:
+    """A control chart of each run's mean force before contact, against the rig's earlier runs."""
+
+    def baseline(rows: DataFrame, run: Groups) -> DataFrame:
+        marked = run.scan(rows, FILE_ORDER, contact_row=folds.least(where(is_contact(), "row_no")))
+        approach = marked.where(F.col("row_no") < F.col("contact_row"))
+        return approach.groupBy("run_id").agg(F.avg("force_n").alias("baseline_n"))
+
+    def limits(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(-history, -1)
+        count = F.count("*").over(earlier)
+        return {
+            "history_runs": count.cast("int"),
+            "centre_n": F.when(count >= least_history, F.avg("baseline_n").over(earlier)),
+            "spread_n": F.when(count >= least_history, F.stddev_samp("baseline_n").over(earlier)),
+        }
+
+    def chart(rows: DataFrame, rig: Groups) -> DataFrame:
+        return rig.nearby(rows, ["started_at", "run_id"], history, limits)
+
+    baselines = per_run(samples, baseline, keep=has("force_n"))
+    points = checkpoint(of_runs(baselines, runs, "rig_id", "started_at"))
+    outside = F.abs(F.col("baseline_n") - F.col("centre_n")) > sigmas * F.col("spread_n")
+    return by_group(points, ["rig_id"], chart).select(
+        "run_id",
+        "rig_id",
+        "baseline_n",
+        "history_runs",
+        "centre_n",
+        "spread_n",
+        F.coalesce(outside, F.lit(False)).alias("alarm"),
+    )
+
+
+def rig_monthly_usage(rigs: DataFrame, runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Runs, holes and drilling time per rig and month, idle ones included, with a running total."""
+    month = F.trunc(F.col("started_at").cast("date"), "month")
+    months = runs.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))).scalar()
+    fleet = rigs.select("rig_id", "site").join(runs.select("rig_id").distinct(), "rig_id", "full")
+    calendar = fleet.withColumn("months", months).withColumn("month_start", F.explode("months"))
+
+    rig_months = with_measures(runs, samples).groupBy("rig_id", month.alias("month_start"))
+    usage = rig_months.agg(
+        F.count("*").alias("run_count"),
+        F.count("drill_time_s").alias("holes"),
+        F.sum("drill_time_s").alias("drill_s"),
+    )
+    filled = calendar.drop("months").join(usage, ["rig_id", "month_start"], "left").fillna(0)
+    # A rig has one row per calendar month here, however much it drilled.
+    to_date = Window.partitionBy("rig_id").orderBy("month_start")
+    return filled.withColumn("holes_to_date", F.sum("holes").over(to_date))
+
+
+def zero_drift(launches: DataFrame, force_readings: DataFrame) -> DataFrame:
+    """Per rig: how its force zero moves from launch to launch, and the trend in N per day."""
+    zero_n = (F.col("zero_counts") / COUNTS_PER_NEWTON).alias("zero_n")
+    started = launches.join(launch_zeros(force_readings), "launch_id")
+    zeros = started.where(F.col("zero_counts").isNotNull())
+    ordered = groups.scan(
+        checkpoint(zeros.select("rig_id", "started_at", "launch_id", zero_n)),
+        ["rig_id"],
+        ["started_at", "launch_id"],
+        first_start=folds.first("started_at"),
+        first_zero_n=folds.first("zero_n"),
+        last_zero_n=folds.last("zero_n"),
+        zero_before=folds.previous("zero_n"),
+    )
+    day = seconds_between(F.col("first_start"), F.col("started_at")) / _SECONDS_PER_DAY
+    return ordered.groupBy("rig_id").agg(
+        F.count("*").alias("launch_count"),
+        F.max("first_zero_n").alias("first_zero_n"),
+        F.max("last_zero_n").alias("last_zero_n"),
+        F.max(F.abs(F.col("zero_n") - F.col("zero_before"))).alias("max_jump_n"),
+        F.regr_slope("zero_n", day).alias("drift_n_per_day"),
+    )

@@ -1,0 +1,96 @@
+"""The steps that every operator on run samples starts from.
+
+Samples are the sparse lines of run logs: ``run_id``, ``row_no`` (the position in the file),
+``t_s``, the four channels and ``marker``. Stored samples may come twice and may hold NaN;
+operators count repeats once and treat NaN as missing.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import CHANNELS, has, is_contact, is_marker, where, without_nan
+from boretrace.operators import folds
+from boretrace.operators.folds import Fold
+from boretrace.operators.groups import GroupJob, Groups, by_group
+
+FILE_ORDER = ("row_no",)
+TIME_ORDER = ("t_s", "row_no")
+CELLS = ("t_s", *CHANNELS, "marker")
+
+
+def without_nans(samples: DataFrame) -> DataFrame:
+    """The samples with NaN channel cells as null."""
+    return samples.withColumns({name: without_nan(name) for name in CHANNELS})
+
+
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """Each sample once, NaN as null, for work that does not depend on the order of rows."""
+    return without_nans(samples).dropDuplicates(["run_id", "row_no"])
+
+
+def per_run(samples: DataFrame, job: GroupJob, keep: Column | None = None) -> DataFrame:
+    """Run ``job`` over each run's distinct, NaN-free rows, which gain the flag ``is_marker``.
+
+    ``keep`` selects the rows that the job needs before they are shuffled. Ordinary runs are
+    shuffled once, however many windows and per-run aggregates the job applies.
+    """
+
+    def prepared(rows: DataFrame, run: Groups) -> DataFrame:
+        needed = rows if keep is None else rows.where(keep)
+        flagged = without_nans(needed).withColumn("is_marker", is_marker())
+        return job(run.distinct(flagged, "row_no"), run)
+
+    return by_group(samples, ["run_id"], prepared)
+
+
+def of_runs(samples: DataFrame, runs: DataFrame, *labels: str) -> DataFrame:
+    """The samples of the given runs, with the named columns of ``runs``."""
+    return samples.join(runs.select("run_id", *labels), "run_id")
+
+
+def force_or_marker() -> Column:
+    """The rows that decide where drilling starts and ends."""
+    return has("force_n") | is_marker()
+
+
+def breakthrough_time() -> Fold:
+    """In file order: the time of the run's first marker."""
+    return folds.first(where(F.col("is_marker"), "t_s"))
+
+
+def with_phases(rows: DataFrame, run: Groups, **also: Fold) -> DataFrame:
+    """Add ``phase``, ``contact_t_s`` and ``has_end``, and the file-order folds ``also``.
+
+    Contact is the first row with a force above the threshold, and the end is the first marker
+    from there on. Rows before contact are ``approach``, rows up to and including the end are
+    ``drilling``, later ones are ``tail``.
+    """
+    marker_row = where(F.col("is_marker"), "row_no")
+    scanned = run.scan(
+        rows,
+        FILE_ORDER,
+        contact_t_s=folds.first(where(is_contact(), "t_s")),
+        _contact_row=folds.least(where(is_contact(), "row_no")),
+        _marker_before=folds.previous(marker_row),
+        _last_marker=folds.greatest(marker_row),
+        **also,
+    )
+    contact_row = F.col("_contact_row")
+    phase = (
+        F.when(F.col("_marker_before") >= contact_row, "tail")
+        .when(F.col("row_no") >= contact_row, "drilling")
+        .otherwise("approach")
+    )
+    has_end = F.coalesce(F.col("_last_marker") >= contact_row, F.lit(False))
+    phased = scanned.withColumns({"phase": phase, "has_end": has_end})
+    return phased.drop("_contact_row", "_marker_before", "_last_marker")
+
+
+def in_hole() -> Column:
+    """After ``with_phases``: whether the row lies from contact to end of a run that has both."""
+    return F.col("has_end") & (F.col("phase") == "drilling")
+
+
+def hole_readings(rows: DataFrame, run: Groups, channel: str = "force_n") -> DataFrame:
+    """The readings of one channel from contact to end inclusive, of runs that have both."""
+    return with_phases(rows, run).where(in_hole() & F.col(channel).isNotNull())

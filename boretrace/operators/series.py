@@ -1,0 +1,137 @@
+"""The sparse run log reshaped into series, dense tables and thinned curves."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import CHANNELS, has, where
+from boretrace.functions.numbers import record, steps
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups, by_group
+from boretrace.operators.samples import FILE_ORDER, per_run, without_nans
+
+_HELD_CHANNELS = ("temp1_c", "temp2_c", "feed_mm_s")
+_POINT_PARTS = [f"{name}_{part}" for name in CHANNELS for part in ("t_s", "value")]
+_STEPS_PER_STRETCH = 4096
+
+
+def long_form(rows: DataFrame, ids: Sequence[str], channels: Sequence[str]) -> DataFrame:
+    """One row (``ids``, ``channel``, ``value``) per non-null cell of the given channels.
+
+    Unlike ``unpivot`` this keeps the partitioning, so per-run steps after it need no shuffle.
+    """
+    cells = F.array(*[record(channel=name, value=F.col(name)) for name in channels])
+    return rows.select(*ids, F.inline(cells)).where(F.col("value").isNotNull())
+
+
+def channel_series(samples: DataFrame) -> DataFrame:
+    """One row per reading, numbered from 1 per run and channel in file order."""
+
+    def number(rows: DataFrame, run: Groups) -> DataFrame:
+        cells = long_form(rows, ["run_id", "row_no", "t_s"], CHANNELS)
+        numbered = run.within("channel").scan(cells, FILE_ORDER, point_no=folds.position())
+        return numbered.select("run_id", "channel", "point_no", "row_no", "t_s", "value")
+
+    return per_run(samples, number)
+
+
+def align_channels(samples: DataFrame) -> DataFrame:
+    """Every force reading with the temperatures and the feed that held at its time.
+
+    Time decides, not position: of each channel a reading takes the value with the greatest time
+    not above its own, ties to the later row. This is an as-of join done in one ordered pass.
+    """
+
+    def align(rows: DataFrame, run: Groups) -> DataFrame:
+        # A row offers its slow channels and, after all offers of that instant, takes them.
+        offers = F.when(F.coalesce(*_HELD_CHANNELS).isNotNull(), False)
+        takes = F.when(F.col("force_n").isNotNull(), True)
+        turns = rows.withColumn("takes", F.explode(F.array(offers, takes)))
+        held = run.scan(
+            turns.where(F.col("takes").isNotNull()),
+            ["t_s", "takes", "row_no"],
+            temp1_t_s=folds.latest(where(F.col("temp1_c").isNotNull(), "t_s")),
+            **{name: folds.latest(name) for name in _HELD_CHANNELS},
+        )
+        age = (F.col("t_s") - F.col("temp1_t_s")).alias("temp1_age_s")
+        readings = held.where("takes")
+        return readings.select("run_id", "row_no", "t_s", "force_n", *_HELD_CHANNELS, age)
+
+    return per_run(samples, align)
+
+
+def resample_runs(samples: DataFrame, step_s: float = 0.25) -> DataFrame:
+    """All channels of each run, linearly interpolated on the multiples of ``step_s``.
+
+    The grid spans the run's own times. A channel is null before its first and after its last
+    point; among points of equal time the later row counts.
+    """
+
+    def neighbour_points(rows: DataFrame, run: Groups) -> DataFrame:
+        return run.scan(
+            _grid_cells(rows, step_s),
+            ["cell"],
+            next_cell=folds.following("cell"),
+            **{f"before_{part}": folds.latest(f"last_{part}") for part in _POINT_PARTS},
+            **{f"after_{part}": folds.following(f"first_{part}") for part in _POINT_PARTS},
+        )
+
+    cells = by_group(samples, ["run_id"], neighbour_points)
+    # A cell stands for its own grid step and all steps up to the next cell with samples. A clock
+    # that jumps makes that stretch very long, so it is dealt out in parts.
+    last_step = F.coalesce(F.col("next_cell") - 1, F.floor(F.col("last_t_s") / step_s))
+    stretches = cells.withColumn(
+        "from_step", F.explode(steps(F.col("cell"), last_step, _STEPS_PER_STRETCH))
+    ).repartition("run_id", "from_step")
+    to_step = F.least(last_step, F.col("from_step") + (_STEPS_PER_STRETCH - 1))
+    grid = stretches.withColumn("step", F.explode(F.sequence("from_step", to_step)))
+    t_s = F.col("step") * step_s
+
+    def interpolated(name: str) -> Column:
+        t0, value0 = F.col(f"before_{name}_t_s"), F.col(f"before_{name}_value")
+        t1, value1 = F.col(f"after_{name}_t_s"), F.col(f"after_{name}_value")
+        between = value0 + (value1 - value0) * ((t_s - t0) / (t1 - t0))
+        return F.when(t0 == t_s, value0).otherwise(between).alias(name)
+
+    return grid.select("run_id", "step", t_s.alias("t_s"), *map(interpolated, CHANNELS))
+
+
+def _grid_cells(samples: DataFrame, step_s: float) -> DataFrame:
+    """Each channel's first and last point between two grid times; no other point matters."""
+
+    def point(name: str, precedence: Column) -> Column:
+        reading = record(t_s=F.col("t_s"), precedence=precedence, value=F.col(name))
+        return F.when(F.col(name).isNotNull(), reading)
+
+    ends = {f"first_{name}": F.min(point(name, -F.col("row_no"))) for name in CHANNELS}
+    ends |= {f"last_{name}": F.max(point(name, F.col("row_no"))) for name in CHANNELS}
+    cells = without_nans(samples).groupBy("run_id", F.ceil(F.col("t_s") / step_s).alias("cell"))
+    return cells.agg(
+        F.max("t_s").alias("last_t_s"),
+        *[ends[end][part].alias(f"{end}_{part}") for end in ends for part in ("t_s", "value")],
+    )
+
+
+def chart_downsample(samples: DataFrame, columns: int = 100) -> DataFrame:
+    """The force readings that draw the same line as all of them on a chart of few columns.
+
+    Per column these are the earliest, latest, lowest and highest reading (the M4 method), ties
+    going to the earlier row.
+    """
+
+    def thin(rows: DataFrame, run: Groups) -> DataFrame:
+        spanned = run.scan(rows, FILE_ORDER, low=folds.least("t_s"), high=folds.greatest("t_s"))
+        t_s, force, low, high = map(F.col, ("t_s", "force_n", "low", "high"))
+        column = F.least(F.floor(columns * (t_s - low) / (high - low)), F.lit(columns - 1))
+        bucket = F.when(high == low, 0).otherwise(column).cast("int").alias("bucket")
+        reading = F.struct("row_no", "t_s", "force_n")
+        extremes = [
+            F.min(record(rank=rank, reading=reading))["reading"]
+            for rank in (t_s, -t_s, force, -force)
+        ]
+        kept = spanned.groupBy("run_id", bucket).agg(F.array(*extremes).alias("kept"))
+        readings = kept.select("run_id", "bucket", F.inline(F.array_distinct("kept")))
+        return readings.select("run_id", "row_no", "bucket", "t_s", "force_n")
+
+    return per_run(samples, thin, keep=has("force_n"))

@@ -1,0 +1,272 @@
+"""Logging sessions from control signals, and the run logs that the feeds give within them.
+
+ON starts a session. OFF reports breakthrough; the logger goes on for a fixed tail to see the heat
+peak, and handles no signal until the tail is over.
+"""
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import MARKER, where, without_nan
+from boretrace.functions.numbers import record
+from boretrace.functions.times import micros_between, seconds_between
+from boretrace.functions.wire import (
+    axial_counts,
+    big_endian_float,
+    is_whole_packet,
+    newtons,
+    switches_on,
+)
+from boretrace.operators import folds
+from boretrace.operators.features import with_measures
+from boretrace.operators.feeds import LAUNCH, launch_zeros, messages_of
+from boretrace.operators.groups import Groups, by_group
+from boretrace.operators.joins import stack
+from boretrace.operators.samples import CELLS
+
+TAIL = timedelta(seconds=11)
+LOGGER_LAYOUTS = {"constant": "L5", "regulation": "L6"}
+SESSION = ("launch_id", "session_no")
+
+# The kinds of event in a launch, in the order in which those of one instant take effect.
+_ON, _PACKET, _FORCE, _TEMPERATURE, _OFF = range(5)
+_CLOCK_ORDER = ("clock", "kind", "seq")
+
+
+def signal_effects(signals: DataFrame, tail: timedelta = TAIL) -> DataFrame:
+    """One row per ON or OFF: when it took effect, how long it was held, and what it did."""
+    held = micros_between(F.col("arrived_at"), F.col("effect_at")).alias("held_us")
+    effects = by_group(signals, LAUNCH, lambda rows, launch: _effects(rows, launch, tail))
+    return effects.select("launch_id", "seq", "is_on", "effect_at", held, "outcome")
+
+
+def control_sessions(signals: DataFrame, tail: timedelta = TAIL) -> DataFrame:
+    """One row per session: a series of ONs and the OFF after it. An open session has no end."""
+    is_on = F.col("is_on")
+    sessions = _session_signals(signals, tail).groupBy(*SESSION)
+    return sessions.agg(
+        F.count_if(is_on).alias("on_count"),
+        F.min("effect_at").alias("start_at"),
+        F.max(where(is_on, "effect_at")).alias("last_on_at"),
+        F.max(where(~is_on, "effect_at")).alias("off_at"),
+    ).withColumn("end_at", F.col("off_at") + F.lit(tail))
+
+
+def session_gate_counts(
+    signals: DataFrame, feeds: Mapping[str, DataFrame], tail: timedelta = TAIL
+) -> DataFrame:
+    """Per rig and named feed: the messages inside a session, in its tail, and outside."""
+    switches = _session_signals(signals, tail).select(
+        "launch_id", "seq", F.col("effect_at").alias("arrived_at"), "is_on"
+    )
+    switch = F.when(F.col("feed").isNull(), F.struct("is_on", "arrived_at"))
+    place = (
+        F.when(F.col("switch.is_on"), "active")
+        .when(F.col("arrived_at") < F.col("switch.arrived_at") + F.lit(tail), "tail")
+        .otherwise("idle")
+    )
+
+    def locate(rows: DataFrame, launch: Groups) -> DataFrame:
+        # A switch has no feed name, so it sorts before the messages of its own instant.
+        once = launch.gather(rows).distinct()
+        gated = launch.scan(once, ["arrived_at", "feed", "seq"], switch=folds.latest(switch))
+        return gated.where(F.col("feed").isNotNull()).select("rig_id", "feed", place.alias("place"))
+
+    messages = messages_of(feeds)
+    placed = by_group(stack([messages, switches]), LAUNCH, locate, sized_by=[messages, signals])
+    counts = [
+        F.count_if(F.col("place") == name).alias(f"{name}_rows")
+        for name in ("active", "tail", "idle")
+    ]
+    return placed.groupBy("rig_id", "feed").agg(*counts)
+
+
+def session_logs(
+    launches: DataFrame,
+    control_signals: DataFrame,
+    force_readings: DataFrame,
+    temp_readings: DataFrame | None = None,
+    feed_packets: DataFrame | None = None,
+    tail: timedelta = TAIL,
+) -> DataFrame:
+    """The rows that the loggers write, for every session of a listed launch that has a zero.
+
+    A session logs each force that arrives in it, each temperature read that lies within it, and a
+    marker at its OFF. Rows are numbered by arrival, but a temperature is timed from when it was
+    asked for. The constant-feed logger counts time from the latest ON. The regulation logger
+    counts from the first force after that ON, drops temperatures until then, and writes each new
+    feed value once, on the next force row.
+
+    All feeds are merged into one timeline per launch, which takes a single shuffle and no range
+    join. Rows carry their message's ``seq``, and their session's ``rig_id``, ``start_at`` and
+    ``layout``.
+    """
+    messages = _message_events(force_readings, temp_readings, feed_packets)
+    events = stack([messages, _signal_events(control_signals, tail)])
+
+    def write_up(rows: DataFrame, launch: Groups) -> DataFrame:
+        timeline = _with_logger_state(launch.distinct(rows, "kind", "seq"), launch)
+        logged = _logged_rows(timeline.join(_loggers(launches), "launch_id"))
+        in_arrival_order = ["arrived_at", "kind", "seq"]
+        return launch.within("session_no").scan(logged, in_arrival_order, row_no=folds.position())
+
+    return by_group(events, LAUNCH, write_up, sized_by=[messages, control_signals]).select(
+        *SESSION, "row_no", "seq", "rig_id", "start_at", "layout", *CELLS
+    )
+
+
+def logged_sessions(
+    launches: DataFrame, signals: DataFrame, force_readings: DataFrame, tail: timedelta = TAIL
+) -> DataFrame:
+    """The sessions that get a run file, even an empty one, with their ``rig_id`` and ``layout``."""
+    zeroed = launch_zeros(force_readings).where(F.col("zero_counts").isNotNull())
+    started = _loggers(launches).join(zeroed, "launch_id", "left_semi")
+    return control_sessions(signals, tail).join(started, "launch_id")
+
+
+def session_features(sessions: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each of ``logged_sessions`` with its state and the run measures of its ``session_logs``."""
+    as_run = {"run_id": F.struct(*SESSION)}
+    samples = logs.withColumns(as_run)
+    sized = sessions.withColumns(as_run).join(samples.groupBy("run_id").count(), "run_id", "left")
+    return with_measures(sized, samples).select(
+        *SESSION,
+        F.when(F.col("end_at").isNull(), "open").otherwise("closed").alias("state"),
+        "start_at",
+        "end_at",
+        F.coalesce("count", F.lit(0)).alias("row_count"),
+        "max_force_n",
+        "drill_time_s",
+        "max_temp_c",
+        "temp_rise_c",
+    )
+
+
+def _loggers(launches: DataFrame) -> DataFrame:
+    layouts = F.create_map(*[F.lit(word) for pair in LOGGER_LAYOUTS.items() for word in pair])
+    return launches.select("launch_id", "rig_id", layouts[F.col("logger")].alias("layout"))
+
+
+def _effects(signals: DataFrame, launch: Groups, tail: timedelta) -> DataFrame:
+    """The ONs and OFFs with ``effect_at`` and ``outcome``.
+
+    A signal waits for the one before it, and for the tail if that was an OFF. With ``hold`` the
+    sum of the tails before a signal, that recurrence has the closed form
+    ``hold + running maximum of (arrival - hold)``.
+    """
+    is_on, was_on = F.col("is_on"), F.col("was_on")
+    decoded = signals.withColumn("is_on", switches_on(F.col("code"))).where(is_on.isNotNull())
+    counted = launch.scan(
+        launch.distinct(decoded.select("launch_id", "seq", "arrived_at", is_on), "seq"),
+        ["seq"],
+        stops=folds.running_count(~is_on),
+        was_on=folds.previous(is_on),
+    )
+    hold = F.lit(tail) * (F.col("stops") - (~is_on).cast("long"))
+    paced = launch.scan(counted, ["seq"], unheld_at=folds.running_max(F.col("arrived_at") - hold))
+    outcome = (
+        F.when(is_on & was_on, "restart")
+        .when(is_on, "open")
+        .when(was_on, "stop")
+        .otherwise("idle_stop")
+    )
+    return paced.withColumns({"effect_at": F.col("unheld_at") + hold, "outcome": outcome})
+
+
+def _session_signals(signals: DataFrame, tail: timedelta) -> DataFrame:
+    """The signals that belong to a session, with its number and start, and the next OFF's time."""
+    opens, stops = F.col("outcome") == "open", F.col("outcome") == "stop"
+
+    def number(rows: DataFrame, launch: Groups) -> DataFrame:
+        return launch.scan(
+            _effects(rows, launch, tail).where(F.col("outcome") != "idle_stop"),
+            ["seq"],
+            session_no=folds.running_count(opens),
+            start_at=folds.latest(where(opens, "effect_at")),
+            next_off_at=folds.following(where(stops, "effect_at")),
+        )
+
+    return by_group(signals, LAUNCH, number)
+
+
+def _event(rows: DataFrame, kind: int | Column, clock: str, **fields: Column) -> DataFrame:
+    event = record(kind=kind, clock=F.col(clock), **fields).alias("event")
+    return rows.select("*", event).select("launch_id", "seq", "arrived_at", "event.*")
+
+
+def _signal_events(signals: DataFrame, tail: timedelta) -> DataFrame:
+    return _event(
+        _session_signals(signals, tail).withColumn("arrived_at", F.col("effect_at")),
+        F.when(F.col("is_on"), _ON).otherwise(_OFF),
+        "effect_at",
+        session_no=F.col("session_no"),
+        start_at=F.col("start_at"),
+        end_at=F.col("next_off_at") + F.lit(tail),
+    )
+
+
+def _message_events(
+    force_readings: DataFrame, temp_readings: DataFrame | None, packets: DataFrame | None
+) -> DataFrame:
+    blank = dict.fromkeys(("feed_mm_s", "temp1_c", "temp2_c"), F.lit(None).cast("double"))
+    counts = axial_counts(F.col("axes"))
+    events = [_event(force_readings, _FORCE, "arrived_at", counts=counts, **blank)]
+    if temp_readings is not None:
+        probes = {"temp1_c": without_nan("ch1_c"), "temp2_c": without_nan("ch2_c")}
+        events.append(_event(temp_readings, _TEMPERATURE, "asked_at", **probes))
+    if packets is not None:
+        payload = F.col("payload")
+        values = packets.where(is_whole_packet(payload))
+        events.append(_event(values, _PACKET, "arrived_at", feed_mm_s=big_endian_float(payload)))
+    return stack(events)
+
+
+def _with_logger_state(events: DataFrame, launch: Groups) -> DataFrame:
+    """The events inside sessions, each with what the logger knows at that moment."""
+    kind, clock = F.col("kind"), F.col("clock")
+    is_force = F.col("counts").isNotNull()
+    on = F.struct("session_no", "start_at", "end_at", "clock")
+    known = launch.scan(
+        events,
+        _CLOCK_ORDER,
+        zero=folds.first(F.when(kind == _FORCE, F.struct("counts"))),
+        on=folds.latest(F.when(kind == _ON, on)),
+        packet=folds.latest(F.when(kind == _PACKET, F.struct("clock", "feed_mm_s"))),
+        force_before=folds.previous(where(is_force, "clock")),
+    )
+    before_end = F.col("on.end_at").isNull() | (F.col("arrived_at") < F.col("on.end_at"))
+    inside = known.where(F.col("zero.counts").isNotNull() & F.col("on").isNotNull() & before_end)
+    first_since_on = F.col("force_before").isNull() | (F.col("force_before") < F.col("on.clock"))
+    return launch.scan(
+        inside, _CLOCK_ORDER, first_force_at=folds.latest(F.when(is_force & first_since_on, clock))
+    )
+
+
+def _logged_rows(timeline: DataFrame) -> DataFrame:
+    """The events that become rows, with their cells."""
+    kind, on_at, packet_at = F.col("kind"), F.col("on.clock"), F.col("packet.clock")
+    is_force, regulated = F.col("counts").isNotNull(), F.col("layout") == "L6"
+    first_force_at = where(F.col("first_force_at") >= on_at, "first_force_at")
+    origin = F.when(regulated, first_force_at).otherwise(on_at)
+    unused = F.col("force_before").isNull() | (packet_at > F.col("force_before"))
+    takes_feed = regulated & is_force & unused & (packet_at >= F.col("on.start_at"))
+    logged = is_force | (kind == _OFF) | ((kind == _TEMPERATURE) & origin.isNotNull())
+    return timeline.where(logged).select(
+        "launch_id",
+        "on.session_no",
+        "on.start_at",
+        "rig_id",
+        "layout",
+        "arrived_at",
+        "kind",
+        "seq",
+        F.coalesce(seconds_between(origin, F.col("clock")), F.lit(0.0)).alias("t_s"),
+        newtons(F.col("zero.counts"), F.col("counts")).alias("force_n"),
+        where(takes_feed, "packet.feed_mm_s").alias("feed_mm_s"),
+        "temp1_c",
+        "temp2_c",
+        F.when(kind == _OFF, MARKER).alias("marker"),
+    )

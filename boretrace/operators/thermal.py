@@ -1,0 +1,80 @@
+"""The heat that drilling puts into the specimen."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import OVERHEAT_C, has, is_marker
+from boretrace.functions.numbers import record
+from boretrace.operators import folds
+from boretrace.operators.groups import Groups
+from boretrace.operators.samples import FILE_ORDER, TIME_ORDER, breakthrough_time, per_run
+
+# Thermal dose in equivalent minutes at 43 °C (Sapareto and Dewey, 1984): each degree above
+# halves the time to the same damage, each degree below makes it four times as long.
+DOSE_BASE_C = 43.0
+DOSE_RATIO_ABOVE = 0.5
+DOSE_RATIO_BELOW = 0.25
+
+
+def thermal_exposure(samples: DataFrame, hot_c: float = OVERHEAT_C) -> DataFrame:
+    """Per run with a specimen temperature: time at or above ``hot_c``, and the thermal dose.
+
+    Readings are taken in time order and each holds until the next.
+    """
+    temp = F.col("temp1_c")
+    lasts_s = F.coalesce(F.col("next_t_s") - F.col("t_s"), F.lit(0.0))
+    ratio = F.when(temp >= DOSE_BASE_C, DOSE_RATIO_ABOVE).otherwise(DOSE_RATIO_BELOW)
+    dose = F.when(lasts_s > 0, lasts_s / 60 * F.pow(ratio, DOSE_BASE_C - temp)).otherwise(0.0)
+
+    def expose(rows: DataFrame, run: Groups) -> DataFrame:
+        readings = run.scan(
+            rows,
+            TIME_ORDER,
+            next_t_s=folds.following("t_s"),
+            spell=folds.running_count(temp < hot_c),
+        )
+        spells = readings.groupBy("run_id", "spell").agg(
+            F.max(temp).alias("max_temp_c"),
+            F.sum(F.when(temp >= hot_c, lasts_s).otherwise(0.0)).alias("hot_s"),
+            F.sum(dose).alias("dose_min"),
+        )
+        return spells.groupBy("run_id").agg(
+            F.max("max_temp_c").alias("max_temp_c"),
+            F.sum("hot_s").alias("hot_s"),
+            F.max("hot_s").alias("longest_hot_s"),
+            F.sum("dose_min").alias("dose_min"),
+        )
+
+    return per_run(samples, expose, keep=has("temp1_c"))
+
+
+def tail_heat_peak(samples: DataFrame, near_c: float = 0.25) -> DataFrame:
+    """Per run with a marker and a specimen temperature: the heat peak against the breakthrough.
+
+    ``ended_near_peak`` warns that the log stopped within ``near_c`` of its peak, so the real
+    peak may have come later.
+    """
+    t_s, break_t_s, peak = F.col("t_s"), F.col("break_t_s"), F.col("peak_c")
+    reading = F.struct("t_s", "row_no", "temp1_c")
+
+    def locate(rows: DataFrame, run: Groups) -> DataFrame:
+        timed = run.scan(rows, FILE_ORDER, break_t_s=breakthrough_time())
+        readings = timed.where(break_t_s.isNotNull() & F.col("temp1_c").isNotNull())
+        peaks = readings.groupBy("run_id").agg(
+            F.max(break_t_s).alias("break_t_s"),
+            F.max(F.when(t_s <= break_t_s, reading))["temp1_c"].alias("temp_at_break_c"),
+            F.max("temp1_c").alias("peak_c"),
+            F.min(record(rank=-F.col("temp1_c"), t_s=t_s))["t_s"].alias("peak_t_s"),
+            F.max(reading).alias("final"),
+        )
+        return peaks.select(
+            "run_id",
+            "temp_at_break_c",
+            peak,
+            (F.col("peak_t_s") - break_t_s).alias("peak_lag_s"),
+            (peak - F.col("temp_at_break_c")).alias("extra_rise_c"),
+            (F.col("final.t_s") - break_t_s).alias("tail_s"),
+            (F.col("final.temp1_c") >= peak - near_c).alias("ended_near_peak"),
+        )
+
+    return per_run(samples, locate, keep=has("temp1_c") | is_marker())

@@ -1,0 +1,72 @@
+"""Messages and outcomes of the engineering tool's conversion logs."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.text import strip_comments
+from boretrace.functions.times import twelve_hour_time
+
+# The tool's message classes that have an icon, the icon's file name, and what stands for none.
+ICON_CLASSES = ("Error", "ErrorCritical", "Information", "Success", "Warning")
+ICON_FILE = "ICO_PE_Info%s.png"
+NO_ICON = "TableContent"
+ERROR_CLASSES = ("Error", "ErrorCritical")
+
+
+def log_messages(parsed: DataFrame) -> DataFrame:
+    """One row per message of the usable logs from ``parse_logs``, numbered in document order."""
+    cells = parsed.select(
+        "log_id",
+        F.col("log._projectName").alias("project_name"),
+        F.posexplode("log.MessageCell").alias("index", "cell"),
+    )
+    cell = F.col("cell")
+    message_class = cell["_MessageClass"]
+    icon = F.when(message_class.isin(*ICON_CLASSES), F.format_string(ICON_FILE, message_class))
+    return cells.select(
+        "log_id",
+        (F.col("index") + 1).alias("message_no"),
+        "project_name",
+        message_class.alias("message_class"),
+        icon.otherwise(NO_ICON).alias("icon"),
+        _message(cell).alias("message"),
+        cell["_Timestamp"].alias("time_text"),
+        twelve_hour_time(cell["_Timestamp"]).alias("logged_at"),
+    )
+
+
+def log_outcomes(parsed: DataFrame) -> DataFrame:
+    """One row per log from ``parse_logs``: whether the upgrade was clean, and its first error.
+
+    A log is one value, so it is summarised in place and nothing is shuffled.
+    """
+    cells = F.coalesce("log.MessageCell", F.array())
+    errors, warnings, times = F.col("errors"), F.col("warnings"), F.col("times")
+    sorted_out = parsed.withColumns(
+        {
+            "errors": F.filter(cells, lambda cell: cell["_MessageClass"].isin(*ERROR_CLASSES)),
+            "warnings": F.filter(cells, lambda cell: cell["_MessageClass"] == "Warning"),
+            "times": F.transform(cells["_Timestamp"], twelve_hour_time),
+        }
+    )
+    outcome = (
+        F.when(F.col("log").isNull(), "unusable")
+        .when(F.size(errors) > 0, "failed")
+        .when(F.size(warnings) > 0, "warned")
+        .otherwise("clean")
+    )
+    return sorted_out.select(
+        "log_id",
+        "rig_id",
+        outcome.alias("outcome"),
+        F.size(cells).cast("long").alias("message_count"),
+        F.size(errors).cast("long").alias("error_count"),
+        F.size(warnings).cast("long").alias("warning_count"),
+        F.when(F.size(errors) > 0, _message(F.get(errors, 0))).alias("first_error"),
+        (F.array_max(times) - F.array_min(times)).cast("long").alias("duration_s"),
+    )
+
+
+def _message(cell: Column) -> Column:
+    texts = F.array_compact(cell["Text"]["_FeedbackText"])
+    return strip_comments(F.coalesce(F.get(texts, 0), F.lit("")))

@@ -1,0 +1,27 @@
+"""Jobs on the conversion logs of the controller's engineering tool."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boretrace.operators.tool_logs import log_messages, log_outcomes
+from boretrace.sources.store import save
+from boretrace.sources.tables import read_table
+from boretrace.sources.tool_logs import parse_logs
+from boretrace.sources.workspace import output_folder, stage
+
+
+def tool_log_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the XML conversion logs into the table ``messages``; set ``unusable_logs`` aside."""
+    output = output_folder(spark, output_dir, "tool-logs")
+    unusable = F.col("log").isNull()
+    parsed = parse_logs(read_table(spark, data_dir, "tool_logs"))
+    parsed = stage(parsed.withColumn("body", F.when(unusable, F.col("body"))), "parsed-logs")
+    save(parsed.where(unusable).drop("log"), f"{output}/unusable_logs")
+    return save(log_messages(parsed), f"{output}/messages")
+
+
+def tool_log_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each conversion log whether the upgrade was clean, and what went wrong first."""
+    return log_outcomes(parse_logs(read_table(spark, data_dir, "tool_logs")))

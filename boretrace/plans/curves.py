@@ -1,0 +1,51 @@
+"""Jobs that prepare the curves of archived runs for charts and further analysis."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boretrace.operators import charts, overlays, series
+from boretrace.sources.tables import read_table, read_tables
+
+
+def channel_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the sparse run rows into one clean series per channel."""
+    return series.channel_series(read_table(spark, data_dir, "run_samples"))
+
+
+def align_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every force reading the temperatures and the feed that held at its time."""
+    return series.align_channels(read_table(spark, data_dir, "run_samples"))
+
+
+def resample_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all channels of each run on a common quarter-second grid."""
+    return series.resample_runs(read_table(spark, data_dir, "run_samples"))
+
+
+def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thin each force curve for a 100-column overview without losing its peaks."""
+    return series.chart_downsample(read_table(spark, data_dir, "run_samples"))
+
+
+def common_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the time at which each run's charts end, and how much force that hides."""
+    return charts.common_horizon(read_table(spark, data_dir, "run_samples"))
+
+
+def trimmed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every archived run's four series as its charts show them, up to the horizon."""
+    return charts.trimmed_series(read_table(spark, data_dir, "run_samples"))
+
+
+def chart_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the force and temperature axis bounds of both diagram kinds for every run."""
+    return charts.chart_axes(read_table(spark, data_dir, "run_samples"))
+
+
+def axis_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ticks of every run's force and temperature axes for both diagram kinds."""
+    return charts.axis_ticks(chart_axes(spark, data_dir))
+
+
+def overlay_until_breakthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlay force and specimen temperature of all labelled runs, cut at breakthrough."""
+    return overlays.overlay_until_breakthrough(*read_tables(spark, data_dir, "runs", "run_samples"))

@@ -1,0 +1,173 @@
+"""Jobs on run files: loading, checking, the folder report, diagrams and comparisons.
+
+The ``write_*`` functions take any ``RunFiles``, so the command line runs them on folders and the
+jobs below run them on the uploads.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boretrace.functions.text import report_text
+from boretrace.operators import charts, file_checks, overlays
+from boretrace.operators.features import averages, by_position, with_measures
+from boretrace.sources.run_files import RunFiles, is_readable, skipped_files
+from boretrace.sources.store import save
+from boretrace.sources.tables import read_table, read_tables
+from boretrace.sources.uploads import land_uploads, read_uploads, upload_headers
+from boretrace.sources.workspace import checkpoint, output_folder
+
+
+def ingest_run_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the run files of both layouts into one typed table that keeps their line order."""
+    output = output_folder(spark, output_dir, "ingest")
+    return write_samples(_landed(read_table(spark, data_dir, "run_files")), output)
+
+
+def folder_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per folder: the file count and the mean peak force, drill time, heat rise and peak heat."""
+    output = output_folder(spark, output_dir, "folder-report")
+    return write_folder_report(_landed(read_table(spark, data_dir, "run_files")), output)
+
+
+def regulation_diagram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The table behind each regulated run's force, temperature and feed chart."""
+    output = output_folder(spark, output_dir, "regulation-diagram")
+    return write_diagrams(_landed(read_table(spark, data_dir, "run_files")), "regulation", output)
+
+
+def constant_feed_diagram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The table behind each run's force and temperature chart on a shared upper bound."""
+    output = output_folder(spark, output_dir, "constant-feed-diagram")
+    return write_diagrams(_landed(read_table(spark, data_dir, "run_files")), "constant", output)
+
+
+def compare_force(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The labelled force curves of every choice of three run files."""
+    return _compare(spark, data_dir, output_dir, "force_n")
+
+
+def compare_temperature(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The labelled specimen temperature curves of every choice of three run files."""
+    return _compare(spark, data_dir, output_dir, "temp1_c")
+
+
+def compare_force_until_breakthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The force curves of every choice of three run files, each ending at its breakthrough."""
+    picks, uploads = _picked_uploads(spark, data_dir)
+    verdicts = overlays.validate_comparisons(picks, upload_headers(uploads))
+    samples = read_uploads(uploads).staged().samples()
+    valid = overlays.valid_picks(picks, verdicts)
+    return overlays.comparison_curves(valid, samples, "force_n", cut_at_any_marker=True)
+
+
+def comparison_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every requested comparison whether it can be drawn, and which pick stops it."""
+    picks, uploads = read_tables(spark, data_dir, "comparison_picks", "run_files")
+    return overlays.validate_comparisons(picks, upload_headers(uploads))
+
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every uploaded file whether it loads, its layout, lines and named start time."""
+    return file_checks.file_inventory(read_table(spark, data_dir, "run_files"))
+
+
+def bad_line_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List every line that loading rejects, with its place and reason, so it can be repaired."""
+    rejected = read_uploads(read_table(spark, data_dir, "run_files")).bad_lines()
+    return save(rejected, f"{output_folder(spark, output_dir, 'quarantine')}/bad_lines")
+
+
+def missing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which required columns each uploaded file lacks for each chart job."""
+    return file_checks.missing_headers(read_table(spark, data_dir, "run_files"))
+
+
+def duplicate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find run files that are stored more than once, which the reports would count twice."""
+    return file_checks.duplicate_run_files(read_table(spark, data_dir, "run_files"))
+
+
+def write_samples(files: RunFiles, output: str, strict: bool = False) -> DataFrame:
+    """Write the tables ``samples``, ``bad_lines`` and ``skipped_files``, and return the first.
+
+    With ``strict``, a bad line or an unreadable ``.csv`` file is an error and no sample is stored.
+    """
+    files = files.staged()
+    bad_lines = save(files.bad_lines(), f"{output}/bad_lines")
+    skipped = save(skipped_files(files.inventory()), f"{output}/skipped_files")
+    if strict and not (bad_lines.isEmpty() and skipped.where("reason != 'not_csv'").isEmpty()):
+        raise ValueError(f"some input cannot be read; see bad_lines and skipped_files in {output}")
+    return save(files.samples(), f"{output}/samples")
+
+
+def write_folder_report(files: RunFiles, output: str, positional: bool = True) -> DataFrame:
+    """Write the ``report`` as a table and as text, with ``bad_lines`` and ``skipped_files``.
+
+    By default columns are taken by position, as the lab's desktop report does; see ``by_position``.
+    """
+    files = files.staged()
+    samples = by_position(files.samples()) if positional else files.samples()
+    measured = checkpoint(with_measures(files.inventory(), samples))
+    save(files.bad_lines(), f"{output}/bad_lines")
+    save(skipped_files(measured), f"{output}/skipped_files")
+    report = save(averages(measured, ["folder"], "file_count", is_readable()), f"{output}/report")
+    report.select(report_text()).write.text(f"{output}/report-{uuid.uuid4().hex}.txt")
+    return report
+
+
+def write_diagrams(files: RunFiles, kind: str, output: str) -> DataFrame:
+    """Write the tables ``series``, ``axes`` and ``skipped_files``, and return the first."""
+    files = files.staged()
+    fits = F.col("layout").isin(*charts.KIND_LAYOUTS[kind])
+    samples = files.samples().where(fits)
+    series = save(charts.diagram_series(samples, kind), f"{output}/series")
+    save(charts.diagram_axes(series), f"{output}/axes")
+
+    reason = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(~fits, "no_feed_column")
+        .otherwise(F.col("obstacle"))
+    )
+    judged = charts.with_obstacle(files.inventory(), samples).withColumn("reason", reason)
+    skipped = judged.where(F.col("reason").isNotNull())
+    save(skipped.select("run_id", "folder", "file_name", "reason"), f"{output}/skipped_files")
+    return series
+
+
+def write_comparisons(
+    picks: DataFrame, files: RunFiles, channel: str, output: str, cut_at_any_marker: bool = False
+) -> DataFrame:
+    """Write the tables ``curves`` and ``refused_comparisons``, and return the first."""
+    files = files.staged()
+    verdicts = checkpoint(overlays.validate_comparisons(picks, files.inventory()))
+    save(verdicts.where(F.col("status") != "ok"), f"{output}/refused_comparisons")
+    valid = overlays.valid_picks(picks, verdicts)
+    curves = overlays.comparison_curves(valid, files.samples(), channel, cut_at_any_marker)
+    return save(curves, f"{output}/curves")
+
+
+def _landed(uploads: DataFrame) -> RunFiles:
+    return land_uploads(uploads, output_folder(uploads.sparkSession, None, "landed-files"))
+
+
+def _picked_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    picks, uploads = read_tables(spark, data_dir, "comparison_picks", "run_files")
+    return picks, uploads.join(picks.select("run_id").distinct(), "run_id", "left_semi")
+
+
+def _compare(spark: SparkSession, data_dir: str, output_dir: str | None, channel: str) -> DataFrame:
+    picks, uploads = _picked_uploads(spark, data_dir)
+    output = output_folder(spark, output_dir, "comparison")
+    return write_comparisons(picks, _landed(uploads), channel, output)

@@ -1,0 +1,84 @@
+"""Jobs on the live feeds as they were recorded."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boretrace.operators import feeds, sessions
+from boretrace.operators.samples import CELLS
+from boretrace.sources.store import Table, save
+from boretrace.sources.tables import read_table, read_tables
+from boretrace.sources.workspace import output_folder
+
+_READINGS = ("force_readings", "temp_readings", "feed_packets")
+
+
+def zero_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each launch's force zero, and the launches that must refuse to start."""
+    return feeds.zero_reference(*read_tables(spark, data_dir, "logger_launches", "force_readings"))
+
+
+def tare_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert raw sensor counts to axial force in newtons against each launch's zero."""
+    return feeds.tare_force(read_table(spark, data_dir, "force_readings"))
+
+
+def decode_feed_packets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decode the controller's feed packets, and set malformed ones aside in ``bad_packets``."""
+    packets = read_table(spark, data_dir, "feed_packets")
+    output = output_folder(spark, output_dir, "feed-packets")
+    save(feeds.malformed_packets(packets), f"{output}/bad_packets")
+    return feeds.decode_feed_packets(packets)
+
+
+def feed_latch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach each feed value once to the next force reading, with its age."""
+    tables = read_tables(spark, data_dir, "logger_launches", "force_readings", "feed_packets")
+    return feeds.feed_latch(*tables)
+
+
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per rig and feed how many messages were delivered twice or never."""
+    return feeds.feed_delivery_audit(_by_name(spark, data_dir, *_READINGS, "control_signals"))
+
+
+def control_signal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each control signal took effect, given the hold after every stop."""
+    return sessions.signal_effects(read_table(spark, data_dir, "control_signals"))
+
+
+def control_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form logging sessions from the start and stop signals, with the 11-second tail."""
+    return sessions.control_sessions(read_table(spark, data_dir, "control_signals"))
+
+
+def session_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per rig and feed the readings in a session, in its tail and outside."""
+    signals = read_table(spark, data_dir, "control_signals")
+    return sessions.session_gate_counts(signals, _by_name(spark, data_dir, *_READINGS))
+
+
+def backfill_session_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the run logs of both loggers from the recorded feeds, as one table split by date.
+
+    Running it again replaces all sessions of the launches that the input lists. Launches without
+    a zero go to the table ``refused_launches``.
+    """
+    launches = read_table(spark, data_dir, "logger_launches")
+    recorded = _by_name(spark, data_dir, *_READINGS, "control_signals")
+    output = output_folder(spark, output_dir, "backfill")
+    save(feeds.refused_launches(launches, recorded["force_readings"]), f"{output}/refused_launches")
+
+    start_date = F.col("start_at").cast("date").alias("start_date")
+    logs = sessions.session_logs(launches, **recorded).select(
+        *sessions.SESSION, "row_no", "rig_id", start_date, "layout", *CELLS
+    )
+    table = Table(spark, f"{output}/session_logs")
+    return table.upsert(logs, ["launch_id"], replacing=launches, partition_by=["start_date"]).read()
+
+
+def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in names}

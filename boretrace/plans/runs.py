@@ -1,0 +1,66 @@
+"""Jobs that describe each archived run."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boretrace.operators import features, mechanics, quality, thermal
+from boretrace.sources.tables import read_table, read_tables
+
+
+def run_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every run to peak force, contact, end, drill time, breakthrough and heat."""
+    return features.run_features(read_table(spark, data_dir, "run_samples"))
+
+
+def drill_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run's drill time with time zero allowed, and say why the report omits some."""
+    return features.drill_times(read_table(spark, data_dir, "run_samples"))
+
+
+def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise force and temperature in each run's approach, drilling and tail."""
+    return features.phase_summary(read_table(spark, data_dir, "run_samples"))
+
+
+def setpoint_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate how fast and how closely each regulated run holds the 40 N setpoint."""
+    return mechanics.setpoint_tracking(*read_tables(spark, data_dir, "runs", "run_samples"))
+
+
+def drill_depth_and_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive each hole's depth, force impulse and thrust work."""
+    return mechanics.drill_depth_and_work(*read_tables(spark, data_dir, "runs", "run_samples"))
+
+
+def peck_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split interval-drilling runs into their pecks, with force, length and the rest before."""
+    return mechanics.peck_cycles(*read_tables(spark, data_dir, "runs", "run_samples"))
+
+
+def breakthrough_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after the force collapses the controller reports breakthrough."""
+    return mechanics.breakthrough_lag(read_table(spark, data_dir, "run_samples"))
+
+
+def thermal_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantify each run's heat load: the time at or above 47 °C and the thermal dose."""
+    return thermal.thermal_exposure(read_table(spark, data_dir, "run_samples"))
+
+
+def tail_heat_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much hotter the specimen gets after breakthrough, and whether the log saw it."""
+    return thermal.tail_heat_peak(read_table(spark, data_dir, "run_samples"))
+
+
+def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each run's real sampling rates, its stalls and its late rows."""
+    return quality.sampling_rates(read_table(spark, data_dir, "run_samples"))
+
+
+def force_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find single-reading force glitches that can fake a run's contact or peak."""
+    return quality.force_spikes(read_table(spark, data_dir, "run_samples"))
+
+
+def stuck_thermocouples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stretches in which a temperature probe repeats one value, as a frozen one does."""
+    return quality.stuck_thermocouples(read_table(spark, data_dir, "run_samples"))

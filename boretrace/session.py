@@ -1,0 +1,8 @@
+"""The Spark session of the command line."""
+
+from pyspark.sql import SparkSession
+
+
+def get_session(name: str = "boretrace") -> SparkSession:
+    """The running session or a new one. Master and resources come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()

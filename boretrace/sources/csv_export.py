@@ -1,0 +1,61 @@
+"""Run logs written as CSV files in the loggers' two layouts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boretrace.functions.channels import without_nan
+from boretrace.sources.file_io import read_tree, write_files
+from boretrace.sources.layouts import ENCODING, LAYOUTS, LINE_END, SUFFIX, by_layout, header_line
+from boretrace.sources.run_files import CELLS, is_good_line, parse_lines, split_lines
+
+_LINES_PER_PART = 8_192
+_HEADER_PART = -1
+
+# The format has no quoting, so a marker cannot hold these.
+_UNWRITABLE = r'[,"\r\n]|[^\x00-\xFF]'
+
+
+def write_run_files(files: DataFrame, rows: DataFrame, key: Sequence[str], root: str) -> None:
+    """Write one CSV file per row of ``files``, which has ``key``, ``layout`` and a relative ``path``.
+
+    ``rows`` has ``key``, ``row_no`` and the cells; repeats count once and NaN is left empty. A file
+    without rows gets its header only, and an existing file is replaced. Lines are formatted,
+    sorted and encoded in parts of bounded size; the task that owns a file only streams those out.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
+    bodies = (
+        rows.select(*key, "row_no", *CELLS)
+        .withColumn("part_no", F.floor(F.col("row_no") / _LINES_PER_PART))
+        .dropDuplicates([*key, "row_no"])
+        .join(files.select(*key, "layout", "path"), list(key))
+        .withColumn("line", _line())
+        .groupBy("path", "part_no")
+        .agg(F.array_join(in_order, LINE_END).alias("text"))
+    )
+    header = by_layout({layout: F.lit(header_line(layout)) for layout in LAYOUTS})
+    headers = files.select("path", F.lit(_HEADER_PART).alias("part_no"), header.alias("text"))
+    content = F.encode(F.concat("text", F.lit(LINE_END)), ENCODING).alias("content")
+    parts = headers.unionByName(bodies).select("path", "part_no", content)
+    write_files(parts.repartition("path").sortWithinPartitions("path", "part_no"), root)
+
+
+def read_back(files: DataFrame, root: str) -> DataFrame:
+    """The data lines of the files (``run_id``, ``path``) that ``write_run_files`` wrote.
+
+    Only empty cells are missing here, so a marker such as "NA" comes back as it was written.
+    """
+    wanted = files.withColumn("path", F.concat_ws("/", F.lit(root), "path"))
+    found = read_tree(files.sparkSession, root, SUFFIX).join(wanted, "path")
+    named = found.withColumn("file_name", F.substring_index("path", "/", -1))
+    lines = parse_lines(split_lines(named, "file_name"), missing_words=()).where(is_good_line())
+    return lines.select("run_id", F.col("row_no").alias("line_no"), "file_name", *CELLS)
+
+
+def _line() -> Column:
+    def cell(name: str) -> Column:
+        text = F.regexp_replace(name, _UNWRITABLE, "?") if name == "marker" else without_nan(name)
+        return F.coalesce(text.cast("string"), F.lit(""))
+
+    return by_layout({name: F.concat_ws(",", *map(cell, cells)) for name, cells in LAYOUTS.items()})

@@ -1,0 +1,54 @@
+"""Files whose names and bytes are given, which Spark's own writers cannot produce."""
+
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from boretrace.sources import paths
+
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def write_files(parts: DataFrame, root: str) -> None:
+    """Write each ``content`` to its ``path`` below the qualified ``root``, from the executors.
+
+    Neighbouring rows with the same path are the parts of one file. Missing folders are made, and
+    a file appears whole or not at all, so a task that is lost or run twice does no harm.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = paths.resolve(root)
+        rows = (row for batch in batches for row in zip(batch["path"], batch["content"]))
+        for path, file_parts in groupby(rows, key=itemgetter(0)):
+            chunks = (content.as_buffer() for _, content in file_parts)
+            paths.publish(file_system, f"{base}/{path.as_py()}", chunks)
+        yield from ()
+
+    file_system, base = paths.resolve(root)
+    file_system.create_dir(base)
+    writing = parts.select("path", "content").mapInArrow(write, "path string")
+    writing.write.save(format="noop", mode="append")
+
+
+def rename_files(files: DataFrame, root: str, suffix: str) -> None:
+    """Append ``suffix`` to the name of each ``path`` below ``root`` that is still there."""
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = paths.resolve(root)
+        for batch in batches:
+            names = [f"{base}/{path}" for path in batch["path"].to_pylist()]
+            for entry in file_system.get_file_info(names):
+                if entry.is_file:
+                    file_system.move(entry.path, entry.path + suffix)
+        yield from ()
+
+    files.select("path").mapInArrow(rename, "path string").write.save(format="noop", mode="append")
+
+
+def read_tree(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """``path`` and ``content`` of the non-empty files at any depth below ``root``."""
+    reader = spark.read.format("binaryFile").schema(FILE_SCHEMA)
+    return reader.load(paths.literal(root), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")

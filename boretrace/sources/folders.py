@@ -1,0 +1,113 @@
+"""Run files that lie in folders. A file's ``run_id`` is its qualified path."""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boretrace.operators import folds
+from boretrace.operators.groups import SplitGroups
+from boretrace.sources import paths
+from boretrace.sources.file_io import FILE_SCHEMA
+from boretrace.sources.layouts import ENCODING, SUFFIX, is_csv, layout_of
+from boretrace.sources.run_files import RunFiles, parse_lines, split_lines
+from boretrace.sources.workspace import checkpoint
+
+WHOLE_FILE_BYTES = 64 * 2**20
+
+_LISTING = {
+    "pattern": "string",
+    "folder": "string",
+    "file_name": "string",
+    "size_bytes": "long",
+    "content": "binary",
+}
+
+
+def read_folders(
+    spark: SparkSession, locations: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> RunFiles:
+    """The given files, and the files directly inside the given folders, each once.
+
+    A file of up to ``whole_file_bytes`` is read by one task, which numbers its lines without any
+    shuffle. A larger one is read in splits by many.
+    """
+    listing = checkpoint(_listing(spark, locations))
+    hidden, large = F.col("content").isNotNull(), F.col("size_bytes") > whole_file_bytes
+    lines = split_lines(listing.where(hidden))
+
+    visible = listing.where(is_csv() & ~hidden)
+    patterns = [row.pattern for row in visible.where(~large).select("pattern").distinct().collect()]
+    if patterns:
+        lines = lines.unionByName(_lines_of_whole_files(spark, patterns, whole_file_bytes))
+    sizes = dict(visible.where(large).select("run_id", "size_bytes").collect())
+    if sizes:
+        pieces = math.ceil(sum(sizes.values()) / whole_file_bytes)
+        lines = lines.unionByName(_lines_of_split_files(spark, list(sizes), pieces))
+    return RunFiles(listing.select("run_id", "folder", "file_name"), parse_lines(lines))
+
+
+def _listing(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """One row per file, listed by the executors.
+
+    Spark's file sources pass over empty files and over names that start with "." or "_". The
+    listing shows both, and brings the content of the latter along.
+    """
+
+    def entries(location: str) -> Iterator[tuple]:
+        file_system, path = paths.resolve(location)
+        found = [file_system.get_file_info(path)]
+        folder, pattern = location.rpartition("/")[0], paths.literal(location)
+        if found[0].type == fs.FileType.Directory:
+            found = file_system.get_file_info(fs.FileSelector(path))
+            folder, pattern = location, f"{pattern}/*{SUFFIX}"
+        for entry in found:
+            if entry.is_file:
+                name = entry.base_name
+                hidden = name.startswith((".", "_")) and name.endswith(SUFFIX)
+                content = paths.read_bytes(file_system, entry.path) if hidden else None
+                yield pattern, folder, name, entry.size, content
+
+    def list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for location in batch["location"]:
+                yield pd.DataFrame(entries(location), columns=list(_LISTING))
+
+    given = {paths.qualify(spark, location) for location in locations}
+    listed_by_folder = {path for path in given if path.rpartition("/")[0] in given}
+    wanted = sorted(given - {path for path in listed_by_folder if paths.is_file(path)})
+    schema = ", ".join(f"{name} {kind}" for name, kind in _LISTING.items())
+    places = spark.createDataFrame([(location,) for location in wanted], "location string")
+    run_id = F.concat_ws("/", "folder", "file_name")
+    return places.mapInPandas(list_files, schema).withColumn("run_id", run_id)
+
+
+def _lines_of_whole_files(spark: SparkSession, patterns: list[str], most_bytes: int) -> DataFrame:
+    files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(patterns)
+    small = files.where(F.col("length") <= most_bytes)
+    return split_lines(small.withColumnRenamed("path", "run_id"))
+
+
+def _lines_of_split_files(spark: SparkSession, files: list[str], pieces: int) -> DataFrame:
+    """The rows of ``split_lines``. A line's place is its split's offset, then the scan order."""
+    raw = spark.read.text([paths.literal(file) for file in files], lineSep="\n")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
+    scanned = raw.select(
+        path.alias("run_id"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("scan_order"),
+        line.alias("line"),
+    )
+    numbered = SplitGroups(("run_id",), pieces).scan(
+        scanned.where(F.col("line") != ""),
+        ["file_block_start", "scan_order"],
+        place=folds.position(),
+        header=folds.first("line"),
+    )
+    layout, row_no = layout_of(F.col("header")), F.col("place") - 1
+    wanted = numbered.where(layout.isNotNull() | (row_no == 0))
+    return wanted.select("run_id", layout.alias("layout"), row_no.alias("row_no"), "line")

@@ -1,0 +1,70 @@
+"""The CSV format of run files."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ENCODING = "ISO-8859-1"
+LINE_END = "\r\n"
+SUFFIX = ".csv"
+
+# The declared schema of each layout: its columns in order, with the headers the loggers write.
+# ``marker`` is text and all other columns are doubles.
+LAYOUTS = {
+    "L5": {
+        "t_s": "Vrijeme (s)",
+        "force_n": "Aksijalna sila (N)",
+        "temp1_c": "Temperatura Ch1 (°C)",
+        "temp2_c": "Temperatura Ch2 (°C)",
+        "marker": "Signal OFF Received",
+    },
+    "L6": {
+        "t_s": "Vrijeme (s)",
+        "force_n": "Aksijalna sila (N)",
+        "feed_mm_s": "Posmicna brzina (mm/s)",
+        "temp1_c": "Temperatura Ch1 (°C)",
+        "temp2_c": "Temperatura Ch2 (°C)",
+        "marker": "Signal Received Time",
+    },
+}
+
+# What spreadsheets and data frame libraries write into a cell that has no value.
+MISSING_WORDS = (
+    "nan",
+    "-nan",
+    "NaN",
+    "-NaN",
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "null",
+    "NULL",
+    "None",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
+
+def header_line(layout: str) -> str:
+    """The first line of a file of this layout."""
+    return ",".join(LAYOUTS[layout].values())
+
+
+def layout_of(header: Column) -> Column:
+    """The layout whose header line this is exactly; null for any other line."""
+    return F.coalesce(*[F.when(header == header_line(layout), layout) for layout in LAYOUTS])
+
+
+def by_layout(choices: dict[str, Column]) -> Column:
+    """The choice for the row's ``layout``; null for a layout that has none."""
+    return F.coalesce(*[F.when(F.col("layout") == name, value) for name, value in choices.items()])
+
+
+def is_csv() -> Column:
+    """Whether the row's ``file_name`` is that of a run file. Case matters."""
+    return F.col("file_name").endswith(SUFFIX)

@@ -1,0 +1,76 @@
+"""Paths that mean the same to Spark's readers and to Arrow's file systems inside tasks."""
+
+import re
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote
+
+from pyarrow import fs
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_ARROW_SCHEMES = {"s3a": "s3"}
+_LONGEST_NAME = 120
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with the scheme of the cluster's default file system."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def literal(path: str) -> str:
+    """``path`` for a Spark reader, which would otherwise take brackets and stars for a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", str(path))
+
+
+def safe_name(name: Column) -> Column:
+    """A name from the data as one harmless path segment. Different names may coincide."""
+    plain = F.regexp_replace(F.right(name, F.lit(_LONGEST_NAME)), r"[^A-Za-z0-9._-]", "-")
+    return F.regexp_replace(plain, r"\A(?![A-Za-z0-9])", "x")
+
+
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system that serves a qualified path, and the path within it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
+def exists(uri: str) -> bool:
+    """Whether a file or folder is at the qualified path."""
+    file_system, path = resolve(uri)
+    return file_system.get_file_info(path).type != fs.FileType.NotFound
+
+
+def is_file(uri: str) -> bool:
+    """Whether a file, and not a folder, is at the qualified path."""
+    file_system, path = resolve(uri)
+    return file_system.get_file_info(path).is_file
+
+
+def names_in(uri: str) -> list[str]:
+    """The sorted names directly inside a folder; none if the folder is missing."""
+    file_system, path = resolve(uri)
+    entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries)
+
+
+def read_bytes(file_system: fs.FileSystem, path: str) -> bytes:
+    """The whole content of one file."""
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def publish(file_system: fs.FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+    """Write a file under a hidden name, then give it its own, so nobody sees half a file."""
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+    file_system.move(draft, path)

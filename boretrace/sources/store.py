@@ -1,0 +1,139 @@
+"""Stored results that can be rewritten or upserted safely.
+
+Overwriting Parquet in place deletes the old files first, so a job that stops half way destroys
+the table. Here each write goes to a new ``table_version=N`` folder and counts only once its
+small record appears in ``_log``. Nothing is ever deleted: ``obsolete_folders`` names what a
+retention policy may clear.
+"""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
+
+from boretrace.sources import paths
+
+_VERSION = "table_version"
+
+
+class Table:
+    """A Parquet table with atomic ``replace`` and ``upsert``, for one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = paths.qualify(spark, path)
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._live_records())
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "Table":
+        """Make ``rows`` the whole content of the table."""
+        version = self._write(rows, partition_by)
+        return self._commit(version, rows.schema, [], partition_by)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        replacing: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> "Table":
+        """Swap all stored rows of some keys for ``rows``.
+
+        The keys are those in ``rows`` or, if given, those in ``replacing``, which must cover
+        ``rows`` and may name further keys that are to be left without rows.
+        """
+        earlier = self._live_records()
+        if earlier and earlier[-1]["key"] not in ([], list(key)):
+            raise ValueError(f"{self.path} is keyed by {earlier[-1]['key']}, not by {list(key)}")
+        version = self._write(rows, partition_by)
+        if not earlier:
+            return self._commit(version, rows.schema, [], partition_by)
+        if replacing is None:
+            replacing = self._load(self.path, [version], rows.schema.fields)
+        replacing.select(*key).distinct().write.parquet(f"{self.path}/_keys/{_VERSION}={version}")
+        return self._commit(version, rows.schema, key, partition_by)
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not disturb a DataFrame obtained here."""
+        records = self._live_records()
+        if not records:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        schema, key = StructType.fromJson(records[-1]["schema"]), records[-1]["key"]
+        versions = [record["version"] for record in records]
+        rows = self._load(self.path, versions, schema.fields)
+        if key:
+            newer = self._load(f"{self.path}/_keys", versions[1:], [schema[name] for name in key])
+            same_key = [rows[name].eqNullSafe(newer[name]) for name in key]
+            rows = rows.join(newer, [*same_key, rows[_VERSION] < newer[_VERSION]], "left_anti")
+        return rows.select(*schema.names)
+
+    def last_written(self) -> DataFrame:
+        """Only the rows of the latest write."""
+        record = self._live_records()[-1]
+        schema = StructType.fromJson(record["schema"])
+        return self._load(self.path, [record["version"]], schema.fields).select(*schema.names)
+
+    def compact(self) -> "Table":
+        """Fold all upserts into one version, so that reading needs no join."""
+        rows = self.read()
+        partition_by = self._live_records()[-1]["partition_by"]
+        return self.replace(rows if partition_by else rows.hint("rebalance"), partition_by)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders older than the last full write, which no new reader will open."""
+        oldest_needed = min((record["version"] for record in self._live_records()), default=0)
+        return [
+            f"{root}/{_VERSION}={version}"
+            for root in (self.path, f"{self.path}/_keys")
+            for version in _versions_in(root)
+            if version < oldest_needed
+        ]
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
+        version = max(_versions_in(self.path), default=0) + 1
+        if partition_by:
+            # One file for a small partition, several tasks for a large one.
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{_VERSION}={version}")
+        return version
+
+    def _commit(
+        self, version: int, schema: StructType, key: Sequence[str], partition_by: Sequence[str]
+    ) -> "Table":
+        record = {
+            "version": version,
+            "key": list(key),
+            "partition_by": list(partition_by),
+            "schema": schema.jsonValue(),
+        }
+        target = paths.resolve(f"{self.path}/_log/{version:012d}.json")
+        paths.publish(*target, [json.dumps(record).encode()])
+        return self
+
+    def _live_records(self) -> list[dict]:
+        """The records of the last full write and of the upserts since, oldest first."""
+        log, records = f"{self.path}/_log", []
+        for name in reversed(paths.names_in(log)):
+            if name.endswith(".json"):
+                records.append(json.loads(paths.read_bytes(*paths.resolve(f"{log}/{name}"))))
+                if not records[-1]["key"]:
+                    break
+        return records[::-1]
+
+    def _load(self, root: str, versions: list[int], fields: list[StructField]) -> DataFrame:
+        schema = StructType([*fields, StructField(_VERSION, LongType())])
+        folders = [paths.literal(f"{root}/{_VERSION}={version}") for version in versions]
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``rows`` and return them as stored."""
+    return Table(rows.sparkSession, path).replace(rows).read()
+
+
+def _versions_in(root: str) -> list[int]:
+    names = [name.partition("=") for name in paths.names_in(root)]
+    return sorted(int(number) for column, _, number in names if column == _VERSION)

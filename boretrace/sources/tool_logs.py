@@ -1,0 +1,44 @@
+"""The XML logs that the controller's engineering tool writes when it upgrades a project."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_LOG_SCHEMA = """
+    struct<
+        _projectName: string,
+        MessageCell: array<struct<
+            _MessageClass: string,
+            _Timestamp: string,
+            Text: array<struct<_FeedbackText: string, Unused: string>>
+        >>
+    >
+"""
+_SCHEMA = f"LogFile array<{_LOG_SCHEMA}>, corrupt string"
+_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+# What XML allows around the root element: space, comments and processing instructions.
+_MISC = r"(?:[ \t\r\n]++|(?><!--.*?-->)|(?><\?.*?\?>))*+"
+_PROLOG = rf"(?s)\A﻿?(?:<\?xml\s[^>]*\?>)?({_MISC})(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)?"
+_ROOT = r"<LogFile(?:[\s>].*</LogFile\s*>|(?:\s(?:[^<>\"']|\"[^\"]*\"|'[^']*')*?)?/>)"
+_ONLY_THE_ROOT = rf"(?s)\A{_MISC}{_ROOT}{_MISC}\z"
+
+
+def parse_logs(logs: DataFrame) -> DataFrame:
+    """Add ``log``, the parsed ``body``; null unless that is well-formed XML with root LogFile.
+
+    ``from_xml`` neither checks the root's name nor reads past its end. The body is therefore
+    parsed inside a wrapper element, and must consist of exactly one LogFile.
+    """
+    inner, parsed = F.col("_inner"), F.col("_parsed")
+    wrapped = F.concat(F.lit("<document>"), inner, F.lit("</document>"))
+    usable = parsed["corrupt"].isNull() & (F.size(parsed["LogFile"]) == 1)
+    return (
+        logs.withColumn("_inner", F.regexp_replace("body", _PROLOG, "$1"))
+        .withColumn("_parsed", F.from_xml(wrapped, _SCHEMA, _OPTIONS))
+        .select(*logs.columns, _once(F.when(usable & inner.rlike(_ONLY_THE_ROOT), parsed)))
+    )
+
+
+def _once(document: Column) -> Column:
+    """Filters cannot be pushed through a generator. Otherwise each would repeat the parse."""
+    return F.explode(F.array(document["LogFile"][0])).alias("log")

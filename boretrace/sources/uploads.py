@@ -1,0 +1,53 @@
+"""Run files that were uploaded into a table, one row per revision of a file."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from boretrace.sources import paths
+from boretrace.sources.file_io import read_tree, write_files
+from boretrace.sources.layouts import SUFFIX, is_csv, layout_of
+from boretrace.sources.run_files import RunFiles, header_in, parse_lines, split_lines
+
+_CATALOG = ("run_id", "revision", "rig_id", "folder", "file_name")
+
+
+def latest_revisions(uploads: DataFrame) -> DataFrame:
+    """One row per ``run_id``: that of its highest revision, whenever it was uploaded.
+
+    Spark keeps only each partition's own winner before the shuffle, so a file that was uploaded
+    very often does not pile up in one task.
+    """
+    newest_first = Window.partitionBy("run_id").orderBy(F.desc("revision"))
+    ranked = uploads.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where(F.col("_age") == 1).drop("_age")
+
+
+def read_uploads(uploads: DataFrame) -> RunFiles:
+    """The latest revision of every upload, parsed straight from the table."""
+    lines = split_lines(latest_revisions(uploads).where(is_csv()))
+    return RunFiles(latest_revisions(uploads.select(*_CATALOG)), parse_lines(lines))
+
+
+def upload_headers(uploads: DataFrame) -> DataFrame:
+    """The latest revision of every upload with its ``header`` and, if it is readable, ``layout``.
+
+    The header is cut out where the upload is read, so no content is shuffled.
+    """
+    headed = uploads.select(*_CATALOG, header_in(F.col("content")).alias("header"))
+    layout = F.when(is_csv(), layout_of(F.col("header")))
+    return latest_revisions(headed).withColumn("layout", layout)
+
+
+def land_uploads(uploads: DataFrame, root: str) -> RunFiles:
+    """Put the latest ``.csv`` uploads into their folders under ``root``, and read them from there.
+
+    Each becomes ``<folder>/<run_id>_<file_name>``, with unsafe characters replaced; the id keeps
+    equal names apart. ``root`` must be a new, qualified path.
+    """
+    name = F.concat_ws("_", "run_id", paths.safe_name(F.col("file_name")))
+    path = F.concat_ws("/", paths.safe_name(F.col("folder")), name).alias("path")
+    write_files(latest_revisions(uploads).where(is_csv()).select(path, "content"), root)
+
+    run_id = F.regexp_extract("path", r"/(-?\d+)_[^/]*\z", 1).cast("long")
+    landed = read_tree(uploads.sparkSession, root, SUFFIX).withColumn("run_id", run_id)
+    return RunFiles(latest_revisions(uploads.select(*_CATALOG)), parse_lines(split_lines(landed)))

@@ -1,0 +1,46 @@
+"""The shared folder in which jobs keep whatever must outlive an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boretrace.sources import paths
+
+SHARED_DIR_SETTING = "spark.checkpoint.dir"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a temporary folder. A cluster must name one, since
+    only it knows which storage all of its machines share.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="boretrace-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder the caller chose or else a new one in the shared folder, as a qualified path."""
+    return paths.qualify(spark, chosen or f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for results that several steps read."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint`` but as Parquet, for large results whose readers prune and filter."""
+    spark = rows.sparkSession
+    folder = output_folder(spark, None, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(paths.literal(folder))

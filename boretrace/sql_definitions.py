@@ -1,0 +1,33 @@
+"""What the jobs return, stated a second time in plain SQL (DuckDB's dialect).
+
+The statements favour clarity over speed. They document the results, and the tests compare each
+job with its statement. A file's ``-- uses:`` line names the other files that it reads as views.
+"""
+
+import re
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def _texts() -> dict[str, str]:
+    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+
+
+def names() -> list[str]:
+    """The names of all statements, those of the shared steps included."""
+    return list(_texts())
+
+
+def statement(name: str) -> str:
+    """The named statement as one query over the input tables."""
+    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _with_steps(name))
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _with_steps(name: str) -> list[str]:
+    """The statement's name, after those of all that it builds on."""
+    uses = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
+    direct = uses.group(1).split(", ") if uses else []
+    return list(dict.fromkeys([*(step for used in direct for step in _with_steps(used)), name]))

@@ -1,0 +1,35 @@
+"""The averages report, kept current while run files land."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boretrace.operators.features import averages, with_measures
+from boretrace.sources.run_files import is_readable, skipped_files
+from boretrace.sources.uploads import read_uploads
+from boretrace.streaming.job import StreamJob, StreamSettings
+
+
+def stream_folder_report(
+    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+) -> DataFrame:
+    """Keep each folder's averages current as run files land and are uploaded again.
+
+    A file is parsed once, when it lands, into one row of ``file_measures``. The highest revision
+    wins even if a lower one comes later. Channels are taken by name in both layouts.
+    """
+    job = StreamJob(spark, data_dir, "folder-report", settings)
+    measures, report = job.table("file_measures"), job.table("folder_report")
+
+    def update(uploads: DataFrame, _: int) -> None:
+        if measures.exists():
+            stored = measures.read().select("run_id", F.col("revision").alias("stored"))
+            outdated = [uploads["run_id"] == stored["run_id"], F.col("revision") < F.col("stored")]
+            uploads = uploads.join(stored, outdated, "left_anti")
+        files = read_uploads(uploads).staged()
+        measures.upsert(with_measures(files.inventory(), files.samples()), ["run_id"])
+        landed = measures.last_written()
+        job.table("skipped_files").upsert(skipped_files(landed), ["run_id"], replacing=landed)
+        report.replace(averages(measures.read().where(is_readable()), ["folder"], "file_count"))
+
+    job.run(job.stream("run_files"), update)
+    return report.read()
