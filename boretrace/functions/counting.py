@@ -1,0 +1,21 @@
+"""Counting numbered rows once each, without shuffling them to drop their repeats.
+
+Group by ``word_of(number)`` besides the usual keys, aggregate with ``count_once``, and add up the
+words. Up to 64 neighbouring rows collapse into one bit mask where they are read.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def word_of(number: str) -> Column:
+    """Which stretch of 64 numbers the row is in."""
+    return F.shiftright(number, 6).alias("word")
+
+
+def count_once(number: str, condition: Column | None = None) -> Column:
+    """Aggregate within a word: how many distinct numbers the rows that meet ``condition`` have."""
+    offset = F.col(number).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+    counted = bit if condition is None else F.when(condition, bit).otherwise(0)
+    return F.bit_count(F.bit_or(counted))

@@ -41,7 +41,7 @@ def cooling_curve_fit(
         moment = F.struct(*TIME_ORDER)
         excess = rows.withColumn("y", F.col("temp1_c") - F.col("temp2_c"))
         peaked = run.scan(excess, TIME_ORDER, peak=folds.least(record(rank=-y, moment=moment)))
-        kept = peaked.where((moment >= F.col("peak.moment")) & (-F.col("peak.rank") >= least_peak_c))
+        kept = peaked.where(-F.col("peak.rank") >= least_peak_c).where(moment >= F.col("peak.moment"))
         peak_t_s = F.col("peak.moment.t_s")
         return kept.select(
             "run_id", peak_t_s.alias("peak_t_s"), (F.col("t_s") - peak_t_s).alias("x"), y
@@ -51,7 +51,8 @@ def cooling_curve_fit(
     def optimum(a: pd.Series, b: pd.Series) -> pd.DataFrame:
         return _optimum(np.stack(a.to_list(), axis=1), np.stack(b.to_list(), axis=1))
 
-    points = checkpoint(per_run(samples, after_peak, keep=has("temp1_c") & has("temp2_c")))
+    both_probes = has("temp1_c") & has("temp2_c")
+    points = checkpoint(per_run(samples, after_peak, keep=both_probes, order=TIME_ORDER))
     decay = F.exp(-x / F.col("tau_s"))
     fits = (
         points.withColumn("tau_s", F.explode(F.lit(_tau(_NODES).tolist())))

@@ -1,6 +1,5 @@
 """What the learned models share: the held-out split, repeatable fitting and saving."""
 
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -49,11 +48,6 @@ def feature_vector(features: Iterable[Column | str]) -> Column:
     return array_to_vector(F.array(*numbers))
 
 
-def new_model_path(folder: str) -> str:
-    """An unused path in ``folder``, so that earlier models stay as they are."""
-    return f"{folder}/model-{uuid.uuid4().hex}"
-
-
 def fit_and_reload(
     estimator: Estimator, examples: DataFrame, identity: list[str], model_path: str
 ) -> Model | None:

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boretrace.functions.channels import has, is_contact
+from boretrace.functions.counting import count_once, word_of
 from boretrace.operators.cohorts import LABELS, labelled
 from boretrace.operators.features import measure_values
 from boretrace.operators.joins import with_summary
-from boretrace.operators.samples import distinct_samples, of_runs
+from boretrace.operators.samples import distinct_readings, of_runs
 from boretrace.sources.workspace import checkpoint
 
 # Ranks are off by at most one part in this many.
@@ -26,7 +27,7 @@ def approx_force_quantiles(
     runs: DataFrame, samples: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Percentiles of the force in contact per specimen and mode, from a quantile sketch."""
-    cutting = distinct_samples(samples.where(has("force_n") & is_contact()))
+    cutting = distinct_readings(samples.where(is_contact()), "force_n")
     shares = [percent / 100 for percent in percents]
     by_labels = of_runs(cutting, runs, *LABELS).groupBy(*LABELS)
     sketched = by_labels.agg(
@@ -42,13 +43,19 @@ def approx_force_quantiles(
 def approx_force_levels(samples: DataFrame) -> DataFrame:
     """Per rig, and for all rigs under a null ``rig_id``: about how many distinct forces occur."""
     level = F.xxhash64(F.when(F.col("force_n") != 0, F.col("force_n")).otherwise(0.0))
-    by_rig = distinct_samples(samples.where(has("force_n"))).groupBy("rig_id")
-    rigs = by_rig.agg(
-        F.count("*").alias("readings"),
+    forces = samples.where(has("force_n"))
+    counts = (
+        forces.groupBy("rig_id", "run_id", word_of("row_no"))
+        .agg(count_once("row_no").alias("readings"))
+        .groupBy("rig_id")
+        .agg(F.sum("readings").alias("readings"))
+    )
+    sketches = forces.groupBy("rig_id").agg(
         F.min("force_n").alias("min_force_n"),
         F.max("force_n").alias("max_force_n"),
         F.hll_sketch_agg(level, DISTINCT_SKETCH_BITS).alias("sketch"),
     )
+    rigs = sketches.join(counts, "rig_id")
     return rigs.rollup("rig_id").agg(
         F.sum("readings").alias("readings"),
         F.min("min_force_n").alias("min_force_n"),
@@ -63,8 +70,7 @@ def daily_temperature_summaries(runs: DataFrame, samples: DataFrame) -> DataFram
     ``histogram`` maps quarter-degree bins to counts. Histograms merge by addition without any
     further loss, and their size depends on the probe's range, not on the number of readings.
     """
-    measured = distinct_samples(samples.where(has("temp1_c"))).select("run_id", "temp1_c")
-    readings = of_runs(measured, runs, "rig_id", "started_at")
+    readings = of_runs(distinct_readings(samples, "temp1_c"), runs, "rig_id", "started_at")
     bins = readings.groupBy(
         "rig_id",
         F.col("started_at").cast("date").alias("day"),

@@ -53,7 +53,8 @@ def tare_force(force_readings: DataFrame) -> DataFrame:
 
 def tared(force_readings: DataFrame, launch: Groups) -> DataFrame:
     """``tare_force`` as a step within other per-launch work."""
-    once = launch.distinct(force_readings.withColumn("counts", axial_counts(F.col("axes"))), "seq")
+    counted = force_readings.withColumn("counts", axial_counts(F.col("axes")))
+    once = launch.distinct(counted, ["seq"])
     # Folds skip nulls; the struct lets a first reading without Z be seen for what it is.
     zeroed = launch.scan(once, ["seq"], zero=folds.first(F.struct("counts")))
     force = newtons(F.col("zero.counts"), F.col("counts")).alias("force_n")
@@ -103,7 +104,7 @@ def feed_latch(launches: DataFrame, force_readings: DataFrame, packets: DataFram
 
     def latch(rows: DataFrame, launch: Groups) -> DataFrame:
         merged = launch.scan(
-            launch.distinct(rows, "is_reading", "seq"),
+            launch.distinct(rows, order),
             order,
             packet=folds.latest(F.when(~is_reading, F.struct("seq", "arrived_at", "feed_mm_s"))),
             received=folds.running_count(~is_reading),
@@ -137,18 +138,21 @@ def feed_delivery_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     hole = F.col("seq") - F.coalesce("seq_before", F.lit(0)) - 1
 
     def audit(rows: DataFrame, feed: Groups) -> DataFrame:
-        messages = feed.gather(rows).groupBy("launch_id", "feed", "seq", "rig_id").count()
-        paired = feed.scan(messages, ["seq"], seq_before=folds.previous("seq"))
+        paired = feed.scan(feed.distinct(rows, ["seq"]), ["seq"], seq_before=folds.previous("seq"))
         return paired.groupBy("launch_id", "feed", "rig_id").agg(
-            F.sum("count").alias("stored_rows"),
             F.count("*").alias("messages"),
             F.sum(hole).alias("lost_messages"),
             F.max(hole).alias("longest_loss"),
         )
 
-    launches = by_group(messages_of(feeds), [*LAUNCH, "feed"], audit)
-    return launches.groupBy("rig_id", "feed").agg(
-        F.count("*").alias("launches"),
-        *[F.sum(name).alias(name) for name in ("stored_rows", "messages", "lost_messages")],
+    messages, keys = messages_of(feeds), ["rig_id", "feed"]
+    stored = messages.groupBy(*keys).agg(
+        F.count_distinct("launch_id").alias("launches"), F.count("*").alias("stored_rows")
+    )
+    launches = by_group(messages, [*LAUNCH, "feed"], audit)
+    delivered = launches.groupBy(*keys).agg(
+        F.sum("messages").alias("messages"),
+        F.sum("lost_messages").alias("lost_messages"),
         F.max("longest_loss").alias("longest_loss"),
     )
+    return stored.join(delivered, keys)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boretrace.functions.channels import CELLS
 from boretrace.functions.numbers import record
 from boretrace.functions.times import time_in_file_name
 from boretrace.operators.joins import with_summary
 from boretrace.sources.layouts import LAYOUTS, is_csv, layout_of
-from boretrace.sources.run_files import CELLS, RunFiles, lines_in
+from boretrace.sources.run_files import RunFiles, lines_in
 from boretrace.sources.uploads import latest_revisions, read_uploads, upload_headers
 from boretrace.sources.workspace import checkpoint
 

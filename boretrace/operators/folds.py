@@ -5,7 +5,7 @@ here is associative, so a group can be folded in pieces; see ``boretrace.operato
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -49,6 +49,10 @@ class Fold:
             return pick(value, F.when(value.isNotNull(), F.struct(*order)))
         return _REDUCERS[self.reducer](value)
 
+    def over_other_pieces(self, name: str, window: WindowSpec) -> Column:
+        """Like ``over``, on one summary row per piece; a running fold omits the row's own piece."""
+        return (replace(self, span="before") if self.span == "so_far" else self).over(name, window)
+
     def merge(self, inside: Column, outside: Column) -> Column:
         """Combine the fold within a row's own piece with that of the other pieces in its span."""
         if self.span == "group":

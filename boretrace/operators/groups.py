@@ -43,13 +43,15 @@ class Groups:
         """The same operations on the subgroups that further keys form."""
         return replace(self, keys=(*self.keys, *keys))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each group to one partition, so that later steps on it need no shuffle."""
-        return rows.repartition(*self.keys)
+    def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """One of each set of repeated rows, which are those of a group that tie in ``order``.
 
-    def distinct(self, rows: DataFrame, *identity: str) -> DataFrame:
-        """One of each set of repeated rows, which are those of a group with equal ``identity``."""
-        return self.gather(rows).dropDuplicates([*self.keys, *identity])
+        This shares its shuffle with all later steps, and its sort with those in the same order.
+        """
+        window = Window.partitionBy(*self.keys).orderBy(*order)
+        place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        flagged = rows.withColumn("_repeat", F.lag(place).over(window).eqNullSafe(place))
+        return flagged.where(~F.col("_repeat")).drop("_repeat")
 
     def scan(self, rows: DataFrame, order: Sequence[str], **columns: Fold) -> DataFrame:
         """Add one column per fold. ``order`` must tell the rows of a group apart."""
@@ -86,8 +88,8 @@ class SplitGroups(Groups):
 
     pieces: int
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        return rows.dropDuplicates([*self.keys, *order])
 
     def scan(self, rows: DataFrame, order: Sequence[str], **columns: Fold) -> DataFrame:
         ranges = _with_operands(rows, columns).repartitionByRange(self.pieces, *self.keys, *order)
@@ -104,7 +106,7 @@ class SplitGroups(Groups):
         )
         across = Window.partitionBy(*self.keys).orderBy("_piece")
         carries = summaries.withColumns(
-            {carry: fold.over(carry, across) for carry, (_, fold) in carried.items()}
+            {carry: fold.over_other_pieces(carry, across) for carry, (_, fold) in carried.items()}
         )
 
         inside = Window.partitionBy(*piece_keys).orderBy(*order)

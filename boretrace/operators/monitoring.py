@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boretrace.functions.channels import OVERHEAT_C, has, where, without_nan
+from boretrace.functions.counting import count_once, word_of
 from boretrace.functions.numbers import record
 from boretrace.functions.wire import axial_counts, switches_on
 from boretrace.operators import folds
@@ -36,12 +37,17 @@ def rig_rates(force_readings: DataFrame, temp_readings: DataFrame) -> DataFrame:
         ]
     )
     is_force, good = F.col("is_force"), F.col("good")
-    windows = readings.distinct().groupBy("rig_id", "window_start")
-    return windows.agg(
-        (F.count_if(is_force & good) / RATE_WINDOW_S).alias("force_hz"),
-        F.count_if(is_force & ~good).alias("bad_force"),
-        (F.count_if(~is_force & good) / RATE_WINDOW_S).alias("temp_hz"),
-        F.count_if(~is_force & ~good).alias("bad_temp"),
+    words = readings.groupBy("rig_id", "window_start", "launch_id", word_of("seq")).agg(
+        count_once("seq", is_force & good).alias("forces"),
+        count_once("seq", is_force & ~good).alias("bad_force"),
+        count_once("seq", ~is_force & good).alias("temps"),
+        count_once("seq", ~is_force & ~good).alias("bad_temp"),
+    )
+    return words.groupBy("rig_id", "window_start").agg(
+        (F.sum("forces") / RATE_WINDOW_S).alias("force_hz"),
+        F.sum("bad_force").alias("bad_force"),
+        (F.sum("temps") / RATE_WINDOW_S).alias("temp_hz"),
+        F.sum("bad_temp").alias("bad_temp"),
     )
 
 
@@ -55,7 +61,7 @@ def overheat_alerts(
     def alerts(rows: DataFrame, launch: Groups) -> DataFrame:
         measured = rows.where(has("ch1_c")).withColumn("temp_c", without_nan("ch1_c"))
         states = launch.scan(
-            launch.distinct(measured, "seq"),
+            launch.distinct(measured, ["seq"]),
             ["seq"],
             hot=folds.latest(verdict),
             was_hot=folds.previous(verdict),
@@ -79,7 +85,7 @@ def sensor_uptime(
     """One row per stretch of usable force readings without a gap longer than ``longest_gap``."""
 
     def stretches(rows: DataFrame, launch: Groups) -> DataFrame:
-        usable = launch.distinct(rows.where(axial_counts(F.col("axes")).isNotNull()), "seq")
+        usable = launch.distinct(rows.where(axial_counts(F.col("axes")).isNotNull()), ["seq"])
         arrivals = usable.select("launch_id", "seq", "arrived_at")
         paired = launch.scan(arrivals, ["seq"], before=folds.previous("arrived_at"))
         gap = F.col("arrived_at") - F.col("before")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from boretrace.functions.channels import CHANNELS, has, is_contact, is_marker, where
+from boretrace.functions.counting import count_once, word_of
 from boretrace.operators import folds
 from boretrace.operators.groups import Groups
 from boretrace.operators.samples import FILE_ORDER, per_run
@@ -25,12 +26,17 @@ def archive_integrity(runs: DataFrame, samples: DataFrame) -> DataFrame:
         "other_text_rows": has_text & ~is_marker(),
         "mixed_rows": reduce(add, [kind.cast("int") for kind in kinds]) >= 2,
     }
-    lines = samples.withColumns(flags).groupBy("run_id", "row_no", *flags).count()
-    sampled = lines.groupBy("run_id").agg(
-        F.count("*").alias("row_count"),
-        (F.sum("count") - F.count("*")).alias("repeated_rows"),
-        (F.max("row_no") - F.count("*")).alias("lost_rows"),
-        *[F.count_if(name).alias(name) for name in flags],
+    words = samples.groupBy("run_id", word_of("row_no")).agg(
+        F.count("*").alias("stored"),
+        count_once("row_no").alias("rows"),
+        F.max("row_no").alias("last_row"),
+        *[count_once("row_no", flag).alias(name) for name, flag in flags.items()],
+    )
+    sampled = words.groupBy("run_id").agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("stored") - F.sum("rows")).alias("repeated_rows"),
+        (F.max("last_row") - F.sum("rows")).alias("lost_rows"),
+        *[F.sum(name).alias(name) for name in flags],
     )
     listed = runs.select("run_id", F.lit(True).alias("listed"))
     absent = {"listed": False, **dict.fromkeys(sampled.columns[1:], 0)}

@@ -5,6 +5,8 @@ Samples are the sparse lines of run logs: ``run_id``, ``row_no`` (the position i
 operators count repeats once and treat NaN as missing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from boretrace.operators.groups import GroupJob, Groups, by_group
 
 FILE_ORDER = ("row_no",)
 TIME_ORDER = ("t_s", "row_no")
-CELLS = ("t_s", *CHANNELS, "marker")
 
 
 def without_nans(samples: DataFrame) -> DataFrame:
@@ -23,26 +24,34 @@ def without_nans(samples: DataFrame) -> DataFrame:
     return samples.withColumns({name: without_nan(name) for name in CHANNELS})
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Each sample once, NaN as null, for work that does not depend on the order of rows."""
-    return without_nans(samples).dropDuplicates(["run_id", "row_no"])
-
-
-def per_run(samples: DataFrame, job: GroupJob, keep: Column | None = None) -> DataFrame:
+def per_run(
+    samples: DataFrame, job: GroupJob, keep: Column | None = None, order: Sequence[str] = FILE_ORDER
+) -> DataFrame:
     """Run ``job`` over each run's distinct, NaN-free rows, which gain the flag ``is_marker``.
 
-    ``keep`` selects the rows that the job needs before they are shuffled. Ordinary runs are
-    shuffled once, however many windows and per-run aggregates the job applies.
+    ``keep`` selects the rows that the job needs before they are shuffled, and ``order`` is that of
+    its first scan. Ordinary runs are shuffled once, however many scans and per-run aggregates the
+    job applies.
     """
 
     def prepared(rows: DataFrame, run: Groups) -> DataFrame:
         needed = rows if keep is None else rows.where(keep)
         flagged = without_nans(needed).withColumn("is_marker", is_marker())
-        return job(run.distinct(flagged, "row_no"), run)
+        return job(run.distinct(flagged, order), run)
 
     return by_group(samples, ["run_id"], prepared)
 
 
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """Each sample once, NaN as null. Ordinary runs come out together and in file order."""
+    return per_run(samples, lambda rows, _: rows.select(*samples.columns))
+
+
+def distinct_readings(samples: DataFrame, channel: str) -> DataFrame:
+    """``run_id``, ``row_no`` and the value of each reading of one channel, once."""
+    return samples.where(has(channel)).select("run_id", "row_no", channel).distinct()
+
+
 def of_runs(samples: DataFrame, runs: DataFrame, *labels: str) -> DataFrame:
     """The samples of the given runs, with the named columns of ``runs``."""
     return samples.join(runs.select("run_id", *labels), "run_id")

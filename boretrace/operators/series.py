@@ -52,7 +52,7 @@ def align_channels(samples: DataFrame) -> DataFrame:
             turns.where(F.col("takes").isNotNull()),
             ["t_s", "takes", "row_no"],
             temp1_t_s=folds.latest(where(F.col("temp1_c").isNotNull(), "t_s")),
-            **{name: folds.latest(name) for name in _HELD_CHANNELS},
+            **{name: folds.latest(where(~F.col("takes"), name)) for name in _HELD_CHANNELS},
         )
         age = (F.col("t_s") - F.col("temp1_t_s")).alias("temp1_age_s")
         readings = held.where("takes")

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boretrace.functions.channels import MARKER, where, without_nan
+from boretrace.functions.channels import CELLS, MARKER, where, without_nan
 from boretrace.functions.numbers import record
 from boretrace.functions.times import micros_between, seconds_between
 from boretrace.functions.wire import (
@@ -25,7 +25,6 @@ from boretrace.operators.features import with_measures
 from boretrace.operators.feeds import LAUNCH, launch_zeros, messages_of
 from boretrace.operators.groups import Groups, by_group
 from boretrace.operators.joins import stack
-from boretrace.operators.samples import CELLS
 
 TAIL = timedelta(seconds=11)
 LOGGER_LAYOUTS = {"constant": "L5", "regulation": "L6"}
@@ -71,8 +70,8 @@ def session_gate_counts(
 
     def locate(rows: DataFrame, launch: Groups) -> DataFrame:
         # A switch has no feed name, so it sorts before the messages of its own instant.
-        once = launch.gather(rows).distinct()
-        gated = launch.scan(once, ["arrived_at", "feed", "seq"], switch=folds.latest(switch))
+        order = ["arrived_at", "feed", "seq"]
+        gated = launch.scan(launch.distinct(rows, order), order, switch=folds.latest(switch))
         return gated.where(F.col("feed").isNotNull()).select("rig_id", "feed", place.alias("place"))
 
     messages = messages_of(feeds)
@@ -108,7 +107,7 @@ def session_logs(
     events = stack([messages, _signal_events(control_signals, tail)])
 
     def write_up(rows: DataFrame, launch: Groups) -> DataFrame:
-        timeline = _with_logger_state(launch.distinct(rows, "kind", "seq"), launch)
+        timeline = _with_logger_state(launch.distinct(rows, _CLOCK_ORDER), launch)
         logged = _logged_rows(timeline.join(_loggers(launches), "launch_id"))
         in_arrival_order = ["arrived_at", "kind", "seq"]
         return launch.within("session_no").scan(logged, in_arrival_order, row_no=folds.position())
@@ -160,7 +159,7 @@ def _effects(signals: DataFrame, launch: Groups, tail: timedelta) -> DataFrame:
     is_on, was_on = F.col("is_on"), F.col("was_on")
     decoded = signals.withColumn("is_on", switches_on(F.col("code"))).where(is_on.isNotNull())
     counted = launch.scan(
-        launch.distinct(decoded.select("launch_id", "seq", "arrived_at", is_on), "seq"),
+        launch.distinct(decoded.select("launch_id", "seq", "arrived_at", is_on), ["seq"]),
         ["seq"],
         stops=folds.running_count(~is_on),
         was_on=folds.previous(is_on),

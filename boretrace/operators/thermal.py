@@ -45,7 +45,7 @@ def thermal_exposure(samples: DataFrame, hot_c: float = OVERHEAT_C) -> DataFrame
             F.sum("dose_min").alias("dose_min"),
         )
 
-    return per_run(samples, expose, keep=has("temp1_c"))
+    return per_run(samples, expose, keep=has("temp1_c"), order=TIME_ORDER)
 
 
 def tail_heat_peak(samples: DataFrame, near_c: float = 0.25) -> DataFrame:

@@ -94,7 +94,7 @@ def export_run_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = output_folder(spark, output_dir, "csv-export")
     rig, name = paths.safe_name(F.col("rig_id")), run_file_name(F.col("started_at"))
     files = runs.select("run_id", "layout", F.concat_ws("/", rig, "run_id", name).alias("path"))
-    write_run_files(files, samples, ["run_id"], output)
+    write_run_files(files, distinct_samples(samples), ["run_id"], output)
     return read_back(files.select("run_id", "path"), output)
 
 

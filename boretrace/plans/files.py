@@ -4,8 +4,6 @@ The ``write_*`` functions take any ``RunFiles``, so the command line runs them o
 jobs below run them on the uploads.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,11 @@ from boretrace.sources.run_files import RunFiles, is_readable, skipped_files
 from boretrace.sources.store import save
 from boretrace.sources.tables import read_table, read_tables
 from boretrace.sources.uploads import land_uploads, read_uploads, upload_headers
-from boretrace.sources.workspace import checkpoint, output_folder
+from boretrace.sources.workspace import checkpoint, new_name, output_folder
+
+
+class UnreadableInput(ValueError):
+    """A strict load met a line or a file that it cannot read."""
 
 
 def ingest_run_files(
@@ -108,7 +110,7 @@ def write_samples(files: RunFiles, output: str, strict: bool = False) -> DataFra
     bad_lines = save(files.bad_lines(), f"{output}/bad_lines")
     skipped = save(skipped_files(files.inventory()), f"{output}/skipped_files")
     if strict and not (bad_lines.isEmpty() and skipped.where("reason != 'not_csv'").isEmpty()):
-        raise ValueError(f"some input cannot be read; see bad_lines and skipped_files in {output}")
+        raise UnreadableInput(f"Unreadable input; see bad_lines and skipped_files in {output}")
     return save(files.samples(), f"{output}/samples")
 
 
@@ -123,7 +125,7 @@ def write_folder_report(files: RunFiles, output: str, positional: bool = True) -
     save(files.bad_lines(), f"{output}/bad_lines")
     save(skipped_files(measured), f"{output}/skipped_files")
     report = save(averages(measured, ["folder"], "file_count", is_readable()), f"{output}/report")
-    report.select(report_text()).write.text(f"{output}/report-{uuid.uuid4().hex}.txt")
+    report.select(report_text()).write.text(f"{output}/report_text/{new_name()}")
     return report
 
 

@@ -18,10 +18,10 @@ from boretrace.models import (
 from boretrace.models.clusters import cluster_profiles
 from boretrace.models.neighbours import nearest_profiles
 from boretrace.models.profiles import force_profiles
-from boretrace.models.training import Learned, new_model_path
+from boretrace.models.training import Learned
 from boretrace.sources.store import save
 from boretrace.sources.tables import read_table, read_tables
-from boretrace.sources.workspace import output_folder
+from boretrace.sources.workspace import new_name, output_folder
 
 
 def curve_warp_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def _learn(
 ) -> DataFrame:
     """Train, and store the held-out ``quality`` together with the path of the saved model."""
     output = output_folder(rows.sparkSession, output_dir, learner.__name__)
-    learned = learner(rows, new_model_path(output))
+    learned = learner(rows, f"{output}/models/{new_name()}")
     model_path = F.lit(learned.model_path).cast("string")
     save(learned.quality.withColumn("model_path", model_path), f"{output}/quality")
     return learned.scored

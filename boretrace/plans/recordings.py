@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boretrace.functions.channels import CELLS
 from boretrace.operators import feeds, sessions
-from boretrace.operators.samples import CELLS
 from boretrace.sources.store import Table, save
 from boretrace.sources.tables import read_table, read_tables
 from boretrace.sources.workspace import output_folder

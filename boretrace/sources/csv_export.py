@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boretrace.functions.channels import without_nan
+from boretrace.functions.channels import CELLS
 from boretrace.sources.file_io import read_tree, write_files
 from boretrace.sources.layouts import ENCODING, LAYOUTS, LINE_END, SUFFIX, by_layout, header_line
-from boretrace.sources.run_files import CELLS, is_good_line, parse_lines, split_lines
+from boretrace.sources.run_files import is_good_line, parse_lines, split_lines
 
 _LINES_PER_PART = 8_192
 _HEADER_PART = -1
@@ -18,21 +18,21 @@ _UNWRITABLE = r'[,"\r\n]|[^\x00-\xFF]'
 
 
 def write_run_files(files: DataFrame, rows: DataFrame, key: Sequence[str], root: str) -> None:
-    """Write one CSV file per row of ``files``, which has ``key``, ``layout`` and a relative ``path``.
+    """Write one CSV file per row of ``files``: ``key``, ``layout`` and a ``path`` below ``root``.
 
-    ``rows`` has ``key``, ``row_no`` and the cells; repeats count once and NaN is left empty. A file
+    ``rows`` are the files' distinct, NaN-free lines: ``key``, ``row_no`` and the cells. A file
     without rows gets its header only, and an existing file is replaced. Lines are formatted,
     sorted and encoded in parts of bounded size; the task that owns a file only streams those out.
     """
+    part_no = F.floor(F.col("row_no") / _LINES_PER_PART).alias("part_no")
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     bodies = (
         rows.select(*key, "row_no", *CELLS)
-        .withColumn("part_no", F.floor(F.col("row_no") / _LINES_PER_PART))
-        .dropDuplicates([*key, "row_no"])
         .join(files.select(*key, "layout", "path"), list(key))
         .withColumn("line", _line())
-        .groupBy("path", "part_no")
+        .groupBy(*key, "path", part_no)
         .agg(F.array_join(in_order, LINE_END).alias("text"))
+        .drop(*key)
     )
     header = by_layout({layout: F.lit(header_line(layout)) for layout in LAYOUTS})
     headers = files.select("path", F.lit(_HEADER_PART).alias("part_no"), header.alias("text"))
@@ -55,7 +55,7 @@ def read_back(files: DataFrame, root: str) -> DataFrame:
 
 def _line() -> Column:
     def cell(name: str) -> Column:
-        text = F.regexp_replace(name, _UNWRITABLE, "?") if name == "marker" else without_nan(name)
+        text = F.regexp_replace(name, _UNWRITABLE, "?") if name == "marker" else F.col(name)
         return F.coalesce(text.cast("string"), F.lit(""))
 
     return by_layout({name: F.concat_ws(",", *map(cell, cells)) for name, cells in LAYOUTS.items()})

@@ -40,9 +40,9 @@ def read_folders(
     lines = split_lines(listing.where(hidden))
 
     visible = listing.where(is_csv() & ~hidden)
-    patterns = [row.pattern for row in visible.where(~large).select("pattern").distinct().collect()]
-    if patterns:
-        lines = lines.unionByName(_lines_of_whole_files(spark, patterns, whole_file_bytes))
+    folders = dict(visible.where(~large).select("pattern", "folder").distinct().collect())
+    if folders:
+        lines = lines.unionByName(_lines_of_whole_files(spark, folders, whole_file_bytes))
     sizes = dict(visible.where(large).select("run_id", "size_bytes").collect())
     if sizes:
         pieces = math.ceil(sum(sizes.values()) / whole_file_bytes)
@@ -85,9 +85,11 @@ def _listing(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     return places.mapInPandas(list_files, schema).withColumn("run_id", run_id)
 
 
-def _lines_of_whole_files(spark: SparkSession, patterns: list[str], most_bytes: int) -> DataFrame:
-    files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(patterns)
-    small = files.where(F.col("length") <= most_bytes)
+def _lines_of_whole_files(spark: SparkSession, folders: dict[str, str], most: int) -> DataFrame:
+    """``folders`` maps each location's pattern to its folder. A pattern can match subfolders."""
+    files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(list(folders))
+    direct = F.regexp_replace("path", r"/[^/]*\z", "").isin(*folders.values())
+    small = files.where(direct & (F.col("length") <= most))
     return split_lines(small.withColumnRenamed("path", "run_id"))
 
 

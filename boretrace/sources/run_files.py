@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boretrace.functions.channels import CELLS
 from boretrace.functions.numbers import record
 from boretrace.sources.layouts import (
     ENCODING,
@@ -21,8 +22,6 @@ from boretrace.sources.layouts import (
 )
 from boretrace.sources.workspace import stage
 
-CELLS = tuple(LAYOUTS["L6"])
-
 _NUMBER_CELLS = tuple(name for name in CELLS if name != "marker")
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 

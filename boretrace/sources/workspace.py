@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def new_name() -> str:
+    """A name that no earlier run has used. Such names sort by time."""
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """The folder the caller chose or else a new one in the shared folder, as a qualified path."""
-    return paths.qualify(spark, chosen or f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}")
+    return paths.qualify(spark, chosen or f"{shared_dir(spark)}/{purpose}-{new_name()}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """One Spark session for all tests, and the tables that they share."""
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from boretrace.operators.groups import TASK_ROWS_SETTING
 from tests import odd_lab
 from tests.support import write_tables
 
+# The tests run many tiny queries, which the JVM's optimising compiler would only slow down.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -18,6 +19,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # The odd lab works through the hour that this zone skips; no result may notice.
@@ -44,11 +46,3 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables without any rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture
-def small_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make every group of more than a few dozen rows count as too large for one task."""
-    spark.conf.set(TASK_ROWS_SETTING, "40")
-    yield
-    spark.conf.unset(TASK_ROWS_SETTING)

@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -8,9 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from boretrace import sql_definitions
+from boretrace.functions.channels import MARKER
+from boretrace.operators.groups import TASK_ROWS_SETTING
 from boretrace.sources.layouts import ENCODING, header_line
 from boretrace.sources.store import Table
 from boretrace.sources.tables import SCHEMAS
@@ -56,6 +62,42 @@ def run_file(layout: str, *lines: str) -> bytes:
     return "".join(f"{line}\r\n" for line in (header_line(layout), *lines)).encode(ENCODING)
 
 
+def listed_run(run_id: int, **labels: object) -> dict:
+    """A row of ``runs`` with the given labels."""
+    usual = {"rig_id": "rig-a", "started_at": datetime(2025, 1, 1), "layout": "L6"}
+    return {"run_id": run_id, **usual, **labels}
+
+
+def hole(run_id: int, step_s: float = 1 / 64, **channels: Sequence[float | None]) -> list[dict]:
+    """The samples of a run with the given channel values at an even pace, and then a marker."""
+    cells = [dict(zip(channels, values)) for values in zip(*channels.values())]
+    return [
+        {"run_id": run_id, "rig_id": "rig-a", "row_no": row_no, "t_s": row_no * step_s, **row}
+        for row_no, row in enumerate([*cells, {"marker": MARKER}], 1)
+    ]
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int = 60) -> Iterator[None]:
+    """Make every group of more than ``rows`` count as too large for one task."""
+    spark.conf.set(TASK_ROWS_SETTING, rows)
+    try:
+        yield
+    finally:
+        spark.conf.unset(TASK_ROWS_SETTING)
+
+
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: do ``work`` for the ``name`` of each selected test that uses the fixture.
+
+    Tiny Spark jobs leave most cores idle, so several run at once.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def query(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -91,9 +133,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         got, wanted = actual[name], expected[name]
         if pa.types.is_floating(got.type):
             same = np.isclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-10, equal_nan=True)
-            same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
         else:
-            same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], bool)
+            same = pc.equal(got, wanted).fill_null(True).to_numpy()
+        same = same & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
         wrong = np.flatnonzero(~same)[:3]
         assert same.all(), (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
 

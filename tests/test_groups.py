@@ -1,0 +1,124 @@
+"""Folds, neighbourhoods, quantiles and joins against plain loops, with one dominant group."""
+
+from contextlib import nullcontext
+from random import Random
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from boretrace.operators import folds, groups
+from boretrace.operators.joins import fan_out
+from tests.support import assert_same_rows, records, small_tasks
+
+SIZES = {"hot": 400, None: 90, "no values": 70, "small": 12, "single": 1}
+
+
+@pytest.fixture(scope="module")
+def values():
+    random = Random(3)
+    blank_stretch = range(100, 260)
+    return {
+        key: [
+            None
+            if key == "no values" or at in blank_stretch or random.random() < 0.3
+            else random.randrange(-9, 9)
+            for at in range(size)
+        ]
+        for key, size in SIZES.items()
+    }
+
+
+@pytest.fixture(scope="module")
+def rows(spark, values):
+    flat = [(key, at, value) for key, series in values.items() for at, value in enumerate(series)]
+    Random(4).shuffle(flat)
+    return spark.createDataFrame(flat, "key string, at long, value long")
+
+
+@pytest.fixture(params=["whole", "split", "too many to list"])
+def any_plan(request, spark, monkeypatch):
+    if request.param == "too many to list":
+        monkeypatch.setattr(groups, "MOST_LISTED_GROUPS", 1)
+    with nullcontext() if request.param == "whole" else small_tasks(spark):
+        yield
+
+
+def present(series):
+    return [value for value in series if value is not None]
+
+
+def test_every_fold(rows, values, any_plan):
+    names = ["total", "least", "greatest", "first", "last", "running_sum", "running_max"]
+    names += ["latest", "previous", "following"]
+    columns = {name: getattr(folds, name)("value") for name in names}
+    scanned = records(groups.scan(rows, ["key"], ["at"], position=folds.position(), **columns))
+
+    assert len(scanned) == sum(SIZES.values())
+    for row in scanned:
+        series, at = values[row["key"]], row["at"]
+        whole, so_far = present(series), present(series[: at + 1])
+        expected = {
+            "position": at + 1,
+            "total": sum(whole) if whole else None,
+            "least": min(whole, default=None),
+            "greatest": max(whole, default=None),
+            "first": next(iter(whole), None),
+            "last": next(reversed(whole), None),
+            "running_sum": sum(so_far) if so_far else None,
+            "running_max": max(so_far, default=None),
+            "latest": next(reversed(so_far), None),
+            "previous": next(reversed(present(series[:at])), None),
+            "following": next(iter(present(series[at + 1 :])), None),
+        }
+        assert {name: row[name] for name in expected} == expected
+
+
+def test_neighbours_of_repeated_rows(rows, values, any_plan):
+    def around(window):
+        return {"near": F.sum("value").over(window.rowsBetween(-5, 5))}
+
+    def job(part, group):
+        return group.nearby(group.distinct(part, ["at"]), ["at"], 5, around)
+
+    found = records(groups.by_group(rows.union(rows), ["key"], job))
+    assert len(found) == sum(SIZES.values())
+    for row in found:
+        near = present(values[row["key"]][max(row["at"] - 5, 0) : row["at"] + 6])
+        assert row["near"] == (sum(near) if near else None)
+
+
+def test_weighted_quantiles(rows, values, any_plan):
+    shares = {"lowest": 0.0, "p07": 0.07, "median": 0.5, "highest": 1.0}
+    weighted = rows.withColumn("times", F.col("at") % 3 + 1)
+    also = [F.count("*").alias("rows")]
+    found = records(groups.quantiles(weighted, ["key"], "value", shares, also, weight="times"))
+
+    assert {row["key"]: row["rows"] for row in found} == SIZES
+    for row in found:
+        series = values[row["key"]]
+        pool = present(value for at, value in enumerate(series) for _ in range(at % 3 + 1))
+        for name, share in shares.items():
+            assert row[name] == (pytest.approx(np.quantile(pool, share)) if pool else None)
+
+
+def test_no_task_gets_the_whole_of_an_oversized_group(spark, rows):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        with small_tasks(spark, rows=20):
+            scanned = groups.scan(rows, ["key"], ["at"], position=folds.position())
+        hot = records(scanned.withColumn("task", F.spark_partition_id()).where("key = 'hot'"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert np.bincount([row["task"] for row in hot]).max() < SIZES["hot"] / 2
+
+
+def test_fan_out_equals_a_plain_join_and_spreads_the_popular_key(spark):
+    key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 7).alias("key")
+    requests = spark.range(600).select(F.col("id").alias("request"), key)
+    details = spark.range(50).select((F.col("id") % 5).alias("key"), F.col("id").alias("detail"))
+    joined = fan_out(requests, details, "key", per_shard=20)
+
+    assert_same_rows(joined, requests.join(details, "key"))
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0").distinct()
+    assert tasks.count() > 2

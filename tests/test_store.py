@@ -1,0 +1,64 @@
+"""Stored tables change all at once or not at all, and never lose a file."""
+
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from boretrace.sources import workspace
+from boretrace.sources.store import Table
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return Table(spark, f"{tmp_path}/my table [1]")
+
+
+def pairs(spark, *rows):
+    return spark.createDataFrame(rows, "key string, value long")
+
+
+def content(table):
+    return sorted(map(tuple, table.read().collect()), key=str)
+
+
+def test_upserts_replace_insert_and_empty_keys(spark, table):
+    table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
+    table.upsert(pairs(spark, ("a", 6), ("d", 7), (None, 8)), ["key"])
+    table.upsert(pairs(spark, ("d", 9)), ["key"], replacing=pairs(spark, ("d", 0), ("b", 0)))
+    assert content(table) == [("a", 6), ("c", 4), ("d", 9), (None, 8)]
+    assert table.last_written().collect() == [("d", 9)]
+    with pytest.raises(ValueError, match="keyed by"):
+        table.upsert(pairs(spark), ["value"])
+
+
+def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, table):
+    table.replace(pairs(spark, ("a", 1)))
+    failing = pairs(spark, ("a", 2)).withColumn("value", F.raise_error("lost").cast("long"))
+    with pytest.raises(Exception, match="lost"):
+        table.upsert(failing, ["key"])
+    assert content(table) == [("a", 1)]
+    assert content(table.upsert(pairs(spark, ("a", 3)), ["key"])) == [("a", 3)]
+
+
+def test_compaction_keeps_rows_partitions_and_old_files(spark, table, tmp_path):
+    table.upsert(pairs(spark, ("a", 1), ("b", 2)), ["key"], partition_by=["key"])
+    table.upsert(pairs(spark, ("a", 3)), ["key"], partition_by=["key"])
+    files_before = set(tmp_path.rglob("*"))
+
+    assert content(table.compact()) == [("a", 3), ("b", 2)]
+    assert files_before < set(tmp_path.rglob("*"))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"key=a", "key=b"}
+    assert len(table.obsolete_folders()) == 3
+
+
+def test_an_unwritten_table_cannot_be_read(table):
+    assert not table.exists()
+    with pytest.raises(FileNotFoundError):
+        table.read()
+
+
+def test_work_goes_to_the_folder_that_the_session_names(spark):
+    shared = workspace.shared_dir(spark)
+    assert shared == spark.conf.get(workspace.SHARED_DIR_SETTING, shared)
+    assert all(shared in file for file in workspace.stage(spark.range(3), "test").inputFiles())
