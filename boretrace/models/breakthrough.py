@@ -28,7 +28,7 @@ def predict_breakthrough(samples: DataFrame, model_path: str, warning_s: float =
     examples = described.select(*_EXAMPLE, vector.alias("features"))
     labelled = examples.withColumn("label", F.col("imminent").cast("double"))
 
-    forest = RandomForestClassifier(numTrees=12, maxDepth=6, featureSubsetStrategy="0.5", seed=SEED)
+    forest = RandomForestClassifier(numTrees=10, maxDepth=5, featureSubsetStrategy="0.5", seed=SEED)
     model = fit_and_reload(forest, labelled.where(~is_held_out()), ["run_id", "row_no"], model_path)
     tested, score = labelled.where(is_held_out()), F.lit(None).cast("double")
     if model:

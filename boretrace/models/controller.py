@@ -54,9 +54,10 @@ def controller_identification(
         _, best = min(fits, key=lambda fit: fit[0])
         return candidates[list(by)].head(1).assign(**best)
 
-    regulated = of_runs(samples, runs.where(F.col("layout") == "L6"))
-    steps = of_runs(per_run(regulated, steps_of_run, keep=force_or_marker()), runs, *by)
-    equations = steps.groupBy(*by, "delay_readings").agg(
+    regulated = runs.where(F.col("layout") == "L6")
+    steps = per_run(samples, steps_of_run, keep=force_or_marker(), runs=regulated)
+    candidates = of_runs(steps, runs, *by).groupBy(*by, "delay_readings")
+    equations = candidates.agg(
         F.count("*").alias("steps"),
         F.avg("delay_s").alias("delay_s"),
         *[F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in _PRODUCTS],

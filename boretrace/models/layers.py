@@ -14,11 +14,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boretrace.functions.channels import has
+from boretrace.functions.channels import has, is_contact, is_marker
 from boretrace.operators import folds
 from boretrace.operators.groups import Groups
-from boretrace.operators.joins import with_summary
-from boretrace.operators.samples import FILE_ORDER, force_or_marker, hole_readings, of_runs, per_run
+from boretrace.operators.joins import spread, with_summary
+from boretrace.operators.samples import FILE_ORDER, hole_readings, per_run
 from boretrace.sources.workspace import checkpoint
 
 LEAST_READINGS = 3
@@ -34,8 +34,9 @@ def layer_boundaries(runs: DataFrame, samples: DataFrame, tile_places: int = 1_0
     Each layer has at least three readings. Among splits within ``TIE`` of the best, the shortest
     first layer wins, then the shortest second.
     """
-    layered = of_runs(samples, runs.where(F.col("drill_mode") == "force_three_layers"))
-    values = checkpoint(per_run(layered, _prefix_sums, keep=force_or_marker() | has("feed_mm_s")))
+    layered = runs.where(F.col("drill_mode") == "force_three_layers")
+    needed = is_contact() | is_marker() | has("feed_mm_s")
+    values = checkpoint(per_run(samples, _prefix_sums, keep=needed, runs=layered))
     place = F.col("place")
     places = values.where(place.between(LEAST_READINGS, F.col("size") - LEAST_READINGS))
     cuts = _best_cuts(places, _promising_tiles(places, tile_places), tile_places)
@@ -156,7 +157,7 @@ def _best_cuts(places: DataFrame, regions: DataFrame, width: int) -> DataFrame:
 
     sums = F.sort_array(F.collect_list(F.struct("place", "prefix")))["prefix"]
     content = F.struct(F.min("place").alias("start"), sums.alias("sums"))
-    searched = _with_tiles(regions, places, width, content)
+    searched = spread(_with_tiles(regions, places, width, content), *regions.columns)
     found = searched.select("run_id", F.inline(contenders("i", "j", "size")))
     # Only the leaders of the few surviving regions are left here.
     ranked = found.withColumn("best", F.max("gain").over(Window.partitionBy("run_id")))

@@ -17,11 +17,12 @@ from boretrace.sources.workspace import checkpoint
 
 _BITS_PER_LEVEL = 3
 _FAN_OUT = 2**_BITS_PER_LEVEL
-_VISITORS_PER_TASK = 8_192
+_LEAF_FILL = 0.7
+_VISITORS_PER_TASK = 2_048
 
 
 def nearest_profiles(
-    profiles: DataFrame, count: int = 5, leaf_rows: int = 512, reach: float = 1.0
+    profiles: DataFrame, count: int = 5, leaf_rows: int = 2_048, reach: float = 1.0
 ) -> DataFrame:
     """Each run's ``count`` nearest other runs: ``place``, ``neighbour_run_id`` and ``distance``.
 
@@ -66,7 +67,8 @@ def _grow_tree(points: DataFrame, leaf_rows: int) -> tuple[DataFrame, int]:
     axes = [F.col("spot")[axis] for axis in range(PROFILE_BLOCKS)]
     widths = F.array(*[F.when(F.min(axis) < F.max(axis), F.var_pop(axis)) for axis in axes])
     widest = F.array_position(widths, F.array_max(widths)).cast("int")
-    parts = F.least(F.greatest(F.ceil(F.count("*") / leaf_rows), F.lit(3)), F.lit(_FAN_OUT))
+    needed = F.ceil(F.count("*") / (leaf_rows * _LEAF_FILL))
+    parts = F.least(F.greatest(needed, F.lit(3)), F.lit(_FAN_OUT))
 
     value, cuts = F.element_at("spot", F.col("axis")), F.col("cuts")
     shares = [cut / _FAN_OUT for cut in range(1, _FAN_OUT)]

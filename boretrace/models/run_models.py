@@ -16,7 +16,7 @@ from boretrace.operators.groups import Groups
 from boretrace.operators.samples import FILE_ORDER, in_hole, per_run, with_phases
 from boretrace.sources.workspace import checkpoint
 
-_FOREST = {"numTrees": 60, "maxDepth": 8, "featureSubsetStrategy": "onethird", "seed": SEED}
+_FOREST = {"numTrees": 40, "maxDepth": 6, "featureSubsetStrategy": "onethird", "seed": SEED}
 _HOLE_PARTS = 5
 _LABEL_HASHES = 3
 

@@ -9,7 +9,7 @@ from boretrace.functions.numbers import record
 from boretrace.operators import folds
 from boretrace.operators.cohorts import LABELS, labelled
 from boretrace.operators.groups import Groups
-from boretrace.operators.joins import stack, with_summary
+from boretrace.operators.joins import spread, stack, with_summary
 from boretrace.operators.samples import FILE_ORDER, force_or_marker, hole_readings, of_runs, per_run
 from boretrace.sources.workspace import checkpoint
 
@@ -82,11 +82,11 @@ def _sweep_diagonals(pairs: DataFrame, tiles: DataFrame) -> list[DataFrame]:
 
     finished = []
     for step in range(last_step + 1):
-        crossed = (
-            front.join(tiles, ["run_id", "tile"])
-            .join(baseline_tiles, ["baseline_run_id", "baseline_tile"])
-            .select(*_PAIR, tile, other, cross("curve", "baseline", "top", "left").alias("edges"))
+        loaded = front.join(tiles, ["run_id", "tile"]).join(
+            baseline_tiles, ["baseline_run_id", "baseline_tile"]
         )
+        edges = cross("curve", "baseline", "top", "left").alias("edges")
+        crossed = spread(loaded, "run_id", "tile").select(*_PAIR, tile, other, edges)
         if step < last_step:
             crossed = checkpoint(crossed)
         done = crossed.where(~more_below & ~more_beside)

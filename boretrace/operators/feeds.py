@@ -122,7 +122,8 @@ def feed_latch(launches: DataFrame, force_readings: DataFrame, packets: DataFram
         )
 
     regulated = launches.where(F.col("logger") == "regulation")
-    return by_group(events.join(regulated, "launch_id", "left_semi"), LAUNCH, latch)
+    wanted = events.join(regulated, "launch_id", "left_semi")
+    return by_group(wanted, LAUNCH, latch, sized_by=[force_readings, packets])
 
 
 def messages_of(feeds: Mapping[str, DataFrame]) -> DataFrame:

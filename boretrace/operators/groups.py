@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from boretrace.operators import folds
 from boretrace.operators.folds import Fold
 from boretrace.operators.joins import join_groups, stack
-from boretrace.sources.workspace import checkpoint
+from boretrace.sources.workspace import stage
 
 TASK_ROWS_SETTING = "spark.boretrace.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
@@ -25,6 +25,8 @@ DEFAULT_TASK_ROWS = 1_000_000
 # The most keys of oversized groups that are collected and broadcast.
 MOST_LISTED_GROUPS = 10_000
 
+_BLOCK_ROWS = 65_536
+
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
@@ -93,8 +95,8 @@ class SplitGroups(Groups):
 
     def scan(self, rows: DataFrame, order: Sequence[str], **columns: Fold) -> DataFrame:
         ranges = _with_operands(rows, columns).repartitionByRange(self.pieces, *self.keys, *order)
-        # Range borders come from a sample. The checkpoint pins them for both readers below.
-        pieces = checkpoint(ranges.withColumn("_piece", F.spark_partition_id()))
+        # Range borders come from a sample. Writing the pieces pins them for both readers below.
+        pieces = stage(ranges.withColumn("_piece", F.spark_partition_id()), "pieces")
         piece_keys = [*self.keys, "_piece"]
         carried = {f"_outside_{name}": (name, fold) for name, fold in columns.items()}
 
@@ -120,7 +122,7 @@ class SplitGroups(Groups):
         self, rows: DataFrame, order: Sequence[str], reach: int, columns: WindowColumns
     ) -> DataFrame:
         # Rows near the edge of a block also visit the next block, as neighbours only.
-        size = max(task_rows(rows.sparkSession), reach)
+        size = max(min(task_rows(rows.sparkSession), _BLOCK_ROWS), reach)
         before, home, after = (F.floor((F.col("_place") + by) / size) for by in (-reach, 0, reach))
         visits = self.scan(rows, order, _place=folds.position()).withColumn(
             "_block", F.explode(F.array_distinct(F.array(before, home, after)))

@@ -35,8 +35,7 @@ def fan_out(requests: DataFrame, details: DataFrame, key: str, per_shard: int =
     does not see. Such a key's requests are salted into shards of about ``per_shard``, and only
     its details are copied to each shard.
     """
-    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = F.least(F.ceil(F.count("*") / per_shard), F.lit(partitions))
+    needed = F.least(F.ceil(F.count("*") / per_shard), F.lit(_partitions(requests)))
     popular = requests.groupBy(key).agg(needed.alias("_shards")).where(F.col("_shards") > 1)
     shards = F.coalesce("_shards", F.lit(1))
 
@@ -46,10 +45,22 @@ def fan_out(requests: DataFrame, details: DataFrame, key: str, per_shard: int =
     copied = with_summary(details, popular, [key], "left").withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
-    spread = copied.drop("_shards").repartition(partitions, key, "_shard")
-    return salted.drop("_shards").join(spread.hint("merge"), [key, "_shard"]).drop("_shard")
+    dealt = spread(copied.drop("_shards"), key, "_shard").hint("merge")
+    return salted.drop("_shards").join(dealt, [key, "_shard"]).drop("_shard")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, for work that is heavy although they are small.
+
+    Left alone, Spark would merge such partitions because it judges them by their bytes.
+    """
+    return rows.repartition(_partitions(rows), *keys)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames; a column that a frame lacks is null on its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -58,8 +58,7 @@ def setpoint_tracking(
             F.avg(F.when(held, in_band.cast("double"))).alias("in_band_share"),
         )
 
-    regulated = of_runs(samples, runs.where(F.col("layout") == "L6"))
-    return per_run(regulated, rate, keep=force_or_marker())
+    return per_run(samples, rate, keep=force_or_marker(), runs=runs.where(F.col("layout") == "L6"))
 
 
 def drill_depth_and_work(runs: DataFrame, samples: DataFrame) -> DataFrame:
@@ -112,8 +111,8 @@ def peck_cycles(runs: DataFrame, samples: DataFrame, least_readings: int = 5) ->
             (F.col("start_t_s") - F.col("rest_from")).alias("rest_s"),
         )
 
-    pecked = of_runs(samples, runs.where(F.col("drill_mode") == "interval"))
-    return per_run(pecked, split, keep=has("force_n"))
+    pecked = runs.where(F.col("drill_mode") == "interval")
+    return per_run(samples, split, keep=has("force_n"), runs=pecked)
 
 
 def breakthrough_lag(samples: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def rig_noise_floor(samples: DataFrame, settle_s: float = 3.0) -> DataFrame:
         readings = unloaded.where(F.col("force_n").isNotNull())
         return readings.groupBy("run_id", "rig_id", "force_n").count()
 
-    levels = checkpoint(per_run(samples, unloaded_levels, keep=force_or_marker()))
+    levels = checkpoint(per_run(samples, unloaded_levels, keep=force_or_marker(), carry=["rig_id"]))
     contacts = F.sum(where(is_contact(), "count").otherwise(0))
     totals = levels.groupBy("rig_id").agg(
         F.count_distinct("run_id").alias("run_count"),

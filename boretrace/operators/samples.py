@@ -25,26 +25,36 @@ def without_nans(samples: DataFrame) -> DataFrame:
 
 
 def per_run(
-    samples: DataFrame, job: GroupJob, keep: Column | None = None, order: Sequence[str] = FILE_ORDER
+    samples: DataFrame,
+    job: GroupJob,
+    keep: Column | None = None,
+    runs: DataFrame | None = None,
+    order: Sequence[str] = FILE_ORDER,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Run ``job`` over each run's distinct, NaN-free rows, which gain the flag ``is_marker``.
+    """Run ``job`` over each run's distinct, NaN-free rows.
 
-    ``keep`` selects the rows that the job needs before they are shuffled, and ``order`` is that of
-    its first scan. Ordinary runs are shuffled once, however many scans and per-run aggregates the
-    job applies.
+    The job gets ``run_id``, ``row_no``, ``t_s``, the channels, the flag ``is_marker`` and the
+    columns in ``carry``. ``keep`` and ``runs`` narrow the rows and the runs before the shuffle,
+    and ``order`` is that of the job's first scan. Ordinary runs are shuffled once, however many
+    scans and per-run aggregates the job applies.
     """
+    columns = dict.fromkeys(["run_id", "row_no", "t_s", *CHANNELS, *carry])
 
     def prepared(rows: DataFrame, run: Groups) -> DataFrame:
-        needed = rows if keep is None else rows.where(keep)
-        flagged = without_nans(needed).withColumn("is_marker", is_marker())
-        return job(run.distinct(flagged, order), run)
+        if keep is not None:
+            rows = rows.where(keep)
+        rows = without_nans(rows).select(*columns, is_marker().alias("is_marker"))
+        if runs is not None:
+            rows = rows.join(runs, "run_id", "left_semi")
+        return job(run.distinct(rows, order), run)
 
     return by_group(samples, ["run_id"], prepared)
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Each sample once, NaN as null. Ordinary runs come out together and in file order."""
-    return per_run(samples, lambda rows, _: rows.select(*samples.columns))
+    return per_run(samples, lambda rows, _: rows.select(*samples.columns), carry=samples.columns)
 
 
 def distinct_readings(samples: DataFrame, channel: str) -> DataFrame:

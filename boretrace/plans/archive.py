@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boretrace.functions.channels import is_marker
+from boretrace.functions.channels import CELLS, is_marker
 from boretrace.functions.times import run_file_name
 from boretrace.operators import quality
 from boretrace.operators.samples import distinct_samples
@@ -95,7 +95,10 @@ def export_run_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     rig, name = paths.safe_name(F.col("rig_id")), run_file_name(F.col("started_at"))
     files = runs.select("run_id", "layout", F.concat_ws("/", rig, "run_id", name).alias("path"))
     write_run_files(files, distinct_samples(samples), ["run_id"], output)
-    return read_back(files.select("run_id", "path"), output)
+
+    run_id = F.substring_index(F.substring_index("path", "/", -2), "/", 1).cast("long")
+    file_name = F.substring_index("path", "/", -1).alias("file_name")
+    return read_back(files, output).select(run_id.alias("run_id"), "line_no", file_name, *CELLS)
 
 
 def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

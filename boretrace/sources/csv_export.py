@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from boretrace.functions.channels import CELLS
 from boretrace.sources.file_io import read_tree, write_files
+from boretrace.sources.file_lines import file_lines
 from boretrace.sources.layouts import ENCODING, LAYOUTS, LINE_END, SUFFIX, by_layout, header_line
-from boretrace.sources.run_files import is_good_line, parse_lines, split_lines
+from boretrace.sources.run_files import is_good_line, parse_lines
 
 _LINES_PER_PART = 8_192
 _HEADER_PART = -1
@@ -42,15 +43,14 @@ def write_run_files(files: DataFrame, rows: DataFrame, key: Sequence[str], root:
 
 
 def read_back(files: DataFrame, root: str) -> DataFrame:
-    """The data lines of the files (``run_id``, ``path``) that ``write_run_files`` wrote.
+    """``path``, ``line_no`` and the cells of each data line that ``write_run_files`` wrote.
 
     Only empty cells are missing here, so a marker such as "NA" comes back as it was written.
     """
-    wanted = files.withColumn("path", F.concat_ws("/", F.lit(root), "path"))
-    found = read_tree(files.sparkSession, root, SUFFIX).join(wanted, "path")
-    named = found.withColumn("file_name", F.substring_index("path", "/", -1))
-    lines = parse_lines(split_lines(named, "file_name"), missing_words=()).where(is_good_line())
-    return lines.select("run_id", F.col("row_no").alias("line_no"), "file_name", *CELLS)
+    wanted = files.select(F.concat_ws("/", F.lit(root), "path").alias("path"))
+    found = read_tree(files.sparkSession, root, SUFFIX).join(wanted, "path", "left_semi")
+    lines = parse_lines(file_lines(found), missing_words=()).where(is_good_line())
+    return lines.select(F.col("run_id").alias("path"), F.col("row_no").alias("line_no"), *CELLS)
 
 
 def _line() -> Column:

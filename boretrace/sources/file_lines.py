@@ -1,0 +1,51 @@
+"""The numbered lines of run files on disk, however large a file is."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boretrace.operators import folds
+from boretrace.operators.groups import SplitGroups
+from boretrace.sources import paths
+from boretrace.sources.layouts import ENCODING, layout_of
+from boretrace.sources.run_files import split_lines
+
+WHOLE_FILE_BYTES = 64 * 2**20
+
+
+def file_lines(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """``split_lines`` for the rows of Spark's binary file source, with the path as ``run_id``.
+
+    A file of up to ``whole_file_bytes`` is read by one task, which numbers its lines without any
+    shuffle. A larger one is read in splits by many; only the names of those are collected.
+    """
+    small = F.col("length") <= whole_file_bytes
+    lines = split_lines(files.where(small).withColumnRenamed("path", "run_id"))
+    sizes = dict(files.where(~small).select("path", "length").collect())
+    if not sizes:
+        return lines
+    pieces = math.ceil(sum(sizes.values()) / whole_file_bytes)
+    return lines.unionByName(_lines_of_split_files(files.sparkSession, list(sizes), pieces))
+
+
+def _lines_of_split_files(spark: SparkSession, files: list[str], pieces: int) -> DataFrame:
+    """The rows of ``split_lines``. A line's place is its split's offset, then the scan order."""
+    raw = spark.read.text([paths.literal(file) for file in files], lineSep="\n")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
+    scanned = raw.select(
+        path.alias("run_id"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("scan_order"),
+        line.alias("line"),
+    )
+    numbered = SplitGroups(("run_id",), pieces).scan(
+        scanned.where(F.col("line") != ""),
+        ["file_block_start", "scan_order"],
+        place=folds.position(),
+        header=folds.first("line"),
+    )
+    layout, row_no = layout_of(F.col("header")), F.col("place") - 1
+    wanted = numbered.where(layout.isNotNull() | (row_no == 0))
+    return wanted.select("run_id", layout.alias("layout"), row_no.alias("row_no"), "line")

@@ -1,6 +1,5 @@
 """Run files that lie in folders. A file's ``run_id`` is its qualified path."""
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -8,16 +7,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boretrace.operators import folds
-from boretrace.operators.groups import SplitGroups
 from boretrace.sources import paths
 from boretrace.sources.file_io import FILE_SCHEMA
-from boretrace.sources.layouts import ENCODING, SUFFIX, is_csv, layout_of
+from boretrace.sources.file_lines import WHOLE_FILE_BYTES, file_lines
+from boretrace.sources.layouts import SUFFIX, is_csv
 from boretrace.sources.run_files import RunFiles, parse_lines, split_lines
 from boretrace.sources.workspace import checkpoint
 
-WHOLE_FILE_BYTES = 64 * 2**20
-
 _LISTING = {
     "pattern": "string",
     "folder": "string",
@@ -30,23 +26,17 @@ _LISTING = {
 def read_folders(
     spark: SparkSession, locations: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> RunFiles:
-    """The given files, and the files directly inside the given folders, each once.
-
-    A file of up to ``whole_file_bytes`` is read by one task, which numbers its lines without any
-    shuffle. A larger one is read in splits by many.
-    """
+    """The given files, and the files directly inside the given folders, each once."""
     listing = checkpoint(_listing(spark, locations))
-    hidden, large = F.col("content").isNotNull(), F.col("size_bytes") > whole_file_bytes
+    hidden = F.col("content").isNotNull()
     lines = split_lines(listing.where(hidden))
 
-    visible = listing.where(is_csv() & ~hidden)
-    folders = dict(visible.where(~large).select("pattern", "folder").distinct().collect())
-    if folders:
-        lines = lines.unionByName(_lines_of_whole_files(spark, folders, whole_file_bytes))
-    sizes = dict(visible.where(large).select("run_id", "size_bytes").collect())
-    if sizes:
-        pieces = math.ceil(sum(sizes.values()) / whole_file_bytes)
-        lines = lines.unionByName(_lines_of_split_files(spark, list(sizes), pieces))
+    # At most one pattern per location. A pattern also matches subfolders, which do not count.
+    sought = listing.where(is_csv() & ~hidden).select("pattern", "folder").distinct()
+    if folders := dict(sought.collect()):
+        files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(list(folders))
+        direct = F.regexp_replace("path", r"/[^/]*\z", "").isin(*folders.values())
+        lines = lines.unionByName(file_lines(files.where(direct), whole_file_bytes))
     return RunFiles(listing.select("run_id", "folder", "file_name"), parse_lines(lines))
 
 
@@ -83,33 +73,3 @@ def _listing(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     places = spark.createDataFrame([(location,) for location in wanted], "location string")
     run_id = F.concat_ws("/", "folder", "file_name")
     return places.mapInPandas(list_files, schema).withColumn("run_id", run_id)
-
-
-def _lines_of_whole_files(spark: SparkSession, folders: dict[str, str], most: int) -> DataFrame:
-    """``folders`` maps each location's pattern to its folder. A pattern can match subfolders."""
-    files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(list(folders))
-    direct = F.regexp_replace("path", r"/[^/]*\z", "").isin(*folders.values())
-    small = files.where(direct & (F.col("length") <= most))
-    return split_lines(small.withColumnRenamed("path", "run_id"))
-
-
-def _lines_of_split_files(spark: SparkSession, files: list[str], pieces: int) -> DataFrame:
-    """The rows of ``split_lines``. A line's place is its split's offset, then the scan order."""
-    raw = spark.read.text([paths.literal(file) for file in files], lineSep="\n")
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
-    scanned = raw.select(
-        path.alias("run_id"),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("scan_order"),
-        line.alias("line"),
-    )
-    numbered = SplitGroups(("run_id",), pieces).scan(
-        scanned.where(F.col("line") != ""),
-        ["file_block_start", "scan_order"],
-        place=folds.position(),
-        header=folds.first("line"),
-    )
-    layout, row_no = layout_of(F.col("header")), F.col("place") - 1
-    wanted = numbered.where(layout.isNotNull() | (row_no == 0))
-    return wanted.select("run_id", layout.alias("layout"), row_no.alias("row_no"), "line")
