@@ -38,7 +38,7 @@ def jobs() -> dict[str, Job]:
 
 
 def takes(job: Job, parameter: str) -> bool:
-    """Whether the job has the parameter: ``settings`` if it streams, ``output_dir`` if it stores."""
+    """Whether the job has a parameter: ``settings`` marks streams, ``output_dir`` writers."""
     return parameter in inspect.signature(job).parameters
 
 

@@ -74,7 +74,7 @@ def _parser() -> ArgumentParser:
     run = on_tables("run", "Run any job on the input tables.")
     run.add_argument("job", choices=list(catalog.jobs()), metavar="job")
     add("list", _list_jobs, "List the jobs that can be run.")
-    compact = add("compact-table", _compact_table, "Fold a stored table's upserts into one version.")
+    compact = add("compact-table", _compact_table, "Fold a table's upserts into one version.")
     compact.add_argument("path", help="folder of the table")
     return parser
 

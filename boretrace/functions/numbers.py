@@ -14,8 +14,8 @@ def round_hundredths(value: Column) -> Column:
 
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above ``value``, so -0.3 gives ``-step``."""
-    whole = F.floor(value)
-    return whole - F.pmod(whole, F.lit(step))
+    remainder = value % step
+    return value - remainder - F.when(remainder < 0, step).otherwise(0)
 
 
 def steps(low: Column, high: Column, step: int = 1) -> Column:

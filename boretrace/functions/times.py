@@ -23,6 +23,12 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast(_EXACT_SECONDS) * 1_000_000).cast("long")
 
 
+def minute_of(time: Column) -> Column:
+    """The start of the minute that holds ``time``."""
+    midnight = time.cast("date").cast("timestamp_ntz")
+    return midnight + (time - midnight).cast("interval day to minute")
+
+
 def run_file_name(started_at: Column) -> Column:
     """``output_YYYYMMDD_HHMMSS.csv`` for a run that started at the given time."""
     to_the_second = F.substring_index(started_at.cast("string"), ".", 1)

@@ -41,7 +41,8 @@ def cooling_curve_fit(
         moment = F.struct(*TIME_ORDER)
         excess = rows.withColumn("y", F.col("temp1_c") - F.col("temp2_c"))
         peaked = run.scan(excess, TIME_ORDER, peak=folds.least(record(rank=-y, moment=moment)))
-        kept = peaked.where(-F.col("peak.rank") >= least_peak_c).where(moment >= F.col("peak.moment"))
+        warm_enough = -F.col("peak.rank") >= least_peak_c
+        kept = peaked.where(warm_enough & (moment >= F.col("peak.moment")))
         peak_t_s = F.col("peak.moment.t_s")
         return kept.select(
             "run_id", peak_t_s.alias("peak_t_s"), (F.col("t_s") - peak_t_s).alias("x"), y

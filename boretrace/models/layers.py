@@ -108,12 +108,10 @@ def _narrow(front: DataFrame, places: DataFrame, width: int) -> DataFrame:
     i, j = F.col("i"), F.col("j")
     at_corner = _gain(i["start"], i["at_start"], j["start"], j["at_start"], F.col("size"))
     reached = F.when(j["start"] - i["start"] >= LEAST_READINGS, F.round(at_corner, _GAIN_DIGITS))
-    judged = checkpoint(
-        regions.select(*front.columns, "i.start", reached.alias("gain"), _ceiling().alias("ceiling"))
-    )
-    leaders = judged.groupBy("run_id").agg(
-        F.max("gain").alias("best"), F.max_by("start", F.struct("gain", -F.col("start"))).alias("at")
-    )
+    bounds = [reached.alias("gain"), _ceiling().alias("ceiling")]
+    judged = checkpoint(regions.select(*front.columns, "i.start", *bounds))
+    earliest_best = F.max_by("start", F.struct("gain", -F.col("start")))
+    leaders = judged.groupBy("run_id").agg(F.max("gain").alias("best"), earliest_best.alias("at"))
     ceiling, best = F.col("ceiling"), F.coalesce("best", F.lit(-1.0))
     hopeless = ceiling * (1 + TIE) < best - TIE
     loses_tie = (F.round(ceiling, _GAIN_DIGITS) <= best) & (F.col("start") > F.col("at"))

@@ -72,7 +72,7 @@ def hole_features(runs: DataFrame, samples: DataFrame) -> DataFrame:
 def classify_specimen(holes: DataFrame, model_path: str) -> Learned:
     """Learn the specimen from ``hole_features``: the curves, the drill and the programmed feed."""
     rise = F.col("temp_rise_c")
-    heat = [rise, F.try_divide(rise, "mechanics.impulse_ns"), F.try_divide(rise, "mechanics.drill_s")]
+    heat = [rise, *[F.try_divide(rise, f"mechanics.{per}") for per in ("impulse_ns", "drill_s")]]
     return _classify(holes, "specimen", [*_mechanics(holes), *_setup(), *heat], model_path)
 
 
@@ -89,14 +89,15 @@ def predict_temperature_rise(holes: DataFrame, model_path: str) -> Learned:
     rise = F.col("temp_rise_c")
     # A few hashes let trees tell any labels apart, also those first seen after training.
     labels = [F.abs(F.hash(name, F.lit(i)) % 997) for name in LABELS for i in range(_LABEL_HASHES)]
-    examples = _examples(holes, "temp_rise_c", "unmeasured", [*_mechanics(holes), *_setup(), *labels])
+    features = [*_mechanics(holes), *_setup(), *labels]
+    examples = _examples(holes, "temp_rise_c", "unmeasured", features)
     # Sixty-fourths of a degree add up exactly, so the order of summing cannot change a split.
     train = examples.where("split = 'train'").withColumn("label", F.rint(rise * 64) / 64)
     forest = RandomForestRegressor(minInstancesPerNode=3, **_FOREST)
     model = fit_and_reload(forest, train, ["run_id"], model_path)
     unknown = F.lit(None).cast("double")
     predicted = model.transform(examples) if model else examples.withColumn("prediction", unknown)
-    scored = predicted.select("run_id", "split", rise, F.col("prediction").alias("predicted_rise_c"))
+    scored = predicted.selectExpr("run_id", "split", "temp_rise_c", "prediction predicted_rise_c")
 
     baseline = train.agg(F.avg(rise)).scalar()
     tested = scored.where("split = 'test'").withColumn("baseline", baseline)
@@ -136,8 +137,9 @@ def _classify(holes: DataFrame, target: str, features: list[Column], model_path:
 
 
 def _examples(holes: DataFrame, target: str, unknown: str, features: list[Column]) -> DataFrame:
-    split, vector = split_by(target, unknown), feature_vector(features)
-    return checkpoint(holes.select("run_id", split.alias("split"), target, vector.alias("features")))
+    split = split_by(target, unknown).alias("split")
+    vector = feature_vector(features).alias("features")
+    return checkpoint(holes.select("run_id", split, target, vector))
 
 
 def _mechanics(holes: DataFrame) -> list[Column]:

@@ -32,6 +32,9 @@ FORCE_TICK_N = 10
 TEMP_TICK_C = 5
 LOWEST_TEMP_C = 20
 
+# A garbled cell can read as any number. An axis beyond this keeps its bounds but has null ticks.
+WIDEST_AXIS = 1_000_000
+
 
 def common_horizon(samples: DataFrame) -> DataFrame:
     """One row per run: the time at which its diagrams end, and the force on either side of it."""
@@ -71,7 +74,10 @@ def chart_axes(samples: DataFrame) -> DataFrame:
         runs = _with_horizon(rows, run).groupBy("run_id")
         return runs.agg(*[fold.aggregate().alias(name) for name, fold in _extremes().items()])
 
-    both = F.array(*[record(kind=kind, **_bounds(kind)) for kind in KINDS])
+    def axes(kind: str) -> Column:
+        return record(kind=kind, **{name: end.cast("long") for name, end in _bounds(kind).items()})
+
+    both = F.array(*map(axes, KINDS))
     return per_run(samples, extremes).where(_can_be_drawn()).select("run_id", F.inline(both))
 
 
@@ -94,7 +100,7 @@ def diagram_series(samples: DataFrame, kind: str) -> DataFrame:
     def entry(condition: Column, series: str, axis: str | None = None, **cells: Column) -> Column:
         fields = {"series": series, "row_no": row_no, "t_s": F.col("t_s"), "value": nothing}
         for end in ("low", "high"):
-            fields[f"axis_{end}"] = bounds[f"{axis}_{end}"].cast("double") if axis else nothing
+            fields[f"axis_{end}"] = bounds[f"{axis}_{end}"] if axis else nothing
         return F.when(condition, record(**fields | cells))
 
     def points(channel: str, axis: str | None) -> Column:
@@ -133,7 +139,7 @@ def diagram_axes(series: DataFrame) -> DataFrame:
         return F.max(where(F.col("series") == label, column))
 
     bounds = [
-        of_series(CHANNEL_SERIES[channel], f"axis_{end}").cast("long").alias(f"{axis}_{end}")
+        of_series(CHANNEL_SERIES[channel], f"axis_{end}").alias(f"{axis}_{end}")
         for axis, channel in (("force", "force_n"), ("temp", "temp1_c"))
         for end in ("low", "high")
     ]
@@ -221,7 +227,11 @@ def _bounds(kind: str) -> dict[str, Column]:
 
 
 def _ticks() -> dict[str, Column]:
+    def between(low: Column, high: Column, step: int) -> Column:
+        within_reason = F.greatest(F.abs(low), F.abs(high)) <= WIDEST_AXIS
+        return F.when(within_reason, steps(low.try_cast("long"), high.try_cast("long"), step))
+
     return {
-        "force": steps(F.col("force_low"), F.col("force_high"), FORCE_TICK_N),
-        "temperature": steps(F.col("temp_low"), F.col("temp_high"), TEMP_TICK_C),
+        "force": between(F.col("force_low"), F.col("force_high"), FORCE_TICK_N),
+        "temperature": between(F.col("temp_low"), F.col("temp_high"), TEMP_TICK_C),
     }

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boretrace.functions.channels import has, is_marker
+from boretrace.functions.channels import OVERHEAT_C, has, is_marker
 from boretrace.functions.numbers import record
 from boretrace.operators import groups
-from boretrace.operators.features import measure_values
+from boretrace.operators.features import MEASURES, measure_values, with_measures
 from boretrace.operators.groups import Groups, by_group
 from boretrace.operators.joins import with_summary
 from boretrace.operators.samples import (
@@ -22,8 +22,9 @@ from boretrace.sources.workspace import checkpoint
 
 LABELS = ("specimen", "drill_mode")
 
-# The median absolute deviation of a normal distribution, in standard deviations.
+# Of a normal distribution, in standard deviations: median absolute deviation and 97.5% point.
 MAD_PER_SIGMA = 0.6745
+NORMAL_975 = 1.959964
 
 _LEVELS = {"specimen_mode": LABELS, "specimen": ("specimen",), "mode": ("drill_mode",), "all": ()}
 
@@ -94,30 +95,31 @@ def specimen_heat_envelope(runs: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def specimen_contrasts(runs: DataFrame, samples: DataFrame) -> DataFrame:
-    """Welch's t test between the specimens, per drilling mode and measure.
+def contrasts(runs: DataFrame, samples: DataFrame, between: str, within: str) -> DataFrame:
+    """Welch's t test ``between`` the values of one label, per measure and value of another.
 
-    Only one summary row per specimen meets the others; runs are never paired.
+    Only one summary row per label meets the others; runs are never paired.
     """
-    values = measure_values(labelled(runs, *LABELS), samples)
+    values = measure_values(labelled(runs, between, within), samples)
     mean_variance = F.when(_varies("value"), F.var_samp("value") / F.count("*")).otherwise(0.0)
-    sides = values.groupBy("drill_mode", "measure", "specimen").agg(
+    sides = values.groupBy(within, "measure", between).agg(
         F.count("*").alias("n"), F.avg("value").alias("mean"), mean_variance.alias("u")
     )
     sides = checkpoint(sides.where(F.col("n") >= 2))
 
     def side(letter: str) -> DataFrame:
-        own = ("specimen", "n", "mean", "u")
+        own = (between, "n", "mean", "u")
         return sides.withColumnsRenamed({name: f"{name}_{letter}" for name in own})
 
+    a, b = F.col(f"{between}_a"), F.col(f"{between}_b")
     u_a, u_b, n_a, n_b = map(F.col, ("u_a", "u_b", "n_a", "n_b"))
     difference = F.col("mean_a") - F.col("mean_b")
-    pairs = side("a").join(side("b"), ["drill_mode", "measure"])
-    return pairs.where(F.col("specimen_a") < F.col("specimen_b")).select(
-        "drill_mode",
+    pairs = side("a").join(side("b"), [within, "measure"]).where(a < b)
+    return pairs.select(
+        within,
         "measure",
-        "specimen_a",
-        "specimen_b",
+        a,
+        b,
         n_a,
         n_b,
         difference.alias("mean_diff"),
@@ -126,6 +128,49 @@ def specimen_contrasts(runs: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def overheat_risk(runs: DataFrame, samples: DataFrame, hot_c: float = OVERHEAT_C) -> DataFrame:
+    """Per specimen, mode, drill and feed: the share of measured holes that reached ``hot_c``.
+
+    ``risk_low`` and ``risk_high`` are Wilson's 95% interval, which stays honest for settings that
+    were tried only a few times or never overheated.
+    """
+    holes, share = F.col("run_count"), F.col("overheated") / F.col("run_count")
+    prior = NORMAL_975**2 / holes
+    centre = (share + prior / 2) / (1 + prior)
+    margin = F.sqrt(prior * (share * (1 - share) + prior / 4)) / (1 + prior)
+    settings = _with_peaks(runs, samples).groupBy(*LABELS, "drill_mm", "set_feed_mm_s")
+    counted = settings.agg(
+        F.count("*").alias("run_count"),
+        F.count_if(F.col("max_temp_c") >= hot_c).alias("overheated"),
+    )
+    low, high = F.greatest(centre - margin, F.lit(0.0)), F.least(centre + margin, F.lit(1.0))
+    return counted.withColumns({"risk": share, "risk_low": low, "risk_high": high})
+
+
+def typical_runs(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per specimen and mode: the run to show on a comparison chart instead of a hand-picked one.
+
+    Of the runs that have all four measures, it is the one whose worst modified z-score is least,
+    ties going to the smallest id.
+    """
+    measured = with_measures(labelled(runs, *LABELS), samples).dropna(subset=list(MEASURES))
+    values = checkpoint(measured.unpivot(["run_id", *LABELS], list(MEASURES), "measure", "value"))
+    # Rounded, so that runs placed evenly about the median tie exactly.
+    worst = F.round(F.coalesce(F.max(F.abs("score")), F.lit(0.0)), 9)
+    best = F.min(F.struct("worst_score", "run_id"))
+    return (
+        robust_scores(values, [*LABELS, "measure"])
+        .groupBy("run_id", *LABELS)
+        .agg(worst.alias("worst_score"))
+        .groupBy(*LABELS)
+        .agg(
+            best["run_id"].alias("run_id"),
+            best["worst_score"].alias("worst_score"),
+            F.count("*").alias("candidates"),
+        )
+    )
+
+
 def feed_rate_effect(runs: DataFrame, samples: DataFrame) -> DataFrame:
     """The least-squares line of each measure on the programmed feed, per specimen and drill."""
     feed = "set_feed_mm_s"
@@ -145,12 +190,9 @@ def feed_rate_effect(runs: DataFrame, samples: DataFrame) -> DataFrame:
 
 def hottest_runs(runs: DataFrame, samples: DataFrame, places: int = 10) -> DataFrame:
     """The ``places`` runs with the highest specimen temperature per specimen and mode."""
-    by_run = without_nans(samples).groupBy("run_id")
-    peaks = by_run.agg(F.max("temp1_c").alias("max_temp_c"), F.max("force_n").alias("max_force_n"))
-    measured = runs.join(peaks.where(F.col("max_temp_c").isNotNull()), "run_id")
     # Spark cuts each partition to its own leaders before this shuffle, so no group is gathered.
     ranking = Window.partitionBy(*LABELS).orderBy(F.desc("max_temp_c"), "run_id")
-    ranked = measured.withColumn("place", F.row_number().over(ranking))
+    ranked = _with_peaks(runs, samples).withColumn("place", F.row_number().over(ranking))
     return ranked.where(F.col("place") <= places).select(
         "run_id", *LABELS, "place", "rig_id", "started_at", "max_temp_c", "max_force_n"
     )
@@ -183,6 +225,13 @@ def robust_scores(values: DataFrame, keys: list[str]) -> DataFrame:
     return by_group(values, keys, score).drop("distance")
 
 
+def _with_peaks(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The listed runs that have a specimen temperature, with its peak and the force's."""
+    by_run = without_nans(samples).groupBy("run_id")
+    peaks = by_run.agg(F.max("temp1_c").alias("max_temp_c"), F.max("force_n").alias("max_force_n"))
+    return runs.join(peaks.where(F.col("max_temp_c").isNotNull()), "run_id")
+
+
 def _varies(name: str) -> Column:
     """Aggregate. Rounding can give equal values a tiny variance, so compare the extremes."""
     return F.min(name) < F.max(name)

@@ -7,7 +7,6 @@ windows; the others are cut into ranges that are worked on in parallel and stitc
 from one summary row per range. Both ways give the same rows.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boretrace.operators import folds
 from boretrace.operators.folds import Fold
-from boretrace.operators.joins import join_groups, stack
+from boretrace.operators.joins import join_groups, shuffle_partitions, stack
 from boretrace.sources.workspace import stage
 
 TASK_ROWS_SETTING = "spark.boretrace.taskRows"
@@ -25,6 +24,7 @@ DEFAULT_TASK_ROWS = 1_000_000
 # The most keys of oversized groups that are collected and broadcast.
 MOST_LISTED_GROUPS = 10_000
 
+_PIECES_PER_PARTITION = 3
 _BLOCK_ROWS = 65_536
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
@@ -84,17 +84,15 @@ class Groups:
         return rows.groupBy(*self.keys).agg(found, *also).withColumns(named).drop("_quantiles")
 
 
-@dataclass(frozen=True)
 class SplitGroups(Groups):
-    """The same operations for oversized groups, which are spread over ``pieces`` ranges."""
-
-    pieces: int
+    """The same operations for oversized groups, which are spread over all shuffle partitions."""
 
     def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return rows.dropDuplicates([*self.keys, *order])
 
     def scan(self, rows: DataFrame, order: Sequence[str], **columns: Fold) -> DataFrame:
-        ranges = _with_operands(rows, columns).repartitionByRange(self.pieces, *self.keys, *order)
+        count = _PIECES_PER_PARTITION * shuffle_partitions(rows)
+        ranges = _with_operands(rows, columns).repartitionByRange(count, *self.keys, *order)
         # Range borders come from a sample. Writing the pieces pins them for both readers below.
         pieces = stage(ranges.withColumn("_piece", F.spark_partition_id()), "pieces")
         piece_keys = [*self.keys, "_piece"]
@@ -174,23 +172,16 @@ def by_group(
     tables that together have at least as many rows in every group.
     """
     spark, keys = rows.sparkSession, tuple(keys)
-    limit = task_rows(spark)
-    members = stack(table.select(*keys) for table in sized_by or [rows])
-    sizes = members.groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > limit).take(MOST_LISTED_GROUPS + 1)
-    if not oversized:
+    sizes = stack(table.select(*keys) for table in sized_by or [rows]).groupBy(*keys).count()
+    too_large = sizes.where(F.col("count") > task_rows(spark)).select(*keys)
+    oversized = too_large.limit(MOST_LISTED_GROUPS + 1).toArrow()
+    if oversized.num_rows == 0:
         return job(rows, Groups(keys))
-
-    def split(row_count: int) -> SplitGroups:
-        pieces = max(math.ceil(row_count / limit), spark.sparkContext.defaultParallelism)
-        return SplitGroups(keys, pieces)
-
-    if len(oversized) > MOST_LISTED_GROUPS:
-        return job(rows, split(members.count()))
-    listed = F.broadcast(spark.createDataFrame(oversized, sizes.schema).drop("count"))
+    if oversized.num_rows > MOST_LISTED_GROUPS:
+        return job(rows, SplitGroups(keys))
+    listed = F.broadcast(spark.createDataFrame(oversized, too_large.schema))
     small = job(join_groups(rows, listed, keys, "left_anti"), Groups(keys))
-    large_rows = sum(group["count"] for group in oversized)
-    large = job(join_groups(rows, listed, keys, "left_semi"), split(large_rows))
+    large = job(join_groups(rows, listed, keys, "left_semi"), SplitGroups(keys))
     return small.unionByName(large)
 
 

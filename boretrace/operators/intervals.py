@@ -33,10 +33,10 @@ def summarise_intervals(
     only a logarithm more.
     """
     own = [name for name in intervals.columns if name not in (*keys, "from_at", "to_at")]
-    ends = F.array(record(at=F.col("from_at"), turn=_OPENS), record(at=F.col("to_at"), turn=_CLOSES))
-    events = stack(
-        [intervals.select(*keys, *own, F.inline(ends)), points.withColumn("turn", F.lit(_POINT))]
-    )
+    opening = record(at=F.col("from_at"), turn=_OPENS)
+    closing = record(at=F.col("to_at"), turn=_CLOSES)
+    ends = intervals.select(*keys, *own, F.inline(F.array(opening, closing)))
+    events = stack([ends, points.withColumn("turn", F.lit(_POINT))])
     is_end = F.col("turn") != _POINT
 
     def cut(rows: DataFrame, group: Groups) -> DataFrame:

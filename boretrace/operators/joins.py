@@ -35,7 +35,7 @@ def fan_out(requests: DataFrame, details: DataFrame, key: str, per_shard: int =
     does not see. Such a key's requests are salted into shards of about ``per_shard``, and only
     its details are copied to each shard.
     """
-    needed = F.least(F.ceil(F.count("*") / per_shard), F.lit(_partitions(requests)))
+    needed = F.least(F.ceil(F.count("*") / per_shard), F.lit(shuffle_partitions(requests)))
     popular = requests.groupBy(key).agg(needed.alias("_shards")).where(F.col("_shards") > 1)
     shards = F.coalesce("_shards", F.lit(1))
 
@@ -54,7 +54,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left alone, Spark would merge such partitions because it judges them by their bytes.
     """
-    return rows.repartition(_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -62,5 +62,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def _partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boretrace.functions.channels import OVERHEAT_C, has, where, without_nan
 from boretrace.functions.counting import count_once, word_of
 from boretrace.functions.numbers import record
+from boretrace.functions.times import minute_of
 from boretrace.functions.wire import axial_counts, switches_on
 from boretrace.operators import folds
 from boretrace.operators.feeds import LAUNCH, tare_force
@@ -16,18 +17,15 @@ from boretrace.operators.intervals import summarise_intervals
 from boretrace.operators.joins import stack
 
 RATE_WINDOW_S = 10
-
-
-def rate_window() -> Column:
-    """The start of the ten-second window in which a message arrived."""
-    return F.window("arrived_at", f"{RATE_WINDOW_S} seconds")["start"]
+LONGEST_GAP = timedelta(milliseconds=100)
 
 
 def rig_rates(force_readings: DataFrame, temp_readings: DataFrame) -> DataFrame:
     """Per rig and ten-second window: the rate of good readings and the number of faulty ones."""
 
     def judged(readings: DataFrame, is_force: bool, good: Column) -> DataFrame:
-        verdict = {"window_start": rate_window(), "is_force": F.lit(is_force), "good": good}
+        window = F.window("arrived_at", f"{RATE_WINDOW_S} seconds")["start"]
+        verdict = {"window_start": window, "is_force": F.lit(is_force), "good": good}
         return readings.withColumns(verdict).select("launch_id", "seq", "rig_id", *verdict)
 
     readings = stack(
@@ -79,25 +77,43 @@ def overheat_alerts(
     return by_group(temp_readings, LAUNCH, alerts)
 
 
-def sensor_uptime(
-    force_readings: DataFrame, longest_gap: timedelta = timedelta(milliseconds=100)
-) -> DataFrame:
-    """One row per stretch of usable force readings without a gap longer than ``longest_gap``."""
+def uptime_by_minute(force_readings: DataFrame, longest_gap: timedelta = LONGEST_GAP) -> DataFrame:
+    """Per launch and ``minute``: the stretches of usable readings that no longer gap breaks."""
 
     def stretches(rows: DataFrame, launch: Groups) -> DataFrame:
         usable = launch.distinct(rows.where(axial_counts(F.col("axes")).isNotNull()), ["seq"])
-        arrivals = usable.select("launch_id", "seq", "arrived_at")
-        paired = launch.scan(arrivals, ["seq"], before=folds.previous("arrived_at"))
-        gap = F.col("arrived_at") - F.col("before")
-        starts = gap.isNull() | (gap > F.lit(longest_gap))
-        cut = launch.scan(paired, ["seq"], first_at=folds.latest(where(starts, "arrived_at")))
-        return cut.groupBy("launch_id", "first_at").agg(
-            F.max("arrived_at").alias("last_at"), F.count("*").alias("readings")
+        singles = usable.select(
+            "launch_id",
+            "seq",
+            minute_of(F.col("arrived_at")).alias("minute"),
+            F.col("arrived_at").alias("first_at"),
+            F.col("arrived_at").alias("last_at"),
+            F.lit(1).alias("readings"),
         )
+        return _join_stretches(singles, launch.within("minute"), "seq", longest_gap)
 
     return by_group(force_readings, LAUNCH, stretches)
 
 
+def sensor_uptime(pieces: DataFrame, longest_gap: timedelta = LONGEST_GAP) -> DataFrame:
+    """One row per unbroken stretch of a launch, joined from the pieces of ``uptime_by_minute``."""
+    return by_group(
+        pieces, LAUNCH, lambda rows, launch: _join_stretches(rows, launch, "first_at", longest_gap)
+    )
+
+
+def _join_stretches(
+    rows: DataFrame, group: Groups, order: str, longest_gap: timedelta
+) -> DataFrame:
+    paired = group.scan(rows, [order], before=folds.previous("last_at"))
+    gap = F.col("first_at") - F.col("before")
+    starts = gap.isNull() | (gap > F.lit(longest_gap))
+    joined = group.scan(paired, [order], start=folds.latest(where(starts, "first_at")))
+    return joined.groupBy(*group.keys, F.col("start").alias("first_at")).agg(
+        F.max("last_at").alias("last_at"), F.sum("readings").alias("readings")
+    )
+
+
 def force_during_reads(force_readings: DataFrame, temp_readings: DataFrame) -> DataFrame:
     """Each temperature reading with count, mean and peak of the forces during its slow read."""
     forces = tare_force(force_readings).select(
@@ -123,30 +139,20 @@ def force_during_reads(force_readings: DataFrame, temp_readings: DataFrame) -> D
     )
 
 
-def half_second_loads(rigs: DataFrame, force_readings: DataFrame) -> DataFrame:
-    """Per launch, rig and half second: its forces, those over the rig's limit, and their peak."""
-    forces = tare_force(force_readings).join(rigs, "rig_id", "left")
-    half_second = F.window("arrived_at", "500 milliseconds")["start"].alias("half_second")
-    return forces.groupBy("launch_id", "rig_id", half_second).agg(
-        F.count_if(F.col("force_n") > F.col("force_limit_n")).alias("over_count"),
-        F.count("*").alias("force_count"),
-        F.max("force_n").alias("max_force_n"),
-    )
-
-
 def sliding_seconds(rows: DataFrame, time: str) -> DataFrame:
     """Each row twice, with the ``window_start`` of the two sliding seconds that hold its time."""
     return rows.withColumn("window_start", F.window(time, "1 second", "500 milliseconds")["start"])
 
 
-def overloaded_seconds(loads: DataFrame, least_over: int = 5) -> DataFrame:
-    """Sum ``half_second_loads`` in their ``sliding_seconds``; keep those with enough overload."""
-    windows = loads.groupBy("rig_id", "window_start").agg(
-        F.sum("over_count").alias("over_count"),
-        F.sum("force_count").alias("force_count"),
-        F.max("max_force_n").alias("max_force_n"),
-    )
-    return windows.where(F.col("over_count") >= least_over)
+def overload_windows(rigs: DataFrame, force_readings: DataFrame, least_over: int = 5) -> DataFrame:
+    """Per rig: the sliding seconds in which at least ``least_over`` forces exceed its limit."""
+    forces = tare_force(force_readings).join(rigs, "rig_id")
+    seconds = sliding_seconds(forces, "arrived_at").groupBy("rig_id", "window_start")
+    return seconds.agg(
+        F.count_if(F.col("force_n") > F.col("force_limit_n")).alias("over_count"),
+        F.count("*").alias("force_count"),
+        F.max("force_n").alias("max_force_n"),
+    ).where(F.col("over_count") >= least_over)
 
 
 def latest_readings(messages: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from boretrace.operators.samples import (
 from boretrace.sources.workspace import checkpoint
 
 _SECONDS_PER_DAY = 86_400
+# The mean of equal baselines can be off by this much, which must not raise an alarm.
+_ROUNDING_N = 1e-12
 
 
 def rig_noise_floor(samples: DataFrame, settle_s: float = 3.0) -> DataFrame:
@@ -82,7 +84,8 @@ def rig_baseline_chart(
 
     baselines = per_run(samples, baseline, keep=has("force_n"))
     points = checkpoint(of_runs(baselines, runs, "rig_id", "started_at"))
-    outside = F.abs(F.col("baseline_n") - F.col("centre_n")) > sigmas * F.col("spread_n")
+    allowed = sigmas * F.col("spread_n") + _ROUNDING_N
+    outside = F.abs(F.col("baseline_n") - F.col("centre_n")) > allowed
     return by_group(points, ["rig_id"], chart).select(
         "run_id",
         "rig_id",

@@ -42,29 +42,52 @@ def signal_effects(signals: DataFrame, tail: timedelta = TAIL) -> DataFrame:
     return effects.select("launch_id", "seq", "is_on", "effect_at", held, "outcome")
 
 
-def control_sessions(signals: DataFrame, tail: timedelta = TAIL) -> DataFrame:
-    """One row per session: a series of ONs and the OFF after it. An open session has no end."""
+def session_signals(signals: DataFrame, tail: timedelta = TAIL) -> DataFrame:
+    """The ONs and OFFs that make up sessions, which is all but the idle OFFs.
+
+    Each has ``seq``, ``is_on`` and ``effect_at``, and its session's number, start and end.
+    """
+    opens, stops = F.col("outcome") == "open", F.col("outcome") == "stop"
+    tail_end = F.when(stops, F.col("effect_at") + F.lit(tail))
+
+    def number(rows: DataFrame, launch: Groups) -> DataFrame:
+        return launch.scan(
+            _effects(rows, launch, tail).where(F.col("outcome") != "idle_stop"),
+            ["seq"],
+            session_no=folds.running_count(opens),
+            start_at=folds.latest(where(opens, "effect_at")),
+            next_end=folds.following(tail_end),
+        )
+
+    end_at = F.coalesce(tail_end, "next_end").alias("end_at")
+    numbered = by_group(signals, LAUNCH, number)
+    return numbered.select(*SESSION, "seq", "is_on", "effect_at", "start_at", end_at)
+
+
+def sessions_of(signals: DataFrame) -> DataFrame:
+    """One row per session of ``session_signals``. An open session has no OFF and no end."""
     is_on = F.col("is_on")
-    sessions = _session_signals(signals, tail).groupBy(*SESSION)
-    return sessions.agg(
+    return signals.groupBy(*SESSION).agg(
         F.count_if(is_on).alias("on_count"),
-        F.min("effect_at").alias("start_at"),
+        F.min("start_at").alias("start_at"),
         F.max(where(is_on, "effect_at")).alias("last_on_at"),
         F.max(where(~is_on, "effect_at")).alias("off_at"),
-    ).withColumn("end_at", F.col("off_at") + F.lit(tail))
+        F.max("end_at").alias("end_at"),
+    )
 
 
-def session_gate_counts(
-    signals: DataFrame, feeds: Mapping[str, DataFrame], tail: timedelta = TAIL
-) -> DataFrame:
-    """Per rig and named feed: the messages inside a session, in its tail, and outside."""
-    switches = _session_signals(signals, tail).select(
-        "launch_id", "seq", F.col("effect_at").alias("arrived_at"), "is_on"
+def session_gate_counts(signals: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per rig and named feed: the messages inside a session, in its tail, and outside.
+
+    ``signals`` are those of ``session_signals``.
+    """
+    switches = signals.select(
+        "launch_id", "seq", F.col("effect_at").alias("arrived_at"), "is_on", "end_at"
     )
-    switch = F.when(F.col("feed").isNull(), F.struct("is_on", "arrived_at"))
+    switch = F.when(F.col("feed").isNull(), F.struct("is_on", "end_at"))
     place = (
         F.when(F.col("switch.is_on"), "active")
-        .when(F.col("arrived_at") < F.col("switch.arrived_at") + F.lit(tail), "tail")
+        .when(F.col("arrived_at") < F.col("switch.end_at"), "tail")
         .otherwise("idle")
     )
 
@@ -74,8 +97,7 @@ def session_gate_counts(
         gated = launch.scan(launch.distinct(rows, order), order, switch=folds.latest(switch))
         return gated.where(F.col("feed").isNotNull()).select("rig_id", "feed", place.alias("place"))
 
-    messages = messages_of(feeds)
-    placed = by_group(stack([messages, switches]), LAUNCH, locate, sized_by=[messages, signals])
+    placed = by_group(stack([messages_of(feeds), switches]), LAUNCH, locate)
     counts = [
         F.count_if(F.col("place") == name).alias(f"{name}_rows")
         for name in ("active", "tail", "idle")
@@ -85,13 +107,12 @@ def session_gate_counts(
 
 def session_logs(
     launches: DataFrame,
-    control_signals: DataFrame,
+    signals: DataFrame,
     force_readings: DataFrame,
     temp_readings: DataFrame | None = None,
     feed_packets: DataFrame | None = None,
-    tail: timedelta = TAIL,
 ) -> DataFrame:
-    """The rows that the loggers write, for every session of a listed launch that has a zero.
+    """The rows that the loggers write, for the ``session_signals`` of listed launches with a zero.
 
     A session logs each force that arrives in it, each temperature read that lies within it, and a
     marker at its OFF. Rows are numbered by arrival, but a temperature is timed from when it was
@@ -104,26 +125,26 @@ def session_logs(
     ``layout``.
     """
     messages = _message_events(force_readings, temp_readings, feed_packets)
-    events = stack([messages, _signal_events(control_signals, tail)])
 
     def write_up(rows: DataFrame, launch: Groups) -> DataFrame:
-        timeline = _with_logger_state(launch.distinct(rows, _CLOCK_ORDER), launch)
+        listed = rows.join(launches, "launch_id", "left_semi")
+        timeline = _with_logger_state(launch.distinct(listed, _CLOCK_ORDER), launch)
         logged = _logged_rows(timeline.join(_loggers(launches), "launch_id"))
         in_arrival_order = ["arrived_at", "kind", "seq"]
         return launch.within("session_no").scan(logged, in_arrival_order, row_no=folds.position())
 
-    return by_group(events, LAUNCH, write_up, sized_by=[messages, control_signals]).select(
+    return by_group(stack([messages, _signal_events(signals)]), LAUNCH, write_up).select(
         *SESSION, "row_no", "seq", "rig_id", "start_at", "layout", *CELLS
     )
 
 
 def logged_sessions(
-    launches: DataFrame, signals: DataFrame, force_readings: DataFrame, tail: timedelta = TAIL
+    launches: DataFrame, sessions: DataFrame, force_readings: DataFrame
 ) -> DataFrame:
     """The sessions that get a run file, even an empty one, with their ``rig_id`` and ``layout``."""
     zeroed = launch_zeros(force_readings).where(F.col("zero_counts").isNotNull())
     started = _loggers(launches).join(zeroed, "launch_id", "left_semi")
-    return control_sessions(signals, tail).join(started, "launch_id")
+    return sessions.join(started, "launch_id")
 
 
 def session_features(sessions: DataFrame, logs: DataFrame) -> DataFrame:
@@ -196,14 +217,14 @@ def _event(rows: DataFrame, kind: int | Column, clock: str, **fields: Column) ->
     return rows.select("*", event).select("launch_id", "seq", "arrived_at", "event.*")
 
 
-def _signal_events(signals: DataFrame, tail: timedelta) -> DataFrame:
+def _signal_events(signals: DataFrame) -> DataFrame:
     return _event(
-        _session_signals(signals, tail).withColumn("arrived_at", F.col("effect_at")),
+        signals.withColumn("arrived_at", F.col("effect_at")),
         F.when(F.col("is_on"), _ON).otherwise(_OFF),
         "effect_at",
         session_no=F.col("session_no"),
         start_at=F.col("start_at"),
-        end_at=F.col("next_off_at") + F.lit(tail),
+        end_at=F.col("end_at"),
     )
 
 

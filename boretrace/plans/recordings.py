@@ -50,12 +50,12 @@ def control_signal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form logging sessions from the start and stop signals, with the 11-second tail."""
-    return sessions.control_sessions(read_table(spark, data_dir, "control_signals"))
+    return sessions.sessions_of(_session_signals(spark, data_dir))
 
 
 def session_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per rig and feed the readings in a session, in its tail and outside."""
-    signals = read_table(spark, data_dir, "control_signals")
+    signals = _session_signals(spark, data_dir)
     return sessions.session_gate_counts(signals, _by_name(spark, data_dir, *_READINGS))
 
 
@@ -68,17 +68,21 @@ def backfill_session_logs(
     a zero go to the table ``refused_launches``.
     """
     launches = read_table(spark, data_dir, "logger_launches")
-    recorded = _by_name(spark, data_dir, *_READINGS, "control_signals")
+    recorded = _by_name(spark, data_dir, *_READINGS)
     output = output_folder(spark, output_dir, "backfill")
     save(feeds.refused_launches(launches, recorded["force_readings"]), f"{output}/refused_launches")
 
     start_date = F.col("start_at").cast("date").alias("start_date")
-    logs = sessions.session_logs(launches, **recorded).select(
+    logs = sessions.session_logs(launches, _session_signals(spark, data_dir), **recorded).select(
         *sessions.SESSION, "row_no", "rig_id", start_date, "layout", *CELLS
     )
     table = Table(spark, f"{output}/session_logs")
     return table.upsert(logs, ["launch_id"], replacing=launches, partition_by=["start_date"]).read()
 
 
+def _session_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_signals(read_table(spark, data_dir, "control_signals"))
+
+
 def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}

@@ -3,7 +3,8 @@
 WITH decoded AS (
     SELECT *,
            (content::VARCHAR).replace('%', '%25')
-               .regexp_replace('\\x([0-7])', '%\1', 'g').regexp_replace('\\x([89AB])', '%C2%\1', 'g')
+               .regexp_replace('\\x([0-7])', '%\1', 'g')
+               .regexp_replace('\\x([89AB])', '%C2%\1', 'g')
                .replace('\xC', '%C3%8').replace('\xD', '%C3%9')
                .replace('\xE', '%C3%A').replace('\xF', '%C3%B').url_decode() AS text
     FROM run_files

@@ -8,7 +8,7 @@ WITH baselines AS (
 SELECT run_id, rig_id, baseline_n, (count(*) OVER history)::INT AS history_runs,
        if(history_runs >= 5, avg(baseline_n) OVER history, NULL) AS centre_n,
        if(history_runs >= 5, stddev_samp(baseline_n) OVER history, NULL) AS spread_n,
-       coalesce(abs(baseline_n - centre_n) > 3 * spread_n, false) AS alarm
+       coalesce(abs(baseline_n - centre_n) > 3 * spread_n + 1e-12, false) AS alarm
 FROM baselines JOIN runs USING (run_id)
 WINDOW history AS (
     PARTITION BY rig_id ORDER BY started_at, run_id ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING

@@ -3,7 +3,8 @@
 WITH steps AS (
     SELECT run_id, temp1_c AS c, coalesce(lead(t_s) OVER run - t_s, 0) AS dt,
            row_number() OVER run
-               - row_number() OVER (PARTITION BY run_id, temp1_c >= 47 ORDER BY t_s, row_no) AS island
+               - row_number() OVER (PARTITION BY run_id, temp1_c >= 47 ORDER BY t_s, row_no)
+               AS island
     FROM clean_samples WHERE temp1_c IS NOT NULL
     WINDOW run AS (PARTITION BY run_id ORDER BY t_s, row_no)
 )

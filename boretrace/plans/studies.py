@@ -28,7 +28,24 @@ def specimen_heat_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specimen_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, mode by mode, whether the substitute materials drill like the natural specimen."""
-    return cohorts.specimen_contrasts(*read_tables(spark, data_dir, "runs", "run_samples"))
+    runs, samples = read_tables(spark, data_dir, "runs", "run_samples")
+    return cohorts.contrasts(runs, samples, between="specimen", within="drill_mode")
+
+
+def mode_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test, specimen by specimen, which drilling mode is cooler, gentler or faster than another."""
+    runs, samples = read_tables(spark, data_dir, "runs", "run_samples")
+    return cohorts.contrasts(runs, samples, between="drill_mode", within="specimen")
+
+
+def overheat_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how likely each choice of mode, drill and feed is to heat a specimen to 47 °C."""
+    return cohorts.overheat_risk(*read_tables(spark, data_dir, "runs", "run_samples"))
+
+
+def typical_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the most ordinary run of each specimen and mode, to stand for them on charts."""
+    return cohorts.typical_runs(*read_tables(spark, data_dir, "runs", "run_samples"))
 
 
 def feed_rate_effect(spark: SparkSession, data_dir: str) -> DataFrame:

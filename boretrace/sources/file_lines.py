@@ -1,7 +1,5 @@
 """The numbered lines of run files on disk, however large a file is."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +20,11 @@ def file_lines(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Da
     """
     small = F.col("length") <= whole_file_bytes
     lines = split_lines(files.where(small).withColumnRenamed("path", "run_id"))
-    sizes = dict(files.where(~small).select("path", "length").collect())
-    if not sizes:
-        return lines
-    pieces = math.ceil(sum(sizes.values()) / whole_file_bytes)
-    return lines.unionByName(_lines_of_split_files(files.sparkSession, list(sizes), pieces))
+    large = [row.path for row in files.where(~small).select("path").collect()]
+    return lines.unionByName(_lines_of_split_files(files.sparkSession, large)) if large else lines
 
 
-def _lines_of_split_files(spark: SparkSession, files: list[str], pieces: int) -> DataFrame:
+def _lines_of_split_files(spark: SparkSession, files: list[str]) -> DataFrame:
     """The rows of ``split_lines``. A line's place is its split's offset, then the scan order."""
     raw = spark.read.text([paths.literal(file) for file in files], lineSep="\n")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -40,7 +35,7 @@ def _lines_of_split_files(spark: SparkSession, files: list[str], pieces: int) ->
         F.monotonically_increasing_id().alias("scan_order"),
         line.alias("line"),
     )
-    numbered = SplitGroups(("run_id",), pieces).scan(
+    numbered = SplitGroups(("run_id",)).scan(
         scanned.where(F.col("line") != ""),
         ["file_block_start", "scan_order"],
         place=folds.position(),

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boretrace.functions.channels import CELLS
+from boretrace.functions.channels import CELLS, where
 from boretrace.functions.numbers import record
 from boretrace.sources.layouts import (
     ENCODING,
@@ -37,16 +37,16 @@ def header_in(content: Column) -> Column:
     return F.get(lines_in(content), 0)
 
 
-def split_lines(files: DataFrame, *carry: str) -> DataFrame:
-    """One row per line of each ``content``: ``run_id``, ``carry``, ``layout``, ``row_no``, ``line``.
+def split_lines(files: DataFrame) -> DataFrame:
+    """One row per line of each ``content``: ``run_id``, ``layout``, ``row_no`` and ``line``.
 
     The header is row 0. A file with an unknown header gives only that row, without layout.
     """
     lines = F.col("lines")
-    cut = files.select("run_id", *carry, lines_in(F.col("content")).alias("lines"))
+    cut = files.select("run_id", lines_in(F.col("content")).alias("lines"))
     typed = cut.withColumn("layout", layout_of(F.get(lines, 0)))
     wanted = F.when(F.col("layout").isNotNull(), lines).otherwise(F.slice(lines, 1, 1))
-    return typed.select("run_id", *carry, "layout", F.posexplode(wanted).alias("row_no", "line"))
+    return typed.select("run_id", "layout", F.posexplode(wanted).alias("row_no", "line"))
 
 
 def parse_lines(lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS) -> DataFrame:
@@ -129,7 +129,7 @@ class RunFiles:
         return rejected.select("run_id", "row_no", "reason", "cell_no", "line")
 
     def inventory(self) -> DataFrame:
-        """The catalog with each file's ``status`` and, if it is readable, layout and line counts."""
+        """The catalog with each file's ``status`` and, if readable, its layout and line counts."""
         contents = self.lines.groupBy("run_id", "layout").agg(
             F.count("*").alias("line_count"),
             F.count_if(is_good_line()).alias("good_lines"),
@@ -142,7 +142,7 @@ class RunFiles:
             .when(F.col("line_count") == 1, "header_only")
             .otherwise("ok")
         )
-        counts = [F.when(is_readable(), F.col(name)).alias(name) for name in contents.columns[-2:]]
+        counts = [where(is_readable(), name).alias(name) for name in ("good_lines", "bad_lines")]
         return self.catalog.join(contents, "run_id", "left").select(
             *self.catalog.columns, status.alias("status"), "layout", *counts
         )

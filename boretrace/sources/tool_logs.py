@@ -18,7 +18,7 @@ _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "co
 
 # What XML allows around the root element: space, comments and processing instructions.
 _MISC = r"(?:[ \t\r\n]++|(?><!--.*?-->)|(?><\?.*?\?>))*+"
-_PROLOG = rf"(?s)\A﻿?(?:<\?xml\s[^>]*\?>)?({_MISC})(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)?"
+_PROLOG = rf"(?s)\A\uFEFF?(?:<\?xml\s[^>]*\?>)?({_MISC})(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)?"
 _ROOT = r"<LogFile(?:[\s>].*</LogFile\s*>|(?:\s(?:[^<>\"']|\"[^\"]*\"|'[^']*')*?)?/>)"
 _ONLY_THE_ROOT = rf"(?s)\A{_MISC}{_ROOT}{_MISC}\z"
 

@@ -1,23 +1,17 @@
-"""How the streaming jobs run, and how they stay exact when messages come days late.
+"""What all streaming jobs share: their folders, their input and their pace."""
 
-A watermark would drop late messages, and one late message can change a whole launch: its first
-force reading is the zero, and an early OFF moves every session after it. So each micro-batch is
-added to a journal, the scopes that it touches are computed again from all their messages, and
-their rows replace those in the result table. Only batches that hold a touched scope are read.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from boretrace.operators.joins import stack
 from boretrace.sources import paths
 from boretrace.sources.store import Table
-from boretrace.sources.tables import SCHEMAS, read_table, stream_table
+from boretrace.sources.tables import read_table, stream_table
 from boretrace.sources.workspace import output_folder
+from boretrace.streaming.journal import Journal
 
 
 @dataclass(frozen=True)
@@ -34,23 +28,6 @@ class StreamSettings:
     interval: str | None = None
 
 
-@dataclass(frozen=True)
-class Refresh:
-    """One micro-batch: the scopes that it ``touched`` and, by feed, all their messages so far."""
-
-    batch_id: int
-    touched: DataFrame
-    feeds: Mapping[str, DataFrame]
-
-    def of_touched(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that belong to a touched scope."""
-        return rows.join(self.touched, self.touched.columns, "left_semi")
-
-    def store(self, table: Table, rows: DataFrame) -> Table:
-        """Make ``rows`` all that ``table`` holds for the touched scopes."""
-        return table.upsert(rows, self.touched.columns, replacing=self.touched)
-
-
 class StreamJob:
     """One streaming job over the tables in ``data_dir``."""
 
@@ -87,60 +64,10 @@ class StreamJob:
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(each_batch)
         writer.start(checkpointLocation=f"{self.state}/progress").awaitTermination()
 
-    def refresh(
-        self,
-        feeds: Sequence[str],
-        update: Callable[[Refresh], object],
-        scope: Mapping[str, Column] | None = None,
-    ) -> None:
-        """Call ``update`` for each micro-batch of the feeds. The default scope is the launch."""
-        scope = dict(scope or {"launch_id": F.col("launch_id")})
+    def follow(self, feeds: Sequence[str], update: Callable[[Journal], None]) -> None:
+        """Journal the feeds, and call ``update`` after each micro-batch."""
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
-            touched, history = self._journal(batch.withColumns(scope), batch_id, list(scope))
-            messages = {
-                name: history.where(F.col("feed") == name).to(StructType.fromDDL(SCHEMAS[name]))
-                for name in feeds
-            }
-            update(Refresh(batch_id, touched, messages))
+            update(Journal(self.spark, f"{self.state}/journal", batch, batch_id))
 
         self.run(self.stream(*feeds), each_batch)
-
-    def maintain(
-        self,
-        name: str,
-        compute: Callable[..., DataFrame],
-        feeds: Sequence[str],
-        scope: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """Keep the table ``name`` equal to ``compute(**feeds)``, and return its final rows."""
-        table = self.table(name)
-        self.refresh(feeds, lambda batch: batch.store(table, compute(**batch.feeds)), scope)
-        return table.read()
-
-    def _journal(
-        self, batch: DataFrame, batch_id: int, scope: list[str]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Record the batch. Returns its scopes and all their messages.
-
-        A batch that is replayed is appended twice, which is harmless: repeats count once.
-        """
-        messages, index = f"{self.state}/messages", f"{self.state}/scopes"
-
-        def read(root: str, schema: StructType, batch_ids: list[int]) -> DataFrame:
-            folders = [paths.literal(f"{root}/batch={number}") for number in batch_ids]
-            return self.spark.read.schema(schema).parquet(*folders)
-
-        batch.write.parquet(f"{messages}/batch={batch_id}", mode="append")
-        history = read(messages, batch.schema, [batch_id])
-        scopes = history.select(*scope).distinct()
-        scopes.write.parquet(f"{index}/batch={batch_id}", mode="append")
-        touched = read(index, scopes.schema, [batch_id])
-        if batch_id > 0:
-            known = self.spark.read.schema(scopes.schema).parquet(paths.literal(index))
-            related = known.where(F.col("batch") < batch_id).join(touched, scope, "left_semi")
-            earlier = [row.batch for row in related.select("batch").distinct().collect()]
-            if earlier:
-                older = read(messages, batch.schema, earlier).join(touched, scope, "left_semi")
-                history = history.unionByName(older)
-        return touched, history

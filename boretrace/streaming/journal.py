@@ -1,0 +1,134 @@
+"""How the streams stay exact when messages come days late.
+
+A watermark would drop late messages, yet one of them can change a lot: a launch's first force
+reading is its zero, and an early OFF moves every session after it. So each micro-batch is added
+to a journal. A job then asks from which time on the batch can have changed anything, computes
+that stretch again from the journal, and replaces it in its result table.
+
+Messages that come in order cost only the window or session that is still open, however long the
+launch has been running. An index of what each batch holds keeps the other batches unread.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from boretrace.functions.times import minute_of
+from boretrace.sources import paths
+from boretrace.sources.store import Table
+from boretrace.sources.tables import SCHEMAS
+
+_COMPACT_INDEX_EVERY = 32
+
+
+def beginning() -> Column:
+    """A time before all messages."""
+    return F.lit("0001-01-01").cast("timestamp_ntz")
+
+
+def in_minutes(rows: DataFrame, time: str, minutes: DataFrame) -> DataFrame:
+    """The rows whose rig and named time fall into one of the ``minutes``."""
+    placed = rows.withColumn("minute", minute_of(F.col(time)))
+    return placed.join(minutes, ["rig_id", "minute"], "left_semi").select(*rows.columns)
+
+
+class Journal:
+    """The messages of a stream up to and including one micro-batch, which is recorded at once.
+
+    A batch that is replayed after a stop is appended twice. That is harmless: repeats count once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, batch: DataFrame, batch_id: int):
+        self.batch_id = batch_id
+        self._spark, self._folder, self._schema = spark, folder, batch.schema
+        batch.write.parquet(self._batch_folder(batch_id), mode="append")
+
+        first_axes = F.min_by("axes", "seq") if "axes" in batch.columns else F.lit(None)
+        by_source = self._read([batch_id]).groupBy("launch_id", "rig_id", "feed")
+        entries = by_source.agg(
+            F.min("seq").alias("first_seq"),
+            F.min("arrived_at").alias("first_at"),
+            F.max("arrived_at").alias("last_at"),
+            first_axes.cast("array<long>").alias("first_axes"),
+        )
+        index = Table(spark, f"{folder}/index")
+        index.upsert(entries.withColumn("batch", F.lit(batch_id).cast("long")), ["batch"])
+        self._entries = index.last_written()
+        if (batch_id + 1) % _COMPACT_INDEX_EVERY == 0:
+            index.compact()
+        self._index = index.read()
+
+    def new(self, feed: str) -> DataFrame:
+        """The feed's messages in this batch."""
+        return _of_feed(self._read([self.batch_id]), feed)
+
+    def touched_launches(self) -> DataFrame:
+        """The launches in this batch, with their earliest time, ``since``, and ``first_seq``."""
+        return self._entries.groupBy("launch_id").agg(
+            F.min("first_at").alias("since"), F.min("first_seq").alias("first_seq")
+        )
+
+    def since(self, feed: str, starts: DataFrame) -> DataFrame:
+        """For each launch in ``starts``: at least the feed's messages from its ``since`` on."""
+        if self.batch_id == 0:
+            return self.new(feed)
+        starts = starts.select("launch_id", "since")
+        entries = self._index.join(starts, "launch_id").where("last_at >= since")
+        messages = self._held_by(entries, feed).join(starts, "launch_id")
+        return messages.where("arrived_at >= since").drop("since")
+
+    def history(self, feed: str) -> DataFrame:
+        """All of the feed's messages for the touched launches."""
+        return self.since(feed, self.touched_launches().withColumn("since", beginning()))
+
+    def first_readings(self, launches: DataFrame) -> DataFrame:
+        """The first force reading so far of each given launch, straight from the index."""
+        forces = self._index.where(F.col("feed") == "force_readings")
+        entries = forces.join(launches, "launch_id", "left_semi")
+        first = F.min(F.struct("first_seq", "rig_id", "first_at", "first_axes")).alias("first")
+        readings = entries.groupBy("launch_id").agg(first).select("launch_id", "first.*")
+        return readings.toDF("launch_id", "seq", "rig_id", "arrived_at", "axes")
+
+    def with_zeros(self, readings: DataFrame, launches: DataFrame) -> DataFrame:
+        """Force readings, plus the first readings of ``launches`` that they are tared against."""
+        if self.batch_id == 0:
+            return readings
+        return readings.unionByName(self.first_readings(launches.select("launch_id").distinct()))
+
+    def touched_minutes(self, lead: timedelta = timedelta()) -> DataFrame:
+        """Each ``rig_id`` and ``minute`` from ``lead`` before a launch's news to its end."""
+        spans = self._index.groupBy("launch_id", "rig_id").agg(F.max("last_at").alias("last_at"))
+        affected = spans.join(self.touched_launches(), "launch_id").where("last_at >= since")
+        minute = _each_minute(F.col("since") - F.lit(lead), F.col("last_at"))
+        return affected.select("rig_id", minute).distinct()
+
+    def during(self, feed: str, minutes: DataFrame) -> DataFrame:
+        """At least the feed's messages of the given pairs of ``rig_id`` and ``minute``."""
+        if self.batch_id == 0:
+            return self.new(feed)
+        covered = self._index.select("*", _each_minute(F.col("first_at"), F.col("last_at")))
+        entries = covered.join(minutes, ["rig_id", "minute"], "left_semi")
+        return in_minutes(self._held_by(entries, feed), "arrived_at", minutes)
+
+    def _held_by(self, entries: DataFrame, feed: str) -> DataFrame:
+        """The feed's messages in the batches that the index entries point to."""
+        holding = entries.where(F.col("feed") == feed).select("batch").distinct().collect()
+        return _of_feed(self._read([row.batch for row in holding] or [self.batch_id]), feed)
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self._folder}/messages/batch={batch_id}"
+
+    def _read(self, batch_ids: list[int]) -> DataFrame:
+        folders = [paths.literal(self._batch_folder(batch_id)) for batch_id in batch_ids]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+
+def _each_minute(start: Column, end: Column) -> Column:
+    step = F.lit(timedelta(minutes=1))
+    return F.explode(F.sequence(minute_of(start), end, step)).alias("minute")
+
+
+def _of_feed(messages: DataFrame, feed: str) -> DataFrame:
+    return messages.where(F.col("feed") == feed).select(*StructType.fromDDL(SCHEMAS[feed]).names)

@@ -1,5 +1,8 @@
 """The two loggers as streams: live feeds in, run files and session tables out."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +15,19 @@ from boretrace.operators.sessions import (
     logged_sessions,
     session_features,
     session_logs,
+    session_signals,
+    sessions_of,
 )
 from boretrace.sources import paths
 from boretrace.sources.csv_export import write_run_files
 from boretrace.sources.file_io import rename_files
 from boretrace.sources.layouts import LAYOUTS
+from boretrace.sources.store import Table
 from boretrace.sources.workspace import stage
-from boretrace.streaming.job import Refresh, StreamJob, StreamSettings
+from boretrace.streaming.job import StreamJob, StreamSettings
+from boretrace.streaming.journal import Journal, beginning
 
-_ECHO_FEEDS = ("control_signals", "force_readings")
-_SENSOR_FEEDS = (*_ECHO_FEEDS, "temp_readings")
+_BASIC_FEEDS = ("control_signals", "force_readings")
 
 
 def acquire_constant_feed(
@@ -29,7 +35,7 @@ def acquire_constant_feed(
 ) -> DataFrame:
     """Turn the live force, temperature and control feeds into one five-column file per session."""
     job = StreamJob(spark, data_dir, "constant-feed-logger", settings)
-    return _acquire(job, "constant", _SENSOR_FEEDS)
+    return _acquire(job, "constant", ["temp_readings"])
 
 
 def acquire_regulated_force(
@@ -37,7 +43,7 @@ def acquire_regulated_force(
 ) -> DataFrame:
     """Turn all four live feeds into one six-column file per session of force-regulated drilling."""
     job = StreamJob(spark, data_dir, "regulation-logger", settings)
-    return _acquire(job, "regulation", (*_SENSOR_FEEDS, "feed_packets"))
+    return _acquire(job, "regulation", ["temp_readings", "feed_packets"])
 
 
 def live_echo(
@@ -49,23 +55,24 @@ def live_echo(
     is printed again; the table ``echo_lines`` holds the final ones.
     """
     job = StreamJob(spark, data_dir, "live-echo", settings)
-    table = job.table("echo_lines")
+    table, printed = job.table("echo_lines"), ["launch_id", "seq", "line"]
 
-    def update(batch: Refresh) -> None:
-        logs = session_logs(job.lookup("logger_launches").where("echo"), **batch.feeds)
+    def update(journal: Journal) -> None:
+        change = _session_change(journal, job.lookup("logger_launches").where("echo"))
         line = echo_line(F.col("t_s"), F.col("force_n")).alias("line")
-        forces = logs.where(F.col("force_n").isNotNull())
-        fresh = lines = stage(forces.select("launch_id", "seq", line), "echo-lines")
+        forces = change.logs.where(F.col("force_n").isNotNull())
+        fresh = lines = stage(forces.select(*SESSION, "seq", line), "echo-lines")
         if table.exists():
-            fresh = lines.join(batch.of_touched(table.read()), lines.columns, "left_anti")
-        folder = f"{job.output}/echo/batch={batch.batch_id}"
+            earlier = table.read().join(change.keys, list(SESSION), "left_semi")
+            fresh = lines.join(earlier, printed, "left_anti")
+        folder = f"{job.output}/echo/batch={journal.batch_id}"
         if not paths.exists(f"{folder}/_SUCCESS"):
             in_order = fresh.sortWithinPartitions("launch_id", "seq")
             in_order.select("line").write.mode("append").text(folder)
-        batch.store(table, lines)
+        change.store(table, lines)
 
-    job.refresh(_ECHO_FEEDS, update)
-    return table.read()
+    job.follow(_BASIC_FEEDS, update)
+    return table.read().select(printed)
 
 
 def stream_session_features(
@@ -75,46 +82,86 @@ def stream_session_features(
     job = StreamJob(spark, data_dir, "session-features", settings)
     table = job.table("session_features")
 
-    def update(batch: Refresh) -> None:
-        launches, feeds = job.lookup("logger_launches"), batch.feeds
-        sessions = logged_sessions(launches, feeds["control_signals"], feeds["force_readings"])
-        logs = stage(session_logs(launches, **feeds), "session-logs")
-        batch.store(table, session_features(sessions, logs))
+    def update(journal: Journal) -> None:
+        change = _session_change(journal, job.lookup("logger_launches"), ["temp_readings"])
+        change.store(table, session_features(change.logged, stage(change.logs, "session-logs")))
 
-    job.refresh(_SENSOR_FEEDS, update)
+    job.follow([*_BASIC_FEEDS, "temp_readings"], update)
     return table.read()
 
 
-def _acquire(job: StreamJob, logger: str, feeds: tuple[str, ...]) -> DataFrame:
+@dataclass(frozen=True)
+class _SessionChange:
+    """The ``keys`` of the sessions that a batch may have changed, those that are ``logged``, and
+    their ``logs``. A further signal never removes a session number, so no other row is outdated.
+    """
+
+    keys: DataFrame
+    logged: DataFrame
+    logs: DataFrame
+
+    def store(self, table: Table, rows: DataFrame) -> Table:
+        return table.upsert(rows, SESSION, replacing=self.keys)
+
+
+def _session_change(
+    journal: Journal, launches: DataFrame, further_feeds: Sequence[str] = ()
+) -> _SessionChange:
+    """Redo the sessions that were not over at a launch's earliest new message.
+
+    If that is no later than the launch's first force reading, the zero may be new: redo them all.
+    """
+    touched = journal.touched_launches()
+    first_readings = journal.first_readings(touched)
+    since = F.when(F.col("since") > F.col("arrived_at"), F.col("since")).otherwise(beginning())
+    zeroed = touched.join(first_readings, "launch_id").select("launch_id", since.alias("since"))
+
+    all_signals = session_signals(journal.history("control_signals"))
+    ongoing = all_signals.join(zeroed, "launch_id").where("end_at IS NULL OR end_at > since")
+    signals = stage(ongoing.join(launches, "launch_id", "left_semi"), "session-signals")
+    starts = signals.groupBy("launch_id").agg(F.min("start_at").alias("since"))
+    forces = journal.with_zeros(journal.since("force_readings", starts), starts)
+    further = {feed: journal.since(feed, starts) for feed in further_feeds}
+    return _SessionChange(
+        keys=signals.select(*SESSION),
+        logged=logged_sessions(launches, sessions_of(signals), first_readings),
+        logs=session_logs(launches, signals, forces, **further),
+    )
+
+
+def _acquire(job: StreamJob, logger: str, further_feeds: Sequence[str]) -> DataFrame:
     """Keep ``files/<launch_id>/output_<start>.csv`` and the logger's tables up to date."""
     rows = job.table("session_logs")
 
-    def update(batch: Refresh) -> None:
+    def update(journal: Journal) -> None:
         own = job.lookup("logger_launches").where(F.col("logger") == logger)
-        signals, readings = batch.feeds["control_signals"], batch.feeds["force_readings"]
-        logs = batch.store(rows, session_logs(own, **batch.feeds)).last_written()
-        _write_session_files(job, batch, logged_sessions(own, signals, readings), logs)
-        refused = refused_launches(batch.of_touched(own), readings)
-        batch.store(job.table("refused_launches"), refused)
-        if "feed_packets" in feeds:
-            batch.store(job.table("bad_packets"), malformed_packets(batch.feeds["feed_packets"]))
-
-    job.refresh(feeds, update)
+        change = _session_change(journal, own, further_feeds)
+        logs = change.store(rows, change.logs).last_written()
+        _write_session_files(job, change, logs, journal.batch_id)
+
+        touched = own.join(journal.touched_launches(), "launch_id", "left_semi")
+        refused = refused_launches(touched, journal.first_readings(touched))
+        job.table("refused_launches").upsert(refused, ["launch_id"], replacing=touched)
+        if "feed_packets" in further_feeds:
+            torn = malformed_packets(journal.new("feed_packets"))
+            job.table("bad_packets").upsert(torn, ["launch_id", "seq"])
+
+    job.follow([*_BASIC_FEEDS, *further_feeds], update)
     return rows.read().select(*SESSION, "row_no", *LAYOUTS[LOGGER_LAYOUTS[logger]])
 
 
 def _write_session_files(
-    job: StreamJob, batch: Refresh, sessions: DataFrame, logs: DataFrame
+    job: StreamJob, change: _SessionChange, logs: DataFrame, batch_id: int
 ) -> None:
-    """Write each session's file anew, and list the files in the table ``session_files``.
+    """Write each changed session's file anew, and list the files in the table ``session_files``.
 
     A late signal can move a session's start and so its file name. The file under the old name
     is kept, but renamed so that it no longer counts as a run.
     """
     root, listed = f"{job.output}/files", job.table("session_files")
     path = F.concat_ws("/", "launch_id", run_file_name(F.col("start_at"))).alias("path")
-    files = sessions.select(*SESSION, "layout", path)
+    files = change.logged.select(*SESSION, "layout", path)
     if listed.exists():
-        outdated = batch.of_touched(listed.read()).join(files, "path", "left_anti")
-        rename_files(outdated, root, suffix=f".superseded-{batch.batch_id}")
-    write_run_files(batch.store(listed, files).last_written(), logs, SESSION, root)
+        earlier = listed.read().join(change.keys, list(SESSION), "left_semi")
+        rename_files(earlier.join(files, "path", "left_anti"), root, f".superseded-{batch_id}")
+    write_run_files(change.store(listed, files).last_written(), logs, SESSION, root)

@@ -1,12 +1,18 @@
 """Live watches on the rigs and their sensors."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boretrace.functions.times import minute_of
 from boretrace.operators import monitoring
-from boretrace.streaming.job import Refresh, StreamJob, StreamSettings
+from boretrace.sources.workspace import checkpoint
+from boretrace.streaming.job import StreamJob, StreamSettings
+from boretrace.streaming.journal import Journal, in_minutes
 
 _SENSORS = ("force_readings", "temp_readings")
+_RIG_WINDOW = ["rig_id", "window_start"]
 
 
 def stream_rig_status(
@@ -30,8 +36,14 @@ def stream_rig_rates(
 ) -> DataFrame:
     """Watch each rig's sampling rates and faulty readings in ten-second windows."""
     job = StreamJob(spark, data_dir, "rig-rates", settings)
-    scope = {"rig_id": F.col("rig_id"), "window_start": monitoring.rate_window()}
-    return job.maintain("rig_rates", monitoring.rig_rates, _SENSORS, scope)
+    rates = job.table("rig_rates")
+
+    def update(journal: Journal) -> None:
+        readings = [journal.during(feed, journal.touched_minutes()) for feed in _SENSORS]
+        rates.upsert(monitoring.rig_rates(*readings), _RIG_WINDOW)
+
+    job.follow(_SENSORS, update)
+    return rates.read()
 
 
 def stream_overheat_alerts(
@@ -39,15 +51,47 @@ def stream_overheat_alerts(
 ) -> DataFrame:
     """Raise an alert when a specimen reaches 47 °C, and clear it below 45 °C."""
     job = StreamJob(spark, data_dir, "overheat-alerts", settings)
-    return job.maintain("overheat_alerts", monitoring.overheat_alerts, ["temp_readings"])
+    alerts, key = job.table("overheat_alerts"), ["launch_id", "raised_seq"]
+
+    def update(journal: Journal) -> None:
+        if not alerts.exists():
+            alerts.upsert(monitoring.overheat_alerts(journal.history("temp_readings")), key)
+            return
+        # Go back to the first new reading, or to the start of the alert that was open then.
+        touched = journal.touched_launches()
+        unsettled = F.coalesce(F.col("cleared_at") >= F.col("since"), F.lit(True))
+        reopened = alerts.read().join(touched, "launch_id").where(unsettled)
+        restarts = touched.union(reopened.select("launch_id", "raised_at", "raised_seq"))
+        earliest = [F.min(name).alias(name) for name in ("since", "first_seq")]
+        starts = checkpoint(restarts.groupBy("launch_id").agg(*earliest))
+        readings = journal.since("temp_readings", starts).join(starts, "launch_id")
+        redone = checkpoint(monitoring.overheat_alerts(readings.where("seq >= first_seq")))
+        alerts.upsert(redone, key, replacing=redone.select(key).union(reopened.select(key)))
+
+    job.follow(["temp_readings"], update)
+    return alerts.read()
 
 
 def stream_sensor_uptime(
     spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
 ) -> DataFrame:
-    """Cut each launch's force feed into unbroken stretches, so that outages show."""
+    """Cut each launch's force feed into unbroken stretches, so that outages show.
+
+    A stretch can last for weeks, so it is kept in pieces of a minute and joined from those.
+    """
     job = StreamJob(spark, data_dir, "sensor-uptime", settings)
-    return job.maintain("sensor_uptime", monitoring.sensor_uptime, ["force_readings"])
+    pieces, stretches = job.table("uptime_by_minute"), job.table("sensor_uptime")
+
+    def update(journal: Journal) -> None:
+        touched = journal.touched_launches()
+        starts = touched.withColumn("since", minute_of(F.col("since")))
+        minutes = monitoring.uptime_by_minute(journal.since("force_readings", starts))
+        all_pieces = pieces.upsert(minutes, ["launch_id", "minute"]).read()
+        joined = monitoring.sensor_uptime(all_pieces.join(touched, "launch_id", "left_semi"))
+        stretches.upsert(joined, ["launch_id"])
+
+    job.follow(["force_readings"], update)
+    return stretches.read()
 
 
 def stream_force_during_reads(
@@ -55,28 +99,39 @@ def stream_force_during_reads(
 ) -> DataFrame:
     """Pair each live temperature reading with the force that acted while it was being read."""
     job = StreamJob(spark, data_dir, "force-during-reads", settings)
-    return job.maintain("force_during_reads", monitoring.force_during_reads, _SENSORS)
+    pairs = job.table("force_during_reads")
+
+    def update(journal: Journal) -> None:
+        reads = journal.since("temp_readings", journal.touched_launches())
+        starts = reads.groupBy("launch_id").agg(F.min("asked_at").alias("since"))
+        forces = journal.with_zeros(journal.since("force_readings", starts), starts)
+        pairs.upsert(monitoring.force_during_reads(forces, reads), ["launch_id", "seq"])
+
+    job.follow(_SENSORS, update)
+    return pairs.read()
 
 
 def stream_overload_windows(
     spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
 ) -> DataFrame:
-    """Warn when a rig's force stays above its alarm level within a sliding second.
-
-    Forces depend on their launch's zero, while a window may span several launches of a rig. So
-    half-second totals are kept per launch, and the windows are summed from those.
-    """
+    """Warn when a rig's force stays above its alarm level within a sliding second."""
     job = StreamJob(spark, data_dir, "overload-windows", settings)
-    loads, warnings = job.table("half_second_loads"), job.table("overload_windows")
-    window = ["rig_id", "window_start"]
-
-    def update(batch: Refresh) -> None:
-        readings = batch.feeds["force_readings"]
-        batch.store(loads, monitoring.half_second_loads(job.lookup("rigs"), readings))
-        touched = monitoring.sliding_seconds(readings, "arrived_at").select(*window).distinct()
-        seconds = monitoring.sliding_seconds(loads.read(), "half_second")
-        overloads = monitoring.overloaded_seconds(seconds.join(touched, window, "left_semi"))
-        warnings.upsert(overloads, window, replacing=touched)
-
-    job.refresh(["force_readings"], update)
+    warnings = job.table("overload_windows")
+
+    def update(journal: Journal) -> None:
+        # Windows that start in a changed minute may end in the next one.
+        changed = journal.touched_minutes(lead=timedelta(seconds=1))
+        following = changed.withColumn("minute", F.col("minute") + F.lit(timedelta(minutes=1)))
+        readings = journal.during("force_readings", changed.union(following))
+        tared_on = journal.with_zeros(readings, launches=readings)
+        overloads = monitoring.overload_windows(job.lookup("rigs"), tared_on)
+        # A late zero can also take a warning back.
+        seen = monitoring.sliding_seconds(readings, "arrived_at").select(_RIG_WINDOW)
+        warnings.upsert(
+            in_minutes(overloads, "window_start", changed),
+            _RIG_WINDOW,
+            replacing=in_minutes(seen, "window_start", changed),
+        )
+
+    job.follow(["force_readings"], update)
     return warnings.read()

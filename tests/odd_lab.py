@@ -50,7 +50,7 @@ def _run(random: Random, run_id: int) -> dict:
     return {
         "run_id": run_id,
         "rig_id": random.choice(RIGS),
-        "started_at": START + timedelta(days=random.choice([-95, 0, 0, 3]), seconds=run_id % 3 * 25),
+        "started_at": START + timedelta(random.choice([-95, 0, 0, 3]), seconds=run_id % 3 * 25),
         "layout": random.choice(list(LAYOUTS)),
         "specimen": random.choice(SPECIMENS),
         "drill_mode": random.choice(MODES),
@@ -94,6 +94,7 @@ def _content(random: Random, run_id: int) -> bytes:
     layout = random.choice(list(LAYOUTS))
     odd_cells = [*MISSING_WORDS, " 5 ", "5.", "+.5", "-1E2", "1e999", "inf", "0x10", "1d", "1\0"]
     odd_cells += [" ", ".", "1e", " nan", '"3"', "3\r", "3\x85", "\t3", "1_0", "²"]
+    odd_cells += ["4e11", "-1e300"]
     lines = [header_line(layout)]
     for row in _samples(random, run_id):
         cells = [str(row.get(name, "")) for name in LAYOUTS[layout]]
@@ -164,11 +165,11 @@ def _feeds(random: Random) -> dict[str, list[dict]]:
     def probes(arrived_at: datetime) -> dict:
         values = [20.1, 44.9, 45.0, 46.0, 47.0, 55.5, None, math.nan]
         asked_at = arrived_at - timedelta(seconds=random.choice([0, 0.25, 0.5, 0.5, 3, 40]))
-        return {"asked_at": asked_at, "ch1_c": random.choice(values), "ch2_c": random.choice(values)}
+        return {"asked_at": asked_at} | {name: random.choice(values) for name in ("ch1_c", "ch2_c")}
 
     def payload(_: datetime) -> dict:
-        value = random.choice([random.uniform(-3, 3)] * 6 + [0.0, -1e-42, 3e38, math.nan, -math.inf])
-        whole = struct.pack(">f", value)
+        extremes = [0.0, -1e-42, 3e38, math.nan, -math.inf]
+        whole = struct.pack(">f", random.choice([random.uniform(-3, 3)] * 6 + extremes))
         return {"payload": random.choice([whole] * 12 + [None, b"", whole[:3], whole * 3])}
 
     def code(_: datetime) -> dict:
@@ -220,7 +221,7 @@ def _tool_log(random: Random, log_id: int) -> dict:
     root = f"<LogFile{attribute('projectName', [' Rig > 7 ', ''])}>{' '.join(children)}</LogFile>"
     body = f'<?xml version="1.0" encoding="utf-8"?>\r\n<?page style?><!-- a -->{root}\r\n<!-- z -->'
     odd = [None, "", body[: len(body) // 2], f"{body}junk", root * 2, f"{root}<More/>", f" {body}"]
-    odd += [f"<Other>{root}</Other>", "<LogFile/>", f"<!DOCTYPE LogFile>{root}", f"﻿{body}"]
+    odd += [f"<Other>{root}</Other>", "<LogFile/>", f"<!DOCTYPE LogFile>{root}", f"\ufeff{body}"]
     odd += [root.replace("LogFile", "logfile"), "<LogFile>&unknown;</LogFile>", f"text{root}"]
     return {
         "log_id": log_id,

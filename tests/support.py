@@ -87,7 +87,9 @@ def small_tasks(spark: SparkSession, rows: int = 60) -> Iterator[None]:
         spark.conf.unset(TASK_ROWS_SETTING)
 
 
-def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+def side_by_side(
+    request: pytest.FixtureRequest, work: Callable[[str], object]
+) -> dict[str, Future]:
     """For a fixture: do ``work`` for the ``name`` of each selected test that uses the fixture.
 
     Tiny Spark jobs leave most cores idle, so several run at once.
@@ -125,7 +127,7 @@ def stored(spark: SparkSession, path: str | Path) -> DataFrame:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Same columns, types and rows in any order. Doubles may differ by rounding; NaN is not null."""
+    """Same columns, types and rows in any order. Doubles may differ by rounding error."""
     actual, expected = _sorted(actual), _sorted(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows

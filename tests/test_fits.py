@@ -133,7 +133,8 @@ def true_neighbours(profiles):
     for run_id, profile in sorted(profiles.items()):
         distances = np.linalg.norm(matrix - profile, axis=1)
         others = [at for at in np.lexsort((ids, distances))[:6] if ids[at] != run_id][:5]
-        rows += [(run_id, n, ids[at], pytest.approx(distances[at])) for n, at in enumerate(others, 1)]
+        for place, at in enumerate(others, 1):
+            rows.append((run_id, place, ids[at], pytest.approx(distances[at])))
     return rows
 
 

@@ -45,7 +45,8 @@ def test_every_file_is_either_drawn_or_skipped_with_a_reason(spark, odd_dir, tmp
     series = files.regulation_diagram(spark, odd_dir, str(tmp_path))
     drawn, reasons = column(stored(spark, tmp_path / "axes"), "run_id"), skipped(spark, tmp_path)
     assert drawn == sorted(set(column(series, "run_id")))
-    assert sorted([*drawn, *reasons]) == sorted(stated(odd_dir, "latest_files")["run_id"].to_pylist())
+    uploaded = stated(odd_dir, "latest_files")["run_id"].to_pylist()
+    assert sorted([*drawn, *reasons]) == sorted(uploaded)
     assert reasons.items() >= unreadable_files(odd_dir).items()
     assert {"no_feed_column", "temperature_channel_empty"} <= set(reasons.values())
 
@@ -99,7 +100,8 @@ def test_export_writes_exact_bytes_and_replaces_them(spark, tmp_path):
         cells = {"force_n": force, "feed_mm_s": 1.0, "temp1_c": math.nan, "marker": ' 5°,"ž"\n'}
         sample = {"run_id": 1, "row_no": 4, "t_s": 0.5, **cells}
         tables = {"runs": runs, "run_samples": [sample, sample]}
-        archive.export_run_csv(spark, write_tables(tmp_path / str(attempt), tables), f"{tmp_path}/out")
+        data_dir = write_tables(tmp_path / str(attempt), tables)
+        archive.export_run_csv(spark, data_dir, f"{tmp_path}/out")
 
     written = {file: file.read_bytes() for file in (tmp_path / "out").rglob("*") if file.is_file()}
     name = "output_20250101_000000.csv"

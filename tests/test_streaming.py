@@ -2,30 +2,57 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
+from random import Random
 
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from boretrace import catalog
 from boretrace.sources.layouts import ENCODING, LAYOUTS, header_line
 from boretrace.sources.store import Table
 from boretrace.streaming import loggers
 from boretrace.streaming.job import StreamSettings
+from boretrace.streaming.journal import Journal
 from tests import odd_lab
-from tests.support import assert_same_rows, query, side_by_side, stated, stored, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    query,
+    records,
+    side_by_side,
+    stated,
+    stored,
+    write_tables,
+)
 
 JOBS = {name: job for name, job in catalog.jobs().items() if catalog.takes(job, "settings")}
 LOOKUPS = ("rigs", "logger_launches")
 LOGGERS = {"acquire_constant_feed": "L5", "acquire_regulated_force": "L6"}
 
 
+def deliveries(tables):
+    """Three deliveries. Most launches send in time order; a few messages, and all of every third
+    launch, come at random.
+    """
+    random, parts = Random(2), [defaultdict(list) for _ in range(3)]
+    for table, rows in tables.items():
+        for row in rows:
+            part = 0 if table in LOOKUPS else random.randrange(3)
+            if "arrived_at" in row and row["launch_id"] % 3 and random.random() < 0.995:
+                part = min((row["arrived_at"] - odd_lab.START) // timedelta(seconds=27.2), 2)
+            parts[part][table].append(row)
+    return parts
+
+
 @pytest.fixture(scope="module")
 def interrupted(request, spark, tmp_path_factory):
-    """Each job gets a random half of the odd lab. Given the rest, it dies just after its first
-    write and is started again. The values are its final rows and its output folder.
+    """Each job gets the odd lab in three deliveries, dies just after its first write for the
+    second, and is started again. The values are its final rows and its output folder.
     """
-    tables, doomed, commit = odd_lab.tables(seed=1), set(), Table._commit
+    parts, doomed, commit = deliveries(odd_lab.tables(seed=1)), set(), Table._commit
 
     def commit_and_maybe_die(table, *record):
         committed, output = commit(table, *record), table.path.rpartition("/")[0]
@@ -37,14 +64,15 @@ def interrupted(request, spark, tmp_path_factory):
     def run(name):
         folder = tmp_path_factory.mktemp(name)
         settings = StreamSettings(f"{folder}/out", f"{folder}/state")
-        early = {table: rows if table in LOOKUPS else rows[::2] for table, rows in tables.items()}
-        late = {table: rows[1::2] for table, rows in tables.items() if table not in LOOKUPS}
-        JOBS[name](spark, write_tables(folder / "in", early), settings)
-        data_dir = write_tables(folder / "in", late, part=1)
+
+        def deliver(part):
+            return JOBS[name](spark, write_tables(folder / "in", parts[part], part), settings)
+
+        deliver(0)
         doomed.add(f"file:{folder}/out")
         with pytest.raises(StreamingQueryException, match="power cut"):
-            JOBS[name](spark, data_dir, settings)
-        return JOBS[name](spark, data_dir, settings).toArrow(), folder / "out"
+            deliver(1)
+        return deliver(2).toArrow(), folder / "out"
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_commit", commit_and_maybe_die)
@@ -100,9 +128,9 @@ def test_the_echo_prints_as_it_goes_and_covers_every_final_line(name, interrupte
         [line for part in batch.glob("part-*") for line in part.read_text().splitlines()]
         for batch in sorted((output / "echo").iterdir())
     ]
-    assert len(printed) == 2 and all(printed)
-    assert len(printed[1]) < rows.num_rows
-    assert set(rows["line"].to_pylist()) <= {*printed[0], *printed[1]}
+    assert len(printed) == 3 and all(printed)
+    assert len(printed[-1]) < rows.num_rows
+    assert set(rows["line"].to_pylist()) <= {line for lines in printed for line in lines}
 
 
 @pytest.mark.parametrize("name", ["stream_folder_report"])
@@ -114,6 +142,25 @@ def test_only_files_whose_latest_revision_is_unreadable_stay_skipped(
     assert_same_rows(skipped, unreadable.select(["run_id"]))
 
 
+def test_messages_in_order_leave_older_batches_unread(spark, tmp_path):
+    for batch_id in range(3):
+        at = datetime(2026, 5, 1, batch_id)
+        reading = {"launch_id": 1, "seq": batch_id + 1, "rig_id": "rig-a", "arrived_at": at}
+        batch = frame(spark, "force_readings", [reading | {"axes": [0, 0, batch_id]}])
+        feed = F.lit("force_readings")
+        journal = Journal(spark, f"file:{tmp_path}", batch.withColumn("feed", feed), batch_id)
+
+    touched = journal.touched_launches()
+    for recent in (
+        journal.since("force_readings", touched),
+        journal.during("force_readings", journal.touched_minutes()),
+    ):
+        readings = journal.with_zeros(recent, touched)
+        assert [row["axes"][2] for row in records(readings, "seq")] == [0, 2]
+        opened = {Path(file).parent.name for file in readings.inputFiles() if "/messages/" in file}
+        assert opened == {"batch=2"}
+
+
 def test_a_late_signal_renames_its_session_and_leaves_other_launches_alone(spark, tmp_path):
     def message(launch_id, seq, **values):
         at = datetime(2026, 5, 1) + timedelta(seconds=seq)
