@@ -156,5 +156,6 @@ def _compact_table(arguments: Namespace) -> None:
     table = Table(_session(), arguments.path)
     if not table.exists():
         raise UsageError(f"Not a stored table: {arguments.path}")
-    for folder in table.compact().obsolete_folders():
+    table.compact()
+    for folder in table.obsolete_folders():
         print(f"No longer needed: {folder}")

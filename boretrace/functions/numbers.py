@@ -12,6 +12,16 @@ def round_hundredths(value: Column) -> Column:
     return F.rint(value * 100) / 100
 
 
+def steady_sum(value: Column) -> Column:
+    """Aggregate: a sum whose last digit does not depend on the order of the rows.
+
+    That digit decides how a mean at an exact half is rounded. The coarse and the fine parts of
+    measured values each add up without error, so only the final addition rounds.
+    """
+    fine = value % 2.0**-20
+    return F.sum(value - fine) + F.sum(fine)
+
+
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above ``value``, so -0.3 gives ``-step``."""
     remainder = value % step

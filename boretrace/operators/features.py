@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boretrace.functions.channels import first_in_file, is_contact, is_marker, where
-from boretrace.functions.numbers import round_hundredths
+from boretrace.functions.numbers import round_hundredths, steady_sum
 from boretrace.operators.groups import Groups
 from boretrace.operators.samples import per_run, with_phases, without_nans
 
@@ -126,7 +126,7 @@ def averages(
 
     def average(measure: str) -> Column:
         absent = float("nan") if measure == "max_force_n" else 0.0
-        mean = F.avg(F.when(counted, F.coalesce(measure, F.lit(absent))))
+        mean = F.try_divide(steady_sum(F.when(counted, F.coalesce(measure, F.lit(absent)))), count)
         return F.coalesce(round_hundredths(mean), F.lit(0.0)).alias(f"avg_{measure}")
 
     return measured.groupBy(*by).agg(count.alias(count_as), *map(average, MEASURES))

@@ -36,8 +36,8 @@ def upsert_run_archive(
     save(skipped_files(inventory), f"{output}/skipped_files")
     merged = inventory.where(is_readable()).select("run_id", "rig_id")
     rows = files.samples().join(merged, "run_id").select(*before.columns)
-    after = archive.upsert(rows, ["run_id"], replacing=merged).read()
-    return _merge_summary(before, merged, after)
+    archive.upsert(rows, ["run_id"], replacing=merged)
+    return _merge_summary(before, merged, archive.read())
 
 
 def _merge_summary(before: DataFrame, merged: DataFrame, after: DataFrame) -> DataFrame:
@@ -48,14 +48,14 @@ def _merge_summary(before: DataFrame, merged: DataFrame, after: DataFrame) -> Da
         F.count_if(is_marker()).alias("marker_count"),
     )
     action = (
-        F.when(F.col("rig_id").isNull(), "kept")
+        F.when(F.col("has_file").isNull(), "kept")
         .when(F.col("rows_before").isNull(), "inserted")
         .otherwise("replaced")
     )
     return (
         before.groupBy("run_id")
         .agg(F.count("*").alias("rows_before"))
-        .join(merged, "run_id", "full")
+        .join(merged.withColumn("has_file", F.lit(True)), "run_id", "full")
         .select("run_id", action.alias("action"), "rows_before")
         .join(stored, "run_id", "left")
         .fillna(0, ["rows_before", "row_count", "marker_count"])
@@ -74,8 +74,9 @@ def compact_run_archive(
     labels = runs.select("run_id", "layout", "specimen", start_date)
     dated = distinct_samples(samples).join(labels, "run_id", "left")
     table = Table(spark, f"{output_folder(spark, output_dir, 'dated-archive')}/dated_samples")
-    stored = table.upsert(dated, ["start_date"], partition_by=["start_date"]).read()
-    return stored.groupBy("start_date").agg(
+    table.upsert(dated, ["start_date"], partition_by=["start_date"])
+    dates = table.read().groupBy("start_date")
+    return dates.agg(
         F.count_distinct("run_id").alias("run_count"),
         F.count("*").alias("row_count"),
         F.count("force_n").alias("force_rows"),

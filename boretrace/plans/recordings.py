@@ -77,7 +77,8 @@ def backfill_session_logs(
         *sessions.SESSION, "row_no", "rig_id", start_date, "layout", *CELLS
     )
     table = Table(spark, f"{output}/session_logs")
-    return table.upsert(logs, ["launch_id"], replacing=launches, partition_by=["start_date"]).read()
+    table.upsert(logs, ["launch_id"], replacing=launches, partition_by=["start_date"])
+    return table.read()
 
 
 def _session_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,22 @@ WITH readings AS (
                cells[if(by_position, 5, width)] = 'False Signal Received' AND row_no >= contact_row
            ), 0) - nullif(max(numbers[1]) FILTER (row_no = contact_row), 0) AS drilled
     FROM readings GROUP BY run_id, by_position
-), totals AS (
-    SELECT folder, by_position, count(layout) AS file_count, greatest(count(layout), 1) AS n,
-           count(peak) < count(layout) AS lacks_force, coalesce(sum(peak), 0) AS peak,
-           coalesce(sum(drilled), 0) AS drilled, coalesce(sum(rise), 0) AS rise,
-           coalesce(sum(heat), 0) AS heat
-    FROM (SELECT *, unnest([true, false]) AS by_position FROM latest_files)
+), files AS (
+    SELECT *, count(layout) OVER (PARTITION BY folder, by_position) AS file_count,
+           unnest(['peak', 'drilled', 'rise', 'heat']) AS measure,
+           unnest([peak, drilled, rise, heat]) AS value
+    FROM (SELECT run_id, folder, layout, unnest([true, false]) AS by_position FROM latest_files)
     LEFT JOIN measures USING (run_id, by_position)
-    GROUP BY folder, by_position
+), means AS (
+    SELECT by_position, folder, file_count, measure, count(value) < file_count AS incomplete,
+           coalesce(sum(value - value % 2 ** -20) + sum(value % 2 ** -20), 0) AS total,
+           round_even(total / greatest(file_count, 1) * 100, 0) / 100 AS mean
+    FROM files GROUP BY by_position, folder, file_count, measure
 )
 SELECT by_position, folder, file_count,
-       if(lacks_force, 'NaN'::DOUBLE, round_even(peak / n * 100, 0) / 100) AS avg_max_force_n,
-       round_even(drilled / n * 100, 0) / 100 AS avg_drill_time_s,
-       round_even(rise / n * 100, 0) / 100 AS avg_temp_rise_c,
-       round_even(heat / n * 100, 0) / 100 AS avg_max_temp_c
-FROM totals
+       max(if(incomplete, 'NaN', mean)) FILTER (measure = 'peak') AS avg_max_force_n,
+       max(mean) FILTER (measure = 'drilled') AS avg_drill_time_s,
+       max(mean) FILTER (measure = 'rise') AS avg_temp_rise_c,
+       max(mean) FILTER (measure = 'heat') AS avg_max_temp_c
+FROM means
+GROUP BY ALL

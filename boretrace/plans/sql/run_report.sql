@@ -1,10 +1,19 @@
 -- The four averages over all listed runs of a specimen and mode.
--- uses: run_features
-SELECT specimen, drill_mode, count(*) AS run_count,
-       if(count(max_force_n) < count(*), 'NaN'::DOUBLE,
-          round_even(sum(max_force_n) / count(*) * 100, 0) / 100) AS avg_max_force_n,
-       round_even(coalesce(sum(drill_time_s), 0) / count(*) * 100, 0) / 100 AS avg_drill_time_s,
-       round_even(coalesce(sum(temp_rise_c), 0) / count(*) * 100, 0) / 100 AS avg_temp_rise_c,
-       round_even(coalesce(sum(max_temp_c), 0) / count(*) * 100, 0) / 100 AS avg_max_temp_c
-FROM runs LEFT JOIN run_features USING (run_id)
-GROUP BY specimen, drill_mode
+-- Coarse and fine parts are summed apart, so that the order of the rows cannot tip a half.
+-- uses: measure_values
+WITH sizes AS (
+    SELECT *, count(*) OVER (PARTITION BY specimen, drill_mode) AS run_count FROM runs
+), means AS (
+    SELECT s.specimen, s.drill_mode, run_count, measure, count(value) = run_count AS complete,
+           round_even((sum(value - value % 2 ** -20) + sum(value % 2 ** -20)) / run_count * 100, 0)
+               / 100 AS mean
+    FROM sizes s LEFT JOIN measure_values USING (run_id)
+    GROUP BY s.specimen, s.drill_mode, run_count, measure
+)
+SELECT specimen, drill_mode, run_count,
+       coalesce(max(mean) FILTER (measure = 'max_force_n' AND complete), 'NaN') AS avg_max_force_n,
+       coalesce(max(mean) FILTER (measure = 'drill_time_s'), 0) AS avg_drill_time_s,
+       coalesce(max(mean) FILTER (measure = 'temp_rise_c'), 0) AS avg_temp_rise_c,
+       coalesce(max(mean) FILTER (measure = 'max_temp_c'), 0) AS avg_max_temp_c
+FROM means
+GROUP BY ALL

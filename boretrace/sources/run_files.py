@@ -23,7 +23,9 @@ from boretrace.sources.layouts import (
 from boretrace.sources.workspace import stage
 
 _NUMBER_CELLS = tuple(name for name in CELLS if name != "marker")
-_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+# A cast would also read "0x1p3", "1d" or "Infinity". Without those letters it reads only decimals.
+_FOREIGN_TO_DECIMALS = r"[^ 0-9eE.+-]"
 
 
 def lines_in(content: Column) -> Column:
@@ -33,8 +35,8 @@ def lines_in(content: Column) -> Column:
 
 
 def header_in(content: Column) -> Column:
-    """The first non-empty line of a file; null if it has none."""
-    return F.get(lines_in(content), 0)
+    """The first of ``lines_in``, found without cutting up the rest; empty if there is none."""
+    return F.regexp_extract(F.decode(content, ENCODING), _FIRST_LINE, 1)
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -57,39 +59,40 @@ def parse_lines(lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS)
     cells = F.col("cells")
 
     def place(name: str) -> Column:
-        found = {layout: list(names) for layout, names in LAYOUTS.items() if name in names}
-        return by_layout({layout: F.lit(names.index(name) + 1) for layout, names in found.items()})
+        places = [[*names].index(name) + 1 if name in names else None for names in LAYOUTS.values()]
+        return F.get(F.lit(places), F.col("layout_no"))
 
-    def text(name: str) -> Column:
-        cell = F.try_element_at(cells, place(name))
-        return F.when((cell != "") & ~cell.isin(*missing_words), cell)
+    def holds_text(name: str) -> Column:
+        cell = F.col(f"text_{name}")
+        return (F.octet_length(cell) > 0) & ~cell.isin(*missing_words)
 
     def number(name: str) -> Column:
         cell = F.col(f"text_{name}")
-        return F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
+        plain = (F.octet_length(cell) > 0) & ~cell.rlike(_FOREIGN_TO_DECIMALS)
+        return F.when(plain, cell.try_cast("double"))
+
+    def not_finite(name: str) -> Column:
+        return F.coalesce(F.abs(name) == float("inf"), holds_text(name))
 
     def fault(reason: str, condition: Column, cell_no: Column) -> Column:
         return F.when(condition, record(reason=reason, cell_no=cell_no))
 
-    def not_finite(name: str) -> Column:
-        unread = F.col(f"text_{name}").isNotNull() & F.col(name).isNull()
-        return unread | (F.abs(name) == float("inf"))
-
     first_fault = F.coalesce(
         fault("too_many_cells", F.size(cells) > place("marker"), place("marker") + 1),
-        fault("no_time", F.col("text_t_s").isNull(), place("t_s")),
+        fault("no_time", F.col("t_s").isNull() & ~holds_text("t_s"), place("t_s")),
         *[fault("bad_number", not_finite(name), place(name)) for name in _NUMBER_CELLS],
     )
+    layout_no = by_layout({layout: F.lit(index) for index, layout in enumerate(LAYOUTS)})
     judged = (
-        lines.withColumn("cells", F.split("line", ","))
-        .withColumns({f"text_{name}": text(name) for name in CELLS})
+        lines.withColumns({"cells": F.split("line", ","), "layout_no": layout_no})
+        .withColumns({f"text_{name}": F.try_element_at(cells, place(name)) for name in CELLS})
         .withColumns({name: number(name) for name in _NUMBER_CELLS})
         .withColumn("fault", F.when(F.col("row_no") > 0, first_fault))
     )
     outcome = record(
         row_no=F.col("row_no").cast("long"),
         **{name: F.col(name) for name in _NUMBER_CELLS},
-        marker=F.col("text_marker"),
+        marker=where(holds_text("marker"), "text_marker"),
         reason=F.col("fault.reason"),
         cell_no=F.col("fault.cell_no"),
         line=F.when(F.col("fault").isNotNull(), F.col("line")),

@@ -1,37 +1,60 @@
 """Stored results that can be rewritten or upserted safely.
 
 Overwriting Parquet in place deletes the old files first, so a job that stops half way destroys
-the table. Here each write goes to a new ``table_version=N`` folder and counts only once its
-small record appears in ``_log``. Nothing is ever deleted: ``obsolete_folders`` names what a
-retention policy may clear.
+the table. Here each write goes to a new ``table_version=N`` folder and counts only once a small
+record in ``_log`` names it. Nothing is ever deleted: ``obsolete_folders`` says what a retention
+policy may clear.
 """
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from boretrace.sources import paths
 
+# This many upserts of one age are merged into one, so a table that a stream has written a million
+# times is still read from a few dozen folders.
+MERGE_WIDTH = 10
+
 _VERSION = "table_version"
 
 
+@dataclass(frozen=True)
+class _State:
+    """The ``versions`` that make up the table, and the number of ``upserts`` since the first."""
+
+    schema: dict
+    partition_by: list[str]
+    key: list[str]
+    versions: list[int]
+    upserts: int
+
+
 class Table:
     """A Parquet table with atomic ``replace`` and ``upsert``, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = paths.qualify(spark, path)
+        self._keys = f"{self.path}/_keys"
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._live_records())
+        return bool(self._records())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "Table":
-        """Make ``rows`` the whole content of the table."""
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not disturb a DataFrame obtained here."""
+        state = self._state()
+        return self._rows(state, state.versions)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole content of the table, and return them as stored."""
         version = self._write(rows, partition_by)
-        return self._commit(version, rows.schema, [], partition_by)
+        self._commit(_State(rows.schema.jsonValue(), list(partition_by), [], [version], 0))
+        return self.read()
 
     def upsert(
         self,
@@ -39,57 +62,47 @@ class Table:
         key: Sequence[str],
         replacing: DataFrame | None = None,
         partition_by: Sequence[str] = (),
-    ) -> "Table":
-        """Swap all stored rows of some keys for ``rows``.
+    ) -> DataFrame:
+        """Swap all stored rows of some keys for ``rows``, and return just those as stored.
 
         The keys are those in ``rows`` or, if given, those in ``replacing``, which must cover
         ``rows`` and may name further keys that are to be left without rows.
         """
-        earlier = self._live_records()
-        if earlier and earlier[-1]["key"] not in ([], list(key)):
-            raise ValueError(f"{self.path} is keyed by {earlier[-1]['key']}, not by {list(key)}")
-        version = self._write(rows, partition_by)
-        if not earlier:
-            return self._commit(version, rows.schema, [], partition_by)
-        if replacing is None:
-            replacing = self._load(self.path, [version], rows.schema.fields)
-        replacing.select(*key).distinct().write.parquet(f"{self.path}/_keys/{_VERSION}={version}")
-        return self._commit(version, rows.schema, key, partition_by)
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not disturb a DataFrame obtained here."""
-        records = self._live_records()
-        if not records:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema, key = StructType.fromJson(records[-1]["schema"]), records[-1]["key"]
-        versions = [record["version"] for record in records]
-        rows = self._load(self.path, versions, schema.fields)
-        if key:
-            newer = self._load(f"{self.path}/_keys", versions[1:], [schema[name] for name in key])
-            same_key = [rows[name].eqNullSafe(newer[name]) for name in key]
-            rows = rows.join(newer, [*same_key, rows[_VERSION] < newer[_VERSION]], "left_anti")
-        return rows.select(*schema.names)
-
-    def last_written(self) -> DataFrame:
-        """Only the rows of the latest write."""
-        record = self._live_records()[-1]
-        schema = StructType.fromJson(record["schema"])
-        return self._load(self.path, [record["version"]], schema.fields).select(*schema.names)
-
-    def compact(self) -> "Table":
+        if not self.exists():
+            return self.replace(rows, partition_by)
+        state = self._state()
+        if state.key not in ([], list(key)):
+            raise ValueError(f"{self.path} is keyed by {state.key}, not by {list(key)}")
+        state = replace(state, key=list(key), upserts=state.upserts + 1)
+
+        def add(part: DataFrame, keys: DataFrame | None) -> int:
+            version = self._write(part, state.partition_by)
+            named = self._rows(state, [version]) if keys is None else keys
+            named.select(*key).distinct().write.parquet(f"{self._keys}/{_VERSION}={version}")
+            return version
+
+        added = add(rows, replacing)
+        versions, count = [*state.versions, added], state.upserts
+        while count % MERGE_WIDTH == 0:
+            versions, recent = versions[:-MERGE_WIDTH], versions[-MERGE_WIDTH:]
+            merged = self._rows(state, recent).hint("rebalance")
+            versions.append(add(merged, self._load(self._keys, state, key, recent)))
+            count //= MERGE_WIDTH
+        self._commit(replace(state, versions=versions))
+        return self._rows(state, [added])
+
+    def compact(self) -> None:
         """Fold all upserts into one version, so that reading needs no join."""
-        rows = self.read()
-        partition_by = self._live_records()[-1]["partition_by"]
-        return self.replace(rows if partition_by else rows.hint("rebalance"), partition_by)
+        self.replace(self.read().hint("rebalance"), self._state().partition_by)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders older than the last full write, which no new reader will open."""
-        oldest_needed = min((record["version"] for record in self._live_records()), default=0)
+        """The folders of replaced, merged and failed writes, which no new reader will open."""
+        live = self._state().versions
         return [
             f"{root}/{_VERSION}={version}"
-            for root in (self.path, f"{self.path}/_keys")
+            for root in (self.path, self._keys)
             for version in _versions_in(root)
-            if version < oldest_needed
+            if version < live[-1] and version not in live
         ]
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
@@ -100,38 +113,42 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{_VERSION}={version}")
         return version
 
-    def _commit(
-        self, version: int, schema: StructType, key: Sequence[str], partition_by: Sequence[str]
-    ) -> "Table":
-        record = {
-            "version": version,
-            "key": list(key),
-            "partition_by": list(partition_by),
-            "schema": schema.jsonValue(),
-        }
-        target = paths.resolve(f"{self.path}/_log/{version:012d}.json")
-        paths.publish(*target, [json.dumps(record).encode()])
-        return self
-
-    def _live_records(self) -> list[dict]:
-        """The records of the last full write and of the upserts since, oldest first."""
-        log, records = f"{self.path}/_log", []
-        for name in reversed(paths.names_in(log)):
-            if name.endswith(".json"):
-                records.append(json.loads(paths.read_bytes(*paths.resolve(f"{log}/{name}"))))
-                if not records[-1]["key"]:
-                    break
-        return records[::-1]
-
-    def _load(self, root: str, versions: list[int], fields: list[StructField]) -> DataFrame:
-        schema = StructType([*fields, StructField(_VERSION, LongType())])
+    def _commit(self, state: _State) -> None:
+        record = paths.resolve(f"{self.path}/_log/{state.versions[-1]:012d}.json")
+        paths.publish(*record, [json.dumps(asdict(state)).encode()])
+
+    def _records(self) -> list[str]:
+        log = f"{self.path}/_log"
+        return [f"{log}/{name}" for name in paths.names_in(log) if name.endswith(".json")]
+
+    def _state(self) -> _State:
+        records = self._records()
+        if not records:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return _State(**json.loads(paths.read_bytes(*paths.resolve(records[-1]))))
+
+    def _rows(self, state: _State, versions: list[int]) -> DataFrame:
+        """The rows of these versions whose key no later one of them replaces."""
+        columns = StructType.fromJson(state.schema).names
+        rows = self._load(self.path, state, columns, versions)
+        if versions[1:]:
+            newer = self._load(self._keys, state, state.key, versions[1:])
+            same_key = [rows[name].eqNullSafe(newer[name]) for name in state.key]
+            rows = rows.join(newer, [*same_key, rows[_VERSION] < newer[_VERSION]], "left_anti")
+        return rows.select(*columns)
+
+    def _load(
+        self, root: str, state: _State, columns: Sequence[str], versions: list[int]
+    ) -> DataFrame:
+        stored = StructType.fromJson(state.schema)
+        schema = StructType([stored[name] for name in columns]).add(_VERSION, "long")
         folders = [paths.literal(f"{root}/{_VERSION}={version}") for version in versions]
         return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return them as stored."""
-    return Table(rows.sparkSession, path).replace(rows).read()
+    return Table(rows.sparkSession, path).replace(rows)
 
 
 def _versions_in(root: str) -> list[int]:

@@ -46,7 +46,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of the files that land in it, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default a file that lands with a week-old modification time would be passed over.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a pattern; braces make it one.

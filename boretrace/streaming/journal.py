@@ -20,8 +20,6 @@ from boretrace.sources import paths
 from boretrace.sources.store import Table
 from boretrace.sources.tables import SCHEMAS
 
-_COMPACT_INDEX_EVERY = 32
-
 
 def beginning() -> Column:
     """A time before all messages."""
@@ -54,10 +52,8 @@ class Journal:
             first_axes.cast("array<long>").alias("first_axes"),
         )
         index = Table(spark, f"{folder}/index")
-        index.upsert(entries.withColumn("batch", F.lit(batch_id).cast("long")), ["batch"])
-        self._entries = index.last_written()
-        if (batch_id + 1) % _COMPACT_INDEX_EVERY == 0:
-            index.compact()
+        numbered = entries.withColumn("batch", F.lit(batch_id).cast("long"))
+        self._entries = index.upsert(numbered, ["batch"])
         self._index = index.read()
 
     def new(self, feed: str) -> DataFrame:

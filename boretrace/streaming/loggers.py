@@ -100,7 +100,7 @@ class _SessionChange:
     logged: DataFrame
     logs: DataFrame
 
-    def store(self, table: Table, rows: DataFrame) -> Table:
+    def store(self, table: Table, rows: DataFrame) -> DataFrame:
         return table.upsert(rows, SESSION, replacing=self.keys)
 
 
@@ -136,7 +136,7 @@ def _acquire(job: StreamJob, logger: str, further_feeds: Sequence[str]) -> DataF
     def update(journal: Journal) -> None:
         own = job.lookup("logger_launches").where(F.col("logger") == logger)
         change = _session_change(journal, own, further_feeds)
-        logs = change.store(rows, change.logs).last_written()
+        logs = change.store(rows, change.logs)
         _write_session_files(job, change, logs, journal.batch_id)
 
         touched = own.join(journal.touched_launches(), "launch_id", "left_semi")
@@ -164,4 +164,4 @@ def _write_session_files(
     if listed.exists():
         earlier = listed.read().join(change.keys, list(SESSION), "left_semi")
         rename_files(earlier.join(files, "path", "left_anti"), root, f".superseded-{batch_id}")
-    write_run_files(change.store(listed, files).last_written(), logs, SESSION, root)
+    write_run_files(change.store(listed, files), logs, SESSION, root)

@@ -86,8 +86,8 @@ def stream_sensor_uptime(
         touched = journal.touched_launches()
         starts = touched.withColumn("since", minute_of(F.col("since")))
         minutes = monitoring.uptime_by_minute(journal.since("force_readings", starts))
-        all_pieces = pieces.upsert(minutes, ["launch_id", "minute"]).read()
-        joined = monitoring.sensor_uptime(all_pieces.join(touched, "launch_id", "left_semi"))
+        pieces.upsert(minutes, ["launch_id", "minute"])
+        joined = monitoring.sensor_uptime(pieces.read().join(touched, "launch_id", "left_semi"))
         stretches.upsert(joined, ["launch_id"])
 
     job.follow(["force_readings"], update)

@@ -26,8 +26,7 @@ def stream_folder_report(
             outdated = [uploads["run_id"] == stored["run_id"], F.col("revision") < F.col("stored")]
             uploads = uploads.join(stored, outdated, "left_anti")
         files = read_uploads(uploads).staged()
-        measures.upsert(with_measures(files.inventory(), files.samples()), ["run_id"])
-        landed = measures.last_written()
+        landed = measures.upsert(with_measures(files.inventory(), files.samples()), ["run_id"])
         job.table("skipped_files").upsert(skipped_files(landed), ["run_id"], replacing=landed)
         report.replace(averages(measures.read().where(is_readable()), ["folder"], "file_count"))
 

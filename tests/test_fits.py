@@ -148,10 +148,18 @@ def test_neighbours_are_exact_when_a_third_of_the_runs_are_copies(spark, size):
     points = np.random.default_rng(4).integers(-2, 3, (size, 16)).cumsum(axis=1).astype(float)
     points[::3] = points[0]
     profiles = dict(enumerate(points))
-    found = nearest_profiles(profile_frame(spark, profiles), leaf_rows=16)
+    found = nearest_profiles(profile_frame(spark, profiles), leaf_rows=16, reach=1.0)
     assert sorted(map(tuple, found.collect())) == true_neighbours(profiles)
 
 
+def test_a_deep_tree_still_finds_nearly_all_true_neighbours(spark):
+    profiles = dict(enumerate(np.random.default_rng(5).normal(size=(3_000, 16)).cumsum(axis=1)))
+    found = nearest_profiles(profile_frame(spark, profiles), leaf_rows=32).collect()
+    true = {(run_id, neighbour) for run_id, _, neighbour, _ in true_neighbours(profiles)}
+    assert len(found) == len(true)
+    assert np.mean([(row.run_id, row.neighbour_run_id) in true for row in found]) >= 0.95
+
+
 def assert_converged(members, centres, profiles, clusters):
     members = members.toPandas().sort_values("run_id")
     assert members["run_id"].tolist() == sorted(profiles)

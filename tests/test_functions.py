@@ -37,6 +37,15 @@ def test_report_rounding_scales_before_it_rounds(spark):
     assert rounded == [2.68, 0.12, 0.38, -1.0]
 
 
+def test_steady_sums_are_correctly_rounded_in_any_order(spark):
+    random = Random(6)
+    groups = [[random.uniform(-5, 90) for _ in range(40)] for _ in range(50)]
+    flat = [(number, value) for number, values in enumerate(groups) for value in values]
+    rows = spark.createDataFrame(flat, "n int, x double")
+    sums = rows.repartition(7).groupBy("n").agg(numbers.steady_sum(F.col("x")))
+    assert sorted(sums.collect()) == list(enumerate(map(math.fsum, groups)))
+
+
 def test_flooring_goes_towards_minus_infinity(spark):
     values = [-0.3, -5e-324, -10.0, 0.0, math.nextafter(30, 0), 30.0]
     floored = evaluate(spark, lambda x: numbers.floor_to(x, 10), "double", values)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from boretrace.sources import workspace
+from boretrace.sources import store, workspace
 from boretrace.sources.store import Table
 
 
@@ -25,9 +25,9 @@ def content(table):
 def test_upserts_replace_insert_and_empty_keys(spark, table):
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(pairs(spark, ("a", 6), ("d", 7), (None, 8)), ["key"])
-    table.upsert(pairs(spark, ("d", 9)), ["key"], replacing=pairs(spark, ("d", 0), ("b", 0)))
+    added = table.upsert(pairs(spark, ("d", 9)), ["key"], pairs(spark, ("d", 0), ("b", 0)))
     assert content(table) == [("a", 6), ("c", 4), ("d", 9), (None, 8)]
-    assert table.last_written().collect() == [("d", 9)]
+    assert added.collect() == [("d", 9)]
     with pytest.raises(ValueError, match="keyed by"):
         table.upsert(pairs(spark), ["value"])
 
@@ -38,7 +38,8 @@ def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, table):
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing, ["key"])
     assert content(table) == [("a", 1)]
-    assert content(table.upsert(pairs(spark, ("a", 3)), ["key"])) == [("a", 3)]
+    table.upsert(pairs(spark, ("a", 3)), ["key"])
+    assert content(table) == [("a", 3)]
 
 
 def test_compaction_keeps_rows_partitions_and_old_files(spark, table, tmp_path):
@@ -46,12 +47,23 @@ def test_compaction_keeps_rows_partitions_and_old_files(spark, table, tmp_path):
     table.upsert(pairs(spark, ("a", 3)), ["key"], partition_by=["key"])
     files_before = set(tmp_path.rglob("*"))
 
-    assert content(table.compact()) == [("a", 3), ("b", 2)]
+    table.compact()
+    assert content(table) == [("a", 3), ("b", 2)]
     assert files_before < set(tmp_path.rglob("*"))
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"key=a", "key=b"}
     assert len(table.obsolete_folders()) == 3
 
 
+def test_many_upserts_are_merged_into_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_WIDTH", 2)
+    table.replace(pairs(spark, ("gone", 0), ("kept", 0)))
+    table.upsert(pairs(spark), ["key"], replacing=pairs(spark, ("gone", 0)))
+    for value, key in enumerate("abac"):
+        assert table.upsert(pairs(spark, (key, value)), ["key"]).collect() == [(key, value)]
+    assert content(table) == [("a", 2), ("b", 1), ("c", 3), ("kept", 0)]
+    assert len({Path(file).parent.name for file in table.read().inputFiles()}) == 3
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):

@@ -62,10 +62,10 @@ def test_a_stopped_merge_is_invisible_and_a_repeated_one_changes_nothing(
 ):
     commit = Table._commit
 
-    def stop_before_the_merge_counts(table, *record):
+    def stop_before_the_merge_counts(table, state):
         if table.path.endswith("/archive") and table.exists():
             raise KeyboardInterrupt
-        return commit(table, *record)
+        commit(table, state)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "_commit", stop_before_the_merge_counts)

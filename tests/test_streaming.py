@@ -54,12 +54,12 @@ def interrupted(request, spark, tmp_path_factory):
     """
     parts, doomed, commit = deliveries(odd_lab.tables(seed=1)), set(), Table._commit
 
-    def commit_and_maybe_die(table, *record):
-        committed, output = commit(table, *record), table.path.rpartition("/")[0]
+    def commit_and_maybe_die(table, state):
+        commit(table, state)
+        output = table.path.rpartition("/")[0]
         if output in doomed:
             doomed.remove(output)
             raise RuntimeError("power cut")
-        return committed
 
     def run(name):
         folder = tmp_path_factory.mktemp(name)
