@@ -16,7 +16,7 @@ def steady_sum(value: Column) -> Column:
     """Aggregate: a sum whose last digit does not depend on the order of the rows.
 
     That digit decides how a mean at an exact half is rounded. The coarse and the fine parts of
-    measured values each add up without error, so only the final addition rounds.
+    measured values each add up without error, so only the final addition is inexact.
     """
     fine = value % 2.0**-20
     return F.sum(value - fine) + F.sum(fine)

@@ -101,10 +101,11 @@ def feed_latch(launches: DataFrame, force_readings: DataFrame, packets: DataFram
         ]
     )
     is_reading, order = F.col("is_reading"), ["arrived_at", "is_reading", "seq"]
+    regulated = launches.where(F.col("logger") == "regulation").select("launch_id")
 
     def latch(rows: DataFrame, launch: Groups) -> DataFrame:
         merged = launch.scan(
-            launch.distinct(rows, order),
+            launch.distinct(launch.look_up(rows, regulated), order),
             order,
             packet=folds.latest(F.when(~is_reading, F.struct("seq", "arrived_at", "feed_mm_s"))),
             received=folds.running_count(~is_reading),
@@ -121,9 +122,7 @@ def feed_latch(launches: DataFrame, force_readings: DataFrame, packets: DataFram
             F.greatest(fresh - 1, F.lit(0)).alias("overwritten"),
         )
 
-    regulated = launches.where(F.col("logger") == "regulation")
-    wanted = events.join(regulated, "launch_id", "left_semi")
-    return by_group(wanted, LAUNCH, latch, sized_by=[force_readings, packets])
+    return by_group(events, LAUNCH, latch, sized_by=[force_readings, packets])
 
 
 def messages_of(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -45,6 +45,10 @@ class Groups:
         """The same operations on the subgroups that further keys form."""
         return replace(self, keys=(*self.keys, *keys))
 
+    def look_up(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """The rows whose group has a row in ``table``, with the columns of that one row."""
+        return rows.join(table, list(self.keys))
+
     def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """One of each set of repeated rows, which are those of a group that tie in ``order``.
 
@@ -84,8 +88,21 @@ class Groups:
         return rows.groupBy(*self.keys).agg(found, *also).withColumns(named).drop("_quantiles")
 
 
+@dataclass(frozen=True)
 class SplitGroups(Groups):
-    """The same operations for oversized groups, which are spread over all shuffle partitions."""
+    """The same operations for oversized groups, which are spread over all shuffle partitions.
+
+    ``listed`` holds the keys of the groups if they are known to be few.
+    """
+
+    listed: DataFrame | None = None
+
+    def look_up(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        keys = list(self.keys)
+        if self.listed is None:
+            # Spark splits a skewed join only if no later step relies on its partitioning.
+            return rows.join(table, keys).hint("rebalance")
+        return rows.join(F.broadcast(table.join(self.listed, keys, "left_semi")), keys)
 
     def distinct(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return rows.dropDuplicates([*self.keys, *order])
@@ -181,7 +198,7 @@ def by_group(
         return job(rows, SplitGroups(keys))
     listed = F.broadcast(spark.createDataFrame(oversized, too_large.schema))
     small = job(join_groups(rows, listed, keys, "left_anti"), Groups(keys))
-    large = job(join_groups(rows, listed, keys, "left_semi"), SplitGroups(keys))
+    large = job(join_groups(rows, listed, keys, "left_semi"), SplitGroups(keys, listed))
     return small.unionByName(large)
 
 

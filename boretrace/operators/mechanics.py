@@ -18,7 +18,6 @@ from boretrace.operators.samples import (
     force_or_marker,
     hole_readings,
     in_hole,
-    of_runs,
     per_run,
     with_phases,
 )
@@ -69,15 +68,15 @@ def drill_depth_and_work(runs: DataFrame, samples: DataFrame) -> DataFrame:
     """
     programmed = where(F.col("drill_mode") == "constant_feed", "set_feed_mm_s")
     logged = F.coalesce("logged_feed", F.lit(0.0))
-    feed = F.when(F.col("layout") == "L6", logged).otherwise(programmed)
+    feed = F.when(F.col("layout") == "L6", logged).otherwise(F.col("set_feed"))
     lasts_s = F.greatest(F.col("next_t_s") - F.col("t_s"), F.lit(0.0))
 
     def integrate(rows: DataFrame, run: Groups) -> DataFrame:
         phased = with_phases(rows, run, logged_feed=folds.latest("feed_mm_s"))
         readings = phased.where(in_hole() & F.col("force_n").isNotNull())
         timed = run.scan(readings, FILE_ORDER, next_t_s=folds.following("t_s"))
-        labelled = of_runs(timed, runs, "layout", "drill_mode", "set_feed_mm_s")
-        return labelled.groupBy("run_id").agg(
+        fed = run.look_up(timed, runs.select("run_id", "layout", programmed.alias("set_feed")))
+        return fed.groupBy("run_id").agg(
             F.sum(F.col("force_n") * lasts_s).alias("impulse_ns"),
             F.sum(feed * lasts_s).alias("depth_mm"),
             (F.sum(F.col("force_n") * feed * lasts_s) / 1000).alias("work_j"),

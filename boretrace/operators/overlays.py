@@ -7,7 +7,7 @@ from boretrace.functions.channels import has, is_marker, where
 from boretrace.functions.numbers import record
 from boretrace.operators.groups import Groups
 from boretrace.operators.joins import fan_out, with_summary
-from boretrace.operators.samples import FILE_ORDER, breakthrough_time, of_runs, per_run
+from boretrace.operators.samples import FILE_ORDER, breakthrough_time, per_run
 from boretrace.operators.series import long_form
 
 # Legend entry and line colour of the first, second and third file of a comparison.
@@ -83,8 +83,8 @@ def overlay_until_breakthrough(runs: DataFrame, samples: DataFrame) -> DataFrame
     """Force and specimen temperature of every run with a specimen label, up to its breakthrough."""
 
     def cut(rows: DataFrame, run: Groups) -> DataFrame:
-        labelled = runs.where(F.col("specimen").isNotNull())
-        shown = of_runs(_until_breakthrough(rows, run), labelled, "specimen")
+        specimens = runs.select("run_id", "specimen").dropna()
+        shown = run.look_up(_until_breakthrough(rows, run), specimens)
         return long_form(shown, ["run_id", "row_no", "specimen", "t_s"], ["force_n", "temp1_c"])
 
     cells = per_run(samples, cut, keep=has("force_n") | has("temp1_c") | is_marker())

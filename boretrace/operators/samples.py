@@ -46,15 +46,23 @@ def per_run(
             rows = rows.where(keep)
         rows = without_nans(rows).select(*columns, is_marker().alias("is_marker"))
         if runs is not None:
-            rows = rows.join(runs, "run_id", "left_semi")
+            rows = run.look_up(rows, runs.select("run_id"))
         return job(run.distinct(rows, order), run)
 
     return by_group(samples, ["run_id"], prepared)
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Each sample once, NaN as null. Ordinary runs come out together and in file order."""
-    return per_run(samples, lambda rows, _: rows.select(*samples.columns), carry=samples.columns)
+def distinct_samples(samples: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Each sample once, NaN as null. Ordinary runs come out together and in file order.
+
+    With ``labels``, one row per run, only those runs are kept and gain its columns.
+    """
+
+    def plain(rows: DataFrame, run: Groups) -> DataFrame:
+        cells = rows.select(*samples.columns)
+        return cells if labels is None else run.look_up(cells, labels)
+
+    return per_run(samples, plain, carry=samples.columns)
 
 
 def distinct_readings(samples: DataFrame, channel: str) -> DataFrame:

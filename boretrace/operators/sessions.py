@@ -127,9 +127,9 @@ def session_logs(
     messages = _message_events(force_readings, temp_readings, feed_packets)
 
     def write_up(rows: DataFrame, launch: Groups) -> DataFrame:
-        listed = rows.join(launches, "launch_id", "left_semi")
+        listed = launch.look_up(rows, launches.select("launch_id"))
         timeline = _with_logger_state(launch.distinct(listed, _CLOCK_ORDER), launch)
-        logged = _logged_rows(timeline.join(_loggers(launches), "launch_id"))
+        logged = _logged_rows(launch.look_up(timeline, _loggers(launches)))
         in_arrival_order = ["arrived_at", "kind", "seq"]
         return launch.within("session_no").scan(logged, in_arrival_order, row_no=folds.position())
 
@@ -196,22 +196,6 @@ def _effects(signals: DataFrame, launch: Groups, tail: timedelta) -> DataFrame:
     return paced.withColumns({"effect_at": F.col("unheld_at") + hold, "outcome": outcome})
 
 
-def _session_signals(signals: DataFrame, tail: timedelta) -> DataFrame:
-    """The signals that belong to a session, with its number and start, and the next OFF's time."""
-    opens, stops = F.col("outcome") == "open", F.col("outcome") == "stop"
-
-    def number(rows: DataFrame, launch: Groups) -> DataFrame:
-        return launch.scan(
-            _effects(rows, launch, tail).where(F.col("outcome") != "idle_stop"),
-            ["seq"],
-            session_no=folds.running_count(opens),
-            start_at=folds.latest(where(opens, "effect_at")),
-            next_off_at=folds.following(where(stops, "effect_at")),
-        )
-
-    return by_group(signals, LAUNCH, number)
-
-
 def _event(rows: DataFrame, kind: int | Column, clock: str, **fields: Column) -> DataFrame:
     event = record(kind=kind, clock=F.col(clock), **fields).alias("event")
     return rows.select("*", event).select("launch_id", "seq", "arrived_at", "event.*")

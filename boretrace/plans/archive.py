@@ -95,7 +95,8 @@ def export_run_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = output_folder(spark, output_dir, "csv-export")
     rig, name = paths.safe_name(F.col("rig_id")), run_file_name(F.col("started_at"))
     files = runs.select("run_id", "layout", F.concat_ws("/", rig, "run_id", name).alias("path"))
-    write_run_files(files, distinct_samples(samples), ["run_id"], output)
+    lines = distinct_samples(samples, labels=runs.select("run_id", "layout"))
+    write_run_files(files, lines, ["run_id"], output)
 
     run_id = F.substring_index(F.substring_index("path", "/", -2), "/", 1).cast("long")
     file_name = F.substring_index("path", "/", -1).alias("file_name")

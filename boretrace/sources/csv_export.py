@@ -21,18 +21,17 @@ _UNWRITABLE = r'[,"\r\n]|[^\x00-\xFF]'
 def write_run_files(files: DataFrame, rows: DataFrame, key: Sequence[str], root: str) -> None:
     """Write one CSV file per row of ``files``: ``key``, ``layout`` and a ``path`` below ``root``.
 
-    ``rows`` are the files' distinct, NaN-free lines: ``key``, ``row_no`` and the cells. A file
-    without rows gets its header only, and an existing file is replaced. Lines are formatted,
-    sorted and encoded in parts of bounded size; the task that owns a file only streams those out.
+    ``rows`` are the files' distinct, NaN-free lines: ``key``, ``layout``, ``row_no`` and cells.
+    A file without rows gets its header only, and an existing file is replaced. Lines are formatted
+    and sorted in parts of bounded size; the task that owns a file only streams those out.
     """
     part_no = F.floor(F.col("row_no") / _LINES_PER_PART).alias("part_no")
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     bodies = (
-        rows.select(*key, "row_no", *CELLS)
-        .join(files.select(*key, "layout", "path"), list(key))
-        .withColumn("line", _line())
-        .groupBy(*key, "path", part_no)
+        rows.withColumn("line", _line())
+        .groupBy(*key, part_no)
         .agg(F.array_join(in_order, LINE_END).alias("text"))
+        .join(files.select(*key, "path"), list(key))
         .drop(*key)
     )
     header = by_layout({layout: F.lit(header_line(layout)) for layout in LAYOUTS})

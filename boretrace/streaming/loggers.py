@@ -147,7 +147,8 @@ def _acquire(job: StreamJob, logger: str, further_feeds: Sequence[str]) -> DataF
             job.table("bad_packets").upsert(torn, ["launch_id", "seq"])
 
     job.follow([*_BASIC_FEEDS, *further_feeds], update)
-    return rows.read().select(*SESSION, "row_no", *LAYOUTS[LOGGER_LAYOUTS[logger]])
+    layout = LOGGER_LAYOUTS[logger]
+    return rows.read().where(F.col("layout") == layout).select(*SESSION, "row_no", *LAYOUTS[layout])
 
 
 def _write_session_files(
