@@ -48,18 +48,16 @@ def refused_launches(launches: DataFrame, force_readings: DataFrame) -> DataFram
 
 def tare_force(force_readings: DataFrame) -> DataFrame:
     """Every reading that has a Z as a force in newtons against its launch's zero."""
-    return by_group(force_readings, LAUNCH, tared)
 
+    def tare(rows: DataFrame, launch: Groups) -> DataFrame:
+        # Folds skip nulls; the struct lets a first reading without Z be seen for what it is.
+        zero = folds.first(F.struct("counts"))
+        return launch.scan(launch.distinct(rows, ["seq"]), ["seq"], zero=zero)
 
-def tared(force_readings: DataFrame, launch: Groups) -> DataFrame:
-    """``tare_force`` as a step within other per-launch work."""
-    counted = force_readings.withColumn("counts", axial_counts(F.col("axes")))
-    once = launch.distinct(counted, ["seq"])
-    # Folds skip nulls; the struct lets a first reading without Z be seen for what it is.
-    zeroed = launch.scan(once, ["seq"], zero=folds.first(F.struct("counts")))
+    message = ("launch_id", "seq", "rig_id", "arrived_at")
+    counts = force_readings.select(*message, axial_counts(F.col("axes")).alias("counts"))
     force = newtons(F.col("zero.counts"), F.col("counts")).alias("force_n")
-    forces = zeroed.select("launch_id", "seq", "rig_id", "arrived_at", force)
-    return forces.where(F.col("force_n").isNotNull())
+    return by_group(counts, LAUNCH, tare).select(*message, force).dropna(subset="force_n")
 
 
 def decode_feed_packets(packets: DataFrame) -> DataFrame:

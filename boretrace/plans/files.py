@@ -11,7 +11,7 @@ from boretrace.functions.text import report_text
 from boretrace.operators import charts, file_checks, overlays
 from boretrace.operators.features import averages, by_position, with_measures
 from boretrace.sources.run_files import RunFiles, is_readable, skipped_files
-from boretrace.sources.store import save
+from boretrace.sources.store import save, save_all
 from boretrace.sources.tables import read_table, read_tables
 from boretrace.sources.uploads import land_uploads, read_uploads, upload_headers
 from boretrace.sources.workspace import checkpoint, new_name, output_folder
@@ -107,8 +107,9 @@ def write_samples(files: RunFiles, output: str, strict: bool = False) -> DataFra
     With ``strict``, a bad line or an unreadable ``.csv`` file is an error and no sample is stored.
     """
     files = files.staged()
-    bad_lines = save(files.bad_lines(), f"{output}/bad_lines")
-    skipped = save(skipped_files(files.inventory()), f"{output}/skipped_files")
+    bad_lines, skipped = save_all(
+        output, bad_lines=files.bad_lines(), skipped_files=skipped_files(files.inventory())
+    )
     if strict and not (bad_lines.isEmpty() and skipped.where("reason != 'not_csv'").isEmpty()):
         raise UnreadableInput(f"Unreadable input; see bad_lines and skipped_files in {output}")
     return save(files.samples(), f"{output}/samples")
@@ -122,9 +123,12 @@ def write_folder_report(files: RunFiles, output: str, positional: bool = True) -
     files = files.staged()
     samples = by_position(files.samples()) if positional else files.samples()
     measured = checkpoint(with_measures(files.inventory(), samples))
-    save(files.bad_lines(), f"{output}/bad_lines")
-    save(skipped_files(measured), f"{output}/skipped_files")
-    report = save(averages(measured, ["folder"], "file_count", is_readable()), f"{output}/report")
+    report, *_ = save_all(
+        output,
+        report=averages(measured, ["folder"], "file_count", counted=is_readable()),
+        bad_lines=files.bad_lines(),
+        skipped_files=skipped_files(measured),
+    )
     report.select(report_text()).write.text(f"{output}/report_text/{new_name()}")
     return report
 
@@ -134,17 +138,15 @@ def write_diagrams(files: RunFiles, kind: str, output: str) -> DataFrame:
     files = files.staged()
     fits = F.col("layout").isin(*charts.KIND_LAYOUTS[kind])
     samples = files.samples().where(fits)
-    series = save(charts.diagram_series(samples, kind), f"{output}/series")
-    save(charts.diagram_axes(series), f"{output}/axes")
-
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(~fits, "no_feed_column")
         .otherwise(F.col("obstacle"))
     )
     judged = charts.with_obstacle(files.inventory(), samples).withColumn("reason", reason)
-    skipped = judged.where(F.col("reason").isNotNull())
-    save(skipped.select("run_id", "folder", "file_name", "reason"), f"{output}/skipped_files")
+    skipped = judged.select("run_id", "folder", "file_name", "reason").dropna(subset="reason")
+    series, _ = save_all(output, series=charts.diagram_series(samples, kind), skipped_files=skipped)
+    save(charts.diagram_axes(series), f"{output}/axes")
     return series
 
 
@@ -154,10 +156,9 @@ def write_comparisons(
     """Write the tables ``curves`` and ``refused_comparisons``, and return the first."""
     files = files.staged()
     verdicts = checkpoint(overlays.validate_comparisons(picks, files.inventory()))
-    save(verdicts.where(F.col("status") != "ok"), f"{output}/refused_comparisons")
     valid = overlays.valid_picks(picks, verdicts)
     curves = overlays.comparison_curves(valid, files.samples(), channel, cut_at_any_marker)
-    return save(curves, f"{output}/curves")
+    return save_all(output, curves=curves, refused_comparisons=verdicts.where("status != 'ok'"))[0]
 
 
 def _landed(uploads: DataFrame) -> RunFiles:

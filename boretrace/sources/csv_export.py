@@ -48,7 +48,7 @@ def read_back(files: DataFrame, root: str) -> DataFrame:
     """
     wanted = files.select(F.concat_ws("/", F.lit(root), "path").alias("path"))
     found = read_tree(files.sparkSession, root, SUFFIX).join(wanted, "path", "left_semi")
-    lines = parse_lines(file_lines(found), missing_words=()).where(is_good_line())
+    lines = parse_lines(file_lines(found, F.col("path")), missing_words=()).where(is_good_line())
     return lines.select(F.col("run_id").alias("path"), F.col("row_no").alias("line_no"), *CELLS)
 
 

@@ -1,6 +1,6 @@
 """The numbered lines of run files on disk, however large a file is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boretrace.operators import folds
@@ -9,33 +9,37 @@ from boretrace.sources import paths
 from boretrace.sources.layouts import ENCODING, layout_of
 from boretrace.sources.run_files import split_lines
 
-WHOLE_FILE_BYTES = 64 * 2**20
+WHOLE_FILE_BYTES = 16 * 2**20
 
 
-def file_lines(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """``split_lines`` for the rows of Spark's binary file source, with the path as ``run_id``.
+def file_lines(
+    files: DataFrame, run_id: Column, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """``split_lines`` for the rows of Spark's binary file source. ``run_id`` derives from ``path``.
 
     A file of up to ``whole_file_bytes`` is read by one task, which numbers its lines without any
     shuffle. A larger one is read in splits by many; only the names of those are collected.
     """
     small = F.col("length") <= whole_file_bytes
-    lines = split_lines(files.where(small).withColumnRenamed("path", "run_id"))
-    large = [row.path for row in files.where(~small).select("path").collect()]
-    return lines.unionByName(_lines_of_split_files(files.sparkSession, large)) if large else lines
+    lines = split_lines(files.where(small).withColumn("run_id", run_id))
+    if large := [row.path for row in files.where(~small).select("path").collect()]:
+        split = _lines_of_split_files(files.sparkSession, large).withColumn("run_id", run_id)
+        lines = lines.unionByName(split.drop("path"))
+    return lines
 
 
 def _lines_of_split_files(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The rows of ``split_lines``. A line's place is its split's offset, then the scan order."""
+    """A line's place in its file is given by its split's offset, then by the scan order."""
     raw = spark.read.text([paths.literal(file) for file in files], lineSep="\n")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     line = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
     scanned = raw.select(
-        path.alias("run_id"),
+        path.alias("path"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("scan_order"),
         line.alias("line"),
     )
-    numbered = SplitGroups(("run_id",)).scan(
+    numbered = SplitGroups(("path",)).scan(
         scanned.where(F.col("line") != ""),
         ["file_block_start", "scan_order"],
         place=folds.position(),
@@ -43,4 +47,4 @@ def _lines_of_split_files(spark: SparkSession, files: list[str]) -> DataFrame:
     )
     layout, row_no = layout_of(F.col("header")), F.col("place") - 1
     wanted = numbered.where(layout.isNotNull() | (row_no == 0))
-    return wanted.select("run_id", layout.alias("layout"), row_no.alias("row_no"), "line")
+    return wanted.select("path", layout.alias("layout"), row_no.alias("row_no"), "line")

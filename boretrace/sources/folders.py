@@ -14,13 +14,7 @@ from boretrace.sources.layouts import SUFFIX, is_csv
 from boretrace.sources.run_files import RunFiles, parse_lines, split_lines
 from boretrace.sources.workspace import checkpoint
 
-_LISTING = {
-    "pattern": "string",
-    "folder": "string",
-    "file_name": "string",
-    "size_bytes": "long",
-    "content": "binary",
-}
+_LISTING = {"pattern": "string", "folder": "string", "file_name": "string", "content": "binary"}
 
 
 def read_folders(
@@ -36,7 +30,7 @@ def read_folders(
     if folders := dict(sought.collect()):
         files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(list(folders))
         direct = F.regexp_replace("path", r"/[^/]*\z", "").isin(*folders.values())
-        lines = lines.unionByName(file_lines(files.where(direct), whole_file_bytes))
+        lines = lines.unionByName(file_lines(files.where(direct), F.col("path"), whole_file_bytes))
     return RunFiles(listing.select("run_id", "folder", "file_name"), parse_lines(lines))
 
 
@@ -59,7 +53,7 @@ def _listing(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
                 name = entry.base_name
                 hidden = name.startswith((".", "_")) and name.endswith(SUFFIX)
                 content = paths.read_bytes(file_system, entry.path) if hidden else None
-                yield pattern, folder, name, entry.size, content
+                yield pattern, folder, name, content
 
     def list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

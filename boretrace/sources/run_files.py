@@ -98,8 +98,7 @@ def parse_lines(lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS)
         line=F.when(F.col("fault").isNotNull(), F.col("line")),
     )
     # Filters cannot be pushed through a generator. Otherwise each would repeat the whole parse.
-    carried = [name for name in lines.columns if name not in ("row_no", "line")]
-    return judged.select(*carried, F.inline(F.array(outcome)))
+    return judged.select("run_id", "layout", F.inline(F.array(outcome)))
 
 
 def is_good_line() -> Column:

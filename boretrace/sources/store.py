@@ -9,11 +9,13 @@ policy may clear.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boretrace.sources import paths
+from boretrace.sources.workspace import together
 
 # This many upserts of one age are merged into one, so a table that a stream has written a million
 # times is still read from a few dozen folders.
@@ -66,7 +68,8 @@ class Table:
         """Swap all stored rows of some keys for ``rows``, and return just those as stored.
 
         The keys are those in ``rows`` or, if given, those in ``replacing``, which must cover
-        ``rows`` and may name further keys that are to be left without rows.
+        ``rows`` and may name further keys that are to be left without rows. With no key columns
+        at all, ``rows`` are simply added.
         """
         if not self.exists():
             return self.replace(rows, partition_by)
@@ -77,16 +80,17 @@ class Table:
 
         def add(part: DataFrame, keys: DataFrame | None) -> int:
             version = self._write(part, state.partition_by)
-            named = self._rows(state, [version]) if keys is None else keys
-            named.select(*key).distinct().write.parquet(f"{self._keys}/{_VERSION}={version}")
+            if key:
+                named = self._rows(state, [version]) if keys is None else keys
+                named.select(*key).distinct().write.parquet(f"{self._keys}/{_VERSION}={version}")
             return version
 
         added = add(rows, replacing)
         versions, count = [*state.versions, added], state.upserts
         while count % MERGE_WIDTH == 0:
             versions, recent = versions[:-MERGE_WIDTH], versions[-MERGE_WIDTH:]
-            merged = self._rows(state, recent).hint("rebalance")
-            versions.append(add(merged, self._load(self._keys, state, key, recent)))
+            recent_keys = self._load(self._keys, state, key, recent) if key else None
+            versions.append(add(self._rows(state, recent).hint("rebalance"), recent_keys))
             count //= MERGE_WIDTH
         self._commit(replace(state, versions=versions))
         return self._rows(state, [added])
@@ -131,7 +135,7 @@ class Table:
         """The rows of these versions whose key no later one of them replaces."""
         columns = StructType.fromJson(state.schema).names
         rows = self._load(self.path, state, columns, versions)
-        if versions[1:]:
+        if state.key and versions[1:]:
             newer = self._load(self._keys, state, state.key, versions[1:])
             same_key = [rows[name].eqNullSafe(newer[name]) for name in state.key]
             rows = rows.join(newer, [*same_key, rows[_VERSION] < newer[_VERSION]], "left_anti")
@@ -151,6 +155,12 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path).replace(rows)
 
 
+def save_all(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """``save`` several independent tables at once, each under its name in ``folder``."""
+    writes = [partial(save, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return together(next(iter(tables.values())).sparkSession, *writes)
+
+
 def _versions_in(root: str) -> list[int]:
     names = [name.partition("=") for name in paths.names_in(root)]
     return sorted(int(number) for column, _, number in names if column == _VERSION)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boretrace.sources import paths
 from boretrace.sources.file_io import read_tree, write_files
+from boretrace.sources.file_lines import file_lines
 from boretrace.sources.layouts import SUFFIX, is_csv, layout_of
 from boretrace.sources.run_files import RunFiles, header_in, parse_lines, split_lines
 
@@ -49,5 +50,5 @@ def land_uploads(uploads: DataFrame, root: str) -> RunFiles:
     write_files(latest_revisions(uploads).where(is_csv()).select(path, "content"), root)
 
     run_id = F.regexp_extract("path", r"/(-?\d+)_[^/]*\z", 1).cast("long")
-    landed = read_tree(uploads.sparkSession, root, SUFFIX).withColumn("run_id", run_id)
-    return RunFiles(latest_revisions(uploads.select(*_CATALOG)), parse_lines(split_lines(landed)))
+    lines = file_lines(read_tree(uploads.sparkSession, root, SUFFIX), run_id)
+    return RunFiles(latest_revisions(uploads.select(*_CATALOG)), parse_lines(lines))

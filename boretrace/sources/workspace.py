@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from boretrace.sources import paths
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_Result = TypeVar("_Result")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -50,3 +56,10 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     folder = output_folder(spark, None, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(paths.literal(folder))
+
+
+def together(spark: SparkSession, *writes: Callable[[], _Result]) -> list[_Result]:
+    """Run independent writes at once, so small ones do not leave the cluster waiting."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in running]

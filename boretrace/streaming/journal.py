@@ -9,16 +9,21 @@ Messages that come in order cost only the window or session that is still open,
 launch has been running. An index of what each batch holds keeps the other batches unread.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boretrace.functions.channels import where
 from boretrace.functions.times import minute_of
 from boretrace.sources import paths
 from boretrace.sources.store import Table
 from boretrace.sources.tables import SCHEMAS
+from boretrace.sources.workspace import stage
+
+_FORCE = "force_readings"
 
 
 def beginning() -> Column:
@@ -52,8 +57,7 @@ class Journal:
             first_axes.cast("array<long>").alias("first_axes"),
         )
         index = Table(spark, f"{folder}/index")
-        numbered = entries.withColumn("batch", F.lit(batch_id).cast("long"))
-        self._entries = index.upsert(numbered, ["batch"])
+        index.upsert(entries.withColumn("batch", F.lit(batch_id).cast("long")), key=())
         self._index = index.read()
 
     def new(self, feed: str) -> DataFrame:
@@ -61,37 +65,17 @@ class Journal:
         return _of_feed(self._read([self.batch_id]), feed)
 
     def touched_launches(self) -> DataFrame:
-        """The launches in this batch, with their earliest time, ``since``, and ``first_seq``."""
-        return self._entries.groupBy("launch_id").agg(
-            F.min("first_at").alias("since"), F.min("first_seq").alias("first_seq")
+        """The launches in this batch, with the time ``since`` and the ``first_seq`` of their news.
+
+        ``zero_at`` is when the launch's first force reading so far arrived.
+        """
+        is_new = F.col("batch") == self.batch_id
+        launches = self._index.groupBy("launch_id").agg(
+            F.min(where(is_new, "first_at")).alias("since"),
+            F.min(where(is_new, "first_seq")).alias("first_seq"),
+            F.min(where(F.col("feed") == _FORCE, "first_at")).alias("zero_at"),
         )
-
-    def since(self, feed: str, starts: DataFrame) -> DataFrame:
-        """For each launch in ``starts``: at least the feed's messages from its ``since`` on."""
-        if self.batch_id == 0:
-            return self.new(feed)
-        starts = starts.select("launch_id", "since")
-        entries = self._index.join(starts, "launch_id").where("last_at >= since")
-        messages = self._held_by(entries, feed).join(starts, "launch_id")
-        return messages.where("arrived_at >= since").drop("since")
-
-    def history(self, feed: str) -> DataFrame:
-        """All of the feed's messages for the touched launches."""
-        return self.since(feed, self.touched_launches().withColumn("since", beginning()))
-
-    def first_readings(self, launches: DataFrame) -> DataFrame:
-        """The first force reading so far of each given launch, straight from the index."""
-        forces = self._index.where(F.col("feed") == "force_readings")
-        entries = forces.join(launches, "launch_id", "left_semi")
-        first = F.min(F.struct("first_seq", "rig_id", "first_at", "first_axes")).alias("first")
-        readings = entries.groupBy("launch_id").agg(first).select("launch_id", "first.*")
-        return readings.toDF("launch_id", "seq", "rig_id", "arrived_at", "axes")
-
-    def with_zeros(self, readings: DataFrame, launches: DataFrame) -> DataFrame:
-        """Force readings, plus the first readings of ``launches`` that they are tared against."""
-        if self.batch_id == 0:
-            return readings
-        return readings.unionByName(self.first_readings(launches.select("launch_id").distinct()))
+        return launches.dropna(subset="since")
 
     def touched_minutes(self, lead: timedelta = timedelta()) -> DataFrame:
         """Each ``rig_id`` and ``minute`` from ``lead`` before a launch's news to its end."""
@@ -100,18 +84,52 @@ class Journal:
         minute = _each_minute(F.col("since") - F.lit(lead), F.col("last_at"))
         return affected.select("rig_id", minute).distinct()
 
-    def during(self, feed: str, minutes: DataFrame) -> DataFrame:
-        """At least the feed's messages of the given pairs of ``rig_id`` and ``minute``."""
+    def first_readings(self) -> DataFrame:
+        """Each launch's first force reading so far, which is its zero, straight from the index."""
+        first = F.min(F.struct("first_seq", "rig_id", "first_at", "first_axes")).alias("first")
+        forces = self._index.where(F.col("feed") == _FORCE)
+        readings = forces.groupBy("launch_id").agg(first).select("launch_id", "first.*")
+        return readings.toDF(*_columns_of(_FORCE))
+
+    def since(self, starts: DataFrame, *feeds: str, zeros: bool = False) -> list[DataFrame]:
+        """Of each feed: at least the messages of each launch in ``starts`` from its ``since`` on.
+
+        With ``zeros``, the force readings also include the first ones of their launches.
+        """
         if self.batch_id == 0:
-            return self.new(feed)
+            return [self.new(feed) for feed in feeds]
+        starts = stage(starts.select("launch_id", "since"), "starts")
+        entries = self._index.join(starts, "launch_id").where("last_at >= since")
+        held = self._held_by(entries, feeds).join(starts, "launch_id")
+        return self._by_feed(held.where("arrived_at >= since"), feeds, starts if zeros else None)
+
+    def history(self, feed: str) -> DataFrame:
+        """All of the feed's messages for the touched launches."""
+        return self.since(self.touched_launches().withColumn("since", beginning()), feed)[0]
+
+    def during(self, minutes: DataFrame, *feeds: str, zeros: bool = False) -> list[DataFrame]:
+        """Like ``since``, for the given pairs of ``rig_id`` and ``minute``."""
+        if self.batch_id == 0:
+            return [self.new(feed) for feed in feeds]
+        minutes = stage(minutes, "minutes")
         covered = self._index.select("*", _each_minute(F.col("first_at"), F.col("last_at")))
         entries = covered.join(minutes, ["rig_id", "minute"], "left_semi")
-        return in_minutes(self._held_by(entries, feed), "arrived_at", minutes)
-
-    def _held_by(self, entries: DataFrame, feed: str) -> DataFrame:
-        """The feed's messages in the batches that the index entries point to."""
-        holding = entries.where(F.col("feed") == feed).select("batch").distinct().collect()
-        return _of_feed(self._read([row.batch for row in holding] or [self.batch_id]), feed)
+        held = in_minutes(self._held_by(entries, feeds), "arrived_at", minutes)
+        return self._by_feed(held, feeds, entries if zeros else None)
+
+    def _by_feed(
+        self, messages: DataFrame, feeds: Sequence[str], zeros_of: DataFrame | None
+    ) -> list[DataFrame]:
+        by_feed = {feed: _of_feed(messages, feed) for feed in feeds}
+        if zeros_of is not None:
+            zeros = self.first_readings().join(zeros_of, "launch_id", "left_semi")
+            by_feed[_FORCE] = by_feed[_FORCE].unionByName(stage(zeros, "zeros"))
+        return list(by_feed.values())
+
+    def _held_by(self, entries: DataFrame, feeds: Sequence[str]) -> DataFrame:
+        """All messages of the batches that the index entries of these feeds point to."""
+        holding = entries.where(F.col("feed").isin(*feeds)).select("batch").distinct().collect()
+        return self._read([row.batch for row in holding] or [self.batch_id])
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self._folder}/messages/batch={batch_id}"
@@ -126,5 +144,9 @@ def _each_minute(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(minute_of(start), end, step)).alias("minute")
 
 
+def _columns_of(feed: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[feed]).names
+
+
 def _of_feed(messages: DataFrame, feed: str) -> DataFrame:
-    return messages.where(F.col("feed") == feed).select(*StructType.fromDDL(SCHEMAS[feed]).names)
+    return messages.where(F.col("feed") == feed).select(*_columns_of(feed))

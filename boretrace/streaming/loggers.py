@@ -23,7 +23,7 @@ from boretrace.sources.csv_export import write_run_files
 from boretrace.sources.file_io import rename_files
 from boretrace.sources.layouts import LAYOUTS
 from boretrace.sources.store import Table
-from boretrace.sources.workspace import stage
+from boretrace.sources.workspace import stage, together
 from boretrace.streaming.job import StreamJob, StreamSettings
 from boretrace.streaming.journal import Journal, beginning
 
@@ -111,21 +111,18 @@ def _session_change(
 
     If that is no later than the launch's first force reading, the zero may be new: redo them all.
     """
-    touched = journal.touched_launches()
-    first_readings = journal.first_readings(touched)
-    since = F.when(F.col("since") > F.col("arrived_at"), F.col("since")).otherwise(beginning())
-    zeroed = touched.join(first_readings, "launch_id").select("launch_id", since.alias("since"))
-
+    since = F.when(F.col("since") > F.col("zero_at"), F.col("since")).otherwise(beginning())
+    touched = journal.touched_launches().select("launch_id", since.alias("since"))
     all_signals = session_signals(journal.history("control_signals"))
-    ongoing = all_signals.join(zeroed, "launch_id").where("end_at IS NULL OR end_at > since")
+    ongoing = all_signals.join(touched, "launch_id").where("end_at IS NULL OR end_at > since")
     signals = stage(ongoing.join(launches, "launch_id", "left_semi"), "session-signals")
+
     starts = signals.groupBy("launch_id").agg(F.min("start_at").alias("since"))
-    forces = journal.with_zeros(journal.since("force_readings", starts), starts)
-    further = {feed: journal.since(feed, starts) for feed in further_feeds}
+    forces, *further = journal.since(starts, "force_readings", *further_feeds, zeros=True)
     return _SessionChange(
         keys=signals.select(*SESSION),
-        logged=logged_sessions(launches, sessions_of(signals), first_readings),
-        logs=session_logs(launches, signals, forces, **further),
+        logged=logged_sessions(launches, sessions_of(signals), journal.first_readings()),
+        logs=session_logs(launches, signals, forces, **dict(zip(further_feeds, further))),
     )
 
 
@@ -133,19 +130,22 @@ def _acquire(job: StreamJob, logger: str, further_feeds: Sequence[str]) -> DataF
     """Keep ``files/<launch_id>/output_<start>.csv`` and the logger's tables up to date."""
     rows = job.table("session_logs")
 
-    def update(journal: Journal) -> None:
-        own = job.lookup("logger_launches").where(F.col("logger") == logger)
+    def log_sessions(journal: Journal, own: DataFrame) -> None:
         change = _session_change(journal, own, further_feeds)
-        logs = change.store(rows, change.logs)
-        _write_session_files(job, change, logs, journal.batch_id)
+        _write_session_files(job, change, change.store(rows, change.logs), journal.batch_id)
 
-        touched = own.join(journal.touched_launches(), "launch_id", "left_semi")
-        refused = refused_launches(touched, journal.first_readings(touched))
+    def list_rejects(journal: Journal, own: DataFrame) -> None:
+        touched = journal.touched_launches()
+        refused = refused_launches(own.join(touched, "launch_id"), journal.first_readings())
         job.table("refused_launches").upsert(refused, ["launch_id"], replacing=touched)
         if "feed_packets" in further_feeds:
             torn = malformed_packets(journal.new("feed_packets"))
             job.table("bad_packets").upsert(torn, ["launch_id", "seq"])
 
+    def update(journal: Journal) -> None:
+        own = job.lookup("logger_launches").where(F.col("logger") == logger)
+        together(job.spark, lambda: log_sessions(journal, own), lambda: list_rejects(journal, own))
+
     job.follow([*_BASIC_FEEDS, *further_feeds], update)
     layout = LOGGER_LAYOUTS[logger]
     return rows.read().where(F.col("layout") == layout).select(*SESSION, "row_no", *LAYOUTS[layout])

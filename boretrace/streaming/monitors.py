@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boretrace.functions.times import minute_of
 from boretrace.operators import monitoring
-from boretrace.sources.workspace import checkpoint
+from boretrace.sources.workspace import checkpoint, stage
 from boretrace.streaming.job import StreamJob, StreamSettings
 from boretrace.streaming.journal import Journal, in_minutes
 
@@ -39,7 +39,7 @@ def stream_rig_rates(
     rates = job.table("rig_rates")
 
     def update(journal: Journal) -> None:
-        readings = [journal.during(feed, journal.touched_minutes()) for feed in _SENSORS]
+        readings = journal.during(journal.touched_minutes(), *_SENSORS)
         rates.upsert(monitoring.rig_rates(*readings), _RIG_WINDOW)
 
     job.follow(_SENSORS, update)
@@ -58,14 +58,15 @@ def stream_overheat_alerts(
             alerts.upsert(monitoring.overheat_alerts(journal.history("temp_readings")), key)
             return
         # Go back to the first new reading, or to the start of the alert that was open then.
-        touched = journal.touched_launches()
+        touched = journal.touched_launches().select("launch_id", "since", "first_seq")
         unsettled = F.coalesce(F.col("cleared_at") >= F.col("since"), F.lit(True))
         reopened = alerts.read().join(touched, "launch_id").where(unsettled)
         restarts = touched.union(reopened.select("launch_id", "raised_at", "raised_seq"))
         earliest = [F.min(name).alias(name) for name in ("since", "first_seq")]
         starts = checkpoint(restarts.groupBy("launch_id").agg(*earliest))
-        readings = journal.since("temp_readings", starts).join(starts, "launch_id")
-        redone = checkpoint(monitoring.overheat_alerts(readings.where("seq >= first_seq")))
+        [readings] = journal.since(starts, "temp_readings")
+        from_start = readings.join(starts, "launch_id").where("seq >= first_seq")
+        redone = checkpoint(monitoring.overheat_alerts(from_start))
         alerts.upsert(redone, key, replacing=redone.select(key).union(reopened.select(key)))
 
     job.follow(["temp_readings"], update)
@@ -85,7 +86,7 @@ def stream_sensor_uptime(
     def update(journal: Journal) -> None:
         touched = journal.touched_launches()
         starts = touched.withColumn("since", minute_of(F.col("since")))
-        minutes = monitoring.uptime_by_minute(journal.since("force_readings", starts))
+        minutes = monitoring.uptime_by_minute(*journal.since(starts, "force_readings"))
         pieces.upsert(minutes, ["launch_id", "minute"])
         joined = monitoring.sensor_uptime(pieces.read().join(touched, "launch_id", "left_semi"))
         stretches.upsert(joined, ["launch_id"])
@@ -102,9 +103,9 @@ def stream_force_during_reads(
     pairs = job.table("force_during_reads")
 
     def update(journal: Journal) -> None:
-        reads = journal.since("temp_readings", journal.touched_launches())
+        [reads] = journal.since(journal.touched_launches(), "temp_readings")
         starts = reads.groupBy("launch_id").agg(F.min("asked_at").alias("since"))
-        forces = journal.with_zeros(journal.since("force_readings", starts), starts)
+        [forces] = journal.since(starts, "force_readings", zeros=True)
         pairs.upsert(monitoring.force_during_reads(forces, reads), ["launch_id", "seq"])
 
     job.follow(_SENSORS, update)
@@ -120,11 +121,10 @@ def stream_overload_windows(
 
     def update(journal: Journal) -> None:
         # Windows that start in a changed minute may end in the next one.
-        changed = journal.touched_minutes(lead=timedelta(seconds=1))
+        changed = stage(journal.touched_minutes(lead=timedelta(seconds=1)), "minutes")
         following = changed.withColumn("minute", F.col("minute") + F.lit(timedelta(minutes=1)))
-        readings = journal.during("force_readings", changed.union(following))
-        tared_on = journal.with_zeros(readings, launches=readings)
-        overloads = monitoring.overload_windows(job.lookup("rigs"), tared_on)
+        [readings] = journal.during(changed.union(following), "force_readings", zeros=True)
+        overloads = monitoring.overload_windows(job.lookup("rigs"), readings)
         # A late zero can also take a warning back.
         seen = monitoring.sliding_seconds(readings, "arrived_at").select(_RIG_WINDOW)
         warnings.upsert(

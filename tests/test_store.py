@@ -64,6 +64,13 @@ def test_many_upserts_are_merged_into_few_folders(spark, table, monkeypatch):
     assert len({Path(file).parent.name for file in table.read().inputFiles()}) == 3
 
 
+def test_without_a_key_rows_are_added(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_WIDTH", 2)
+    for value in range(4):
+        table.upsert(pairs(spark, ("a", value)), key=())
+    assert content(table) == [("a", value) for value in range(4)]
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):

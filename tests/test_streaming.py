@@ -150,12 +150,11 @@ def test_messages_in_order_leave_older_batches_unread(spark, tmp_path):
         feed = F.lit("force_readings")
         journal = Journal(spark, f"file:{tmp_path}", batch.withColumn("feed", feed), batch_id)
 
-    touched = journal.touched_launches()
     for recent in (
-        journal.since("force_readings", touched),
-        journal.during("force_readings", journal.touched_minutes()),
+        journal.since(journal.touched_launches(), "force_readings"),
+        journal.during(journal.touched_minutes(), "force_readings"),
     ):
-        readings = journal.with_zeros(recent, touched)
+        readings = recent["force_readings"]
         assert [row["axes"][2] for row in records(readings, "seq")] == [0, 2]
         opened = {Path(file).parent.name for file in readings.inputFiles() if "/messages/" in file}
         assert opened == {"batch=2"}
