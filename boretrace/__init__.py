@@ -1,14 +1,14 @@
 """Analytics for the force, feed and temperature logs of drilling rigs, on Spark.
 
-``sources`` reads and writes data, ``functions`` holds column expressions, ``operators`` and
-``models`` turn DataFrames into DataFrames, and ``plans`` and ``streaming`` join them into jobs.
+The jobs are in ``plans`` (batch) and ``streaming``. ``sources``, ``operators`` and ``functions``
+hold what several of them need: the run file format, the handling of hot groups, and decoders.
 """
 
 import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few helpers that run inside tasks travel with the task, so executors need no installed copy.
+# The few functions that run inside tasks travel with the task, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

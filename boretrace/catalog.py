@@ -1,47 +1,76 @@
-"""All jobs by name."""
+"""All jobs by name, and what they return, stated a second time in plain SQL (DuckDB's dialect).
+
+The statements lie in ``sql`` folders beside the jobs and favour clarity over speed. They document
+the results, and the tests compare each job with its statement. A file's ``-- uses:`` line names the
+other files that it reads as views.
+"""
 
 import inspect
+import re
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from boretrace.plans import (
     archive,
-    conversions,
-    curves,
-    files,
+    charts,
+    drilling,
+    feeds,
     fits,
     fleet,
-    recordings,
-    runs,
+    learning,
+    reports,
+    series,
+    sessions,
+    similarity,
     studies,
+    tool_logs,
 )
-from boretrace.streaming import loggers, monitors, reports
-
-Job = Callable[..., DataFrame]
+from boretrace.streaming import loggers, monitors
 
-_BATCH = (files, archive, runs, curves, studies, fleet, fits, recordings, conversions)
-_STREAMING = (loggers, monitors, reports)
+JOB_MODULES = (
+    reports,
+    charts,
+    archive,
+    series,
+    drilling,
+    studies,
+    fleet,
+    fits,
+    similarity,
+    learning,
+    feeds,
+    sessions,
+    tool_logs,
+    loggers,
+    monitors,
+)
 
+# A job is a public function of those modules that takes ``(spark, data_dir)``.
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in JOB_MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and not name.startswith("_")
+    and "data_dir" in inspect.signature(function).parameters
+}
 
-def jobs() -> dict[str, Job]:
-    """The public functions of ``plans`` and ``streaming`` that take ``(spark, data_dir)``."""
-    return {
-        name: function
-        for module in (*_BATCH, *_STREAMING)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and takes(function, "data_dir")
-    }
+SQL_FILES = {file.stem: file for file in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def takes(job: Job, parameter: str) -> bool:
-    """Whether the job has a parameter: ``settings`` marks streams, ``output_dir`` writers."""
-    return parameter in inspect.signature(job).parameters
+def sql_statement(name: str) -> str:
+    """The named SQL file, with all that it builds on, as one query over the input tables."""
+    steps: dict[str, str] = {}
 
+    def include(step: str) -> None:
+        text = SQL_FILES[step].read_text(encoding="utf-8")
+        for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+            for used in uses.split(", "):
+                include(used)
+        steps.setdefault(step, text)
 
-def purpose(job: Job) -> str:
-    """What the job is for, in one line."""
-    return inspect.getdoc(job).splitlines()[0]
+    include(name)
+    views = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH {views}\nSELECT * FROM {name}"

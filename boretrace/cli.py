@@ -1,21 +1,19 @@
 """The command line: the lab's everyday tools on files and feeds, and any job by name."""
 
-import argparse
+import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import SparkSession
 
-from boretrace import catalog
-from boretrace.functions.text import report_text
-from boretrace.plans import files
-from boretrace.sources import paths
-from boretrace.sources.folders import read_folders
-from boretrace.sources.run_files import RunFiles
-from boretrace.sources.store import Table, save
-from boretrace.sources.workspace import output_folder
-from boretrace.streaming.job import StreamSettings
+from boretrace.catalog import JOBS
+from boretrace.plans.archive import UnreadableInput, ingest
+from boretrace.plans.charts import draw_comparisons, draw_diagrams
+from boretrace.plans.reports import REPORT_LABELS, report_on_folders
+from boretrace.sources.run_files import load_folders
+from boretrace.sources.storage import file_type, new_shared_folder, qualify
 
 SHOWN_ROWS = 20
 
@@ -27,35 +25,48 @@ class UsageError(Exception):
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
+    if arguments.command is None:
+        for name, job in JOBS.items():
+            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+        return 0
+    if arguments.paths == []:
+        print("No folder or file was given.", file=sys.stderr)
+        return 1
+
+    # Master and resources come from spark-submit.
+    builder = SparkSession.builder.appName("boretrace").config("spark.ui.enabled", "false")
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
-        arguments.command(arguments)
-    except (UsageError, files.UnreadableInput) as error:
+        paths = arguments.paths or []
+        if missing := [path for path in paths if file_type(spark, path) == FileType.NotFound]:
+            raise UsageError(f"Not found: {', '.join(missing)}")
+        output_dir = arguments.output or new_shared_folder(spark, "results")
+        print(f"Results go to {output_dir}")
+        arguments.command(spark, arguments, output_dir)
+    except (UsageError, UnreadableInput) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
 def _parser() -> ArgumentParser:
-    parser = argparse.ArgumentParser(prog="boretrace", description=__doc__)
+    parser = ArgumentParser(prog="boretrace", description=__doc__)
+    parser.set_defaults(command=None, paths=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable, purpose: str, **defaults: str) -> ArgumentParser:
+    def on_files(name: str, command: Callable, purpose: str, **defaults: str) -> ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(command=command, **defaults)
-        return options
-
-    def on_files(name: str, command: Callable, purpose: str, **defaults: str) -> ArgumentParser:
-        options = add(name, command, purpose, **defaults)
         options.add_argument("paths", nargs="*", help="run files, or folders that hold them")
         options.add_argument("--output", help="folder for the results")
         return options
 
     def on_tables(name: str, purpose: str, **defaults: str) -> ArgumentParser:
-        options = add(name, _run_job, purpose, **defaults)
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.set_defaults(command=_run_job, **defaults)
         options.add_argument("--input", required=True, help="folder that holds the input tables")
         options.add_argument("--output", help="folder for the results")
         options.add_argument("--state", help="streams: folder for the restart state")
-        options.add_argument("--files-per-batch", type=int, help="streams: files per micro-batch")
         options.add_argument("--every", help='streams: keep running at this pace, as "10 seconds"')
         return options
 
@@ -69,93 +80,54 @@ def _parser() -> ArgumentParser:
         purpose = f"Overlay the {quantity} of three run files."
         compare = on_files(f"compare-{quantity}", _compare, purpose, channel=channel)
         compare.add_argument("--cut", action="store_true", help="end the curves at breakthrough")
-    ingest = on_files("ingest", _ingest, "Load run files into a table of samples.")
-    ingest.add_argument("--strict", action="store_true", help="fail on any bad line or file")
+    load = on_files("ingest", _ingest, "Load run files into a table of samples.")
+    load.add_argument("--strict", action="store_true", help="fail on any bad line or file")
     run = on_tables("run", "Run any job on the input tables.")
-    run.add_argument("job", choices=list(catalog.jobs()), metavar="job")
-    add("list", _list_jobs, "List the jobs that can be run.")
-    compact = add("compact-table", _compact_table, "Fold a table's upserts into one version.")
-    compact.add_argument("path", help="folder of the table")
+    run.add_argument("job", choices=list(JOBS), metavar="job")
+    commands.add_parser("list", help="List the jobs that can be run.")
     return parser
 
 
-def _session() -> SparkSession:
-    """The running session or a new one. Master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("boretrace").config("spark.ui.enabled", "false")
-    return SparkSession.getActiveSession() or builder.getOrCreate()
-
-
-def _run_files(arguments: Namespace) -> tuple[RunFiles, str]:
-    """The files that the command names, and its output folder."""
-    if not arguments.paths:
-        raise UsageError("No folder or file was given.")
-    spark = _session()
-    missing = [path for path in arguments.paths if not paths.exists(paths.qualify(spark, path))]
-    if missing:
-        raise UsageError(f"Not found: {', '.join(missing)}")
-    return read_folders(spark, arguments.paths), _output(arguments)
+def _report(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
+    files, lines = load_folders(spark, arguments.paths)
+    report = report_on_folders(files, lines, output_dir, by_position=not arguments.by_name)
+    for folder in report.orderBy("folder").take(len(arguments.paths)):
+        print(f"[{folder.folder}]")
+        for name, label in REPORT_LABELS.items():
+            print(f"{label}: {folder[name]}")
 
 
-def _output(arguments: Namespace) -> str:
-    output = output_folder(_session(), arguments.output, "results")
-    print(f"Results go to {output}")
-    return output
+def _diagram(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
+    files, lines = load_folders(spark, arguments.paths)
+    draw_diagrams(files, lines, arguments.kind, output_dir)
+    spark.read.parquet(f"{output_dir}/axes").show(SHOWN_ROWS, truncate=False)
+    spark.read.parquet(f"{output_dir}/skipped_files").show(SHOWN_ROWS, truncate=False)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
-
-
-def _report(arguments: Namespace) -> None:
-    report = files.write_folder_report(*_run_files(arguments), positional=not arguments.by_name)
-    for (text,) in report.orderBy("folder").select(report_text()).take(len(arguments.paths)):
-        print(text)
-
-
-def _diagram(arguments: Namespace) -> None:
-    run_files, output = _run_files(arguments)
-    files.write_diagrams(run_files, arguments.kind, output)
-    for table in ("axes", "skipped_files"):
-        _show(Table(_session(), f"{output}/{table}").read())
-
-
-def _compare(arguments: Namespace) -> None:
-    run_files, output = _run_files(arguments)
-    spark = _session()
-    chosen = [(1, slot, paths.qualify(spark, path)) for slot, path in enumerate(arguments.paths, 1)]
+def _compare(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
+    files, lines = load_folders(spark, arguments.paths)
+    chosen = [(1, slot, qualify(spark, path)) for slot, path in enumerate(arguments.paths, 1)]
     picks = spark.createDataFrame(chosen, "comparison_id long, slot int, run_id string")
-    files.write_comparisons(picks, run_files, arguments.channel, output, arguments.cut)
-    refusal = Table(spark, f"{output}/refused_comparisons").read().first()
+    draw_comparisons(picks, files, lines, arguments.channel, output_dir, arguments.cut)
+    refusal = spark.read.parquet(f"{output_dir}/refused_comparisons").first()
     if refusal and refusal.bad_slot:
         raise UsageError(f"Not a readable run file: {arguments.paths[refusal.bad_slot - 1]}")
     if refusal:
         raise UsageError("A comparison takes exactly three files.")
 
 
-def _ingest(arguments: Namespace) -> None:
-    samples = files.write_samples(*_run_files(arguments), strict=arguments.strict)
+def _ingest(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
+    files, lines = load_folders(spark, arguments.paths)
+    samples = ingest(files, lines, output_dir, arguments.strict)
     print(f"Loaded {samples.count()} samples.")
 
 
-def _run_job(arguments: Namespace) -> None:
-    job, output = catalog.jobs()[arguments.job], _output(arguments)
-    if catalog.takes(job, "settings"):
-        pace = (arguments.files_per_batch, arguments.every)
-        _show(job(_session(), arguments.input, StreamSettings(output, arguments.state, *pace)))
-        return
-    options = {"output_dir": output} if catalog.takes(job, "output_dir") else {}
-    _show(save(job(_session(), arguments.input, **options), f"{output}/result"))
-
-
-def _list_jobs(_: Namespace) -> None:
-    for name, job in catalog.jobs().items():
-        print(f"{name:34}{catalog.purpose(job)}")
-
-
-def _compact_table(arguments: Namespace) -> None:
-    table = Table(_session(), arguments.path)
-    if not table.exists():
-        raise UsageError(f"Not a stored table: {arguments.path}")
-    table.compact()
-    for folder in table.obsolete_folders():
-        print(f"No longer needed: {folder}")
+def _run_job(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
+    job = JOBS[arguments.job]
+    options = {"output_dir": output_dir, "state_dir": arguments.state}
+    if arguments.every:
+        options["trigger"] = {"processingTime": arguments.every}
+    accepted = inspect.signature(job).parameters.keys() & options.keys()
+    result = job(spark, arguments.input, **{name: options[name] for name in accepted})
+    result.write.mode("overwrite").parquet(f"{output_dir}/result")
+    spark.read.parquet(f"{output_dir}/result").show(SHOWN_ROWS, truncate=False)

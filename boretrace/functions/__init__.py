@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark functions and run in the JVM."""
+"""The vocabulary of the rigs, and column expressions that several jobs need."""

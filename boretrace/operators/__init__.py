@@ -1 +1 @@
-"""Transformations that take DataFrames and return DataFrames."""
+"""Windows and quantiles that stay distributed when one group holds much of the data."""

@@ -1,5 +1,5 @@
 """Batch jobs. Each takes ``(spark, data_dir)``, reads the tables there and returns its result.
 
-Jobs that also store something take an ``output_dir``; without one they use a new folder under
+Jobs that also store tables take an ``output_dir``; without one they use a new folder under
 ``spark.checkpoint.dir``. The files in ``sql`` state the same results in plain SQL.
 """

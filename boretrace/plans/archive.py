@@ -1,19 +1,184 @@
-"""Jobs that keep the archive of run samples: merging, compacting, exporting and checking it."""
+"""Getting run files into the archive and out again, and checking both.
 
-from pyspark.sql import DataFrame, SparkSession
+A run's file is its upload with the highest revision. It is *readable* if its name ends in ``.csv``
+and its first line is the header of one of the two layouts.
+"""
+
+import math
+
+from pyarrow.fs import FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boretrace.functions.channels import CELLS, is_marker
-from boretrace.functions.times import run_file_name
-from boretrace.operators import quality
-from boretrace.operators.samples import distinct_samples
-from boretrace.sources import paths
-from boretrace.sources.csv_export import read_back, write_run_files
-from boretrace.sources.run_files import is_readable, skipped_files
-from boretrace.sources.store import Table, save
-from boretrace.sources.tables import read_tables
-from boretrace.sources.uploads import read_uploads
-from boretrace.sources.workspace import checkpoint, output_folder
+from boretrace.functions.readings import CELLS, CHANNELS, MARKER, count_once
+from boretrace.operators.skew import oversized_groups, window_columns
+from boretrace.sources.run_files import (
+    BINARY_FILES,
+    ENCODING,
+    FIRST_LINE,
+    HEADERS,
+    LAYOUTS,
+    file_lines,
+    file_statuses,
+    latest_revisions,
+    load_uploads,
+    parse_lines,
+    run_file_name,
+    safe_name,
+    split_lines,
+    write_run_files,
+)
+from boretrace.sources.schemas import RUN_FILES, RUN_SAMPLES, RUNS
+from boretrace.sources.storage import ensure_checkpoint_dir, file_type, new_shared_folder, qualify
+
+REQUIRED_COLUMNS = {
+    "compare_force": ("t_s", "force_n", "marker"),
+    "compare_temperature": ("t_s", "temp1_c", "marker"),
+    "constant_feed_diagram": ("t_s", "force_n", "temp1_c", "temp2_c", "marker"),
+    "regulation_diagram": ("t_s", "force_n", "feed_mm_s", "temp1_c", "temp2_c", "marker"),
+}
+
+# The loggers name a run's file after its start.
+_STAMP_IN_NAME = r"\Aoutput_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)([0-5]\d)"
+# After the first line: anything but line ends.
+_SECOND_LINE = rf"{FIRST_LINE}(?:\r?\n)*+(?!\r?\z)"
+
+
+class UnreadableInput(ValueError):
+    """A strict load met a line or a file that it cannot read."""
+
+
+def ingest_run_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the run files of both layouts into one typed table that keeps their line order."""
+    output_dir = output_dir or new_shared_folder(spark, "ingest")
+    uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
+    files, lines = load_uploads(uploads)
+    return ingest(files, lines, output_dir)
+
+
+def ingest(files: DataFrame, lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
+    """Write the tables ``samples``, ``bad_lines`` and ``skipped_files``, and return the first.
+
+    Bad lines leave gaps in ``row_no``. With ``strict``, a bad line or an unreadable ``.csv`` file
+    is an error and no sample is stored.
+    """
+    bad_lines = lines.where(F.col("reason").isNotNull()).select(
+        "run_id", "row_no", "reason", "cell_no", "line"
+    )
+    bad_lines.write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
+    skipped_files = files.where(F.col("layout").isNull()).select(
+        "run_id", "folder", "file_name", F.col("status").alias("reason")
+    )
+    skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files")
+
+    broken_files = skipped_files.where(F.col("reason") != "not_csv")
+    if strict and not (bad_lines.isEmpty() and broken_files.isEmpty()):
+        raise UnreadableInput(f"Unreadable input; see bad_lines and skipped_files in {output_dir}")
+
+    samples = lines.where(F.col("is_sample")).select("run_id", "row_no", "layout", *CELLS)
+    samples.write.mode("overwrite").parquet(f"{output_dir}/samples")
+    return files.sparkSession.read.schema(samples.schema).parquet(f"{output_dir}/samples")
+
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every uploaded file whether it loads, its layout, lines and named start time."""
+    uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
+
+    size = F.length("content").cast("long").alias("size_bytes")
+    revisions = uploads.groupBy("run_id").agg(F.count_distinct("revision").alias("revisions"))
+    catalog = (
+        latest_revisions(uploads.select("run_id", "revision", "folder", "file_name", size))
+        .join(revisions, "run_id")
+        .select("run_id", "revision", "revisions", "folder", "file_name", "size_bytes")
+    )
+    csv_files = latest_revisions(uploads).where(F.col("file_name").endswith(".csv"))
+    inventory = file_statuses(catalog, parse_lines(split_lines(csv_files)))
+
+    year, *month_to_second = (
+        F.regexp_extract("file_name", _STAMP_IN_NAME, part).try_cast("int") for part in range(1, 7)
+    )
+    named_at = F.when(year > 0, F.try_make_timestamp_ntz(year, *month_to_second))
+    return inventory.withColumn("named_at", named_at)
+
+
+def bad_line_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List every line that loading rejects, with its place and reason, so it can be repaired."""
+    output_dir = output_dir or new_shared_folder(spark, "quarantine")
+    uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
+
+    csv_files = latest_revisions(uploads).where(F.col("file_name").endswith(".csv"))
+    bad_lines = (
+        parse_lines(split_lines(csv_files))
+        .where(F.col("reason").isNotNull())
+        .select("run_id", "row_no", "reason", "cell_no", "line")
+    )
+    bad_lines.write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
+    return spark.read.schema(bad_lines.schema).parquet(f"{output_dir}/bad_lines")
+
+
+def missing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which required columns each uploaded file lacks for each chart job."""
+    uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
+
+    # The header is cut out where the upload is read, so no content is shuffled.
+    names = F.split(F.regexp_extract(F.decode("content", ENCODING), FIRST_LINE, 1), ",")
+    headers = uploads.select("run_id", "revision", "file_name", names.alias("names"))
+
+    def need(job: str, column: str) -> Column:
+        accepted = {layout[column] for layout in LAYOUTS.values() if column in layout}
+        return F.struct(
+            F.lit(job).alias("job"),
+            F.lit(column).alias("column_name"),
+            F.lit(sorted(accepted)).alias("accepted"),
+        )
+
+    needs = [need(job, column) for job, columns in REQUIRED_COLUMNS.items() for column in columns]
+    return (
+        latest_revisions(headers)
+        .where(F.col("file_name").endswith(".csv"))
+        .select("run_id", "names", F.inline(F.array(*needs)))
+        .where(~F.arrays_overlap("names", "accepted"))
+        .select("run_id", "job", "column_name")
+    )
+
+
+def duplicate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find run files that are stored more than once, which the reports would count twice.
+
+    Readable files with data are compared by SHA-256, which is taken where they are read. The
+    original of a group of copies is the one that was uploaded first.
+    """
+    ensure_checkpoint_dir(spark)
+    uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
+
+    text = F.decode("content", ENCODING)
+    has_data = (
+        F.col("file_name").endswith(".csv")
+        & F.regexp_extract(text, FIRST_LINE, 1).isin(*HEADERS.values())
+        & text.rlike(_SECOND_LINE)
+    )
+    digest = F.when(has_data, F.sha2("content", 256)).alias("digest")
+    files = (
+        latest_revisions(uploads.select("run_id", "revision", "folder", "uploaded_at", digest))
+        .where(F.col("digest").isNotNull())
+        .checkpoint()
+    )
+
+    groups = files.groupBy("digest").agg(
+        F.min_by("run_id", F.struct("uploaded_at", "run_id")).alias("original_run_id"),
+        F.count("*").alias("group_size"),
+    )
+    folders = files.groupBy("digest", "folder").agg((F.count("*") - 1).alias("in_same_folder"))
+    # With the summaries in stages of their own, adaptive execution can split a huge group's join.
+    return (
+        files.join(folders.hint("rebalance"), ["digest", "folder"])
+        .join(groups.where(F.col("group_size") > 1).hint("rebalance"), "digest")
+        .select("run_id", "original_run_id", "group_size", "in_same_folder")
+    )
 
 
 def upsert_run_archive(
@@ -21,47 +186,79 @@ def upsert_run_archive(
 ) -> DataFrame:
     """Merge the uploaded run files into the stored archive, replacing whole runs.
 
-    The table ``archive`` starts as ``run_samples``. The merge becomes visible all at once, so a
-    job that stops leaves no run half replaced, and running it again finishes the work.
+    The archive starts as ``run_samples``, in ``archive/load=0``. Each merge adds its rows as a
+    further load, and only then names its runs in the table ``loaded_runs``. A run consists of the
+    rows of the last load that names it. So nothing stored is rewritten, a job that stops leaves no
+    run half replaced, and running it again finishes the work.
     """
-    samples, uploads = read_tables(spark, data_dir, "run_samples", "run_files")
-    output = output_folder(spark, output_dir, "run-archive")
-    archive = Table(spark, f"{output}/archive")
-    if not archive.exists():
-        archive.replace(distinct_samples(samples))
-    before = archive.read()
-
-    files = read_uploads(uploads).staged()
-    inventory = checkpoint(files.inventory())
-    save(skipped_files(inventory), f"{output}/skipped_files")
-    merged = inventory.where(is_readable()).select("run_id", "rig_id")
-    rows = files.samples().join(merged, "run_id").select(*before.columns)
-    archive.upsert(rows, ["run_id"], replacing=merged)
-    return _merge_summary(before, merged, archive.read())
-
-
-def _merge_summary(before: DataFrame, merged: DataFrame, after: DataFrame) -> DataFrame:
-    stored = after.groupBy("run_id").agg(
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_shared_folder(spark, "run-archive")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+    uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
+
+    if file_type(spark, f"{output_dir}/loaded_runs/_SUCCESS") == FileType.NotFound:
+        clean = samples.replace(math.nan, None, CHANNELS).dropDuplicates(["run_id", "row_no"])
+        clean.write.mode("overwrite").parquet(f"{output_dir}/archive/load=0")
+        none_yet = spark.createDataFrame([], "run_id bigint, load int")
+        none_yet.write.mode("append").parquet(f"{output_dir}/loaded_runs")
+    before = archived_samples(spark, output_dir)
+    counts_before = before.groupBy("run_id").agg(F.count("*").alias("rows_before")).checkpoint()
+    last_load = spark.read.parquet(f"{output_dir}/loaded_runs").agg(F.max("load")).first()[0]
+    load = (last_load or 0) + 1
+
+    csv_files = latest_revisions(uploads).where(F.col("file_name").endswith(".csv"))
+    lines_dir = new_shared_folder(spark, "lines")
+    parse_lines(split_lines(csv_files)).write.parquet(lines_dir)
+    lines = spark.read.parquet(lines_dir)
+    files = file_statuses(latest_revisions(uploads.drop("content")), lines).checkpoint()
+    skipped_files = files.where(F.col("layout").isNull()).select(
+        "run_id", "folder", "file_name", F.col("status").alias("reason")
+    )
+    skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files")
+
+    readable = files.where(F.col("layout").isNotNull())
+    rows = lines.where(F.col("is_sample")).join(readable.select("run_id", "rig_id"), "run_id")
+    rows = rows.select(samples.columns)
+    rows.write.mode("overwrite").parquet(f"{output_dir}/archive/load={load}")
+    merged = readable.select("run_id", F.lit(load).alias("load"))
+    merged.write.mode("append").parquet(f"{output_dir}/loaded_runs")
+
+    after = archived_samples(spark, output_dir)
+    counts_after = after.groupBy("run_id").agg(
         F.count("*").alias("row_count"),
         F.max("row_no").alias("last_row_no"),
         F.max("force_n").alias("max_force_n"),
-        F.count_if(is_marker()).alias("marker_count"),
+        F.count_if(F.col("marker") == MARKER).alias("marker_count"),
     )
     action = (
-        F.when(F.col("has_file").isNull(), "kept")
+        F.when(F.col("load").isNull(), "kept")
         .when(F.col("rows_before").isNull(), "inserted")
         .otherwise("replaced")
     )
     return (
-        before.groupBy("run_id")
-        .agg(F.count("*").alias("rows_before"))
-        .join(merged.withColumn("has_file", F.lit(True)), "run_id", "full")
+        counts_before.join(merged, "run_id", "full")
         .select("run_id", action.alias("action"), "rows_before")
-        .join(stored, "run_id", "left")
+        .join(counts_after, "run_id", "left")
         .fillna(0, ["rows_before", "row_count", "marker_count"])
     )
 
 
+def archived_samples(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current samples in the output of ``upsert_run_archive``: each run's last load."""
+    stored = spark.read.schema(f"{RUN_SAMPLES}, load int").parquet(f"{output_dir}/archive")
+    last_loads = (
+        spark.read.schema("run_id bigint, load int")
+        .parquet(f"{output_dir}/loaded_runs")
+        .groupBy("run_id")
+        .agg(F.max("load").alias("last_load"))
+    )
+    return (
+        stored.join(last_loads.hint("rebalance"), "run_id", "left")
+        .where(F.col("load") == F.coalesce("last_load", F.lit(0)))
+        .drop("load", "last_load")
+    )
+
+
 def compact_run_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -69,19 +266,36 @@ def compact_run_archive(
 
     Running it again replaces the dates that the input has and leaves the others.
     """
-    runs, samples = read_tables(spark, data_dir, "runs", "run_samples")
+    output_dir = output_dir or new_shared_folder(spark, "dated-archive")
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    # Unlike dropDuplicates, this leaves each run's rows together and in order, so they compress.
+    clean = window_columns(
+        samples.replace(math.nan, None, CHANNELS),
+        partition_by=["run_id"],
+        order_by=["row_no"],
+        split=oversized_groups(samples, ["run_id"]),
+        drop_repeats=True,
+    )
     start_date = F.col("started_at").cast("date").alias("start_date")
-    labels = runs.select("run_id", "layout", "specimen", start_date)
-    dated = distinct_samples(samples).join(labels, "run_id", "left")
-    table = Table(spark, f"{output_folder(spark, output_dir, 'dated-archive')}/dated_samples")
-    table.upsert(dated, ["start_date"], partition_by=["start_date"])
-    dates = table.read().groupBy("start_date")
-    return dates.agg(
+    dated = clean.join(runs.select("run_id", "layout", "specimen", start_date), "run_id", "left")
+    (
+        # One file for a quiet day, many tasks for a busy one.
+        dated.hint("rebalance", "start_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("start_date")
+        .parquet(f"{output_dir}/dated_samples")
+    )
+
+    stored = spark.read.schema(dated.schema).parquet(f"{output_dir}/dated_samples")
+    return stored.groupBy("start_date").agg(
         F.count_distinct("run_id").alias("run_count"),
         F.count("*").alias("row_count"),
         F.count("force_n").alias("force_rows"),
         F.count(F.coalesce("temp1_c", "temp2_c")).alias("temp_rows"),
-        F.count_if(is_marker()).alias("marker_rows"),
+        F.count_if(F.col("marker") == MARKER).alias("marker_rows"),
     )
 
 
@@ -91,18 +305,69 @@ def export_run_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     A run becomes ``<rig_id>/<run_id>/output_<start>.csv``, so runs that started in the same
     second never share a file.
     """
-    runs, samples = read_tables(spark, data_dir, "runs", "run_samples")
-    output = output_folder(spark, output_dir, "csv-export")
-    rig, name = paths.safe_name(F.col("rig_id")), run_file_name(F.col("started_at"))
+    output_dir = qualify(spark, output_dir or new_shared_folder(spark, "csv-export"))
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    rig, name = safe_name(F.col("rig_id")), run_file_name(F.col("started_at"))
     files = runs.select("run_id", "layout", F.concat_ws("/", rig, "run_id", name).alias("path"))
-    lines = distinct_samples(samples, labels=runs.select("run_id", "layout"))
-    write_run_files(files, lines, ["run_id"], output)
+    rows = window_columns(
+        samples.replace(math.nan, None, CHANNELS).join(runs.select("run_id", "layout"), "run_id"),
+        partition_by=["run_id"],
+        order_by=["row_no"],
+        split=oversized_groups(samples, ["run_id"]),
+        drop_repeats=True,
+    )
+    write_run_files(files, rows, ["run_id"], output_dir)
 
-    run_id = F.substring_index(F.substring_index("path", "/", -2), "/", 1).cast("long")
-    file_name = F.substring_index("path", "/", -1).alias("file_name")
-    return read_back(files, output).select(run_id.alias("run_id"), "line_no", file_name, *CELLS)
+    exported = files.select(F.concat_ws("/", F.lit(output_dir), "path").alias("path"))
+    on_disk = (
+        spark.read.format("binaryFile")
+        .schema(BINARY_FILES)
+        .load(output_dir, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .join(exported, "path", "left_semi")
+    )
+    # Only empty cells are missing here, so a marker such as "NA" comes back as it was written.
+    lines = parse_lines(file_lines(on_disk, F.substring_index("path", "/", -2)), missing_words=())
+    return lines.where(F.col("is_sample")).select(
+        F.substring_index("run_id", "/", 1).cast("long").alias("run_id"),
+        F.col("row_no").alias("line_no"),
+        F.substring_index("run_id", "/", -1).alias("file_name"),
+        *CELLS,
+    )
 
 
 def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the run list with the samples: unlisted and empty runs, repeats and lost rows."""
-    return quality.archive_integrity(*read_tables(spark, data_dir, "runs", "run_samples"))
+    """Reconcile the run list with the samples: unlisted and empty runs, repeats and lost rows.
+
+    A logger puts a force, temperatures and a marker on rows of their own; ``mixed_rows`` do not.
+    """
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    has = {name: F.col(name).isNotNull() & ~F.isnan(name) for name in CHANNELS}
+    has_temp, has_text = has["temp1_c"] | has["temp2_c"], F.col("marker").isNotNull()
+    kinds = {
+        "nan_rows": F.greatest(*[F.isnan(name) for name in CHANNELS]),
+        "marker_rows": F.col("marker") == MARKER,
+        "other_text_rows": F.col("marker") != MARKER,
+        "mixed_rows": (has["force_n"] & (has_temp | has_text)) | (has_temp & has_text),
+    }
+    stretches = samples.groupBy("run_id", F.shiftright("row_no", 6)).agg(
+        F.count("*").alias("stored"),
+        count_once("row_no").alias("rows"),
+        F.max("row_no").alias("last_row"),
+        *[count_once("row_no", condition).alias(name) for name, condition in kinds.items()],
+    )
+    sampled = stretches.groupBy("run_id").agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("stored") - F.sum("rows")).alias("repeated_rows"),
+        (F.max("last_row") - F.sum("rows")).alias("lost_rows"),
+        *[F.sum(name).alias(name) for name in kinds],
+    )
+    return (
+        runs.select("run_id", F.lit(True).alias("listed"))
+        .join(sampled, "run_id", "full")
+        .fillna(False, ["listed"])
+        .fillna(0)
+    )

@@ -1,112 +1,442 @@
-"""Jobs that fit, search and learn over the archived runs."""
+"""Models of the physics and the equipment, fitted to the archived runs.
 
-from collections.abc import Callable
+Spark reduces the readings to sums or to tiles of bounded size. Only those reach numpy.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pandas as pd
+from numpy.polynomial import chebyshev
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boretrace.models import (
-    anomalies,
-    breakthrough,
-    controller,
-    cooling,
-    gains,
-    layers,
-    run_models,
-    warping,
+from boretrace.functions.readings import CONTACT_N, SETPOINT_N
+from boretrace.operators.skew import overlapping_blocks, oversized_groups, salt_of, window_columns
+from boretrace.plans.drilling import with_phases
+from boretrace.sources.schemas import RUN_SAMPLES, RUNS
+from boretrace.sources.storage import ensure_checkpoint_dir
+
+# Cooling: the time constants that are tried, and where their range, mapped to -1..1, is sampled.
+SHORTEST_TAU_S = 0.5
+LONGEST_TAU_S = 200.0
+_TAU_NODES = chebyshev.chebpts1(56)
+_TAU_GRID = np.linspace(-1, 1, 513)
+_BISECTIONS = 36
+
+# Layers: their least length, and how close the squared errors of two splits must be to tie.
+LEAST_LAYER_READINGS = 3
+TIE = 1e-9
+_GAIN_DIGITS = 12
+_TILE_FAN_OUT = 16
+
+# Controller: the laws that are tried, and the fewest feed changes that a fit may rest on.
+LAWS = ("P", "I", "PI", "PD", "PID")
+LEAST_FEED_STEPS = 30
+_CONTROLLER_FIT = (
+    "law string, kp double, ki double, kd double, delay_readings int, delay_s double,"
+    " steps long, r_squared double, rmse_mm_s double"
 )
-from boretrace.models.clusters import cluster_profiles
-from boretrace.models.neighbours import nearest_profiles
-from boretrace.models.profiles import force_profiles
-from boretrace.models.training import Learned
-from boretrace.sources.store import save
-from boretrace.sources.tables import read_table, read_tables
-from boretrace.sources.workspace import new_name, output_folder
 
 
-def curve_warp_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each force curve departs from its group's first run, whatever the pace."""
-    return warping.curve_warp_distance(*read_tables(spark, data_dir, "runs", "run_samples"))
+def cooling_curve_fit(
+    spark: SparkSession, data_dir: str, least_points: int = 8, least_peak_c: float = 2.0
+) -> DataFrame:
+    """Fit each run's cooling, for the time constant that sets the pause between holes.
+
+    The specimen's temperature above the room, ``y``, is fitted from its first peak on by
+    ``amplitude_c * exp(-x / tau_s)``. For a given time constant the best amplitude is ``A / B``
+    and lowers the squared error by ``A^2 / B``, with ``A = sum(y * exp(-x / tau))`` and
+    ``B = sum(exp(-2 * x / tau))``. Both sums are smooth in ``log(tau)``, so their values at a few
+    dozen Chebyshev nodes give them everywhere to rounding error. Spark adds them up at the nodes;
+    the search for the optimum needs no readings.
+    """
+    ensure_checkpoint_dir(spark)
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
 
+    x, y, moment = F.col("x"), F.col("y"), F.struct("t_s", "row_no")
+    excess = (F.col("temp1_c") - F.col("temp2_c")).alias("y")
+    readings = window_columns(
+        samples.select("run_id", "row_no", "t_s", excess).where(y.isNotNull() & ~F.isnan(y)),
+        partition_by=["run_id"],
+        order_by=["row_no"],
+        split=oversized_groups(samples, ["run_id"]),
+        drop_repeats=True,
+        overall={"peak_c": F.max(y), "peak": F.min_by(moment, F.struct(-y, moment))},
+    )
+    points = (
+        readings.where((F.col("peak_c") >= least_peak_c) & (moment >= F.col("peak")))
+        .withColumns({"peak_t_s": F.col("peak.t_s"), "salt": salt_of("row_no")})
+        .select("run_id", "salt", "peak_t_s", (F.col("t_s") - F.col("peak_t_s")).alias("x"), y)
+        .checkpoint()
+    )
 
-def layer_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the three layers of each three-layer run from the feed that the controller chose."""
-    return layers.layer_boundaries(*read_tables(spark, data_dir, "runs", "run_samples"))
+    @F.pandas_udf("amplitude_c double, tau_s double")
+    def best_fit(a_at_nodes: pd.Series, b_at_nodes: pd.Series) -> pd.DataFrame:
+        # Per run: the best grid point, refined by bisection on the slope of A^2 / B.
+        degree = len(_TAU_NODES) - 1
+        a = chebyshev.chebfit(_TAU_NODES, np.stack(a_at_nodes.to_list(), axis=1), degree)
+        b = chebyshev.chebfit(_TAU_NODES, np.stack(b_at_nodes.to_list(), axis=1), degree)
+        on_grid = chebyshev.chebvander(_TAU_GRID, degree)
+        best = np.argmax((on_grid @ a) ** 2 / (on_grid @ b), axis=0)
+        low, high = _TAU_GRID.take(best - 1, mode="clip"), _TAU_GRID.take(best + 1, mode="clip")
+        series = (a, b, chebyshev.chebder(a), chebyshev.chebder(b))
+        for _ in range(_BISECTIONS):
+            u = (low + high) / 2
+            a_at, b_at, a_slope, b_slope = (chebyshev.chebval(u, c, tensor=False) for c in series)
+            rising = a_at * (2 * a_slope * b_at - a_at * b_slope) > 0
+            low, high = np.where(rising, u, low), np.where(rising, high, u)
+        return pd.DataFrame({"amplitude_c": a_at / b_at, "tau_s": _time_constant(u)})
 
+    decay = F.exp(-x / F.col("tau_s"))
+    fits = (
+        points.withColumn("tau_s", F.explode(F.lit(_time_constant(_TAU_NODES).tolist())))
+        .groupBy("run_id", "tau_s")
+        .agg(
+            F.sum(y * decay).alias("a"),
+            F.sum(decay * decay).alias("b"),
+            F.max("salt").alias("last_salt"),
+        )
+        .groupBy("run_id", "last_salt")
+        .agg(F.sort_array(F.collect_list(F.struct("tau_s", "a", "b"))).alias("sums"))
+        .withColumn("fit", best_fit("sums.a", "sums.b"))
+        .select("run_id", F.explode(F.sequence(F.lit(0), "last_salt")).alias("salt"), "fit.*")
+    )
+    error = y - F.col("amplitude_c") * decay
+    return (
+        points.join(fits, ["run_id", "salt"])
+        .groupBy("run_id", "peak_t_s", "amplitude_c", "tau_s")
+        .agg(F.count("*").alias("points"), F.sqrt(F.avg(error * error)).alias("rmse_c"))
+        .where(F.col("points") >= least_points)
+        .select("run_id", "points", "peak_t_s", "amplitude_c", "tau_s", "rmse_c")
+    )
 
-def cooling_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each run's cooling, for the time constant that sets the pause between holes."""
-    return cooling.cooling_curve_fit(read_table(spark, data_dir, "run_samples"))
+
+def _time_constant(u: np.ndarray) -> np.ndarray:
+    """Map -1..1 onto the allowed time constants, evenly in their logarithm."""
+    return SHORTEST_TAU_S * (LONGEST_TAU_S / SHORTEST_TAU_S) ** ((u + 1) / 2)
 
 
 def rig_gain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much each rig over- or under-reads force."""
-    return gains.rig_gain_fit(*read_tables(spark, data_dir, "runs", "run_samples"))
+    """Estimate how much each rig over- or under-reads force, apart from what it happened to drill.
 
+    The log of an unregulated run's peak force is modelled as the effect of its condition (specimen,
+    drill and feed) plus that of its rig, by least squares with the squared rig effects as a
+    penalty, which makes the gains multiply to 1. Runs enter as weighted means per rig and
+    condition. The penalty is one more observation per rig, of 0 under no condition, and what the
+    model predicts for that observation is the rig's effect.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
 
-def curve_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank runs by how unusual the shape of their curves is for their specimen and mode."""
-    return anomalies.curve_anomaly_scores(*read_tables(spark, data_dir, "runs", "run_samples"))
+    peaks = (
+        samples.where((F.col("force_n") > CONTACT_N) & ~F.isnan("force_n"))
+        .groupBy("run_id")
+        .agg(F.log(F.max("force_n")).alias("log_peak"))
+    )
+    setup, is_penalty = ["specimen", "drill_mm", "set_feed_mm_s"], F.grouping("condition") == 1
+    observations = (
+        runs.where(F.col("layout") == "L5")
+        .dropna(subset=setup)
+        .withColumn("condition", F.to_json(F.struct(*setup)))
+        .join(peaks, "run_id")
+        .groupingSets([["rig_id", "condition"], ["rig_id"]], "rig_id", "condition")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.when(is_penalty, 0.0).otherwise(F.avg("log_peak")).alias("label"),
+            F.when(is_penalty, 1).otherwise(F.count("*")).alias("weight"),
+        )
+        .checkpoint()
+    )
+    rigs = observations.where(F.col("condition").isNull())
+    if observations.isEmpty():
+        return rigs.select("rig_id", "run_count", F.lit(1.0).alias("gain"))
 
+    indices, dummies = ["rig_no", "condition_no"], ["rig_dummies", "condition_dummies"]
+    stages = [
+        # "No condition" gets the spare last index, which the encoder turns into all zeros.
+        StringIndexer(inputCols=["rig_id", "condition"], outputCols=indices, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indices, outputCols=dummies),
+        VectorAssembler(inputCols=dummies, outputCol="features"),
+        LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1_000, tol=1e-14),
+    ]
+    effects = Pipeline(stages=stages).fit(observations).transform(rigs)
+    return effects.select("rig_id", "run_count", F.exp("prediction").alias("gain"))
 
-def controller_identification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the force controller's law, gains and delay from the regulated runs."""
-    runs, samples = read_tables(spark, data_dir, "runs", "run_samples")
-    return controller.controller_identification(runs, samples)
 
+def layer_boundaries(spark: SparkSession, data_dir: str, tile_places: int = 1_024) -> DataFrame:
+    """Locate the three layers of each three-layer run from the feed that the controller chose.
 
-def similar_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every run, find the five runs of the archive with the most similar force profile."""
-    return nearest_profiles(force_profiles(read_table(spark, data_dir, "run_samples")))
+    The hole's feed values are split into the three stretches of most even feed. Among splits that
+    tie, the shortest first layer wins, then the shortest second. Cutting centred values after
+    places ``i`` and ``j`` lowers their squared error by the gain
 
+        S(i)^2 / i + (S(j) - S(i))^2 / (j - i) + S(j)^2 / (n - j)
 
-def force_profile_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Group all runs into six families of force profiles, and store the ``centres``."""
-    members, centres = cluster_profiles(force_profiles(read_table(spark, data_dir, "run_samples")))
-    save(centres, f"{output_folder(spark, output_dir, 'profile-clusters')}/centres")
-    return members
+    where ``S`` is their prefix sum. The best cuts are found exactly. Places are grouped into
+    tiles, and an ordinary run is one tile. For a long run, branch and bound over ever narrower
+    tiles first discards the regions whose gain cannot be the best.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+    long_runs = oversized_groups(samples, ["run_id"])
 
+    feed, place, size = F.col("feed_mm_s"), F.col("place"), F.col("size")
+    layered = runs.where(F.col("drill_mode") == "force_three_layers")
+    feeds = (
+        with_phases(samples.join(layered, "run_id", "left_semi"), long_runs)
+        .where(F.col("in_hole") & feed.isNotNull())
+        .select("run_id", "row_no", "t_s", feed)
+    )
+    numbered = window_columns(
+        feeds,
+        partition_by=["run_id"],
+        order_by=["row_no"],
+        split=long_runs,
+        overall={"size": F.count("*"), "mean": F.avg(feed)},
+        running_sum={"place": F.lit(1)},
+    )
+    centred = feed - F.col("mean")
+    values = window_columns(
+        numbered.where(size >= 3 * LEAST_LAYER_READINGS),
+        partition_by=["run_id"],
+        order_by=["row_no"],
+        split=long_runs,
+        overall={"all_energy": F.sum(centred * centred)},
+        running_sum={"prefix": centred, "energy": centred * centred},
+    ).checkpoint()
+    places = values.where(place.between(LEAST_LAYER_READINGS, size - LEAST_LAYER_READINGS))
 
-def classify_specimen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Learn the specimen from a run's curves, to label runs and question doubtful labels."""
-    holes = run_models.hole_features(*read_tables(spark, data_dir, "runs", "run_samples"))
-    return _learn(run_models.classify_specimen, holes, output_dir)
+    # A region is a pair of tiles, one for each cut. Start from one region that covers the run.
+    regions = places.select("run_id", "size", "all_energy").distinct()
+    regions = regions.withColumns({"tile_i": F.lit(0), "tile_j": F.lit(0)})
+    width, longest = tile_places, places.agg(F.max(size)).first()[0] or 0
+    while width < longest:
+        width *= _TILE_FAN_OUT
+    while width > tile_places:
+        width //= _TILE_FAN_OUT
+        regions = _promising_parts(regions, places, width)
+    cuts = _best_cuts(regions, places, tile_places)
 
+    layer = F.when(place <= F.col("cuts.i"), 1).when(place <= F.col("cuts.j"), 2).otherwise(3)
+    each_tile = F.explode(F.sequence(F.lit(0), F.floor(size / tile_places))).alias("tile")
+    return (
+        values.withColumn("tile", F.floor(place / tile_places))
+        .join(cuts.select("run_id", each_tile, "cuts"), ["run_id", "tile"])
+        .groupBy("run_id", layer.alias("layer"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.min_by("t_s", place).alias("start_t_s"),
+            F.max_by("t_s", place).alias("end_t_s"),
+            F.avg(feed).alias("mean_feed_mm_s"),
+        )
+    )
 
-def classify_drill_mode(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Learn the drilling mode, which no logger records, and fill it in where it is missing."""
-    holes = run_models.hole_features(*read_tables(spark, data_dir, "runs", "run_samples"))
-    return _learn(run_models.classify_drill_mode, holes, output_dir)
 
+def _gain(i, sum_i, j, sum_j, size):
+    """The gain of two cuts, for numpy arrays and for Spark columns alike."""
+    return sum_i**2 / i + (sum_j - sum_i) ** 2 / (j - i) + sum_j**2 / (size - j)
 
-def predict_temperature_rise(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Predict the specimen's temperature rise, for holes drilled without a working probe."""
-    holes = run_models.hole_features(*read_tables(spark, data_dir, "runs", "run_samples"))
-    return _learn(run_models.predict_temperature_rise, holes, output_dir)
 
+def _promising_parts(regions: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """Replace each region by those of its parts, ``width`` places a side, that can be the best."""
+    outline = F.struct(
+        F.min("place").alias("start"),
+        F.max("place").alias("stop"),
+        F.min_by("prefix", "place").alias("at_start"),
+        F.min("prefix").alias("low"),
+        F.max("prefix").alias("high"),
+        F.min("energy").alias("energy_at_start"),
+        F.max("energy").alias("energy_at_stop"),
+    )
+    tiles = places.groupBy("run_id", F.floor(F.col("place") / width)).agg(outline)
+    parts = regions
+    for cut in ("i", "j"):
+        tile, first = f"tile_{cut}", F.col(f"tile_{cut}") * _TILE_FAN_OUT
+        parts = parts.withColumn(tile, F.explode(F.sequence(first, first + _TILE_FAN_OUT - 1)))
+        parts = parts.join(tiles.toDF("run_id", tile, cut), ["run_id", tile])
+
+    def layer_ceiling(low: Column, high: Column, shortest: Column, energy: Column) -> Column:
+        # No layer gains more than its largest possible sum allows, or than its squares sum to.
+        largest_sum = F.greatest(F.abs(low), F.abs(high))
+        return F.least(largest_sum**2 / F.greatest(shortest, F.lit(LEAST_LAYER_READINGS)), energy)
+
+    i, j, size = F.col("i"), F.col("j"), F.col("size")
+    middle_energy = j["energy_at_stop"] - i["energy_at_start"]
+    last_energy = F.col("all_energy") - j["energy_at_start"]
+    middle_low, middle_high = j["low"] - i["high"], j["high"] - i["low"]
+    ceiling = (
+        layer_ceiling(i["low"], i["high"], i["start"], i["energy_at_stop"])
+        + layer_ceiling(middle_low, middle_high, j["start"] - i["stop"], middle_energy)
+        + layer_ceiling(j["low"], j["high"], size - j["stop"], last_energy)
+    )
+    at_corner = _gain(i["start"], i["at_start"], j["start"], j["at_start"], size)
+    corner_is_allowed = j["start"] - i["start"] >= LEAST_LAYER_READINGS
+    reached = F.when(corner_is_allowed, F.round(at_corner, _GAIN_DIGITS))
+    judged = (
+        parts.where(F.col("tile_i") <= F.col("tile_j"))
+        .select(*regions.columns, "i.start", reached.alias("gain"), ceiling.alias("ceiling"))
+        .checkpoint()
+    )
+
+    leaders = judged.groupBy("run_id").agg(
+        F.coalesce(F.max("gain"), F.lit(-1.0)).alias("best"),
+        F.max_by("start", F.struct("gain", -F.col("start"))).alias("best_start"),
+    )
+    is_hopeless = F.col("ceiling") * (1 + TIE) < F.col("best") - TIE
+    can_only_tie = F.round("ceiling", _GAIN_DIGITS) <= F.col("best")
+    return (
+        judged.join(leaders.hint("rebalance"), "run_id")
+        .where(~is_hopeless & ~(can_only_tie & (F.col("start") > F.col("best_start"))))
+        .select(regions.columns)
+    )
 
-def predict_breakthrough(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Score drilling force readings for a breakthrough within half a second, from their past."""
-    samples = read_table(spark, data_dir, "run_samples")
-    return _learn(breakthrough.predict_breakthrough, samples, output_dir)
 
+def _best_cuts(regions: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """Per run: its ``size`` and the best ``cuts``, from a full search of each remaining region."""
 
-def _learn(
-    learner: Callable[[DataFrame, str], Learned], rows: DataFrame, output_dir: str | None
+    def search(start_i, sums_i, start_j, sums_j, size) -> list[dict]:
+        # The cuts of one region that tie with its best and beat all that come before them.
+        i = (start_i + np.arange(len(sums_i)))[:, None]
+        j = (start_j + np.arange(len(sums_j)))[None, :]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gains = _gain(i, sums_i[:, None], j, sums_j[None, :], size)
+        allowed = j - i >= LEAST_LAYER_READINGS
+        best = gains.max(where=allowed, initial=-np.inf)
+        rows, columns = np.nonzero(allowed & (gains >= best - TIE))
+        leading = np.maximum.accumulate(gains[rows, columns].round(_GAIN_DIGITS))
+        return [
+            {"i": start_i + rows[at], "j": start_j + columns[at], "gain": gain}
+            for gain, at in zip(*np.unique(leading, return_index=True))
+        ]
+
+    @F.pandas_udf("array<struct<i: long, j: long, gain: double>>")
+    def contenders(i: pd.DataFrame, j: pd.DataFrame, size: pd.Series) -> pd.Series:
+        return pd.Series(map(search, i["start"], i["sums"], j["start"], j["sums"], size))
+
+    sums = F.sort_array(F.collect_list(F.struct("place", "prefix")))["prefix"]
+    tiles = places.groupBy("run_id", F.floor(F.col("place") / width)).agg(
+        F.struct(F.min("place").alias("start"), sums.alias("sums"))
+    )
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        regions.join(tiles.toDF("run_id", "tile_i", "i"), ["run_id", "tile_i"])
+        .join(tiles.toDF("run_id", "tile_j", "j"), ["run_id", "tile_j"])
+        # These rows are small but costly. Left alone, Spark would merge their partitions.
+        .repartition(partitions, "run_id", "tile_i", "tile_j")
+        .select("run_id", "size", F.inline(contenders("i", "j", "size")))
+        # Only the leaders of the few surviving regions are left here.
+        .withColumn("best", F.max("gain").over(Window.partitionBy("run_id")))
+        .where(F.col("gain") >= F.col("best") - TIE)
+        .groupBy("run_id", "size")
+        .agg(F.min(F.struct("i", "j")).alias("cuts"))
+    )
+
+
+def controller_identification(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("specimen", "drill_mode"),
+    longest_delay: int = 15,
+    setpoint_n: float = SETPOINT_N,
 ) -> DataFrame:
-    """Train, and store the held-out ``quality`` together with the path of the saved model."""
-    output = output_folder(rows.sparkSession, output_dir, learner.__name__)
-    learned = learner(rows, f"{output}/models/{new_name()}")
-    model_path = F.lit(learned.model_path).cast("string")
-    save(learned.quality.withColumn("model_path", model_path), f"{output}/quality")
-    return learned.scored
+    """Recover the force controller's law, gains and delay from the regulated runs.
+
+    A PID controller with delay ``d`` sets ``feed(t) = kp * e + ki * integral(e) + kd * slope(e)``
+    from the force error ``e`` at ``t - d``. Between two feed values the unknown start of the
+    integral cancels, which leaves a linear regression for each delay of up to ``longest_delay``
+    readings. Spark adds up its normal equations over all runs; only these sums are solved.
+
+    Each group gets the law and delay with the lowest BIC. Gains turn newtons of missing force into
+    mm/s of feed, and are 0 for terms that the law lacks. ``r_squared`` is the share of the feed's
+    changes that the law explains; where it is low, the feed follows more than the force.
+    """
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+    long_runs = oversized_groups(samples, ["run_id"])
+    in_file_order = {"partition_by": ["run_id"], "order_by": ["row_no"], "split": long_runs}
+
+    # What the three terms are at each force reading, and were at those just before it.
+    regulated = samples.join(runs.where(F.col("layout") == "L6"), "run_id", "left_semi")
+    readings = (
+        with_phases(regulated, long_runs)
+        .where(F.col("in_hole") & F.col("force_n").isNotNull())
+        .select("run_id", "row_no", "t_s", "force_n", "feed_mm_s")
+    )
+    error, lasted_s = setpoint_n - F.col("force_n"), F.col("t_s") - F.col("t_before")
+    readings = window_columns(
+        readings, **in_file_order, lag={"t_before": F.col("t_s"), "error_before": error}
+    )
+    readings = window_columns(readings, **in_file_order, running_sum={"I": error * lasted_s})
+    slope = F.when(lasted_s > 0, (error - F.col("error_before")) / lasted_s)
+    states = readings.withColumn("state", F.struct("t_s", error.alias("P"), "I", slope.alias("D")))
+    in_block = Window.partitionBy("run_id", "block").orderBy("row_no")
+    past = F.array(*[F.lag("state", delay).over(in_block) for delay in range(longest_delay + 1)])
+    updates = (
+        overlapping_blocks(states, **in_file_order, reach=longest_delay)
+        .withColumn("past", past)
+        .where(~F.col("is_copy") & F.col("feed_mm_s").isNotNull())
+    )
+    updates = window_columns(
+        updates,
+        **in_file_order,
+        lag={"feed_before": F.col("feed_mm_s"), "past_before": F.col("past")},
+    )
+
+    def is_in_control(state: Column) -> Column:
+        # Entry, exit and glitches say nothing about the linear law.
+        return (F.abs(state["P"]) < setpoint_n / 2) & state["D"].isNotNull()
+
+    def changes(now: Column, before: Column) -> Column:
+        terms = [(now[term] - before[term]).alias(term) for term in "PID"]
+        return F.struct(*terms, (F.col("t_s") - now["t_s"]).alias("delay_s"))
+
+    # One observation per feed change ``y`` and delay. A feed that stays put is at its limit.
+    per_delay = F.posexplode(F.zip_with("past", "past_before", changes))
+    products = combinations_with_replacement("PIDy", 2)
+    equations = (
+        updates.withColumn("y", F.col("feed_mm_s") - F.col("feed_before"))
+        .where((F.col("y") != 0) & F.forall(F.concat("past", "past_before"), is_in_control))
+        .select("run_id", "y", per_delay.alias("delay_readings", "step"))
+        .select("run_id", "y", "delay_readings", "step.*")
+        .join(runs.select("run_id", *by), "run_id")
+        .groupBy(*by, "delay_readings")
+        .agg(
+            F.count("*").alias("steps"),
+            F.avg("delay_s").alias("delay_s"),
+            *[F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in products],
+        )
+        .where(F.col("steps") >= LEAST_FEED_STEPS)
+    )
+
+    def choose(delays: pd.DataFrame) -> pd.DataFrame:
+        fits = [_solve_law(sums, law) for _, sums in delays.iterrows() for law in LAWS]
+        _, best = min(fits, key=lambda fit: fit[0])
+        return delays[list(by)].head(1).assign(**best)
+
+    schema = f"{runs.select(*by).schema.toDDL()}, {_CONTROLLER_FIT}"
+    return equations.groupBy(*by).applyInPandas(choose, schema)
+
+
+def _solve_law(sums: pd.Series, law: str) -> tuple[tuple, dict]:
+    """Solve the normal equations of one law and delay. Returns its rank, lowest best, and row."""
+    gram = np.array([[sums.get(a + b, sums.get(b + a)) for b in law] for a in law])
+    moments = np.array([sums[f"{term}y"] for term in law])
+    gains = dict(zip(law, np.linalg.lstsq(gram, moments)[0]))
+    # The floor keeps rounding error from telling perfect fits apart.
+    residual = max(sums["yy"] - moments @ list(gains.values()), sums["yy"] * 1e-12)
+    steps = sums["steps"]
+    bic = steps * np.log(residual / steps) + len(law) * np.log(steps)
+    return (bic, sums["delay_readings"]), {
+        "law": law,
+        **{f"k{term.lower()}": gains.get(term, 0.0) for term in "PID"},
+        **sums[["delay_readings", "delay_s", "steps"]],
+        "r_squared": 1 - residual / sums["yy"],
+        "rmse_mm_s": np.sqrt(residual / steps),
+    }

@@ -1,74 +1,448 @@
-"""Jobs that compare specimens, drilling modes and feeds over many runs."""
+"""Statistics that compare specimens, drilling modes, drills and feeds over many runs.
 
-from pyspark.sql import DataFrame, SparkSession
+Most start from the four measures of each listed run, in long form, and leave missing values out.
+A handful of labels covers all runs, so every group here may be huge: runs are reduced before they
+meet, and exact quantiles go through ``exact_quantiles``.
+"""
 
-from boretrace.operators import cohorts, estimates, features
-from boretrace.sources.tables import read_tables
+import math
+import zlib
+from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run count and the lab's four averages, per specimen and drilling mode."""
-    return features.run_report(*read_tables(spark, data_dir, "runs", "run_samples"))
+from boretrace.functions.readings import CONTACT_N, MARKER, OVERHEAT_C
+from boretrace.operators.skew import exact_quantiles, oversized_groups, window_columns
+from boretrace.plans.drilling import with_phases
+from boretrace.plans.reports import MEASURES, measure_runs
+from boretrace.sources.schemas import RUN_SAMPLES, RUNS
+from boretrace.sources.storage import ensure_checkpoint_dir
+
+LABELS = ["specimen", "drill_mode"]
+
+# Of a normal distribution, in standard deviations: median absolute deviation and 97.5% point.
+MAD_PER_SIGMA = 0.6745
+NORMAL_975 = 1.959964
+
+# The ranks of estimated quantiles are off by at most one part in this many.
+QUANTILE_ACCURACY = 2_000
 
 
 def specimen_mode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the four run measures by specimen and drilling mode, with subtotals."""
-    return cohorts.specimen_mode_summary(*read_tables(spark, data_dir, "runs", "run_samples"))
+    """Summarise the four run measures by specimen and drilling mode, with subtotals.
+
+    A missing label is a group of its own; ``level`` tells it from a label that is not grouped on.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    values = (
+        runs.join(measure_runs(samples), "run_id")
+        .unpivot(LABELS, MEASURES, "measure", "value")
+        .where(F.col("value").isNotNull())
+        .checkpoint()
+    )
+    level = F.col("level")
+    at_each_level = (
+        values.withColumn("level", F.explode(F.lit(["specimen_mode", "specimen", "mode", "all"])))
+        .withColumn("specimen", F.when(level.isin("specimen_mode", "specimen"), F.col("specimen")))
+        .withColumn("drill_mode", F.when(level.isin("specimen_mode", "mode"), F.col("drill_mode")))
+    )
 
+    keys = ["level", *LABELS, "measure"]
+    summary = exact_quantiles(
+        at_each_level,
+        group_by=keys,
+        split=oversized_groups(at_each_level, keys),
+        value="value",
+        shares={"median": 0.5},
+        also=[
+            F.count("*").alias("run_count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        ],
+    )
+    return summary.select(*keys, "run_count", "mean", "stddev", "median", "lowest", "highest")
 
-def specimen_force_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the typical force curve and its band per specimen and mode, aligned at contact."""
-    return cohorts.specimen_force_envelope(*read_tables(spark, data_dir, "runs", "run_samples"))
+
+def specimen_force_envelope(spark: SparkSession, data_dir: str, bin_s: float = 0.25) -> DataFrame:
+    """Give the typical force curve and its band per specimen and mode, aligned at contact.
+
+    Forces are first averaged per run and time bin, so that each run weighs the same.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    points = (
+        with_phases(samples, oversized_groups(samples, ["run_id"]))
+        .where(F.col("in_hole") & F.col("force_n").isNotNull())
+        .groupBy("run_id", F.floor((F.col("t_s") - F.col("contact_t_s")) / bin_s).alias("bin"))
+        .agg(F.avg("force_n").alias("force_n"))
+        .join(runs.select("run_id", *LABELS).dropna(), "run_id")
+        .checkpoint()
+    )
+    return exact_quantiles(
+        points,
+        group_by=[*LABELS, "bin"],
+        split=oversized_groups(points, [*LABELS, "bin"]),
+        value="force_n",
+        shares={"p10_n": 0.1, "p50_n": 0.5, "p90_n": 0.9},
+        also=[F.count("*").alias("run_count"), F.avg("force_n").alias("mean_n")],
+    )
 
 
 def specimen_heat_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare specimens by their temperature above the room around breakthrough."""
-    return cohorts.specimen_heat_envelope(*read_tables(spark, data_dir, "runs", "run_samples"))
+    """Compare specimens by their temperature above the room around breakthrough.
+
+    Readings are first averaged per run and second, so that each run weighs the same.
+    """
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    rows = samples.replace(math.nan, None, ["temp1_c", "temp2_c"]).select(
+        "run_id",
+        "row_no",
+        "t_s",
+        (F.col("temp1_c") - F.col("temp2_c")).alias("excess_c"),
+        F.when(F.col("marker") == MARKER, F.col("row_no")).alias("marker_row"),
+    )
+    timed = window_columns(
+        rows.where(F.col("excess_c").isNotNull() | F.col("marker_row").isNotNull()),
+        partition_by=["run_id"],
+        order_by=["row_no"],
+        split=oversized_groups(samples, ["run_id"]),
+        drop_repeats=True,
+        overall={"break_t_s": F.min_by("t_s", "marker_row")},
+    )
+    return (
+        timed.where(F.col("break_t_s").isNotNull() & F.col("excess_c").isNotNull())
+        .groupBy("run_id", F.floor(F.col("t_s") - F.col("break_t_s")).alias("offset_s"))
+        .agg(F.avg("excess_c").alias("excess_c"))
+        .join(runs.where(F.col("specimen").isNotNull()), "run_id")
+        .groupBy("specimen", "offset_s")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.avg("excess_c").alias("mean_excess_c"),
+            F.stddev_samp("excess_c").alias("stddev_excess_c"),
+            F.max("excess_c").alias("max_excess_c"),
+        )
+    )
 
 
 def specimen_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, mode by mode, whether the substitute materials drill like the natural specimen."""
-    runs, samples = read_tables(spark, data_dir, "runs", "run_samples")
-    return cohorts.contrasts(runs, samples, between="specimen", within="drill_mode")
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+    return _welch_tests(runs, samples, between="specimen", within="drill_mode")
 
 
 def mode_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, specimen by specimen, which drilling mode is cooler, gentler or faster than another."""
-    runs, samples = read_tables(spark, data_dir, "runs", "run_samples")
-    return cohorts.contrasts(runs, samples, between="drill_mode", within="specimen")
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+    return _welch_tests(runs, samples, between="drill_mode", within="specimen")
 
 
-def overheat_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how likely each choice of mode, drill and feed is to heat a specimen to 47 °C."""
-    return cohorts.overheat_risk(*read_tables(spark, data_dir, "runs", "run_samples"))
+def _welch_tests(runs: DataFrame, samples: DataFrame, between: str, within: str) -> DataFrame:
+    """Welch's t test ``between`` the values of one label, per measure and value of another.
 
+    Only one summary row per label meets the others; runs are never paired.
+    """
+    ensure_checkpoint_dir(runs.sparkSession)
+    # Rounding can give equal values a tiny variance, so their extremes are compared.
+    variance = F.when(F.min("value") < F.max("value"), F.var_samp("value")).otherwise(0.0)
+    sides = (
+        runs.dropna(subset=[between, within])
+        .join(measure_runs(samples), "run_id")
+        .unpivot([within, between], MEASURES, "measure", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy(within, "measure", between)
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), variance.alias("variance"))
+        .where(F.col("n") >= 2)
+        .checkpoint()
+    )
+    own_columns = [between, "n", "mean", "variance"]
+    side_a = sides.withColumnsRenamed({name: f"{name}_a" for name in own_columns})
+    side_b = sides.withColumnsRenamed({name: f"{name}_b" for name in own_columns})
 
-def typical_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the most ordinary run of each specimen and mode, to stand for them on charts."""
-    return cohorts.typical_runs(*read_tables(spark, data_dir, "runs", "run_samples"))
+    label_a, label_b = F.col(f"{between}_a"), F.col(f"{between}_b")
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    u_a, u_b = F.col("variance_a") / n_a, F.col("variance_b") / n_b
+    difference = F.col("mean_a") - F.col("mean_b")
+    pairs = side_a.join(side_b, [within, "measure"]).where(label_a < label_b)
+    return pairs.select(
+        within,
+        "measure",
+        label_a,
+        label_b,
+        n_a,
+        n_b,
+        difference.alias("mean_diff"),
+        F.try_divide(difference, F.sqrt(u_a + u_b)).alias("welch_t"),
+        F.try_divide((u_a + u_b) ** 2, u_a**2 / (n_a - 1) + u_b**2 / (n_b - 1)).alias("dof"),
+    )
 
 
 def feed_rate_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how the programmed feed changes force, time and heat."""
-    return cohorts.feed_rate_effect(*read_tables(spark, data_dir, "runs", "run_samples"))
+    """Estimate how the programmed feed changes force, time and heat.
+
+    Gives the least-squares line of each measure on the feed, per specimen and drill.
+    """
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    setup = ["specimen", "drill_mm", "set_feed_mm_s"]
+    value, feed = F.col("value"), F.col("set_feed_mm_s")
+    correlation = F.try_divide(F.covar_pop(value, feed), F.stddev_pop(value) * F.stddev_pop(feed))
+    return (
+        runs.where(F.col("drill_mode") == "constant_feed")
+        .dropna(subset=setup)
+        .join(measure_runs(samples), "run_id")
+        .unpivot(setup, MEASURES, "measure", "value")
+        .where(value.isNotNull())
+        .groupBy("specimen", "drill_mm", "measure")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.regr_slope(value, feed).alias("slope"),
+            F.regr_intercept(value, feed).alias("intercept"),
+            F.when(F.min(value) < F.max(value), correlation).alias("correlation"),
+            (F.min(feed) < F.max(feed)).alias("has_several_feeds"),
+        )
+        .where(F.col("has_several_feeds"))
+        .drop("has_several_feeds")
+    )
 
 
-def hottest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hottest_runs(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List the ten hottest runs of each specimen and drilling mode."""
-    return cohorts.hottest_runs(*read_tables(spark, data_dir, "runs", "run_samples"))
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    peaks = (
+        samples.replace(math.nan, None, ["force_n", "temp1_c"])
+        .groupBy("run_id")
+        .agg(F.max("temp1_c").alias("max_temp_c"), F.max("force_n").alias("max_force_n"))
+        .where(F.col("max_temp_c").isNotNull())
+    )
+    # Spark cuts each partition to its own leaders before this shuffle, so no group is gathered.
+    hottest_first = Window.partitionBy(*LABELS).orderBy(F.desc("max_temp_c"), "run_id")
+    return (
+        runs.join(peaks, "run_id")
+        .withColumn("place", F.row_number().over(hottest_first))
+        .where(F.col("place") <= places)
+        .select("run_id", *LABELS, "place", "rig_id", "started_at", "max_temp_c", "max_force_n")
+    )
+
+
+def overheat_risk(spark: SparkSession, data_dir: str, hot_c: float = OVERHEAT_C) -> DataFrame:
+    """Estimate how likely each choice of mode, drill and feed is to heat a specimen to 47 °C.
+
+    ``risk_low`` and ``risk_high`` are Wilson's 95% interval, which stays honest for settings that
+    were tried only a few times or never overheated.
+    """
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
 
+    peaks = (
+        samples.where(F.col("temp1_c").isNotNull() & ~F.isnan("temp1_c"))
+        .groupBy("run_id")
+        .agg(F.max("temp1_c").alias("max_temp_c"))
+    )
+    settings = (
+        runs.join(peaks, "run_id")
+        .groupBy(*LABELS, "drill_mm", "set_feed_mm_s")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(F.col("max_temp_c") >= hot_c).alias("overheated"),
+        )
+    )
 
-def outlier_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag runs whose measures lie far from repeats under the same conditions."""
-    return cohorts.outlier_runs(*read_tables(spark, data_dir, "runs", "run_samples"))
+    share, prior = F.col("overheated") / F.col("run_count"), NORMAL_975**2 / F.col("run_count")
+    centre = (share + prior / 2) / (1 + prior)
+    margin = F.sqrt(prior * (share * (1 - share) + prior / 4)) / (1 + prior)
+    return settings.withColumns(
+        {
+            "risk": share,
+            "risk_low": F.greatest(centre - margin, F.lit(0.0)),
+            "risk_high": F.least(centre + margin, F.lit(1.0)),
+        }
+    )
 
 
-def approx_force_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_runs(
+    spark: SparkSession, data_dir: str, least_score: float = 3.5, least_peers: int = 5
+) -> DataFrame:
+    """Flag runs whose measures lie far from those with the same specimen, mode and drill."""
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    conditions = [*LABELS, "drill_mm"]
+    values = (
+        runs.dropna(subset=conditions)
+        .join(measure_runs(samples), "run_id")
+        .unpivot(["run_id", *conditions], MEASURES, "measure", "value")
+        .where(F.col("value").isNotNull())
+    )
+    return (
+        robust_scores(values, [*conditions, "measure"])
+        .where((F.col("peers") >= least_peers) & (F.abs("score") > least_score))
+        .select("run_id", "measure", "value", "median", "mad", "score")
+    )
+
+
+def typical_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the most ordinary run of each specimen and mode, to stand for them on charts.
+
+    Of the runs that have all four measures, it is the one whose worst modified z-score is least,
+    ties going to the smallest id.
+    """
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    values = (
+        runs.join(measure_runs(samples), "run_id")
+        .dropna(subset=[*LABELS, *MEASURES])
+        .unpivot(["run_id", *LABELS], MEASURES, "measure", "value")
+    )
+    # Rounded, so that runs placed evenly about the median tie exactly.
+    worst_score = F.round(F.coalesce(F.max(F.abs("score")), F.lit(0.0)), 9)
+    return (
+        robust_scores(values, [*LABELS, "measure"])
+        .groupBy("run_id", *LABELS)
+        .agg(worst_score.alias("worst_score"))
+        .groupBy(*LABELS)
+        .agg(
+            F.min_by("run_id", F.struct("worst_score", "run_id")).alias("run_id"),
+            F.min("worst_score").alias("worst_score"),
+            F.count("*").alias("candidates"),
+        )
+    )
+
+
+def robust_scores(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each ``value``'s modified z-score in its group (Iglewicz and Hoaglin, 1993).
+
+    The new columns are ``peers``, ``median``, ``mad`` and ``score``, null where ``mad`` is 0.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    # As one struct, the keys also join where some of them are null.
+    values = values.withColumn("peer_group", F.struct(*keys)).checkpoint()
+    large_groups = oversized_groups(values, ["peer_group"])
+
+    medians = exact_quantiles(
+        values,
+        group_by=["peer_group"],
+        split=large_groups,
+        value="value",
+        shares={"median": 0.5},
+        also=[F.count("*").alias("peers")],
+    )
+    # With the summaries in stages of their own, adaptive execution can split a large group's join.
+    offset = F.col("value") - F.col("median")
+    centred = values.join(medians.hint("rebalance"), "peer_group").checkpoint()
+    deviations = exact_quantiles(
+        centred.withColumn("distance", F.abs(offset)),
+        group_by=["peer_group"],
+        split=large_groups,
+        value="distance",
+        shares={"mad": 0.5},
+    )
+    return (
+        centred.join(deviations.hint("rebalance"), "peer_group")
+        .withColumn("score", F.try_divide(MAD_PER_SIGMA * offset, "mad"))
+        .drop("peer_group")
+    )
+
+
+def approx_force_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
+) -> DataFrame:
     """Estimate the distribution of the cutting force per specimen and mode over all readings."""
-    return estimates.approx_force_quantiles(*read_tables(spark, data_dir, "runs", "run_samples"))
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    shares = [percent / 100 for percent in percents]
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "forces"))
+    return (
+        samples.where((F.col("force_n") > CONTACT_N) & ~F.isnan("force_n"))
+        .select("run_id", "row_no", "force_n")
+        .distinct()
+        .join(runs, "run_id")
+        .groupBy(*LABELS)
+        .agg(
+            F.count("*").alias("readings"),
+            F.percentile_approx("force_n", shares, QUANTILE_ACCURACY).alias("forces"),
+        )
+        .select(*LABELS, "readings", by_percent.alias("percent", "force_n"))
+        .select(*LABELS, "percent", "readings", "force_n")
+    )
+
+
+def report_confidence_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    replicates: int = 1_000,
+    least_runs: int = 10,
+    shard_runs: int = 2_000,
+) -> DataFrame:
+    """Put 95% bootstrap intervals on each specimen's mean run measures.
+
+    A group is hashed into shards of about ``shard_runs`` that resample their own values. A lone
+    shard draws exactly its size. Several shards each draw a Poisson number around theirs, which
+    needs no coordination and differs from the exact bootstrap by about one part in the group's
+    size. Seeds come from the data, so equal input gives equal intervals.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    keys = ["specimen", "measure"]
+    values = (
+        runs.where(F.col("specimen").isNotNull())
+        .join(measure_runs(samples), "run_id")
+        .unpivot(["run_id", "specimen"], MEASURES, "measure", "value")
+        .where(F.col("value").isNotNull())
+        .checkpoint()
+    )
+    means = values.groupBy(keys).agg(F.count("*").alias("run_count"), F.avg("value").alias("mean"))
+    shard_counts = means.where(F.col("run_count") >= least_runs).select(
+        *keys, F.ceil(F.col("run_count") / shard_runs).alias("shards")
+    )
 
+    def resample(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
+        specimen, measure, shard_no, shards = key
+        pool = np.sort(shard["value"].to_numpy())
+        random = np.random.default_rng([zlib.crc32(pool.tobytes()), shard_no])
+        if shards == 1:
+            draws = np.full(replicates, len(pool))
+        else:
+            draws = random.poisson(len(pool), replicates)
+        replicate = np.arange(replicates)
+        totals = np.bincount(replicate.repeat(draws), random.choice(pool, draws.sum()), replicates)
+        drawn = {"replicate": replicate, "draws": draws, "total": totals}
+        return pd.DataFrame({"specimen": specimen, "measure": measure, **drawn})
 
-def report_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 95% bootstrap intervals on each specimen's mean run measures."""
-    runs, samples = read_tables(spark, data_dir, "runs", "run_samples")
-    return estimates.report_confidence_intervals(runs, samples)
+    schema = "specimen string, measure string, replicate long, draws long, total double"
+    intervals = (
+        # With the counts in a stage of their own, adaptive execution can split this skewed join.
+        values.join(shard_counts.hint("rebalance"), keys)
+        .withColumn("shard_no", F.pmod(F.xxhash64("run_id"), F.col("shards")))
+        .repartition(*keys, "shard_no")
+        .groupBy(*keys, "shard_no", "shards")
+        .applyInPandas(resample, schema)
+        .groupBy(*keys, "replicate")
+        .agg(F.try_divide(F.sum("total"), F.sum("draws")).alias("mean"))
+        .groupBy(keys)
+        .agg(
+            F.percentile("mean", 0.025).alias("ci_low"),
+            F.percentile("mean", 0.975).alias("ci_high"),
+        )
+    )
+    return means.join(intervals, keys, "left")

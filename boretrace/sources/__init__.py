@@ -1 +1 @@
-"""Readers and writers: input tables, run files, tool logs and stored results."""
+"""The schemas of the input tables, the run file format and access to shared storage."""

@@ -1,66 +1,179 @@
-"""From the bytes of run files to typed samples, keeping each line's place in its file.
+"""The loggers' CSV format: from the bytes of run files to typed, numbered lines, and back.
 
-Run files have no quoting and may hold any byte, and their rejects must be reported by line and
-cell. Spark's CSV reader offers none of that, so lines and cells are cut with string functions.
+Run files have no quoting and may hold any byte. Their lines must keep their place in the file, and
+rejects must be reported by line and cell. Spark's CSV reader offers none of that, so lines and
+cells are cut with string functions, against the declared columns of each layout.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boretrace.functions.channels import CELLS, where
-from boretrace.functions.numbers import record
-from boretrace.sources.layouts import (
-    ENCODING,
-    LAYOUTS,
-    MISSING_WORDS,
-    by_layout,
-    is_csv,
-    layout_of,
+from boretrace.functions.readings import CELLS, CHANNELS
+from boretrace.operators.skew import window_columns
+from boretrace.sources import storage
+
+ENCODING = "ISO-8859-1"
+LINE_END = "\r\n"
+
+# The declared schema of each layout: its columns in order, with the headers the loggers write.
+# ``marker`` is text and all other columns are doubles.
+LAYOUTS = {
+    "L5": {
+        "t_s": "Vrijeme (s)",
+        "force_n": "Aksijalna sila (N)",
+        "temp1_c": "Temperatura Ch1 (°C)",
+        "temp2_c": "Temperatura Ch2 (°C)",
+        "marker": "Signal OFF Received",
+    },
+    "L6": {
+        "t_s": "Vrijeme (s)",
+        "force_n": "Aksijalna sila (N)",
+        "feed_mm_s": "Posmicna brzina (mm/s)",
+        "temp1_c": "Temperatura Ch1 (°C)",
+        "temp2_c": "Temperatura Ch2 (°C)",
+        "marker": "Signal Received Time",
+    },
+}
+HEADERS = {layout: ",".join(columns.values()) for layout, columns in LAYOUTS.items()}
+
+# What spreadsheets and data frame libraries write into a cell that has no value.
+MISSING_WORDS = (
+    "nan",
+    "-nan",
+    "NaN",
+    "-NaN",
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "null",
+    "NULL",
+    "None",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
-from boretrace.sources.workspace import stage
 
-_NUMBER_CELLS = tuple(name for name in CELLS if name != "marker")
-_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+# Group 1 is a text's first non-empty line, without its line end.
+FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+WHOLE_FILE_BYTES = 16 * 2**20
+
 # A cast would also read "0x1p3", "1d" or "Infinity". Without those letters it reads only decimals.
 _FOREIGN_TO_DECIMALS = r"[^ 0-9eE.+-]"
+# The format has no quoting, so a marker cannot hold these.
+_UNWRITABLE = r'[,"\r\n]|[^\x00-\xFF]'
+_LINES_PER_PART = 8_192
+_LONGEST_NAME = 120
+
+
+def layout_of(header: Column) -> Column:
+    """The layout whose header line this is exactly; null for any other line."""
+    return F.when(header == HEADERS["L5"], "L5").when(header == HEADERS["L6"], "L6")
+
 
+def run_file_name(started_at: Column) -> Column:
+    """``output_YYYYMMDD_HHMMSS.csv``. ``date_format`` would go through the session's time zone."""
+    to_the_second = F.substring_index(started_at.cast("string"), ".", 1)
+    return F.format_string("output_%s.csv", F.translate(to_the_second, " -:", "_"))
 
-def lines_in(content: Column) -> Column:
-    """The non-empty lines of a file, without their LF or CRLF."""
-    text = F.concat(F.decode(content, ENCODING), F.lit("\n"))
-    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
+def safe_name(name: Column) -> Column:
+    """A name from the data as one harmless path segment. Different names may coincide."""
+    plain = F.regexp_replace(F.right(name, F.lit(_LONGEST_NAME)), r"[^A-Za-z0-9._-]", "-")
+    return F.regexp_replace(plain, r"\A(?![A-Za-z0-9])", "x")
 
-def header_in(content: Column) -> Column:
-    """The first of ``lines_in``, found without cutting up the rest; empty if there is none."""
-    return F.regexp_extract(F.decode(content, ENCODING), _FIRST_LINE, 1)
+
+def latest_revisions(uploads: DataFrame) -> DataFrame:
+    """One row per ``run_id``: that of its highest revision, whenever it was uploaded.
+
+    Spark keeps only each partition's own winner before the shuffle, so a file that was uploaded
+    very often does not pile up in one task.
+    """
+    newest_first = Window.partitionBy("run_id").orderBy(F.desc("revision"))
+    return (
+        uploads.withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") == 1)
+        .drop("age")
+    )
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each ``content``: ``run_id``, ``layout``, ``row_no`` and ``line``.
+    """``run_id``, ``layout``, ``row_no`` and ``line`` for each non-empty line of each ``content``.
 
     The header is row 0. A file with an unknown header gives only that row, without layout.
     """
-    lines = F.col("lines")
-    cut = files.select("run_id", lines_in(F.col("content")).alias("lines"))
-    typed = cut.withColumn("layout", layout_of(F.get(lines, 0)))
-    wanted = F.when(F.col("layout").isNotNull(), lines).otherwise(F.slice(lines, 1, 1))
-    return typed.select("run_id", "layout", F.posexplode(wanted).alias("row_no", "line"))
+    text = F.concat(F.decode("content", ENCODING), F.lit("\n"))
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    wanted = F.when(F.col("layout").isNotNull(), F.col("lines")).otherwise(F.slice("lines", 1, 1))
+    return (
+        files.select("run_id", lines.alias("lines"))
+        .withColumn("layout", layout_of(F.get("lines", 0)))
+        .select("run_id", "layout", F.posexplode(wanted).alias("row_no", "line"))
+    )
+
+
+def file_lines(
+    files: DataFrame, run_id: Column, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """``split_lines`` for the rows of Spark's binary file source. ``run_id`` derives from ``path``.
+
+    A file of up to ``whole_file_bytes`` is read by one task, which numbers its lines without any
+    shuffle. A larger one is read in splits by many; only the names of those are collected.
+    """
+    is_small = F.col("length") <= whole_file_bytes
+    lines = split_lines(files.where(is_small).withColumn("run_id", run_id))
+    large = [storage.escape_glob(row.path) for row in files.where(~is_small)[["path"]].collect()]
+    if not large:
+        return lines
+
+    # A line's place in its file is given by its split's offset, then by the scan order.
+    text = F.decode(F.col("value").cast("binary"), ENCODING)
+    scanned = files.sparkSession.read.text(large, lineSep="\n").select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("scan_order"),
+        F.regexp_replace(text, r"\r\z", "").alias("line"),
+    )
+    numbered = window_columns(
+        scanned.where(F.col("line") != ""),
+        partition_by=["path"],
+        order_by=["file_block_start", "scan_order"],
+        split=F.lit(True),
+        overall={"header": F.min_by("line", F.struct("file_block_start", "scan_order"))},
+        running_sum={"place": F.lit(1)},
+    )
+    large_lines = numbered.select(
+        run_id.alias("run_id"),
+        layout_of(F.col("header")).alias("layout"),
+        (F.col("place") - 1).alias("row_no"),
+        "line",
+    ).where(F.col("layout").isNotNull() | (F.col("row_no") == 0))
+    return lines.unionByName(large_lines)
 
 
 def parse_lines(lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS) -> DataFrame:
-    """Add the typed cells to ``split_lines``, and for a bad line its ``reason`` and ``cell_no``.
+    """Add the typed cells to ``split_lines``. ``is_sample`` marks the good data lines.
 
-    Only bad lines keep their text in ``line``.
+    A bad line has the ``reason``, the ``cell_no`` at fault and its text in ``line``.
     """
-    cells = F.col("cells")
+    numbers = ["t_s", *CHANNELS]
 
-    def place(name: str) -> Column:
-        places = [[*names].index(name) + 1 if name in names else None for names in LAYOUTS.values()]
-        return F.get(F.lit(places), F.col("layout_no"))
+    def cell_no(name: str) -> Column:
+        in_l5, in_l6 = (
+            [*LAYOUTS[layout]].index(name) + 1 if name in LAYOUTS[layout] else None
+            for layout in ("L5", "L6")
+        )
+        return F.when(F.col("has_feed"), in_l6).otherwise(in_l5)
 
     def holds_text(name: str) -> Column:
         cell = F.col(f"text_{name}")
@@ -68,94 +181,194 @@ def parse_lines(lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS)
 
     def number(name: str) -> Column:
         cell = F.col(f"text_{name}")
-        plain = (F.octet_length(cell) > 0) & ~cell.rlike(_FOREIGN_TO_DECIMALS)
-        return F.when(plain, cell.try_cast("double"))
+        is_plain = (F.octet_length(cell) > 0) & ~cell.rlike(_FOREIGN_TO_DECIMALS)
+        return F.when(is_plain, cell.try_cast("double"))
 
-    def not_finite(name: str) -> Column:
+    def is_unreadable(name: str) -> Column:
         return F.coalesce(F.abs(name) == float("inf"), holds_text(name))
 
-    def fault(reason: str, condition: Column, cell_no: Column) -> Column:
-        return F.when(condition, record(reason=reason, cell_no=cell_no))
-
-    first_fault = F.coalesce(
-        fault("too_many_cells", F.size(cells) > place("marker"), place("marker") + 1),
-        fault("no_time", F.col("t_s").isNull() & ~holds_text("t_s"), place("t_s")),
-        *[fault("bad_number", not_finite(name), place(name)) for name in _NUMBER_CELLS],
+    reason = (
+        F.when(F.col("row_no") == 0, None)
+        .when(F.size("cells") > cell_no("marker"), "too_many_cells")
+        .when(F.col("t_s").isNull() & ~holds_text("t_s"), "no_time")
+        .when(F.col("unreadable_cell").isNotNull(), "bad_number")
+    )
+    cell_at_fault = (
+        F.when(F.col("reason") == "too_many_cells", cell_no("marker") + 1)
+        .when(F.col("reason") == "no_time", 1)
+        .when(F.col("reason") == "bad_number", F.col("unreadable_cell"))
     )
-    layout_no = by_layout({layout: F.lit(index) for index, layout in enumerate(LAYOUTS)})
-    judged = (
-        lines.withColumns({"cells": F.split("line", ","), "layout_no": layout_no})
-        .withColumns({f"text_{name}": F.try_element_at(cells, place(name)) for name in CELLS})
-        .withColumns({name: number(name) for name in _NUMBER_CELLS})
-        .withColumn("fault", F.when(F.col("row_no") > 0, first_fault))
+    unreadable_cell = F.coalesce(*[F.when(is_unreadable(name), cell_no(name)) for name in numbers])
+    parsed = F.struct(
+        F.col("row_no").cast("long").alias("row_no"),
+        *numbers,
+        F.when(holds_text("marker"), F.col("text_marker")).alias("marker"),
+        ((F.col("row_no") > 0) & F.col("reason").isNull()).alias("is_sample"),
+        "reason",
+        cell_at_fault.alias("cell_no"),
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
     )
-    outcome = record(
-        row_no=F.col("row_no").cast("long"),
-        **{name: F.col(name) for name in _NUMBER_CELLS},
-        marker=where(holds_text("marker"), "text_marker"),
-        reason=F.col("fault.reason"),
-        cell_no=F.col("fault.cell_no"),
-        line=F.when(F.col("fault").isNotNull(), F.col("line")),
+    return (
+        lines.withColumns({"cells": F.split("line", ","), "has_feed": F.col("layout") == "L6"})
+        .withColumns({f"text_{name}": F.try_element_at("cells", cell_no(name)) for name in CELLS})
+        .withColumns({name: number(name) for name in numbers})
+        .withColumn("unreadable_cell", unreadable_cell)
+        .withColumn("reason", reason)
+        # Filters cannot be pushed through a generator. Otherwise each would repeat the parse.
+        .select("run_id", "layout", F.inline(F.array(parsed)))
     )
-    # Filters cannot be pushed through a generator. Otherwise each would repeat the whole parse.
-    return judged.select("run_id", "layout", F.inline(F.array(outcome)))
 
 
-def is_good_line() -> Column:
-    """Whether a row of ``parse_lines`` is a data line that could be read."""
-    return (F.col("row_no") > 0) & F.col("reason").isNull()
+def file_statuses(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each file's ``status`` and, if it is readable, its ``layout`` and line counts.
+
+    ``catalog`` has one row per file, with at least ``run_id`` and ``file_name``. ``lines`` is what
+    ``parse_lines`` gives for those whose name ends in ``.csv``.
+    """
+    is_readable = F.col("layout").isNotNull()
+    contents = lines.groupBy("run_id", "layout").agg(
+        F.count("*").alias("line_count"),
+        F.when(is_readable, F.count_if("is_sample")).alias("good_lines"),
+        F.when(is_readable, F.count("reason")).alias("bad_lines"),
+    )
+    status = (
+        F.when(~F.col("file_name").endswith(".csv"), "not_csv")
+        .when(F.col("line_count").isNull(), "empty")
+        .when(~is_readable, "unknown_header")
+        .when(F.col("line_count") == 1, "header_only")
+        .otherwise("ok")
+    )
+    return catalog.join(contents, "run_id", "left").select(
+        *catalog.columns, status.alias("status"), "layout", "good_lines", "bad_lines"
+    )
 
 
-@dataclass(frozen=True)
-class RunFiles:
-    """A set of run files, whether they came from uploads or from folders.
+def load_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put the latest ``.csv`` uploads into their folders, and load them from there.
 
-    ``catalog`` has one row per file, with at least ``run_id``, ``folder`` and ``file_name``.
-    ``lines`` is what ``parse_lines`` gives for those whose name ends in ``.csv``.
+    Returns their ``file_statuses`` and their ``parse_lines``. The lines are parsed once, into the
+    shared folder, since the jobs that start from them have several outputs.
     """
+    spark = uploads.sparkSession
+    root = storage.new_shared_folder(spark, "uploads")
+
+    # The id keeps equal names apart.
+    name = F.concat_ws("_", "run_id", safe_name(F.col("file_name")))
+    csv_files = (
+        latest_revisions(uploads)
+        .where(F.col("file_name").endswith(".csv"))
+        .select(F.concat_ws("/", safe_name(F.col("folder")), name).alias("path"), "content")
+        .withColumn("is_last", F.lit(True))
+    )
+    storage.write_named_files(csv_files, f"{root}/folders")
 
-    catalog: DataFrame
-    lines: DataFrame
+    landed = (
+        spark.read.format("binaryFile")
+        .schema(BINARY_FILES)
+        .load(f"{root}/folders", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    )
+    run_id = F.regexp_extract("path", r"/(-?\d+)_[^/]*\z", 1).cast("long")
+    parsed = parse_lines(file_lines(landed, run_id))
+    parsed.write.parquet(f"{root}/lines")
+    lines = spark.read.schema(parsed.schema).parquet(f"{root}/lines")
 
-    def staged(self) -> "RunFiles":
-        """The same files, parsed once into the shared folder, for jobs with several outputs."""
-        return RunFiles(self.catalog, stage(self.lines, "parsed-lines"))
+    catalog = latest_revisions(uploads.select("run_id", "revision", "folder", "file_name"))
+    return file_statuses(catalog, lines), lines
 
-    def samples(self) -> DataFrame:
-        """The good lines of the readable files. Bad lines leave gaps in ``row_no``."""
-        return self.lines.where(is_good_line()).select("run_id", "row_no", "layout", *CELLS)
 
-    def bad_lines(self) -> DataFrame:
-        """The rejected lines of the readable files, with the reason and the cell at fault."""
-        rejected = self.lines.where(F.col("reason").isNotNull())
-        return rejected.select("run_id", "row_no", "reason", "cell_no", "line")
+def load_folders(
+    spark: SparkSession, locations: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``load_uploads``, for the given files and those directly inside the given folders.
 
-    def inventory(self) -> DataFrame:
-        """The catalog with each file's ``status`` and, if readable, its layout and line counts."""
-        contents = self.lines.groupBy("run_id", "layout").agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_good_line()).alias("good_lines"),
-            F.count("reason").alias("bad_lines"),
-        )
-        status = (
-            F.when(~is_csv(), "not_csv")
-            .when(F.col("line_count").isNull(), "empty")
-            .when(F.col("layout").isNull(), "unknown_header")
-            .when(F.col("line_count") == 1, "header_only")
-            .otherwise("ok")
-        )
-        counts = [where(is_readable(), name).alias(name) for name in ("good_lines", "bad_lines")]
-        return self.catalog.join(contents, "run_id", "left").select(
-            *self.catalog.columns, status.alias("status"), "layout", *counts
+    A file's ``run_id`` is its qualified path. Spark's file sources pass over empty files and over
+    names that start with "." or "_". The executors therefore list the folders themselves, and
+    bring the content of such hidden files along.
+    """
+    columns = ["pattern", "folder", "file_name", "content"]
+
+    def entries(location: str) -> Iterator[tuple]:
+        file_system, path = storage.resolve(location)
+        found = [file_system.get_file_info(path)]
+        folder, pattern = location.rpartition("/")[0], storage.escape_glob(location)
+        if found[0].type == fs.FileType.Directory:
+            found = file_system.get_file_info(fs.FileSelector(path))
+            folder, pattern = location, f"{pattern}/*.csv"
+        for entry in filter(lambda entry: entry.is_file, found):
+            name, content = entry.base_name, None
+            if name.startswith((".", "_")) and name.endswith(".csv"):
+                with file_system.open_input_stream(entry.path, compression=None) as stream:
+                    content = stream.read()
+            yield pattern, folder, name, content
+
+    def list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for location in batch["location"]:
+                yield pd.DataFrame(entries(location), columns=columns)
+
+    given = {storage.qualify(spark, location) for location in locations}
+    given_twice = {
+        path
+        for path in given
+        if path.rpartition("/")[0] in given and storage.file_type(spark, path) == fs.FileType.File
+    }
+    lines_dir = storage.new_shared_folder(spark, "lines")
+    listing = (
+        spark.createDataFrame([(path,) for path in sorted(given - given_twice)], "location string")
+        .mapInPandas(list_files, "pattern string, folder string, file_name string, content binary")
+        .withColumn("run_id", F.concat_ws("/", "folder", "file_name"))
+        .checkpoint()
+    )
+    is_hidden = F.col("content").isNotNull()
+    raw_lines = split_lines(listing.where(is_hidden))
+
+    # At most one pattern per location. A pattern also matches subfolders, which do not count.
+    visible = listing.where(F.col("file_name").endswith(".csv") & ~is_hidden)
+    if folders := dict(visible.select("pattern", "folder").distinct().collect()):
+        files = (
+            spark.read.format("binaryFile")
+            .schema(BINARY_FILES)
+            .load(list(folders))
+            .where(F.regexp_replace("path", r"/[^/]*\z", "").isin(*folders.values()))
         )
+        raw_lines = raw_lines.unionByName(file_lines(files, F.col("path"), whole_file_bytes))
 
+    parsed = parse_lines(raw_lines)
+    parsed.write.parquet(lines_dir)
+    lines = spark.read.schema(parsed.schema).parquet(lines_dir)
+    return file_statuses(listing.select("run_id", "folder", "file_name"), lines), lines
 
-def is_readable() -> Column:
-    """Whether a row of an inventory is a ``.csv`` file with a known header."""
-    return F.col("layout").isNotNull()
 
+def write_run_files(files: DataFrame, rows: DataFrame, key: list[str], root: str) -> None:
+    """Write one CSV file per row of ``files``: ``key``, ``layout`` and a ``path`` below ``root``.
 
-def skipped_files(inventory: DataFrame) -> DataFrame:
-    """The files of an inventory that cannot be read, with the ``reason``."""
-    unreadable = inventory.where(~is_readable())
-    return unreadable.select("run_id", "folder", "file_name", F.col("status").alias("reason"))
+    ``rows`` are the files' distinct, NaN-free lines: ``key``, ``layout``, ``row_no`` and cells.
+    A file without rows gets its header only, and an existing file is replaced. Lines are formatted
+    and sorted in parts of bounded size; the task that owns a file only streams those out.
+    """
+    cells = {name: F.col(name).cast("string") for name in CELLS}
+    cells["marker"] = F.regexp_replace("marker", _UNWRITABLE, "?")
+    l5_line, l6_line = (
+        F.concat_ws(",", *[F.coalesce(cells[name], F.lit("")) for name in LAYOUTS[layout]])
+        for layout in ("L5", "L6")
+    )
+    has_feed = F.col("layout") == "L6"
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
+    bodies = (
+        rows.withColumn("line", F.when(has_feed, l6_line).otherwise(l5_line))
+        .groupBy(*key, F.floor(F.col("row_no") / _LINES_PER_PART).alias("part_no"))
+        .agg(F.concat(F.array_join(in_order, LINE_END), F.lit(LINE_END)).alias("text"))
+        .join(files.select(*key, "path"), key)
+        .select("path", "part_no", "text")
+    )
+    header = F.when(has_feed, HEADERS["L6"] + LINE_END).otherwise(HEADERS["L5"] + LINE_END)
+    headers = files.select("path", F.lit(-1).alias("part_no"), header.alias("text"))
+    ends = files.select("path", F.lit(None).alias("part_no"), F.lit("").alias("text"))
+    parts = (
+        headers.unionByName(bodies)
+        .unionByName(ends)
+        .repartition("path")
+        .sortWithinPartitions("path", F.asc_nulls_last("part_no"))
+        .withColumns({"content": F.encode("text", ENCODING), "is_last": F.col("part_no").isNull()})
+    )
+    storage.write_named_files(parts, root)

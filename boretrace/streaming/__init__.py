@@ -1 +1,9 @@
-"""Structured Streaming jobs over the live feeds and the uploads."""
+"""Structured Streaming jobs over the live feeds and the uploads.
+
+Each takes ``(spark, data_dir, output_dir, state_dir, trigger)``. By default it processes what has
+landed, stops and returns its current result; started again with the same folders, it goes on where
+it left off. With a ``trigger`` such as ``{"processingTime": "10 seconds"}`` it keeps running.
+
+Spark's file source insists on a folder unless its path is a pattern. The jobs put each table's name
+in braces to make it one, so that a table may also be a single file.
+"""

@@ -1,152 +1,81 @@
 """How the streams stay exact when messages come days late.
 
 A watermark would drop late messages, yet one of them can change a lot: a launch's first force
-reading is its zero, and an early OFF moves every session after it. So each micro-batch is added
-to a journal. A job then asks from which time on the batch can have changed anything, computes
-that stretch again from the journal, and replaces it in its result table.
-
-Messages that come in order cost only the window or session that is still open, however long the
-launch has been running. An index of what each batch holds keeps the other batches unread.
+reading is its zero, and an early OFF moves every session after it. So each micro-batch is added to
+a *journal*. From the journal's small index a job picks the minutes that the batch can have changed,
+reads just those again, and computes their results anew. Messages that come in order thus cost only
+the window or session that is still open, however long the launch has been running.
+
+Results are upserted as a *change log*: batch N writes the new rows of every key that it touches to
+``<table>/batch=N``, and ``current_rows`` takes each key from the last batch that has it. A batch
+that is replayed after a stop writes to the same folders again, so nothing is lost or doubled.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from boretrace.functions.channels import where
-from boretrace.functions.times import minute_of
-from boretrace.sources import paths
-from boretrace.sources.store import Table
-from boretrace.sources.tables import SCHEMAS
-from boretrace.sources.workspace import stage
 
-_FORCE = "force_readings"
+Trigger = Mapping[str, str | bool]
+AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+# By default a file that lands with a week-old modification time would be passed over, and a backlog
+# of any size would be one batch.
+FILE_SOURCE = {"maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
 
-def beginning() -> Column:
-    """A time before all messages."""
-    return F.lit("0001-01-01").cast("timestamp_ntz")
+_INDEX_KEY = ["feed", "launch_id", "rig_id", "minute"]
 
 
-def in_minutes(rows: DataFrame, time: str, minutes: DataFrame) -> DataFrame:
-    """The rows whose rig and named time fall into one of the ``minutes``."""
-    placed = rows.withColumn("minute", minute_of(F.col(time)))
-    return placed.join(minutes, ["rig_id", "minute"], "left_semi").select(*rows.columns)
+def minute_of(time: Column) -> Column:
+    """The start of the minute that holds ``time``. ``date_trunc`` would use the session's zone."""
+    midnight = time.cast("date").cast("timestamp_ntz")
+    return midnight + (time - midnight).cast("interval day to minute")
 
 
-class Journal:
-    """The messages of a stream up to and including one micro-batch, which is recorded at once.
+def append_to_journal(batch: DataFrame, batch_id: int, journal_dir: str) -> DataFrame:
+    """Store a micro-batch of messages, each with the name of its ``feed``, and return the index.
 
-    A batch that is replayed after a stop is appended twice. That is harmless: repeats count once.
+    For every batch so far, the index holds the first message of each feed, launch, rig and
+    ``minute`` in it, with the ``batch`` number. It therefore shows where to find any minute's
+    messages, from when on a batch brought news, and each launch's first force reading.
+    """
+    spark, folder = batch.sparkSession, f"{journal_dir}/messages/batch={batch_id}"
+    messages = batch.withColumn("minute", minute_of(F.col("arrived_at")))
+    messages.write.mode("overwrite").parquet(folder)
+
+    in_sequence = Window.partitionBy(*_INDEX_KEY).orderBy("seq")
+    entries = (
+        spark.read.schema(messages.schema)
+        .parquet(folder)
+        .withColumn("place", F.row_number().over(in_sequence))
+        .where(F.col("place") == 1)
+        .drop("place")
+    )
+    entries.write.mode("overwrite").parquet(f"{journal_dir}/index/batch={batch_id}")
+    index_schema = f"{messages.schema.toDDL()}, batch bigint"
+    return spark.read.schema(index_schema).parquet(f"{journal_dir}/index")
+
+
+def read_journal(entries: DataFrame, journal_dir: str) -> DataFrame:
+    """The messages that some rows of the index stand for. Only the batches that they name are read.
+
+    Repeated messages are still repeated.
     """
+    batches = [row.batch for row in entries.select("batch").distinct().collect()]
+    folders = [f"{journal_dir}/messages/batch={batch}" for batch in batches]
+    messages = entries.sparkSession.read.schema(entries.drop("batch").schema).parquet(*folders)
+    return messages.join(entries, _INDEX_KEY, "left_semi")
 
-    def __init__(self, spark: SparkSession, folder: str, batch: DataFrame, batch_id: int):
-        self.batch_id = batch_id
-        self._spark, self._folder, self._schema = spark, folder, batch.schema
-        batch.write.parquet(self._batch_folder(batch_id), mode="append")
-
-        first_axes = F.min_by("axes", "seq") if "axes" in batch.columns else F.lit(None)
-        by_source = self._read([batch_id]).groupBy("launch_id", "rig_id", "feed")
-        entries = by_source.agg(
-            F.min("seq").alias("first_seq"),
-            F.min("arrived_at").alias("first_at"),
-            F.max("arrived_at").alias("last_at"),
-            first_axes.cast("array<long>").alias("first_axes"),
-        )
-        index = Table(spark, f"{folder}/index")
-        index.upsert(entries.withColumn("batch", F.lit(batch_id).cast("long")), key=())
-        self._index = index.read()
-
-    def new(self, feed: str) -> DataFrame:
-        """The feed's messages in this batch."""
-        return _of_feed(self._read([self.batch_id]), feed)
-
-    def touched_launches(self) -> DataFrame:
-        """The launches in this batch, with the time ``since`` and the ``first_seq`` of their news.
-
-        ``zero_at`` is when the launch's first force reading so far arrived.
-        """
-        is_new = F.col("batch") == self.batch_id
-        launches = self._index.groupBy("launch_id").agg(
-            F.min(where(is_new, "first_at")).alias("since"),
-            F.min(where(is_new, "first_seq")).alias("first_seq"),
-            F.min(where(F.col("feed") == _FORCE, "first_at")).alias("zero_at"),
-        )
-        return launches.dropna(subset="since")
-
-    def touched_minutes(self, lead: timedelta = timedelta()) -> DataFrame:
-        """Each ``rig_id`` and ``minute`` from ``lead`` before a launch's news to its end."""
-        spans = self._index.groupBy("launch_id", "rig_id").agg(F.max("last_at").alias("last_at"))
-        affected = spans.join(self.touched_launches(), "launch_id").where("last_at >= since")
-        minute = _each_minute(F.col("since") - F.lit(lead), F.col("last_at"))
-        return affected.select("rig_id", minute).distinct()
-
-    def first_readings(self) -> DataFrame:
-        """Each launch's first force reading so far, which is its zero, straight from the index."""
-        first = F.min(F.struct("first_seq", "rig_id", "first_at", "first_axes")).alias("first")
-        forces = self._index.where(F.col("feed") == _FORCE)
-        readings = forces.groupBy("launch_id").agg(first).select("launch_id", "first.*")
-        return readings.toDF(*_columns_of(_FORCE))
-
-    def since(self, starts: DataFrame, *feeds: str, zeros: bool = False) -> list[DataFrame]:
-        """Of each feed: at least the messages of each launch in ``starts`` from its ``since`` on.
-
-        With ``zeros``, the force readings also include the first ones of their launches.
-        """
-        if self.batch_id == 0:
-            return [self.new(feed) for feed in feeds]
-        starts = stage(starts.select("launch_id", "since"), "starts")
-        entries = self._index.join(starts, "launch_id").where("last_at >= since")
-        held = self._held_by(entries, feeds).join(starts, "launch_id")
-        return self._by_feed(held.where("arrived_at >= since"), feeds, starts if zeros else None)
-
-    def history(self, feed: str) -> DataFrame:
-        """All of the feed's messages for the touched launches."""
-        return self.since(self.touched_launches().withColumn("since", beginning()), feed)[0]
-
-    def during(self, minutes: DataFrame, *feeds: str, zeros: bool = False) -> list[DataFrame]:
-        """Like ``since``, for the given pairs of ``rig_id`` and ``minute``."""
-        if self.batch_id == 0:
-            return [self.new(feed) for feed in feeds]
-        minutes = stage(minutes, "minutes")
-        covered = self._index.select("*", _each_minute(F.col("first_at"), F.col("last_at")))
-        entries = covered.join(minutes, ["rig_id", "minute"], "left_semi")
-        held = in_minutes(self._held_by(entries, feeds), "arrived_at", minutes)
-        return self._by_feed(held, feeds, entries if zeros else None)
-
-    def _by_feed(
-        self, messages: DataFrame, feeds: Sequence[str], zeros_of: DataFrame | None
-    ) -> list[DataFrame]:
-        by_feed = {feed: _of_feed(messages, feed) for feed in feeds}
-        if zeros_of is not None:
-            zeros = self.first_readings().join(zeros_of, "launch_id", "left_semi")
-            by_feed[_FORCE] = by_feed[_FORCE].unionByName(stage(zeros, "zeros"))
-        return list(by_feed.values())
-
-    def _held_by(self, entries: DataFrame, feeds: Sequence[str]) -> DataFrame:
-        """All messages of the batches that the index entries of these feeds point to."""
-        holding = entries.where(F.col("feed").isin(*feeds)).select("batch").distinct().collect()
-        return self._read([row.batch for row in holding] or [self.batch_id])
-
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self._folder}/messages/batch={batch_id}"
-
-    def _read(self, batch_ids: list[int]) -> DataFrame:
-        folders = [paths.literal(self._batch_folder(batch_id)) for batch_id in batch_ids]
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-
-def _each_minute(start: Column, end: Column) -> Column:
-    step = F.lit(timedelta(minutes=1))
-    return F.explode(F.sequence(minute_of(start), end, step)).alias("minute")
-
-
-def _columns_of(feed: str) -> list[str]:
-    return StructType.fromDDL(SCHEMAS[feed]).names
-
-
-def _of_feed(messages: DataFrame, feed: str) -> DataFrame:
-    return messages.where(F.col("feed") == feed).select(*_columns_of(feed))
+
+def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The present state of a change log: the rows of each ``key`` in the last batch that has it.
+
+    A batch that may leave a key without rows also writes a row for it with ``is_tombstone`` set.
+    """
+    last_batches = changes.groupBy(*key).agg(F.max("batch").alias("batch"))
+    # With these in a stage of their own, adaptive execution can split the join of a huge key.
+    current = changes.join(last_batches.hint("rebalance"), [*key, "batch"], "left_semi")
+    if "is_tombstone" in changes.columns:
+        current = current.where(F.col("is_tombstone").isNull())
+    return current.select(changes.columns).drop("batch", "is_tombstone")

@@ -1,168 +1,327 @@
-"""The two loggers as streams: live feeds in, run files and session tables out."""
+"""The two loggers as streams: live feeds in, run files and session tables out.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+What a session logs is decided by ``plans.sessions.session_logs``, which the batch backfill uses as
+well. Each micro-batch applies it to the sessions that the batch can have changed.
+"""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boretrace.functions.text import echo_line
-from boretrace.functions.times import run_file_name
-from boretrace.operators.feeds import malformed_packets, refused_launches
-from boretrace.operators.sessions import (
-    LOGGER_LAYOUTS,
-    SESSION,
-    logged_sessions,
-    session_features,
-    session_logs,
-    session_signals,
-    sessions_of,
+from boretrace.functions.readings import PACKET_BYTES
+from boretrace.plans.feeds import with_zeros
+from boretrace.plans.reports import measure_runs
+from boretrace.plans.sessions import session_logs, session_signals
+from boretrace.sources.run_files import LAYOUTS, run_file_name, write_run_files
+from boretrace.sources.schemas import LOGGER_LAUNCHES, SCHEMAS
+from boretrace.sources.storage import ensure_checkpoint_dir, new_shared_folder, qualify, resolve
+from boretrace.streaming.journal import (
+    AVAILABLE_NOW,
+    FILE_SOURCE,
+    Trigger,
+    append_to_journal,
+    current_rows,
+    minute_of,
+    read_journal,
 )
-from boretrace.sources import paths
-from boretrace.sources.csv_export import write_run_files
-from boretrace.sources.file_io import rename_files
-from boretrace.sources.layouts import LAYOUTS
-from boretrace.sources.store import Table
-from boretrace.sources.workspace import stage, together
-from boretrace.streaming.job import StreamJob, StreamSettings
-from boretrace.streaming.journal import Journal, beginning
 
-_BASIC_FEEDS = ("control_signals", "force_readings")
+SESSION = ["launch_id", "session_no"]
+
+# The live line for a force reading, in the wording that the lab knows.
+ECHO_LINE = "Vrijeme: %s s, Aksijalna sila: %s N"
 
 
 def acquire_constant_feed(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Turn the live force, temperature and control feeds into one five-column file per session."""
-    job = StreamJob(spark, data_dir, "constant-feed-logger", settings)
-    return _acquire(job, "constant", ["temp_readings"])
+    return _acquire(spark, data_dir, output_dir, state_dir, trigger, "constant", "L5")
 
 
 def acquire_regulated_force(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Turn all four live feeds into one six-column file per session of force-regulated drilling."""
-    job = StreamJob(spark, data_dir, "regulation-logger", settings)
-    return _acquire(job, "regulation", ["temp_readings", "feed_packets"])
+    return _acquire(spark, data_dir, output_dir, state_dir, trigger, "regulation", "L6")
 
 
-def live_echo(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+def _acquire(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    state_dir: str | None,
+    trigger: Trigger,
+    logger: str,
+    layout: str,
 ) -> DataFrame:
-    """Print a line of text for every force reading that a launch with ``echo`` logs.
+    """Keep ``files/<launch_id>/output_<start>.csv`` up to date for the launches of one logger.
 
-    Each micro-batch writes its new lines to ``echo/batch=N``. A line that a late message changes
-    is printed again; the table ``echo_lines`` holds the final ones.
+    Beside the files it keeps the change logs ``session_logs``, ``session_files`` and
+    ``refused_launches``, and ``bad_packets`` if the layout has a feed column.
     """
-    job = StreamJob(spark, data_dir, "live-echo", settings)
-    table, printed = job.table("echo_lines"), ["launch_id", "seq", "line"]
-
-    def update(journal: Journal) -> None:
-        change = _session_change(journal, job.lookup("logger_launches").where("echo"))
-        line = echo_line(F.col("t_s"), F.col("force_n")).alias("line")
-        forces = change.logs.where(F.col("force_n").isNotNull())
-        fresh = lines = stage(forces.select(*SESSION, "seq", line), "echo-lines")
-        if table.exists():
-            earlier = table.read().join(change.keys, list(SESSION), "left_semi")
-            fresh = lines.join(earlier, printed, "left_anti")
-        folder = f"{job.output}/echo/batch={journal.batch_id}"
-        if not paths.exists(f"{folder}/_SUCCESS"):
-            in_order = fresh.sortWithinPartitions("launch_id", "seq")
-            in_order.select("line").write.mode("append").text(folder)
-        change.store(table, lines)
-
-    job.follow(_BASIC_FEEDS, update)
-    return table.read().select(printed)
-
-
-def stream_session_features(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
-) -> DataFrame:
-    """Keep a live table of sessions with their state, peak force, drill time and heat."""
-    job = StreamJob(spark, data_dir, "session-features", settings)
-    table = job.table("session_features")
+    output_dir = output_dir or new_shared_folder(spark, f"{logger}-logger")
+    state_dir = state_dir or f"{output_dir}/state"
+    logs_feed = "feed_mm_s" in LAYOUTS[layout]
+    tables = ["control_signals", "force_readings", "temp_readings"]
+    if logs_feed:
+        tables.append("feed_packets")
+    stream, *further_feeds = (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .withColumn("feed", F.lit(name))
+        for name in tables
+    )
+    for feed in further_feeds:
+        stream = stream.unionByName(feed, allowMissingColumns=True)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
+        touched, signals, readings = _sessions_to_redo(
+            batch, batch_id, launches.where(F.col("logger") == logger), f"{state_dir}/journal"
+        )
+        has_zero = F.col("status") == "ok"
+
+        # A late first reading can take a launch's zero away, and with it all rows of its sessions.
+        sessions = signals.select(*SESSION, "start_at", "status").distinct()
+        tombstones = sessions.select(*SESSION, F.lit(True).alias("is_tombstone"))
+        logs = session_logs(
+            signals.where(has_zero),
+            readings.where(F.col("feed") == "force_readings"),
+            readings.where(F.col("feed") == "temp_readings"),
+            readings.where(F.col("feed") == "feed_packets") if logs_feed else None,
+        ).unionByName(tombstones, allowMissingColumns=True)
+        logs_dir = f"{output_dir}/session_logs/batch={batch_id}"
+        logs.write.mode("overwrite").parquet(logs_dir)
+        rows = spark.read.schema(logs.schema).parquet(logs_dir).where(F.col("row_no").isNotNull())
+
+        path = F.concat_ws("/", "launch_id", run_file_name(F.col("start_at"))).alias("path")
+        files = sessions.where(has_zero).select(*SESSION, F.lit(layout).alias("layout"), path)
+        if batch_id > 0:
+            listed = spark.read.parquet(f"{output_dir}/session_files")
+            outdated = (
+                current_rows(listed.where(F.col("batch") < batch_id), SESSION)
+                .join(sessions, SESSION, "left_semi")
+                .join(files, "path", "left_anti")
+            )
+            _mark_superseded(outdated, f"{output_dir}/files", batch_id)
+        write_run_files(files, rows, SESSION, f"{output_dir}/files")
+        listing = files.unionByName(tombstones, allowMissingColumns=True)
+        listing.write.mode("overwrite").parquet(f"{output_dir}/session_files/batch={batch_id}")
+
+        refused = touched.withColumn("is_tombstone", F.when(has_zero, True)).select(
+            "launch_id", "rig_id", "status", "zero_counts", "read_at", "is_tombstone"
+        )
+        refused.write.mode("overwrite").parquet(f"{output_dir}/refused_launches/batch={batch_id}")
+        if logs_feed:
+            torn = (
+                batch.where(~F.length("payload").isin(0, PACKET_BYTES))
+                .select("launch_id", "seq", "rig_id", "arrived_at", "payload")
+                .distinct()
+            )
+            torn.write.mode("overwrite").parquet(f"{output_dir}/bad_packets/batch={batch_id}")
+
+    (
+        stream.writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    logged = current_rows(spark.read.parquet(f"{output_dir}/session_logs"), SESSION)
+    return logged.select(*SESSION, "row_no", *LAYOUTS[layout])
 
-    def update(journal: Journal) -> None:
-        change = _session_change(journal, job.lookup("logger_launches"), ["temp_readings"])
-        change.store(table, session_features(change.logged, stage(change.logs, "session-logs")))
 
-    job.follow([*_BASIC_FEEDS, "temp_readings"], update)
-    return table.read()
+def _sessions_to_redo(
+    batch: DataFrame, batch_id: int, launches: DataFrame, journal_dir: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Journal a micro-batch, and gather what is needed to redo the sessions that it may change.
 
+    Those are the sessions that were not over at their launch's earliest new message. If that is no
+    later than the launch's first force reading, the zero may be new, and all are redone. A further
+    signal never removes a session number, so no other session can be outdated.
 
-@dataclass(frozen=True)
-class _SessionChange:
-    """The ``keys`` of the sessions that a batch may have changed, those that are ``logged``, and
-    their ``logs``. A further signal never removes a session number, so no other row is outdated.
+    Returns the touched ``launches`` as ``with_zeros`` gives them, the ``session_signals`` of the
+    sessions together with their launch's columns, and at least all readings of the sessions.
     """
+    ensure_checkpoint_dir(batch.sparkSession)
+    index = append_to_journal(batch, batch_id, journal_dir)
+    is_signal = F.col("feed") == "control_signals"
+
+    news = (
+        index.where(F.col("batch") == batch_id)
+        .groupBy("launch_id")
+        .agg(F.min("arrived_at").alias("news_at"))
+    )
+    first_forces = index.where(F.col("feed") == "force_readings")
+    touched = with_zeros(launches.join(news, "launch_id"), first_forces).checkpoint()
+
+    signal_entries = index.where(is_signal).join(touched, "launch_id", "left_semi")
+    is_settled = (F.col("read_at") < F.col("news_at")) & (F.col("end_at") <= F.col("news_at"))
+    signals = (
+        session_signals(read_journal(signal_entries, journal_dir))
+        .join(touched, "launch_id")
+        .where(~F.coalesce(is_settled, F.lit(False)))
+        .checkpoint()
+    )
 
-    keys: DataFrame
-    logged: DataFrame
-    logs: DataFrame
-
-    def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        return table.upsert(rows, SESSION, replacing=self.keys)
+    starts = signals.groupBy(F.col("launch_id").alias("launch")).agg(
+        minute_of(F.min("start_at")).alias("since")
+    )
+    is_needed = [F.col("launch_id") == F.col("launch"), F.col("minute") >= F.col("since")]
+    reading_entries = index.where(~is_signal).join(starts, is_needed, "left_semi")
+    return touched, signals, read_journal(reading_entries, journal_dir)
 
 
-def _session_change(
-    journal: Journal, launches: DataFrame, further_feeds: Sequence[str] = ()
-) -> _SessionChange:
-    """Redo the sessions that were not over at a launch's earliest new message.
+def _mark_superseded(files: DataFrame, root: str, batch_id: int) -> None:
+    """Keep the files at each ``path``, but add a suffix so that they no longer count as runs.
 
-    If that is no later than the launch's first force reading, the zero may be new: redo them all.
+    A late signal can move a session's start, and so give its file another name.
     """
-    since = F.when(F.col("since") > F.col("zero_at"), F.col("since")).otherwise(beginning())
-    touched = journal.touched_launches().select("launch_id", since.alias("since"))
-    all_signals = session_signals(journal.history("control_signals"))
-    ongoing = all_signals.join(touched, "launch_id").where("end_at IS NULL OR end_at > since")
-    signals = stage(ongoing.join(launches, "launch_id", "left_semi"), "session-signals")
-
-    starts = signals.groupBy("launch_id").agg(F.min("start_at").alias("since"))
-    forces, *further = journal.since(starts, "force_readings", *further_feeds, zeros=True)
-    return _SessionChange(
-        keys=signals.select(*SESSION),
-        logged=logged_sessions(launches, sessions_of(signals), journal.first_readings()),
-        logs=session_logs(launches, signals, forces, **dict(zip(further_feeds, further))),
-    )
+    root = qualify(files.sparkSession, root)
 
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = resolve(root)
+        for batch in batches:
+            paths = [f"{base}/{path}" for path in batch["path"].to_pylist()]
+            for entry in file_system.get_file_info(paths):
+                if entry.is_file:
+                    file_system.move(entry.path, f"{entry.path}.superseded-{batch_id}")
+        yield from ()
 
-def _acquire(job: StreamJob, logger: str, further_feeds: Sequence[str]) -> DataFrame:
-    """Keep ``files/<launch_id>/output_<start>.csv`` and the logger's tables up to date."""
-    rows = job.table("session_logs")
+    renaming = files.select("path").mapInArrow(rename, "path string")
+    renaming.write.format("noop").mode("append").save()
 
-    def log_sessions(journal: Journal, own: DataFrame) -> None:
-        change = _session_change(journal, own, further_feeds)
-        _write_session_files(job, change, change.store(rows, change.logs), journal.batch_id)
 
-    def list_rejects(journal: Journal, own: DataFrame) -> None:
-        touched = journal.touched_launches()
-        refused = refused_launches(own.join(touched, "launch_id"), journal.first_readings())
-        job.table("refused_launches").upsert(refused, ["launch_id"], replacing=touched)
-        if "feed_packets" in further_feeds:
-            torn = malformed_packets(journal.new("feed_packets"))
-            job.table("bad_packets").upsert(torn, ["launch_id", "seq"])
+def live_echo(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
+) -> DataFrame:
+    """Print a line of text for every force reading that a launch with ``echo`` logs.
 
-    def update(journal: Journal) -> None:
-        own = job.lookup("logger_launches").where(F.col("logger") == logger)
-        together(job.spark, lambda: log_sessions(journal, own), lambda: list_rejects(journal, own))
+    Each micro-batch writes its new lines as text to ``echo/batch=N``. A line that a late message
+    changes is printed again; the change log ``echo_lines`` holds the final ones.
+    """
+    output_dir = output_dir or new_shared_folder(spark, "live-echo")
+    state_dir = state_dir or f"{output_dir}/state"
+    controls, forces = (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .withColumn("feed", F.lit(name))
+        for name in ("control_signals", "force_readings")
+    )
 
-    job.follow([*_BASIC_FEEDS, *further_feeds], update)
-    layout = LOGGER_LAYOUTS[logger]
-    return rows.read().where(F.col("layout") == layout).select(*SESSION, "row_no", *LAYOUTS[layout])
+    def update(batch: DataFrame, batch_id: int) -> None:
+        launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
+        _, signals, readings = _sessions_to_redo(
+            batch, batch_id, launches.where(F.col("echo")), f"{state_dir}/journal"
+        )
+
+        # With a pattern, format_number ignores the locale, groups no digits and rounds exact
+        # halves to even.
+        time = F.call_function("format_number", F.col("t_s"), F.lit("0.00"))
+        force = F.call_function("format_number", F.col("force_n"), F.lit("0.000000"))
+        tombstones = signals.select(*SESSION, F.lit(True).alias("is_tombstone"))
+        lines = (
+            session_logs(signals.where(F.col("status") == "ok"), readings)
+            .where(F.col("force_n").isNotNull())
+            .select(*SESSION, "seq", F.format_string(ECHO_LINE, time, force).alias("line"))
+            .unionByName(tombstones, allowMissingColumns=True)
+        )
+        lines.write.mode("overwrite").parquet(f"{output_dir}/echo_lines/batch={batch_id}")
+
+        changes = spark.read.parquet(f"{output_dir}/echo_lines")
+        fresh = changes.where((F.col("batch") == batch_id) & F.col("line").isNotNull())
+        if batch_id > 0:
+            earlier = changes.where(F.col("batch") < batch_id).join(signals, SESSION, "left_semi")
+            printed = current_rows(earlier, SESSION)
+            fresh = fresh.join(printed, ["launch_id", "seq", "line"], "left_anti")
+        text = fresh.sortWithinPartitions("launch_id", "seq").select("line")
+        text.write.mode("overwrite").text(f"{output_dir}/echo/batch={batch_id}")
+
+    (
+        controls.unionByName(forces, allowMissingColumns=True)
+        .writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    echoed = current_rows(spark.read.parquet(f"{output_dir}/echo_lines"), SESSION)
+    return echoed.select("launch_id", "seq", "line")
 
 
-def _write_session_files(
-    job: StreamJob, change: _SessionChange, logs: DataFrame, batch_id: int
-) -> None:
-    """Write each changed session's file anew, and list the files in the table ``session_files``.
+def stream_session_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
+) -> DataFrame:
+    """Keep a live table of sessions with their state, peak force, drill time and heat."""
+    output_dir = output_dir or new_shared_folder(spark, "session-features")
+    state_dir = state_dir or f"{output_dir}/state"
+    controls, forces, temps = (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .withColumn("feed", F.lit(name))
+        for name in ("control_signals", "force_readings", "temp_readings")
+    )
 
-    A late signal can move a session's start and so its file name. The file under the old name
-    is kept, but renamed so that it no longer counts as a run.
-    """
-    root, listed = f"{job.output}/files", job.table("session_files")
-    path = F.concat_ws("/", "launch_id", run_file_name(F.col("start_at"))).alias("path")
-    files = change.logged.select(*SESSION, "layout", path)
-    if listed.exists():
-        earlier = listed.read().join(change.keys, list(SESSION), "left_semi")
-        rename_files(earlier.join(files, "path", "left_anti"), root, f".superseded-{batch_id}")
-    write_run_files(change.store(listed, files), logs, SESSION, root)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
+        _, signals, readings = _sessions_to_redo(batch, batch_id, launches, f"{state_dir}/journal")
+
+        has_zero = F.col("status") == "ok"
+        logs = session_logs(
+            signals.where(has_zero),
+            readings.where(F.col("feed") == "force_readings"),
+            readings.where(F.col("feed") == "temp_readings"),
+        )
+        logs = logs.select(*SESSION, "row_no", "t_s", "force_n", "temp1_c", "marker").checkpoint()
+        features = (
+            signals.select(*SESSION, "start_at", "end_at", "status")
+            .distinct()
+            .join(logs.groupBy(SESSION).count(), SESSION, "left")
+            .join(measure_runs(logs, key=SESSION), SESSION, "left")
+            .select(
+                *SESSION,
+                F.when(F.col("end_at").isNull(), "open").otherwise("closed").alias("state"),
+                "start_at",
+                "end_at",
+                F.coalesce("count", F.lit(0)).alias("row_count"),
+                "max_force_n",
+                "drill_time_s",
+                "max_temp_c",
+                "temp_rise_c",
+                # A late first reading can take a launch's zero away, and with it its sessions.
+                F.when(~has_zero, True).alias("is_tombstone"),
+            )
+        )
+        features.write.mode("overwrite").parquet(f"{output_dir}/session_features/batch={batch_id}")
+
+    (
+        controls.unionByName(forces, allowMissingColumns=True)
+        .unionByName(temps, allowMissingColumns=True)
+        .writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark.read.parquet(f"{output_dir}/session_features"), SESSION)

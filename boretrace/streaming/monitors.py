@@ -1,137 +1,606 @@
-"""Live watches on the rigs and their sensors."""
+"""Live watches on the rigs, their sensors and their uploads.
 
+Late messages count and repeated ones count once; ``streaming.journal`` explains how.
+"""
+
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boretrace.functions.times import minute_of
-from boretrace.operators import monitoring
-from boretrace.sources.workspace import checkpoint, stage
-from boretrace.streaming.job import StreamJob, StreamSettings
-from boretrace.streaming.journal import Journal, in_minutes
+from boretrace.functions.readings import (
+    COUNTS_PER_NEWTON,
+    OFF_CODE,
+    ON_CODE,
+    OVERHEAT_C,
+    Z_AXIS,
+    count_once,
+)
+from boretrace.operators.skew import oversized_groups, window_columns
+from boretrace.plans.reports import MEASURES, lab_averages, measure_runs
+from boretrace.sources.run_files import file_statuses, latest_revisions, parse_lines, split_lines
+from boretrace.sources.schemas import FORCE_READINGS, RIGS, RUN_FILES, SCHEMAS, TEMP_READINGS
+from boretrace.sources.storage import ensure_checkpoint_dir, new_shared_folder
+from boretrace.streaming.journal import (
+    AVAILABLE_NOW,
+    FILE_SOURCE,
+    Trigger,
+    append_to_journal,
+    current_rows,
+    minute_of,
+    read_journal,
+)
+
+RATE_WINDOW_S = 10
+CLEAR_BELOW_C = 45.0
+LONGEST_GAP = timedelta(milliseconds=100)
+LEAST_OVERLOADS = 5
 
-_SENSORS = ("force_readings", "temp_readings")
-_RIG_WINDOW = ["rig_id", "window_start"]
+# At one instant a read opens before the forces and closes after them, so both of its ends count.
+_OPENS, _FORCE, _CLOSES = range(3)
 
 
 def stream_rig_status(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
-    """Keep a status board with each rig's latest control signal, force and temperature."""
-    job = StreamJob(spark, data_dir, "rig-status", settings)
-    board = job.table("rig_status")
+    """Keep a status board with each rig's latest control signal, force and temperature.
+
+    A greatest value ignores repeats and the order of delivery, so the stream's state is one row
+    per rig and needs neither a watermark nor a journal.
+    """
+    output_dir = output_dir or new_shared_folder(spark, "rig-status")
+    state_dir = state_dir or f"{output_dir}/state"
+    controls, forces, temps = (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        for name in ("control_signals", "force_readings", "temp_readings")
+    )
 
-    def update(changed: DataFrame, _: int) -> None:
-        sited = changed.join(job.lookup("rigs"), "rig_id", "left")
-        board.upsert(sited.select("rig_id", "site", *changed.columns[1:]), ["rig_id"])
+    def latest(value: Column) -> Column:
+        stamped = F.struct("arrived_at", "launch_id", "seq", value.alias("value"))
+        return F.max(F.when(value.isNotNull(), stamped))
 
-    messages = job.stream("control_signals", *_SENSORS)
-    job.run(monitoring.latest_readings(messages), update, mode="update")
-    return board.read()
+    code = F.col("code")
+    signal = latest(F.when(code == F.lit(ON_CODE), "on").when(code == F.lit(OFF_CODE), "off"))
+    force = latest(F.get("axes", Z_AXIS))
+    temp = latest(F.when(~F.isnan("ch1_c"), F.col("ch1_c").cast("double")))
+    statuses = (
+        controls.unionByName(forces, allowMissingColumns=True)
+        .unionByName(temps, allowMissingColumns=True)
+        .groupBy("rig_id")
+        .agg(
+            signal["value"].alias("last_signal"),
+            signal["arrived_at"].alias("signal_at"),
+            force["value"].alias("raw_z"),
+            force["arrived_at"].alias("force_at"),
+            temp["value"].alias("temp_c"),
+            temp["arrived_at"].alias("temp_at"),
+        )
+    )
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        rigs = spark.read.schema(RIGS).parquet(f"{data_dir}/rigs.parquet")
+        board = changed.join(rigs, "rig_id", "left").select("rig_id", "site", *changed.columns[1:])
+        board.write.mode("overwrite").parquet(f"{output_dir}/rig_status/batch={batch_id}")
+
+    (
+        statuses.writeStream.outputMode("update")
+        .foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark.read.parquet(f"{output_dir}/rig_status"), ["rig_id"])
 
 
 def stream_rig_rates(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Watch each rig's sampling rates and faulty readings in ten-second windows."""
-    job = StreamJob(spark, data_dir, "rig-rates", settings)
-    rates = job.table("rig_rates")
+    output_dir = output_dir or new_shared_folder(spark, "rig-rates")
+    state_dir = state_dir or f"{output_dir}/state"
+    forces, temps = (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .withColumn("feed", F.lit(name))
+        for name in ("force_readings", "temp_readings")
+    )
 
-    def update(journal: Journal) -> None:
-        readings = journal.during(journal.touched_minutes(), *_SENSORS)
-        rates.upsert(monitoring.rig_rates(*readings), _RIG_WINDOW)
+    message = ["feed", "launch_id", "seq", "rig_id", "arrived_at"]
+    has_ch1, has_ch2 = (F.col(name).isNotNull() & ~F.isnan(name) for name in ("ch1_c", "ch2_c"))
+    forces = forces.select(*message, F.get("axes", Z_AXIS).isNotNull().alias("is_good"))
+    temps = temps.select(*message, (has_ch1 & has_ch2).alias("is_good"))
 
-    job.follow(_SENSORS, update)
-    return rates.read()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
+        news = index.where(F.col("batch") == batch_id).select("rig_id", "minute").distinct()
+        entries = index.join(news, ["rig_id", "minute"], "left_semi")
+
+        is_force, is_good = F.col("feed") == "force_readings", F.col("is_good")
+        rates = (
+            read_journal(entries, f"{state_dir}/journal")
+            .withColumn("window_start", F.window("arrived_at", f"{RATE_WINDOW_S} seconds")["start"])
+            .groupBy("rig_id", "window_start", "launch_id", F.shiftright("seq", 6))
+            .agg(
+                count_once("seq", is_force & is_good).alias("good_force"),
+                count_once("seq", is_force & ~is_good).alias("bad_force"),
+                count_once("seq", ~is_force & is_good).alias("good_temp"),
+                count_once("seq", ~is_force & ~is_good).alias("bad_temp"),
+            )
+            .groupBy("rig_id", "window_start")
+            .agg(
+                (F.sum("good_force") / RATE_WINDOW_S).alias("force_hz"),
+                F.sum("bad_force").alias("bad_force"),
+                (F.sum("good_temp") / RATE_WINDOW_S).alias("temp_hz"),
+                F.sum("bad_temp").alias("bad_temp"),
+            )
+        )
+        rates.write.mode("overwrite").parquet(f"{output_dir}/rig_rates/batch={batch_id}")
+
+    (
+        forces.unionByName(temps)
+        .writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark.read.parquet(f"{output_dir}/rig_rates"), ["rig_id", "window_start"])
 
 
 def stream_overheat_alerts(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
-    """Raise an alert when a specimen reaches 47 °C, and clear it below 45 °C."""
-    job = StreamJob(spark, data_dir, "overheat-alerts", settings)
-    alerts, key = job.table("overheat_alerts"), ["launch_id", "raised_seq"]
-
-    def update(journal: Journal) -> None:
-        if not alerts.exists():
-            alerts.upsert(monitoring.overheat_alerts(journal.history("temp_readings")), key)
-            return
-        # Go back to the first new reading, or to the start of the alert that was open then.
-        touched = journal.touched_launches().select("launch_id", "since", "first_seq")
-        unsettled = F.coalesce(F.col("cleared_at") >= F.col("since"), F.lit(True))
-        reopened = alerts.read().join(touched, "launch_id").where(unsettled)
-        restarts = touched.union(reopened.select("launch_id", "raised_at", "raised_seq"))
-        earliest = [F.min(name).alias(name) for name in ("since", "first_seq")]
-        starts = checkpoint(restarts.groupBy("launch_id").agg(*earliest))
-        [readings] = journal.since(starts, "temp_readings")
-        from_start = readings.join(starts, "launch_id").where("seq >= first_seq")
-        redone = checkpoint(monitoring.overheat_alerts(from_start))
-        alerts.upsert(redone, key, replacing=redone.select(key).union(reopened.select(key)))
-
-    job.follow(["temp_readings"], update)
-    return alerts.read()
+    """Raise an alert when a specimen reaches 47 °C, and clear it below 45 °C.
+
+    Between the two levels nothing changes, so alerts do not flap.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_shared_folder(spark, "overheat-alerts")
+    state_dir = state_dir or f"{output_dir}/state"
+    alerts_dir, alert_key = f"{output_dir}/overheat_alerts", ["launch_id", "raised_seq"]
+    temps = (
+        spark.readStream.schema(TEMP_READINGS)
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{temp_readings.parquet}}")
+        .where(F.col("ch1_c").isNotNull() & ~F.isnan("ch1_c"))
+        .withColumns({"feed": F.lit("temp_readings"), "temp_c": F.col("ch1_c").cast("double")})
+        .select("feed", "launch_id", "seq", "rig_id", "arrived_at", "temp_c")
+    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # Go back to a launch's first new reading, or to the start of the alert that was open then.
+        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
+        starts = (
+            index.where(F.col("batch") == batch_id)
+            .groupBy("launch_id")
+            .agg(F.min("arrived_at").alias("from_at"), F.min("seq").alias("from_seq"))
+        )
+        if batch_id > 0:
+            stored = spark.read.parquet(alerts_dir).where(F.col("batch") < batch_id)
+            reopened = (
+                current_rows(stored, alert_key)
+                .join(starts, "launch_id")
+                .where(F.col("cleared_at").isNull() | (F.col("cleared_at") >= F.col("from_at")))
+            )
+            starts = (
+                starts.union(reopened.select("launch_id", "raised_at", "raised_seq"))
+                .groupBy("launch_id")
+                .agg(F.min("from_at").alias("from_at"), F.min("from_seq").alias("from_seq"))
+            )
+        starts = starts.checkpoint()
+        entries = index.join(starts, "launch_id").where(
+            F.col("minute") >= minute_of(F.col("from_at"))
+        )
+        readings = (
+            read_journal(entries.select(index.columns), f"{state_dir}/journal")
+            .join(starts, "launch_id")
+            .where(F.col("seq") >= F.col("from_seq"))
+            .checkpoint()
+        )
+        long_launches = oversized_groups(readings, ["launch_id"])
+
+        temp, is_hot = F.col("temp_c"), F.col("is_hot")
+        was_hot = F.coalesce("was_hot", F.lit(False))
+        verdict = F.when(temp >= OVERHEAT_C, True).when(temp < CLEAR_BELOW_C, False)
+        states = window_columns(
+            readings,
+            partition_by=["launch_id"],
+            order_by=["seq"],
+            split=long_launches,
+            drop_repeats=True,
+            latest={"is_hot": verdict},
+            lag={"was_hot": verdict},
+        )
+        alerting = window_columns(
+            states.where(is_hot | was_hot),
+            partition_by=["launch_id"],
+            order_by=["seq"],
+            split=long_launches,
+            latest={"raised_seq": F.when(~was_hot, F.col("seq"))},
+        )
+        alerts = alerting.groupBy(alert_key).agg(
+            F.min_by("rig_id", "seq").alias("rig_id"),
+            F.min("arrived_at").alias("raised_at"),
+            F.max(F.when(~is_hot, F.col("arrived_at"))).alias("cleared_at"),
+            F.count_if(is_hot).alias("readings"),
+            F.max(temp).alias("peak_c"),
+            F.lit(None).cast("boolean").alias("is_tombstone"),
+        )
+        if batch_id > 0:
+            # A late reading can show that an alert was raised earlier, and so has another key.
+            tombstones = reopened.select(*alert_key, F.lit(True).alias("is_tombstone"))
+            alerts = alerts.unionByName(tombstones, allowMissingColumns=True)
+        alerts.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+
+    (
+        temps.writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark.read.parquet(alerts_dir), alert_key)
 
 
 def stream_sensor_uptime(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Cut each launch's force feed into unbroken stretches, so that outages show.
 
     A stretch can last for weeks, so it is kept in pieces of a minute and joined from those.
     """
-    job = StreamJob(spark, data_dir, "sensor-uptime", settings)
-    pieces, stretches = job.table("uptime_by_minute"), job.table("sensor_uptime")
+    output_dir = output_dir or new_shared_folder(spark, "sensor-uptime")
+    state_dir = state_dir or f"{output_dir}/state"
+    forces = (
+        spark.readStream.schema(FORCE_READINGS)
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{force_readings.parquet}}")
+        .where(F.get("axes", Z_AXIS).isNotNull())
+        .select(F.lit("force_readings").alias("feed"), "launch_id", "seq", "rig_id", "arrived_at")
+    )
 
-    def update(journal: Journal) -> None:
-        touched = journal.touched_launches()
-        starts = touched.withColumn("since", minute_of(F.col("since")))
-        minutes = monitoring.uptime_by_minute(*journal.since(starts, "force_readings"))
-        pieces.upsert(minutes, ["launch_id", "minute"])
-        joined = monitoring.sensor_uptime(pieces.read().join(touched, "launch_id", "left_semi"))
-        stretches.upsert(joined, ["launch_id"])
+    def join_up(parts: DataFrame, keys: list[str], order: str, split: Column | None) -> DataFrame:
+        paired = window_columns(
+            parts,
+            partition_by=keys,
+            order_by=[order],
+            split=split,
+            drop_repeats=True,
+            lag={"previous_at": F.col("last_at")},
+        )
+        gap = F.col("first_at") - F.col("previous_at")
+        own_start = F.when(gap.isNull() | (gap > F.lit(LONGEST_GAP)), F.col("first_at"))
+        joined = window_columns(
+            paired, partition_by=keys, order_by=[order], split=split, latest={"start": own_start}
+        )
+        return joined.groupBy(*keys, F.col("start").alias("first_at")).agg(
+            F.max("last_at").alias("last_at"), F.sum("readings").alias("readings")
+        )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
+        news, by_minute = index.where(F.col("batch") == batch_id), ["launch_id", "minute"]
+        readings = read_journal(index.join(news, by_minute, "left_semi"), f"{state_dir}/journal")
+        singles = readings.withColumns(
+            {"first_at": F.col("arrived_at"), "last_at": F.col("arrived_at"), "readings": F.lit(1)}
+        )
+        pieces = join_up(singles, by_minute, "seq", oversized_groups(readings, by_minute))
+        pieces.write.mode("overwrite").parquet(f"{state_dir}/pieces/batch={batch_id}")
 
-    job.follow(["force_readings"], update)
-    return stretches.read()
+        stored = spark.read.parquet(f"{state_dir}/pieces")
+        touched = stored.join(news.select("launch_id").distinct(), "launch_id", "left_semi")
+        stretches = join_up(
+            current_rows(touched, by_minute),
+            ["launch_id"],
+            "first_at",
+            oversized_groups(stored, ["launch_id"]),
+        )
+        stretches.write.mode("overwrite").parquet(f"{output_dir}/sensor_uptime/batch={batch_id}")
+
+    (
+        forces.writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return current_rows(spark.read.parquet(f"{output_dir}/sensor_uptime"), ["launch_id"])
 
 
 def stream_force_during_reads(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Pair each live temperature reading with the force that acted while it was being read."""
-    job = StreamJob(spark, data_dir, "force-during-reads", settings)
-    pairs = job.table("force_during_reads")
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_shared_folder(spark, "force-during-reads")
+    state_dir = state_dir or f"{output_dir}/state"
+    forces, temps = (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .withColumn("feed", F.lit(name))
+        for name in ("force_readings", "temp_readings")
+    )
+
+    message = ["feed", "launch_id", "seq", "rig_id", "arrived_at"]
+    forces = forces.select(*message, F.get("axes", Z_AXIS).alias("counts"))
+    temps = temps.replace(math.nan, None, ["ch1_c"]).select(
+        *message, "asked_at", F.col("ch1_c").cast("double").alias("temp1_c")
+    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # Redo the reads that ended at or after a launch's earliest news, with the forces from the
+        # start of the first of them on.
+        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
+        is_force, launch = F.col("feed") == "force_readings", F.col("launch_id").alias("launch")
+        is_needed = [F.col("launch_id") == F.col("launch"), F.col("minute") >= F.col("since")]
+        news = (
+            index.where(F.col("batch") == batch_id)
+            .groupBy(launch)
+            .agg(F.min("minute").alias("since"))
+        )
+        read_entries = index.where(~is_force).join(news, is_needed, "left_semi")
+        reads = (
+            read_journal(read_entries, f"{state_dir}/journal")
+            .select("launch_id", "seq", "asked_at", "arrived_at", "temp1_c")
+            .distinct()
+            .checkpoint()
+        )
+        starts = reads.groupBy(launch).agg(minute_of(F.min("asked_at")).alias("since"))
+        force_entries = index.where(is_force).join(starts, is_needed, "left_semi")
+        readings = read_journal(force_entries, f"{state_dir}/journal")
+
+        # Counts fall under load, so the least count is the greatest force.
+        zero, count = F.col("zero_counts"), F.col("count")
+        zeros = (
+            index.where(is_force)
+            .groupBy("launch_id")
+            .agg(F.min_by("counts", "seq").alias("zero_counts"))
+        )
+        pairs = (
+            _counts_during_reads(reads, readings.where(F.col("counts").isNotNull()))
+            .join(zeros.hint("rebalance"), "launch_id", "left")
+            .select(
+                "launch_id",
+                "seq",
+                "temp1_c",
+                F.when(zero.isNotNull(), count).otherwise(0).alias("force_count"),
+                ((zero - F.try_divide("total", count)) / COUNTS_PER_NEWTON).alias("mean_force_n"),
+                ((zero - F.col("least")) / COUNTS_PER_NEWTON).alias("max_force_n"),
+            )
+        )
+        pairs.write.mode("overwrite").parquet(f"{output_dir}/force_during_reads/batch={batch_id}")
+
+    (
+        forces.unionByName(temps, allowMissingColumns=True)
+        .writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    changes = spark.read.parquet(f"{output_dir}/force_during_reads")
+    return current_rows(changes, ["launch_id", "seq"])
 
-    def update(journal: Journal) -> None:
-        [reads] = journal.since(journal.touched_launches(), "temp_readings")
-        starts = reads.groupBy("launch_id").agg(F.min("asked_at").alias("since"))
-        [forces] = journal.since(starts, "force_readings", zeros=True)
-        pairs.upsert(monitoring.force_during_reads(forces, reads), ["launch_id", "seq"])
 
-    job.follow(_SENSORS, update)
-    return pairs.read()
+def _counts_during_reads(reads: DataFrame, forces: DataFrame) -> DataFrame:
+    """Each read with the ``count``, ``total`` and ``least`` of the sensor counts that came in it.
+
+    Pairing each read with each of its forces would explode when many reads overlap. Instead the
+    reads' ends cut a launch's timeline into segments, and forces are aggregated once per segment.
+    A read that overlaps no other is one segment. A longer one is covered by a few aligned blocks
+    of 1, 2, 4, ... segments, as in a segment tree.
+    """
+    opening = F.struct(F.col("asked_at").alias("at"), F.lit(_OPENS).alias("turn"))
+    closing = F.struct(F.col("arrived_at").alias("at"), F.lit(_CLOSES).alias("turn"))
+    ends = reads.select("launch_id", "seq", "temp1_c", F.inline(F.array(opening, closing)))
+    points = forces.select(
+        "launch_id", "seq", "counts", F.col("arrived_at").alias("at"), F.lit(_FORCE).alias("turn")
+    )
+    events, is_end = ends.unionByName(points, allowMissingColumns=True), F.col("turn") != _FORCE
+    timeline = window_columns(
+        events,
+        partition_by=["launch_id"],
+        order_by=["at", "turn", "seq"],
+        split=oversized_groups(events, ["launch_id"]),
+        drop_repeats=True,
+        running_sum={"segment": is_end.cast("int")},
+    )
+    # Each segment begins with one end of a read, and carries that read's columns.
+    segments = (
+        timeline.where(F.col("segment") > 0)
+        .groupBy("launch_id", "segment")
+        .agg(
+            F.max(F.when(is_end, F.col("seq"))).alias("seq"),
+            F.max("temp1_c").alias("temp1_c"),
+            F.count("counts").alias("count"),
+            F.sum(F.col("counts").cast("double")).alias("total"),
+            F.min("counts").alias("least"),
+        )
+        .checkpoint()
+    )
+    spans = segments.groupBy("launch_id", "seq", "temp1_c").agg(
+        F.min("segment").alias("start"), F.max("segment").alias("stop")
+    )
+
+    def block_of(segment: Column) -> Column:
+        return F.call_function("shiftright", segment, F.col("level"))
+
+    widest = spans.agg(F.max(F.col("stop") - F.col("start"))).first()[0] or 1
+    each_level = F.explode(F.lit(list(range(widest.bit_length()))))
+    merged = [
+        F.sum("count").alias("count"),
+        F.sum("total").alias("total"),
+        F.min("least").alias("least"),
+    ]
+    blocks = (
+        segments.withColumn("level", each_level)
+        .groupBy("launch_id", "level", block_of(F.col("segment")).alias("block"))
+        .agg(*merged)
+    )
+    # On each level a read takes the blocks that lie within it while their parents do not.
+    low, high = block_of(F.col("start") - 1) + 1, block_of(F.col("stop"))
+    left_edge = F.when((low < high) & (low % 2 == 1), low)
+    right_edge = F.when((low < high) & (high % 2 == 1), high - 1)
+    return (
+        spans.withColumn("level", each_level)
+        .withColumn("block", F.explode(F.array_compact(F.array(left_edge, right_edge))))
+        .join(blocks, ["launch_id", "level", "block"])
+        .groupBy("launch_id", "seq", "temp1_c")
+        .agg(*merged)
+    )
 
 
 def stream_overload_windows(
-    spark: SparkSession, data_dir: str, settings: StreamSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
+) -> DataFrame:
+    """Warn when a rig's force stays above its alarm level within a sliding second.
+
+    A late zero can also take warnings back, so those of a rig are replaced minute by minute.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_shared_folder(spark, "overload-windows")
+    state_dir = state_dir or f"{output_dir}/state"
+    forces = (
+        spark.readStream.schema(FORCE_READINGS)
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{force_readings.parquet}}")
+        .withColumns({"feed": F.lit("force_readings"), "counts": F.get("axes", Z_AXIS)})
+        .drop("axes")
+    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rigs = spark.read.schema(RIGS).parquet(f"{data_dir}/rigs.parquet")
+        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
+        minute, one_minute = F.col("minute"), F.lit(timedelta(minutes=1))
+        launches = index.groupBy("launch_id").agg(
+            F.min_by("counts", "seq").alias("zero_counts"),
+            F.min(F.when(F.col("batch") == batch_id, minute)).alias("first_new_minute"),
+        )
+        # A window that starts in one minute may end in the next.
+        changed = (
+            index.join(launches, "launch_id")
+            .where(minute >= F.col("first_new_minute"))
+            .select("rig_id", F.explode(F.array(minute - one_minute, minute)).alias("minute"))
+            .distinct()
+            .checkpoint()
+        )
+        needed = changed.withColumn("minute", F.explode(F.array(minute, minute + one_minute)))
+        entries = index.join(needed, ["rig_id", "minute"], "left_semi")
+
+        force = (F.col("zero_counts") - F.col("counts")) / COUNTS_PER_NEWTON
+        sliding_second = F.window("arrived_at", "1 second", "500 milliseconds")
+        warnings = (
+            read_journal(entries, f"{state_dir}/journal")
+            .select("launch_id", "seq", "rig_id", "arrived_at", "counts")
+            .distinct()
+            .join(rigs, "rig_id")
+            .join(launches.hint("rebalance"), "launch_id")
+            .where(force.isNotNull())
+            .withColumn("window_start", sliding_second["start"])
+            .groupBy("rig_id", "window_start")
+            .agg(
+                F.count_if(force > F.col("force_limit_n")).alias("over_count"),
+                F.count("*").alias("force_count"),
+                F.max(force).alias("max_force_n"),
+            )
+            .where(F.col("over_count") >= LEAST_OVERLOADS)
+            .withColumn("minute", minute_of(F.col("window_start")))
+            .join(changed, ["rig_id", "minute"], "left_semi")
+            .unionByName(changed.withColumn("is_tombstone", F.lit(True)), allowMissingColumns=True)
+        )
+        warnings.write.mode("overwrite").parquet(f"{output_dir}/overload_windows/batch={batch_id}")
+
+    (
+        forces.writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    changes = spark.read.parquet(f"{output_dir}/overload_windows")
+    return current_rows(changes, ["rig_id", "minute"]).drop("minute")
+
+
+def stream_folder_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
-    """Warn when a rig's force stays above its alarm level within a sliding second."""
-    job = StreamJob(spark, data_dir, "overload-windows", settings)
-    warnings = job.table("overload_windows")
-
-    def update(journal: Journal) -> None:
-        # Windows that start in a changed minute may end in the next one.
-        changed = stage(journal.touched_minutes(lead=timedelta(seconds=1)), "minutes")
-        following = changed.withColumn("minute", F.col("minute") + F.lit(timedelta(minutes=1)))
-        [readings] = journal.during(changed.union(following), "force_readings", zeros=True)
-        overloads = monitoring.overload_windows(job.lookup("rigs"), readings)
-        # A late zero can also take a warning back.
-        seen = monitoring.sliding_seconds(readings, "arrived_at").select(_RIG_WINDOW)
-        warnings.upsert(
-            in_minutes(overloads, "window_start", changed),
-            _RIG_WINDOW,
-            replacing=in_minutes(seen, "window_start", changed),
-        )
-
-    job.follow(["force_readings"], update)
-    return warnings.read()
+    """Keep each folder's averages current as run files land and are uploaded again.
+
+    A file is parsed once, when it lands, into one row of ``file_measures``. Of a run's rows there
+    the highest revision wins, even if a lower one came later. The tables ``folder_report`` and
+    ``skipped_files`` are refreshed from those. Channels are taken by name in both layouts.
+    """
+    output_dir = output_dir or new_shared_folder(spark, "live-folder-report")
+    state_dir = state_dir or f"{output_dir}/state"
+    uploads = (
+        spark.readStream.schema(RUN_FILES)
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{run_files.parquet}}")
+    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        csv_files = latest_revisions(batch).where(F.col("file_name").endswith(".csv"))
+        lines_dir = new_shared_folder(spark, "lines")
+        parse_lines(split_lines(csv_files)).write.parquet(lines_dir)
+        lines = spark.read.parquet(lines_dir)
+
+        catalog = latest_revisions(batch.select("run_id", "revision", "folder", "file_name"))
+        measures = measure_runs(lines.where(F.col("is_sample"))).select("run_id", *MEASURES)
+        landed = file_statuses(catalog, lines).join(measures, "run_id", "left")
+        landed.write.mode("overwrite").parquet(f"{output_dir}/file_measures/batch={batch_id}")
+
+        files = latest_revisions(spark.read.parquet(f"{output_dir}/file_measures"))
+        is_readable = F.col("layout").isNotNull()
+        report = (
+            files.where(is_readable)
+            .groupBy("folder")
+            .agg(F.count("*").alias("file_count"), *lab_averages(counted=F.lit(True)))
+        )
+        report.write.mode("overwrite").parquet(f"{output_dir}/folder_report")
+        skipped_files = files.where(~is_readable).select(
+            "run_id", "folder", "file_name", F.col("status").alias("reason")
+        )
+        skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files")
+
+    (
+        uploads.writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state_dir}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
+    return spark.read.parquet(f"{output_dir}/folder_report")

@@ -40,7 +40,7 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables full of ties, gaps, repeats and junk, in a folder with an awkward name."""
-    return write_tables(tmp_path_factory.mktemp("odd") / "lab [1]", odd_lab.tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("odd") / "lab (1) 100%", odd_lab.tables(seed=1))
 
 
 @pytest.fixture(scope="session")

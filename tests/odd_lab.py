@@ -9,8 +9,8 @@ import struct
 from datetime import datetime, timedelta
 from random import Random
 
-from boretrace.functions.channels import MARKER
-from boretrace.sources.layouts import ENCODING, LAYOUTS, MISSING_WORDS, header_line
+from boretrace.functions.readings import MARKER
+from boretrace.sources.run_files import ENCODING, HEADERS, LAYOUTS, MISSING_WORDS
 
 RIGS = ("rig-a", "rig-a", "rig-a", "rig-b", "rig-c", "../rig: ž")
 SPECIMENS = ("animal_bone", "animal_bone", "polymer_plate", "Žuta pjena", None)
@@ -95,7 +95,7 @@ def _content(random: Random, run_id: int) -> bytes:
     odd_cells = [*MISSING_WORDS, " 5 ", "5.", "+.5", "-1E2", "1e999", "inf", "0x10", "1d", "1\0"]
     odd_cells += [" ", ".", "1e", " nan", '"3"', "3\r", "3\x85", "\t3", "1_0", "²"]
     odd_cells += ["4e11", "-1e300"]
-    lines = [header_line(layout)]
+    lines = [HEADERS[layout]]
     for row in _samples(random, run_id):
         cells = [str(row.get(name, "")) for name in LAYOUTS[layout]]
         if random.random() < 0.15:

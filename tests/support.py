@@ -14,12 +14,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from boretrace import sql_definitions
-from boretrace.functions.channels import MARKER
-from boretrace.operators.groups import TASK_ROWS_SETTING
-from boretrace.sources.layouts import ENCODING, header_line
-from boretrace.sources.store import Table
-from boretrace.sources.tables import SCHEMAS
+from boretrace.catalog import sql_statement
+from boretrace.functions.readings import MARKER
+from boretrace.operators import skew
+from boretrace.sources.run_files import ENCODING, HEADERS
+from boretrace.sources.schemas import SCHEMAS
 
 Rows = Sequence[Mapping]
 
@@ -59,7 +58,7 @@ def write_tables(folder: Path, tables: Mapping[str, Rows], part: int = 0) -> str
 
 def run_file(layout: str, *lines: str) -> bytes:
     """The bytes of a run file with the given data lines."""
-    return "".join(f"{line}\r\n" for line in (header_line(layout), *lines)).encode(ENCODING)
+    return "".join(f"{line}\r\n" for line in (HEADERS[layout], *lines)).encode(ENCODING)
 
 
 def listed_run(run_id: int, **labels: object) -> dict:
@@ -80,11 +79,13 @@ def hole(run_id: int, step_s: float = 1 / 64, **channels: Sequence[float | None]
 @contextmanager
 def small_tasks(spark: SparkSession, rows: int = 60) -> Iterator[None]:
     """Make every group of more than ``rows`` count as too large for one task."""
-    spark.conf.set(TASK_ROWS_SETTING, rows)
+    spark.conf.set(skew.TASK_ROWS_SETTING, rows)
     try:
-        yield
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "BLOCK_ROWS", rows)
+            yield
     finally:
-        spark.conf.unset(TASK_ROWS_SETTING)
+        spark.conf.unset(skew.TASK_ROWS_SETTING)
 
 
 def side_by_side(
@@ -112,7 +113,7 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
 
 def stated(data_dir: str | Path, name: str) -> pa.Table:
     """The result that the named SQL definition gives."""
-    return query(data_dir, sql_definitions.statement(name))
+    return query(data_dir, sql_statement(name))
 
 
 def records(rows: DataFrame, *order: str) -> list[dict]:
@@ -121,11 +122,6 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
 
 
-def stored(spark: SparkSession, path: str | Path) -> DataFrame:
-    """The current rows of a table that a job wrote."""
-    return Table(spark, str(path)).read()
-
-
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding error."""
     actual, expected = _sorted(actual), _sorted(expected)

@@ -2,10 +2,10 @@
 
 import pytest
 
-from boretrace import catalog
+from boretrace.catalog import JOBS
 from boretrace.cli import main
-from boretrace.functions.channels import MARKER
-from tests.support import assert_same_rows, run_file, stated, stored
+from boretrace.functions.readings import MARKER
+from tests.support import assert_same_rows, run_file, stated
 
 
 @pytest.fixture
@@ -31,10 +31,10 @@ def test_report_prints_and_writes_labelled_lines(spark, lab, tmp_path, capsys):
         "Prosječna maksimalna zabilježena temperatura: 41.0\n"
     )
     assert capsys.readouterr().out.endswith(expected)
-    parts = tmp_path.glob("out/report_text/*/part-*")
+    parts = tmp_path.glob("out/report_text/part-*")
     assert "".join(part.read_text(encoding="utf-8") for part in parts) == expected
-    assert stored(spark, tmp_path / "out/skipped_files").first().file_name == "empty.csv"
-    assert stored(spark, tmp_path / "out/bad_lines").first().line == "oops"
+    assert spark.read.parquet(f"{tmp_path}/out/skipped_files").first().file_name == "empty.csv"
+    assert spark.read.parquet(f"{tmp_path}/out/bad_lines").first().line == "oops"
 
 
 def test_missing_paths_are_reported(lab, capsys):
@@ -46,14 +46,14 @@ def test_missing_paths_are_reported(lab, capsys):
 @pytest.mark.parametrize(("command", "drawn"), [("regulation", 1), ("constant-feed", 2)])
 def test_diagrams_go_on_past_files_that_give_none(spark, lab, tmp_path, command, drawn):
     assert main([f"{command}-diagram", *map(str, lab.iterdir()), "--output", str(tmp_path)]) == 0
-    assert stored(spark, tmp_path / "axes").count() == drawn
-    assert stored(spark, tmp_path / "skipped_files").count() == 3 - drawn
+    assert spark.read.parquet(f"{tmp_path}/axes").count() == drawn
+    assert spark.read.parquet(f"{tmp_path}/skipped_files").count() == 3 - drawn
 
 
 def test_comparison_of_three_files(spark, lab, tmp_path):
     picks = [f"{lab}/five.csv", f"{lab}/six.csv", f"{lab}/five.csv"]
     assert main(["compare-force", *picks, "--cut", "--output", str(tmp_path)]) == 0
-    curves = stored(spark, tmp_path / "curves").select("slot", "colour", "force_n")
+    curves = spark.read.parquet(f"{tmp_path}/curves").select("slot", "colour", "force_n")
     assert sorted(curves.collect()) == [(1, "red", 10.0), (2, "black", 40.0), (3, "green", 10.0)]
 
 
@@ -80,9 +80,8 @@ def test_a_logger_takes_input_output_and_state(spark, data_root, tmp_path):
     assert (tmp_path / "state/progress/commits/0").exists()
 
 
-def test_any_job_can_be_listed_run_and_compacted(spark, odd_dir, tmp_path, capsys):
+def test_any_job_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*catalog.jobs()]
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*JOBS]
     assert main(["run", "control_sessions", "--input", odd_dir, "--output", str(tmp_path)]) == 0
-    assert main(["compact-table", f"{tmp_path}/result"]) == 0
-    assert_same_rows(stored(spark, tmp_path / "result"), stated(odd_dir, "control_sessions"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), stated(odd_dir, "control_sessions"))

@@ -6,10 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from boretrace import sql_definitions
-from boretrace.operators.estimates import TEMPERATURE_BIN_C, bootstrap_means
+from boretrace.catalog import sql_statement
 from boretrace.plans import fleet, studies
-from tests.support import query, records, stated, stored
+from tests.support import hole, listed_run, query, records, stated, write_tables
 
 
 @pytest.fixture(params=["odd", "supplied"])
@@ -19,7 +18,7 @@ def data_dir(request, odd_dir, data_root):
 
 def sorted_values(data_dir, sql):
     """The last column of a query on ``samples``, sorted and grouped by the other columns."""
-    rows = query(data_dir, f"WITH samples AS ({sql_definitions.statement('clean_samples')}) {sql}")
+    rows = query(data_dir, f"WITH samples AS ({sql_statement('clean_samples')}) {sql}")
     groups = defaultdict(list)
     for *key, value in zip(*rows.to_pydict().values()):
         groups[tuple(key)].append(value)
@@ -67,8 +66,8 @@ def test_monthly_temperature(spark, data_dir, tmp_path):
         assert (row["readings"], row["max_c"]) == (len(values), values[-1])
         for percent in (50, 95, 99):
             true = values[math.ceil(percent * len(values) / 100) - 1]
-            assert abs(row[f"p{percent}_c"] - true) <= TEMPERATURE_BIN_C / 2
-    summaries = stored(spark, tmp_path / "daily_summaries")
+            assert abs(row[f"p{percent}_c"] - true) <= fleet.TEMPERATURE_BIN_C / 2
+    summaries = spark.read.parquet(f"{tmp_path}/daily_summaries")
     assert summaries.count() == summaries.select("rig_id", "day").distinct().count()
 
 
@@ -89,18 +88,21 @@ def test_confidence_intervals(spark, data_dir):
             assert_plausible_interval(row, values)
 
 
-def test_a_sharded_bootstrap_is_accurate_and_ignores_row_order(spark):
+def test_a_sharded_bootstrap_is_accurate_and_ignores_row_order(spark, tmp_path):
     skewed = np.random.default_rng(1).lognormal(size=300)
-    rows = [("many", run_id, float(value)) for run_id, value in enumerate(skewed)]
-    rows += [("few", run_id, 1.0) for run_id in range(9)]
+    peaks = [*[("many", peak) for peak in skewed], *[("few", 1.0)] * 9]
+    runs = [listed_run(run_id, specimen=specimen) for run_id, (specimen, _) in enumerate(peaks)]
+    rows = [row for run_id, (_, peak) in enumerate(peaks) for row in hole(run_id, force_n=[peak])]
 
-    def intervals(ordered):
-        values = spark.createDataFrame(ordered, "kind string, run_id long, value double")
-        return records(bootstrap_means(values, ["kind"], shard_runs=40), "kind")
+    def intervals(step):
+        tables = {"runs": runs[::step], "run_samples": rows[::step]}
+        data_dir = write_tables(tmp_path / str(step), tables)
+        found = studies.report_confidence_intervals(spark, data_dir, shard_runs=40)
+        return [row for row in records(found, "specimen") if row["measure"] == "max_force_n"]
 
-    few, many = intervals(rows)
+    few, many = intervals(1)
     assert (few["ci_low"], few["ci_high"]) == (None, None)
     assert_plausible_interval(many, skewed)
-    _, reversed_many = intervals(rows[::-1])
+    _, reversed_many = intervals(-1)
     for end in ("ci_low", "ci_high"):
         assert reversed_many[end] == pytest.approx(many[end], rel=1e-12)

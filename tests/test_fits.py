@@ -2,18 +2,14 @@
 
 import math
 from contextlib import nullcontext
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from boretrace.models import anomalies, controller, cooling, gains, layers, warping
-from boretrace.models.clusters import cluster_profiles
-from boretrace.models.neighbours import nearest_profiles
-from boretrace.plans import fits
-from boretrace.sources.tables import read_tables
-from tests.support import frame, hole, listed_run, query, records, small_tasks, stated, stored
+from boretrace.plans import fits, similarity
+from tests.support import hole, listed_run, query, records, small_tasks, stated, write_tables
 
 
 @pytest.fixture(params=["odd", "supplied"])
@@ -34,14 +30,14 @@ def true_profiles(data_dir):
     return {run: profile(curve) for run, curve in hole_curves(data_dir).items() if len(curve) >= 16}
 
 
-def profile_frame(spark, profiles):
-    rows = [(run_id, [float(x) for x in profile]) for run_id, profile in profiles.items()]
-    return spark.createDataFrame(rows, "run_id long, profile array<double>")
+def tables_of(folder, holes, **labels):
+    runs = [listed_run(rows[0]["run_id"], **labels) for rows in holes]
+    return write_tables(folder, {"runs": runs, "run_samples": list(chain(*holes))})
 
 
-def tables_of(spark, holes, **labels):
-    runs = frame(spark, "runs", [listed_run(rows[0]["run_id"], **labels) for rows in holes])
-    return runs, frame(spark, "run_samples", [row for rows in holes for row in rows])
+def tables_with_profiles(folder, profiles):
+    """A hole of exactly 16 forces is its own profile."""
+    return tables_of(folder, [hole(run_id, force_n=forces) for run_id, forces in profiles.items()])
 
 
 def warp_cost(first, second):
@@ -62,16 +58,16 @@ def test_warp_distances(spark, data_dir):
             baseline = baselines.setdefault(kind, run_id)
             cost = pytest.approx(warp_cost(curves[run_id], curves[baseline]), rel=1e-10)
             expected[run_id] = (run_id, baseline, math.ceil(len(curves[run_id]) / 16), cost)
-    found = sorted(map(tuple, fits.curve_warp_distance(spark, data_dir).collect()))
+    found = sorted(map(tuple, similarity.curve_warp_distance(spark, data_dir).collect()))
     assert found == [expected[run_id] for run_id in sorted(expected)]
 
 
-def test_warp_distances_across_tiles(spark):
+def test_warp_distances_across_tiles(spark, tmp_path):
     random = np.random.default_rng(2)
     curves = [random.uniform(1, 50, length) for length in (110, 3, 48, 97, 150)]
     holes = [hole(run_id, force_n=curve) for run_id, curve in enumerate(curves)]
-    runs, samples = tables_of(spark, holes, specimen="bone", drill_mode="interval")
-    found = records(warping.curve_warp_distance(runs, samples, tile_points=3), "run_id")
+    data_dir = tables_of(tmp_path, holes, specimen="bone", drill_mode="interval")
+    found = records(similarity.curve_warp_distance(spark, data_dir, tile_points=3), "run_id")
     expected = [warp_cost(curve, curves[0]) for curve in curves]
     assert [row["distance"] for row in found] == pytest.approx(expected, rel=1e-10)
 
@@ -110,7 +106,7 @@ def test_layer_boundaries(spark, data_dir):
 
 
 @pytest.mark.parametrize("tile_places", [1_024, 4])
-def test_layer_boundaries_with_ties_and_across_tiles(spark, tile_places):
+def test_layer_boundaries_with_ties_and_across_tiles(spark, tmp_path, tile_places):
     random = np.random.default_rng(3)
     shapes = [
         np.repeat([0.8, 2.0, 0.9], [70, 33, 90]) + random.normal(0, 0.3, 193),
@@ -123,8 +119,8 @@ def test_layer_boundaries_with_ties_and_across_tiles(spark, tile_places):
         np.arange(8.0),
     ]
     holes = [hole(n, force_n=[40.0] * len(x), feed_mm_s=x) for n, x in enumerate(shapes)]
-    runs, samples = tables_of(spark, holes, drill_mode="force_three_layers")
-    assert_layers(layers.layer_boundaries(runs, samples, tile_places), dict(enumerate(shapes)))
+    data_dir = tables_of(tmp_path, holes, drill_mode="force_three_layers")
+    assert_layers(fits.layer_boundaries(spark, data_dir, tile_places), dict(enumerate(shapes)))
 
 
 def true_neighbours(profiles):
@@ -139,22 +135,25 @@ def true_neighbours(profiles):
 
 
 def test_similar_runs(spark, data_dir):
-    found = sorted(map(tuple, fits.similar_runs(spark, data_dir).collect()))
+    found = sorted(map(tuple, similarity.similar_runs(spark, data_dir).collect()))
     assert found == true_neighbours(true_profiles(data_dir))
 
 
 @pytest.mark.parametrize("size", [1, 4, 450])
-def test_neighbours_are_exact_when_a_third_of_the_runs_are_copies(spark, size):
-    points = np.random.default_rng(4).integers(-2, 3, (size, 16)).cumsum(axis=1).astype(float)
+def test_neighbours_are_exact_when_a_third_of_the_runs_are_copies(spark, tmp_path, size):
+    points = np.random.default_rng(4).integers(-2, 3, (size, 16)).cumsum(axis=1) + 40.0
     points[::3] = points[0]
     profiles = dict(enumerate(points))
-    found = nearest_profiles(profile_frame(spark, profiles), leaf_rows=16, reach=1.0)
+    data_dir = tables_with_profiles(tmp_path, profiles)
+    found = similarity.similar_runs(spark, data_dir, leaf_rows=16, reach=1.0)
     assert sorted(map(tuple, found.collect())) == true_neighbours(profiles)
 
 
-def test_a_deep_tree_still_finds_nearly_all_true_neighbours(spark):
-    profiles = dict(enumerate(np.random.default_rng(5).normal(size=(3_000, 16)).cumsum(axis=1)))
-    found = nearest_profiles(profile_frame(spark, profiles), leaf_rows=32).collect()
+def test_a_deep_tree_still_finds_nearly_all_true_neighbours(spark, tmp_path):
+    points = np.random.default_rng(5).normal(size=(3_000, 16)).cumsum(axis=1) + 40.0
+    profiles = dict(enumerate(points))
+    data_dir = tables_with_profiles(tmp_path, profiles)
+    found = similarity.similar_runs(spark, data_dir, leaf_rows=32).collect()
     true = {(run_id, neighbour) for run_id, _, neighbour, _ in true_neighbours(profiles)}
     assert len(found) == len(true)
     assert np.mean([(row.run_id, row.neighbour_run_id) in true for row in found]) >= 0.95
@@ -175,16 +174,18 @@ def assert_converged(members, centres, profiles, clusters):
 
 def test_clusters(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.01"
-    members = fits.force_profile_clusters(spark, data_dir, str(tmp_path))
-    assert_converged(members, stored(spark, tmp_path / "centres"), true_profiles(data_dir), 6)
+    members = similarity.force_profile_clusters(spark, data_dir, str(tmp_path))
+    assert_converged(members, spark.read.parquet(f"{tmp_path}/centres"), true_profiles(data_dir), 6)
 
 
 @pytest.mark.parametrize(
     ("levels", "clusters"), [([3, 1, 3, 2], 3), ([1] * 50 + [1.001, 1.02, 1.5, 9, 200, 5000], 6)]
 )
-def test_clusters_of_few_distinct_profiles(spark, levels, clusters):
-    profiles = {run_id: np.full(16, level) for run_id, level in enumerate(levels)}
-    assert_converged(*cluster_profiles(profile_frame(spark, profiles)), profiles, clusters)
+def test_clusters_of_few_distinct_profiles(spark, tmp_path, levels, clusters):
+    profiles = {run_id: np.full(16, float(level)) for run_id, level in enumerate(levels)}
+    data_dir = tables_with_profiles(tmp_path, profiles)
+    members = similarity.force_profile_clusters(spark, data_dir, str(tmp_path))
+    assert_converged(members, spark.read.parquet(f"{tmp_path}/centres"), profiles, clusters)
 
 
 def test_cooling_fits_are_as_good_as_a_dense_search(spark, data_dir):
@@ -206,13 +207,13 @@ def test_cooling_fits_are_as_good_as_a_dense_search(spark, data_dir):
     assert not found
 
 
-def test_an_exact_cooling_curve_is_recovered(spark):
+def test_an_exact_cooling_curve_is_recovered(spark, tmp_path):
     taus, x = [0.6, 7.3, 180.0], np.arange(40) / 4
     holes = [
         hole(run_id, 0.25, temp1_c=20 + 900 * np.exp(-x / tau), temp2_c=[20.0] * len(x))
         for run_id, tau in enumerate(taus)
     ]
-    found = records(cooling.cooling_curve_fit(tables_of(spark, holes)[1]), "run_id")
+    found = records(fits.cooling_curve_fit(spark, tables_of(tmp_path, holes)), "run_id")
     assert [row["tau_s"] for row in found] == pytest.approx(taus, rel=1e-7)
     assert max(row["rmse_c"] for row in found) < 1e-6
 
@@ -245,16 +246,16 @@ def test_rig_gains(spark, data_dir):
         [("a", "bone", 20.0), ("b", "bone", 30.0), ("b", "bone", 31.0), ("c", "foam", 1.0)],
     ],
 )
-def test_rig_gains_of_tiny_designs(spark, cases):
+def test_rig_gains_of_tiny_designs(spark, tmp_path, cases):
     setup = {"layout": "L5", "drill_mm": 3.2, "set_feed_mm_s": 1.0}
     runs = [listed_run(n, rig_id=rig, specimen=x, **setup) for n, (rig, x, _) in enumerate(cases)]
     rows = [row for n, (*_, peak) in enumerate(cases) for row in hole(n, force_n=[peak])]
-    found = gains.rig_gain_fit(frame(spark, "runs", runs), frame(spark, "run_samples", rows))
+    found = fits.rig_gain_fit(spark, write_tables(tmp_path, {"runs": runs, "run_samples": rows}))
     assert_gains(found, pd.DataFrame(cases, columns=["rig_id", "condition", "peak"]))
 
 
 @pytest.mark.parametrize("split", [False, True])
-def test_odd_shapes_rank_first_and_mere_size_does_not(spark, split):
+def test_odd_shapes_rank_first_and_mere_size_does_not(spark, tmp_path, split):
     random, along = np.random.default_rng(6), np.linspace(0, 1, 64)
     forces = 5 + 30 * np.sin(np.pi * along) + random.normal(0, 0.5, (24, 64))
     temps = 20 + 15 * along + random.normal(0, 0.2, (24, 64))
@@ -263,8 +264,9 @@ def test_odd_shapes_rank_first_and_mere_size_does_not(spark, split):
     temps[cooled, 32:] = 20
     forces[only_larger] *= 3
     holes = [hole(run_id, force_n=forces[run_id], temp1_c=temps[run_id]) for run_id in range(24)]
+    data_dir = tables_of(tmp_path, holes)
     with small_tasks(spark, rows=20) if split else nullcontext():
-        ranked = records(anomalies.curve_anomaly_scores(*tables_of(spark, holes)), "place")
+        ranked = records(similarity.curve_anomaly_scores(spark, data_dir), "place")
 
     assert [row["place"] for row in ranked] == list(range(1, 25))
     oddest = {row["run_id"]: row for row in ranked[:2]}
@@ -274,7 +276,7 @@ def test_odd_shapes_rank_first_and_mere_size_does_not(spark, split):
 
 
 @pytest.mark.parametrize(("law", "kp", "ki", "delay"), [("PI", 0.012, 0.03, 4), ("P", 0.02, 0, 9)])
-def test_a_planted_controller_is_recovered(spark, law, kp, ki, delay):
+def test_a_planted_controller_is_recovered(spark, tmp_path, law, kp, ki, delay):
     random = np.random.default_rng(7)
 
     def regulated(run_id):
@@ -287,15 +289,14 @@ def test_a_planted_controller_is_recovered(spark, law, kp, ki, delay):
             feeds.append(feed + random.normal(0, 0.0005) if updates else None)
         return hole(run_id, force_n=forces, feed_mm_s=feeds)
 
-    runs, samples = tables_of(spark, [regulated(run_id) for run_id in range(6)])
-    [fit] = records(controller.controller_identification(runs, samples))
+    data_dir = tables_of(tmp_path, [regulated(run_id) for run_id in range(6)])
+    [fit] = records(fits.controller_identification(spark, data_dir))
     assert (fit["law"], fit["delay_readings"], fit["delay_s"]) == (law, delay, delay / 64)
     assert (fit["kp"], fit["ki"], fit["kd"]) == pytest.approx((kp, ki, 0), rel=0.03)
     assert fit["r_squared"] > 0.99
 
 
 def test_controller_fits_can_be_grouped_by_rig(spark, data_root):
-    runs, samples = read_tables(spark, f"{data_root}/sf0.01", "runs", "run_samples")
-    found = records(controller.controller_identification(runs, samples, by=["rig_id"]))
+    found = records(fits.controller_identification(spark, f"{data_root}/sf0.01", by=["rig_id"]))
     assert len({row["rig_id"] for row in found}) == len(found) > 1
     assert all(0 <= row["r_squared"] <= 1 for row in found)

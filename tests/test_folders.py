@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from boretrace.sources.folders import read_folders
+from boretrace.sources.run_files import load_folders
 from tests.support import assert_same_rows, records, run_file, stated
 
 
@@ -27,10 +27,10 @@ def test_a_folder_gives_its_own_files_once(spark, tmp_path):
     for name, (content, _) in contents.items():
         (folder / name).write_bytes(content)
 
-    files = read_folders(spark, [f"{folder}/", str(folder), f"{folder}/run [1] 100%+.csv"])
-    found = [(row["file_name"], row["status"]) for row in records(files.inventory(), "file_name")]
+    files, lines = load_folders(spark, [f"{folder}/", str(folder), f"{folder}/run [1] 100%+.csv"])
+    found = [(row["file_name"], row["status"]) for row in records(files, "file_name")]
     assert found == sorted((name, status) for name, (_, status) in contents.items())
-    loaded = sorted(Path(row.run_id).name for row in files.samples().collect())
+    loaded = sorted(Path(row.run_id).name for row in lines.collect() if row.is_sample)
     assert loaded == ["_old.csv", "run [1] 100%+.csv"]
 
 
@@ -43,9 +43,10 @@ def test_files_read_alike_whole_and_in_splits(spark, odd_dir, tmp_path, whole_fi
 
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
     try:
-        files = read_folders(spark, [str(tmp_path)], whole_file_bytes).staged()
+        _, lines = load_folders(spark, [str(tmp_path)], whole_file_bytes)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    good, bad = (rows.withColumn("run_id", run_id) for rows in (files.samples(), files.bad_lines()))
-    assert_same_rows(good, stated(odd_dir, "ingest_run_files"))
-    assert_same_rows(bad, stated(odd_dir, "bad_line_quarantine"))
+    lines = lines.withColumn("run_id", run_id)
+    good, bad = stated(odd_dir, "ingest_run_files"), stated(odd_dir, "bad_line_quarantine")
+    assert_same_rows(lines.where(F.col("is_sample")).select(good.column_names), good)
+    assert_same_rows(lines.where(F.col("reason").isNotNull()).select(bad.column_names), bad)

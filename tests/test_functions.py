@@ -1,13 +1,17 @@
-"""Column expressions against Python's own arithmetic."""
+"""Decoding, rounding and formatting against Python's own arithmetic."""
 
 import math
 import struct
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 from pyspark.sql import functions as F
 
-from boretrace.functions import numbers, text, times, wire
+from boretrace.functions.readings import ON_CODE, big_endian_float
+from boretrace.plans import archive, charts, reports
+from boretrace.sources.run_files import run_file_name
+from boretrace.streaming import loggers
+from tests.support import hole, records, write_tables
 
 
 def evaluate(spark, expression, kind, inputs):
@@ -22,40 +26,66 @@ def test_floats_decode_bit_for_bit(spark):
     floats = [struct.unpack(">f", payload)[0] for payload in payloads]
     expected = [value if math.isfinite(value) else None for value in floats]
     wrong_lengths = [None, b"", b"\1\2\3", b"\xff" * 12]
-    decoded = evaluate(spark, wire.big_endian_float, "binary", payloads + wrong_lengths)
+    decoded = evaluate(spark, big_endian_float, "binary", payloads + wrong_lengths)
     assert decoded == expected + [None] * len(wrong_lengths)
 
 
-def test_echo_rounds_like_a_correctly_rounding_formatter(spark):
-    values = [step * 5_000 / 1e6 for step in range(600)] + [1234567.125]
-    lines = evaluate(spark, lambda x: text.echo_line(x, 0 - x), "double", values)
-    assert lines == [text.ECHO_LINE % (f"{x:.2f}", f"{0 - x:.6f}") for x in values]
+def test_echo_rounds_like_a_correctly_rounding_formatter(spark, tmp_path):
+    micros = [step * 5_000 for step in range(600)] + [1_234_567_125_000]
+
+    def message(seq, after_us, **values):
+        at = datetime(2026, 5, 1) + timedelta(microseconds=after_us)
+        return {"launch_id": 1, "seq": seq, "rig_id": "rig-a", "arrived_at": at, **values}
+
+    tables = {
+        "logger_launches": [{"launch_id": 1, "logger": "constant", "echo": True}],
+        "control_signals": [message(1, 0, code=ON_CODE)],
+        "force_readings": [message(seq, us, axes=[0, 0, us]) for seq, us in enumerate(micros, 1)],
+    }
+    echoed = records(loggers.live_echo(spark, write_tables(tmp_path, tables)), "seq")
+    expected = [loggers.ECHO_LINE % (f"{us / 1e6:.2f}", f"{-us / 1e6:.6f}") for us in micros]
+    assert [row["line"] for row in echoed] == expected
+
+
+def averages_of(spark, groups):
+    flat = [(number, value) for number, values in enumerate(groups) for value in values]
+    rows = spark.createDataFrame(flat, "n int, x double").repartition(7)
+    measured = rows.withColumns({measure: F.col("x") for measure in reports.MEASURES})
+    averages = measured.groupBy("n").agg(*reports.lab_averages(counted=F.lit(True)))
+    return [row["avg_max_force_n"] for row in records(averages, "n")]
 
 
 def test_report_rounding_scales_before_it_rounds(spark):
-    rounded = evaluate(spark, numbers.round_hundredths, "double", [2.675, 0.125, 0.375, -1.005])
-    assert rounded == [2.68, 0.12, 0.38, -1.0]
+    assert averages_of(spark, [[2.675], [0.125], [0.375], [-1.005]]) == [2.68, 0.12, 0.38, -1.0]
 
 
-def test_steady_sums_are_correctly_rounded_in_any_order(spark):
+def test_averages_at_an_exact_half_come_from_correctly_rounded_sums(spark):
     random = Random(6)
-    groups = [[random.uniform(-5, 90) for _ in range(40)] for _ in range(50)]
-    flat = [(number, value) for number, values in enumerate(groups) for value in values]
-    rows = spark.createDataFrame(flat, "n int, x double")
-    sums = rows.repartition(7).groupBy("n").agg(numbers.steady_sum(F.col("x")))
-    assert sorted(sums.collect()) == list(enumerate(map(math.fsum, groups)))
+    groups = [[random.uniform(-5, 90) for _ in range(39)] for _ in range(50)]
+    for number, values in enumerate(groups):
+        values.append(40 * (40.005 + number / 100) - math.fsum(values))
+    expected = [round(math.fsum(values) / 40 * 100) / 100 for values in groups]
+    assert averages_of(spark, groups) == expected
 
 
-def test_flooring_goes_towards_minus_infinity(spark):
-    values = [-0.3, -5e-324, -10.0, 0.0, math.nextafter(30, 0), 30.0]
-    floored = evaluate(spark, lambda x: numbers.floor_to(x, 10), "double", values)
-    assert floored == [-10, -10, -10, 0, 20, 30]
+def test_axes_are_floored_towards_minus_infinity(spark, tmp_path):
+    forces = [-0.3, -5e-324, -10.0, 0.0, math.nextafter(30, 0), 30.0]
+    probes = {"temp1_c": [21.0], "temp2_c": [20.0]}
+    rows = [row for run_id, x in enumerate(forces) for row in hole(run_id, force_n=[x], **probes)]
+    axes = charts.chart_axes(spark, write_tables(tmp_path, {"run_samples": rows}))
+    lows = [row["force_low"] for row in records(axes, "run_id") if row["kind"] == "constant"]
+    assert lows == [-10, -10, -10, 0, 20, 30]
 
 
-def test_file_names_round_trip_through_an_hour_that_the_session_zone_skips(spark):
+def test_file_names_round_trip_through_an_hour_that_the_session_zone_skips(spark, tmp_path):
     start = datetime(2026, 3, 29, 2, 30, 5, 999_999)
-    [name] = evaluate(spark, times.run_file_name, "timestamp_ntz", [start])
+    [name] = evaluate(spark, run_file_name, "timestamp_ntz", [start])
     assert name == "output_20260329_023005.csv"
     names = [name, "output_20260101_240000.csv", "output_00000101_000000", f"x{name}"]
-    read = evaluate(spark, times.time_in_file_name, "string", names)
+    uploads = [
+        {"run_id": run_id, "revision": 1, "file_name": file_name, "content": b""}
+        for run_id, file_name in enumerate(names)
+    ]
+    inventory = archive.file_inventory(spark, write_tables(tmp_path, {"run_files": uploads}))
+    read = [row["named_at"] for row in records(inventory, "run_id")]
     assert read == [start.replace(microsecond=0), None, None, None]

@@ -3,12 +3,10 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
-from boretrace.functions.channels import MARKER
-from boretrace.operators import charts, features, overlays
-from boretrace.sources.uploads import read_uploads
-from tests.support import frame, records, run_file
+from boretrace.functions.readings import MARKER
+from boretrace.plans import archive, charts, reports
+from tests.support import records, run_file, write_tables
 
 OUT_OF_ORDER, CONTACT_AT_ZERO, EARLY_MARKER, SIX_COLUMNS = range(4)
 
@@ -24,25 +22,39 @@ LINES = {
 
 
 @pytest.fixture(scope="module")
-def samples(spark):
-    def content(run_id):
+def tables(spark, tmp_path_factory):
+    """The files, each in a folder of its own, their samples, and one choice of three."""
+
+    def upload(run_id):
         layout = "L6" if run_id == SIX_COLUMNS else "L5"
-        return run_file(layout, *[line.replace("M", MARKER) for line in LINES[run_id].split()])
+        content = run_file(layout, *[line.replace("M", MARKER) for line in LINES[run_id].split()])
+        place = {"folder": str(run_id), "file_name": "run.csv"}
+        return {"run_id": run_id, "revision": 1, **place, "content": content}
+
+    uploads = {"run_files": [upload(run_id) for run_id in LINES]}
+    samples = archive.ingest_run_files(spark, write_tables(tmp_path_factory.mktemp("in"), uploads))
+    chosen = enumerate([OUT_OF_ORDER, EARLY_MARKER, SIX_COLUMNS], 1)
+    picks = [{"comparison_id": 1, "slot": slot, "run_id": run_id} for slot, run_id in chosen]
+    return {**uploads, "run_samples": records(samples), "comparison_picks": picks}
 
-    uploads = [
-        {"run_id": run_id, "revision": 1, "file_name": "run.csv", "content": content(run_id)}
-        for run_id in LINES
-    ]
-    return read_uploads(frame(spark, "run_files", uploads)).staged().samples()
 
+@pytest.fixture
+def lab(tables, tmp_path):
+    return write_tables(tmp_path / "lab", tables)
 
-def report(spark, run_ids, samples):
-    runs = frame(spark, "runs", [{"run_id": run_id} for run_id in run_ids])
-    return tuple(features.run_report(runs, samples, by=()).first())
 
+@pytest.fixture
+def report(spark, tables, tmp_path_factory):
+    def over(run_ids):
+        listed = tables | {"runs": [{"run_id": run_id} for run_id in run_ids]}
+        data_dir = write_tables(tmp_path_factory.mktemp("listed"), listed)
+        return tuple(reports.run_report(spark, data_dir, by=()).first())
 
-def test_features(samples):
-    found = [list(row.values())[1:] for row in records(features.run_features(samples), "run_id")]
+    return over
+
+
+def test_features(spark, lab):
+    found = [list(row.values())[1:] for row in records(reports.run_features(spark, lab), "run_id")]
     assert found == [
         [12.5, 0.02, 1.0, 0.98, 1.0, 21.0, 26.0, 5.0],
         [5.0, 0.0, 2.0, None, 2.0, None, None, None],
@@ -51,29 +63,30 @@ def test_features(samples):
     ]
 
 
-def test_time_zero_can_be_counted(samples):
-    found = records(features.run_features(samples, zero_is_missing=False), "run_id")
+def test_time_zero_can_be_counted(spark, lab):
+    found = records(reports.run_features(spark, lab, zero_is_missing=False), "run_id")
     assert [row["drill_time_s"] for row in found] == pytest.approx([0.98, 2.0, 0.7, 0.6])
 
 
-def test_averages_divide_by_all_runs(spark, samples):
+def test_averages_divide_by_all_runs(report):
     five_columns = [OUT_OF_ORDER, CONTACT_AT_ZERO, EARLY_MARKER]
-    assert report(spark, five_columns, samples) == (3, 8.5, 0.56, 1.67, 16.0)
-    assert report(spark, [], samples) == (0, 0, 0, 0, 0)
+    assert report(five_columns) == (3, 8.5, 0.56, 1.67, 16.0)
+    assert report([]) == (0, 0, 0, 0, 0)
 
 
-def test_a_run_without_force_makes_the_force_average_nan(spark, samples):
-    count, force, *others = report(spark, [OUT_OF_ORDER, 99], samples)
+def test_a_run_without_force_makes_the_force_average_nan(report):
+    count, force, *others = report([OUT_OF_ORDER, 99])
     assert (count, others) == (2, [0.49, 2.5, 13.0])
     assert math.isnan(force)
 
 
-def test_by_position_a_six_column_file_gives_its_feed_as_temperature(spark, samples):
-    assert report(spark, [SIX_COLUMNS], features.by_position(samples)) == (1, 45.0, 0.0, 0.0, 3.5)
+def test_by_position_a_six_column_file_gives_its_feed_as_temperature(spark, lab):
+    by_folder = {folder: rest for folder, *rest in reports.folder_report(spark, lab).collect()}
+    assert by_folder[str(SIX_COLUMNS)] == [1, 45.0, 0.0, 0.0, 3.5]
 
 
-def test_axis_bounds(samples):
-    assert sorted(map(tuple, charts.chart_axes(samples).collect())) == [
+def test_axis_bounds(spark, lab):
+    assert sorted(map(tuple, charts.chart_axes(spark, lab).collect())) == [
         (OUT_OF_ORDER, "constant", 0, 30, 20, 30),
         (OUT_OF_ORDER, "regulation", 0, 20, 20, 30),
         (EARLY_MARKER, "constant", 0, 30, 20, 30),
@@ -83,19 +96,15 @@ def test_axis_bounds(samples):
     ]
 
 
-def test_axes_row_of_a_diagram(samples):
-    series = charts.diagram_series(samples.where(F.col("run_id") == SIX_COLUMNS), "regulation")
-    [axes] = records(charts.diagram_axes(series))
+def test_axes_row_of_a_diagram(spark, lab, tmp_path):
+    charts.regulation_diagram(spark, lab, str(tmp_path))
+    [axes] = records(spark.read.parquet(f"{tmp_path}/axes"))
     assert (axes["setpoint_n"], axes["breakthrough_t_s"]) == (40.0, 0.6)
     assert axes["force_ticks"] == [0, 10, 20, 30, 40, 50]
     assert axes["temperature_ticks"] == [20, 25, 30]
 
 
-@pytest.mark.parametrize(("cut_at_any_marker", "kept"), [(False, [5, 2, 4]), (True, [3, 1, 3])])
-def test_overlay_cut(spark, samples, cut_at_any_marker, kept):
-    chosen = enumerate([OUT_OF_ORDER, EARLY_MARKER, SIX_COLUMNS], 1)
-    picks = [{"comparison_id": 1, "slot": slot, "run_id": run_id} for slot, run_id in chosen]
-    curves = overlays.comparison_curves(
-        frame(spark, "comparison_picks", picks), samples, "force_n", cut_at_any_marker
-    )
+@pytest.mark.parametrize(("cut", "kept"), [(False, [5, 2, 4]), (True, [3, 1, 3])])
+def test_overlay_cut(spark, lab, cut, kept):
+    curves = charts.compare_force(spark, lab, cut=cut)
     assert [row["count"] for row in records(curves.groupBy("slot").count(), "slot")] == kept

@@ -1,17 +1,14 @@
 """The learned models beat their baselines on held-out runs and never peek at the answers."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from boretrace import catalog
-from boretrace.functions.channels import is_marker
-from boretrace.models import breakthrough, run_models
-from boretrace.models.training import is_held_out
-from boretrace.sources import paths
-from boretrace.sources.tables import read_tables
-from tests.support import assert_same_rows, query, side_by_side, stated, stored
+from boretrace.catalog import JOBS
+from tests import odd_lab
+from tests.support import assert_same_rows, query, side_by_side, stated, write_tables
 
 CLASSIFIERS = {"classify_specimen": "specimen", "classify_drill_mode": "drill_mode"}
 
@@ -22,9 +19,9 @@ def trained(request, spark, data_root, tmp_path_factory):
 
     def train(name):
         output = tmp_path_factory.mktemp(name)
-        scored = catalog.jobs()[name](spark, f"{data_root}/sf0.1", str(output)).toArrow()
-        quality = stored(spark, output / "quality").first()
-        assert paths.exists(f"{quality.model_path}/metadata")
+        scored = JOBS[name](spark, f"{data_root}/sf0.1", str(output)).toArrow()
+        quality = spark.read.parquet(f"{output}/quality").first()
+        assert Path(quality.model_path, "metadata").exists()
         return scored.to_pandas(), quality
 
     return side_by_side(request, train)
@@ -68,24 +65,26 @@ def test_the_breakthrough_warning_separates_the_last_half_second(name, trained):
 @pytest.fixture(scope="module")
 def before_and_after_tampering(request, spark, odd_dir, tmp_path_factory):
     """Each model's rows on the odd lab, and after changing what it must not look at."""
-    runs, samples = read_tables(spark, odd_dir, "runs", "run_samples")
-
-    def tampered(rows, name, value, condition=True):
-        return rows.withColumn(name, F.when(is_held_out() & condition, value).otherwise(rows[name]))
 
     def score_twice(name):
-        if name == "predict_breakthrough":
-            later = (F.col("row_no") > 40) & (F.col("force_n") > 1) & ~is_marker()
-            inputs = [samples, tampered(samples, "force_n", F.col("force_n") * 3, later)]
+        tables = odd_lab.tables(seed=1)
+
+        def tamper(table, change):
+            rows = tables[table]
+            tables[table] = [row if row["run_id"] % 5 else row | change(row) for row in rows]
+
+        def tripled_if_late(row):
+            is_late_force = row["row_no"] > 40 and row.get("force_n", 0) > 1
+            return {"force_n": row["force_n"] * 3} if is_late_force else {}
+
+        if name in CLASSIFIERS:
+            tamper("runs", lambda row: {CLASSIFIERS[name]: "other"})
+        elif name == "predict_temperature_rise":
+            tamper("run_samples", lambda row: {"temp1_c": row["row_no"] * 0.5})
         else:
-            if name in CLASSIFIERS:
-                changed = tampered(runs, CLASSIFIERS[name], F.lit("other")), samples
-            else:
-                changed = runs, tampered(samples, "temp1_c", F.col("row_no") * 0.5)
-            inputs = [run_models.hole_features(runs, samples), run_models.hole_features(*changed)]
-        learn = getattr(run_models, name, breakthrough.predict_breakthrough)
-        folder = tmp_path_factory.mktemp(name)
-        return [learn(rows, f"{folder}/{n}").scored.toArrow() for n, rows in enumerate(inputs)]
+            tamper("run_samples", tripled_if_late)
+        tampered_dir = write_tables(tmp_path_factory.mktemp(name), tables)
+        return [JOBS[name](spark, data_dir).toArrow() for data_dir in (odd_dir, tampered_dir)]
 
     return side_by_side(request, score_twice)
 

@@ -6,7 +6,7 @@ from io import StringIO
 
 import pytest
 
-from boretrace import catalog
+from boretrace.catalog import JOBS
 
 ONE_SHUFFLE = [
     "align_channels",
@@ -28,7 +28,7 @@ ONE_SHUFFLE = [
 def plan_of(spark, data_root):
     def explain(name):
         with redirect_stdout(StringIO()) as printed:
-            catalog.jobs()[name](spark, f"{data_root}/sf0.001").explain("formatted")
+            JOBS[name](spark, f"{data_root}/sf0.001").explain("formatted")
         return printed.getvalue()
 
     return explain

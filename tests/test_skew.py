@@ -1,15 +1,15 @@
-"""Folds, neighbourhoods, quantiles and joins against plain loops, with one dominant group."""
+"""Windows, neighbourhoods and quantiles against plain loops, with one dominant group."""
 
 from contextlib import nullcontext
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boretrace.operators import folds, groups
-from boretrace.operators.joins import fan_out
-from tests.support import assert_same_rows, records, small_tasks
+from boretrace.operators import skew
+from tests.support import records, small_tasks
 
 SIZES = {"hot": 400, None: 90, "no values": 70, "small": 12, "single": 1}
 
@@ -39,7 +39,7 @@ def rows(spark, values):
 @pytest.fixture(params=["whole", "split", "too many to list"])
 def any_plan(request, spark, monkeypatch):
     if request.param == "too many to list":
-        monkeypatch.setattr(groups, "MOST_LISTED_GROUPS", 1)
+        monkeypatch.setattr(skew, "MOST_LISTED_GROUPS", 1)
     with nullcontext() if request.param == "whole" else small_tasks(spark):
         yield
 
@@ -48,12 +48,32 @@ def present(series):
     return [value for value in series if value is not None]
 
 
-def test_every_fold(rows, values, any_plan):
-    names = ["total", "least", "greatest", "first", "last", "running_sum", "running_max"]
-    names += ["latest", "previous", "following"]
-    columns = {name: getattr(folds, name)("value") for name in names}
-    scanned = records(groups.scan(rows, ["key"], ["at"], position=folds.position(), **columns))
-
+def by_key(rows):
+    split = skew.oversized_groups(rows, ["key"])
+    return {"partition_by": ["key"], "order_by": ["at"], "split": split}
+
+
+def test_every_kind_of_window_column(rows, values, any_plan):
+    value = F.col("value")
+    place_of_value = F.when(value.isNotNull(), F.col("at"))
+    windowed = skew.window_columns(
+        rows,
+        **by_key(rows),
+        overall={
+            "total": F.sum(value),
+            "least": F.min(value),
+            "greatest": F.max(value),
+            "first": F.min_by(value, place_of_value),
+            "last": F.max_by(value, place_of_value),
+        },
+        running_sum={"position": F.lit(1), "running_sum": value},
+        running_max={"running_max": value},
+        latest={"latest": value},
+        lag={"previous": value},
+        lead={"following": value},
+    )
+
+    scanned = records(windowed)
     assert len(scanned) == sum(SIZES.values())
     for row in scanned:
         series, at = values[row["key"]], row["at"]
@@ -75,13 +95,12 @@ def test_every_fold(rows, values, any_plan):
 
 
 def test_neighbours_of_repeated_rows(rows, values, any_plan):
-    def around(window):
-        return {"near": F.sum("value").over(window.rowsBetween(-5, 5))}
-
-    def job(part, group):
-        return group.nearby(group.distinct(part, ["at"]), ["at"], 5, around)
+    doubled = rows.union(rows)
+    once = skew.window_columns(doubled, **by_key(doubled), drop_repeats=True)
+    blocks = skew.overlapping_blocks(once, **by_key(doubled), reach=5)
+    around = Window.partitionBy("key", "block").orderBy("at").rowsBetween(-5, 5)
 
-    found = records(groups.by_group(rows.union(rows), ["key"], job))
+    found = records(blocks.withColumn("near", F.sum("value").over(around)).where(~F.col("is_copy")))
     assert len(found) == sum(SIZES.values())
     for row in found:
         near = present(values[row["key"]][max(row["at"] - 5, 0) : row["at"] + 6])
@@ -90,10 +109,17 @@ def test_neighbours_of_repeated_rows(rows, values, any_plan):
 
 def test_weighted_quantiles(rows, values, any_plan):
     shares = {"lowest": 0.0, "p07": 0.07, "median": 0.5, "highest": 1.0}
-    weighted = rows.withColumn("times", F.col("at") % 3 + 1)
-    also = [F.count("*").alias("rows")]
-    found = records(groups.quantiles(weighted, ["key"], "value", shares, also, weight="times"))
-
+    quantiles = skew.exact_quantiles(
+        rows.withColumn("times", F.col("at") % 3 + 1),
+        group_by=["key"],
+        split=skew.oversized_groups(rows, ["key"]),
+        value="value",
+        shares=shares,
+        frequency="times",
+        also=[F.count("*").alias("rows")],
+    )
+
+    found = records(quantiles)
     assert {row["key"]: row["rows"] for row in found} == SIZES
     for row in found:
         series = values[row["key"]]
@@ -106,19 +132,9 @@ def test_no_task_gets_the_whole_of_an_oversized_group(spark, rows):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         with small_tasks(spark, rows=20):
-            scanned = groups.scan(rows, ["key"], ["at"], position=folds.position())
-        hot = records(scanned.withColumn("task", F.spark_partition_id()).where("key = 'hot'"))
+            scanned = skew.window_columns(rows, **by_key(rows), running_sum={"position": F.lit(1)})
+        placed = scanned.withColumn("task", F.spark_partition_id())
+        hot = records(placed.where(F.col("key") == "hot"))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert np.bincount([row["task"] for row in hot]).max() < SIZES["hot"] / 2
-
-
-def test_fan_out_equals_a_plain_join_and_spreads_the_popular_key(spark):
-    key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 7).alias("key")
-    requests = spark.range(600).select(F.col("id").alias("request"), key)
-    details = spark.range(50).select((F.col("id") % 5).alias("key"), F.col("id").alias("detail"))
-    joined = fan_out(requests, details, "key", per_shard=20)
-
-    assert_same_rows(joined, requests.join(details, "key"))
-    tasks = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0").distinct()
-    assert tasks.count() > 2

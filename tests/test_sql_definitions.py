@@ -2,19 +2,20 @@
 
 import pytest
 
-from boretrace import catalog, sql_definitions
+from boretrace.catalog import JOBS, SQL_FILES
 from tests.support import assert_same_rows, side_by_side, small_tasks, stated
 
-JOBS = catalog.jobs()
-DEFINED = [name for name in JOBS if name in sql_definitions.names()]
-BATCH = [name for name in DEFINED if not catalog.takes(JOBS[name], "settings")]
+DEFINED = [name for name in JOBS if name in SQL_FILES]
+BATCH = [name for name in DEFINED if JOBS[name].__module__.startswith("boretrace.plans")]
 
-# Between them these use every fold, order and quantile that has a second plan for large groups.
+# Between them these use every window, salt and quantile that has a second plan for large groups.
 ORDER_DEPENDENT = [
     "align_channels",
     "backfill_session_logs",
     "breakthrough_lag",
     "chart_downsample",
+    "common_horizon",
+    "compare_force",
     "drill_depth_and_work",
     "export_run_csv",
     "feed_delivery_audit",
@@ -31,6 +32,8 @@ ORDER_DEPENDENT = [
     "specimen_mode_summary",
     "stream_force_during_reads",
     "stream_overheat_alerts",
+    "stream_sensor_uptime",
+    "tare_force",
     "thermal_exposure",
 ]
 

@@ -5,9 +5,10 @@ from datetime import date, datetime
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from boretrace.plans import archive, files, recordings
-from boretrace.sources.store import Table
+from boretrace.plans import archive, charts, feeds, sessions
 from tests.support import (
     assert_same_rows,
     hole,
@@ -15,7 +16,6 @@ from tests.support import (
     records,
     run_file,
     stated,
-    stored,
     write_tables,
 )
 
@@ -30,20 +30,23 @@ def unreadable_files(data_dir):
 
 
 def skipped(spark, output):
-    return dict(stored(spark, output / "skipped_files").select("run_id", "reason").collect())
+    files = spark.read.parquet(f"{output}/skipped_files")
+    return dict(files.select("run_id", "reason").collect())
 
 
 def test_ingest_quarantines_and_is_repeatable(spark, odd_dir, tmp_path):
     for _ in range(2):
-        files.ingest_run_files(spark, odd_dir, str(tmp_path))
-    assert_same_rows(stored(spark, tmp_path / "samples"), stated(odd_dir, "ingest_run_files"))
-    assert_same_rows(stored(spark, tmp_path / "bad_lines"), stated(odd_dir, "bad_line_quarantine"))
+        archive.ingest_run_files(spark, odd_dir, str(tmp_path))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/samples"), stated(odd_dir, "ingest_run_files"))
+    bad_lines = spark.read.parquet(f"{tmp_path}/bad_lines")
+    assert_same_rows(bad_lines, stated(odd_dir, "bad_line_quarantine"))
     assert skipped(spark, tmp_path) == unreadable_files(odd_dir)
 
 
 def test_every_file_is_either_drawn_or_skipped_with_a_reason(spark, odd_dir, tmp_path):
-    series = files.regulation_diagram(spark, odd_dir, str(tmp_path))
-    drawn, reasons = column(stored(spark, tmp_path / "axes"), "run_id"), skipped(spark, tmp_path)
+    series = charts.regulation_diagram(spark, odd_dir, str(tmp_path))
+    drawn = column(spark.read.parquet(f"{tmp_path}/axes"), "run_id")
+    reasons = skipped(spark, tmp_path)
     assert drawn == sorted(set(column(series, "run_id")))
     uploaded = stated(odd_dir, "latest_files")["run_id"].to_pylist()
     assert sorted([*drawn, *reasons]) == sorted(uploaded)
@@ -52,32 +55,40 @@ def test_every_file_is_either_drawn_or_skipped_with_a_reason(spark, odd_dir, tmp
 
 
 def test_refused_comparisons_are_listed(spark, odd_dir, tmp_path):
-    files.compare_temperature(spark, odd_dir, str(tmp_path))
+    charts.compare_temperature(spark, odd_dir, str(tmp_path))
     refused = stated(odd_dir, "comparison_validation").filter(pc.field("status") != "ok")
-    assert_same_rows(stored(spark, tmp_path / "refused_comparisons"), refused)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/refused_comparisons"), refused)
+
+
+def test_a_popular_file_is_drawn_by_several_tasks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(charts, "PICKS_PER_TASK", 2)
+    curves = charts.compare_force(spark, odd_dir)
+    assert_same_rows(curves, stated(odd_dir, "compare_force"))
+    parts = curves.select("run_id", F.input_file_name()).distinct()
+    assert max(column(parts.groupBy("run_id").count(), "count")) > 2
 
 
 def test_a_stopped_merge_is_invisible_and_a_repeated_one_changes_nothing(
     spark, odd_dir, tmp_path, monkeypatch
 ):
-    commit = Table._commit
+    write = DataFrameWriter.parquet
 
-    def stop_before_the_merge_counts(table, state):
-        if table.path.endswith("/archive") and table.exists():
+    def stop_before_the_merge_counts(writer, path):
+        write(writer, path)
+        if path.endswith("/archive/load=1"):
             raise KeyboardInterrupt
-        commit(table, state)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_commit", stop_before_the_merge_counts)
+        patch.setattr(DataFrameWriter, "parquet", stop_before_the_merge_counts)
         archive.upsert_run_archive(spark, odd_dir, str(tmp_path))
     untouched = stated(odd_dir, "clean_samples").drop_columns("is_marker")
-    assert_same_rows(stored(spark, tmp_path / "archive"), untouched)
+    assert_same_rows(archive.archived_samples(spark, str(tmp_path)), untouched)
 
     summary = archive.upsert_run_archive(spark, odd_dir, str(tmp_path))
     assert_same_rows(summary, stated(odd_dir, "upsert_run_archive"))
-    merged = stored(spark, tmp_path / "archive")
+    merged = archive.archived_samples(spark, str(tmp_path)).toArrow()
     archive.upsert_run_archive(spark, odd_dir, str(tmp_path))
-    assert_same_rows(stored(spark, tmp_path / "archive"), merged)
+    assert_same_rows(archive.archived_samples(spark, str(tmp_path)), merged)
 
 
 def test_compaction_replaces_the_dates_it_is_given(spark, tmp_path):
@@ -90,7 +101,7 @@ def test_compaction_replaces_the_dates_it_is_given(spark, tmp_path):
 
     compact("first", {1: [1.0], 2: [1.0, 2.0]})
     assert compact("second", {2: [1.0, 2.0, 3.0]}) == {date(2025, 1, 1): 1, date(2025, 1, 2): 3}
-    assert list(tmp_path.glob("out/dated_samples/*/start_date=2025-01-01/*.parquet"))
+    assert list(tmp_path.glob("out/dated_samples/start_date=2025-01-01/*.parquet"))
 
 
 def test_export_writes_exact_bytes_and_replaces_them(spark, tmp_path):
@@ -120,14 +131,14 @@ def test_a_long_run_is_exported_in_order(spark, tmp_path):
 
 def test_backfill_doubles_nothing_and_lists_refused_launches(spark, odd_dir, tmp_path):
     for _ in range(2):
-        logs = recordings.backfill_session_logs(spark, odd_dir, str(tmp_path))
+        logs = sessions.backfill_session_logs(spark, odd_dir, str(tmp_path))
     assert_same_rows(logs, stated(odd_dir, "backfill_session_logs"))
     refused = stated(odd_dir, "zero_reference").filter(pc.field("status") != "ok")
-    assert_same_rows(stored(spark, tmp_path / "refused_launches"), refused)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/refused_launches"), refused)
 
 
 def test_torn_packets_are_kept_with_their_bytes(spark, odd_dir, tmp_path):
-    decoded = recordings.decode_feed_packets(spark, odd_dir, str(tmp_path))
-    torn = decoded.where("status = 'bad_length'").select("launch_id", "seq", "byte_count")
-    kept = stored(spark, tmp_path / "bad_packets")
-    assert_same_rows(kept.selectExpr("launch_id", "seq", "length(payload) AS byte_count"), torn)
+    decoded = feeds.decode_feed_packets(spark, odd_dir, str(tmp_path))
+    torn = decoded.where(F.col("status") == "bad_length").select("launch_id", "seq", "byte_count")
+    kept = spark.read.parquet(f"{tmp_path}/bad_packets")
+    assert_same_rows(kept.select("launch_id", "seq", F.length("payload").alias("byte_count")), torn)

@@ -2,33 +2,21 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
-from pathlib import Path
 from random import Random
 
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
-from boretrace import catalog
-from boretrace.sources.layouts import ENCODING, LAYOUTS, header_line
-from boretrace.sources.store import Table
+from boretrace.catalog import JOBS
+from boretrace.sources.run_files import ENCODING, HEADERS, LAYOUTS
 from boretrace.streaming import loggers
-from boretrace.streaming.job import StreamSettings
-from boretrace.streaming.journal import Journal
+from boretrace.streaming.journal import current_rows
 from tests import odd_lab
-from tests.support import (
-    assert_same_rows,
-    frame,
-    query,
-    records,
-    side_by_side,
-    stated,
-    stored,
-    write_tables,
-)
-
-JOBS = {name: job for name, job in catalog.jobs().items() if catalog.takes(job, "settings")}
+from tests.support import assert_same_rows, query, side_by_side, stated, write_tables
+
+STREAMS = [name for name, job in JOBS.items() if job.__module__.startswith("boretrace.streaming")]
 LOOKUPS = ("rigs", "logger_launches")
 LOGGERS = {"acquire_constant_feed": "L5", "acquire_regulated_force": "L6"}
 
@@ -52,34 +40,34 @@ def interrupted(request, spark, tmp_path_factory):
     """Each job gets the odd lab in three deliveries, dies just after its first write for the
     second, and is started again. The values are its final rows and its output folder.
     """
-    parts, doomed, commit = deliveries(odd_lab.tables(seed=1)), set(), Table._commit
+    parts, doomed, write = deliveries(odd_lab.tables(seed=1)), set(), DataFrameWriter.parquet
 
-    def commit_and_maybe_die(table, state):
-        commit(table, state)
-        output = table.path.rpartition("/")[0]
-        if output in doomed:
-            doomed.remove(output)
+    def write_and_maybe_die(writer, path):
+        write(writer, path)
+        folder = path.partition("/out/")[0]
+        if folder in doomed:
+            doomed.remove(folder)
             raise RuntimeError("power cut")
 
     def run(name):
         folder = tmp_path_factory.mktemp(name)
-        settings = StreamSettings(f"{folder}/out", f"{folder}/state")
 
         def deliver(part):
-            return JOBS[name](spark, write_tables(folder / "in", parts[part], part), settings)
+            data_dir = write_tables(folder / "in", parts[part], part)
+            return JOBS[name](spark, data_dir, f"{folder}/out", f"{folder}/state")
 
         deliver(0)
-        doomed.add(f"file:{folder}/out")
+        doomed.add(str(folder))
         with pytest.raises(StreamingQueryException, match="power cut"):
             deliver(1)
         return deliver(2).toArrow(), folder / "out"
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_commit", commit_and_maybe_die)
+        patch.setattr(DataFrameWriter, "parquet", write_and_maybe_die)
         return side_by_side(request, run)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAMS)
 def test_final_rows(name, interrupted, odd_dir):
     expected = stated(odd_dir, name)
     assert expected.num_rows > 0
@@ -102,7 +90,7 @@ def test_each_session_has_one_file_with_all_its_lines(name, interrupted, odd_dir
 
     def parsed(file):
         header, *data, after_last = file.read_bytes().decode(ENCODING).split("\r\n")
-        assert (header, after_last) == (header_line(layout), "")
+        assert (header, after_last) == (HEADERS[layout], "")
         cells = [line.split(",") for line in data]
         return [[*(float(x) if x else None for x in row[:-1]), row[-1] or None] for row in cells]
 
@@ -116,9 +104,11 @@ def test_refused_launches_and_torn_packets_are_listed(name, spark, interrupted,
     zeros = stated(odd_dir, "zero_reference").filter(pc.field("status") != "ok")
     refused = zeros.filter(pc.bit_wise_and(pc.field("launch_id"), 1) == 1)
     assert refused.num_rows > 0
-    assert_same_rows(stored(spark, output / "refused_launches"), refused)
+    listed = spark.read.parquet(f"{output}/refused_launches")
+    assert_same_rows(current_rows(listed, ["launch_id"]), refused)
     torn = "SELECT DISTINCT * FROM feed_packets WHERE octet_length(payload) NOT IN (0, 4)"
-    assert_same_rows(stored(spark, output / "bad_packets"), query(odd_dir, torn))
+    kept = spark.read.parquet(f"{output}/bad_packets")
+    assert_same_rows(current_rows(kept, ["launch_id", "seq"]), query(odd_dir, torn))
 
 
 @pytest.mark.parametrize("name", ["live_echo"])
@@ -137,29 +127,11 @@ def test_the_echo_prints_as_it_goes_and_covers_every_final_line(name, interrupte
 def test_only_files_whose_latest_revision_is_unreadable_stay_skipped(
     name, spark, interrupted, odd_dir
 ):
-    skipped = stored(spark, interrupted[name].result()[1] / "skipped_files").select("run_id")
+    skipped = spark.read.parquet(f"{interrupted[name].result()[1]}/skipped_files").select("run_id")
     unreadable = stated(odd_dir, "latest_files").filter(pc.field("layout").is_null())
     assert_same_rows(skipped, unreadable.select(["run_id"]))
 
 
-def test_messages_in_order_leave_older_batches_unread(spark, tmp_path):
-    for batch_id in range(3):
-        at = datetime(2026, 5, 1, batch_id)
-        reading = {"launch_id": 1, "seq": batch_id + 1, "rig_id": "rig-a", "arrived_at": at}
-        batch = frame(spark, "force_readings", [reading | {"axes": [0, 0, batch_id]}])
-        feed = F.lit("force_readings")
-        journal = Journal(spark, f"file:{tmp_path}", batch.withColumn("feed", feed), batch_id)
-
-    for recent in (
-        journal.since(journal.touched_launches(), "force_readings"),
-        journal.during(journal.touched_minutes(), "force_readings"),
-    ):
-        readings = recent["force_readings"]
-        assert [row["axes"][2] for row in records(readings, "seq")] == [0, 2]
-        opened = {Path(file).parent.name for file in readings.inputFiles() if "/messages/" in file}
-        assert opened == {"batch=2"}
-
-
 def test_a_late_signal_renames_its_session_and_leaves_other_launches_alone(spark, tmp_path):
     def message(launch_id, seq, **values):
         at = datetime(2026, 5, 1) + timedelta(seconds=seq)
@@ -170,13 +142,13 @@ def test_a_late_signal_renames_its_session_and_leaves_other_launches_alone(spark
         "control_signals": [message(launch, 5, code=b"\1\0") for launch in (1, 2)],
         "force_readings": [message(x, seq, axes=[0, 0, 0]) for x in (1, 2) for seq in (3, 7)],
     }
-    settings = StreamSettings(f"{tmp_path}/out", files_per_batch=1)
-    loggers.acquire_constant_feed(spark, write_tables(tmp_path / "in", on_time), settings)
+    output_dir = f"{tmp_path}/out"
+    loggers.acquire_constant_feed(spark, write_tables(tmp_path / "in", on_time), output_dir)
     [other] = tmp_path.glob("out/files/2/*")
     written_at = other.stat().st_mtime_ns
 
     late = {"control_signals": [message(1, 2, code=b"\1\0")]}
-    rows = loggers.acquire_constant_feed(spark, write_tables(tmp_path / "in", late, 1), settings)
+    rows = loggers.acquire_constant_feed(spark, write_tables(tmp_path / "in", late, 1), output_dir)
     assert sorted(rows.select("launch_id", "t_s").collect()) == [(1, 1.0), (1, 2.0), (2, 2.0)]
     assert sorted(file.name for file in tmp_path.glob("out/files/1/*")) == [
         "output_20260501_000002.csv",
