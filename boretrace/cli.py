@@ -4,16 +4,20 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyarrow.fs import FileType
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from boretrace.catalog import JOBS
 from boretrace.plans.archive import UnreadableInput, ingest
 from boretrace.plans.charts import draw_comparisons, draw_diagrams
 from boretrace.plans.reports import REPORT_LABELS, report_on_folders
+from boretrace.plans.tool_logs import extract_messages
 from boretrace.sources.run_files import load_folders
-from boretrace.sources.storage import file_type, new_shared_folder, qualify
+from boretrace.sources.storage import escape_glob, file_type, new_shared_folder, qualify
 
 SHOWN_ROWS = 20
 
@@ -46,6 +50,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (UsageError, UnreadableInput) as error:
         print(error, file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        taken = error.getMessageParameters()["outputPath"]
+        print(f"{taken} exists already. Choose another output folder.", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -57,7 +67,7 @@ def _parser() -> ArgumentParser:
     def on_files(name: str, command: Callable, purpose: str, **defaults: str) -> ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(command=command, **defaults)
-        options.add_argument("paths", nargs="*", help="run files, or folders that hold them")
+        options.add_argument("paths", nargs="*", help="files, or folders that hold them")
         options.add_argument("--output", help="folder for the results")
         return options
 
@@ -82,6 +92,7 @@ def _parser() -> ArgumentParser:
         compare.add_argument("--cut", action="store_true", help="end the curves at breakthrough")
     load = on_files("ingest", _ingest, "Load run files into a table of samples.")
     load.add_argument("--strict", action="store_true", help="fail on any bad line or file")
+    on_files("tool-log", _tool_log, "List the messages of XML conversion logs.")
     run = on_tables("run", "Run any job on the input tables.")
     run.add_argument("job", choices=list(JOBS), metavar="job")
     commands.add_parser("list", help="List the jobs that can be run.")
@@ -122,6 +133,14 @@ def _ingest(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
     print(f"Loaded {samples.count()} samples.")
 
 
+def _tool_log(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
+    paths = [escape_glob(path) for path in arguments.paths]
+    logs = spark.read.text(paths, wholetext=True, pathGlobFilter="*.xml").select(
+        F.col("_metadata.file_path").alias("log_id"), F.col("value").alias("body")
+    )
+    extract_messages(logs, output_dir).show(SHOWN_ROWS, truncate=False)
+
+
 def _run_job(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
     job = JOBS[arguments.job]
     options = {"output_dir": output_dir, "state_dir": arguments.state}
@@ -129,5 +148,6 @@ def _run_job(spark: SparkSession, arguments: Namespace, output_dir: str) -> None
         options["trigger"] = {"processingTime": arguments.every}
     accepted = inspect.signature(job).parameters.keys() & options.keys()
     result = job(spark, arguments.input, **{name: options[name] for name in accepted})
-    result.write.mode("overwrite").parquet(f"{output_dir}/result")
-    spark.read.parquet(f"{output_dir}/result").show(SHOWN_ROWS, truncate=False)
+    result_dir = f"{output_dir}/result-{datetime.now(UTC):%Y%m%d-%H%M%S}"
+    result.write.parquet(result_dir)
+    spark.read.parquet(result_dir).show(SHOWN_ROWS, truncate=False)

@@ -31,17 +31,20 @@ _RANGES_PER_PARTITION = 3
 NamedColumns = Mapping[str, Column]
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def oversized_groups(
+    rows: DataFrame, keys: Sequence[str], frequency: str | None = None
+) -> Column | None:
     """A condition that holds for the groups too large for one task; None if there are none.
 
     The count runs at once. It reads only the key columns and is combined where they are read, so
     pass the cheapest table that has at least as many rows in every group as the job will have.
+    ``frequency`` names a column that says how many rows each of its rows stands for.
     """
     task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
     oversized = (
         rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > task_rows)
+        .agg((F.sum(frequency) if frequency else F.count("*")).alias("_size"))
+        .where(F.col("_size") > task_rows)
         .select(F.xxhash64(*keys).alias("key_hash"))
         .take(MOST_LISTED_GROUPS + 1)
     )
@@ -53,7 +56,8 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def salt_of(position: str) -> Column:
     """A join salt that is 0 for all rows of an ordinary run, and cuts a long one into blocks.
 
-    Give the per-run side of the join one row for each salt up to the run's greatest.
+    Give the per-run side of the join one row for each salt up to the run's greatest. Adaptive
+    execution alone would not do: it leaves a skewed join whole if the next step groups by its key.
     """
     return F.pmod(F.floor(F.col(position) / BLOCK_ROWS), SALTS)
 
@@ -113,8 +117,11 @@ def window_columns(
         # A key of its own keeps Spark from reusing an earlier join's partitioning by group.
         oversized = oversized.withColumn("_row", F.struct(*partition_by, *order_by))
         oversized = oversized.dropDuplicates(["_row"]).drop("_row")
-    range_count = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = oversized.repartitionByRange(range_count, *partition_by, *order_by).withColumns(
+    if kinds:
+        # Overall aggregates need no order, so for them any partitions can serve as ranges.
+        range_count = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        oversized = oversized.repartitionByRange(range_count, *partition_by, *order_by)
+    ranges = oversized.withColumns(
         {**operands, "_group": F.struct(*partition_by), "_range": F.spark_partition_id()}
     )
     # Range borders come from a sample. Writing the ranges pins them for all readers below.

@@ -1,5 +1,6 @@
 """Batch jobs. Each takes ``(spark, data_dir)``, reads the tables there and returns its result.
 
 Jobs that also store tables take an ``output_dir``; without one they use a new folder under
-``spark.checkpoint.dir``. The files in ``sql`` state the same results in plain SQL.
+``spark.checkpoint.dir``. They fail rather than touch a table that is already there, unless keeping
+that table up to date is their purpose. The files in ``sql`` state the same results in plain SQL.
 """

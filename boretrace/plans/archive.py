@@ -61,8 +61,9 @@ def ingest_run_files(
 def ingest(files: DataFrame, lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
     """Write the tables ``samples``, ``bad_lines`` and ``skipped_files``, and return the first.
 
-    Bad lines leave gaps in ``row_no``. With ``strict``, a bad line or an unreadable ``.csv`` file
-    is an error and no sample is stored.
+    A second load replaces the three tables, so it doubles nothing. Bad lines leave gaps in
+    ``row_no``. With ``strict``, a bad line or an unreadable ``.csv`` file is an error and no sample
+    is stored.
     """
     bad_lines = lines.where(F.col("reason").isNotNull()).select(
         "run_id", "row_no", "reason", "cell_no", "line"
@@ -116,7 +117,7 @@ def bad_line_quarantine(
         .where(F.col("reason").isNotNull())
         .select("run_id", "row_no", "reason", "cell_no", "line")
     )
-    bad_lines.write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
+    bad_lines.write.parquet(f"{output_dir}/bad_lines")
     return spark.read.schema(bad_lines.schema).parquet(f"{output_dir}/bad_lines")
 
 

@@ -22,7 +22,7 @@ from boretrace.sources.run_files import (
     load_uploads,
 )
 from boretrace.sources.schemas import COMPARISON_PICKS, RUN_FILES, RUN_SAMPLES, RUNS
-from boretrace.sources.storage import ensure_checkpoint_dir, new_shared_folder
+from boretrace.sources.storage import new_shared_folder
 
 # The kinds of diagram, each with the file layouts that have all its channels.
 KIND_LAYOUTS = {"regulation": ["L6"], "constant": ["L5", "L6"]}
@@ -78,7 +78,6 @@ def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str
     at the horizon, but the breakthrough line stands at the first marker even past it.
     """
     spark = files.sparkSession
-    ensure_checkpoint_dir(spark)
     has_all_channels = F.col("layout").isin(KIND_LAYOUTS[kind])
     samples = lines.where(F.col("is_sample") & has_all_channels)
     samples = samples.withColumn("salt", salt_of("row_no"))
@@ -105,11 +104,14 @@ def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str
         .when(F.col("force_from_t_s") > horizon, "no_force_before_horizon")
         .when(F.col("temp1_from_t_s") > horizon, "no_temperature_before_horizon")
     )
-    judged = files.join(outlines, "run_id", "left").withColumn("reason", reason).checkpoint()
+    # Unlike a checkpoint, a written table tells Spark how small it is when it plans the joins.
+    judged_dir = new_shared_folder(spark, "judged-files")
+    files.join(outlines, "run_id", "left").withColumn("reason", reason).write.parquet(judged_dir)
+    judged = spark.read.parquet(judged_dir)
     skipped_files = judged.where(F.col("reason").isNotNull()).select(
         "run_id", "folder", "file_name", "reason"
     )
-    skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files")
+    skipped_files.write.parquet(f"{output_dir}/skipped_files")
 
     landmarks = ["run_id", "horizon_t_s", "breakthrough_row", "breakthrough_t_s"]
     drawn = judged.where(F.col("reason").isNull())
@@ -121,7 +123,7 @@ def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str
         .withColumn("setpoint_n", F.when(F.lit(kind == "regulation"), SETPOINT_N))
         .withColumns({f"{axis}_ticks": ticks for axis, ticks in _axis_ticks().items()})
     )
-    axes.write.mode("overwrite").parquet(f"{output_dir}/axes")
+    axes.write.parquet(f"{output_dir}/axes")
     axes = spark.read.schema(axes.schema).parquet(f"{output_dir}/axes")
 
     def point(channel: str, axis: str | None) -> Column:
@@ -158,7 +160,7 @@ def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str
         .unionByName(setpoints, allowMissingColumns=True)
         .select("run_id", "series", "row_no", "t_s", "value", "axis_low", "axis_high")
     )
-    series.write.mode("overwrite").parquet(f"{output_dir}/series")
+    series.write.parquet(f"{output_dir}/series")
     return spark.read.schema(series.schema).parquet(f"{output_dir}/series")
 
 
@@ -370,10 +372,9 @@ def draw_comparisons(
     any marker counts, and every curve ends at its run's breakthrough.
     """
     spark = picks.sparkSession
-    ensure_checkpoint_dir(spark)
-    verdicts = _judge_comparisons(picks, files).checkpoint()
-    refused = verdicts.where(F.col("status") != "ok")
-    refused.write.mode("overwrite").parquet(f"{output_dir}/refused_comparisons")
+    refused = _judge_comparisons(picks, files).where(F.col("status") != "ok")
+    refused.write.parquet(f"{output_dir}/refused_comparisons")
+    refused = spark.read.schema(refused.schema).parquet(f"{output_dir}/refused_comparisons")
     valid_picks = picks.join(refused, "comparison_id", "left_anti")
 
     samples = lines.where(F.col("is_sample")).withColumn("salt", salt_of("row_no"))
@@ -388,7 +389,9 @@ def draw_comparisons(
     # does not see. Its picks are therefore dealt into shards, and each shard gets a copy of it.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = F.least(F.ceil(F.count("*") / PICKS_PER_TASK), F.lit(partitions)).alias("shards")
-    picked_files = valid_picks.groupBy("run_id").agg(shards).join(extents, "run_id").checkpoint()
+    picked_dir = new_shared_folder(spark, "picked-files")
+    valid_picks.groupBy("run_id").agg(shards).join(extents, "run_id").write.parquet(picked_dir)
+    picked_files = spark.read.parquet(picked_dir)
     dealt_picks = (
         valid_picks.join(picked_files, "run_id")
         .withColumn("shard", F.pmod(F.xxhash64("comparison_id", "slot"), F.col("shards")))
@@ -413,7 +416,7 @@ def draw_comparisons(
         "t_s",
         channel,
     )
-    curves.write.mode("overwrite").parquet(f"{output_dir}/curves")
+    curves.write.parquet(f"{output_dir}/curves")
     return spark.read.schema(curves.schema).parquet(f"{output_dir}/curves")
 
 

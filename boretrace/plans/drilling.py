@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boretrace.functions.readings import CHANNELS, CONTACT_N, MARKER, OVERHEAT_C, SETPOINT_N
-from boretrace.operators.skew import oversized_groups, window_columns
+from boretrace.operators.skew import oversized_groups, salt_of, window_columns
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
 
 # Thermal dose in equivalent minutes at 43 °C (Sapareto and Dewey, 1984): each degree above
@@ -291,18 +291,17 @@ def tail_heat_peak(spark: SparkSession, data_dir: str, near_c: float = 0.25) ->
 
     t_s, temp, break_t_s = F.col("t_s"), F.col("temp1_c"), F.col("break_t_s")
     has_temp, is_marker = temp.isNotNull() & ~F.isnan(temp), F.col("marker") == MARKER
-    rows = window_columns(
-        samples.where(has_temp | is_marker).select("run_id", "row_no", t_s, temp, "marker"),
-        partition_by=["run_id"],
-        order_by=["row_no"],
-        split=oversized_groups(samples, ["run_id"]),
-        drop_repeats=True,
-        overall={"break_t_s": F.min_by(t_s, F.when(is_marker, F.col("row_no")))},
+    rows = samples.where(has_temp | is_marker).withColumn("salt", salt_of("row_no"))
+    breakthroughs = rows.groupBy("run_id").agg(
+        F.min_by(t_s, F.when(is_marker, F.col("row_no"))).alias("break_t_s"),
+        F.explode(F.sequence(F.lit(0), F.max("salt"))).alias("salt"),
     )
 
+    # Repeats cannot change any of these extremes.
     moment = F.struct("t_s", "row_no")
     peaks = (
-        rows.where(has_temp & break_t_s.isNotNull())
+        rows.where(has_temp)
+        .join(breakthroughs.where(break_t_s.isNotNull()), ["run_id", "salt"])
         .groupBy("run_id", "break_t_s")
         .agg(
             F.max_by(temp, F.when(t_s <= break_t_s, moment)).alias("temp_at_break_c"),

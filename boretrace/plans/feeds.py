@@ -18,11 +18,11 @@ from boretrace.sources.storage import new_shared_folder
 def with_zeros(launches: DataFrame, force_readings: DataFrame) -> DataFrame:
     """Add each launch's ``zero_counts``, the time ``read_at`` of that reading, and a ``status``.
 
-    Only the first reading counts. If it has no Z the logger refuses to start, even though later
-    readings may have one.
+    ``force_readings`` have their Z value in ``counts``. Only the first reading matters: if it has
+    none the logger refuses to start, even though later readings may.
     """
     first_readings = force_readings.groupBy("launch_id").agg(
-        F.min_by(F.get("axes", Z_AXIS), "seq").alias("zero_counts"),
+        F.min_by("counts", "seq").alias("zero_counts"),
         F.min_by("arrived_at", "seq").alias("read_at"),
     )
     status = (
@@ -37,9 +37,8 @@ def zero_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each launch's force zero, and the launches that must refuse to start."""
     launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
     readings = spark.read.schema(FORCE_READINGS).parquet(f"{data_dir}/force_readings.parquet")
-    return with_zeros(launches, readings).select(
-        "launch_id", "rig_id", "status", "zero_counts", "read_at"
-    )
+    zeroed = with_zeros(launches, readings.withColumn("counts", F.get("axes", Z_AXIS)))
+    return zeroed.select("launch_id", "rig_id", "status", "zero_counts", "read_at")
 
 
 def tare_force(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def decode_feed_packets(
 
     byte_count = F.coalesce(F.length("payload"), F.lit(0))
     bad_packets = packets.where(~byte_count.isin(0, PACKET_BYTES)).distinct()
-    bad_packets.write.mode("overwrite").parquet(f"{output_dir}/bad_packets")
+    bad_packets.write.parquet(f"{output_dir}/bad_packets")
 
     status = (
         F.when(byte_count == 0, "empty")

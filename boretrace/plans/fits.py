@@ -59,18 +59,21 @@ def cooling_curve_fit(
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
 
     x, y, moment = F.col("x"), F.col("y"), F.struct("t_s", "row_no")
-    excess = (F.col("temp1_c") - F.col("temp2_c")).alias("y")
-    readings = window_columns(
-        samples.select("run_id", "row_no", "t_s", excess).where(y.isNotNull() & ~F.isnan(y)),
-        partition_by=["run_id"],
-        order_by=["row_no"],
-        split=oversized_groups(samples, ["run_id"]),
-        drop_repeats=True,
-        overall={"peak_c": F.max(y), "peak": F.min_by(moment, F.struct(-y, moment))},
+    readings = (
+        samples.select("run_id", "row_no", "t_s", (F.col("temp1_c") - F.col("temp2_c")).alias("y"))
+        .where(y.isNotNull() & ~F.isnan(y))
+        .withColumn("salt", salt_of("row_no"))
+    )
+    peaks = readings.groupBy("run_id").agg(
+        F.max(y).alias("peak_c"),
+        F.min_by(moment, F.struct(-y, moment)).alias("peak"),
+        F.explode(F.sequence(F.lit(0), F.max("salt"))).alias("salt"),
     )
     points = (
-        readings.where((F.col("peak_c") >= least_peak_c) & (moment >= F.col("peak")))
-        .withColumns({"peak_t_s": F.col("peak.t_s"), "salt": salt_of("row_no")})
+        readings.join(peaks.where(F.col("peak_c") >= least_peak_c), ["run_id", "salt"])
+        .where(moment >= F.col("peak"))
+        .withColumn("peak_t_s", F.col("peak.t_s"))
+        .dropDuplicates(["run_id", "row_no"])
         .select("run_id", "salt", "peak_t_s", (F.col("t_s") - F.col("peak_t_s")).alias("x"), y)
         .checkpoint()
     )

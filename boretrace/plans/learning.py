@@ -93,7 +93,7 @@ def _classify(holes: DataFrame, target: str, features: Column, output_dir: str)
         F.count_if(commonest != F.col(target)).alias("baseline_errors"),
         F.lit(model_path).cast("string").alias("model_path"),
     )
-    quality.write.mode("overwrite").parquet(f"{output_dir}/quality")
+    quality.write.parquet(f"{output_dir}/quality")
     return scored
 
 
@@ -147,7 +147,7 @@ def predict_temperature_rise(
             F.lit(model_path).cast("string").alias("model_path"),
         )
     )
-    quality.write.mode("overwrite").parquet(f"{output_dir}/quality")
+    quality.write.parquet(f"{output_dir}/quality")
     return scored
 
 
@@ -299,7 +299,7 @@ def predict_breakthrough(
         F.lit(area).cast("double").alias("area_under_roc"),
         F.lit(model_path).cast("string").alias("model_path"),
     )
-    quality.write.mode("overwrite").parquet(f"{output_dir}/quality")
+    quality.write.parquet(f"{output_dir}/quality")
     return scored.drop("label")
 
 

@@ -172,18 +172,18 @@ def report_on_folders(
     report = measured.groupBy("folder").agg(
         F.count_if(is_readable).alias("file_count"), *lab_averages(counted=is_readable)
     )
-    report.write.mode("overwrite").parquet(f"{output_dir}/report")
+    report.write.parquet(f"{output_dir}/report")
 
     labelled = [F.concat_ws(": ", F.lit(label), name) for name, label in REPORT_LABELS.items()]
     text = report.select(F.concat_ws("\n", F.format_string("[%s]", "folder"), *labelled))
-    text.write.mode("overwrite").text(f"{output_dir}/report_text")
+    text.write.text(f"{output_dir}/report_text")
 
     bad_lines = lines.where(F.col("reason").isNotNull()).select(
         "run_id", "row_no", "reason", "cell_no", "line"
     )
-    bad_lines.write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
+    bad_lines.write.parquet(f"{output_dir}/bad_lines")
     skipped_files = measured.where(~is_readable).select(
         "run_id", "folder", "file_name", F.col("status").alias("reason")
     )
-    skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files")
+    skipped_files.write.parquet(f"{output_dir}/skipped_files")
     return report

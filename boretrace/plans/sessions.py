@@ -51,7 +51,7 @@ def control_signal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _signal_effects(signals: DataFrame, busy_launches: Column | None) -> DataFrame:
+def _signal_effects(signals: DataFrame, long_launches: Column | None) -> DataFrame:
     """The ONs and OFFs with ``is_on``, ``effect_at`` and ``outcome``. Other codes are ignored.
 
     A signal waits for the one before it, and for the tail if that was an OFF. With ``hold`` the
@@ -66,7 +66,7 @@ def _signal_effects(signals: DataFrame, busy_launches: Column | None) -> DataFra
         decoded,
         partition_by=["launch_id"],
         order_by=["seq"],
-        split=busy_launches,
+        split=long_launches,
         drop_repeats=True,
         running_sum={"offs_so_far": (~is_on).cast("int")},
         lag={"was_on": is_on},
@@ -76,7 +76,7 @@ def _signal_effects(signals: DataFrame, busy_launches: Column | None) -> DataFra
         counted,
         partition_by=["launch_id"],
         order_by=["seq"],
-        split=busy_launches,
+        split=long_launches,
         running_max={"unheld_at": F.col("arrived_at") - hold},
     )
     outcome = (
@@ -88,19 +88,18 @@ def _signal_effects(signals: DataFrame, busy_launches: Column | None) -> DataFra
     return paced.withColumns({"effect_at": F.col("unheld_at") + hold, "outcome": outcome})
 
 
-def session_signals(signals: DataFrame) -> DataFrame:
+def session_signals(signals: DataFrame, long_launches: Column | None) -> DataFrame:
     """The ONs and OFFs that make up sessions, which is all but the OFFs that came while idle.
 
     Each has ``seq``, ``is_on`` and ``effect_at``, and its session's number, start and end.
     """
-    busy_launches = oversized_groups(signals, ["launch_id"])
     opens = F.col("outcome") == "open"
     tail_end = F.when(F.col("outcome") == "stop", F.col("effect_at") + F.lit(TAIL))
     numbered = window_columns(
-        _signal_effects(signals, busy_launches).where(F.col("outcome") != "idle_stop"),
+        _signal_effects(signals, long_launches).where(F.col("outcome") != "idle_stop"),
         partition_by=["launch_id"],
         order_by=["seq"],
-        split=busy_launches,
+        split=long_launches,
         running_sum={"session_no": opens.cast("int")},
         latest={"start_at": F.when(opens, F.col("effect_at"))},
         lead={"next_end_at": tail_end},
@@ -119,7 +118,7 @@ def control_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_on, effect_at = F.col("is_on"), F.col("effect_at")
     return (
-        session_signals(signals)
+        session_signals(signals, oversized_groups(signals, ["launch_id"]))
         .groupBy("launch_id", "session_no")
         .agg(
             F.count_if(is_on).alias("on_count"),
@@ -146,7 +145,7 @@ def session_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     readings = reduce(DataFrame.unionByName, feeds)
 
-    switches = session_signals(signals).select(
+    switches = session_signals(signals, oversized_groups(signals, ["launch_id"])).select(
         "launch_id",
         "seq",
         F.col("effect_at").alias("arrived_at"),
@@ -195,15 +194,22 @@ def backfill_session_logs(
     temps = spark.read.schema(TEMP_READINGS).parquet(f"{data_dir}/temp_readings.parquet")
     packets = spark.read.schema(FEED_PACKETS).parquet(f"{data_dir}/feed_packets.parquet")
 
+    forces = forces.withColumn("counts", F.get("axes", Z_AXIS))
     zeroed = with_zeros(launches, forces).checkpoint()
     refused = zeroed.where(F.col("status") != "ok").select(
         "launch_id", "rig_id", "status", "zero_counts", "read_at"
     )
     refused.write.mode("overwrite").parquet(f"{output_dir}/refused_launches")
 
-    logged = session_signals(signals).join(zeroed.where(F.col("status") == "ok"), "launch_id")
+    logged_signals = (
+        session_signals(signals, oversized_groups(signals, ["launch_id"]))
+        .join(zeroed.where(F.col("status") == "ok"), "launch_id")
+        .checkpoint()
+    )
+    launch_ids = [feed.select("launch_id") for feed in (signals, forces, temps, packets)]
+    long_launches = oversized_groups(reduce(DataFrame.union, launch_ids), ["launch_id"])
     logs = (
-        session_logs(logged.checkpoint(), forces, temps, packets)
+        session_logs(logged_signals, forces, temps, packets, long_launches=long_launches)
         .join(launches.select("launch_id", "rig_id"), "launch_id")
         .withColumn("start_date", F.col("start_at").cast("date"))
         .select("launch_id", "session_no", "row_no", "rig_id", "start_date", "layout", *CELLS)
@@ -224,10 +230,13 @@ def session_logs(
     force_readings: DataFrame,
     temp_readings: DataFrame | None = None,
     feed_packets: DataFrame | None = None,
+    *,
+    long_launches: Column | None,
 ) -> DataFrame:
     """The rows that the loggers write, each with its message's ``seq`` and session's ``start_at``.
 
-    ``signals`` are ``session_signals`` with their launch's ``logger`` and ``zero_counts``.
+    ``signals`` are ``session_signals`` with their launch's ``logger`` and ``zero_counts``, and
+    ``force_readings`` have their Z value in ``counts``.
 
     A session logs each force that arrives in it, each temperature read that lies within it, and a
     marker at its OFF. Rows are numbered by arrival, but a temperature is timed from when it was
@@ -252,11 +261,8 @@ def session_logs(
         F.when(F.col("is_on"), session).alias("session"),
         *[no_value.alias(name) for name in ("feed_mm_s", "temp1_c", "temp2_c")],
     )
-    forces = force_readings.select(
-        *message,
-        F.lit(_FORCE).alias("kind"),
-        F.col("arrived_at").alias("clock"),
-        F.get("axes", Z_AXIS).alias("counts"),
+    forces = force_readings.where(F.col("counts").isNotNull()).select(
+        *message, F.lit(_FORCE).alias("kind"), F.col("arrived_at").alias("clock"), "counts"
     )
     events = events.unionByName(forces, allowMissingColumns=True)
     if temp_readings is not None:
@@ -276,13 +282,12 @@ def session_logs(
             big_endian_float(F.col("payload")).alias("feed_mm_s"),
         )
         events = events.unionByName(feeds, allowMissingColumns=True)
-    long_launches = oversized_groups(events, ["launch_id"])
 
     # Give each event what the logger knows at that moment.
     kind, clock, force_before = F.col("kind"), F.col("clock"), F.col("force_before")
     is_force, on_at, end_at = kind == _FORCE, F.col("session.on_at"), F.col("session.end_at")
     timeline = window_columns(
-        events.where(~is_force | F.col("counts").isNotNull()),
+        events,
         partition_by=["launch_id"],
         order_by=["clock", "kind", "seq"],
         split=long_launches,

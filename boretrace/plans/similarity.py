@@ -284,7 +284,7 @@ def force_profile_clusters(
         .checkpoint()
     )
     centres = families.select("cluster", "cluster_size", "centre")
-    centres.write.mode("overwrite").parquet(f"{output_dir}/centres")
+    centres.write.parquet(f"{output_dir}/centres")
 
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

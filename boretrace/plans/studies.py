@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boretrace.functions.readings import CONTACT_N, MARKER, OVERHEAT_C
-from boretrace.operators.skew import exact_quantiles, oversized_groups, window_columns
+from boretrace.operators.skew import exact_quantiles, oversized_groups, salt_of
 from boretrace.plans.drilling import with_phases
 from boretrace.plans.reports import MEASURES, measure_runs
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
@@ -106,26 +106,26 @@ def specimen_heat_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
 
-    rows = samples.replace(math.nan, None, ["temp1_c", "temp2_c"]).select(
-        "run_id",
-        "row_no",
-        "t_s",
-        (F.col("temp1_c") - F.col("temp2_c")).alias("excess_c"),
-        F.when(F.col("marker") == MARKER, F.col("row_no")).alias("marker_row"),
-    )
-    timed = window_columns(
-        rows.where(F.col("excess_c").isNotNull() | F.col("marker_row").isNotNull()),
-        partition_by=["run_id"],
-        order_by=["row_no"],
-        split=oversized_groups(samples, ["run_id"]),
-        drop_repeats=True,
-        overall={"break_t_s": F.min_by("t_s", "marker_row")},
+    excess, is_marker = F.col("temp1_c") - F.col("temp2_c"), F.col("marker") == MARKER
+    has_both_temps = excess.isNotNull() & ~F.isnan(excess)
+    rows = samples.where(has_both_temps | is_marker).withColumn("salt", salt_of("row_no"))
+    breakthroughs = (
+        rows.groupBy("run_id")
+        .agg(
+            F.min_by("t_s", F.when(is_marker, F.col("row_no"))).alias("break_t_s"),
+            F.explode(F.sequence(F.lit(0), F.max("salt"))).alias("salt"),
+        )
+        .join(runs.select("run_id", "specimen"), "run_id")
+        .dropna()
     )
     return (
-        timed.where(F.col("break_t_s").isNotNull() & F.col("excess_c").isNotNull())
-        .groupBy("run_id", F.floor(F.col("t_s") - F.col("break_t_s")).alias("offset_s"))
+        rows.where(has_both_temps)
+        .join(breakthroughs, ["run_id", "salt"])
+        .withColumns({"offset_s": F.floor(F.col("t_s") - F.col("break_t_s")), "excess_c": excess})
+        .select("run_id", "row_no", "specimen", "offset_s", "excess_c")
+        .distinct()
+        .groupBy("run_id", "specimen", "offset_s")
         .agg(F.avg("excess_c").alias("excess_c"))
-        .join(runs.where(F.col("specimen").isNotNull()), "run_id")
         .groupBy("specimen", "offset_s")
         .agg(
             F.count("*").alias("run_count"),

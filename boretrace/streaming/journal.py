@@ -14,7 +14,7 @@ that is replayed after a stop writes to the same folders again, so nothing is lo
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Trigger = Mapping[str, str | bool]
@@ -24,6 +24,9 @@ AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 # of any size would be one batch.
 FILE_SOURCE = {"maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
 
+# After this many batches the index is written as a whole, so reading it never opens more folders.
+INDEX_FOLDERS = 64
+
 _INDEX_KEY = ["feed", "launch_id", "rig_id", "minute"]
 
 
@@ -36,25 +39,33 @@ def minute_of(time: Column) -> Column:
 def append_to_journal(batch: DataFrame, batch_id: int, journal_dir: str) -> DataFrame:
     """Store a micro-batch of messages, each with the name of its ``feed``, and return the index.
 
-    For every batch so far, the index holds the first message of each feed, launch, rig and
-    ``minute`` in it, with the ``batch`` number. It therefore shows where to find any minute's
-    messages, from when on a batch brought news, and each launch's first force reading.
+    The index has one row per ``batch`` so far, feed, launch, rig and ``minute``. It holds the
+    number of those ``messages`` and, of the first one, the ``seq``, the time and any force
+    ``counts``. It therefore shows where to find any minute's messages, from when on a batch
+    brought news, and each launch's zero.
     """
     spark, folder = batch.sparkSession, f"{journal_dir}/messages/batch={batch_id}"
     messages = batch.withColumn("minute", minute_of(F.col("arrived_at")))
     messages.write.mode("overwrite").parquet(folder)
 
-    in_sequence = Window.partitionBy(*_INDEX_KEY).orderBy("seq")
+    indexed = [name for name in ("seq", "arrived_at", "counts") if name in messages.columns]
     entries = (
         spark.read.schema(messages.schema)
         .parquet(folder)
-        .withColumn("place", F.row_number().over(in_sequence))
-        .where(F.col("place") == 1)
-        .drop("place")
+        .groupBy(_INDEX_KEY)
+        .agg(F.count("*").alias("messages"), *[F.min_by(x, "seq").alias(x) for x in indexed])
+        .withColumn("batch", F.lit(batch_id).cast("long"))
     )
-    entries.write.mode("overwrite").parquet(f"{journal_dir}/index/batch={batch_id}")
-    index_schema = f"{messages.schema.toDDL()}, batch bigint"
-    return spark.read.schema(index_schema).parquet(f"{journal_dir}/index")
+
+    def index_after(last: int) -> DataFrame:
+        numbers = range(last - last % INDEX_FOLDERS, last + 1)
+        folders = [f"{journal_dir}/index/{number}" for number in numbers]
+        return spark.read.schema(entries.schema).parquet(*folders)
+
+    if batch_id > 0 and batch_id % INDEX_FOLDERS == 0:
+        entries = entries.unionByName(index_after(batch_id - 1)).hint("rebalance")
+    entries.write.mode("overwrite").parquet(f"{journal_dir}/index/{batch_id}")
+    return index_after(batch_id)
 
 
 def read_journal(entries: DataFrame, journal_dir: str) -> DataFrame:
@@ -63,9 +74,10 @@ def read_journal(entries: DataFrame, journal_dir: str) -> DataFrame:
     Repeated messages are still repeated.
     """
     batches = [row.batch for row in entries.select("batch").distinct().collect()]
-    folders = [f"{journal_dir}/messages/batch={batch}" for batch in batches]
-    messages = entries.sparkSession.read.schema(entries.drop("batch").schema).parquet(*folders)
-    return messages.join(entries, _INDEX_KEY, "left_semi")
+    # Without any entries, the first batch supplies the columns.
+    folders = [f"{journal_dir}/messages/batch={batch}" for batch in batches or [0]]
+    messages = entries.sparkSession.read.parquet(*folders)
+    return messages.join(entries, _INDEX_KEY, "left_semi") if batches else messages.limit(0)
 
 
 def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:

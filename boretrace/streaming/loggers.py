@@ -1,7 +1,8 @@
 """The two loggers as streams: live feeds in, run files and session tables out.
 
 What a session logs is decided by ``plans.sessions.session_logs``, which the batch backfill uses as
-well. Each micro-batch applies it to the sessions that the batch can have changed.
+well. Each micro-batch applies it to the sessions that the batch can have changed. A launch must be
+in ``logger_launches`` by the time its first messages land.
 """
 
 from collections.abc import Iterator
@@ -10,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boretrace.functions.readings import PACKET_BYTES
+from boretrace.functions.readings import PACKET_BYTES, Z_AXIS
+from boretrace.operators.skew import oversized_groups
 from boretrace.plans.feeds import with_zeros
 from boretrace.plans.reports import measure_runs
 from boretrace.plans.sessions import session_logs, session_signals
@@ -87,9 +89,10 @@ def _acquire(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
-        touched, signals, readings = _sessions_to_redo(
+        touched, signals, entries = _sessions_to_redo(
             batch, batch_id, launches.where(F.col("logger") == logger), f"{state_dir}/journal"
         )
+        readings = read_journal(entries, f"{state_dir}/journal")
         has_zero = F.col("status") == "ok"
 
         # A late first reading can take a launch's zero away, and with it all rows of its sessions.
@@ -100,6 +103,7 @@ def _acquire(
             readings.where(F.col("feed") == "force_readings"),
             readings.where(F.col("feed") == "temp_readings"),
             readings.where(F.col("feed") == "feed_packets") if logs_feed else None,
+            long_launches=oversized_groups(entries, ["launch_id"], frequency="messages"),
         ).unionByName(tombstones, allowMissingColumns=True)
         logs_dir = f"{output_dir}/session_logs/batch={batch_id}"
         logs.write.mode("overwrite").parquet(logs_dir)
@@ -152,11 +156,11 @@ def _sessions_to_redo(
     signal never removes a session number, so no other session can be outdated.
 
     Returns the touched ``launches`` as ``with_zeros`` gives them, the ``session_signals`` of the
-    sessions together with their launch's columns, and at least all readings of the sessions.
+    sessions together with their launch's columns, and the index entries of their messages.
     """
     ensure_checkpoint_dir(batch.sparkSession)
-    index = append_to_journal(batch, batch_id, journal_dir)
-    is_signal = F.col("feed") == "control_signals"
+    messages = batch.withColumn("counts", F.get("axes", Z_AXIS)).drop("axes")
+    index = append_to_journal(messages, batch_id, journal_dir)
 
     news = (
         index.where(F.col("batch") == batch_id)
@@ -166,10 +170,12 @@ def _sessions_to_redo(
     first_forces = index.where(F.col("feed") == "force_readings")
     touched = with_zeros(launches.join(news, "launch_id"), first_forces).checkpoint()
 
+    is_signal = F.col("feed") == "control_signals"
     signal_entries = index.where(is_signal).join(touched, "launch_id", "left_semi")
+    long_launches = oversized_groups(signal_entries, ["launch_id"], frequency="messages")
     is_settled = (F.col("read_at") < F.col("news_at")) & (F.col("end_at") <= F.col("news_at"))
     signals = (
-        session_signals(read_journal(signal_entries, journal_dir))
+        session_signals(read_journal(signal_entries, journal_dir), long_launches)
         .join(touched, "launch_id")
         .where(~F.coalesce(is_settled, F.lit(False)))
         .checkpoint()
@@ -178,9 +184,10 @@ def _sessions_to_redo(
     starts = signals.groupBy(F.col("launch_id").alias("launch")).agg(
         minute_of(F.min("start_at")).alias("since")
     )
-    is_needed = [F.col("launch_id") == F.col("launch"), F.col("minute") >= F.col("since")]
-    reading_entries = index.where(~is_signal).join(starts, is_needed, "left_semi")
-    return touched, signals, read_journal(reading_entries, journal_dir)
+    # A signal that was held may have arrived long before its session starts.
+    is_needed = is_signal | (F.col("minute") >= F.col("since"))
+    entries = index.join(starts, (F.col("launch_id") == F.col("launch")) & is_needed, "left_semi")
+    return touched, signals, entries
 
 
 def _mark_superseded(files: DataFrame, root: str, batch_id: int) -> None:
@@ -227,9 +234,14 @@ def live_echo(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
-        _, signals, readings = _sessions_to_redo(
+        _, signals, entries = _sessions_to_redo(
             batch, batch_id, launches.where(F.col("echo")), f"{state_dir}/journal"
         )
+        logs = session_logs(
+            signals.where(F.col("status") == "ok"),
+            read_journal(entries, f"{state_dir}/journal").where(F.col("feed") == "force_readings"),
+            long_launches=oversized_groups(entries, ["launch_id"], frequency="messages"),
+        )
 
         # With a pattern, format_number ignores the locale, groups no digits and rounds exact
         # halves to even.
@@ -237,8 +249,7 @@ def live_echo(
         force = F.call_function("format_number", F.col("force_n"), F.lit("0.000000"))
         tombstones = signals.select(*SESSION, F.lit(True).alias("is_tombstone"))
         lines = (
-            session_logs(signals.where(F.col("status") == "ok"), readings)
-            .where(F.col("force_n").isNotNull())
+            logs.where(F.col("force_n").isNotNull())
             .select(*SESSION, "seq", F.format_string(ECHO_LINE, time, force).alias("line"))
             .unionByName(tombstones, allowMissingColumns=True)
         )
@@ -247,8 +258,11 @@ def live_echo(
         changes = spark.read.parquet(f"{output_dir}/echo_lines")
         fresh = changes.where((F.col("batch") == batch_id) & F.col("line").isNotNull())
         if batch_id > 0:
-            earlier = changes.where(F.col("batch") < batch_id).join(signals, SESSION, "left_semi")
-            printed = current_rows(earlier, SESSION)
+            # No line was printed before its reading came, so older batches stay unread.
+            force_entries = entries.where(F.col("feed") == "force_readings")
+            oldest = force_entries.agg(F.coalesce(F.min("batch"), F.lit(batch_id))).first()[0]
+            earlier = changes.where(F.col("batch").between(oldest, batch_id - 1))
+            printed = current_rows(earlier.join(signals, SESSION, "left_semi"), SESSION)
             fresh = fresh.join(printed, ["launch_id", "seq", "line"], "left_anti")
         text = fresh.sortWithinPartitions("launch_id", "seq").select("line")
         text.write.mode("overwrite").text(f"{output_dir}/echo/batch={batch_id}")
@@ -285,13 +299,15 @@ def stream_session_features(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
-        _, signals, readings = _sessions_to_redo(batch, batch_id, launches, f"{state_dir}/journal")
+        _, signals, entries = _sessions_to_redo(batch, batch_id, launches, f"{state_dir}/journal")
+        readings = read_journal(entries, f"{state_dir}/journal")
 
         has_zero = F.col("status") == "ok"
         logs = session_logs(
             signals.where(has_zero),
             readings.where(F.col("feed") == "force_readings"),
             readings.where(F.col("feed") == "temp_readings"),
+            long_launches=oversized_groups(entries, ["launch_id"], frequency="messages"),
         )
         logs = logs.select(*SESSION, "row_no", "t_s", "force_n", "temp1_c", "marker").checkpoint()
         features = (

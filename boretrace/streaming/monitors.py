@@ -204,17 +204,14 @@ def stream_overheat_alerts(
                 .groupBy("launch_id")
                 .agg(F.min("from_at").alias("from_at"), F.min("from_seq").alias("from_seq"))
             )
-        starts = starts.checkpoint()
-        entries = index.join(starts, "launch_id").where(
-            F.col("minute") >= minute_of(F.col("from_at"))
+        starts = starts.withColumnRenamed("launch_id", "launch").checkpoint()
+        same_launch = F.col("launch_id") == F.col("launch")
+        is_recent = F.col("minute") >= minute_of(F.col("from_at"))
+        entries = index.join(starts, same_launch & is_recent, "left_semi")
+        long_launches = oversized_groups(entries, ["launch_id"], frequency="messages")
+        readings = read_journal(entries, f"{state_dir}/journal").join(
+            starts, same_launch & (F.col("seq") >= F.col("from_seq")), "left_semi"
         )
-        readings = (
-            read_journal(entries.select(index.columns), f"{state_dir}/journal")
-            .join(starts, "launch_id")
-            .where(F.col("seq") >= F.col("from_seq"))
-            .checkpoint()
-        )
-        long_launches = oversized_groups(readings, ["launch_id"])
 
         temp, is_hot = F.col("temp_c"), F.col("is_hot")
         was_hot = F.coalesce("was_hot", F.lit(False))
@@ -301,11 +298,12 @@ def stream_sensor_uptime(
     def update(batch: DataFrame, batch_id: int) -> None:
         index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
         news, by_minute = index.where(F.col("batch") == batch_id), ["launch_id", "minute"]
-        readings = read_journal(index.join(news, by_minute, "left_semi"), f"{state_dir}/journal")
-        singles = readings.withColumns(
+        entries = index.join(news, by_minute, "left_semi")
+        singles = read_journal(entries, f"{state_dir}/journal").withColumns(
             {"first_at": F.col("arrived_at"), "last_at": F.col("arrived_at"), "readings": F.lit(1)}
         )
-        pieces = join_up(singles, by_minute, "seq", oversized_groups(readings, by_minute))
+        crowded_minutes = oversized_groups(entries, by_minute, frequency="messages")
+        pieces = join_up(singles, by_minute, "seq", crowded_minutes)
         pieces.write.mode("overwrite").parquet(f"{state_dir}/pieces/batch={batch_id}")
 
         stored = spark.read.parquet(f"{state_dir}/pieces")
@@ -374,6 +372,8 @@ def stream_force_during_reads(
         starts = reads.groupBy(launch).agg(minute_of(F.min("asked_at")).alias("since"))
         force_entries = index.where(is_force).join(starts, is_needed, "left_semi")
         readings = read_journal(force_entries, f"{state_dir}/journal")
+        entries = force_entries.unionByName(read_entries)
+        long_launches = oversized_groups(entries, ["launch_id"], frequency="messages")
 
         # Counts fall under load, so the least count is the greatest force.
         zero, count = F.col("zero_counts"), F.col("count")
@@ -383,7 +383,7 @@ def stream_force_during_reads(
             .agg(F.min_by("counts", "seq").alias("zero_counts"))
         )
         pairs = (
-            _counts_during_reads(reads, readings.where(F.col("counts").isNotNull()))
+            _counts_during_reads(reads, readings.where(F.col("counts").isNotNull()), long_launches)
             .join(zeros.hint("rebalance"), "launch_id", "left")
             .select(
                 "launch_id",
@@ -408,7 +408,9 @@ def stream_force_during_reads(
     return current_rows(changes, ["launch_id", "seq"])
 
 
-def _counts_during_reads(reads: DataFrame, forces: DataFrame) -> DataFrame:
+def _counts_during_reads(
+    reads: DataFrame, forces: DataFrame, long_launches: Column | None
+) -> DataFrame:
     """Each read with the ``count``, ``total`` and ``least`` of the sensor counts that came in it.
 
     Pairing each read with each of its forces would explode when many reads overlap. Instead the
@@ -422,12 +424,12 @@ def _counts_during_reads(reads: DataFrame, forces: DataFrame) -> DataFrame:
     points = forces.select(
         "launch_id", "seq", "counts", F.col("arrived_at").alias("at"), F.lit(_FORCE).alias("turn")
     )
-    events, is_end = ends.unionByName(points, allowMissingColumns=True), F.col("turn") != _FORCE
+    is_end = F.col("turn") != _FORCE
     timeline = window_columns(
-        events,
+        ends.unionByName(points, allowMissingColumns=True),
         partition_by=["launch_id"],
         order_by=["at", "turn", "seq"],
-        split=oversized_groups(events, ["launch_id"]),
+        split=long_launches,
         drop_repeats=True,
         running_sum={"segment": is_end.cast("int")},
     )

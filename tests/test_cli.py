@@ -37,6 +37,25 @@ def test_report_prints_and_writes_labelled_lines(spark, lab, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/out/bad_lines").first().line == "oops"
 
 
+def test_what_is_already_in_the_output_folder_is_left_alone(lab, tmp_path, capsys):
+    notes = tmp_path / "out/report/notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("mine")
+    assert main(["report", str(lab), "--output", f"{tmp_path}/out"]) == 1
+    assert "Choose another output folder." in capsys.readouterr().err
+    assert notes.read_text() == "mine"
+
+
+def test_tool_logs_are_read_from_a_folder(spark, lab, tmp_path):
+    cell = '<MessageCell MessageClass="Success"><Text FeedbackText="Done."/></MessageCell>'
+    (lab / "upgrade.xml").write_text(f"<LogFile>\r\n{cell}</LogFile>", encoding="utf-8-sig")
+    (lab / "cut off.xml").write_text("<LogFile>")
+    assert main(["tool-log", str(lab), "--output", str(tmp_path)]) == 0
+    [message] = spark.read.parquet(f"{tmp_path}/messages").collect()
+    assert (message.icon, message.message) == ("ICO_PE_InfoSuccess.png", "Done.")
+    assert spark.read.parquet(f"{tmp_path}/unusable_logs").count() == 1
+
+
 def test_missing_paths_are_reported(lab, capsys):
     assert main(["report"]) == 1
     assert main(["report", f"{lab}/nowhere"]) == 1
@@ -84,4 +103,5 @@ def test_any_job_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*JOBS]
     assert main(["run", "control_sessions", "--input", odd_dir, "--output", str(tmp_path)]) == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), stated(odd_dir, "control_sessions"))
+    [result] = tmp_path.glob("result-*")
+    assert_same_rows(spark.read.parquet(str(result)), stated(odd_dir, "control_sessions"))

@@ -10,6 +10,7 @@ BATCH = [name for name in DEFINED if JOBS[name].__module__.startswith("boretrace
 
 # Between them these use every window, salt and quantile that has a second plan for large groups.
 ORDER_DEPENDENT = [
+    "acquire_regulated_force",
     "align_channels",
     "backfill_session_logs",
     "breakthrough_lag",
@@ -29,10 +30,12 @@ ORDER_DEPENDENT = [
     "rig_noise_floor",
     "sampling_rates",
     "session_gate_counts",
+    "specimen_heat_envelope",
     "specimen_mode_summary",
     "stream_force_during_reads",
     "stream_overheat_alerts",
     "stream_sensor_uptime",
+    "tail_heat_peak",
     "tare_force",
     "thermal_exposure",
 ]

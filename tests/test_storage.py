@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boretrace.sources import storage
+from boretrace.streaming import journal
 from boretrace.streaming.journal import append_to_journal, current_rows, read_journal
 from tests.support import frame, records
 
@@ -43,17 +44,21 @@ def test_a_change_log_replaces_inserts_and_empties_keys(spark):
     assert current == [("a", 6), ("c", 4), ("d", 8), ("e", 9)]
 
 
-def test_messages_in_order_leave_older_batches_unread(spark, tmp_path):
-    # The last batch comes twice, as it does after a stop.
-    for batch_id in (0, 1, 2, 2):
+def test_messages_in_order_leave_older_batches_unread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "INDEX_FOLDERS", 2)
+    # One batch comes twice, as it does after a stop.
+    for batch_id in (0, 1, 2, 2, 3):
         at = datetime(2026, 5, 1, batch_id)
         reading = {"launch_id": 1, "seq": batch_id + 1, "rig_id": "rig-a", "arrived_at": at}
-        batch = frame(spark, "force_readings", [reading | {"axes": [0, 0, batch_id]}])
-        index = append_to_journal(batch.withColumn("feed", F.lit("force")), batch_id, str(tmp_path))
+        batch = frame(spark, "force_readings", [reading]).withColumns(
+            {"feed": F.lit("force_readings"), "counts": F.lit(batch_id)}
+        )
+        index = append_to_journal(batch, batch_id, str(tmp_path))
 
-    assert [row["axes"][2] for row in records(index, "seq")] == [0, 1, 2]
-    news = index.where(F.col("batch") == 2)
+    assert [row["counts"] for row in records(index, "seq")] == [0, 1, 2, 3]
+    assert {Path(file).parent.name for file in index.inputFiles()} == {"2", "3"}
+    news = index.where(F.col("batch") == 3)
     readings = read_journal(index.join(news, ["launch_id", "minute"], "left_semi"), str(tmp_path))
-    assert [row["axes"][2] for row in records(readings)] == [2]
+    assert [row["counts"] for row in records(readings)] == [3]
     opened = {Path(file).parent.name for file in readings.inputFiles() if "/messages/" in file}
-    assert opened == {"batch=2"}
+    assert opened == {"batch=3"}
