@@ -16,6 +16,7 @@ from boretrace.plans import (
     archive,
     charts,
     drilling,
+    envelopes,
     feeds,
     fits,
     fleet,
@@ -36,6 +37,7 @@ JOB_MODULES = (
     series,
     drilling,
     studies,
+    envelopes,
     fleet,
     fits,
     similarity,

@@ -117,14 +117,17 @@ def window_columns(
         # A key of its own keeps Spark from reusing an earlier join's partitioning by group.
         oversized = oversized.withColumn("_row", F.struct(*partition_by, *order_by))
         oversized = oversized.dropDuplicates(["_row"]).drop("_row")
-    if kinds:
-        # Overall aggregates need no order, so for them any partitions can serve as ranges.
+    if rows.select(place).dtypes[0][1] == "bigint":
+        # The rows of a group differ in this number, so a block of numbers is a bounded range.
+        range_no = F.floor(place / BLOCK_ROWS)
+    else:
         range_count = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         oversized = oversized.repartitionByRange(range_count, *partition_by, *order_by)
+        range_no = F.spark_partition_id()
     ranges = oversized.withColumns(
-        {**operands, "_group": F.struct(*partition_by), "_range": F.spark_partition_id()}
+        {**operands, "_group": F.struct(*partition_by), "_range": range_no}
     )
-    # Range borders come from a sample. Writing the ranges pins them for all readers below.
+    # Writing the ranges computes them once, and pins sampled borders for all readers below.
     folder = new_shared_folder(spark, "ranges")
     ranges.write.parquet(folder)
     ranges = spark.read.schema(ranges.schema).parquet(folder)

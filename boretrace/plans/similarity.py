@@ -17,9 +17,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boretrace.functions.readings import LABELS
 from boretrace.operators.skew import oversized_groups, window_columns
 from boretrace.plans.drilling import with_phases
-from boretrace.plans.studies import LABELS, MAD_PER_SIGMA, robust_scores
+from boretrace.plans.studies import MAD_PER_SIGMA, robust_scores
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
 from boretrace.sources.storage import ensure_checkpoint_dir, new_shared_folder
 

@@ -14,15 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boretrace.functions.readings import CONTACT_N, MARKER, OVERHEAT_C
-from boretrace.operators.skew import exact_quantiles, oversized_groups, salt_of
-from boretrace.plans.drilling import with_phases
+from boretrace.functions.readings import CONTACT_N, LABELS, OVERHEAT_C
+from boretrace.operators.skew import exact_quantiles, oversized_groups
 from boretrace.plans.reports import MEASURES, measure_runs
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
 from boretrace.sources.storage import ensure_checkpoint_dir
 
-LABELS = ["specimen", "drill_mode"]
-
 # Of a normal distribution, in standard deviations: median absolute deviation and 97.5% point.
 MAD_PER_SIGMA = 0.6745
 NORMAL_975 = 1.959964
@@ -71,71 +68,6 @@ def specimen_mode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(*keys, "run_count", "mean", "stddev", "median", "lowest", "highest")
 
 
-def specimen_force_envelope(spark: SparkSession, data_dir: str, bin_s: float = 0.25) -> DataFrame:
-    """Give the typical force curve and its band per specimen and mode, aligned at contact.
-
-    Forces are first averaged per run and time bin, so that each run weighs the same.
-    """
-    ensure_checkpoint_dir(spark)
-    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
-    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
-
-    points = (
-        with_phases(samples, oversized_groups(samples, ["run_id"]))
-        .where(F.col("in_hole") & F.col("force_n").isNotNull())
-        .groupBy("run_id", F.floor((F.col("t_s") - F.col("contact_t_s")) / bin_s).alias("bin"))
-        .agg(F.avg("force_n").alias("force_n"))
-        .join(runs.select("run_id", *LABELS).dropna(), "run_id")
-        .checkpoint()
-    )
-    return exact_quantiles(
-        points,
-        group_by=[*LABELS, "bin"],
-        split=oversized_groups(points, [*LABELS, "bin"]),
-        value="force_n",
-        shares={"p10_n": 0.1, "p50_n": 0.5, "p90_n": 0.9},
-        also=[F.count("*").alias("run_count"), F.avg("force_n").alias("mean_n")],
-    )
-
-
-def specimen_heat_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare specimens by their temperature above the room around breakthrough.
-
-    Readings are first averaged per run and second, so that each run weighs the same.
-    """
-    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
-    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
-
-    excess, is_marker = F.col("temp1_c") - F.col("temp2_c"), F.col("marker") == MARKER
-    has_both_temps = excess.isNotNull() & ~F.isnan(excess)
-    rows = samples.where(has_both_temps | is_marker).withColumn("salt", salt_of("row_no"))
-    breakthroughs = (
-        rows.groupBy("run_id")
-        .agg(
-            F.min_by("t_s", F.when(is_marker, F.col("row_no"))).alias("break_t_s"),
-            F.explode(F.sequence(F.lit(0), F.max("salt"))).alias("salt"),
-        )
-        .join(runs.select("run_id", "specimen"), "run_id")
-        .dropna()
-    )
-    return (
-        rows.where(has_both_temps)
-        .join(breakthroughs, ["run_id", "salt"])
-        .withColumns({"offset_s": F.floor(F.col("t_s") - F.col("break_t_s")), "excess_c": excess})
-        .select("run_id", "row_no", "specimen", "offset_s", "excess_c")
-        .distinct()
-        .groupBy("run_id", "specimen", "offset_s")
-        .agg(F.avg("excess_c").alias("excess_c"))
-        .groupBy("specimen", "offset_s")
-        .agg(
-            F.count("*").alias("run_count"),
-            F.avg("excess_c").alias("mean_excess_c"),
-            F.stddev_samp("excess_c").alias("stddev_excess_c"),
-            F.max("excess_c").alias("max_excess_c"),
-        )
-    )
-
-
 def specimen_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, mode by mode, whether the substitute materials drill like the natural specimen."""
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")

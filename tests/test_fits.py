@@ -1,6 +1,7 @@
 """Fits and searches against brute force, and against what was planted in made-up runs."""
 
 import math
+from collections import defaultdict
 from contextlib import nullcontext
 from itertools import chain, combinations
 
@@ -8,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from boretrace.plans import fits, similarity
+from boretrace.plans import envelopes, fits, similarity
 from tests.support import hole, listed_run, query, records, small_tasks, stated, write_tables
 
 
@@ -296,6 +297,45 @@ def test_a_planted_controller_is_recovered(spark, tmp_path, law, kp, ki, delay):
     assert fit["r_squared"] > 0.99
 
 
+def test_planted_chatter_stands_out_of_the_spectrum(spark, tmp_path):
+    t = np.arange(200) / 64
+    forces = [30 + 5 * t + 2 * np.cos(2 * np.pi * 12 * t + run_id) for run_id in range(3)]
+    holes = [hole(run_id, force_n=curve) for run_id, curve in enumerate(forces)]
+    for row in holes[2][100:]:
+        row["t_s"] += 5
+    holes[1] += holes[1][:50]
+    holes.append(hole(3, force_n=[1.0, math.nan, None] * 30))
+    spectrum = records(envelopes.force_spectrum(spark, tables_of(tmp_path, holes)), "harmonic")
+
+    assert [row["frequency_hz"] for row in spectrum] == pytest.approx(range(1, 32))
+    assert {row["segments"] for row in spectrum} == {8}
+    assert spectrum[11]["amplitude_n"] == pytest.approx(2, rel=1e-3)
+    assert all(row["amplitude_n"] < 0.1 for row in spectrum if abs(row["harmonic"] - 12) > 1)
+
+
+def test_the_spectrum_equals_a_direct_fourier_sum(spark, odd_dir):
+    size, powers = 8, defaultdict(list)
+    place = np.arange(size)
+    taper = 1 - np.cos(2 * np.pi * place / size)
+    readings = stated(odd_dir, "hole_forces").sort_by("row_no").to_pandas()
+    for run in query(odd_dir, "FROM runs").to_pylist():
+        rows = readings[readings["run_id"] == run["run_id"]]
+        for start in range(0, len(rows) - size + 1, size):
+            forces = rows["force_n"].to_numpy()[start : start + size]
+            gaps = rows["t_s"].diff()[start : start + size]
+            if gaps.min() >= 0 and gaps.max() < 3 * gaps.mean():
+                ripple = forces - np.polyval(np.polyfit(place, forces, 1), place)
+                for harmonic in (1, 2, 3):
+                    wave = np.exp(2j * np.pi * harmonic * place / size)
+                    power = abs(2 * (ripple * taper) @ wave / size) ** 2
+                    powers[run["specimen"], run["drill_mode"], harmonic].append(power)
+
+    found = envelopes.force_spectrum(spark, odd_dir, segment_readings=size).collect()
+    assert powers and {row[:3]: row[4:] for row in found} == {
+        key: (len(each), pytest.approx(np.sqrt(np.mean(each)))) for key, each in powers.items()
+    }
+
+
 def test_controller_fits_can_be_grouped_by_rig(spark, data_root):
     found = records(fits.controller_identification(spark, f"{data_root}/sf0.01", by=["rig_id"]))
     assert len({row["rig_id"] for row in found}) == len(found) > 1

@@ -29,11 +29,12 @@ def values():
     }
 
 
-@pytest.fixture(scope="module")
-def rows(spark, values):
+@pytest.fixture(scope="module", params=["long", "int"])
+def rows(request, spark, values):
+    """Groups are cut by value if they are ordered by a long, and else at sampled borders."""
     flat = [(key, at, value) for key, series in values.items() for at, value in enumerate(series)]
     Random(4).shuffle(flat)
-    return spark.createDataFrame(flat, "key string, at long, value long")
+    return spark.createDataFrame(flat, f"key string, at {request.param}, value long")
 
 
 @pytest.fixture(params=["whole", "split", "too many to list"])

@@ -21,6 +21,7 @@ ORDER_DEPENDENT = [
     "export_run_csv",
     "feed_delivery_audit",
     "feed_latch",
+    "force_depth_profile",
     "force_spikes",
     "outlier_runs",
     "peck_cycles",
