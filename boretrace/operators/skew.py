@@ -41,16 +41,21 @@ def oversized_groups(
     ``frequency`` names a column that says how many rows each of its rows stands for.
     """
     task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
+    # A test on a plain id reaches the Parquet scan. Any other keys are told apart by their hash.
+    is_plain_id = rows.select(*keys).dtypes == [(keys[0], "bigint")]
+    identity = F.col(keys[0]) if is_plain_id else F.xxhash64(*keys)
     oversized = (
         rows.groupBy(*keys)
         .agg((F.sum(frequency) if frequency else F.count("*")).alias("_size"))
         .where(F.col("_size") > task_rows)
-        .select(F.xxhash64(*keys).alias("key_hash"))
+        .select(identity)
         .take(MOST_LISTED_GROUPS + 1)
     )
+    if not oversized:
+        return None
     if len(oversized) > MOST_LISTED_GROUPS:
         return F.lit(True)
-    return F.xxhash64(*keys).isin([row.key_hash for row in oversized]) if oversized else None
+    return identity.isNull() | identity.isin([value for (value,) in oversized if value is not None])
 
 
 def salt_of(position: str) -> Column:
@@ -58,6 +63,7 @@ def salt_of(position: str) -> Column:
 
     Give the per-run side of the join one row for each salt up to the run's greatest. Adaptive
     execution alone would not do: it leaves a skewed join whole if the next step groups by its key.
+    A ``shuffle_hash`` hint on the per-run side saves sorting the rows.
     """
     return F.pmod(F.floor(F.col(position) / BLOCK_ROWS), SALTS)
 
@@ -147,8 +153,10 @@ def window_columns(
         totals = ranges.groupBy("_group").agg(*[overall[name].alias(name) for name in overall])
         carries = carries.join(totals, "_group")
 
-    in_range = Window.partitionBy("_group", "_range").orderBy(*order_by)
-    stitched = ranges.join(carries, ["_group", "_range"]).withColumns(
+    # The join and the window share one shuffle. Naming the keys lets a later step's filter on them
+    # pass this window, so that step's ordinary groups need not be shuffled again.
+    in_range = Window.partitionBy("_range", "_group", *partition_by).orderBy(*order_by)
+    stitched = ranges.join(carries.hint("shuffle_hash"), ["_group", "_range"]).withColumns(
         {
             name: _stitch(kind, _over(kind, name, in_range), F.col(f"_{name}"))
             for name, kind in kinds.items()

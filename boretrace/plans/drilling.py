@@ -301,7 +301,8 @@ def tail_heat_peak(spark: SparkSession, data_dir: str, near_c: float = 0.25) ->
     moment = F.struct("t_s", "row_no")
     peaks = (
         rows.where(has_temp)
-        .join(breakthroughs.where(break_t_s.isNotNull()), ["run_id", "salt"])
+        .join(breakthroughs.hint("shuffle_hash"), ["run_id", "salt"])
+        .where(break_t_s.isNotNull())
         .groupBy("run_id", "break_t_s")
         .agg(
             F.max_by(temp, F.when(t_s <= break_t_s, moment)).alias("temp_at_break_c"),

@@ -67,7 +67,7 @@ def specimen_heat_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         rows.where(has_both_temps)
-        .join(breakthroughs, ["run_id", "salt"])
+        .join(breakthroughs.hint("shuffle_hash"), ["run_id", "salt"])
         .withColumns({"offset_s": F.floor(F.col("t_s") - F.col("break_t_s")), "excess_c": excess})
         .select("run_id", "row_no", "specimen", "offset_s", "excess_c")
         .distinct()

@@ -70,8 +70,8 @@ def cooling_curve_fit(
         F.explode(F.sequence(F.lit(0), F.max("salt"))).alias("salt"),
     )
     points = (
-        readings.join(peaks.where(F.col("peak_c") >= least_peak_c), ["run_id", "salt"])
-        .where(moment >= F.col("peak"))
+        readings.join(peaks.hint("shuffle_hash"), ["run_id", "salt"])
+        .where((F.col("peak_c") >= least_peak_c) & (moment >= F.col("peak")))
         .withColumn("peak_t_s", F.col("peak.t_s"))
         .dropDuplicates(["run_id", "row_no"])
         .select("run_id", "salt", "peak_t_s", (F.col("t_s") - F.col("peak_t_s")).alias("x"), y)
@@ -111,7 +111,7 @@ def cooling_curve_fit(
     )
     error = y - F.col("amplitude_c") * decay
     return (
-        points.join(fits, ["run_id", "salt"])
+        points.join(fits.hint("shuffle_hash"), ["run_id", "salt"])
         .groupBy("run_id", "peak_t_s", "amplitude_c", "tau_s")
         .agg(F.count("*").alias("points"), F.sqrt(F.avg(error * error)).alias("rmse_c"))
         .where(F.col("points") >= least_points)
@@ -231,7 +231,7 @@ def layer_boundaries(spark: SparkSession, data_dir: str, tile_places: int = 1_02
     each_tile = F.explode(F.sequence(F.lit(0), F.floor(size / tile_places))).alias("tile")
     return (
         values.withColumn("tile", F.floor(place / tile_places))
-        .join(cuts.select("run_id", each_tile, "cuts"), ["run_id", "tile"])
+        .join(cuts.select("run_id", each_tile, "cuts").hint("shuffle_hash"), ["run_id", "tile"])
         .groupBy("run_id", layer.alias("layer"))
         .agg(
             F.count("*").alias("readings"),
