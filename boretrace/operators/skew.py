@@ -9,6 +9,8 @@ together from one summary row per range. Both ways give the same rows.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -98,18 +100,15 @@ def window_columns(
     by_kind = {"sum": running_sum, "max": running_max, "latest": latest, "lag": lag, "lead": lead}
     kinds = {name: kind for kind, columns in by_kind.items() for name in columns or {}}
     operands = {name: by_kind[kind][name] for name, kind in kinds.items()}
-    place = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
 
     in_group = Window.partitionBy(*partition_by).orderBy(*order_by)
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordinary = rows if split is None else rows.where(~split)
     if drop_repeats:
         # Unlike dropDuplicates, this shares its shuffle and its sort with the windows below.
-        ordinary = (
-            ordinary.withColumn("_repeat", F.lag(place).over(in_group).eqNullSafe(place))
-            .where(~F.col("_repeat"))
-            .drop("_repeat")
-        )
+        ties = [F.lag(name).over(in_group).eqNullSafe(F.col(name)) for name in order_by]
+        ordinary = ordinary.withColumn("_repeat", reduce(and_, ties))
+        ordinary = ordinary.where(~F.col("_repeat")).drop("_repeat")
     ordinary = ordinary.withColumns(operands).withColumns(
         {name: _over(kind, name, in_group) for name, kind in kinds.items()}
         | {name: aggregate.over(whole_group) for name, aggregate in overall.items()}
@@ -123,6 +122,7 @@ def window_columns(
         # A key of its own keeps Spark from reusing an earlier join's partitioning by group.
         oversized = oversized.withColumn("_row", F.struct(*partition_by, *order_by))
         oversized = oversized.dropDuplicates(["_row"]).drop("_row")
+    place = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
     if rows.select(place).dtypes[0][1] == "bigint":
         # The rows of a group differ in this number, so a block of numbers is a bounded range.
         range_no = F.floor(place / BLOCK_ROWS)

@@ -198,9 +198,17 @@ def upsert_run_archive(
     uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
 
     if file_type(spark, f"{output_dir}/loaded_runs/_SUCCESS") == FileType.NotFound:
-        clean = samples.replace(math.nan, None, CHANNELS).dropDuplicates(["run_id", "row_no"])
+        # Unlike dropDuplicates, this leaves each run's rows together, so readers can reduce them
+        # where they lie.
+        clean = window_columns(
+            samples.replace(math.nan, None, CHANNELS),
+            partition_by=["run_id"],
+            order_by=["row_no"],
+            split=oversized_groups(samples, ["run_id"]),
+            drop_repeats=True,
+        )
         clean.write.mode("overwrite").parquet(f"{output_dir}/archive/load=0")
-        none_yet = spark.createDataFrame([], "run_id bigint, load int")
+        none_yet = samples.limit(0).select("run_id", F.lit(0).alias("load"))
         none_yet.write.mode("append").parquet(f"{output_dir}/loaded_runs")
     before = archived_samples(spark, output_dir)
     counts_before = before.groupBy("run_id").agg(F.count("*").alias("rows_before")).checkpoint()

@@ -151,11 +151,15 @@ def heat_response_lag(
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
 
     force, temp, time_bin = F.col("force_n"), F.col("temp1_c"), F.col("bin")
+    readings = window_columns(
+        samples.replace(math.nan, None, ["force_n", "temp1_c"]),
+        partition_by=["run_id"],
+        order_by=["row_no"],
+        split=oversized_groups(samples, ["run_id"]),
+        drop_repeats=True,
+    )
     bins = (
-        samples.select("run_id", "row_no", "t_s", force, temp)
-        .replace(math.nan, None, ["force_n", "temp1_c"])
-        .dropDuplicates(["run_id", "row_no"])
-        .groupBy("run_id", F.floor(F.col("t_s") / bin_s).alias("bin"))
+        readings.groupBy("run_id", F.floor(F.col("t_s") / bin_s).alias("bin"))
         .agg(F.avg(force).alias("force_n"), F.avg(temp).alias("temp1_c"))
         .checkpoint()
     )

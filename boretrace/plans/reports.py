@@ -156,7 +156,8 @@ def report_on_folders(
     finds the feed where it expects the specimen temperature, and never a marker.
     ``by_position=False`` takes the columns by their headers instead.
     """
-    ensure_checkpoint_dir(files.sparkSession)
+    spark = files.sparkSession
+    ensure_checkpoint_dir(spark)
     samples = lines.where(F.col("is_sample"))
     if by_position:
         six_columns = F.col("layout") == "L6"
@@ -173,6 +174,7 @@ def report_on_folders(
         F.count_if(is_readable).alias("file_count"), *lab_averages(counted=is_readable)
     )
     report.write.parquet(f"{output_dir}/report")
+    report = spark.read.schema(report.schema).parquet(f"{output_dir}/report")
 
     labelled = [F.concat_ws(": ", F.lit(label), name) for name, label in REPORT_LABELS.items()]
     text = report.select(F.concat_ws("\n", F.format_string("[%s]", "folder"), *labelled))

@@ -91,7 +91,8 @@ def _signal_effects(signals: DataFrame, long_launches: Column | None) -> DataFra
 def session_signals(signals: DataFrame, long_launches: Column | None) -> DataFrame:
     """The ONs and OFFs that make up sessions, which is all but the OFFs that came while idle.
 
-    Each has ``seq``, ``is_on`` and ``effect_at``, and its session's number, start and end.
+    Each has ``seq``, ``is_on`` and ``effect_at``, and its session's number, start and end. The
+    first signal of a session has the ``outcome`` "open".
     """
     opens = F.col("outcome") == "open"
     tail_end = F.when(F.col("outcome") == "stop", F.col("effect_at") + F.lit(TAIL))
@@ -105,7 +106,7 @@ def session_signals(signals: DataFrame, long_launches: Column | None) -> DataFra
         lead={"next_end_at": tail_end},
     )
     return numbered.withColumn("end_at", F.coalesce(tail_end, "next_end_at")).select(
-        "launch_id", "session_no", "seq", "is_on", "effect_at", "start_at", "end_at"
+        "launch_id", "session_no", "seq", "is_on", "outcome", "effect_at", "start_at", "end_at"
     )
 
 

@@ -366,6 +366,7 @@ def report_confidence_intervals(
         # With the counts in a stage of their own, adaptive execution can split this skewed join.
         values.join(shard_counts.hint("rebalance"), keys)
         .withColumn("shard_no", F.pmod(F.xxhash64("run_id"), F.col("shards")))
+        # Otherwise all shards of a group would stay in the one task that joined it.
         .repartition(*keys, "shard_no")
         .groupBy(*keys, "shard_no", "shards")
         .applyInPandas(resample, schema)

@@ -14,7 +14,7 @@ that is replayed after a stop writes to the same folders again, so nothing is lo
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Trigger = Mapping[str, str | bool]
@@ -30,12 +30,6 @@ INDEX_FOLDERS = 64
 _INDEX_KEY = ["feed", "launch_id", "rig_id", "minute"]
 
 
-def minute_of(time: Column) -> Column:
-    """The start of the minute that holds ``time``. ``date_trunc`` would use the session's zone."""
-    midnight = time.cast("date").cast("timestamp_ntz")
-    return midnight + (time - midnight).cast("interval day to minute")
-
-
 def append_to_journal(batch: DataFrame, batch_id: int, journal_dir: str) -> DataFrame:
     """Store a micro-batch of messages, each with the name of its ``feed``, and return the index.
 
@@ -45,7 +39,7 @@ def append_to_journal(batch: DataFrame, batch_id: int, journal_dir: str) -> Data
     brought news, and each launch's zero.
     """
     spark, folder = batch.sparkSession, f"{journal_dir}/messages/batch={batch_id}"
-    messages = batch.withColumn("minute", minute_of(F.col("arrived_at")))
+    messages = batch.withColumn("minute", F.window("arrived_at", "1 minute")["start"])
     messages.write.mode("overwrite").parquet(folder)
 
     indexed = [name for name in ("seq", "arrived_at", "counts") if name in messages.columns]

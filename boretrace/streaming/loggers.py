@@ -25,7 +25,6 @@ from boretrace.streaming.journal import (
     Trigger,
     append_to_journal,
     current_rows,
-    minute_of,
     read_journal,
 )
 
@@ -73,6 +72,7 @@ def _acquire(
     """
     output_dir = output_dir or new_shared_folder(spark, f"{logger}-logger")
     state_dir = state_dir or f"{output_dir}/state"
+    journal_dir = f"{state_dir}/journal"
     logs_feed = "feed_mm_s" in LAYOUTS[layout]
     tables = ["control_signals", "force_readings", "temp_readings"]
     if logs_feed:
@@ -89,14 +89,15 @@ def _acquire(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
+        index = append_to_journal(batch, batch_id, journal_dir)
         touched, signals, entries = _sessions_to_redo(
-            batch, batch_id, launches.where(F.col("logger") == logger), f"{state_dir}/journal"
+            index, batch_id, launches.where(F.col("logger") == logger), journal_dir
         )
-        readings = read_journal(entries, f"{state_dir}/journal")
+        readings = read_journal(entries, journal_dir)
         has_zero = F.col("status") == "ok"
 
         # A late first reading can take a launch's zero away, and with it all rows of its sessions.
-        sessions = signals.select(*SESSION, "start_at", "status").distinct()
+        sessions = signals.where(F.col("outcome") == "open")
         tombstones = sessions.select(*SESSION, F.lit(True).alias("is_tombstone"))
         logs = session_logs(
             signals.where(has_zero),
@@ -128,15 +129,19 @@ def _acquire(
         )
         refused.write.mode("overwrite").parquet(f"{output_dir}/refused_launches/batch={batch_id}")
         if logs_feed:
+            is_new = (F.col("batch") == batch_id) & (F.col("feed") == "feed_packets")
             torn = (
-                batch.where(~F.length("payload").isin(0, PACKET_BYTES))
+                read_journal(index.where(is_new), journal_dir)
+                .where(~F.length("payload").isin(0, PACKET_BYTES))
                 .select("launch_id", "seq", "rig_id", "arrived_at", "payload")
                 .distinct()
             )
             torn.write.mode("overwrite").parquet(f"{output_dir}/bad_packets/batch={batch_id}")
 
     (
-        stream.writeStream.foreachBatch(update)
+        stream.withColumn("counts", F.get("axes", Z_AXIS))
+        .drop("axes")
+        .writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)
         .start()
@@ -147,9 +152,9 @@ def _acquire(
 
 
 def _sessions_to_redo(
-    batch: DataFrame, batch_id: int, launches: DataFrame, journal_dir: str
+    index: DataFrame, batch_id: int, launches: DataFrame, journal_dir: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Journal a micro-batch, and gather what is needed to redo the sessions that it may change.
+    """Gather from the journal what is needed to redo the sessions that a batch may have changed.
 
     Those are the sessions that were not over at their launch's earliest new message. If that is no
     later than the launch's first force reading, the zero may be new, and all are redone. A further
@@ -158,10 +163,7 @@ def _sessions_to_redo(
     Returns the touched ``launches`` as ``with_zeros`` gives them, the ``session_signals`` of the
     sessions together with their launch's columns, and the index entries of their messages.
     """
-    ensure_checkpoint_dir(batch.sparkSession)
-    messages = batch.withColumn("counts", F.get("axes", Z_AXIS)).drop("axes")
-    index = append_to_journal(messages, batch_id, journal_dir)
-
+    ensure_checkpoint_dir(index.sparkSession)
     news = (
         index.where(F.col("batch") == batch_id)
         .groupBy("launch_id")
@@ -171,7 +173,7 @@ def _sessions_to_redo(
     touched = with_zeros(launches.join(news, "launch_id"), first_forces).checkpoint()
 
     is_signal = F.col("feed") == "control_signals"
-    signal_entries = index.where(is_signal).join(touched, "launch_id", "left_semi")
+    signal_entries = index.where(is_signal).join(touched, "launch_id", "left_semi").checkpoint()
     long_launches = oversized_groups(signal_entries, ["launch_id"], frequency="messages")
     is_settled = (F.col("read_at") < F.col("news_at")) & (F.col("end_at") <= F.col("news_at"))
     signals = (
@@ -181,13 +183,15 @@ def _sessions_to_redo(
         .checkpoint()
     )
 
-    starts = signals.groupBy(F.col("launch_id").alias("launch")).agg(
-        minute_of(F.min("start_at")).alias("since")
+    starts = (
+        signals.withColumn("start_minute", F.window("start_at", "1 minute")["start"])
+        .groupBy(F.col("launch_id").alias("launch"))
+        .agg(F.min("start_minute").alias("since"))
     )
     # A signal that was held may have arrived long before its session starts.
     is_needed = is_signal | (F.col("minute") >= F.col("since"))
     entries = index.join(starts, (F.col("launch_id") == F.col("launch")) & is_needed, "left_semi")
-    return touched, signals, entries
+    return touched, signals, entries.checkpoint()
 
 
 def _mark_superseded(files: DataFrame, root: str, batch_id: int) -> None:
@@ -224,6 +228,7 @@ def live_echo(
     """
     output_dir = output_dir or new_shared_folder(spark, "live-echo")
     state_dir = state_dir or f"{output_dir}/state"
+    journal_dir = f"{state_dir}/journal"
     controls, forces = (
         spark.readStream.schema(SCHEMAS[name])
         .options(**FILE_SOURCE)
@@ -234,12 +239,13 @@ def live_echo(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
+        index = append_to_journal(batch, batch_id, journal_dir)
         _, signals, entries = _sessions_to_redo(
-            batch, batch_id, launches.where(F.col("echo")), f"{state_dir}/journal"
+            index, batch_id, launches.where(F.col("echo")), journal_dir
         )
         logs = session_logs(
             signals.where(F.col("status") == "ok"),
-            read_journal(entries, f"{state_dir}/journal").where(F.col("feed") == "force_readings"),
+            read_journal(entries, journal_dir).where(F.col("feed") == "force_readings"),
             long_launches=oversized_groups(entries, ["launch_id"], frequency="messages"),
         )
 
@@ -269,6 +275,8 @@ def live_echo(
 
     (
         controls.unionByName(forces, allowMissingColumns=True)
+        .withColumn("counts", F.get("axes", Z_AXIS))
+        .drop("axes")
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)
@@ -289,6 +297,7 @@ def stream_session_features(
     """Keep a live table of sessions with their state, peak force, drill time and heat."""
     output_dir = output_dir or new_shared_folder(spark, "session-features")
     state_dir = state_dir or f"{output_dir}/state"
+    journal_dir = f"{state_dir}/journal"
     controls, forces, temps = (
         spark.readStream.schema(SCHEMAS[name])
         .options(**FILE_SOURCE)
@@ -299,8 +308,9 @@ def stream_session_features(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
-        _, signals, entries = _sessions_to_redo(batch, batch_id, launches, f"{state_dir}/journal")
-        readings = read_journal(entries, f"{state_dir}/journal")
+        index = append_to_journal(batch, batch_id, journal_dir)
+        _, signals, entries = _sessions_to_redo(index, batch_id, launches, journal_dir)
+        readings = read_journal(entries, journal_dir)
 
         has_zero = F.col("status") == "ok"
         logs = session_logs(
@@ -311,8 +321,7 @@ def stream_session_features(
         )
         logs = logs.select(*SESSION, "row_no", "t_s", "force_n", "temp1_c", "marker").checkpoint()
         features = (
-            signals.select(*SESSION, "start_at", "end_at", "status")
-            .distinct()
+            signals.where(F.col("outcome") == "open")
             .join(logs.groupBy(SESSION).count(), SESSION, "left")
             .join(measure_runs(logs, key=SESSION), SESSION, "left")
             .select(
@@ -334,6 +343,8 @@ def stream_session_features(
     (
         controls.unionByName(forces, allowMissingColumns=True)
         .unionByName(temps, allowMissingColumns=True)
+        .withColumn("counts", F.get("axes", Z_AXIS))
+        .drop("axes")
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)

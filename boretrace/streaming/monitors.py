@@ -28,7 +28,6 @@ from boretrace.streaming.journal import (
     Trigger,
     append_to_journal,
     current_rows,
-    minute_of,
     read_journal,
 )
 
@@ -206,7 +205,7 @@ def stream_overheat_alerts(
             )
         starts = starts.withColumnRenamed("launch_id", "launch").checkpoint()
         same_launch = F.col("launch_id") == F.col("launch")
-        is_recent = F.col("minute") >= minute_of(F.col("from_at"))
+        is_recent = F.col("minute") > F.col("from_at") - F.lit(timedelta(minutes=1))
         entries = index.join(starts, same_launch & is_recent, "left_semi")
         long_launches = oversized_groups(entries, ["launch_id"], frequency="messages")
         readings = read_journal(entries, f"{state_dir}/journal").join(
@@ -369,7 +368,11 @@ def stream_force_during_reads(
             .distinct()
             .checkpoint()
         )
-        starts = reads.groupBy(launch).agg(minute_of(F.min("asked_at")).alias("since"))
+        starts = (
+            reads.withColumn("asked_minute", F.window("asked_at", "1 minute")["start"])
+            .groupBy(launch)
+            .agg(F.min("asked_minute").alias("since"))
+        )
         force_entries = index.where(is_force).join(starts, is_needed, "left_semi")
         readings = read_journal(force_entries, f"{state_dir}/journal")
         entries = force_entries.unionByName(read_entries)
@@ -536,7 +539,7 @@ def stream_overload_windows(
                 F.max(force).alias("max_force_n"),
             )
             .where(F.col("over_count") >= LEAST_OVERLOADS)
-            .withColumn("minute", minute_of(F.col("window_start")))
+            .withColumn("minute", F.window("window_start", "1 minute")["start"])
             .join(changed, ["rig_id", "minute"], "left_semi")
             .unionByName(changed.withColumn("is_tombstone", F.lit(True)), allowMissingColumns=True)
         )
