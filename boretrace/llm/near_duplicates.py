@@ -31,6 +31,8 @@ CODE_LENGTH = 1024
 ROTATION_SEED = 7
 NUMBERS_AT_ONCE = 1 << 20
 
+LINKS_PER_TASK = 250_000
+
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
@@ -414,7 +416,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Todor, "In-database connected component analysis", 2020). The names are then traced back.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    renamings = []
+    # The graph shrinks from step to step, and so does the number of tasks and checkpoint files.
+    renamings, tasks = [], int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         links = (
             links.where(F.col("left") != F.col("right"))
@@ -422,11 +425,13 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
             )
             .distinct()
+            .coalesce(tasks)
             .checkpoint()
         )
-        if links.isEmpty():
+        tasks = math.ceil(links.count() / LINKS_PER_TASK)
+        if tasks == 0:
             break
-        seed = F.lit(len(renamings))
+        links, seed = links.coalesce(tasks), F.lit(len(renamings))
         own_rank, other_rank = F.xxhash64(seed, "node"), F.xxhash64(seed, "other")
         name = F.when(other_rank < own_rank, F.col("other")).otherwise(F.col("node"))
         names = (
@@ -435,21 +440,24 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min_by("other", other_rank).alias("other"))
             .select("node", name.alias("name"))
+            .coalesce(tasks)
             .checkpoint()
         )
-        renamings.append(names)
+        renamings.append((names, tasks))
         links = look_up_hot_keys(links, names.toDF("left", "new_left"), "left", "right")
         links = look_up_hot_keys(links, names.toDF("right", "new_right"), "right", "left")
         links = links.select(F.col("new_left").alias("left"), F.col("new_right").alias("right"))
     if not renamings:
-        return links.toDF("node", "component_id")
+        return links.toDF("node", "component_id").limit(0)
 
-    final_names = renamings.pop()
-    for names in reversed(renamings):
+    final_names, tasks = renamings.pop()
+    for names, tasks in reversed(renamings):
         final_names = (
             look_up_hot_keys(names, final_names.toDF("name", "final"), "name", spread_by="node")
             .select("node", F.coalesce("final", "name").alias("name"))
+            .coalesce(tasks)
             .checkpoint()
         )
-    smallest = final_names.groupBy("name").agg(F.min("node").alias("component_id")).checkpoint()
+    smallest = final_names.groupBy("name").agg(F.min("node").alias("component_id"))
+    smallest = smallest.coalesce(tasks).checkpoint()
     return look_up_hot_keys(final_names, smallest, "name", spread_by="node").drop("name")
