@@ -45,7 +45,7 @@ PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, rang
 MAGIC = b"BTID"
 HEADER = "<4sIIII"
 MOST_LANES = 4096
-LEAST_LANE_IDS = 256
+LEAST_LANE_IDS = 512
 
 # An id's probability is a whole number out of 2 ** (FREQUENCY_BITS + WEIGHT_BITS).
 FREQUENCY_BITS = 20
