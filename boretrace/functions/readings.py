@@ -7,6 +7,7 @@ CHANNELS = ["force_n", "feed_mm_s", "temp1_c", "temp2_c"]
 CELLS = ["t_s", *CHANNELS, "marker"]
 # What people add to a run, and what most studies group by.
 LABELS = ["specimen", "drill_mode"]
+SETUP = [*LABELS, "drill_mm", "set_feed_mm_s"]
 
 # What the rigs define: the text logged at breakthrough, the force above which the drill touches
 # the specimen, and the force that the controller holds under regulation.

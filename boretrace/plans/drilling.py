@@ -6,13 +6,15 @@ one to the other. Repeated rows count once, and NaN counts as missing.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boretrace.functions.readings import CHANNELS, CONTACT_N, MARKER, OVERHEAT_C, SETPOINT_N
-from boretrace.operators.skew import oversized_groups, salt_of, window_columns
+from boretrace.functions.readings import CHANNELS, CONTACT_N, LABELS, MARKER, OVERHEAT_C, SETPOINT_N
+from boretrace.operators.skew import exact_quantiles, oversized_groups, salt_of, window_columns
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
+from boretrace.sources.storage import ensure_checkpoint_dir
 
 # Thermal dose in equivalent minutes at 43 °C (Sapareto and Dewey, 1984): each degree above
 # halves the time to the same damage, each degree below makes it four times as long.
@@ -321,3 +323,84 @@ def tail_heat_peak(spark: SparkSession, data_dir: str, near_c: float = 0.25) ->
         (F.col("last_t_s") - break_t_s).alias("tail_s"),
         (F.col("last_c") >= F.col("peak_c") - near_c).alias("ended_near_peak"),
     )
+
+
+def breakthrough_rule_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    drops: Sequence[int] = range(10, 100, 10),
+    confirmations: Sequence[int] = (1, 2, 4, 8, 16, 32, 64),
+    tolerance_s: float = 1.0,
+) -> DataFrame:
+    """Replay force-drop stop rules over all holes, and pick the best for each specimen and mode.
+
+    A rule fires once ``confirm_rows`` readings in a row lie more than ``drop_pct`` below the peak
+    so far. It *hits* if that is within ``tolerance_s`` of the run's end, and is *early* if it is
+    before. One pass finds the streak of low readings for every drop, which serves all rules.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+    long_runs = oversized_groups(samples, ["run_id"])
+    in_file_order = {"partition_by": ["run_id"], "order_by": ["row_no"], "split": long_runs}
+
+    force, place = F.col("force_n"), F.col("place")
+    readings = window_columns(
+        with_phases(samples, long_runs).where(F.col("phase") != "approach"),
+        **in_file_order,
+        overall={"end_t_s": F.max_by("t_s", F.when(F.col("in_hole"), F.col("row_no")))},
+        running_sum={"place": force.isNotNull().cast("int")},
+        running_max={"peak_n": force},
+    ).where(force.isNotNull() & F.col("end_t_s").isNotNull())
+    last_highs = {
+        f"high_{drop}": F.when(100 * force >= (100 - drop) * F.col("peak_n"), place)
+        for drop in drops
+    }
+    streaks = [
+        F.struct(F.lit(drop).alias("drop_pct"), (place - F.col(name)).alias("streak"))
+        for drop, name in zip(drops, last_highs)
+    ]
+    # Every run's first reading has the streak 0, so those rows count the runs.
+    leads = (
+        window_columns(readings, **in_file_order, latest=last_highs)
+        .select("run_id", "place", "t_s", "end_t_s", F.inline(F.array(*streaks)))
+        .where((place == 1) | F.col("streak").isin(*confirmations))
+        .groupBy("run_id", "drop_pct", F.col("streak").cast("int").alias("confirm_rows"))
+        .agg(F.min_by(F.col("end_t_s") - F.col("t_s"), place).alias("lead_s"))
+        .join(runs.select("run_id", F.struct(*LABELS).alias("labels")), "run_id")
+        .withColumn("hit_lead_s", F.when(F.abs("lead_s") <= tolerance_s, F.col("lead_s")))
+        .checkpoint()
+    )
+
+    rule = ["labels", "drop_pct", "confirm_rows"]
+    outcomes = exact_quantiles(
+        leads,
+        group_by=rule,
+        split=oversized_groups(leads, rule),
+        value="hit_lead_s",
+        shares={"median_lead_s": 0.5},
+        also=[
+            F.count_if(F.col("lead_s") > tolerance_s).alias("early_runs"),
+            F.count("hit_lead_s").alias("hit_runs"),
+        ],
+    )
+    missed = F.col("run_count") - F.col("early_runs") - F.col("hit_runs")
+    ranking = Window.partitionBy("labels").orderBy(F.desc("hit_runs"), "confirm_rows", "drop_pct")
+    return (
+        leads.where(F.col("confirm_rows") == 0)
+        .groupBy("labels", "drop_pct")
+        .agg(F.count("*").alias("run_count"))
+        .withColumn("confirm_rows", F.explode(F.lit(list(confirmations))))
+        .join(outcomes, rule, "left")
+        .fillna(0, ["early_runs", "hit_runs"])
+        .select(
+            "labels.*",
+            *rule[1:],
+            "run_count",
+            "early_runs",
+            "hit_runs",
+            missed.alias("missed_runs"),
+            "median_lead_s",
+            (F.row_number().over(ranking) == 1).alias("is_best"),
+        )
+    )

@@ -191,10 +191,15 @@ def heat_response_lag(
 def force_spectrum(spark: SparkSession, data_dir: str, segment_readings: int = 64) -> DataFrame:
     """Give the spectrum of the cutting force per specimen and mode; chatter shows as a peak.
 
-    This is Welch's method without overlap. Each hole is cut into whole segments, and their power
-    is averaged per ``harmonic``, the number of cycles in a segment. ``amplitude_n`` is that of a
-    sine wave with this power. A segment whose clock stalls or steps back has no spectrum.
+    This is Welch's method. Each hole is cut into segments, the last of which ends with the hole and
+    so overlaps the one before. Their power is averaged per ``harmonic``, the number of cycles in a
+    segment. ``amplitude_n`` is that of a sine wave with this power.
+
+    A segment whose clock stalls or steps back has no spectrum, and neither has a hole shorter than
+    one segment. They are counted in ``unsteady_segments`` and ``short_holes``. A group with nothing
+    else has one row, without a harmonic.
     """
+    ensure_checkpoint_dir(spark)
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
     long_runs = oversized_groups(samples, ["run_id"])
@@ -205,19 +210,29 @@ def force_spectrum(spark: SparkSession, data_dir: str, segment_readings: int = 6
         partition_by=["run_id"],
         order_by=["row_no"],
         split=long_runs,
+        overall={"size": F.count("*")},
         running_sum={"place": F.lit(1)},
         lag={"t_before": F.col("t_s")},
     )
-    gap = F.col("t_s") - F.col("t_before")
+    gap, index = F.col("t_s") - F.col("t_before"), F.col("place") - 1
+    last_start = F.greatest(F.col("size") - segment_readings, F.lit(0))
+    own_start = F.least(index - index % segment_readings, last_start)
+    starts = F.array(own_start, F.when(index >= last_start, last_start).otherwise(own_start))
     segments = (
-        numbered.groupBy("run_id", F.floor((F.col("place") - 1) / segment_readings))
+        numbered.withColumn("start", F.explode(F.array_distinct(starts)))
+        .groupBy("run_id", "start")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "force_n")))["force_n"].alias("forces"),
             F.avg(gap).alias("gap_s"),
             ((F.min(gap) >= 0) & (F.max(gap) < 3 * F.avg(gap))).alias("is_steady"),
         )
-        .where(F.col("is_steady") & (F.size("forces") == segment_readings))
-        .join(runs, "run_id")
+        .join(runs.select("run_id", F.struct(*LABELS).alias("labels")), "run_id")
+        .checkpoint()
+    )
+    is_whole = F.size("forces") == segment_readings
+    left_out = segments.groupBy("labels").agg(
+        F.count_if(is_whole & ~F.col("is_steady")).alias("unsteady_segments"),
+        F.count_if(~is_whole).alias("short_holes"),
     )
 
     @F.pandas_udf("array<double>")
@@ -230,13 +245,19 @@ def force_spectrum(spark: SparkSession, data_dir: str, segment_readings: int = 6
 
     harmonic, amplitude = F.col("harmonic"), F.col("amplitude_n")
     by_harmonic = F.posexplode(amplitudes("forces")).alias("harmonic", "amplitude_n")
-    return (
-        segments.select(*LABELS, "gap_s", by_harmonic)
+    spectra = (
+        segments.where(is_whole & F.col("is_steady"))
+        .select("labels", "gap_s", by_harmonic)
         .where((harmonic > 0) & (harmonic < segment_readings / 2))
-        .groupBy(*LABELS, "harmonic")
+        .groupBy("labels", "harmonic")
         .agg(
             (harmonic / (segment_readings * F.avg("gap_s"))).alias("frequency_hz"),
             F.count("*").alias("segments"),
             F.sqrt(F.avg(amplitude * amplitude)).alias("amplitude_n"),
         )
     )
+    return (
+        spectra.join(left_out, "labels", "right")
+        .select("labels.*", *spectra.columns[1:], "unsteady_segments", "short_holes")
+        .fillna(0, ["segments"])
+    )

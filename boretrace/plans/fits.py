@@ -8,12 +8,15 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.polynomial import chebyshev
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from boretrace.functions.readings import CONTACT_N, SETPOINT_N
 from boretrace.operators.skew import overlapping_blocks, oversized_groups, salt_of, window_columns
@@ -34,12 +37,15 @@ TIE = 1e-9
 _GAIN_DIGITS = 12
 _TILE_FAN_OUT = 16
 
-# Controller: the laws that are tried, and the fewest feed changes that a fit may rest on.
+# Controller: the laws that are tried, the fewest feed changes that a fit may rest on, the share
+# of them that is held out, and how much of those an identified law must explain.
 LAWS = ("P", "I", "PI", "PD", "PID")
 LEAST_FEED_STEPS = 30
+HELD_OUT_ONE_IN = 4
+LEAST_EXPLAINED = 0.8
 _CONTROLLER_FIT = (
     "law string, kp double, ki double, kd double, delay_readings int, delay_s double,"
-    " steps long, r_squared double, rmse_mm_s double"
+    " steps long, r_squared double, held_out_r_squared double, rmse_mm_s double"
 )
 
 
@@ -131,7 +137,8 @@ def rig_gain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     drill and feed) plus that of its rig, by least squares with the squared rig effects as a
     penalty, which makes the gains multiply to 1. Runs enter as weighted means per rig and
     condition. The penalty is one more observation per rig, of 0 under no condition, and what the
-    model predicts for that observation is the rig's effect.
+    model predicts for that observation is the rig's effect. The normal equations are solved exactly;
+    MLlib refuses that for more than 4,096 rigs and conditions.
     """
     ensure_checkpoint_dir(spark)
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
@@ -166,7 +173,7 @@ def rig_gain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         StringIndexer(inputCols=["rig_id", "condition"], outputCols=indices, handleInvalid="keep"),
         OneHotEncoder(inputCols=indices, outputCols=dummies),
         VectorAssembler(inputCols=dummies, outputCol="features"),
-        LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1_000, tol=1e-14),
+        LinearRegression(weightCol="weight", fitIntercept=False, solver="normal"),
     ]
     effects = Pipeline(stages=stages).fit(observations).transform(rigs)
     return effects.select("rig_id", "run_count", F.exp("prediction").alias("gain"))
@@ -358,7 +365,11 @@ def controller_identification(
 
     Each group gets the law and delay with the lowest BIC. Gains turn newtons of missing force into
     mm/s of feed, and are 0 for terms that the law lacks. ``r_squared`` is the share of the feed's
-    changes that the law explains; where it is low, the feed follows more than the force.
+    changes that the law explains, and ``held_out_r_squared`` that of changes it was not fitted to.
+
+    Every group of regulated runs has a row, and one more, with ``is_pooled``, fits all of them at
+    once. A law counts as ``identified`` only if its ``status`` is not ``too_few_steps``,
+    ``poor_fit`` (the feed follows more than the force) or ``delay_on_bound`` (search further).
     """
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
@@ -403,43 +414,81 @@ def controller_identification(
     # One observation per feed change ``y`` and delay. A feed that stays put is at its limit.
     per_delay = F.posexplode(F.zip_with("past", "past_before", changes))
     products = combinations_with_replacement("PIDy", 2)
-    equations = (
+    run_sums = (
         updates.withColumn("y", F.col("feed_mm_s") - F.col("feed_before"))
         .where((F.col("y") != 0) & F.forall(F.concat("past", "past_before"), is_in_control))
-        .select("run_id", "y", per_delay.alias("delay_readings", "step"))
-        .select("run_id", "y", "delay_readings", "step.*")
-        .join(runs.select("run_id", *by), "run_id")
-        .groupBy(*by, "delay_readings")
+        .withColumn("is_held_out", F.pmod(F.xxhash64("run_id", "row_no"), HELD_OUT_ONE_IN) == 0)
+        .select("run_id", "is_held_out", "y", per_delay.alias("delay_readings", "step"))
+        .select("run_id", "is_held_out", "y", "delay_readings", "step.*")
+        .groupBy("run_id", "is_held_out", "delay_readings")
         .agg(
             F.count("*").alias("steps"),
-            F.avg("delay_s").alias("delay_s"),
+            F.sum("delay_s").alias("delay_s"),
             *[F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in products],
         )
-        .where(F.col("steps") >= LEAST_FEED_STEPS)
+    )
+    keys, totals = [*by, "is_pooled"], run_sums.columns[3:]
+    memberships = (
+        runs.where(F.col("layout") == "L6")
+        .withColumn("is_pooled", F.explode(F.lit([False, True])))
+        .withColumns({name: F.when(~F.col("is_pooled"), F.col(name)) for name in by})
+    )
+    equations = (
+        memberships.select("run_id", *keys)
+        .join(run_sums, "run_id", "left")
+        .groupBy(*keys, "is_held_out", "delay_readings")
+        .agg(*[F.sum(name).alias(name) for name in totals])
     )
 
-    def choose(delays: pd.DataFrame) -> pd.DataFrame:
-        fits = [_solve_law(sums, law) for _, sums in delays.iterrows() for law in LAWS]
-        _, best = min(fits, key=lambda fit: fit[0])
-        return delays[list(by)].head(1).assign(**best)
-
-    schema = f"{runs.select(*by).schema.toDDL()}, {_CONTROLLER_FIT}"
-    return equations.groupBy(*by).applyInPandas(choose, schema)
+    def choose(group: pa.Table) -> pa.Table:
+        sums = {(row["is_held_out"], row["delay_readings"]): row for row in group.to_pylist()}
+        best = {"steps": sums.get((False, 0), {"steps": 0})["steps"]}
+        if best["steps"] >= LEAST_FEED_STEPS and (True, 0) in sums:
+            fits = [
+                _solve_law(sums[False, delay], sums[True, delay], law)
+                for delay in range(longest_delay + 1)
+                for law in LAWS
+            ]
+            _, best = min(fits, key=lambda fit: fit[0])
+        return pa.Table.from_pylist([group.select(keys).to_pylist()[0] | best], arrow_schema)
+
+    schema = StructType.fromDDL(f"{equations.select(keys).schema.toDDL()}, {_CONTROLLER_FIT}")
+    arrow_schema = to_arrow_schema(schema)
+    status = (
+        F.when(F.col("law").isNull(), "too_few_steps")
+        .when(F.col("held_out_r_squared") < LEAST_EXPLAINED, "poor_fit")
+        .when(F.col("delay_readings") == longest_delay, "delay_on_bound")
+        .otherwise("identified")
+    )
+    return (
+        equations.groupBy(keys)
+        .applyInArrow(choose, schema)
+        .withColumns({"status": status, "identified": status == "identified"})
+    )
 
 
-def _solve_law(sums: pd.Series, law: str) -> tuple[tuple, dict]:
+def _solve_law(sums: dict, held_out: dict, law: str) -> tuple[tuple, dict]:
     """Solve the normal equations of one law and delay. Returns its rank, lowest best, and row."""
-    gram = np.array([[sums.get(a + b, sums.get(b + a)) for b in law] for a in law])
-    moments = np.array([sums[f"{term}y"] for term in law])
-    gains = dict(zip(law, np.linalg.lstsq(gram, moments)[0]))
-    # The floor keeps rounding error from telling perfect fits apart.
-    residual = max(sums["yy"] - moments @ list(gains.values()), sums["yy"] * 1e-12)
-    steps = sums["steps"]
+
+    def normal_equations(own: dict) -> tuple[np.ndarray, np.ndarray]:
+        gram = np.array([[own.get(a + b, own.get(b + a)) for b in law] for a in law])
+        return gram, np.array([own[f"{term}y"] for term in law])
+
+    def residual_of(own: dict) -> float:
+        gram, moments = normal_equations(own)
+        # The floor keeps rounding error from telling perfect fits apart.
+        return max(own["yy"] - 2 * moments @ gains + gains @ gram @ gains, own["yy"] * 1e-12)
+
+    gains = np.linalg.lstsq(*normal_equations(sums))[0]
+    residual, steps = residual_of(sums), sums["steps"]
     bic = steps * np.log(residual / steps) + len(law) * np.log(steps)
     return (bic, sums["delay_readings"]), {
         "law": law,
-        **{f"k{term.lower()}": gains.get(term, 0.0) for term in "PID"},
-        **sums[["delay_readings", "delay_s", "steps"]],
+        **{f"k{term.lower()}": dict(zip(law, gains)).get(term, 0.0) for term in "PID"},
+        "delay_readings": sums["delay_readings"],
+        "delay_s": sums["delay_s"] / steps,
+        "steps": steps,
         "r_squared": 1 - residual / sums["yy"],
+        "held_out_r_squared": 1 - residual_of(held_out) / held_out["yy"],
         "rmse_mm_s": np.sqrt(residual / steps),
     }

@@ -28,11 +28,10 @@ FORCE_BLOCKS = 16
 TEMPERATURE_BLOCKS = 8
 READINGS_PER_WARP_POINT = 16
 
-# The k-d tree: how a node splits, how full its leaves start, and up to which depth it is exact.
+# The k-d tree: how a node splits, how full its leaves start, and how many search a leaf at once.
 _BITS_PER_LEVEL = 3
 _FAN_OUT = 2**_BITS_PER_LEVEL
 _LEAF_FILL = 0.7
-_EXACT_DEPTH = 2
 _VISITORS_PER_TASK = 2_048
 
 # Curves flatter than this are not stretched any further, since that would only magnify noise.
@@ -66,7 +65,7 @@ def similar_runs(
     data_dir: str,
     count: int = 5,
     leaf_rows: int = 2_048,
-    reach: float | None = None,
+    reach: float = 0.5,
 ) -> DataFrame:
     """For every run, find the five runs of the archive with the most similar force profile.
 
@@ -74,10 +73,9 @@ def similar_runs(
     searches its own leaf, which gives it a radius, and then only those leaves whose bounding box
     reaches into that radius.
 
-    ``reach`` is the share of the radius that is searched. At 1 the result is exact, with ties going
-    to the smaller id; that is the default for up to about 100,000 runs. Beyond, an exact search
-    visits ever more leaves for the sake of very few neighbours, so the default is 0.5, which still
-    finds some 98% of them. Distances are true either way.
+    ``reach`` is the share of the radius that is searched, whatever the size of the archive. At 1
+    the result is exact, with ties going to the smaller id, but ever more leaves are visited for the
+    sake of very few neighbours. The default finds some 98% of them. Distances are true either way.
     """
     ensure_checkpoint_dir(spark)
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
@@ -110,7 +108,6 @@ def similar_runs(
     nearest_first = Window.partitionBy("run_id").orderBy("distance", "neighbour_run_id")
     candidates = _search_leaves(points, members, count)
     if depth:
-        reach = reach or (1.0 if depth <= _EXACT_DEPTH else 0.5)
         candidates = candidates.checkpoint()
         radii = (
             candidates.withColumn("place", F.row_number().over(nearest_first))
@@ -302,6 +299,9 @@ def curve_anomaly_scores(spark: SparkSession, data_dir: str, least_peers: int =
     not bend the norm. ``force_score`` and ``temp_score`` are the root mean square of a run's
     robust z-scores, about 1 for an ordinary run; ``score`` is the greater of the two.
     ``worst_curve`` and ``worst_block`` say where to look, and ``place`` 1 is the oddest run.
+
+    Every listed run has a row. One without a score has a ``reason``: its curves are too short for
+    a profile, or fewer than ``least_peers`` runs of its kind have one.
     """
     ensure_checkpoint_dir(spark)
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
@@ -323,13 +323,13 @@ def curve_anomaly_scores(spark: SparkSession, data_dir: str, least_peers: int =
         .withColumn("value", F.col("mean") / F.col("scale"))
     )
 
-    z = MAD_PER_SIGMA * (F.col("value") - F.col("median")) / F.greatest("mad", F.lit(_LEAST_MAD))
+    offset = F.when(F.col("peers") >= least_peers, F.col("value") - F.col("median"))
+    z = MAD_PER_SIGMA * offset / F.greatest("mad", F.lit(_LEAST_MAD))
     force_score = F.sqrt(F.avg(F.when(F.col("curve") == "force", z * z)))
     temp_score = F.sqrt(F.avg(F.when(F.col("curve") == "temperature", z * z)))
-    worst = F.max(F.struct(F.abs(z), "curve", "block"))
+    worst = F.max(F.when(z.isNotNull(), F.struct(F.abs(z), "curve", "block")))
     scores = (
         robust_scores(shapes, [*LABELS, "curve", "block"])
-        .where(F.col("peers") >= least_peers)
         .groupBy("run_id", *LABELS)
         .agg(
             F.max("peers").alias("peers"),
@@ -341,13 +341,16 @@ def curve_anomaly_scores(spark: SparkSession, data_dir: str, least_peers: int =
         )
         .checkpoint()
     )
-    return window_columns(
+    ranked = window_columns(
         scores.withColumn("oddest_first", -F.col("score")),
         partition_by=LABELS,
         order_by=["oddest_first", "run_id"],
         split=oversized_groups(scores, LABELS),
-        running_sum={"place": F.lit(1)},
-    ).drop("oddest_first")
+        running_sum={"place": F.when(F.col("score").isNotNull(), 1)},
+    ).drop("oddest_first", *LABELS)
+    reason = F.when(F.col("peers").isNull(), "too_short").when(F.isnull("score"), "too_few_peers")
+    listed = runs.select("run_id", *LABELS)
+    return listed.join(ranked, "run_id", "left").withColumn("reason", reason)
 
 
 def curve_warp_distance(spark: SparkSession, data_dir: str, tile_points: int = 16_384) -> DataFrame:
@@ -403,8 +406,12 @@ def curve_warp_distance(spark: SparkSession, data_dir: str, tile_points: int = 1
     below = next_tile(1, 0, top=F.col("edges.bottom"), left=no_edge)
     beside = next_tile(0, 1, top=no_edge, left=F.col("edges.right"))
     own_tiles = tiles.select("run_id", "tile", "curve")
-    baseline_tiles = own_tiles.toDF("baseline_run_id", "baseline_tile", "baseline")
+    # A few baselines serve all runs, so each is copied to the salts that its runs have.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("run_id"), partitions).alias("salt")
+    baseline_tiles = own_tiles.toDF("baseline_run_id", "baseline_tile", "baseline").join(
+        pairs.select("baseline_run_id", salt).distinct(), "baseline_run_id"
+    )
 
     is_baseline = F.col("run_id") == F.col("baseline_run_id")
     distances = pairs.where(is_baseline).withColumn("distance", F.lit(0.0))
@@ -416,7 +423,8 @@ def curve_warp_distance(spark: SparkSession, data_dir: str, tile_points: int = 1
     for step in range(last_step + 1):
         crossed = (
             front.join(own_tiles, ["run_id", "tile"])
-            .join(baseline_tiles, ["baseline_run_id", "baseline_tile"])
+            .withColumn("salt", salt)
+            .join(baseline_tiles, ["baseline_run_id", "baseline_tile", "salt"])
             # These rows are small but costly. Left alone, Spark would merge their partitions.
             .repartition(partitions, "run_id", "tile")
             .withColumn("edges", cross("curve", "baseline", "top", "left"))

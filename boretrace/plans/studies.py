@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boretrace.functions.readings import CONTACT_N, LABELS, OVERHEAT_C
-from boretrace.operators.skew import exact_quantiles, oversized_groups
+from boretrace.functions.readings import CONTACT_N, LABELS, OVERHEAT_C, SETUP
+from boretrace.operators.skew import exact_quantiles, oversized_groups, window_columns
 from boretrace.plans.reports import MEASURES, measure_runs
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
 from boretrace.sources.storage import ensure_checkpoint_dir
@@ -27,6 +27,9 @@ NORMAL_975 = 1.959964
 # The ranks of estimated quantiles are off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+# A fit that leaves less of the variance than this is perfect, and has no F value.
+LEAST_RESIDUAL_SHARE = 1e-9
+
 
 def specimen_mode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the four run measures by specimen and drilling mode, with subtotals.
@@ -326,10 +329,9 @@ def report_confidence_intervals(
 ) -> DataFrame:
     """Put 95% bootstrap intervals on each specimen's mean run measures.
 
-    A group is hashed into shards of about ``shard_runs`` that resample their own values. A lone
-    shard draws exactly its size. Several shards each draw a Poisson number around theirs, which
-    needs no coordination and differs from the exact bootstrap by about one part in the group's
-    size. Seeds come from the data, so equal input gives equal intervals.
+    A group's values are ranked and cut into shards of ``shard_runs``, which resample their own
+    values. How many of a replicate's draws fall to each shard follows the exact multinomial law,
+    at every size. Seeds come from the data, so equal input gives equal intervals.
     """
     ensure_checkpoint_dir(spark)
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
@@ -344,34 +346,35 @@ def report_confidence_intervals(
         .checkpoint()
     )
     means = values.groupBy(keys).agg(F.count("*").alias("run_count"), F.avg("value").alias("mean"))
-    shard_counts = means.where(F.col("run_count") >= least_runs).select(
-        *keys, F.ceil(F.col("run_count") / shard_runs).alias("shards")
+    ranked = window_columns(
+        values,
+        partition_by=keys,
+        order_by=["value", "run_id"],
+        split=oversized_groups(values, keys),
+        overall={"size": F.count("*")},
+        running_sum={"place": F.lit(1)},
     )
 
     def resample(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        specimen, measure, shard_no, shards = key
-        pool = np.sort(shard["value"].to_numpy())
-        random = np.random.default_rng([zlib.crc32(pool.tobytes()), shard_no])
-        if shards == 1:
-            draws = np.full(replicates, len(pool))
-        else:
-            draws = random.poisson(len(pool), replicates)
-        replicate = np.arange(replicates)
+        specimen, measure, size, start = key
+        pool, replicate = np.sort(shard["value"].to_numpy()), np.arange(replicates)
+        below, through = (_draws_below(end, size, replicates) for end in (start, start + len(pool)))
+        draws = through - below
+        random = np.random.default_rng([zlib.crc32(pool.tobytes()), start])
         totals = np.bincount(replicate.repeat(draws), random.choice(pool, draws.sum()), replicates)
-        drawn = {"replicate": replicate, "draws": draws, "total": totals}
+        drawn = {"replicate": replicate, "share": totals / size}
         return pd.DataFrame({"specimen": specimen, "measure": measure, **drawn})
 
-    schema = "specimen string, measure string, replicate long, draws long, total double"
+    index = F.col("place") - 1
     intervals = (
-        # With the counts in a stage of their own, adaptive execution can split this skewed join.
-        values.join(shard_counts.hint("rebalance"), keys)
-        .withColumn("shard_no", F.pmod(F.xxhash64("run_id"), F.col("shards")))
-        # Otherwise all shards of a group would stay in the one task that joined it.
-        .repartition(*keys, "shard_no")
-        .groupBy(*keys, "shard_no", "shards")
-        .applyInPandas(resample, schema)
+        ranked.where(F.col("size") >= least_runs)
+        .withColumn("start", index - index % shard_runs)
+        # Otherwise all shards of a group would stay in the one task that ranked it.
+        .repartition(*keys, "start")
+        .groupBy(*keys, "size", "start")
+        .applyInPandas(resample, "specimen string, measure string, replicate long, share double")
         .groupBy(*keys, "replicate")
-        .agg(F.try_divide(F.sum("total"), F.sum("draws")).alias("mean"))
+        .agg(F.sum("share").alias("mean"))
         .groupBy(keys)
         .agg(
             F.percentile("mean", 0.025).alias("ci_low"),
@@ -379,3 +382,165 @@ def report_confidence_intervals(
         )
     )
     return means.join(intervals, keys, "left")
+
+
+def _draws_below(place: int, size: int, replicates: int) -> np.ndarray:
+    """Per replicate, how many of ``size`` draws from as many places fall below ``place``.
+
+    The places are halved again and again, and each split takes its seed from its range. So all
+    shards get their counts from the same multinomial draw, without talking to each other.
+    """
+    low, high, below, inside = 0, size, np.zeros(replicates, int), np.full(replicates, size)
+    while low < place < high:
+        middle = (low + high) // 2
+        left = np.random.default_rng([low, high]).binomial(inside, (middle - low) / (high - low))
+        if place <= middle:
+            high, inside = middle, left
+        else:
+            low, below, inside = middle, below + left, inside - left
+    return below + inside if place == high else below
+
+
+def best_drilling_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find per specimen the settings that no other beats on force, heat and time together.
+
+    A setting is a mode, a drill and a feed, and stands for its runs by their medians. It is beaten
+    by one that is worse in nothing and better in something. Only those summaries are compared.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    names = {
+        "max_force_n": "median_force_n",
+        "temp_rise_c": "median_rise_c",
+        "drill_time_s": "median_time_s",
+    }
+    values = (
+        runs.dropna(subset=[*LABELS, "drill_mm"])
+        .where((F.col("layout") != "L5") | F.col("set_feed_mm_s").isNotNull())
+        .join(measure_runs(samples).dropna(subset=list(names)), "run_id")
+        .where(F.col("drill_time_s") > 0)
+        .unpivot(SETUP, list(names), "measure", "value")
+        .checkpoint()
+    )
+    settings = (
+        exact_quantiles(
+            values,
+            group_by=[*SETUP, "measure"],
+            split=oversized_groups(values, [*SETUP, "measure"]),
+            value="value",
+            shares={"median": 0.5},
+            also=[F.count("*").alias("run_count")],
+        )
+        .groupBy(*SETUP, "run_count")
+        .pivot("measure", list(names))
+        .agg(F.max("median"))
+        .withColumnsRenamed(names)
+        .checkpoint()
+    )
+
+    rivals = settings.select("specimen", F.array(*names.values()).alias("rival"))
+    own = F.array(*names.values())
+    is_no_worse = F.array_min(F.zip_with("rival", own, lambda theirs, ours: theirs <= ours))
+    return (
+        settings.join(rivals, "specimen")
+        .groupBy(settings.columns)
+        .agg(F.count_if(is_no_worse & (F.col("rival") != own)).alias("beaten_by"))
+        .withColumn("on_front", F.col("beaten_by") == 0)
+    )
+
+
+def factor_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of each measure's variance is due to specimen, mode, drill, feed and rig.
+
+    Each measure is fitted by one effect per category of each factor. A factor's ``sum_squares`` is
+    what the fit loses without it, so it is credited only with what the others cannot explain. Spark
+    counts the runs for each pair of categories and adds up their values; only those normal
+    equations are solved, and they do not grow with the runs.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    factors = [*SETUP, "rig_id"]
+    values = (
+        runs.dropna(subset=[*LABELS, "drill_mm"])
+        .where((F.col("layout") != "L5") | F.col("set_feed_mm_s").isNotNull())
+        .join(measure_runs(samples), "run_id")
+        .unpivot(factors, MEASURES, "measure", "value")
+        .where(F.col("value").isNotNull())
+        .checkpoint()
+    )
+    spreads = (
+        values.groupBy("measure")
+        .agg(
+            F.count("*").alias("run_count"),
+            (F.var_pop("value") * F.count("*")).alias("total_squares"),
+            (F.min("value") < F.max("value")).alias("varies"),
+        )
+        .where(F.col("varies"))
+    )
+    categories = F.array(*[F.concat_ws("=", F.lit(name), name) for name in factors])
+    equations = (
+        values.groupBy("measure", *factors)
+        .agg(F.count("*").alias("runs"), F.sum("value").alias("total"))
+        .withColumn("row", F.explode(categories))
+        .withColumn("column", F.explode(categories))
+        .groupBy("measure", "row", "column")
+        .agg(F.sum("runs").alias("runs"), F.sum("total").alias("total"))
+    )
+
+    def compare_fits(key: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
+        explained, rank = _additive_fit(pairs, factors)
+        rows = []
+        for factor in factors:
+            less, lower_rank = _additive_fit(pairs, [name for name in factors if name != factor])
+            lost = max(explained - less, 0.0) if lower_rank < rank else 0.0
+            rows.append((*key, factor, rank - lower_rank, lost, rank, explained))
+        return pd.DataFrame(rows)
+
+    schema = "measure string, factor string, dof long, sum_squares double, rank long, fit double"
+    share = F.col("sum_squares") / F.col("total_squares")
+    residual_share = F.greatest(1 - F.col("fit") / F.col("total_squares"), F.lit(0.0))
+    residual_dof = F.col("run_count") - F.col("rank")
+    f_value = F.try_divide(share * residual_dof, residual_share * F.col("dof"))
+    return (
+        equations.groupBy("measure")
+        .applyInPandas(compare_fits, schema)
+        .join(spreads, "measure")
+        .select(
+            "measure",
+            "factor",
+            "run_count",
+            "dof",
+            residual_dof.alias("residual_dof"),
+            "sum_squares",
+            share.alias("share"),
+            residual_share.alias("residual_share"),
+            F.when(residual_share >= LEAST_RESIDUAL_SHARE, f_value).alias("f_value"),
+        )
+    )
+
+
+def _additive_fit(pairs: pd.DataFrame, factors: Sequence[str]) -> tuple[float, int]:
+    """The squares about the mean that these factors explain, and the rank of their model.
+
+    The last factor's categories never meet in a run, so they are fitted by their means, however
+    many there are. The other factors are then fitted to what varies within those.
+    """
+    own = pairs[pairs["row"] == pairs["column"]].set_index("row")
+    centred = own["total"] - own["runs"] * own["total"].sum() / own["runs"].sum()
+    factor = own.index.str.partition("=").get_level_values(0)
+    groups, others = own.index[factor == factors[-1]], own.index[factor.isin(factors[:-1])]
+    counts = pairs[pairs["column"].isin(others)].pivot(index="row", columns="column", values="runs")
+    within, across = (counts.loc[rows, others].fillna(0).to_numpy() for rows in (others, groups))
+
+    group_sums, group_runs = centred[groups].to_numpy(), own["runs"][groups].to_numpy()
+    scale = own["runs"][others].to_numpy() ** -0.5
+    gram = (within - across.T @ (across / group_runs[:, None])) * np.outer(scale, scale)
+    moments = (centred[others].to_numpy() - across.T @ (group_sums / group_runs)) * scale
+    sizes, directions = np.linalg.eigh(gram)
+    is_real = sizes > 1e-11
+    rest = np.square(moments @ directions[:, is_real]) @ (1 / sizes[is_real])
+    return group_sums @ (group_sums / group_runs) + rest, len(groups) + is_real.sum()

@@ -20,6 +20,8 @@ LOGGER_LAUNCHES = (
     "launch_id bigint, rig_id string, started_at timestamp_ntz, logger string, echo boolean"
 )
 TOOL_LOGS = "log_id bigint, rig_id string, body string"
+DRILL_BITS = "bit_id bigint, kind string, drill_mm double, holes_before int"
+RUN_BITS = "run_id bigint, bit_id bigint"
 
 # Each live feed numbers its messages by ``seq`` within a launch, and ``arrived_at`` never falls as
 # ``seq`` rises. Messages may be delivered twice, in any order, or not at all.
@@ -41,4 +43,6 @@ SCHEMAS = {
     "feed_packets": FEED_PACKETS,
     "control_signals": CONTROL_SIGNALS,
     "tool_logs": TOOL_LOGS,
+    "drill_bits": DRILL_BITS,
+    "run_bits": RUN_BITS,
 }

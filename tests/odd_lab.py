@@ -42,10 +42,17 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "comparison_picks": _picks(random),
         "logger_launches": [_launch(random, launch_id) for launch_id in range(24)],
         "tool_logs": [_tool_log(random, log_id) for log_id in range(60)],
+        **_bits(random),
         **repeatable,
     }
 
 
+def _bits(random: Random) -> dict[str, list[dict]]:
+    bits = [{"bit_id": n, "holes_before": random.choice([None, 0, 40])} for n in range(1, 9)]
+    used = [{"run_id": n, "bit_id": random.choice([*range(7), 1, 1, None])} for n in range(5, 125)]
+    return {"drill_bits": bits, "run_bits": used + used[::9]}
+
+
 def _run(random: Random, run_id: int) -> dict:
     return {
         "run_id": run_id,

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -22,6 +22,8 @@ from boretrace.sources.schemas import SCHEMAS
 
 Rows = Sequence[Mapping]
 
+ON, OFF = b"\1\0", b"\0\0"
+
 _ARROW_TYPES = {
     "array<bigint>": pa.list_(pa.int64()),
     "bigint": pa.int64(),
@@ -61,6 +63,23 @@ def run_file(layout: str, *lines: str) -> bytes:
     return "".join(f"{line}\r\n" for line in (HEADERS[layout], *lines)).encode(ENCODING)
 
 
+def upload(run_id: int, *lines: str, revision: int = 1, folder: str = "trial") -> dict:
+    """A row of ``run_files`` for a five-column file with the given data lines."""
+    place = {"rig_id": "rig-a", "folder": folder, "file_name": "run.csv", "uploaded_at": at(run_id)}
+    return {"run_id": run_id, "revision": revision, **place, "content": run_file("L5", *lines)}
+
+
+def at(seconds: float) -> datetime:
+    """The time so many seconds into the day on which the tests' loggers run."""
+    return datetime(2026, 5, 1) + timedelta(seconds=seconds)
+
+
+def message(launch_id: int, seq: int, seconds: float, **values: object) -> dict:
+    """A row of a live feed that arrives ``at`` so many seconds."""
+    sender = {"launch_id": launch_id, "rig_id": "rig-a"}
+    return {**sender, "seq": seq, "arrived_at": at(seconds), **values}
+
+
 def listed_run(run_id: int, **labels: object) -> dict:
     """A row of ``runs`` with the given labels."""
     usual = {"rig_id": "rig-a", "started_at": datetime(2025, 1, 1), "layout": "L6"}

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from boretrace.plans import envelopes, fits, similarity
+from boretrace.plans import envelopes, fits, similarity, studies
 from tests.support import hole, listed_run, query, records, small_tasks, stated, write_tables
 
 
@@ -291,10 +291,45 @@ def test_a_planted_controller_is_recovered(spark, tmp_path, law, kp, ki, delay):
         return hole(run_id, force_n=forces, feed_mm_s=feeds)
 
     data_dir = tables_of(tmp_path, [regulated(run_id) for run_id in range(6)])
-    [fit] = records(fits.controller_identification(spark, data_dir))
+    fit, pooled = records(fits.controller_identification(spark, data_dir), "is_pooled")
     assert (fit["law"], fit["delay_readings"], fit["delay_s"]) == (law, delay, delay / 64)
     assert (fit["kp"], fit["ki"], fit["kd"]) == pytest.approx((kp, ki, 0), rel=0.03)
-    assert fit["r_squared"] > 0.99
+    assert min(fit["r_squared"], fit["held_out_r_squared"]) > 0.99
+    assert fit["identified"] and pooled["identified"]
+    bounded = fits.controller_identification(spark, data_dir, longest_delay=delay).first()
+    assert (bounded.status, bounded.identified) == ("delay_on_bound", False)
+
+
+def test_no_controller_is_claimed_where_the_feed_ignores_the_force(spark, tmp_path):
+    random = np.random.default_rng(8)
+    unrelated = hole(1, force_n=random.normal(40, 2, 900), feed_mm_s=random.normal(1, 0.1, 900))
+    brief = hole(2, force_n=random.normal(40, 2, 25), feed_mm_s=random.normal(1, 0.1, 25))
+    runs = [listed_run(run_id, specimen=name) for run_id, name in enumerate("abc", 1)]
+    data_dir = write_tables(tmp_path, {"runs": runs, "run_samples": unrelated + brief})
+    found = records(fits.controller_identification(spark, data_dir), "specimen")
+    assert [(row["specimen"], row["status"], row["identified"]) for row in found] == [
+        ("a", "poor_fit", False),
+        ("b", "too_few_steps", False),
+        ("c", "too_few_steps", False),
+        (None, "poor_fit", False),
+    ]
+
+
+def test_runs_that_cannot_be_scored_still_get_a_row(spark, tmp_path):
+    holes = [hole(1, force_n=[5.0] * 32), hole(2, force_n=[5.0] * 3)]
+    found = similarity.curve_anomaly_scores(spark, tables_of(tmp_path, holes))
+    assert sorted(found.select("run_id", "score", "place", "reason").collect()) == [
+        (1, None, None, "too_few_peers"),
+        (2, None, None, "too_short"),
+    ]
+
+
+def test_chatter_in_the_last_readings_of_a_hole_is_seen(spark, tmp_path):
+    t = np.arange(158) / 64
+    forces = 30 + 2 * np.cos(2 * np.pi * 12 * t) * (t >= 2)
+    spectrum = envelopes.force_spectrum(spark, tables_of(tmp_path, [hole(1, force_n=forces)]))
+    peak = records(spectrum, "amplitude_n")[-1]
+    assert (peak["harmonic"], peak["segments"]) == (12, 3) and peak["amplitude_n"] > 0.4
 
 
 def test_planted_chatter_stands_out_of_the_spectrum(spark, tmp_path):
@@ -308,7 +343,8 @@ def test_planted_chatter_stands_out_of_the_spectrum(spark, tmp_path):
     spectrum = records(envelopes.force_spectrum(spark, tables_of(tmp_path, holes)), "harmonic")
 
     assert [row["frequency_hz"] for row in spectrum] == pytest.approx(range(1, 32))
-    assert {row["segments"] for row in spectrum} == {8}
+    counts = {(row["segments"], row["unsteady_segments"], row["short_holes"]) for row in spectrum}
+    assert counts == {(11, 1, 1)}
     assert spectrum[11]["amplitude_n"] == pytest.approx(2, rel=1e-3)
     assert all(row["amplitude_n"] < 0.1 for row in spectrum if abs(row["harmonic"] - 12) > 1)
 
@@ -320,7 +356,8 @@ def test_the_spectrum_equals_a_direct_fourier_sum(spark, odd_dir):
     readings = stated(odd_dir, "hole_forces").sort_by("row_no").to_pandas()
     for run in query(odd_dir, "FROM runs").to_pylist():
         rows = readings[readings["run_id"] == run["run_id"]]
-        for start in range(0, len(rows) - size + 1, size):
+        last_start = len(rows) - size
+        for start in (x for x in range(last_start + 1) if x % size == 0 or x == last_start):
             forces = rows["force_n"].to_numpy()[start : start + size]
             gaps = rows["t_s"].diff()[start : start + size]
             if gaps.min() >= 0 and gaps.max() < 3 * gaps.mean():
@@ -331,7 +368,7 @@ def test_the_spectrum_equals_a_direct_fourier_sum(spark, odd_dir):
                     powers[run["specimen"], run["drill_mode"], harmonic].append(power)
 
     found = envelopes.force_spectrum(spark, odd_dir, segment_readings=size).collect()
-    assert powers and {row[:3]: row[4:] for row in found} == {
+    assert powers and {row[:3]: row[4:6] for row in found if row.segments} == {
         key: (len(each), pytest.approx(np.sqrt(np.mean(each)))) for key, each in powers.items()
     }
 
@@ -339,4 +376,30 @@ def test_the_spectrum_equals_a_direct_fourier_sum(spark, odd_dir):
 def test_controller_fits_can_be_grouped_by_rig(spark, data_root):
     found = records(fits.controller_identification(spark, f"{data_root}/sf0.01", by=["rig_id"]))
     assert len({row["rig_id"] for row in found}) == len(found) > 1
-    assert all(0 <= row["r_squared"] <= 1 for row in found)
+    fitted = [row for row in found if row["law"]]
+    assert all(0 <= row["r_squared"] <= 1 for row in fitted)
+    assert all(row["status"] == "poor_fit" for row in fitted if row["held_out_r_squared"] < 0.8)
+    assert [row["rig_id"] for row in found if row["is_pooled"]] == [None]
+    assert 2 * max(row["steps"] for row in found) == sum(row["steps"] for row in found)
+
+
+def test_the_variance_of_each_factor_equals_that_of_plain_least_squares(spark, data_dir):
+    factors = ["specimen", "drill_mode", "drill_mm", "set_feed_mm_s", "rig_id"]
+    values = stated(data_dir, "measure_values").to_pandas().dropna(subset=factors[:3])
+    values = values[(values["layout"] == "L6") | values["set_feed_mm_s"].notna()]
+
+    def fit(rows, used):
+        design = pd.get_dummies(rows[used].map(str)).to_numpy(float)
+        effects, _, rank, _ = np.linalg.lstsq(design, rows["value"], rcond=1e-9)
+        return np.square(rows["value"] - design @ effects).sum(), rank
+
+    expected = []
+    for measure, rows in values.groupby("measure"):
+        (residual, rank), total = fit(rows, factors), rows["value"].var(ddof=0) * len(rows)
+        for factor in sorted(factors):
+            worse, lower_rank = fit(rows, [name for name in factors if name != factor])
+            lost, dof, left = worse - residual, rank - lower_rank, len(rows) - rank
+            f_value = lost / dof / (residual / left) if dof and residual / total >= 1e-9 else None
+            row = (measure, factor, len(rows), dof, left, lost, lost / total, residual / total)
+            expected.append(pytest.approx((*row, f_value), abs=1e-7))
+    assert sorted(map(tuple, studies.factor_anova(spark, data_dir).collect())) == expected
