@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boretrace.catalog import JOBS
 from boretrace.plans.archive import UnreadableInput, ingest
-from boretrace.plans.charts import draw_comparisons, draw_diagrams
+from boretrace.plans.charts import KIND_LAYOUTS, draw_comparisons, draw_diagrams
 from boretrace.plans.reports import REPORT_LABELS, report_on_folders
 from boretrace.plans.tool_logs import extract_messages
 from boretrace.sources.run_files import load_folders
@@ -36,6 +36,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.paths == []:
         print("No folder or file was given.", file=sys.stderr)
         return 1
+    if arguments.state and not arguments.output:
+        print("--state needs --output, since a restart goes on in both.", file=sys.stderr)
+        return 1
 
     # Master and resources come from spark-submit.
     builder = SparkSession.builder.appName("boretrace").config("spark.ui.enabled", "false")
@@ -61,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="boretrace", description=__doc__)
-    parser.set_defaults(command=None, paths=None)
+    parser.set_defaults(command=None, paths=None, state=None, continuous=False)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def on_files(name: str, command: Callable, purpose: str, **defaults: str) -> ArgumentParser:
@@ -80,8 +83,12 @@ def _parser() -> ArgumentParser:
         options.add_argument("--every", help='streams: keep running at this pace, as "10 seconds"')
         return options
 
-    on_tables("acquire-constant", "Log sessions at constant feed.", job="acquire_constant_feed")
-    on_tables("acquire-regulated", "Log force-regulated sessions.", job="acquire_regulated_force")
+    for name, purpose, job in (
+        ("acquire-constant", "Log sessions at constant feed.", "acquire_constant_feed"),
+        ("acquire-regulated", "Log force-regulated sessions.", "acquire_regulated_force"),
+    ):
+        acquire = on_tables(name, purpose, job=job)
+        acquire.add_argument("-c", "--continuous", action="store_true", help="print every force")
     report = on_files("report", _report, "Average the run files of each folder.")
     report.add_argument("--by-name", action="store_true", help="take columns by their headers")
     on_files("regulation-diagram", _diagram, "Chart regulated runs.", kind="regulation")
@@ -101,7 +108,9 @@ def _parser() -> ArgumentParser:
 
 def _report(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
     files, lines = load_folders(spark, arguments.paths)
-    report = report_on_folders(files, lines, output_dir, by_position=not arguments.by_name)
+    given = [qualify(spark, path) for path in arguments.paths]
+    folders = [path for path in given if file_type(spark, path) == FileType.Directory]
+    report = report_on_folders(files, lines, output_dir, not arguments.by_name, folders)
     for folder in report.orderBy("folder").take(len(arguments.paths)):
         print(f"[{folder.folder}]")
         for name, label in REPORT_LABELS.items():
@@ -109,7 +118,7 @@ def _report(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
 
 
 def _diagram(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
-    files, lines = load_folders(spark, arguments.paths)
+    files, lines = load_folders(spark, arguments.paths, layouts=KIND_LAYOUTS[arguments.kind])
     draw_diagrams(files, lines, arguments.kind, output_dir)
     spark.read.parquet(f"{output_dir}/axes").show(SHOWN_ROWS, truncate=False)
     spark.read.parquet(f"{output_dir}/skipped_files").show(SHOWN_ROWS, truncate=False)
@@ -144,6 +153,8 @@ def _tool_log(spark: SparkSession, arguments: Namespace, output_dir: str) -> Non
 def _run_job(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
     job = JOBS[arguments.job]
     options = {"output_dir": output_dir, "state_dir": arguments.state}
+    if arguments.continuous:
+        options["continuous"] = True
     if arguments.every:
         options["trigger"] = {"processingTime": arguments.every}
     accepted = inspect.signature(job).parameters.keys() & options.keys()

@@ -10,26 +10,32 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boretrace.functions.readings import CELLS, CHANNELS, MARKER, count_once
-from boretrace.operators.skew import oversized_groups, window_columns
+from boretrace.functions.readings import CELLS, CHANNELS, CONTACT_N, MARKER, count_once
+from boretrace.operators.skew import exact_quantiles, oversized_groups, salt_of, window_columns
+from boretrace.plans.series import force_spikes, stuck_thermocouples
 from boretrace.sources.run_files import (
-    BINARY_FILES,
     ENCODING,
     FIRST_LINE,
     HEADERS,
     LAYOUTS,
-    file_lines,
     file_statuses,
     latest_revisions,
     load_uploads,
     parse_lines,
+    read_files,
     run_file_name,
     safe_name,
     split_lines,
     write_run_files,
 )
 from boretrace.sources.schemas import RUN_FILES, RUN_SAMPLES, RUNS
-from boretrace.sources.storage import ensure_checkpoint_dir, file_type, new_shared_folder, qualify
+from boretrace.sources.storage import (
+    ensure_checkpoint_dir,
+    file_type,
+    make_folder,
+    new_shared_folder,
+)
+from boretrace.sources.tables import shelf_of, upsert
 
 REQUIRED_COLUMNS = {
     "compare_force": ("t_s", "force_n", "marker"),
@@ -38,6 +44,8 @@ REQUIRED_COLUMNS = {
     "regulation_diagram": ("t_s", "force_n", "feed_mm_s", "temp1_c", "temp2_c", "marker"),
 }
 
+LOADED_RUNS = "run_id bigint, revision int, is_readable boolean, load int"
+
 # The loggers name a run's file after its start.
 _STAMP_IN_NAME = r"\Aoutput_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)([0-5]\d)"
 # After the first line: anything but line ends.
@@ -59,28 +67,38 @@ def ingest_run_files(
 
 
 def ingest(files: DataFrame, lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """Write the tables ``samples``, ``bad_lines`` and ``skipped_files``, and return the first.
+    """Merge into the tables ``samples``, ``bad_lines`` and ``skipped_files``; return the first.
 
-    A second load replaces the three tables, so it doubles nothing. Bad lines leave gaps in
-    ``row_no``. With ``strict``, a bad line or an unreadable ``.csv`` file is an error and no sample
-    is stored.
+    Each given file replaces what an earlier load stored for its ``run_id``, and other runs stay.
+    Bad lines leave gaps in ``row_no``. With ``strict``, a bad line or an unreadable ``.csv`` file
+    is an error and no sample is stored.
     """
+    ensure_checkpoint_dir(files.sparkSession)
+    if dict(files.dtypes)["run_id"] == "string":
+        # Runs that are named by their path share a shelf with the others of their folder.
+        shelf = shelf_of(F.xxhash64(F.regexp_replace("run_id", r"[^/]*\z", "")))
+    else:
+        shelf = shelf_of("run_id")
+    files = files.withColumn("shelf", shelf).checkpoint()
+    given = files.select("run_id", "shelf")
+
     bad_lines = lines.where(F.col("reason").isNotNull()).select(
-        "run_id", "row_no", "reason", "cell_no", "line"
+        "run_id", "row_no", "reason", "cell_no", "line", shelf
     )
-    bad_lines.write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
+    upsert(bad_lines, given, f"{output_dir}/bad_lines", ["shelf"])
     skipped_files = files.where(F.col("layout").isNull()).select(
-        "run_id", "folder", "file_name", F.col("status").alias("reason")
+        "run_id", "folder", "file_name", F.col("status").alias("reason"), "shelf"
     )
-    skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files")
+    upsert(skipped_files, given, f"{output_dir}/skipped_files", ["shelf"])
 
     broken_files = skipped_files.where(F.col("reason") != "not_csv")
     if strict and not (bad_lines.isEmpty() and broken_files.isEmpty()):
         raise UnreadableInput(f"Unreadable input; see bad_lines and skipped_files in {output_dir}")
 
-    samples = lines.where(F.col("is_sample")).select("run_id", "row_no", "layout", *CELLS)
-    samples.write.mode("overwrite").parquet(f"{output_dir}/samples")
-    return files.sparkSession.read.schema(samples.schema).parquet(f"{output_dir}/samples")
+    samples = lines.where(F.col("is_sample")).select("run_id", "row_no", "layout", *CELLS, shelf)
+    upsert(samples, given, f"{output_dir}/samples", ["shelf"])
+    stored = files.sparkSession.read.schema(samples.schema).parquet(f"{output_dir}/samples")
+    return stored.drop("shelf")
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +208,8 @@ def upsert_run_archive(
     The archive starts as ``run_samples``, in ``archive/load=0``. Each merge adds its rows as a
     further load, and only then names its runs in the table ``loaded_runs``. A run consists of the
     rows of the last load that names it. So nothing stored is rewritten, a job that stops leaves no
-    run half replaced, and running it again finishes the work.
+    run half replaced, and running it again finishes the work. An upload that is no newer than
+    the last one seen for its run is not even parsed, so a repeated merge stores nothing.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_shared_folder(spark, "run-archive")
@@ -208,29 +227,39 @@ def upsert_run_archive(
             drop_repeats=True,
         )
         clean.write.mode("overwrite").parquet(f"{output_dir}/archive/load=0")
-        none_yet = samples.limit(0).select("run_id", F.lit(0).alias("load"))
+        none_yet = spark.createDataFrame([], LOADED_RUNS).limit(0)
         none_yet.write.mode("append").parquet(f"{output_dir}/loaded_runs")
     before = archived_samples(spark, output_dir)
     counts_before = before.groupBy("run_id").agg(F.count("*").alias("rows_before")).checkpoint()
-    last_load = spark.read.parquet(f"{output_dir}/loaded_runs").agg(F.max("load")).first()[0]
-    load = (last_load or 0) + 1
+    loaded_runs = spark.read.schema(LOADED_RUNS).parquet(f"{output_dir}/loaded_runs").checkpoint()
+    load = (loaded_runs.agg(F.max("load")).first()[0] or 0) + 1
 
-    csv_files = latest_revisions(uploads).where(F.col("file_name").endswith(".csv"))
-    lines_dir = new_shared_folder(spark, "lines")
-    parse_lines(split_lines(csv_files)).write.parquet(lines_dir)
-    lines = spark.read.parquet(lines_dir)
-    files = file_statuses(latest_revisions(uploads.drop("content")), lines).checkpoint()
-    skipped_files = files.where(F.col("layout").isNull()).select(
-        "run_id", "folder", "file_name", F.col("status").alias("reason")
+    seen = loaded_runs.groupBy("run_id").agg(F.max("revision").alias("seen"))
+    catalog = (
+        latest_revisions(uploads.drop("content"))
+        .join(seen, "run_id", "left")
+        .where(F.col("seen").isNull() | (F.col("revision") > F.col("seen")))
+        .checkpoint()
     )
-    skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files")
+    merged = loaded_runs.limit(0)
+    if not catalog.isEmpty():
+        news = uploads.join(catalog, ["run_id", "revision"], "left_semi")
+        csv_files = latest_revisions(news).where(F.col("file_name").endswith(".csv"))
+        lines_dir = new_shared_folder(spark, "lines")
+        parse_lines(split_lines(csv_files)).write.parquet(lines_dir)
+        lines = spark.read.parquet(lines_dir)
+        is_readable = F.col("layout").isNotNull().alias("is_readable")
+        files = file_statuses(catalog, lines).checkpoint()
+        skipped_files = files.where(~is_readable).select(
+            "run_id", "revision", "folder", "file_name", F.col("status").alias("reason")
+        )
+        skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files/load={load}")
 
-    readable = files.where(F.col("layout").isNotNull())
-    rows = lines.where(F.col("is_sample")).join(readable.select("run_id", "rig_id"), "run_id")
-    rows = rows.select(samples.columns)
-    rows.write.mode("overwrite").parquet(f"{output_dir}/archive/load={load}")
-    merged = readable.select("run_id", F.lit(load).alias("load"))
-    merged.write.mode("append").parquet(f"{output_dir}/loaded_runs")
+        rows = lines.where(F.col("is_sample")).join(files.select("run_id", "rig_id"), "run_id")
+        rows = rows.select(samples.columns)
+        rows.write.mode("overwrite").parquet(f"{output_dir}/archive/load={load}")
+        merged = files.select("run_id", "revision", is_readable, F.lit(load).alias("load"))
+        merged.write.mode("append").parquet(f"{output_dir}/loaded_runs")
 
     after = archived_samples(spark, output_dir)
     counts_after = after.groupBy("run_id").agg(
@@ -244,8 +273,10 @@ def upsert_run_archive(
         .when(F.col("rows_before").isNull(), "inserted")
         .otherwise("replaced")
     )
+    earlier_runs = loaded_runs.where(F.col("is_readable")).select("run_id").distinct()
     return (
-        counts_before.join(merged, "run_id", "full")
+        counts_before.join(earlier_runs, "run_id", "full")
+        .join(merged.where(F.col("is_readable")), "run_id", "full")
         .select("run_id", action.alias("action"), "rows_before")
         .join(counts_after, "run_id", "left")
         .fillna(0, ["rows_before", "row_count", "marker_count"])
@@ -256,8 +287,9 @@ def archived_samples(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current samples in the output of ``upsert_run_archive``: each run's last load."""
     stored = spark.read.schema(f"{RUN_SAMPLES}, load int").parquet(f"{output_dir}/archive")
     last_loads = (
-        spark.read.schema("run_id bigint, load int")
+        spark.read.schema(LOADED_RUNS)
         .parquet(f"{output_dir}/loaded_runs")
+        .where(F.col("is_readable"))
         .groupBy("run_id")
         .agg(F.max("load").alias("last_load"))
     )
@@ -273,8 +305,10 @@ def compact_run_archive(
 ) -> DataFrame:
     """Rewrite the samples as a clean table split by start date, and count what each date holds.
 
-    Running it again replaces the dates that the input has and leaves the others.
+    Running it again replaces the dates that the input has and leaves the others, except that a run
+    whose date has changed leaves its old one.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_shared_folder(spark, "dated-archive")
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
@@ -289,16 +323,21 @@ def compact_run_archive(
     )
     start_date = F.col("started_at").cast("date").alias("start_date")
     dated = clean.join(runs.select("run_id", "layout", "specimen", start_date), "run_id", "left")
-    (
-        # One file for a quiet day, many tasks for a busy one.
-        dated.hint("rebalance", "start_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_date")
-        .parquet(f"{output_dir}/dated_samples")
+
+    table_dir = make_folder(spark, f"{output_dir}/dated_samples")
+    given_runs = samples.select("run_id").distinct().join(runs, "run_id", "left")
+    given_dates = given_runs.select(start_date.alias("given_date")).distinct()
+    stored = spark.read.schema(dated.schema).parquet(table_dir)
+    stored_runs = stored.select("run_id", "start_date").distinct()
+    is_given_date = F.col("start_date").eqNullSafe(F.col("given_date"))
+    replaced = (
+        stored_runs.join(given_runs, "run_id", "left_semi")
+        .union(stored_runs.join(given_dates, is_given_date, "left_semi"))
+        .checkpoint()
     )
+    upsert(dated, replaced, table_dir, ["start_date"])
 
-    stored = spark.read.schema(dated.schema).parquet(f"{output_dir}/dated_samples")
+    stored = spark.read.schema(dated.schema).parquet(table_dir)
     return stored.groupBy("start_date").agg(
         F.count_distinct("run_id").alias("run_count"),
         F.count("*").alias("row_count"),
@@ -314,7 +353,7 @@ def export_run_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     A run becomes ``<rig_id>/<run_id>/output_<start>.csv``, so runs that started in the same
     second never share a file.
     """
-    output_dir = qualify(spark, output_dir or new_shared_folder(spark, "csv-export"))
+    output_dir = output_dir or new_shared_folder(spark, "csv-export")
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
 
@@ -327,17 +366,12 @@ def export_run_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
         split=oversized_groups(samples, ["run_id"]),
         drop_repeats=True,
     )
-    write_run_files(files, rows, ["run_id"], output_dir)
-
-    exported = files.select(F.concat_ws("/", F.lit(output_dir), "path").alias("path"))
-    on_disk = (
-        spark.read.format("binaryFile")
-        .schema(BINARY_FILES)
-        .load(output_dir, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .join(exported, "path", "left_semi")
-    )
+    from_scratch = files.withColumn("kept_bytes", F.lit(None).cast("long"))
+    exported = write_run_files(from_scratch, rows, ["run_id"], output_dir)
+
+    on_disk = read_files(exported.withColumn("run_id", F.substring_index("path", "/", -2)))
     # Only empty cells are missing here, so a marker such as "NA" comes back as it was written.
-    lines = parse_lines(file_lines(on_disk, F.substring_index("path", "/", -2)), missing_words=())
+    lines = parse_lines(split_lines(on_disk), missing_words=())
     return lines.where(F.col("is_sample")).select(
         F.substring_index("run_id", "/", 1).cast("long").alias("run_id"),
         F.col("row_no").alias("line_no"),
@@ -346,6 +380,87 @@ def export_run_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def repair_run_signals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a copy of the samples without force glitches, bad tares and frozen probe readings.
+
+    Each spike takes the median of its neighbours. Then the median force before contact is taken off
+    all forces of its run. A probe that repeats one value keeps only the first of those readings.
+    The copy is ``run_samples.parquet``, so the reports can read it, and ``repairs`` lists every
+    value that was replaced or removed. Running it again replaces the given runs and keeps others.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_shared_folder(spark, "repaired-archive")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+    long_runs = oversized_groups(samples, ["run_id"])
+
+    row, probes = ["run_id", "row_no"], ["temp1_c", "temp2_c"]
+    spikes = force_spikes(spark, data_dir).select(*row, "median_n")
+    freezes = (
+        stuck_thermocouples(spark, data_dir)
+        .groupBy("run_id", F.col("first_row").alias("row_no"))
+        .pivot("channel", probes)
+        .agg(F.max("last_row"))
+        .withColumnsRenamed({probe: f"{probe}_frozen_until" for probe in probes})
+    )
+    row_no, force = F.col("row_no"), F.coalesce("median_n", "force_n")
+    marked = window_columns(
+        samples.replace(math.nan, None, CHANNELS)
+        .dropDuplicates(row)
+        .join(spikes, row, "left")
+        .join(freezes, row, "left"),
+        partition_by=["run_id"],
+        order_by=["row_no"],
+        split=long_runs,
+        overall={"contact_row": F.min(F.when(force > CONTACT_N, row_no))},
+        lag={f"{probe}_frozen_until": F.col(f"{probe}_frozen_until") for probe in probes},
+    )
+    marked = marked.withColumns({"salt": salt_of("row_no"), "shelf": shelf_of("run_id")})
+    marked = marked.checkpoint()
+
+    offsets = exact_quantiles(
+        marked.withColumn("unloaded_n", F.when(row_no < F.col("contact_row"), force)),
+        group_by=["run_id"],
+        split=long_runs,
+        value="unloaded_n",
+        shares={"offset_n": 0.5},
+        also=[F.sequence(F.lit(0), F.max("salt")).alias("salts")],
+    ).select("run_id", F.explode("salts").alias("salt"), "offset_n")
+    frozen = {
+        probe: F.when(row_no <= F.col(f"{probe}_frozen_until"), F.col(probe)) for probe in probes
+    }
+    repaired = marked.join(offsets.fillna(0.0, ["offset_n"]), ["run_id", "salt"]).select(
+        *row,
+        "rig_id",
+        "t_s",
+        (force - F.col("offset_n")).alias("force_n"),
+        "feed_mm_s",
+        *[F.when(frozen[probe].isNull(), F.col(probe)).alias(probe) for probe in probes],
+        "marker",
+        "offset_n",
+        F.col("median_n").isNotNull().alias("spike_replaced"),
+        F.coalesce(*frozen.values()).isNotNull().alias("temp_removed"),
+        "shelf",
+    )
+
+    spike = F.when(F.col("median_n").isNotNull(), F.col("force_n"))
+    is_spike = F.col("channel") == "force_n"
+    repairs = (
+        marked.withColumns({"force_n": spike, **frozen})
+        .unpivot([*row, "median_n", "shelf"], ["force_n", *probes], "channel", "old_value")
+        .where(F.col("old_value").isNotNull())
+        .withColumn("new_value", F.when(is_spike, F.col("median_n")))
+        .withColumn("reason", F.when(is_spike, "spike").otherwise("frozen_probe"))
+        .drop("median_n")
+    )
+    given = marked.select("run_id", "shelf").distinct()
+    upsert(repairs, given, f"{output_dir}/repairs", ["shelf"])
+    upsert(repaired, given, f"{output_dir}/run_samples.parquet", ["shelf"])
+    stored = spark.read.schema(repaired.schema).parquet(f"{output_dir}/run_samples.parquet")
+    return stored.drop("shelf")
+
+
 def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the run list with the samples: unlisted and empty runs, repeats and lost rows.
 

@@ -40,13 +40,28 @@ FORCE_TICK_N = 10
 TEMP_TICK_C = 5
 LOWEST_TEMP_C = 20
 
+# The axis titles, and the legend in its order: series, colour, line style, panel and axis side.
+TIME_TITLE = "Vrijeme, s"
+Y_TITLES = {
+    (1, "left"): "Aksijalna sila, N",
+    (1, "right"): "Temperatura, °C",
+    (2, "left"): "Posmična brzina, mm/s",
+}
+LEGEND = [
+    (CHANNEL_SERIES["force_n"], "black", "solid", 1, "left"),
+    (SETPOINT_SERIES, "black", "dashed", 1, "left"),
+    (CHANNEL_SERIES["temp1_c"], "red", "solid", 1, "right"),
+    (CHANNEL_SERIES["temp2_c"], "green", "dashed", 1, "right"),
+    (CHANNEL_SERIES["feed_mm_s"], "blue", "solid", 2, "left"),
+    (BREAKTHROUGH_SERIES, "gray", "dashed", 1, "left"),
+]
+REGULATION_ONLY = (SETPOINT_SERIES, CHANNEL_SERIES["feed_mm_s"])
+DIAGRAM_NAMES = {"regulation": "regulation_diagram", "constant": "constant_feed_diagram"}
+
 # Legend entry and line colour of the first, second and third file of a comparison.
 SLOT_LABELS = ["Teleća lopatična kost", "PETG materijal", "Sawbones sintetska kost"]
 SLOT_COLOURS = ["red", "black", "green"]
 
-# A garbled cell can read as any number. An axis beyond this keeps its bounds but has null ticks.
-WIDEST_AXIS = 1_000_000
-
 # A file that more comparisons pick than this is drawn by several tasks.
 PICKS_PER_TASK = 64
 
@@ -57,7 +72,7 @@ def regulation_diagram(
     """The table behind each regulated run's force, temperature and feed chart."""
     output_dir = output_dir or new_shared_folder(spark, "regulation-diagram")
     uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
-    files, lines = load_uploads(uploads)
+    files, lines = load_uploads(uploads, KIND_LAYOUTS["regulation"])
     return draw_diagrams(files, lines, "regulation", output_dir)
 
 
@@ -71,11 +86,22 @@ def constant_feed_diagram(
     return draw_diagrams(files, lines, "constant", output_dir)
 
 
+def diagram_legends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give both diagrams of every run file their legend, colours, line styles and axis titles."""
+    output_dir = output_dir or new_shared_folder(spark, "diagrams")
+    uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
+    files, lines = load_uploads(uploads)
+    for kind, name in DIAGRAM_NAMES.items():
+        draw_diagrams(files, lines, kind, f"{output_dir}/{name}")
+    return spark.read.parquet(*[f"{output_dir}/{name}/legend" for name in DIAGRAM_NAMES.values()])
+
+
 def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str) -> DataFrame:
-    """Write the tables ``series``, ``axes`` and ``skipped_files``, and return the first.
+    """Write the tables ``series``, ``axes``, ``legend`` and ``skipped_files``; return the first.
 
     ``series`` has one row per point or line, with the bounds of the axis that it is on. Points end
-    at the horizon, but the breakthrough line stands at the first marker even past it.
+    at the horizon, but the breakthrough line stands at the first marker even past it. A garbled
+    cell can make an axis of any width, so ``axes`` gives ticks by their first, last and step.
     """
     spark = files.sparkSession
     has_all_channels = F.col("layout").isin(KIND_LAYOUTS[kind])
@@ -88,8 +114,7 @@ def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str
         samples.groupBy("run_id")
         .agg(
             *[last_time.alias(name) for name, last_time in _last_probe_times().items()],
-            F.min(F.when(F.col("force_n").isNotNull(), t_s)).alias("force_from_t_s"),
-            F.min(F.when(F.col("temp1_c").isNotNull(), t_s)).alias("temp1_from_t_s"),
+            *[F.min(F.when(F.col(x).isNotNull(), t_s)).alias(f"{x}_from_t_s") for x in CHANNELS],
             F.min(marker_row).alias("breakthrough_row"),
             F.min_by("t_s", marker_row).alias("breakthrough_t_s"),
             F.sequence(F.lit(0), F.max("salt")).alias("salts"),
@@ -97,12 +122,12 @@ def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str
         .withColumn("horizon_t_s", _horizon())
     )
     reason = (
-        F.when(F.col("status") != "ok", F.col("status"))
-        .when(~has_all_channels, "no_feed_column")
+        F.when(~has_all_channels, "no_feed_column")
+        .when(F.col("status") != "ok", F.col("status"))
         .when(horizon.isNull(), "temperature_channel_empty")
-        .when(F.col("force_from_t_s").isNull(), "force_channel_empty")
-        .when(F.col("force_from_t_s") > horizon, "no_force_before_horizon")
-        .when(F.col("temp1_from_t_s") > horizon, "no_temperature_before_horizon")
+        .when(F.col("force_n_from_t_s").isNull(), "force_channel_empty")
+        .when(F.col("force_n_from_t_s") > horizon, "no_force_before_horizon")
+        .when(F.col("temp1_c_from_t_s") > horizon, "no_temperature_before_horizon")
     )
     # Unlike a checkpoint, a written table tells Spark how small it is when it plans the joins.
     judged_dir = new_shared_folder(spark, "judged-files")
@@ -126,6 +151,27 @@ def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str
     axes.write.parquet(f"{output_dir}/axes")
     axes = spark.read.schema(axes.schema).parquet(f"{output_dir}/axes")
 
+    has_rows = {CHANNEL_SERIES[x]: F.col(f"{x}_from_t_s") <= horizon for x in CHANNELS}
+    has_rows |= {SETPOINT_SERIES: F.lit(True), BREAKTHROUGH_SERIES: F.col("breakthrough_row") > 0}
+    shown = [entry for entry in LEGEND if kind == "regulation" or entry[0] not in REGULATION_ONLY]
+    entries = [
+        F.struct(
+            F.lit(name).alias("series"),
+            F.lit(number).alias("legend_no"),
+            F.lit(colour).alias("colour"),
+            F.lit(line_style).alias("line_style"),
+            F.coalesce(has_rows[name], F.lit(False)).alias("drawn"),
+            F.lit(panel).alias("panel"),
+            F.lit(side).alias("y_side"),
+            F.lit(Y_TITLES[panel, side]).alias("y_title"),
+            F.lit(TIME_TITLE).alias("x_title"),
+        )
+        for number, (name, colour, line_style, panel, side) in enumerate(shown, 1)
+    ]
+    diagram = F.lit(DIAGRAM_NAMES[kind]).alias("diagram")
+    legend = drawn.select(diagram, "run_id", F.inline(F.array(*entries)))
+    legend.write.parquet(f"{output_dir}/legend")
+
     def point(channel: str, axis: str | None) -> Column:
         return F.struct(
             F.lit(CHANNEL_SERIES[channel]).alias("series"),
@@ -137,8 +183,9 @@ def draw_diagrams(files: DataFrame, lines: DataFrame, kind: str, output_dir: str
     cells = [point("force_n", "force"), point("temp1_c", "temp"), point("temp2_c", "temp")]
     if kind == "regulation":
         cells.append(point("feed_mm_s", None))
+    salted_axes = axes.join(drawn.select("run_id", F.explode("salts").alias("salt")), "run_id")
     points = (
-        samples.join(axes, "run_id")
+        samples.join(salted_axes, ["run_id", "salt"])
         .where(t_s <= horizon)
         .select("run_id", "row_no", "t_s", F.inline(F.array(*cells)))
         .where(F.col("value").isNotNull())
@@ -228,6 +275,8 @@ def axis_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
         chart_axes(spark, data_dir)
         .withColumns(_axis_ticks())
         .unpivot(["run_id", "kind"], ["force", "temperature"], "axis", "ticks")
+        .where(F.col("ticks.first") <= F.col("ticks.last"))
+        .withColumn("ticks", F.sequence("ticks.first", "ticks.last", "ticks.step"))
         .select("run_id", "kind", "axis", F.posexplode("ticks").alias("index", "tick"))
         .select("run_id", "kind", "axis", (F.col("index") + 1).alias("tick_no"), "tick")
     )
@@ -282,14 +331,10 @@ def _axis_bounds(kind: str) -> dict[str, Column]:
 
 
 def _axis_ticks() -> dict[str, Column]:
-    """The ticks between the ``_axis_bounds``. An inverted axis, as in a cold room, has none."""
+    """The ticks between the ``_axis_bounds``. If ``first`` exceeds ``last``, there are none."""
 
     def ticks(low: Column, high: Column, step: int) -> Column:
-        return (
-            F.when(F.greatest(F.abs(low), F.abs(high)) > WIDEST_AXIS, None)
-            .when(low > high, F.array())
-            .otherwise(F.sequence(low.try_cast("long"), high.try_cast("long"), F.lit(step)))
-        )
+        return F.struct(low.alias("first"), high.alias("last"), F.lit(step).alias("step"))
 
     return {
         "force": ticks(F.col("force_low"), F.col("force_high"), FORCE_TICK_N),

@@ -6,7 +6,7 @@ threshold. Its *end* is the first breakthrough marker from there on.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,20 +73,28 @@ def measure_runs(
     return landmarks.withColumns({"drill_time_s": drill_time, "temp_rise_c": temp_rise})
 
 
-def lab_averages(counted: Column) -> list[Column]:
-    """Aggregates over one row per run: the lab's average of each measure, to two decimals.
+def lab_sums(counted: Column | bool = True) -> dict[str, Column]:
+    """Aggregates over one row per run: how many ``runs`` are ``counted``, and their measures' sums.
 
-    Every sum is divided by the number of all ``counted`` runs. A missing time or temperature adds
-    0, while a run without force makes the force average NaN. Without runs all averages are 0.
+    A missing time or temperature adds 0, while a run without force makes the force sum NaN.
     """
-    averages = []
+    counted = F.lit(counted)
+    sums = {"runs": F.count_if(counted)}
     for measure in MEASURES:
         if_missing = math.nan if measure == "max_force_n" else 0.0
         value = F.when(counted, F.coalesce(measure, F.lit(if_missing)))
         # The last digit of a sum decides how a mean at an exact half is rounded. Coarse and fine
         # parts each add up without error, so that digit does not depend on the order of the rows.
         fine = value % 2.0**-20
-        mean = F.try_divide(F.sum(value - fine) + F.sum(fine), F.count_if(counted))
+        sums |= {f"coarse_{measure}": F.sum(value - fine), f"fine_{measure}": F.sum(fine)}
+    return sums
+
+
+def lab_averages(sums: Mapping[str, Column]) -> list[Column]:
+    """The lab's average of each measure from its ``lab_sums``, to two decimals; 0 without runs."""
+    averages = []
+    for measure in MEASURES:
+        mean = F.try_divide(sums[f"coarse_{measure}"] + sums[f"fine_{measure}"], sums["runs"])
         # Scaling comes before rounding, so 2.675 gives 2.68 although the double lies just below.
         rounded = F.rint(mean * 100) / 100
         averages.append(F.coalesce(rounded, F.lit(0.0)).alias(f"avg_{measure}"))
@@ -135,7 +143,7 @@ def run_report(
     return (
         runs.join(measure_runs(samples), "run_id", "left")
         .groupBy(*by)
-        .agg(F.count("*").alias("run_count"), *lab_averages(counted=F.lit(True)))
+        .agg(F.count("*").alias("run_count"), *lab_averages(lab_sums()))
     )
 
 
@@ -148,13 +156,18 @@ def folder_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def report_on_folders(
-    files: DataFrame, lines: DataFrame, output_dir: str, by_position: bool = True
+    files: DataFrame,
+    lines: DataFrame,
+    output_dir: str,
+    by_position: bool = True,
+    folders: Sequence[str] = (),
 ) -> DataFrame:
     """Write the ``report``, also as ``report_text``, with ``bad_lines`` and ``skipped_files``.
 
     The lab's desktop report takes every file for a five-column one. In a six-column file it thus
     finds the feed where it expects the specimen temperature, and never a marker.
-    ``by_position=False`` takes the columns by their headers instead.
+    ``by_position=False`` takes the columns by their headers instead. The given ``folders`` are
+    reported even if they hold no file.
     """
     spark = files.sparkSession
     ensure_checkpoint_dir(spark)
@@ -170,8 +183,11 @@ def report_on_folders(
     measured = files.join(measure_runs(samples), "run_id", "left").checkpoint()
 
     is_readable = F.col("layout").isNotNull()
-    report = measured.groupBy("folder").agg(
-        F.count_if(is_readable).alias("file_count"), *lab_averages(counted=is_readable)
+    asked_for = spark.range(1).select(F.explode(F.lit([*folders]).cast("array<string>")))
+    report = (
+        measured.unionByName(asked_for.toDF("folder"), allowMissingColumns=True)
+        .groupBy("folder")
+        .agg(F.count_if(is_readable).alias("file_count"), *lab_averages(lab_sums(is_readable)))
     )
     report.write.parquet(f"{output_dir}/report")
     report = spark.read.schema(report.schema).parquet(f"{output_dir}/report")

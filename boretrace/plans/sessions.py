@@ -5,14 +5,17 @@ heat peak, and handles no further signal until the tail is over. Repeated messag
 """
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boretrace.functions.readings import (
     CELLS,
+    CHANNELS,
     COUNTS_PER_NEWTON,
     MARKER,
     OFF_CODE,
@@ -23,18 +26,30 @@ from boretrace.functions.readings import (
 )
 from boretrace.operators.skew import oversized_groups, window_columns
 from boretrace.plans.feeds import with_zeros
+from boretrace.plans.reports import measure_runs
 from boretrace.sources.schemas import (
     CONTROL_SIGNALS,
     FEED_PACKETS,
     FORCE_READINGS,
     LOGGER_LAUNCHES,
+    RUN_FILES,
+    RUN_SAMPLES,
+    RUNS,
     SCHEMAS,
     TEMP_READINGS,
 )
-from boretrace.sources.storage import ensure_checkpoint_dir, new_shared_folder
+from boretrace.sources.storage import (
+    ensure_checkpoint_dir,
+    file_type,
+    make_folder,
+    new_shared_folder,
+)
+from boretrace.sources.tables import shelf_of, upsert
 
 TAIL = timedelta(seconds=11)
 
+RUN_IDS = "launch_id bigint, start_at timestamp_ntz, run_id bigint"
+
 # The kinds of event in a launch, in the order in which those of one instant take effect.
 _ON, _PACKET, _FORCE, _TEMPERATURE, _OFF = range(5)
 
@@ -88,16 +103,19 @@ def _signal_effects(signals: DataFrame, long_launches: Column | None) -> DataFra
     return paced.withColumns({"effect_at": F.col("unheld_at") + hold, "outcome": outcome})
 
 
-def session_signals(signals: DataFrame, long_launches: Column | None) -> DataFrame:
-    """The ONs and OFFs that make up sessions, which is all but the OFFs that came while idle.
+def session_signals(
+    signals: DataFrame, long_launches: Column | None, keep_idle: bool = False
+) -> DataFrame:
+    """The ONs and OFFs that make up sessions, and with ``keep_idle`` also the OFFs between them.
 
     Each has ``seq``, ``is_on`` and ``effect_at``, and its session's number, start and end. The
     first signal of a session has the ``outcome`` "open".
     """
     opens = F.col("outcome") == "open"
     tail_end = F.when(F.col("outcome") == "stop", F.col("effect_at") + F.lit(TAIL))
+    is_wanted = (F.col("outcome") != "idle_stop") | keep_idle
     numbered = window_columns(
-        _signal_effects(signals, long_launches).where(F.col("outcome") != "idle_stop"),
+        _signal_effects(signals, long_launches).where(is_wanted),
         partition_by=["launch_id"],
         order_by=["seq"],
         split=long_launches,
@@ -184,8 +202,9 @@ def backfill_session_logs(
 ) -> DataFrame:
     """Rebuild the run logs of both loggers from the recorded feeds, as one table split by date.
 
-    Each run writes ``session_logs`` anew from all recordings, so it doubles nothing even if a late
-    signal has moved a session to another date. Launches without a zero go to ``refused_launches``.
+    The sessions of each listed launch that has force readings here replace those stored for it in
+    ``session_logs``, under whatever date. Other launches stay, and unchanged rows are not written
+    again. Launches without a zero go to ``refused_launches``.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_shared_folder(spark, "backfill")
@@ -196,48 +215,179 @@ def backfill_session_logs(
     packets = spark.read.schema(FEED_PACKETS).parquet(f"{data_dir}/feed_packets.parquet")
 
     forces = forces.withColumn("counts", F.get("axes", Z_AXIS))
-    zeroed = with_zeros(launches, forces).checkpoint()
+    zeroed = with_zeros(launches, forces).withColumn("shelf", shelf_of("launch_id")).checkpoint()
     refused = zeroed.where(F.col("status") != "ok").select(
-        "launch_id", "rig_id", "status", "zero_counts", "read_at"
+        "launch_id", "rig_id", "status", "zero_counts", "read_at", "shelf"
     )
-    refused.write.mode("overwrite").parquet(f"{output_dir}/refused_launches")
+    upsert(refused, zeroed["launch_id", "shelf"], f"{output_dir}/refused_launches", ["shelf"])
 
     logged_signals = (
         session_signals(signals, oversized_groups(signals, ["launch_id"]))
         .join(zeroed.where(F.col("status") == "ok"), "launch_id")
         .checkpoint()
     )
-    launch_ids = [feed.select("launch_id") for feed in (signals, forces, temps, packets)]
-    long_launches = oversized_groups(reduce(DataFrame.union, launch_ids), ["launch_id"])
     logs = (
-        session_logs(logged_signals, forces, temps, packets, long_launches=long_launches)
-        .join(launches.select("launch_id", "rig_id"), "launch_id")
+        _session_logs(logged_signals, forces, temps, packets, carry=["rig_id"])
         .withColumn("start_date", F.col("start_at").cast("date"))
         .select("launch_id", "session_no", "row_no", "rig_id", "start_date", "layout", *CELLS)
     )
-    (
-        # One file for a quiet day, many tasks for a busy one.
-        logs.hint("rebalance", "start_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("start_date")
-        .parquet(f"{output_dir}/session_logs")
+    logs_dir = make_folder(spark, f"{output_dir}/session_logs")
+    stored_dates = (
+        spark.read.schema(logs.schema)
+        .parquet(logs_dir)
+        .select("launch_id", "start_date")
+        .distinct()
+        .join(zeroed.where(F.col("status") != "no_reading"), "launch_id", "left_semi")
+        .checkpoint()
+    )
+    upsert(logs, stored_dates, logs_dir, ["start_date"])
+    return spark.read.schema(logs.schema).parquet(logs_dir).select(logs.columns)
+
+
+def archive_logged_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give finished live sessions run ids, and merge them into the run list and the samples.
+
+    The output folder holds ``runs.parquet`` and ``run_samples.parquet``, so any report can take it
+    as its input. ``session_runs`` says which session has which run, and ``left_out_sessions`` lists
+    the others with the reason. Ids count down from below all ids in use, where later uploads do not
+    reach. They are recorded first, in ``run_ids``, so a session keeps its id for as long as it
+    keeps its launch and start. A run is listed only while all of its samples are stored.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_shared_folder(spark, "live-archive")
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+    uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
+    launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
+    signals = spark.read.schema(CONTROL_SIGNALS).parquet(f"{data_dir}/control_signals.parquet")
+    forces = spark.read.schema(FORCE_READINGS).parquet(f"{data_dir}/force_readings.parquet")
+    temps = spark.read.schema(TEMP_READINGS).parquet(f"{data_dir}/temp_readings.parquet")
+    packets = spark.read.schema(FEED_PACKETS).parquet(f"{data_dir}/feed_packets.parquet")
+    runs_dir, samples_dir = f"{output_dir}/runs.parquet", f"{output_dir}/run_samples.parquet"
+    runs, samples = (table.withColumn("shelf", shelf_of("run_id")) for table in (runs, samples))
+
+    if file_type(spark, f"{runs_dir}/_SUCCESS") == FileType.NotFound:
+        clean = samples.replace(math.nan, None, CHANNELS).dropDuplicates(["run_id", "row_no"])
+        upsert(clean, samples["run_id", "shelf"].distinct(), samples_dir, ["shelf"])
+        upsert(runs, runs["run_id", "shelf"], runs_dir, ["shelf"])
+
+    forces = forces.withColumn("counts", F.get("axes", Z_AXIS))
+    reason = (
+        F.when(F.col("status").isNull(), "launch_unlisted")
+        .when(F.col("status") != "ok", "no_zero")
+        .when(F.col("end_at").isNull(), "still_open")
+    )
+    judged = (
+        session_signals(signals, oversized_groups(signals, ["launch_id"]))
+        .join(with_zeros(launches, forces), "launch_id", "left")
+        .withColumns({"reason": reason, "shelf": shelf_of("launch_id")})
+        .checkpoint()
+    )
+    sessions, identity = judged.where(F.col("outcome") == "open"), ["launch_id", "start_at"]
+    finished = sessions.where(F.col("reason").isNull())
+
+    ids_dir = make_folder(spark, f"{output_dir}/run_ids")
+    run_ids = spark.read.schema(RUN_IDS).parquet(ids_dir)
+    in_use = [table.select("run_id") for table in (runs, samples, uploads, run_ids)]
+    (lowest,) = reduce(DataFrame.union, in_use).agg(F.least(F.min("run_id"), F.lit(0))).first()
+    unnamed = finished.join(run_ids, identity, "left_anti").withColumn("everyone", F.lit(True))
+    named = window_columns(
+        unnamed,
+        partition_by=["everyone"],
+        order_by=identity,
+        split=oversized_groups(unnamed, ["everyone"]),
+        running_sum={"place": F.lit(1)},
+    ).select(*identity, (lowest - F.col("place")).alias("run_id"))
+    named.checkpoint().write.mode("append").parquet(ids_dir)
+    run_ids = spark.read.schema(RUN_IDS).parquet(ids_dir)
+
+    # A late message can move a session's start, or take its launch's zero away.
+    given_launches = sessions.select("launch_id", "shelf").distinct()
+    known = run_ids.join(given_launches, "launch_id", "left_semi").select("*", shelf_of("run_id"))
+    outdated = known.join(finished, identity, "left_anti")
+    upsert(runs.limit(0), outdated["run_id", "shelf"], runs_dir, ["shelf"])
+
+    logged_signals = judged.where(F.col("reason").isNull()).join(run_ids, identity)
+    logs = _session_logs(logged_signals, forces, temps, packets, carry=["rig_id", "run_id"])
+    new_samples = logs.withColumn("shelf", shelf_of("run_id")).select(samples.columns)
+    upsert(new_samples, known["run_id", "shelf"], samples_dir, ["shelf"])
+
+    archived = finished.join(run_ids, identity)
+    session_runs = archived.select("launch_id", "session_no", "start_at", "run_id", "shelf")
+    upsert(session_runs, given_launches, f"{output_dir}/session_runs", ["shelf"])
+    new_runs = archived.select(
+        "run_id",
+        "rig_id",
+        F.col("start_at").alias("started_at"),
+        F.when(F.col("logger") == "constant", "L5").otherwise("L6").alias("layout"),
+        shelf_of("run_id"),
+    )
+    unlabelled = runs.limit(0).unionByName(new_runs, allowMissingColumns=True)
+    upsert(unlabelled, new_runs["run_id", "shelf"], runs_dir, ["shelf"])
+    left_out = sessions.where(F.col("reason").isNotNull()).select(
+        "launch_id", "session_no", "start_at", "reason", "shelf"
+    )
+    upsert(left_out, given_launches, f"{output_dir}/left_out_sessions", ["shelf"])
+
+    merged_runs = spark.read.schema(RUNS).parquet(runs_dir)
+    merged_samples = spark.read.schema(RUN_SAMPLES).parquet(samples_dir)
+    sources = spark.read.schema(session_runs.schema).parquet(f"{output_dir}/session_runs")
+    return (
+        merged_runs.join(sources, "run_id", "left")
+        .join(merged_samples.groupBy("run_id").count(), "run_id", "left")
+        .join(measure_runs(merged_samples), "run_id", "left")
+        .select(
+            F.when(F.col("launch_id").isNull(), "archive").otherwise("live").alias("origin"),
+            F.coalesce("launch_id", "run_id").alias("source_id"),
+            F.coalesce("session_no", F.lit(0)).alias("session_no"),
+            "run_id",
+            "rig_id",
+            "started_at",
+            "layout",
+            F.coalesce("count", F.lit(0)).alias("row_count"),
+            "max_force_n",
+            "drill_time_s",
+            "max_temp_c",
+            "temp_rise_c",
+        )
+    )
+
+
+def _session_logs(
+    signals: DataFrame,
+    forces: DataFrame,
+    temps: DataFrame,
+    packets: DataFrame,
+    carry: Sequence[str],
+) -> DataFrame:
+    """All ``logged_rows`` of recorded feeds, numbered within their session by ``row_no``."""
+    launch_ids = [feed.select("launch_id") for feed in (signals, forces, temps, packets)]
+    long_launches = oversized_groups(reduce(DataFrame.union, launch_ids), ["launch_id"])
+    return window_columns(
+        logged_rows(signals, forces, temps, packets, long_launches=long_launches, carry=carry),
+        partition_by=["launch_id", "session_no"],
+        order_by=["arrived_at", "kind", "seq"],
+        split=long_launches,
+        running_sum={"row_no": F.lit(1)},
     )
-    return spark.read.schema(logs.schema).parquet(f"{output_dir}/session_logs").select(logs.columns)
 
 
-def session_logs(
+def logged_rows(
     signals: DataFrame,
     force_readings: DataFrame,
     temp_readings: DataFrame | None = None,
     feed_packets: DataFrame | None = None,
     *,
     long_launches: Column | None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that the loggers write, each with its message's ``seq`` and session's ``start_at``.
+    """The rows that the loggers write. Their order is that of ``arrived_at``, ``kind`` and ``seq``.
 
-    ``signals`` are ``session_signals`` with their launch's ``logger`` and ``zero_counts``, and
-    ``force_readings`` have their Z value in ``counts``.
+    ``signals`` are ``session_signals`` with their launch's ``logger`` and ``zero_counts``; the
+    columns named in ``carry`` are passed on to their session's rows. ``force_readings`` have their
+    Z value in ``counts``.
 
     A session logs each force that arrives in it, each temperature read that lies within it, and a
     marker at its OFF. Rows are numbered by arrival, but a temperature is timed from when it was
@@ -252,6 +402,7 @@ def session_logs(
         "start_at",
         "end_at",
         "zero_counts",
+        *carry,
         F.col("effect_at").alias("on_at"),
         (F.col("logger") == "regulation").alias("is_regulated"),
     )
@@ -315,11 +466,13 @@ def session_logs(
     is_fresh = force_before.isNull() | (packet_at > force_before)
     takes_feed = is_regulated & is_force & is_fresh & (packet_at >= F.col("session.start_at"))
     is_logged = is_force | (kind == _OFF) | ((kind == _TEMPERATURE) & origin.isNotNull())
-    rows = in_session.where(is_logged).select(
+    return in_session.where(is_logged).select(
         *message,
         "kind",
         "session.session_no",
         "session.start_at",
+        *[f"session.{name}" for name in carry],
+        origin.alias("origin_at"),
         F.when(is_regulated, "L6").otherwise("L5").alias("layout"),
         F.coalesce((clock - origin).cast("decimal(18,6)").cast("double"), F.lit(0.0)).alias("t_s"),
         ((F.col("session.zero_counts") - F.col("counts")) / COUNTS_PER_NEWTON).alias("force_n"),
@@ -328,11 +481,3 @@ def session_logs(
         "temp2_c",
         F.when(kind == _OFF, MARKER).alias("marker"),
     )
-    numbered = window_columns(
-        rows,
-        partition_by=["launch_id", "session_no"],
-        order_by=["arrived_at", "kind", "seq"],
-        split=long_launches,
-        running_sum={"row_no": F.lit(1)},
-    )
-    return numbered.select("launch_id", "session_no", "row_no", "seq", "start_at", "layout", *CELLS)

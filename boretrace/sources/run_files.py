@@ -3,17 +3,21 @@
 Run files have no quoting and may hold any byte. Their lines must keep their place in the file, and
 rejects must be reported by line and cell. Spark's CSV reader offers none of that, so lines and
 cells are cut with string functions, against the declared columns of each layout.
+
+Files are never listed in one place. The executors open them from a table of their paths.
 """
 
+import io
+import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boretrace.functions.readings import CELLS, CHANNELS
-from boretrace.operators.skew import window_columns
 from boretrace.sources import storage
 
 ENCODING = "ISO-8859-1"
@@ -65,13 +69,14 @@ MISSING_WORDS = (
 # Group 1 is a text's first non-empty line, without its line end.
 FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
 
-BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-WHOLE_FILE_BYTES = 16 * 2**20
+# A task reads this much of a file at a time.
+PART_BYTES = 8 * 2**20
 
 # A cast would also read "0x1p3", "1d" or "Infinity". Without those letters it reads only decimals.
 _FOREIGN_TO_DECIMALS = r"[^ 0-9eE.+-]"
 # The format has no quoting, so a marker cannot hold these.
 _UNWRITABLE = r'[,"\r\n]|[^\x00-\xFF]'
+_NON_EMPTY_LINE = re.compile(rb"(?m)^(?!\r?$)")
 _LINES_PER_PART = 8_192
 _LONGEST_NAME = 120
 
@@ -107,58 +112,86 @@ def latest_revisions(uploads: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, layouts: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
     """``run_id``, ``layout``, ``row_no`` and ``line`` for each non-empty line of each ``content``.
 
-    The header is row 0. A file with an unknown header gives only that row, without layout.
+    The header is row 0. A file that has none of the ``layouts`` gives only that row. Content that
+    is a later part of its file comes with the file's ``header`` and the number of ``lines_before``.
     """
+    if "header" not in files.columns:
+        files = files.withColumns({"header": F.lit(None), "lines_before": F.lit(0)})
     text = F.concat(F.decode("content", ENCODING), F.lit("\n"))
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    wanted = F.when(F.col("layout").isNotNull(), F.col("lines")).otherwise(F.slice("lines", 1, 1))
+    wanted = F.when(F.col("layout").isin(*layouts), F.col("lines")).when(
+        F.col("lines_before") == 0, F.slice("lines", 1, 1)
+    )
     return (
-        files.select("run_id", lines.alias("lines"))
-        .withColumn("layout", layout_of(F.get("lines", 0)))
-        .select("run_id", "layout", F.posexplode(wanted).alias("row_no", "line"))
+        files.select("run_id", "header", "lines_before", lines.alias("lines"))
+        .withColumn("layout", layout_of(F.coalesce("header", F.get("lines", 0))))
+        .select("run_id", "layout", "lines_before", F.posexplode(wanted).alias("index", "line"))
+        .withColumn("row_no", F.col("lines_before") + F.col("index"))
+        .select("run_id", "layout", "row_no", "line")
     )
 
 
-def file_lines(
-    files: DataFrame, run_id: Column, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """``split_lines`` for the rows of Spark's binary file source. ``run_id`` derives from ``path``.
+def read_files(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The content of each ``run_id``'s file at ``path``, of ``size`` bytes, for ``split_lines``.
 
-    A file of up to ``whole_file_bytes`` is read by one task, which numbers its lines without any
-    shuffle. A larger one is read in splits by many; only the names of those are collected.
+    Every file is read in parts of whole lines, and an ordinary run is one part. The lines of all
+    parts but a file's last are counted first, so that any task can number those of any part.
     """
-    is_small = F.col("length") <= whole_file_bytes
-    lines = split_lines(files.where(is_small).withColumn("run_id", run_id))
-    large = [storage.escape_glob(row.path) for row in files.where(~is_small)[["path"]].collect()]
-    if not large:
-        return lines
-
-    # A line's place in its file is given by its split's offset, then by the scan order.
-    text = F.decode(F.col("value").cast("binary"), ENCODING)
-    scanned = files.sparkSession.read.text(large, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("scan_order"),
-        F.regexp_replace(text, r"\r\z", "").alias("line"),
-    )
-    numbered = window_columns(
-        scanned.where(F.col("line") != ""),
-        partition_by=["path"],
-        order_by=["file_block_start", "scan_order"],
-        split=F.lit(True),
-        overall={"header": F.min_by("line", F.struct("file_block_start", "scan_order"))},
-        running_sum={"place": F.lit(1)},
+
+    def read_part(path: str, start: int) -> tuple[str | None, bytes]:
+        file_system, inner_path = storage.resolve(path)
+        header = None
+        with io.BufferedReader(file_system.open_input_file(inner_path)) as stream:
+            if start:
+                first_line = next(filter(_NON_EMPTY_LINE.match, stream), b"")
+                header = first_line.removesuffix(b"\n").removesuffix(b"\r").decode(ENCODING)
+                # A line belongs to the part in which it starts.
+                stream.seek(start - 1)
+                stream.readline()
+            left = min(start + part_bytes, stream.raw.size()) - stream.tell()
+            return header, stream.read(left - 1) + stream.readline() if left > 0 else b""
+
+    def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [
+                len(_NON_EMPTY_LINE.findall(read_part(part["path"], part["start"])[1]))
+                if part["start"] + part_bytes < part["size"]
+                else 0
+                for part in batch.to_pylist()
+            ]
+            yield batch.append_column("lines", pa.array(counts, pa.int64()))
+
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers, contents, held_bytes = [], [], 0
+            for end, part in enumerate(batch.to_pylist(), 1):
+                header, content = read_part(part["path"], part["start"])
+                headers.append(header)
+                contents.append(content)
+                held_bytes += len(content)
+                if held_bytes >= part_bytes or end == len(batch):
+                    yield (
+                        batch.select(["run_id", "lines_before"])[end - len(contents) : end]
+                        .append_column("header", pa.array(headers, pa.string()))
+                        .append_column("content", pa.array(contents, pa.binary()))
+                    )
+                    headers, contents, held_bytes = [], [], 0
+
+    run_id = files.select("run_id").schema.toDDL()
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(part_bytes))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
+    return (
+        files.select("run_id", "path", "size", F.explode(starts).alias("start"))
+        .repartition(tasks, "path", "start")
+        .mapInArrow(count_lines, f"{run_id}, path string, size long, start long, lines long")
+        .withColumn("lines_before", lines_so_far - F.col("lines"))
+        .repartition(tasks, "path", "start")
+        .mapInArrow(read_parts, f"{run_id}, lines_before long, header string, content binary")
     )
-    large_lines = numbered.select(
-        run_id.alias("run_id"),
-        layout_of(F.col("header")).alias("layout"),
-        (F.col("place") - 1).alias("row_no"),
-        "line",
-    ).where(F.col("layout").isNotNull() | (F.col("row_no") == 0))
-    return lines.unionByName(large_lines)
 
 
 def parse_lines(lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS) -> DataFrame:
@@ -243,11 +276,14 @@ def file_statuses(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def load_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_uploads(
+    uploads: DataFrame, layouts: Sequence[str] = tuple(LAYOUTS)
+) -> tuple[DataFrame, DataFrame]:
     """Put the latest ``.csv`` uploads into their folders, and load them from there.
 
-    Returns their ``file_statuses`` and their ``parse_lines``. The lines are parsed once, into the
-    shared folder, since the jobs that start from them have several outputs.
+    Returns their ``file_statuses`` and their ``parse_lines``; of a file with none of the
+    ``layouts`` only the header is read. The lines are parsed once, into the shared folder, since
+    the jobs that start from them have several outputs.
     """
     spark = uploads.sparkSession
     root = storage.new_shared_folder(spark, "uploads")
@@ -258,17 +294,12 @@ def load_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
         latest_revisions(uploads)
         .where(F.col("file_name").endswith(".csv"))
         .select(F.concat_ws("/", safe_name(F.col("folder")), name).alias("path"), "content")
-        .withColumn("is_last", F.lit(True))
+        .withColumns({"kept_bytes": F.lit(0), "is_last": F.lit(True)})
     )
-    storage.write_named_files(csv_files, f"{root}/folders")
+    landed = storage.write_named_files(csv_files, f"{root}/folders")
 
-    landed = (
-        spark.read.format("binaryFile")
-        .schema(BINARY_FILES)
-        .load(f"{root}/folders", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    )
     run_id = F.regexp_extract("path", r"/(-?\d+)_[^/]*\z", 1).cast("long")
-    parsed = parse_lines(file_lines(landed, run_id))
+    parsed = parse_lines(split_lines(read_files(landed.withColumn("run_id", run_id)), layouts))
     parsed.write.parquet(f"{root}/lines")
     lines = spark.read.schema(parsed.schema).parquet(f"{root}/lines")
 
@@ -277,34 +308,29 @@ def load_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_folders(
-    spark: SparkSession, locations: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    locations: Sequence[str],
+    part_bytes: int = PART_BYTES,
+    layouts: Sequence[str] = tuple(LAYOUTS),
 ) -> tuple[DataFrame, DataFrame]:
     """Like ``load_uploads``, for the given files and those directly inside the given folders.
 
-    A file's ``run_id`` is its qualified path. Spark's file sources pass over empty files and over
-    names that start with "." or "_". The executors therefore list the folders themselves, and
-    bring the content of such hidden files along.
+    A file's ``run_id`` is its qualified path. Each folder is listed by an executor.
     """
-    columns = ["pattern", "folder", "file_name", "content"]
-
-    def entries(location: str) -> Iterator[tuple]:
-        file_system, path = storage.resolve(location)
-        found = [file_system.get_file_info(path)]
-        folder, pattern = location.rpartition("/")[0], storage.escape_glob(location)
-        if found[0].type == fs.FileType.Directory:
-            found = file_system.get_file_info(fs.FileSelector(path))
-            folder, pattern = location, f"{pattern}/*.csv"
-        for entry in filter(lambda entry: entry.is_file, found):
-            name, content = entry.base_name, None
-            if name.startswith((".", "_")) and name.endswith(".csv"):
-                with file_system.open_input_stream(entry.path, compression=None) as stream:
-                    content = stream.read()
-            yield pattern, folder, name, content
-
-    def list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for location in batch["location"]:
-                yield pd.DataFrame(entries(location), columns=columns)
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in (name for batch in batches for name in batch["location"].to_pylist()):
+            file_system, path = storage.resolve(location)
+            found, folder = [file_system.get_file_info(path)], location.rpartition("/")[0]
+            if found[0].type == fs.FileType.Directory:
+                found, folder = file_system.get_file_info(fs.FileSelector(path)), location
+            entries = (
+                {"folder": folder, "file_name": entry.base_name, "size": entry.size}
+                for entry in found
+                if entry.is_file
+            )
+            while some := list(islice(entries, 10_000)):
+                yield pa.RecordBatch.from_pylist(some)
 
     given = {storage.qualify(spark, location) for location in locations}
     given_twice = {
@@ -315,60 +341,57 @@ def load_folders(
     lines_dir = storage.new_shared_folder(spark, "lines")
     listing = (
         spark.createDataFrame([(path,) for path in sorted(given - given_twice)], "location string")
-        .mapInPandas(list_files, "pattern string, folder string, file_name string, content binary")
+        .mapInArrow(list_files, "folder string, file_name string, size long")
         .withColumn("run_id", F.concat_ws("/", "folder", "file_name"))
         .checkpoint()
     )
-    is_hidden = F.col("content").isNotNull()
-    raw_lines = split_lines(listing.where(is_hidden))
-
-    # At most one pattern per location. A pattern also matches subfolders, which do not count.
-    visible = listing.where(F.col("file_name").endswith(".csv") & ~is_hidden)
-    if folders := dict(visible.select("pattern", "folder").distinct().collect()):
-        files = (
-            spark.read.format("binaryFile")
-            .schema(BINARY_FILES)
-            .load(list(folders))
-            .where(F.regexp_replace("path", r"/[^/]*\z", "").isin(*folders.values()))
-        )
-        raw_lines = raw_lines.unionByName(file_lines(files, F.col("path"), whole_file_bytes))
-
-    parsed = parse_lines(raw_lines)
+    csv_files = listing.where(F.col("file_name").endswith(".csv"))
+    parts = read_files(csv_files.withColumn("path", F.col("run_id")), part_bytes)
+    parsed = parse_lines(split_lines(parts, layouts))
     parsed.write.parquet(lines_dir)
     lines = spark.read.schema(parsed.schema).parquet(lines_dir)
     return file_statuses(listing.select("run_id", "folder", "file_name"), lines), lines
 
 
-def write_run_files(files: DataFrame, rows: DataFrame, key: list[str], root: str) -> None:
-    """Write one CSV file per row of ``files``: ``key``, ``layout`` and a ``path`` below ``root``.
-
-    ``rows`` are the files' distinct, NaN-free lines: ``key``, ``layout``, ``row_no`` and cells.
-    A file without rows gets its header only, and an existing file is replaced. Lines are formatted
-    and sorted in parts of bounded size; the task that owns a file only streams those out.
-    """
+def csv_line() -> Column:
+    """A row's NaN-free cells as a line of its ``layout``, without the line end."""
     cells = {name: F.col(name).cast("string") for name in CELLS}
     cells["marker"] = F.regexp_replace("marker", _UNWRITABLE, "?")
     l5_line, l6_line = (
         F.concat_ws(",", *[F.coalesce(cells[name], F.lit("")) for name in LAYOUTS[layout]])
         for layout in ("L5", "L6")
     )
-    has_feed = F.col("layout") == "L6"
+    return F.when(F.col("layout") == "L6", l6_line).otherwise(l5_line)
+
+
+def write_run_files(files: DataFrame, rows: DataFrame, key: list[str], root: str) -> DataFrame:
+    """Write one CSV file per row of ``files``, and return each one's ``path`` and ``size``.
+
+    ``files`` has the ``key``, ``layout``, a ``path`` below ``root`` and ``kept_bytes``. If that is
+    null, the file starts with its header and replaces any other; else the rows follow so many of
+    its bytes. ``rows`` are distinct lines: ``key``, ``layout``, ``row_no`` and cells. They are
+    formatted and sorted in parts of bounded size; the task that owns a file only streams those out.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     bodies = (
-        rows.withColumn("line", F.when(has_feed, l6_line).otherwise(l5_line))
+        rows.withColumn("line", csv_line())
         .groupBy(*key, F.floor(F.col("row_no") / _LINES_PER_PART).alias("part_no"))
         .agg(F.concat(F.array_join(in_order, LINE_END), F.lit(LINE_END)).alias("text"))
         .join(files.select(*key, "path"), key)
         .select("path", "part_no", "text")
     )
-    header = F.when(has_feed, HEADERS["L6"] + LINE_END).otherwise(HEADERS["L5"] + LINE_END)
-    headers = files.select("path", F.lit(-1).alias("part_no"), header.alias("text"))
-    ends = files.select("path", F.lit(None).alias("part_no"), F.lit("").alias("text"))
+    header = (
+        F.when(F.col("kept_bytes").isNotNull(), "")
+        .when(F.col("layout") == "L6", HEADERS["L6"] + LINE_END)
+        .otherwise(HEADERS["L5"] + LINE_END)
+    )
+    headers = files.select("path", F.lit(-1).alias("part_no"), header.alias("text"), "kept_bytes")
+    ends = files.select("path", F.lit("").alias("text"))
     parts = (
-        headers.unionByName(bodies)
-        .unionByName(ends)
+        headers.unionByName(bodies, allowMissingColumns=True)
+        .unionByName(ends, allowMissingColumns=True)
         .repartition("path")
         .sortWithinPartitions("path", F.asc_nulls_last("part_no"))
         .withColumns({"content": F.encode("text", ENCODING), "is_last": F.col("part_no").isNull()})
     )
-    storage.write_named_files(parts, root)
+    return storage.write_named_files(parts, root)

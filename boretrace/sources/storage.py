@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ARROW_SCHEMES = {"s3a": "s3"}
+_COPY_BYTES = 1 << 20
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -72,32 +73,64 @@ def file_type(spark: SparkSession, path: str) -> fs.FileType:
     return file_system.get_file_info(inner_path).type
 
 
-def write_named_files(parts: DataFrame, root: str) -> None:
-    """Write each ``content`` to its ``path`` below ``root``, from the executors.
+def make_folder(spark: SparkSession, path: str) -> str:
+    """The qualified form of ``path``, after creating that folder if it was missing.
+
+    With a declared schema, Spark reads an empty folder as a table without rows.
+    """
+    path = qualify(spark, path)
+    file_system, inner_path = resolve(path)
+    file_system.create_dir(inner_path)
+    return path
+
+
+def write_named_files(parts: DataFrame, root: str) -> DataFrame:
+    """Write each ``content`` to its ``path`` below ``root``. Returns each ``path`` and ``size``.
 
     Neighbouring rows with the same path are the parts of one file, and ``is_last`` marks the final
     one. Missing folders are made. A file is written under a hidden name and gets its own only
     after its last part, since to this function a dying task looks like the end of the input. So a
     file appears whole or not at all, and a task that is lost or run twice does no harm.
+
+    If a file's first part has ``kept_bytes``, the parts follow that many bytes of the existing
+    file. A mounted file system is then written in place, and any other gets a new copy.
     """
-    root = qualify(parts.sparkSession, root)
+    ensure_checkpoint_dir(parts.sparkSession)
+    root = make_folder(parts.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = resolve(root)
         rows = (row for batch in batches for row in zip(*batch.columns))
-        for path, file_parts in groupby(rows, key=itemgetter(0)):
-            target = f"{base}/{path.as_py()}"
-            folder = target.rpartition("/")[0]
-            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                for _, content, is_last in file_parts:
-                    stream.write(content.as_buffer())
-            if is_last.as_py():
-                file_system.move(draft, target)
-        yield from ()
-
-    file_system, base = resolve(root)
-    file_system.create_dir(base)
-    writing = parts.select("path", "content", "is_last").mapInArrow(write, "path string")
-    writing.write.format("noop").mode("append").save()
+        written = (
+            {"path": f"{root}/{path}", "size": _write_file(file_system, f"{base}/{path}", own)}
+            for path, own in groupby(rows, key=itemgetter(0))
+        )
+        while files := list(islice(written, 1024)):
+            yield pa.RecordBatch.from_pylist(files)
+
+    parts = parts.select("path", "kept_bytes", "content", "is_last")
+    return parts.mapInArrow(write, "path string, size long").checkpoint()
+
+
+def _write_file(file_system: fs.FileSystem, target: str, parts: Iterator[tuple]) -> int:
+    """Write the parts of one file of ``write_named_files``, and return its size."""
+    first = next(parts)
+    kept_bytes, folder = first[1].as_py() or 0, target.rpartition("/")[0]
+    in_place = kept_bytes and isinstance(file_system, fs.LocalFileSystem)
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    file_system.create_dir(folder)
+    with open(target, "r+b") if in_place else file_system.open_output_stream(draft) as stream:
+        if in_place:
+            stream.seek(kept_bytes)
+        elif kept_bytes:
+            with file_system.open_input_file(target) as existing:
+                for start in range(0, kept_bytes, _COPY_BYTES):
+                    stream.write(existing.read(min(_COPY_BYTES, kept_bytes - start)))
+        for _, _, content, is_last in chain([first], parts):
+            stream.write(content.as_buffer())
+        size = stream.tell()
+        if is_last.as_py() and in_place:
+            stream.truncate()
+    if is_last.as_py() and not in_place:
+        file_system.move(draft, target)
+    return size

@@ -1,37 +1,97 @@
-"""The two loggers as streams: live feeds in, run files and session tables out.
+"""The two loggers as streams: live feeds in; run files, a console and session tables out.
 
-What a session logs is decided by ``plans.sessions.session_logs``, which the batch backfill uses as
-well. Each micro-batch applies it to the sessions that the batch can have changed. A launch must be
-in ``logger_launches`` by the time its first messages land.
+What a session logs is decided by ``plans.sessions.logged_rows``, which the batch backfill uses as
+well. The list of launches is read as a stream too, so a launch may be listed after its messages.
+Each job keeps the table ``session_logs``. Its rows carry running values, such as their number and
+the origin of their clock, so a micro-batch goes on from the last stored row before its news instead
+of from the start of the session.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import timedelta
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from boretrace.functions.readings import PACKET_BYTES, Z_AXIS
-from boretrace.operators.skew import oversized_groups
-from boretrace.plans.feeds import with_zeros
-from boretrace.plans.reports import measure_runs
-from boretrace.plans.sessions import session_logs, session_signals
-from boretrace.sources.run_files import LAYOUTS, run_file_name, write_run_files
-from boretrace.sources.schemas import LOGGER_LAUNCHES, SCHEMAS
-from boretrace.sources.storage import ensure_checkpoint_dir, new_shared_folder, qualify, resolve
-from boretrace.streaming.journal import (
+from pyspark.sql.types import StructType
+
+from boretrace.functions.readings import CELLS, CONTACT_N, PACKET_BYTES, Z_AXIS
+from boretrace.operators.skew import oversized_groups, window_columns
+from boretrace.plans.sessions import logged_rows, session_signals
+from boretrace.sources.run_files import (
+    HEADERS,
+    LAYOUTS,
+    LINE_END,
+    csv_line,
+    run_file_name,
+    write_run_files,
+)
+from boretrace.sources.schemas import SCHEMAS
+from boretrace.sources.storage import file_type, make_folder, new_shared_folder, qualify, resolve
+from boretrace.sources.tables import read_partitions, replace_rows, shelf_of, upsert
+from boretrace.streaming.late_data import (
     AVAILABLE_NOW,
     FILE_SOURCE,
+    PARTITIONS,
+    PLACE_COLUMNS,
     Trigger,
-    append_to_journal,
-    current_rows,
-    read_journal,
+    read_since,
+    split_batch,
+    with_launch_states,
+    with_places,
 )
 
 SESSION = ["launch_id", "session_no"]
+SESSION_LOGS = (
+    "launch_id bigint, session_no bigint, row_no bigint, seq bigint, arrived_at timestamp_ntz,"
+    " start_at timestamp_ntz, origin_at timestamp_ntz, echo boolean, layout string, t_s double,"
+    " force_n double, feed_mm_s double, temp1_c double, temp2_c double, marker string"
+)
+CONSOLE_LINES = (
+    "launch_id bigint, kind string, item_no bigint, printed_at timestamp_ntz, line string"
+)
+SESSION_FEATURES = (
+    "launch_id bigint, session_no bigint, state string, start_at timestamp_ntz,"
+    " end_at timestamp_ntz, row_count bigint, max_force_n double, drill_time_s double,"
+    " max_temp_c double, temp_rise_c double"
+)
+
+# A batch goes on from a stored force row that lies at most this long before its news.
+LOOKBACK = timedelta(seconds=3)
 
-# The live line for a force reading, in the wording that the lab knows.
+# What the console prints, in the wording that the lab knows.
 ECHO_LINE = "Vrijeme: %s s, Aksijalna sila: %s N"
+OPENED_LINE = "Logging data to %s"
+FIXED_LINES = {
+    "refused": "Error: Unable to read initial Z-force",
+    "on": "PLC Start Logging Signal Received (True)",
+    "off": "PLC Stop Logging Signal Received (False)",
+    "closed": "Finalizing CSV logging...",
+    "bad_packet": "Error: Invalid hex data length.",
+}
+ORDER_WITHIN_AN_INSTANT = ["refused", "closed", "on", "opened", "bad_packet", "force", "off"]
+
+
+class _News(NamedTuple):
+    """What a micro-batch changes, for each launch from its ``news_at`` on."""
+
+    batch_id: int
+    messages: DataFrame
+    # The wanted launches that the batch touches, with their state.
+    launches: DataFrame
+    # Their ``since`` and ``last_at``, which bound the stored rows that are to be replaced.
+    spans: DataFrame
+    # Their ONs and OFFs, and their sessions that were not over, with the running values ``before``.
+    signals: DataFrame
+    sessions: DataFrame
+    # Their messages of the other feeds from shortly before, and which launches have very many.
+    readings: DataFrame
+    long_launches: Column | None
+    # Their rows of ``session_logs`` as they were stored, and as they are now.
+    old_rows: DataFrame
+    rows: DataFrame
 
 
 def acquire_constant_feed(
@@ -40,9 +100,10 @@ def acquire_constant_feed(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    continuous: bool = False,
 ) -> DataFrame:
     """Turn the live force, temperature and control feeds into one five-column file per session."""
-    return _acquire(spark, data_dir, output_dir, state_dir, trigger, "constant", "L5")
+    return _acquire(spark, data_dir, output_dir, state_dir, trigger, continuous, "constant", "L5")
 
 
 def acquire_regulated_force(
@@ -51,9 +112,10 @@ def acquire_regulated_force(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    continuous: bool = False,
 ) -> DataFrame:
     """Turn all four live feeds into one six-column file per session of force-regulated drilling."""
-    return _acquire(spark, data_dir, output_dir, state_dir, trigger, "regulation", "L6")
+    return _acquire(spark, data_dir, output_dir, state_dir, trigger, continuous, "regulation", "L6")
 
 
 def _acquire(
@@ -62,136 +124,63 @@ def _acquire(
     output_dir: str | None,
     state_dir: str | None,
     trigger: Trigger,
+    continuous: bool,
     logger: str,
     layout: str,
 ) -> DataFrame:
     """Keep ``files/<launch_id>/output_<start>.csv`` up to date for the launches of one logger.
 
-    Beside the files it keeps the change logs ``session_logs``, ``session_files`` and
-    ``refused_launches``, and ``bad_packets`` if the layout has a feed column.
+    Beside the files it prints to ``console``, with every force if ``continuous``, and keeps the
+    table ``refused_launches``, and ``bad_packets`` if the layout has a feed column.
     """
-    output_dir = output_dir or new_shared_folder(spark, f"{logger}-logger")
+    output_dir = output_dir or state_dir or new_shared_folder(spark, f"{logger}-logger")
     state_dir = state_dir or f"{output_dir}/state"
-    journal_dir = f"{state_dir}/journal"
     logs_feed = "feed_mm_s" in LAYOUTS[layout]
-    tables = ["control_signals", "force_readings", "temp_readings"]
-    if logs_feed:
-        tables.append("feed_packets")
-    stream, *further_feeds = (
-        spark.readStream.schema(SCHEMAS[name])
-        .options(**FILE_SOURCE)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-        .withColumn("feed", F.lit(name))
-        for name in tables
-    )
-    for feed in further_feeds:
-        stream = stream.unionByName(feed, allowMissingColumns=True)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
-        index = append_to_journal(batch, batch_id, journal_dir)
-        touched, signals, entries = _sessions_to_redo(
-            index, batch_id, launches.where(F.col("logger") == logger), journal_dir
-        )
-        readings = read_journal(entries, journal_dir)
-        has_zero = F.col("status") == "ok"
-
-        # A late first reading can take a launch's zero away, and with it all rows of its sessions.
-        sessions = signals.where(F.col("outcome") == "open")
-        tombstones = sessions.select(*SESSION, F.lit(True).alias("is_tombstone"))
-        logs = session_logs(
-            signals.where(has_zero),
-            readings.where(F.col("feed") == "force_readings"),
-            readings.where(F.col("feed") == "temp_readings"),
-            readings.where(F.col("feed") == "feed_packets") if logs_feed else None,
-            long_launches=oversized_groups(entries, ["launch_id"], frequency="messages"),
-        ).unionByName(tombstones, allowMissingColumns=True)
-        logs_dir = f"{output_dir}/session_logs/batch={batch_id}"
-        logs.write.mode("overwrite").parquet(logs_dir)
-        rows = spark.read.schema(logs.schema).parquet(logs_dir).where(F.col("row_no").isNotNull())
 
+    def publish(news: _News) -> None:
         path = F.concat_ws("/", "launch_id", run_file_name(F.col("start_at"))).alias("path")
-        files = sessions.where(has_zero).select(*SESSION, F.lit(layout).alias("layout"), path)
-        if batch_id > 0:
-            listed = spark.read.parquet(f"{output_dir}/session_files")
-            outdated = (
-                current_rows(listed.where(F.col("batch") < batch_id), SESSION)
-                .join(sessions, SESSION, "left_semi")
-                .join(files, "path", "left_anti")
-            )
-            _mark_superseded(outdated, f"{output_dir}/files", batch_id)
-        write_run_files(files, rows, SESSION, f"{output_dir}/files")
-        listing = files.unionByName(tombstones, allowMissingColumns=True)
-        listing.write.mode("overwrite").parquet(f"{output_dir}/session_files/batch={batch_id}")
-
-        refused = touched.withColumn("is_tombstone", F.when(has_zero, True)).select(
-            "launch_id", "rig_id", "status", "zero_counts", "read_at", "is_tombstone"
+        kept_bytes = F.col("before.line_bytes") + len(HEADERS[layout] + LINE_END)
+        files = news.sessions.select(
+            *SESSION, F.lit(layout).alias("layout"), path, kept_bytes.alias("kept_bytes")
+        )
+        events = _console_events(news)
+        old_events = read_since(news.spans, f"{output_dir}/events", events.schema, "printed_at")
+        opened = old_events.where(F.col("kind") == "opened")
+        old_files = opened.withColumnRenamed("printed_at", "start_at").select(path)
+        outdated = old_files.join(files, "path", "left_anti")
+        _mark_superseded(outdated, f"{output_dir}/files", news.batch_id)
+        write_run_files(files, news.rows, SESSION, f"{output_dir}/files")
+
+        status = F.when(F.col("read_at").isNull(), "no_reading").otherwise("refused")
+        launches = news.launches.select("*", status.alias("status"), shelf_of("launch_id"))
+        refused = launches.where(F.col("zero_counts").isNull()).select(
+            "launch_id", "rig_id", "status", "zero_counts", "read_at", "shelf"
         )
-        refused.write.mode("overwrite").parquet(f"{output_dir}/refused_launches/batch={batch_id}")
+        touched = launches.select("launch_id", "shelf")
+        upsert(refused, touched, f"{output_dir}/refused_launches", ["shelf"])
         if logs_feed:
-            is_new = (F.col("batch") == batch_id) & (F.col("feed") == "feed_packets")
             torn = (
-                read_journal(index.where(is_new), journal_dir)
-                .where(~F.length("payload").isin(0, PACKET_BYTES))
+                news.messages.where(~F.length("payload").isin(0, PACKET_BYTES))
                 .select("launch_id", "seq", "rig_id", "arrived_at", "payload")
                 .distinct()
+                .withColumn("shelf", shelf_of("launch_id"))
             )
-            torn.write.mode("overwrite").parquet(f"{output_dir}/bad_packets/batch={batch_id}")
-
-    (
-        stream.withColumn("counts", F.get("axes", Z_AXIS))
-        .drop("axes")
-        .writeStream.foreachBatch(update)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
+            packets = torn.select("launch_id", "seq", "shelf")
+            upsert(torn, packets, f"{output_dir}/bad_packets", ["shelf"])
+        _update_console(news, old_events, events, output_dir, continuous)
+
+    logs = _follow_sessions(
+        spark,
+        data_dir,
+        output_dir,
+        state_dir,
+        trigger,
+        feeds=["temp_readings", "feed_packets"] if logs_feed else ["temp_readings"],
+        is_wanted=F.col("logger") == logger,
+        publish=publish,
+        running_sum={"line_bytes": F.length(csv_line()).cast("long") + len(LINE_END)},
     )
-    logged = current_rows(spark.read.parquet(f"{output_dir}/session_logs"), SESSION)
-    return logged.select(*SESSION, "row_no", *LAYOUTS[layout])
-
-
-def _sessions_to_redo(
-    index: DataFrame, batch_id: int, launches: DataFrame, journal_dir: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Gather from the journal what is needed to redo the sessions that a batch may have changed.
-
-    Those are the sessions that were not over at their launch's earliest new message. If that is no
-    later than the launch's first force reading, the zero may be new, and all are redone. A further
-    signal never removes a session number, so no other session can be outdated.
-
-    Returns the touched ``launches`` as ``with_zeros`` gives them, the ``session_signals`` of the
-    sessions together with their launch's columns, and the index entries of their messages.
-    """
-    ensure_checkpoint_dir(index.sparkSession)
-    news = (
-        index.where(F.col("batch") == batch_id)
-        .groupBy("launch_id")
-        .agg(F.min("arrived_at").alias("news_at"))
-    )
-    first_forces = index.where(F.col("feed") == "force_readings")
-    touched = with_zeros(launches.join(news, "launch_id"), first_forces).checkpoint()
-
-    is_signal = F.col("feed") == "control_signals"
-    signal_entries = index.where(is_signal).join(touched, "launch_id", "left_semi").checkpoint()
-    long_launches = oversized_groups(signal_entries, ["launch_id"], frequency="messages")
-    is_settled = (F.col("read_at") < F.col("news_at")) & (F.col("end_at") <= F.col("news_at"))
-    signals = (
-        session_signals(read_journal(signal_entries, journal_dir), long_launches)
-        .join(touched, "launch_id")
-        .where(~F.coalesce(is_settled, F.lit(False)))
-        .checkpoint()
-    )
-
-    starts = (
-        signals.withColumn("start_minute", F.window("start_at", "1 minute")["start"])
-        .groupBy(F.col("launch_id").alias("launch"))
-        .agg(F.min("start_minute").alias("since"))
-    )
-    # A signal that was held may have arrived long before its session starts.
-    is_needed = is_signal | (F.col("minute") >= F.col("since"))
-    entries = index.join(starts, (F.col("launch_id") == F.col("launch")) & is_needed, "left_semi")
-    return touched, signals, entries.checkpoint()
+    return logs.select(*SESSION, "row_no", *LAYOUTS[layout])
 
 
 def _mark_superseded(files: DataFrame, root: str, batch_id: int) -> None:
@@ -214,77 +203,150 @@ def _mark_superseded(files: DataFrame, root: str, batch_id: int) -> None:
     renaming.write.format("noop").mode("append").save()
 
 
-def live_echo(
+def logger_console(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
-    """Print a line of text for every force reading that a launch with ``echo`` logs.
+    """Print the console of both loggers: signals, files opened and closed, errors and forces."""
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "console")
+    state_dir = state_dir or f"{output_dir}/state"
 
-    Each micro-batch writes its new lines as text to ``echo/batch=N``. A line that a late message
-    changes is printed again; the change log ``echo_lines`` holds the final ones.
-    """
-    output_dir = output_dir or new_shared_folder(spark, "live-echo")
+    def publish(news: _News) -> None:
+        events = _console_events(news)
+        old_events = read_since(news.spans, f"{output_dir}/events", events.schema, "printed_at")
+        _update_console(news, old_events, events, output_dir, continuous=True)
+
+    logs = _follow_sessions(
+        spark,
+        data_dir,
+        output_dir,
+        state_dir,
+        trigger,
+        feeds=["feed_packets"],
+        is_wanted=F.col("logger").isin("constant", "regulation"),
+        publish=publish,
+    )
+    events = spark.read.schema(CONSOLE_LINES).parquet(make_folder(spark, f"{output_dir}/events"))
+    return events.drop(*PARTITIONS).unionByName(_force_lines(logs))
+
+
+def live_echo(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    trigger: Trigger = AVAILABLE_NOW,
+) -> DataFrame:
+    """Print a line of text for every force reading that a launch with ``echo`` logs."""
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "live-echo")
     state_dir = state_dir or f"{output_dir}/state"
-    journal_dir = f"{state_dir}/journal"
-    controls, forces = (
-        spark.readStream.schema(SCHEMAS[name])
-        .options(**FILE_SOURCE)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-        .withColumn("feed", F.lit(name))
-        for name in ("control_signals", "force_readings")
+
+    def publish(news: _News) -> None:
+        folder = f"{output_dir}/echo/batch={news.batch_id}"
+        _print_new_lines(_force_lines(news.old_rows), _force_lines(news.rows), folder)
+
+    logs = _follow_sessions(
+        spark,
+        data_dir,
+        output_dir,
+        state_dir,
+        trigger,
+        feeds=[],
+        is_wanted=F.col("echo"),
+        publish=publish,
     )
+    return _force_lines(logs).select("launch_id", F.col("item_no").alias("seq"), "line")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
-        index = append_to_journal(batch, batch_id, journal_dir)
-        _, signals, entries = _sessions_to_redo(
-            index, batch_id, launches.where(F.col("echo")), journal_dir
-        )
-        logs = session_logs(
-            signals.where(F.col("status") == "ok"),
-            read_journal(entries, journal_dir).where(F.col("feed") == "force_readings"),
-            long_launches=oversized_groups(entries, ["launch_id"], frequency="messages"),
-        )
 
-        # With a pattern, format_number ignores the locale, groups no digits and rounds exact
-        # halves to even.
-        time = F.call_function("format_number", F.col("t_s"), F.lit("0.00"))
-        force = F.call_function("format_number", F.col("force_n"), F.lit("0.000000"))
-        tombstones = signals.select(*SESSION, F.lit(True).alias("is_tombstone"))
-        lines = (
-            logs.where(F.col("force_n").isNotNull())
-            .select(*SESSION, "seq", F.format_string(ECHO_LINE, time, force).alias("line"))
-            .unionByName(tombstones, allowMissingColumns=True)
+def _console_events(news: _News) -> DataFrame:
+    """The console's lines other than forces, for each launch from its ``news_at`` on."""
+    columns = ["launch_id", "kind", "item_no", "printed_at", "news_at"]
+    refusals = news.launches.where(F.col("zero_counts").isNull()).select(
+        "launch_id", F.lit("refused"), F.lit(0), "read_at", "news_at"
+    )
+    switch = F.when(F.col("is_on"), "on").otherwise("off")
+    switches = news.signals.select("launch_id", switch, "seq", "effect_at", "news_at")
+    opened = news.sessions.select("launch_id", F.lit("opened"), "session_no", "start_at", "news_at")
+    closed = news.sessions.select("launch_id", F.lit("closed"), "session_no", "end_at", "news_at")
+
+    # A torn packet belongs to the session that started last before it, unless that has ended.
+    torn = news.readings.where(~F.length("payload").isin(0, PACKET_BYTES))
+    session = F.struct("end_at", "news_at").alias("session")
+    regulated = news.sessions.where(F.col("logger") == "regulation")
+    starts = regulated.select("launch_id", F.col("start_at").alias("arrived_at"), session)
+    moments = starts.unionByName(torn["launch_id", "arrived_at", "seq"], allowMissingColumns=True)
+    bad_packets = (
+        window_columns(
+            moments,
+            partition_by=["launch_id"],
+            order_by=["arrived_at", "seq"],
+            split=news.long_launches,
+            drop_repeats=True,
+            latest={"session": F.col("session")},
         )
-        lines.write.mode("overwrite").parquet(f"{output_dir}/echo_lines/batch={batch_id}")
-
-        changes = spark.read.parquet(f"{output_dir}/echo_lines")
-        fresh = changes.where((F.col("batch") == batch_id) & F.col("line").isNotNull())
-        if batch_id > 0:
-            # No line was printed before its reading came, so older batches stay unread.
-            force_entries = entries.where(F.col("feed") == "force_readings")
-            oldest = force_entries.agg(F.coalesce(F.min("batch"), F.lit(batch_id))).first()[0]
-            earlier = changes.where(F.col("batch").between(oldest, batch_id - 1))
-            printed = current_rows(earlier.join(signals, SESSION, "left_semi"), SESSION)
-            fresh = fresh.join(printed, ["launch_id", "seq", "line"], "left_anti")
-        text = fresh.sortWithinPartitions("launch_id", "seq").select("line")
-        text.write.mode("overwrite").text(f"{output_dir}/echo/batch={batch_id}")
+        .select("launch_id", "seq", "arrived_at", "session.*")
+        .where(F.col("seq").isNotNull())
+        .where(F.col("end_at").isNull() | (F.col("arrived_at") < F.col("end_at")))
+        .select("launch_id", F.lit("bad_packet"), "seq", "arrived_at", "news_at")
+    )
 
-    (
-        controls.unionByName(forces, allowMissingColumns=True)
-        .withColumn("counts", F.get("axes", Z_AXIS))
-        .drop("axes")
-        .writeStream.foreachBatch(update)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
+    line = F.format_string(OPENED_LINE, run_file_name(F.col("printed_at")))
+    for kind, text in FIXED_LINES.items():
+        line = F.when(F.col("kind") == kind, text).otherwise(line)
+    events = (
+        refusals.union(switches)
+        .union(opened)
+        .union(closed)
+        .union(bad_packets)
+        .toDF(*columns)
+        .where(F.col("printed_at") >= F.col("news_at"))
+        .select(*columns[:-1], line.alias("line"))
     )
-    echoed = current_rows(spark.read.parquet(f"{output_dir}/echo_lines"), SESSION)
-    return echoed.select("launch_id", "seq", "line")
+    return with_places(events, "printed_at").checkpoint()
+
+
+def _force_lines(rows: DataFrame) -> DataFrame:
+    """The console's line for each force in ``session_logs`` whose launch has ``echo``."""
+    # With a pattern, format_number ignores the locale, groups no digits and rounds exact halves
+    # to even.
+    time = F.call_function("format_number", F.col("t_s"), F.lit("0.00"))
+    force = F.call_function("format_number", F.col("force_n"), F.lit("0.000000"))
+    return rows.where(F.col("echo") & F.col("force_n").isNotNull()).select(
+        "launch_id",
+        F.lit("force").alias("kind"),
+        F.col("seq").alias("item_no"),
+        F.col("arrived_at").alias("printed_at"),
+        F.format_string(ECHO_LINE, time, force).alias("line"),
+    )
+
+
+def _update_console(
+    news: _News, old_events: DataFrame, events: DataFrame, output_dir: str, continuous: bool
+) -> None:
+    """Print a batch's lines to ``console``, and keep those other than forces in ``events``."""
+    printed, lines = old_events, events
+    if continuous:
+        printed = printed.unionByName(_force_lines(news.old_rows), allowMissingColumns=True)
+        lines = lines.unionByName(_force_lines(news.rows), allowMissingColumns=True)
+    _print_new_lines(printed, lines, f"{output_dir}/console/batch={news.batch_id}")
+    replace_rows(old_events, events, f"{output_dir}/events", PARTITIONS)
+
+
+def _print_new_lines(printed: DataFrame, lines: DataFrame, folder: str) -> None:
+    """Write a batch's lines as text, once. A line that a late message changes is printed again."""
+    if file_type(lines.sparkSession, f"{folder}/_SUCCESS") == FileType.NotFound:
+        turn = F.array_position(F.lit(ORDER_WITHIN_AN_INSTANT), F.col("kind"))
+        (
+            lines.join(printed, ["launch_id", "kind", "item_no", "line"], "left_anti")
+            .hint("rebalance", "launch_id")
+            .sortWithinPartitions("launch_id", "printed_at", turn, "item_no")
+            .select("line")
+            .write.mode("overwrite")
+            .text(folder)
+        )
 
 
 def stream_session_features(
@@ -295,60 +357,249 @@ def stream_session_features(
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Keep a live table of sessions with their state, peak force, drill time and heat."""
-    output_dir = output_dir or new_shared_folder(spark, "session-features")
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "session-features")
     state_dir = state_dir or f"{output_dir}/state"
-    journal_dir = f"{state_dir}/journal"
-    controls, forces, temps = (
-        spark.readStream.schema(SCHEMAS[name])
-        .options(**FILE_SOURCE)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-        .withColumn("feed", F.lit(name))
-        for name in ("control_signals", "force_readings", "temp_readings")
-    )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")
-        index = append_to_journal(batch, batch_id, journal_dir)
-        _, signals, entries = _sessions_to_redo(index, batch_id, launches, journal_dir)
-        readings = read_journal(entries, journal_dir)
-
-        has_zero = F.col("status") == "ok"
-        logs = session_logs(
-            signals.where(has_zero),
-            readings.where(F.col("feed") == "force_readings"),
-            readings.where(F.col("feed") == "temp_readings"),
-            long_launches=oversized_groups(entries, ["launch_id"], frequency="messages"),
-        )
-        logs = logs.select(*SESSION, "row_no", "t_s", "force_n", "temp1_c", "marker").checkpoint()
+    features_dir = f"{output_dir}/session_features"
+
+    # The greatest of these structs is that of the first row.
+    earliness = (F.col("start_at") - F.col("arrived_at")).cast("decimal(18,6)")
+    first = [earliness.alias("earliness"), (-F.col("seq")).alias("tie")]
+    peaks = {
+        "max_force_n": F.col("force_n"),
+        "max_temp_c": F.col("temp1_c"),
+        "first_temp": F.when(F.col("temp1_c").isNotNull(), F.struct(*first, "temp1_c")),
+        "contact": F.when(F.col("force_n") > CONTACT_N, F.struct(*first, "t_s")),
+        "off": F.when(F.col("marker").isNotNull(), F.struct(*first, "t_s")),
+    }
+
+    def publish(news: _News) -> None:
+        contact, off = F.col("contact"), F.col("off")
+        has_end = off["earliness"] <= contact["earliness"]
+        is_timed = has_end & (contact["t_s"] != 0) & (off["t_s"] != 0)
         features = (
-            signals.where(F.col("outcome") == "open")
-            .join(logs.groupBy(SESSION).count(), SESSION, "left")
-            .join(measure_runs(logs, key=SESSION), SESSION, "left")
+            news.sessions.select(*SESSION, "start_at", "end_at", "before.*")
+            .unionByName(news.rows.select(*SESSION, "row_no", *peaks), allowMissingColumns=True)
+            .groupBy(SESSION)
+            .agg(*[F.max(name).alias(name) for name in ("start_at", "end_at", "row_no", *peaks)])
             .select(
                 *SESSION,
                 F.when(F.col("end_at").isNull(), "open").otherwise("closed").alias("state"),
                 "start_at",
                 "end_at",
-                F.coalesce("count", F.lit(0)).alias("row_count"),
+                F.coalesce("row_no", F.lit(0)).alias("row_count"),
                 "max_force_n",
-                "drill_time_s",
+                F.when(is_timed, off["t_s"] - contact["t_s"]).alias("drill_time_s"),
                 "max_temp_c",
-                "temp_rise_c",
-                # A late first reading can take a launch's zero away, and with it its sessions.
-                F.when(~has_zero, True).alias("is_tombstone"),
+                (F.col("max_temp_c") - F.col("first_temp.temp1_c")).alias("temp_rise_c"),
             )
         )
-        features.write.mode("overwrite").parquet(f"{output_dir}/session_features/batch={batch_id}")
+        features = with_places(features, "end_at")
+        old = read_since(news.spans, features_dir, features.schema, "end_at")
+        replace_rows(old, features, features_dir, PARTITIONS)
+
+    _follow_sessions(
+        spark,
+        data_dir,
+        output_dir,
+        state_dir,
+        trigger,
+        feeds=["temp_readings"],
+        is_wanted=F.col("logger").isin("constant", "regulation"),
+        publish=publish,
+        running_max=peaks,
+    )
+    stored = spark.read.schema(SESSION_FEATURES).parquet(make_folder(spark, features_dir))
+    return stored.drop(*PARTITIONS)
+
+
+def _follow_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    state_dir: str,
+    trigger: Trigger,
+    *,
+    feeds: Sequence[str],
+    is_wanted: Column,
+    publish: Callable[[_News], None],
+    running_sum: Mapping[str, Column] | None = None,
+    running_max: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Stream the launch list, the signals, the forces and more ``feeds`` into ``session_logs``.
+
+    Only launches for which ``is_wanted`` holds are logged. Rows also get the given running values
+    within their session. ``publish`` sees each batch's changes before they are stored.
+    """
+    logs_dir = f"{output_dir}/session_logs"
+    signals_dir, readings_dir = f"{state_dir}/signals", f"{state_dir}/readings"
+    sums, peaks = {"row_no": F.lit(1).cast("long"), **(running_sum or {})}, running_max or {}
+    no_rows = spark.createDataFrame([], f"{SESSION_LOGS}, {PLACE_COLUMNS}")
+    logs_schema = no_rows.withColumns({**sums, **peaks}).schema
+
+    listings, *sources = (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(**FILE_SOURCE)
+        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        .withColumn("feed", F.lit(name))
+        for name in ("logger_launches", "control_signals", "force_readings", *feeds)
+    )
+    stream = listings.drop("started_at").withColumns(
+        {"asked_at": F.lit(None).cast("timestamp_ntz"), "payload": F.lit(None).cast("binary")}
+    )
+    for source in sources:
+        stream = stream.unionByName(source, allowMissingColumns=True)
+    feed, arrived_at, news_at = F.col("feed"), F.col("arrived_at"), F.col("news_at")
+    stream = with_launch_states(
+        stream.withColumn("counts", F.get("axes", Z_AXIS)).drop("axes"),
+        F.max("logger").alias("logger"),
+        F.max("echo").alias("echo"),
+        F.max(F.when(feed == "logger_launches", F.col("rig_id"))).alias("rig_id"),
+        F.max(arrived_at - F.coalesce("asked_at", arrived_at)).alias("longest_read"),
+    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        messages, all_launches = split_batch(spark, batch)
+        launches = all_launches.where(is_wanted)
+        # Messages of launches that are not listed yet are kept, in case they will be.
+        kept = messages.join(all_launches.where(~is_wanted), "launch_id", "left_anti")
+        new_signals = kept.where(feed == "control_signals").select(
+            "launch_id", "seq", "arrived_at", "code", shelf_of("launch_id")
+        )
+        new_readings = kept.where(feed.isin("force_readings", *feeds)).drop("code")
+        new_readings = with_places(new_readings, "arrived_at")
+
+        # Holds add up over a launch, so its few signals are always gone through from the first.
+        shelves = launches.select(shelf_of("launch_id"))
+        all_signals = read_partitions(shelves, signals_dir, new_signals.schema).union(new_signals)
+        all_signals = all_signals.join(launches, "launch_id", "left_semi")
+        effects = session_signals(
+            all_signals, oversized_groups(all_signals, ["launch_id"]), keep_idle=True
+        )
+        signals = effects.join(launches, "launch_id").checkpoint()
+        resumed = _resume_points(launches, signals, logs_dir, logs_schema)
+
+        stored = read_since(resumed, logs_dir, logs_schema, "arrived_at")
+        settled = stored.where(arrived_at < news_at)
+        befores = settled.groupBy(SESSION).agg(
+            F.struct(*[F.max(name).alias(name) for name in (*sums, *peaks)]).alias("before")
+        )
+        signals = signals.where(F.col("zero_counts").isNotNull())
+        is_over = F.coalesce(F.col("end_at") < news_at, F.lit(False))
+        current = signals.where((F.col("outcome") != "idle_stop") & ~is_over)
+        current = current.join(befores, SESSION, "left").checkpoint()
+
+        readings = (
+            read_since(resumed, readings_dir, new_readings.schema, "arrived_at")
+            .drop("news_at")
+            .unionByName(new_readings.join(launches, "launch_id", "left_semi"))
+        )
+        long_launches = oversized_groups(readings, ["launch_id"])
+        # Stand-ins for the forces that started the settled rows' clocks, which may be long past.
+        origins = settled.select(
+            "launch_id", F.lit(0).alias("seq"), "origin_at", F.lit(0).alias("counts")
+        )
+        forces = (
+            readings.where(feed == "force_readings")
+            .select("launch_id", "seq", "arrived_at", "counts")
+            .union(origins.dropna().distinct())
+        )
+        unnumbered = logged_rows(
+            current,
+            forces,
+            readings.where(feed == "temp_readings") if "temp_readings" in feeds else None,
+            readings.where(feed == "feed_packets") if "feed_packets" in feeds else None,
+            long_launches=long_launches,
+            carry=["echo", "news_at", "before"],
+        )
+        before = F.col("before")
+        rows = window_columns(
+            unnumbered.where(arrived_at >= news_at),
+            partition_by=SESSION,
+            order_by=["arrived_at", "kind", "seq"],
+            split=long_launches,
+            running_sum=sums,
+            running_max=peaks,
+        ).withColumns(
+            {name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in sums}
+            | {name: F.greatest(name, before[name]) for name in peaks}
+        )
+        rows = with_places(rows, "arrived_at").select(logs_schema.names).checkpoint()
+
+        news = _News(
+            batch_id=batch_id,
+            messages=messages,
+            launches=launches,
+            spans=resumed.select("launch_id", news_at.alias("since"), "last_at"),
+            signals=signals,
+            sessions=current.where(F.col("outcome") == "open"),
+            readings=readings,
+            long_launches=long_launches,
+            old_rows=stored.where(arrived_at >= news_at),
+            rows=rows,
+        )
+        publish(news)
+        replace_rows(news.old_rows, rows, logs_dir, PARTITIONS)
+        # A replayed batch adds its messages again, which is harmless since repeats count once.
+        for new, folder, partitions in (
+            (new_signals, signals_dir, ["shelf"]),
+            (new_readings, readings_dir, PARTITIONS),
+        ):
+            writer = new.hint("rebalance", *partitions).write.mode("append")
+            writer.partitionBy(partitions).parquet(folder)
 
     (
-        controls.unionByName(forces, allowMissingColumns=True)
-        .unionByName(temps, allowMissingColumns=True)
-        .withColumn("counts", F.get("axes", Z_AXIS))
-        .drop("axes")
-        .writeStream.foreachBatch(update)
+        stream.drop("logger", "echo")
+        .writeStream.outputMode("update")
+        .foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(f"{output_dir}/session_features"), SESSION)
+    return spark.read.schema(logs_schema).parquet(make_folder(spark, logs_dir))
+
+
+def _resume_points(
+    launches: DataFrame, signals: DataFrame, logs_dir: str, logs_schema: StructType
+) -> DataFrame:
+    """Per launch with messages: ``news_at``, ``since`` when to read, and where stored rows end.
+
+    A session that is under way needs a stored force row from just before the news, with a clock
+    that was running before any temperature read in question began. After an outage or a restart
+    there is none, and the session is read from its start.
+    """
+    news_at, end_at = F.col("news_at"), F.col("end_at")
+    is_under_way = (F.col("start_at") < news_at) & (end_at.isNull() | (end_at >= news_at))
+    opened_at = F.when((F.col("outcome") == "open") & is_under_way, F.col("start_at"))
+    # Held signals, and the rows and lines that they give, can lie after the last arrival.
+    outlines = signals.groupBy("launch_id").agg(
+        F.min(opened_at).alias("opened_at"),
+        F.max(F.greatest("effect_at", "end_at")).alias("last_effect_at"),
+    )
+    recent = (
+        launches.where(news_at.isNotNull())
+        .join(outlines, "launch_id", "left")
+        .select(
+            "launch_id",
+            "news_at",
+            "opened_at",
+            "longest_read",
+            (news_at - F.lit(LOOKBACK)).alias("since"),
+            F.greatest("last_at", "last_effect_at").alias("last_at"),
+        )
+    )
+    arrived_at = F.col("arrived_at")
+    anchors = (
+        read_since(recent.withColumn("last_at", news_at), logs_dir, logs_schema, "arrived_at")
+        .where((arrived_at >= F.col("opened_at")) & (arrived_at < news_at))
+        .where(F.col("force_n").isNotNull())
+        .where(F.col("origin_at") + F.col("longest_read") <= news_at)
+        .select("launch_id", F.lit(True).alias("is_anchored"))
+        .distinct()
+    )
+    since = F.when(F.col("is_anchored"), F.col("since")).otherwise(F.coalesce("opened_at", news_at))
+    return (
+        recent.join(anchors, "launch_id", "left")
+        .select("launch_id", "news_at", since.alias("since"), "last_at")
+        .checkpoint()
+    )

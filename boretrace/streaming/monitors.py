@@ -1,6 +1,6 @@
 """Live watches on the rigs, their sensors and their uploads.
 
-Late messages count and repeated ones count once; ``streaming.journal`` explains how.
+Late messages count and repeated ones count once; ``streaming.late_data`` explains how.
 """
 
 import math
@@ -18,23 +18,59 @@ from boretrace.functions.readings import (
     count_once,
 )
 from boretrace.operators.skew import oversized_groups, window_columns
-from boretrace.plans.reports import MEASURES, lab_averages, measure_runs
+from boretrace.plans.reports import MEASURES, lab_averages, lab_sums, measure_runs
 from boretrace.sources.run_files import file_statuses, latest_revisions, parse_lines, split_lines
 from boretrace.sources.schemas import FORCE_READINGS, RIGS, RUN_FILES, SCHEMAS, TEMP_READINGS
-from boretrace.sources.storage import ensure_checkpoint_dir, new_shared_folder
-from boretrace.streaming.journal import (
+from boretrace.sources.storage import ensure_checkpoint_dir, make_folder, new_shared_folder
+from boretrace.sources.tables import read_partitions, replace_rows, shelf_of, upsert
+from boretrace.streaming.late_data import (
     AVAILABLE_NOW,
+    BUCKETS,
     FILE_SOURCE,
+    PARTITIONS,
+    PLACE_COLUMNS,
     Trigger,
-    append_to_journal,
-    current_rows,
-    read_journal,
+    checkpoint_batch,
+    read_since,
+    split_batch,
+    with_launch_states,
+    with_places,
 )
 
 RATE_WINDOW_S = 10
 CLEAR_BELOW_C = 45.0
 LONGEST_GAP = timedelta(milliseconds=100)
+OVERLOAD_WINDOW = timedelta(seconds=1)
 LEAST_OVERLOADS = 5
+FOLDER_BUCKETS = 64
+
+RIG_STATUS = (
+    "rig_id string, site string, last_signal string, signal_at timestamp_ntz, raw_z bigint,"
+    " force_at timestamp_ntz, temp_c double, temp_at timestamp_ntz"
+)
+RIG_RATES = (
+    "rig_id string, window_start timestamp_ntz, force_hz double, bad_force bigint,"
+    " temp_hz double, bad_temp bigint"
+)
+OVERHEAT_ALERTS = (
+    "launch_id bigint, raised_seq bigint, rig_id string, raised_at timestamp_ntz,"
+    " cleared_at timestamp_ntz, readings bigint, peak_c double"
+)
+SENSOR_UPTIME = "launch_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, readings bigint"
+FORCE_DURING_READS = (
+    "launch_id bigint, seq bigint, temp1_c double, force_count bigint, mean_force_n double,"
+    " max_force_n double"
+)
+OVERLOAD_WINDOWS = (
+    "rig_id string, window_start timestamp_ntz, over_count bigint, force_count bigint,"
+    " max_force_n double"
+)
+FOLDER_REPORT = (
+    "folder string, file_count bigint, avg_max_force_n double, avg_drill_time_s double,"
+    " avg_temp_rise_c double, avg_max_temp_c double"
+)
+
+_RIG_WINDOW = ["rig_id", "window_start", "second", *PARTITIONS]
 
 # At one instant a read opens before the forces and closes after them, so both of its ends count.
 _OPENS, _FORCE, _CLOSES = range(3)
@@ -50,9 +86,9 @@ def stream_rig_status(
     """Keep a status board with each rig's latest control signal, force and temperature.
 
     A greatest value ignores repeats and the order of delivery, so the stream's state is one row
-    per rig and needs neither a watermark nor a journal.
+    per rig and needs no watermark.
     """
-    output_dir = output_dir or new_shared_folder(spark, "rig-status")
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "rig-status")
     state_dir = state_dir or f"{output_dir}/state"
     controls, forces, temps = (
         spark.readStream.schema(SCHEMAS[name])
@@ -83,10 +119,15 @@ def stream_rig_status(
         )
     )
 
-    def update(changed: DataFrame, batch_id: int) -> None:
+    def update(changed: DataFrame, _: int) -> None:
         rigs = spark.read.schema(RIGS).parquet(f"{data_dir}/rigs.parquet")
-        board = changed.join(rigs, "rig_id", "left").select("rig_id", "site", *changed.columns[1:])
-        board.write.mode("overwrite").parquet(f"{output_dir}/rig_status/batch={batch_id}")
+        board = (
+            checkpoint_batch(spark, changed)
+            .join(rigs, "rig_id", "left")
+            .select("rig_id", "site", *changed.columns[1:])
+            .withColumn("bucket", F.pmod(F.hash("rig_id"), BUCKETS))
+        )
+        upsert(board, board["rig_id", "bucket"], f"{output_dir}/rig_status", ["bucket"])
 
     (
         statuses.writeStream.outputMode("update")
@@ -96,7 +137,8 @@ def stream_rig_status(
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(f"{output_dir}/rig_status"), ["rig_id"])
+    stored = spark.read.schema(RIG_STATUS).parquet(make_folder(spark, f"{output_dir}/rig_status"))
+    return stored.drop("bucket")
 
 
 def stream_rig_rates(
@@ -106,8 +148,11 @@ def stream_rig_rates(
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
-    """Watch each rig's sampling rates and faulty readings in ten-second windows."""
-    output_dir = output_dir or new_shared_folder(spark, "rig-rates")
+    """Watch each rig's sampling rates and faulty readings in ten-second windows.
+
+    The stream's state is one bit per message, in masks of 64, which ignore order and repeats.
+    """
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "rig-rates")
     state_dir = state_dir or f"{output_dir}/state"
     forces, temps = (
         spark.readStream.schema(SCHEMAS[name])
@@ -121,42 +166,55 @@ def stream_rig_rates(
     has_ch1, has_ch2 = (F.col(name).isNotNull() & ~F.isnan(name) for name in ("ch1_c", "ch2_c"))
     forces = forces.select(*message, F.get("axes", Z_AXIS).isNotNull().alias("is_good"))
     temps = temps.select(*message, (has_ch1 & has_ch2).alias("is_good"))
+    is_force, is_good = F.col("feed") == "force_readings", F.col("is_good")
+    counts = (
+        forces.unionByName(temps)
+        .withColumn("window_start", F.window("arrived_at", f"{RATE_WINDOW_S} seconds")["start"])
+        .groupBy("rig_id", "window_start", "launch_id", F.shiftright("seq", 6).alias("mask_no"))
+        .agg(
+            count_once("seq", is_force & is_good).alias("good_force"),
+            count_once("seq", is_force & ~is_good).alias("bad_force"),
+            count_once("seq", ~is_force & is_good).alias("good_temp"),
+            count_once("seq", ~is_force & ~is_good).alias("bad_temp"),
+        )
+    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
-        news = index.where(F.col("batch") == batch_id).select("rig_id", "minute").distinct()
-        entries = index.join(news, ["rig_id", "minute"], "left_semi")
-
-        is_force, is_good = F.col("feed") == "force_readings", F.col("is_good")
-        rates = (
-            read_journal(entries, f"{state_dir}/journal")
-            .withColumn("window_start", F.window("arrived_at", f"{RATE_WINDOW_S} seconds")["start"])
-            .groupBy("rig_id", "window_start", "launch_id", F.shiftright("seq", 6))
-            .agg(
-                count_once("seq", is_force & is_good).alias("good_force"),
-                count_once("seq", is_force & ~is_good).alias("bad_force"),
-                count_once("seq", ~is_force & is_good).alias("good_temp"),
-                count_once("seq", ~is_force & ~is_good).alias("bad_temp"),
-            )
-            .groupBy("rig_id", "window_start")
-            .agg(
-                (F.sum("good_force") / RATE_WINDOW_S).alias("force_hz"),
-                F.sum("bad_force").alias("bad_force"),
-                (F.sum("good_temp") / RATE_WINDOW_S).alias("temp_hz"),
-                F.sum("bad_temp").alias("bad_temp"),
-            )
+    def update(changed: DataFrame, _: int) -> None:
+        changed = checkpoint_batch(spark, changed)
+        parts = _update_window_parts(changed, ["launch_id", "mask_no"], f"{state_dir}/window_parts")
+        rates = parts.groupBy(_RIG_WINDOW).agg(
+            (F.sum("good_force") / RATE_WINDOW_S).alias("force_hz"),
+            F.sum("bad_force").alias("bad_force"),
+            (F.sum("good_temp") / RATE_WINDOW_S).alias("temp_hz"),
+            F.sum("bad_temp").alias("bad_temp"),
         )
-        rates.write.mode("overwrite").parquet(f"{output_dir}/rig_rates/batch={batch_id}")
+        upsert(rates, parts.select(_RIG_WINDOW), f"{output_dir}/rig_rates", PARTITIONS)
 
     (
-        forces.unionByName(temps)
-        .writeStream.foreachBatch(update)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(f"{output_dir}/rig_rates"), ["rig_id", "window_start"])
+    stored = spark.read.schema(RIG_RATES).parquet(make_folder(spark, f"{output_dir}/rig_rates"))
+    return stored.drop(*PARTITIONS)
+
+
+def _update_window_parts(changed: DataFrame, part_key: list[str], folder: str) -> DataFrame:
+    """Store the changed parts of some rigs' windows, and return all parts of those windows.
+
+    Several launches can send from one rig at once, while a batch knows only those that it touches.
+    """
+    changed = with_places(changed, "window_start", owner="rig_id")
+    upsert(changed, changed.select(*_RIG_WINDOW, *part_key), folder, PARTITIONS)
+    (earliest,) = changed.agg(F.min("second")).first()
+    return (
+        read_partitions(changed.select(PARTITIONS), folder, changed.schema)
+        .where(F.col("second") >= earliest)
+        .join(changed, _RIG_WINDOW, "left_semi")
+    )
 
 
 def stream_overheat_alerts(
@@ -170,47 +228,42 @@ def stream_overheat_alerts(
 
     Between the two levels nothing changes, so alerts do not flap.
     """
-    ensure_checkpoint_dir(spark)
-    output_dir = output_dir or new_shared_folder(spark, "overheat-alerts")
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "overheat-alerts")
     state_dir = state_dir or f"{output_dir}/state"
-    alerts_dir, alert_key = f"{output_dir}/overheat_alerts", ["launch_id", "raised_seq"]
+    alerts_dir, readings_dir = f"{output_dir}/overheat_alerts", f"{state_dir}/readings"
+    alerts_schema = f"{OVERHEAT_ALERTS}, latest_at timestamp_ntz, {PLACE_COLUMNS}"
     temps = (
         spark.readStream.schema(TEMP_READINGS)
         .options(**FILE_SOURCE)
         .parquet(f"{data_dir}/{{temp_readings.parquet}}")
         .where(F.col("ch1_c").isNotNull() & ~F.isnan("ch1_c"))
-        .withColumns({"feed": F.lit("temp_readings"), "temp_c": F.col("ch1_c").cast("double")})
-        .select("feed", "launch_id", "seq", "rig_id", "arrived_at", "temp_c")
+        .withColumn("temp_c", F.col("ch1_c").cast("double"))
+        .select("launch_id", "seq", "rig_id", "arrived_at", "temp_c")
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        # Go back to a launch's first new reading, or to the start of the alert that was open then.
-        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
-        starts = (
-            index.where(F.col("batch") == batch_id)
-            .groupBy("launch_id")
-            .agg(F.min("arrived_at").alias("from_at"), F.min("seq").alias("from_seq"))
+    def update(batch: DataFrame, _: int) -> None:
+        messages, launches = split_batch(spark, batch)
+        messages, news_at = with_places(messages, "arrived_at"), F.col("news_at")
+        spans = launches.select("launch_id", "news_at", news_at.alias("since"), "last_at")
+        old_alerts = read_since(spans, alerts_dir, alerts_schema, "cleared_at")
+
+        # An open alert that lies wholly before the news goes on as one weighty reading. If the
+        # news falls inside an alert, that is gone through again from its start.
+        ongoing = old_alerts.where(F.col("latest_at") < news_at).select(
+            "launch_id", "raised_seq", "rig_id", "raised_at", "peak_c", "readings"
         )
-        if batch_id > 0:
-            stored = spark.read.parquet(alerts_dir).where(F.col("batch") < batch_id)
-            reopened = (
-                current_rows(stored, alert_key)
-                .join(starts, "launch_id")
-                .where(F.col("cleared_at").isNull() | (F.col("cleared_at") >= F.col("from_at")))
-            )
-            starts = (
-                starts.union(reopened.select("launch_id", "raised_at", "raised_seq"))
-                .groupBy("launch_id")
-                .agg(F.min("from_at").alias("from_at"), F.min("from_seq").alias("from_seq"))
-            )
-        starts = starts.withColumnRenamed("launch_id", "launch").checkpoint()
-        same_launch = F.col("launch_id") == F.col("launch")
-        is_recent = F.col("minute") > F.col("from_at") - F.lit(timedelta(minutes=1))
-        entries = index.join(starts, same_launch & is_recent, "left_semi")
-        long_launches = oversized_groups(entries, ["launch_id"], frequency="messages")
-        readings = read_journal(entries, f"{state_dir}/journal").join(
-            starts, same_launch & (F.col("seq") >= F.col("from_seq")), "left_semi"
+        redone = old_alerts.where((F.col("raised_at") < news_at) & (F.col("latest_at") >= news_at))
+        starts = spans.join(redone["launch_id", "raised_at", "raised_seq"], "launch_id", "left")
+        starts = starts.withColumn("since", F.coalesce("raised_at", "since"))
+        readings = (
+            read_since(starts, readings_dir, messages.schema, "arrived_at")
+            .where(F.col("seq") >= F.coalesce("raised_seq", "seq"))
+            .select(temps.columns)
+            .union(messages.select(temps.columns))
+            .withColumn("weight", F.lit(1))
+            .union(ongoing)
         )
+        long_launches = oversized_groups(readings, ["launch_id"])
 
         temp, is_hot = F.col("temp_c"), F.col("is_hot")
         was_hot = F.coalesce("was_hot", F.lit(False))
@@ -231,28 +284,29 @@ def stream_overheat_alerts(
             split=long_launches,
             latest={"raised_seq": F.when(~was_hot, F.col("seq"))},
         )
-        alerts = alerting.groupBy(alert_key).agg(
+        alerts = alerting.groupBy("launch_id", "raised_seq").agg(
             F.min_by("rig_id", "seq").alias("rig_id"),
             F.min("arrived_at").alias("raised_at"),
             F.max(F.when(~is_hot, F.col("arrived_at"))).alias("cleared_at"),
-            F.count_if(is_hot).alias("readings"),
+            F.sum(F.when(is_hot, F.col("weight"))).alias("readings"),
             F.max(temp).alias("peak_c"),
-            F.lit(None).cast("boolean").alias("is_tombstone"),
+            F.max("arrived_at").alias("latest_at"),
         )
-        if batch_id > 0:
-            # A late reading can show that an alert was raised earlier, and so has another key.
-            tombstones = reopened.select(*alert_key, F.lit(True).alias("is_tombstone"))
-            alerts = alerts.unionByName(tombstones, allowMissingColumns=True)
-        alerts.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+        replace_rows(old_alerts, with_places(alerts, "cleared_at"), alerts_dir, PARTITIONS)
+        history = messages.hint("rebalance", *PARTITIONS).write.mode("append")
+        history.partitionBy(PARTITIONS).parquet(readings_dir)
 
     (
-        temps.writeStream.foreachBatch(update)
+        with_launch_states(temps)
+        .writeStream.outputMode("update")
+        .foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(alerts_dir), alert_key)
+    stored = spark.read.schema(OVERHEAT_ALERTS).parquet(make_folder(spark, alerts_dir))
+    return stored.drop(*PARTITIONS)
 
 
 def stream_sensor_uptime(
@@ -264,65 +318,76 @@ def stream_sensor_uptime(
 ) -> DataFrame:
     """Cut each launch's force feed into unbroken stretches, so that outages show.
 
-    A stretch can last for weeks, so it is kept in pieces of a minute and joined from those.
+    A stretch can last for weeks. Each stored reading therefore knows the start of its stretch and
+    its number in it, and a batch needs only those within one allowed gap before its news.
     """
-    output_dir = output_dir or new_shared_folder(spark, "sensor-uptime")
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "sensor-uptime")
     state_dir = state_dir or f"{output_dir}/state"
+    stretches_dir, readings_dir = f"{output_dir}/sensor_uptime", f"{state_dir}/readings"
     forces = (
         spark.readStream.schema(FORCE_READINGS)
         .options(**FILE_SOURCE)
         .parquet(f"{data_dir}/{{force_readings.parquet}}")
         .where(F.get("axes", Z_AXIS).isNotNull())
-        .select(F.lit("force_readings").alias("feed"), "launch_id", "seq", "rig_id", "arrived_at")
+        .select("launch_id", "seq", "arrived_at")
+    )
+    numbered_schema = (
+        f"{forces.schema.toDDL()}, first_at timestamp_ntz, number bigint, {PLACE_COLUMNS}"
     )
 
-    def join_up(parts: DataFrame, keys: list[str], order: str, split: Column | None) -> DataFrame:
+    def update(batch: DataFrame, _: int) -> None:
+        messages, launches = split_batch(spark, batch)
+        arrived_at, news_at, place = F.col("arrived_at"), F.col("news_at"), F.col("place")
+        since = (news_at - F.lit(LONGEST_GAP)).alias("since")
+        spans = launches.select("launch_id", "news_at", since, "last_at")
+        stored = read_since(spans, readings_dir, numbered_schema, "arrived_at")
+        readings = stored.unionByName(messages, allowMissingColumns=True)
+        long_launches = oversized_groups(readings, ["launch_id"])
+
         paired = window_columns(
-            parts,
-            partition_by=keys,
-            order_by=[order],
-            split=split,
+            readings,
+            partition_by=["launch_id"],
+            order_by=["seq"],
+            split=long_launches,
             drop_repeats=True,
-            lag={"previous_at": F.col("last_at")},
-        )
-        gap = F.col("first_at") - F.col("previous_at")
-        own_start = F.when(gap.isNull() | (gap > F.lit(LONGEST_GAP)), F.col("first_at"))
-        joined = window_columns(
-            paired, partition_by=keys, order_by=[order], split=split, latest={"start": own_start}
+            running_sum={"place": F.lit(1)},
+            lag={"previous_at": arrived_at},
         )
-        return joined.groupBy(*keys, F.col("start").alias("first_at")).agg(
-            F.max("last_at").alias("last_at"), F.sum("readings").alias("readings")
+        gap = arrived_at - F.col("previous_at")
+        known_start = F.struct("first_at", (place - F.col("number")).alias("places_before"))
+        own_start = F.struct(arrived_at.alias("first_at"), (place - 1).alias("places_before"))
+        start = F.when(arrived_at < news_at, known_start).when(
+            gap.isNull() | (gap > F.lit(LONGEST_GAP)), own_start
         )
+        number = (place - F.col("start.places_before")).alias("number")
+        numbered = window_columns(
+            paired,
+            partition_by=["launch_id"],
+            order_by=["seq"],
+            split=long_launches,
+            latest={"start": start},
+        ).select(*forces.columns, "start.first_at", number)
+        numbered = with_places(numbered, "arrived_at").checkpoint()
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
-        news, by_minute = index.where(F.col("batch") == batch_id), ["launch_id", "minute"]
-        entries = index.join(news, by_minute, "left_semi")
-        singles = read_journal(entries, f"{state_dir}/journal").withColumns(
-            {"first_at": F.col("arrived_at"), "last_at": F.col("arrived_at"), "readings": F.lit(1)}
+        stretches = numbered.groupBy("launch_id", "first_at").agg(
+            F.max(arrived_at).alias("last_at"), F.max("number").alias("readings")
         )
-        crowded_minutes = oversized_groups(entries, by_minute, frequency="messages")
-        pieces = join_up(singles, by_minute, "seq", crowded_minutes)
-        pieces.write.mode("overwrite").parquet(f"{state_dir}/pieces/batch={batch_id}")
-
-        stored = spark.read.parquet(f"{state_dir}/pieces")
-        touched = stored.join(news.select("launch_id").distinct(), "launch_id", "left_semi")
-        stretches = join_up(
-            current_rows(touched, by_minute),
-            ["launch_id"],
-            "first_at",
-            oversized_groups(stored, ["launch_id"]),
-        )
-        stretches.write.mode("overwrite").parquet(f"{output_dir}/sensor_uptime/batch={batch_id}")
+        stretches = with_places(stretches, "last_at")
+        old_stretches = read_since(spans, stretches_dir, stretches.schema, "last_at")
+        replace_rows(old_stretches, stretches, stretches_dir, PARTITIONS)
+        replace_rows(stored, numbered, readings_dir, PARTITIONS)
 
     (
-        forces.writeStream.foreachBatch(update)
+        with_launch_states(forces)
+        .writeStream.outputMode("update")
+        .foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    return current_rows(spark.read.parquet(f"{output_dir}/sensor_uptime"), ["launch_id"])
+    stored = spark.read.schema(SENSOR_UPTIME).parquet(make_folder(spark, stretches_dir))
+    return stored.drop(*PARTITIONS)
 
 
 def stream_force_during_reads(
@@ -333,9 +398,9 @@ def stream_force_during_reads(
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Pair each live temperature reading with the force that acted while it was being read."""
-    ensure_checkpoint_dir(spark)
-    output_dir = output_dir or new_shared_folder(spark, "force-during-reads")
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "force-during-reads")
     state_dir = state_dir or f"{output_dir}/state"
+    pairs_dir, readings_dir = f"{output_dir}/force_during_reads", f"{state_dir}/readings"
     forces, temps = (
         spark.readStream.schema(SCHEMAS[name])
         .options(**FILE_SOURCE)
@@ -344,50 +409,41 @@ def stream_force_during_reads(
         for name in ("force_readings", "temp_readings")
     )
 
-    message = ["feed", "launch_id", "seq", "rig_id", "arrived_at"]
+    message = ["feed", "launch_id", "seq", "arrived_at"]
     forces = forces.select(*message, F.get("axes", Z_AXIS).alias("counts"))
     temps = temps.replace(math.nan, None, ["ch1_c"]).select(
         *message, "asked_at", F.col("ch1_c").cast("double").alias("temp1_c")
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        # Redo the reads that ended at or after a launch's earliest news, with the forces from the
-        # start of the first of them on.
-        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
-        is_force, launch = F.col("feed") == "force_readings", F.col("launch_id").alias("launch")
-        is_needed = [F.col("launch_id") == F.col("launch"), F.col("minute") >= F.col("since")]
-        news = (
-            index.where(F.col("batch") == batch_id)
-            .groupBy(launch)
-            .agg(F.min("minute").alias("since"))
-        )
-        read_entries = index.where(~is_force).join(news, is_needed, "left_semi")
+    def update(batch: DataFrame, _: int) -> None:
+        # Redo the reads that ended at or after a launch's news, with the forces from the start of
+        # the first of them on.
+        messages, launches = split_batch(spark, batch)
+        messages, is_force = with_places(messages, "arrived_at"), F.col("feed") == "force_readings"
+        spans = launches.select("launch_id", F.col("news_at").alias("since"), "last_at")
         reads = (
-            read_journal(read_entries, f"{state_dir}/journal")
+            read_since(spans, readings_dir, messages.schema, "arrived_at")
+            .unionByName(messages)
+            .where(~is_force)
             .select("launch_id", "seq", "asked_at", "arrived_at", "temp1_c")
             .distinct()
             .checkpoint()
         )
-        starts = (
-            reads.withColumn("asked_minute", F.window("asked_at", "1 minute")["start"])
-            .groupBy(launch)
-            .agg(F.min("asked_minute").alias("since"))
+        read_spans = reads.groupBy("launch_id").agg(
+            F.min("asked_at").alias("since"), F.max("arrived_at").alias("last_at")
         )
-        force_entries = index.where(is_force).join(starts, is_needed, "left_semi")
-        readings = read_journal(force_entries, f"{state_dir}/journal")
-        entries = force_entries.unionByName(read_entries)
-        long_launches = oversized_groups(entries, ["launch_id"], frequency="messages")
+        readings = (
+            read_since(read_spans, readings_dir, messages.schema, "arrived_at")
+            .unionByName(messages)
+            .where(F.col("counts").isNotNull())
+        )
+        launch_ids = readings.select("launch_id").union(reads.select("launch_id"))
 
         # Counts fall under load, so the least count is the greatest force.
         zero, count = F.col("zero_counts"), F.col("count")
-        zeros = (
-            index.where(is_force)
-            .groupBy("launch_id")
-            .agg(F.min_by("counts", "seq").alias("zero_counts"))
-        )
         pairs = (
-            _counts_during_reads(reads, readings.where(F.col("counts").isNotNull()), long_launches)
-            .join(zeros.hint("rebalance"), "launch_id", "left")
+            _counts_during_reads(reads, readings, oversized_groups(launch_ids, ["launch_id"]))
+            .join(launches, "launch_id")
             .select(
                 "launch_id",
                 "seq",
@@ -395,20 +451,26 @@ def stream_force_during_reads(
                 F.when(zero.isNotNull(), count).otherwise(0).alias("force_count"),
                 ((zero - F.try_divide("total", count)) / COUNTS_PER_NEWTON).alias("mean_force_n"),
                 ((zero - F.col("least")) / COUNTS_PER_NEWTON).alias("max_force_n"),
+                "arrived_at",
             )
         )
-        pairs.write.mode("overwrite").parquet(f"{output_dir}/force_during_reads/batch={batch_id}")
+        pairs = with_places(pairs, "arrived_at")
+        old_pairs = read_since(spans, pairs_dir, pairs.schema, "arrived_at")
+        replace_rows(old_pairs, pairs, pairs_dir, PARTITIONS)
+        history = messages.hint("rebalance", *PARTITIONS).write.mode("append")
+        history.partitionBy(PARTITIONS).parquet(readings_dir)
 
     (
-        forces.unionByName(temps, allowMissingColumns=True)
-        .writeStream.foreachBatch(update)
+        with_launch_states(forces.unionByName(temps, allowMissingColumns=True))
+        .writeStream.outputMode("update")
+        .foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    changes = spark.read.parquet(f"{output_dir}/force_during_reads")
-    return current_rows(changes, ["launch_id", "seq"])
+    stored = spark.read.schema(FORCE_DURING_READS).parquet(make_folder(spark, pairs_dir))
+    return stored.drop(*PARTITIONS)
 
 
 def _counts_during_reads(
@@ -443,6 +505,7 @@ def _counts_during_reads(
         .agg(
             F.max(F.when(is_end, F.col("seq"))).alias("seq"),
             F.max("temp1_c").alias("temp1_c"),
+            F.min("at").alias("at"),
             F.count("counts").alias("count"),
             F.sum(F.col("counts").cast("double")).alias("total"),
             F.min("counts").alias("least"),
@@ -450,7 +513,7 @@ def _counts_during_reads(
         .checkpoint()
     )
     spans = segments.groupBy("launch_id", "seq", "temp1_c").agg(
-        F.min("segment").alias("start"), F.max("segment").alias("stop")
+        F.min("segment").alias("start"), F.max("segment").alias("stop"), F.max("at").alias("at")
     )
 
     def block_of(segment: Column) -> Column:
@@ -476,7 +539,7 @@ def _counts_during_reads(
         spans.withColumn("level", each_level)
         .withColumn("block", F.explode(F.array_compact(F.array(left_edge, right_edge))))
         .join(blocks, ["launch_id", "level", "block"])
-        .groupBy("launch_id", "seq", "temp1_c")
+        .groupBy("launch_id", "seq", "temp1_c", F.col("at").alias("arrived_at"))
         .agg(*merged)
     )
 
@@ -490,11 +553,11 @@ def stream_overload_windows(
 ) -> DataFrame:
     """Warn when a rig's force stays above its alarm level within a sliding second.
 
-    A late zero can also take warnings back, so those of a rig are replaced minute by minute.
+    A late zero can also take warnings back.
     """
-    ensure_checkpoint_dir(spark)
-    output_dir = output_dir or new_shared_folder(spark, "overload-windows")
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "overload-windows")
     state_dir = state_dir or f"{output_dir}/state"
+    warnings_dir, readings_dir = f"{output_dir}/overload_windows", f"{state_dir}/readings"
     forces = (
         spark.readStream.schema(FORCE_READINGS)
         .options(**FILE_SOURCE)
@@ -503,57 +566,57 @@ def stream_overload_windows(
         .drop("axes")
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         rigs = spark.read.schema(RIGS).parquet(f"{data_dir}/rigs.parquet")
-        index = append_to_journal(batch, batch_id, f"{state_dir}/journal")
-        minute, one_minute = F.col("minute"), F.lit(timedelta(minutes=1))
-        launches = index.groupBy("launch_id").agg(
-            F.min_by("counts", "seq").alias("zero_counts"),
-            F.min(F.when(F.col("batch") == batch_id, minute)).alias("first_new_minute"),
-        )
-        # A window that starts in one minute may end in the next.
-        changed = (
-            index.join(launches, "launch_id")
-            .where(minute >= F.col("first_new_minute"))
-            .select("rig_id", F.explode(F.array(minute - one_minute, minute)).alias("minute"))
-            .distinct()
-            .checkpoint()
-        )
-        needed = changed.withColumn("minute", F.explode(F.array(minute, minute + one_minute)))
-        entries = index.join(needed, ["rig_id", "minute"], "left_semi")
+        messages, launches = split_batch(spark, batch)
+        messages = with_places(messages, "arrived_at")
+        launches = launches.withColumn("since", F.col("news_at") - F.lit(OVERLOAD_WINDOW))
+        spans = launches.select("launch_id", "since", "last_at")
 
         force = (F.col("zero_counts") - F.col("counts")) / COUNTS_PER_NEWTON
         sliding_second = F.window("arrived_at", "1 second", "500 milliseconds")
-        warnings = (
-            read_journal(entries, f"{state_dir}/journal")
+        changed = (
+            read_since(spans, readings_dir, messages.schema, "arrived_at")
+            .unionByName(messages)
             .select("launch_id", "seq", "rig_id", "arrived_at", "counts")
             .distinct()
             .join(rigs, "rig_id")
-            .join(launches.hint("rebalance"), "launch_id")
-            .where(force.isNotNull())
+            .join(launches, "launch_id")
             .withColumn("window_start", sliding_second["start"])
-            .groupBy("rig_id", "window_start")
+            .where(F.col("window_start") >= F.col("since"))
+            .groupBy("rig_id", "window_start", "launch_id")
             .agg(
                 F.count_if(force > F.col("force_limit_n")).alias("over_count"),
-                F.count("*").alias("force_count"),
+                F.count(force).alias("force_count"),
                 F.max(force).alias("max_force_n"),
             )
+            .checkpoint()
+        )
+        parts = _update_window_parts(changed, ["launch_id"], f"{state_dir}/window_parts")
+        warnings = (
+            parts.groupBy(_RIG_WINDOW)
+            .agg(
+                F.sum("over_count").alias("over_count"),
+                F.sum("force_count").alias("force_count"),
+                F.max("max_force_n").alias("max_force_n"),
+            )
             .where(F.col("over_count") >= LEAST_OVERLOADS)
-            .withColumn("minute", F.window("window_start", "1 minute")["start"])
-            .join(changed, ["rig_id", "minute"], "left_semi")
-            .unionByName(changed.withColumn("is_tombstone", F.lit(True)), allowMissingColumns=True)
         )
-        warnings.write.mode("overwrite").parquet(f"{output_dir}/overload_windows/batch={batch_id}")
+        upsert(warnings, parts.select(_RIG_WINDOW), warnings_dir, PARTITIONS)
+        history = messages.hint("rebalance", *PARTITIONS).write.mode("append")
+        history.partitionBy(PARTITIONS).parquet(readings_dir)
 
     (
-        forces.writeStream.foreachBatch(update)
+        with_launch_states(forces)
+        .writeStream.outputMode("update")
+        .foreachBatch(update)
         .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(**trigger)
         .start()
         .awaitTermination()
     )
-    changes = spark.read.parquet(f"{output_dir}/overload_windows")
-    return current_rows(changes, ["rig_id", "minute"]).drop("minute")
+    stored = spark.read.schema(OVERLOAD_WINDOWS).parquet(make_folder(spark, warnings_dir))
+    return stored.drop(*PARTITIONS)
 
 
 def stream_folder_report(
@@ -565,41 +628,66 @@ def stream_folder_report(
 ) -> DataFrame:
     """Keep each folder's averages current as run files land and are uploaded again.
 
-    A file is parsed once, when it lands, into one row of ``file_measures``. Of a run's rows there
-    the highest revision wins, even if a lower one came later. The tables ``folder_report`` and
-    ``skipped_files`` are refreshed from those. Channels are taken by name in both layouts.
+    A file is parsed once, when it lands, into its run's row of ``file_measures``, where the highest
+    revision wins. Unreadable ones are also listed in ``skipped_files``. Sums are kept per folder
+    and shelf of runs, so a batch reads the shelves that it touches and not whole folders. Channels
+    are taken by name in both layouts.
     """
-    output_dir = output_dir or new_shared_folder(spark, "live-folder-report")
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or state_dir or new_shared_folder(spark, "live-folder-report")
     state_dir = state_dir or f"{output_dir}/state"
+    files_dir, sums_dir = f"{output_dir}/file_measures", f"{state_dir}/folder_sums"
     uploads = (
         spark.readStream.schema(RUN_FILES)
         .options(**FILE_SOURCE)
         .parquet(f"{data_dir}/{{run_files.parquet}}")
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         csv_files = latest_revisions(batch).where(F.col("file_name").endswith(".csv"))
-        lines_dir = new_shared_folder(spark, "lines")
-        parse_lines(split_lines(csv_files)).write.parquet(lines_dir)
-        lines = spark.read.parquet(lines_dir)
-
+        lines = parse_lines(split_lines(csv_files)).drop("line").persist()
         catalog = latest_revisions(batch.select("run_id", "revision", "folder", "file_name"))
         measures = measure_runs(lines.where(F.col("is_sample"))).select("run_id", *MEASURES)
-        landed = file_statuses(catalog, lines).join(measures, "run_id", "left")
-        landed.write.mode("overwrite").parquet(f"{output_dir}/file_measures/batch={batch_id}")
+        landed = (
+            file_statuses(catalog, lines)
+            .join(measures, "run_id", "left")
+            .withColumn("shelf", shelf_of("run_id"))
+            .checkpoint()
+        )
+        lines.unpersist()
 
-        files = latest_revisions(spark.read.parquet(f"{output_dir}/file_measures"))
-        is_readable = F.col("layout").isNotNull()
-        report = (
+        stored = read_partitions(landed.select("shelf"), files_dir, landed.schema)
+        candidates = stored.unionByName(landed)
+        files, is_readable = latest_revisions(candidates).checkpoint(), F.col("layout").isNotNull()
+
+        # A new revision may move its run out of a folder, whose sums then change as well.
+        bucket = F.pmod(F.hash("folder"), FOLDER_BUCKETS).alias("bucket")
+        touched = candidates.join(landed, "run_id", "left_semi").select("folder", "shelf", bucket)
+        touched = touched.distinct().checkpoint()
+        sums = (
             files.where(is_readable)
-            .groupBy("folder")
-            .agg(F.count("*").alias("file_count"), *lab_averages(counted=F.lit(True)))
+            .groupBy("folder", "shelf")
+            .agg(*[total.alias(name) for name, total in lab_sums().items()])
+            .join(touched, ["folder", "shelf"])
         )
-        report.write.mode("overwrite").parquet(f"{output_dir}/folder_report")
+        upsert(sums, touched, sums_dir, ["bucket"])
+        report = (
+            read_partitions(touched.select("bucket"), sums_dir, sums.schema)
+            .join(touched, "folder", "left_semi")
+            .groupBy("folder", "bucket")
+            .agg(
+                F.sum("runs").alias("file_count"),
+                *lab_averages({name: F.sum(name) for name in lab_sums()}),
+            )
+        )
+        upsert(report, touched.drop("shelf"), f"{output_dir}/folder_report", ["bucket"])
+
         skipped_files = files.where(~is_readable).select(
-            "run_id", "folder", "file_name", F.col("status").alias("reason")
+            "run_id", "folder", "file_name", F.col("status").alias("reason"), "shelf"
         )
-        skipped_files.write.mode("overwrite").parquet(f"{output_dir}/skipped_files")
+        upsert(skipped_files, files["run_id", "shelf"], f"{output_dir}/skipped_files", ["shelf"])
+        # This comes last, so that a replayed batch still sees the folders that its runs have left.
+        replace_rows(stored, files, files_dir, ["shelf"])
 
     (
         uploads.writeStream.foreachBatch(update)
@@ -608,4 +696,5 @@ def stream_folder_report(
         .start()
         .awaitTermination()
     )
-    return spark.read.parquet(f"{output_dir}/folder_report")
+    report_dir = make_folder(spark, f"{output_dir}/folder_report")
+    return spark.read.schema(FOLDER_REPORT).parquet(report_dir).drop("bucket")

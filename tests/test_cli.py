@@ -94,11 +94,25 @@ def test_strict_ingest_stores_no_samples(lab, tmp_path, capsys):
 
 def test_a_logger_takes_input_output_and_state(spark, data_root, tmp_path):
     folders = ["--output", f"{tmp_path}/out", "--state", f"{tmp_path}/state"]
-    assert main(["acquire-regulated", "--input", f"{data_root}/sf0.001", *folders]) == 0
+    assert main(["acquire-regulated", "-c", "--input", f"{data_root}/sf0.01", *folders]) == 0
+    console = "".join(part.read_text() for part in tmp_path.glob("out/console/*/part-*"))
+    assert "Logging data to output_" in console and "Aksijalna sila: " in console
     assert list(tmp_path.glob("out/files/*/output_*.csv"))
     assert (tmp_path / "state/progress/commits/0").exists()
 
 
+def test_a_state_folder_needs_an_output_folder(capsys):
+    assert main(["acquire-constant", "--input", "tables", "--state", "state"]) == 1
+    assert "--state needs --output" in capsys.readouterr().err
+
+
+def test_an_empty_folder_is_reported_with_zeros(spark, tmp_path, capsys):
+    (tmp_path / "trial").mkdir()
+    assert main(["report", f"{tmp_path}/trial", "--output", f"{tmp_path}/out"]) == 0
+    assert "CSV datoteka: 0\nProsječna najviša aksijalna sila: 0.0\n" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/out/report").first()[1:] == (0, 0.0, 0.0, 0.0, 0.0)
+
+
 def test_any_job_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*JOBS]

@@ -34,18 +34,17 @@ def test_a_folder_gives_its_own_files_once(spark, tmp_path):
     assert loaded == ["_old.csv", "run [1] 100%+.csv"]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**20, 2_500])
-def test_files_read_alike_whole_and_in_splits(spark, odd_dir, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("part_bytes", [2**20, 2_500, 61])
+def test_files_read_alike_whole_and_in_splits(spark, odd_dir, tmp_path, part_bytes):
     for upload in stated(odd_dir, "latest_files").to_pylist():
         if upload["file_name"].endswith(".csv"):
             (tmp_path / f"a+b %20 {upload['run_id']}.csv").write_bytes(upload["content"])
     run_id = F.regexp_extract("run_id", r"a\+b %20 (\d+)\.csv", 1).cast("long")
+    marked = b"\xef\xbb\xbf" + run_file("L5", *["0.5,1,,,"] * 500)
+    (tmp_path / "a+b %20 999.csv").write_bytes(marked)
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
-    try:
-        _, lines = load_folders(spark, [str(tmp_path)], whole_file_bytes)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files, lines = load_folders(spark, [str(tmp_path)], part_bytes)
+    assert files.where(run_id == 999).first().status == "unknown_header"
     lines = lines.withColumn("run_id", run_id)
     good, bad = stated(odd_dir, "ingest_run_files"), stated(odd_dir, "bad_line_quarantine")
     assert_same_rows(lines.where(F.col("is_sample")).select(good.column_names), good)

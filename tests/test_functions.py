@@ -51,7 +51,7 @@ def averages_of(spark, groups):
     flat = [(number, value) for number, values in enumerate(groups) for value in values]
     rows = spark.createDataFrame(flat, "n int, x double").repartition(7)
     measured = rows.withColumns({measure: F.col("x") for measure in reports.MEASURES})
-    averages = measured.groupBy("n").agg(*reports.lab_averages(counted=F.lit(True)))
+    averages = measured.groupBy("n").agg(*reports.lab_averages(reports.lab_sums()))
     return [row["avg_max_force_n"] for row in records(averages, "n")]
 
 

@@ -100,8 +100,8 @@ def test_axes_row_of_a_diagram(spark, lab, tmp_path):
     charts.regulation_diagram(spark, lab, str(tmp_path))
     [axes] = records(spark.read.parquet(f"{tmp_path}/axes"))
     assert (axes["setpoint_n"], axes["breakthrough_t_s"]) == (40.0, 0.6)
-    assert axes["force_ticks"] == [0, 10, 20, 30, 40, 50]
-    assert axes["temperature_ticks"] == [20, 25, 30]
+    assert axes["force_ticks"] == {"first": 0, "last": 50, "step": 10}
+    assert axes["temperature_ticks"] == {"first": 20, "last": 30, "step": 5}
 
 
 @pytest.mark.parametrize(("cut", "kept"), [(False, [5, 2, 4]), (True, [3, 1, 3])])

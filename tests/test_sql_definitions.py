@@ -14,10 +14,12 @@ ORDER_DEPENDENT = [
     "align_channels",
     "backfill_session_logs",
     "breakthrough_lag",
+    "breakthrough_rule_backtest",
     "chart_downsample",
     "common_horizon",
     "compare_force",
     "drill_depth_and_work",
+    "drill_wear_trend",
     "export_run_csv",
     "feed_delivery_audit",
     "feed_latch",
@@ -26,6 +28,7 @@ ORDER_DEPENDENT = [
     "outlier_runs",
     "peck_cycles",
     "regulation_diagram",
+    "repair_run_signals",
     "resample_runs",
     "rig_baseline_chart",
     "rig_noise_floor",
@@ -44,6 +47,7 @@ ORDER_DEPENDENT = [
 # These take decisions from their data before they return, so no rows is a case of its own.
 EAGER = [
     "acquire_constant_feed",
+    "archive_logged_sessions",
     "classify_specimen",
     "compact_run_archive",
     "curve_warp_distance",

@@ -8,14 +8,20 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from boretrace.plans import archive, charts, feeds, sessions
+from boretrace.plans import archive, charts, feeds, reports, sessions
+from boretrace.sources.run_files import load_uploads
 from tests.support import (
+    OFF,
+    ON,
     assert_same_rows,
+    frame,
     hole,
     listed_run,
+    message,
     records,
     run_file,
     stated,
+    upload,
     write_tables,
 )
 
@@ -37,8 +43,9 @@ def skipped(spark, output):
 def test_ingest_quarantines_and_is_repeatable(spark, odd_dir, tmp_path):
     for _ in range(2):
         archive.ingest_run_files(spark, odd_dir, str(tmp_path))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/samples"), stated(odd_dir, "ingest_run_files"))
-    bad_lines = spark.read.parquet(f"{tmp_path}/bad_lines")
+    samples = spark.read.parquet(f"{tmp_path}/samples").drop("shelf")
+    assert_same_rows(samples, stated(odd_dir, "ingest_run_files"))
+    bad_lines = spark.read.parquet(f"{tmp_path}/bad_lines").drop("shelf")
     assert_same_rows(bad_lines, stated(odd_dir, "bad_line_quarantine"))
     assert skipped(spark, tmp_path) == unreadable_files(odd_dir)
 
@@ -87,8 +94,119 @@ def test_a_stopped_merge_is_invisible_and_a_repeated_one_changes_nothing(
     summary = archive.upsert_run_archive(spark, odd_dir, str(tmp_path))
     assert_same_rows(summary, stated(odd_dir, "upsert_run_archive"))
     merged = archive.archived_samples(spark, str(tmp_path)).toArrow()
+    files = set(tmp_path.rglob("*"))
     archive.upsert_run_archive(spark, odd_dir, str(tmp_path))
     assert_same_rows(archive.archived_samples(spark, str(tmp_path)), merged)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_only_a_newer_revision_changes_a_merged_run(spark, tmp_path):
+    def merge(revision):
+        tables = {"run_files": [upload(7, f"0.5,{revision},,,", revision=revision)]}
+        data_dir = write_tables(tmp_path / str(revision), tables)
+        [row] = records(archive.upsert_run_archive(spark, data_dir, f"{tmp_path}/out"))
+        return row["action"], row["max_force_n"]
+
+    assert [merge(2), merge(1), merge(3)] == [("inserted", 2.0), ("kept", 2.0), ("replaced", 3.0)]
+
+
+def test_an_earlier_ingest_survives_a_later_one(spark, tmp_path):
+    first = [upload(1, "0.5,1,,,"), upload(2, "0.5,2,,,", "0.6,2,,,"), upload(5000, "0.5,5,,,")]
+    second = [upload(2, "0.5,20,,,"), upload(3, "0.5,3,,,"), upload(5000)]
+    for name, uploads in (("first", first), ("second", second)):
+        data_dir = write_tables(tmp_path / name, {"run_files": uploads})
+        samples = archive.ingest_run_files(spark, data_dir, f"{tmp_path}/out")
+    assert sorted(samples.select("run_id", "force_n").collect()) == [(1, 1.0), (2, 20.0), (3, 3.0)]
+
+
+def test_every_axis_has_its_ticks_however_wide_it_is(spark, tmp_path):
+    uploads = [upload(1, "0.1,1000001,,,", "0.2,,21,20,"), upload(2, "0,1,,,", "0.1,4e11,9,8,")]
+    data_dir = write_tables(tmp_path / "in", {"run_files": uploads})
+    charts.constant_feed_diagram(spark, data_dir, str(tmp_path))
+    axes = spark.read.parquet(f"{tmp_path}/axes").select("force_ticks", "temperature_ticks")
+    assert sorted(axes.collect()) == [
+        ((0, 4e11 + 10, 10), (20, 4e11 + 10, 5)),
+        ((1_000_000, 1_000_010, 10), (20, 1_000_010, 5)),
+    ]
+
+
+def test_lines_of_an_unwanted_layout_are_not_parsed(spark):
+    uploads = frame(spark, "run_files", [upload(1, "0.5,1,,,", "0.6,1,,,")])
+    _, lines = load_uploads(uploads, layouts=["L6"])
+    assert lines.select("layout", "row_no").collect() == [("L5", 0)]
+
+
+def test_a_run_whose_date_changes_is_stored_once(spark, tmp_path):
+    for name, runs in (("unlisted", []), ("listed", [listed_run(1)])):
+        tables = {"runs": runs, "run_samples": hole(1, force_n=[1.0, 2.0])}
+        data_dir = write_tables(tmp_path / name, tables)
+        dates = archive.compact_run_archive(spark, data_dir, f"{tmp_path}/out")
+    assert dates.select("start_date", "row_count").collect() == [(date(2025, 1, 1), 3)]
+
+
+def one_session(launch_id, on_s):
+    """A launch with a zero, and a session from ``on_s`` with a force of 2 N and an OFF."""
+    forces = [message(launch_id, 1, 0, axes=[0, 0, 0])]
+    forces.append(message(launch_id, 2, on_s + 1, axes=[0, 0, -2_000_000]))
+    signals = [message(launch_id, 5, on_s, code=ON), message(launch_id, 6, on_s + 3, code=OFF)]
+    launches = [{"launch_id": launch_id, "rig_id": "rig-a", "logger": "constant"}]
+    return {"logger_launches": launches, "force_readings": forces, "control_signals": signals}
+
+
+def test_a_backfill_keeps_other_launches_and_moves_its_own(spark, tmp_path):
+    day = 86_400
+    for step, (launch_id, on_s) in enumerate([(1, 10), (2, day), (3, 2 * day), (2, 2 * day)]):
+        data_dir = write_tables(tmp_path / str(step), one_session(launch_id, on_s))
+        logs = sessions.backfill_session_logs(spark, data_dir, f"{tmp_path}/out")
+    days = logs.groupBy("launch_id", F.day("start_date")).count().collect()
+    assert sorted(days) == [(1, 1, 2), (2, 3, 2), (3, 3, 2)]
+
+
+def test_live_sessions_join_the_archive(spark, odd_dir, tmp_path):
+    merged = sessions.archive_logged_sessions(spark, odd_dir, str(tmp_path)).toArrow()
+    closed = stated(odd_dir, "stream_session_features").filter(pc.field("state") == "closed")
+    live = merged.filter(pc.field("origin") == "live")
+    same = live.rename_columns({"source_id": "launch_id", "started_at": "start_at"})
+    closed = closed.drop_columns(["state", "end_at"])
+    assert_same_rows(same.select(closed.column_names), closed)
+    assert sorted(live["run_id"].to_pylist()) == list(range(-closed.num_rows, 0))
+    assert merged.num_rows == 120 + closed.num_rows
+
+    kept = spark.read.parquet(f"{tmp_path}/run_samples.parquet").where(F.col("run_id") >= 0)
+    assert_same_rows(kept.drop("shelf"), stated(odd_dir, "clean_samples").drop_columns("is_marker"))
+    reasons = column(spark.read.parquet(f"{tmp_path}/left_out_sessions"), "reason")
+    assert set(reasons) == {"launch_unlisted", "no_zero", "still_open"}
+    assert len(reasons) == stated(odd_dir, "control_sessions").num_rows - closed.num_rows
+
+
+def test_a_session_is_reported_once_however_often_it_is_merged(spark, tmp_path):
+    def merge(step, launch_id, on_s):
+        data_dir = write_tables(tmp_path / str(step), one_session(launch_id, on_s))
+        merged = sessions.archive_logged_sessions(spark, data_dir, f"{tmp_path}/out")
+        return sorted(merged.select("source_id", "run_id", "row_count").collect())
+
+    assert merge(0, 1, on_s=10) == merge(1, 1, on_s=10) == [(1, -1, 2)]
+    assert merge(2, 2, on_s=10) == [(1, -1, 2), (2, -2, 2)]
+    assert merge(3, 2, on_s=8) == [(1, -1, 2), (2, -3, 2)]
+    assert reports.run_report(spark, f"{tmp_path}/out", by=()).first() == (2, 2.0, 2.0, 0.0, 0.0)
+    assert spark.read.parquet(f"{tmp_path}/out/run_samples.parquet").count() == 4
+
+
+def test_repairs_are_recorded_and_a_rerun_keeps_other_runs(spark, tmp_path):
+    forces = [0.25] * 4 + [30.0] + [0.25] * 4 + [1.25] * 2
+    for run_id in (1, 2, 2):
+        rows = hole(run_id, force_n=forces, temp1_c=[21.0] * 10 + [22.0])
+        data_dir = write_tables(tmp_path / str(run_id), {"run_samples": rows})
+        repaired = archive.repair_run_signals(spark, data_dir, f"{tmp_path}/out")
+    found = records(repaired, "run_id", "row_no")
+    assert [row["force_n"] for row in found] == ([0.0] * 9 + [1.0, 1.0, None]) * 2
+    assert [row["temp1_c"] for row in found] == ([21.0] + [None] * 9 + [22.0, None]) * 2
+    repairs = spark.read.parquet(f"{tmp_path}/out/repairs")
+    assert sorted(repairs.groupBy("reason", "old_value", "new_value").count().collect()) == [
+        ("frozen_probe", 21.0, None, 18),
+        ("spike", 30.0, 0.25, 2),
+    ]
+    assert column(reports.run_features(spark, f"{tmp_path}/out"), "max_force_n") == [1.0, 1.0]
 
 
 def test_compaction_replaces_the_dates_it_is_given(spark, tmp_path):
@@ -134,7 +252,7 @@ def test_backfill_doubles_nothing_and_lists_refused_launches(spark, odd_dir, tmp
         logs = sessions.backfill_session_logs(spark, odd_dir, str(tmp_path))
     assert_same_rows(logs, stated(odd_dir, "backfill_session_logs"))
     refused = stated(odd_dir, "zero_reference").filter(pc.field("status") != "ok")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/refused_launches"), refused)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/refused_launches").drop("shelf"), refused)
 
 
 def test_torn_packets_are_kept_with_their_bytes(spark, odd_dir, tmp_path):

@@ -1,34 +1,52 @@
 """The streams give the batch answer however their input is ordered, cut and interrupted."""
 
-from collections import defaultdict
-from datetime import datetime, timedelta
+import re
+from collections import Counter, defaultdict
+from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from boretrace.catalog import JOBS
 from boretrace.sources.run_files import ENCODING, HEADERS, LAYOUTS
+from boretrace.sources.schemas import SCHEMAS
+from boretrace.sources.tables import SHELF_BITS
 from boretrace.streaming import loggers
-from boretrace.streaming.journal import current_rows
+from boretrace.streaming.late_data import PERIOD_S
 from tests import odd_lab
-from tests.support import assert_same_rows, query, side_by_side, stated, write_tables
+from tests.support import (
+    ON,
+    assert_same_rows,
+    at,
+    message,
+    query,
+    run_file,
+    side_by_side,
+    stated,
+    upload,
+    write_tables,
+)
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__.startswith("boretrace.streaming")]
-LOOKUPS = ("rigs", "logger_launches")
+MONITORS = [name for name in STREAMS if JOBS[name].__module__.endswith("monitors")]
 LOGGERS = {"acquire_constant_feed": "L5", "acquire_regulated_force": "L6"}
 
 
 def deliveries(tables):
     """Three deliveries. Most launches send in time order; a few messages, and all of every third
-    launch, come at random.
+    launch, come at random. Every fifth launch is listed only with the last delivery.
     """
     random, parts = Random(2), [defaultdict(list) for _ in range(3)]
     for table, rows in tables.items():
         for row in rows:
-            part = 0 if table in LOOKUPS else random.randrange(3)
+            part = 0 if table == "rigs" else random.randrange(3)
+            if table == "logger_launches":
+                part = 0 if row["launch_id"] % 5 else 2
             if "arrived_at" in row and row["launch_id"] % 3 and random.random() < 0.995:
                 part = min((row["arrived_at"] - odd_lab.START) // timedelta(seconds=27.2), 2)
             parts[part][table].append(row)
@@ -105,10 +123,10 @@ def test_refused_launches_and_torn_packets_are_listed(name, spark, interrupted,
     refused = zeros.filter(pc.bit_wise_and(pc.field("launch_id"), 1) == 1)
     assert refused.num_rows > 0
     listed = spark.read.parquet(f"{output}/refused_launches")
-    assert_same_rows(current_rows(listed, ["launch_id"]), refused)
+    assert_same_rows(listed.drop("shelf"), refused)
     torn = "SELECT DISTINCT * FROM feed_packets WHERE octet_length(payload) NOT IN (0, 4)"
     kept = spark.read.parquet(f"{output}/bad_packets")
-    assert_same_rows(current_rows(kept, ["launch_id", "seq"]), query(odd_dir, torn))
+    assert_same_rows(kept.drop("shelf"), query(odd_dir, torn))
 
 
 @pytest.mark.parametrize("name", ["live_echo"])
@@ -133,21 +151,17 @@ def test_only_files_whose_latest_revision_is_unreadable_stay_skipped(
 
 
 def test_a_late_signal_renames_its_session_and_leaves_other_launches_alone(spark, tmp_path):
-    def message(launch_id, seq, **values):
-        at = datetime(2026, 5, 1) + timedelta(seconds=seq)
-        return {"launch_id": launch_id, "seq": seq, "rig_id": "rig-a", "arrived_at": at, **values}
-
     on_time = {
         "logger_launches": [{"launch_id": launch, "logger": "constant"} for launch in (1, 2)],
-        "control_signals": [message(launch, 5, code=b"\1\0") for launch in (1, 2)],
-        "force_readings": [message(x, seq, axes=[0, 0, 0]) for x in (1, 2) for seq in (3, 7)],
+        "control_signals": [message(launch, 5, 5, code=ON) for launch in (1, 2)],
+        "force_readings": [message(x, seq, seq, axes=[0, 0, 0]) for x in (1, 2) for seq in (3, 7)],
     }
     output_dir = f"{tmp_path}/out"
     loggers.acquire_constant_feed(spark, write_tables(tmp_path / "in", on_time), output_dir)
     [other] = tmp_path.glob("out/files/2/*")
     written_at = other.stat().st_mtime_ns
 
-    late = {"control_signals": [message(1, 2, code=b"\1\0")]}
+    late = {"control_signals": [message(1, 2, 2, code=ON)]}
     rows = loggers.acquire_constant_feed(spark, write_tables(tmp_path / "in", late, 1), output_dir)
     assert sorted(rows.select("launch_id", "t_s").collect()) == [(1, 1.0), (1, 2.0), (2, 2.0)]
     assert sorted(file.name for file in tmp_path.glob("out/files/1/*")) == [
@@ -155,3 +169,93 @@ def test_a_late_signal_renames_its_session_and_leaves_other_launches_alone(spark
         "output_20260501_000005.csv.superseded-1",
     ]
     assert other.stat().st_mtime_ns == written_at
+
+
+def test_a_launch_that_is_listed_after_its_last_message_gets_its_file(spark, tmp_path):
+    messages = {
+        "control_signals": [message(1, 1, 5, code=ON)],
+        "force_readings": [message(1, seq, seq, axes=[0, 0, -seq]) for seq in (3, 7)],
+    }
+    listing = {"logger_launches": [{"launch_id": 1, "logger": "constant", "echo": True}]}
+    for part, tables in enumerate([messages, listing]):
+        data_dir = write_tables(tmp_path / "in", tables, part)
+        loggers.acquire_constant_feed(spark, data_dir, f"{tmp_path}/out", continuous=True)
+    [file] = tmp_path.glob("out/files/1/*")
+    assert file.read_bytes() == run_file("L5", "2.0,4.0E-6,,,")
+    assert "".join(part.read_text() for part in tmp_path.glob("out/console/*/part-*")) == (
+        "PLC Start Logging Signal Received (True)\n"
+        "Logging data to output_20260501_000005.csv\n"
+        "Vrijeme: 2.00 s, Aksijalna sila: 0.000004 N\n"
+    )
+
+
+@pytest.fixture(scope="module")
+def without_files(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("no-files")
+    for table in SCHEMAS:
+        (folder / f"{table}.parquet").mkdir()
+    return side_by_side(request, lambda name: JOBS[name](spark, str(folder)).toArrow())
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_folders_without_files_give_a_typed_empty_result(name, without_files, empty_dir):
+    assert_same_rows(without_files[name].result(), stated(empty_dir, name))
+
+
+def steady_delivery(part):
+    """The next ten minutes of one hot, overloaded session that never ends, and 20 new files."""
+    seconds = [(seq, seq - 1) for seq in range(PERIOD_S * part + 1, PERIOD_S * (part + 1) + 1)]
+    first_run = part << SHELF_BITS
+    tables = {
+        "force_readings": [message(1, *x, axes=[0, 0, -20_000_000 * (x[0] > 1)]) for x in seconds],
+        "temp_readings": [message(1, *x, asked_at=at(x[1]), ch1_c=50.0) for x in seconds[::4]],
+        "feed_packets": [message(1, *x, payload=bytes(4)) for x in seconds[::2]],
+        "run_files": [upload(first_run + n, "1,2,,,", folder=f"day {part}") for n in range(20)],
+    }
+    if part == 0:
+        tables["rigs"] = [{"rig_id": "rig-a", "force_limit_n": 10.0}]
+        tables["logger_launches"] = [{"launch_id": 1, "logger": "regulation", "echo": True}]
+        tables["control_signals"] = [message(1, 1, 0, code=ON)]
+    return tables
+
+
+@pytest.fixture(scope="module")
+def steady(request, spark, tmp_path_factory):
+    """Each job gets ten deliveries in order. The values are its final rows, its input, and per
+    delivery the rows in the table files that it opened and in those that it wrote.
+    """
+    session, read, opened = spark.newSession(), DataFrameReader.parquet, Counter()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+
+    def rows_in(files):
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    def read_and_count(reader, *paths, **options):
+        for path in paths:
+            if partition := re.fullmatch(r"file:(.*)/out/.*=.*", path):
+                opened[partition[1]] += rows_in(Path(path.removeprefix("file:")).glob("*.parquet"))
+        return read(reader, *paths, **options)
+
+    def run(name):
+        folder, costs = tmp_path_factory.mktemp(name), []
+        for part in range(10):
+            data_dir = write_tables(folder / "in", steady_delivery(part), part)
+            before = set(folder.glob("out/**/*.parquet"))
+            rows = JOBS[name](session, data_dir, f"{folder}/out")
+            written = set(folder.glob("out/**/*.parquet")) - before
+            costs.append((opened.pop(str(folder), 0), rows_in(written)))
+        return rows.toArrow(), data_dir, costs
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", read_and_count)
+        return side_by_side(request, run)
+
+
+# One logger stands for the others, which share its tables and its way of resuming.
+@pytest.mark.parametrize("name", ["acquire_regulated_force", *MONITORS])
+def test_batches_in_order_cost_the_same_however_much_came_before(name, steady):
+    rows, data_dir, costs = steady[name].result()
+    assert_same_rows(rows, stated(data_dir, name))
+    # Folders that share a bucket add a row each.
+    assert all(cost == pytest.approx(costs[2], abs=6) for cost in costs[2:]), costs
+    assert min(costs[2]) > 0
