@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from boretrace.llm import batching, decontamination, filters, near_duplicates, repeats
 from boretrace.sources.storage import new_shared_folder
 
-# A language must hold this share of the evidence; texts in none of the learned ones fall short.
-LEAST_LANGUAGE_SCORE = 0.3
+# Texts in a script that no learned language uses fall short of this; a single shared word does not.
+LEAST_LANGUAGE_SCORE = 0.2
 # Short enough for any passage of more than 50 words at five bytes a word, spaces included.
 REPEAT_BYTES = 250
 SEQUENCE_TOKENS = 4096
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are in none of them.
+    """Learn the languages from the labelled documents, and drop texts that get none.
 
-    Null texts and texts without a letter go. If no document is labelled, only those go.
+    Those are null texts, texts without a letter and texts in an unknown script. If no document is
+    labelled, only the first two kinds go.
     """
     model = filters.learn_languages(docs)
     if not model.languages:
