@@ -80,7 +80,8 @@ def test_all_pieces_are_packed_without_gaps_into_few_sequences(spark, corpus):
 def test_sequences_from_many_pools_hold_their_pieces_in_order(spark):
     rows = [(i, 0, 1 + i % 7, bytes([i, 0, 0, 0]) * (1 + i % 7), "x", "y") for i in range(200)]
     pieces = spark.createDataFrame(rows, ["doc_id", "piece", "length", "ids", "offset", "row"])
-    sequences = batching.assemble_sequences(batching.pack_pieces(pieces, 16, pool_rows=50)).collect()
+    packed = batching.pack_pieces(pieces, 16, pool_rows=50)
+    sequences = batching.assemble_sequences(packed).collect()
     assert sorted(piece.doc_id for row in sequences for piece in row.pieces) == list(range(200))
     for row in sequences:
         assert row.ids == b"".join(rows[piece.doc_id][3] for piece in row.pieces)

@@ -66,12 +66,13 @@ def test_components_of_a_path_and_a_star(spark, salted_joins):
     ]
 
 
-def test_a_hot_key_is_looked_up_in_several_tasks(spark, salted_joins):
+def test_a_hot_key_is_looked_up_in_several_tasks(spark, salted_joins, capsys):
     rows = spark.range(900).withColumn("key", F.least("id", F.lit(100)))
     facts = spark.range(99, 101).select(F.col("id").alias("key"), (-F.col("id")).alias("fact"))
     found = look_up_hot_keys(rows, facts, "key", spread_by="id")
     assert dict(found.groupBy("fact").count().collect()) == {None: 99, -99: 1, -100: 800}
-    assert re.search(r"Join LeftOuter.*salt", found._jdf.queryExecution().optimizedPlan().toString())
+    found.explain()
+    assert re.search(r"Join \[key#\d+L, salt#\d+L\].*LeftOuter", capsys.readouterr().out)
 
 
 def odd_vectors() -> list[list[float] | None]:

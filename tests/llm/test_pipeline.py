@@ -15,7 +15,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, tmp_path
     clean += [(18, prose(generator, 20_000), None), (19, prose(generator, 4, "fr"), "fr")]
     passage, item = prose(generator, 51, "de"), prose(generator, 25)
     before, after = prose(generator, 50), prose(generator, 50)
-    unreadable = [(20, None, "en"), (21, "", None), (22, "404 - 17 %", "en")]
+    unreadable = [(20, None, "en"), (21, "", None), (22, "404 - 17 %", "en"), (23, "ωω ψ", None)]
     copies = [(30, clean[0][1], "en"), (31, f"{clean[3][1]} more", "en"), clean[5]]
     repeats = [(40, f"{before}<{passage}", "en"), (41, f"{passage}>{after}", "en")]
     repeats.append((42, passage, "de"))
@@ -29,7 +29,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, tmp_path
     pieces = corpus_pipeline.run(spark, tables, f"{tmp_path}/out").collect()
     given = pq.read_table(f"{tables}/documents.parquet")
     left = set(given["doc_id"].to_pylist())
-    for (name, _), gone in zip(corpus_pipeline.STAGES, [{20, 21, 22}, {30, 31}, {42}, {50}]):
+    for (name, _), gone in zip(corpus_pipeline.STAGES, [{20, 21, 22, 23}, {30, 31}, {42}, {50}]):
         kept = pq.read_table(f"{tmp_path}/out/{name}")
         left -= gone
         assert kept.schema.equals(given.schema)

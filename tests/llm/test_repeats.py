@@ -74,7 +74,8 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark, length, bucket
 
 def test_whole_characters_go_together(spark):
     # The two accented letters share their first byte.
-    table = spark.createDataFrame([(1, "<shared partéx"), (2, ">shared partèy")], ["doc_id", "text"])
+    rows = [(1, "<shared partéx"), (2, ">shared partèy")]
+    table = spark.createDataFrame(rows, ["doc_id", "text"])
     found = repeats.remove_repeats(table, 8, whole_characters=True, carry=-table.doc_id).collect()
     assert [(row.carried, bytes(row.kept)) for row in sorted(found)] == [(-1, b"<x"), (-2, b">y")]
 
