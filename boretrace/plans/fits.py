@@ -137,8 +137,8 @@ def rig_gain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     drill and feed) plus that of its rig, by least squares with the squared rig effects as a
     penalty, which makes the gains multiply to 1. Runs enter as weighted means per rig and
     condition. The penalty is one more observation per rig, of 0 under no condition, and what the
-    model predicts for that observation is the rig's effect. The normal equations are solved exactly;
-    MLlib refuses that for more than 4,096 rigs and conditions.
+    model predicts for that observation is the rig's effect. The normal equations are solved
+    exactly; MLlib refuses that for more than 4,096 rigs and conditions.
     """
     ensure_checkpoint_dir(spark)
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")

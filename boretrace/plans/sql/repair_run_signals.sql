@@ -5,7 +5,8 @@ WITH mended AS (
            min(row_no) FILTER (coalesce(median_n, s.force_n) > 0.5) OVER (PARTITION BY run_id)
                AS contact_row,
            coalesce((SELECT list(channel) FROM stuck_thermocouples f
-                     WHERE f.run_id = s.run_id AND s.row_no > first_row AND s.row_no <= last_row),
+                     WHERE f.run_id = s.run_id AND s.row_no > first_row AND s.row_no <= last_row
+                       AND if(channel = 'temp1_c', s.temp1_c, s.temp2_c) IS NOT NULL),
                     []) AS frozen
     FROM clean_samples s LEFT JOIN force_spikes USING (run_id, row_no)
 ), offsets AS (

@@ -6,14 +6,14 @@ just what is still missing. As with all plain Parquet, a table takes one writer
 moment in which Spark swaps a rewritten partition in is not atomic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyarrow.fs import FileType
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boretrace.sources.storage import ensure_checkpoint_dir, qualify, resolve
+from boretrace.sources.storage import ensure_checkpoint_dir, file_type, qualify, resolve
 
 # A shelf is a partition for 2 ** SHELF_BITS neighbouring ids. Ids rise over time, so updates touch
 # few shelves. The numbers wrap around, which bounds the folders even for scattered ids.
@@ -33,17 +33,10 @@ def read_partitions(wanted: DataFrame, folder: str, schema: StructType) -> DataF
 
     Partition columns must hold numbers or dates. A table that does not exist yet has no rows.
     """
-    spark = wanted.sparkSession
-    folder = qualify(spark, folder)
-    file_system, base = resolve(folder)
-    if file_system.get_file_info(base).type == FileType.Directory:
-        names = sorted(_partition_names(wanted))
-        found = file_system.get_file_info([f"{base}/{name}" for name in names])
-        paths = [f"{folder}/{name}" for name, x in zip(names, found) if x.type != FileType.NotFound]
-        if paths:
-            stored = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-            return stored.select(schema.names)
-    return spark.createDataFrame([], schema).limit(0)
+    spark, names = wanted.sparkSession, []
+    if file_type(spark, folder) == FileType.Directory:
+        names = [name for (name,) in wanted.distinct().select(_folder_of(wanted.columns)).collect()]
+    return _read_folders(spark, folder, names, schema)
 
 
 def upsert(rows: DataFrame, keys: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -64,7 +57,7 @@ def replace_rows(old: DataFrame, new: DataFrame, folder: str, partition_by: Sequ
     Rows that are in both stay where they are. Files are sorted by the first three columns.
     """
     ensure_checkpoint_dir(new.sparkSession)
-    columns, partition = new.columns, F.struct(*partition_by)
+    columns, place = new.columns, _folder_of(partition_by)
 
     def write(rows: DataFrame, mode: str) -> None:
         (
@@ -92,27 +85,38 @@ def replace_rows(old: DataFrame, new: DataFrame, folder: str, partition_by: Sequ
         .checkpoint()
     )
     gone, added = changes.where(gain < 0).select(columns), changes.where(gain > 0).select(columns)
-    if shrunk := _partition_names(gone.select(*partition_by)):
-        places = gone.select(partition.alias("_place")).distinct()
-        is_there = partition == F.col("_place")
-        rewritten = (
-            read_partitions(gone.select(*partition_by), folder, new.schema)
-            .exceptAll(gone)
-            .unionByName(added.join(places, is_there, "left_semi"))
-            .checkpoint()
-        )
+    summary = changes.groupBy(place).agg(F.min(gain) < 0, F.max(gain) > 0).collect()
+    losing = {name for name, loses, _ in summary if loses}
+    gaining = {name for name, _, gains in summary if gains}
+    if losing:
+        staying = _read_folders(new.sparkSession, folder, losing, new.schema).exceptAll(gone)
+        if emptied := losing - gaining:
+            emptied -= {name for (name,) in staying.select(place).distinct().collect()}
+        write(staying.unionByName(added.where(place.isin(losing))), "overwrite")
         # A dynamic overwrite passes over partitions that are left without rows.
-        for name in shrunk - _partition_names(rewritten.select(*partition_by)):
+        for name in emptied:
             new.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{folder}/{name}")
-        write(rewritten, "overwrite")
-        added = added.join(places, is_there, "left_anti")
-    write(added, "append")
+    if gaining - losing:
+        write(added.where(~place.isin(losing)), "append")
 
 
-def _partition_names(partitions: DataFrame) -> set[str]:
-    """The relative folder of each distinct row."""
+def _folder_of(partition_by: Sequence[str]) -> Column:
+    """The folder of a row's partition, relative to its table."""
     levels = [
         F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)))
-        for name in partitions.columns
+        for name in partition_by
     ]
-    return {name for (name,) in partitions.distinct().select(F.concat_ws("/", *levels)).collect()}
+    return F.concat_ws("/", *levels)
+
+
+def _read_folders(
+    spark: SparkSession, table: str, names: Collection[str], schema: StructType
+) -> DataFrame:
+    """The rows in those of a table's named partition folders that exist."""
+    table = qualify(spark, table)
+    file_system, base = resolve(table)
+    found = file_system.get_file_info([f"{base}/{name}" for name in names])
+    paths = [f"{table}/{name}" for name, x in zip(names, found) if x.type == FileType.Directory]
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(schema.names)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boretrace.functions.readings import CELLS, CONTACT_N, PACKET_BYTES, Z_AXIS
+from boretrace.functions.readings import CONTACT_N, PACKET_BYTES, Z_AXIS
 from boretrace.operators.skew import oversized_groups, window_columns
 from boretrace.plans.sessions import logged_rows, session_signals
 from boretrace.sources.run_files import (
