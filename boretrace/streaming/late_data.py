@@ -32,8 +32,11 @@ FILE_SOURCE = {"maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
 
 PARTITIONS = ["period", "bucket"]
 PLACE_COLUMNS = "second bigint, period bigint, bucket int"
+# Tables with a row per message have short periods, and those with a few per session long ones.
 PERIOD_S = 600
+LONG_PERIOD_S = 7 * 86_400
 BUCKETS = 16
+LAUNCHES_TOGETHER = 64
 
 # The rows of up to this many launches are broadcast to their messages. More are shuffled.
 BROADCAST_LAUNCHES = 100_000
@@ -94,19 +97,27 @@ def checkpoint_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
     return spark.createDataFrame([], batch.schema).limit(0).union(batch).checkpoint()
 
 
-def with_places(rows: DataFrame, time: str, owner: str = "launch_id") -> DataFrame:
-    """Add the ``PLACE_COLUMNS``. Parquet can skip files by ``second``, unlike by a local time."""
+def with_places(
+    rows: DataFrame, time: str, period_s: int = PERIOD_S, by_rig: bool = False
+) -> DataFrame:
+    """Add the ``PLACE_COLUMNS``. Parquet can skip files by ``second``, unlike by a local time.
+
+    Neighbouring launches share a bucket, so a small lab writes few files.
+    """
+    owner = F.hash("rig_id") if by_rig else F.floor(F.col("launch_id") / LAUNCHES_TOGETHER)
     second = (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
     return rows.withColumns(
         {
             "second": second,
-            "period": F.floor(second / PERIOD_S),
-            "bucket": F.pmod(F.hash(owner), BUCKETS),
+            "period": F.floor(second / period_s),
+            "bucket": F.pmod(owner, BUCKETS).cast("int"),
         }
     )
 
 
-def read_since(spans: DataFrame, folder: str, schema: StructType | str, time: str) -> DataFrame:
+def read_since(
+    spans: DataFrame, folder: str, schema: StructType | str, time: str, period_s: int = PERIOD_S
+) -> DataFrame:
     """Each launch's stored rows whose ``time`` is at least its ``since``, or is still null.
 
     ``spans`` has one row per ``launch_id``, and its ``last_at`` says where that launch's rows end.
@@ -117,8 +128,8 @@ def read_since(spans: DataFrame, folder: str, schema: StructType | str, time: st
     if file_type(spark, folder) == FileType.NotFound:
         return none.join(added, "launch_id").drop("since")
 
-    ends = with_places(spans, "last_at").withColumnRenamed("period", "last_period")
-    starts = with_places(ends, "since")
+    ends = with_places(spans, "last_at", period_s).withColumnRenamed("period", "last_period")
+    starts = with_places(ends, "since", period_s)
     periods = F.array_append(F.sequence("period", "last_period"), F.lit(None).cast("long"))
     wanted = starts.select(F.explode(periods).alias("period"), "bucket")
     earliest, launch_count = starts.agg(F.min("second"), F.count("*")).first()

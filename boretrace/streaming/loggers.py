@@ -34,6 +34,7 @@ from boretrace.sources.tables import read_partitions, replace_rows, shelf_of, up
 from boretrace.streaming.late_data import (
     AVAILABLE_NOW,
     FILE_SOURCE,
+    LONG_PERIOD_S,
     PARTITIONS,
     PLACE_COLUMNS,
     Trigger,
@@ -143,8 +144,7 @@ def _acquire(
         files = news.sessions.select(
             *SESSION, F.lit(layout).alias("layout"), path, kept_bytes.alias("kept_bytes")
         )
-        events = _console_events(news)
-        old_events = read_since(news.spans, f"{output_dir}/events", events.schema, "printed_at")
+        old_events, events = _console_events(news, f"{output_dir}/events")
         opened = old_events.where(F.col("kind") == "opened")
         old_files = opened.withColumnRenamed("printed_at", "start_at").select(path)
         outdated = old_files.join(files, "path", "left_anti")
@@ -215,8 +215,7 @@ def logger_console(
     state_dir = state_dir or f"{output_dir}/state"
 
     def publish(news: _News) -> None:
-        events = _console_events(news)
-        old_events = read_since(news.spans, f"{output_dir}/events", events.schema, "printed_at")
+        old_events, events = _console_events(news, f"{output_dir}/events")
         _update_console(news, old_events, events, output_dir, continuous=True)
 
     logs = _follow_sessions(
@@ -261,8 +260,8 @@ def live_echo(
     return _force_lines(logs).select("launch_id", F.col("item_no").alias("seq"), "line")
 
 
-def _console_events(news: _News) -> DataFrame:
-    """The console's lines other than forces, for each launch from its ``news_at`` on."""
+def _console_events(news: _News, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The console's lines other than forces since each launch's news: as stored, and now."""
     columns = ["launch_id", "kind", "item_no", "printed_at", "news_at"]
     refusals = news.launches.where(F.col("zero_counts").isNull()).select(
         "launch_id", F.lit("refused"), F.lit(0), "read_at", "news_at"
@@ -305,7 +304,8 @@ def _console_events(news: _News) -> DataFrame:
         .where(F.col("printed_at") >= F.col("news_at"))
         .select(*columns[:-1], line.alias("line"))
     )
-    return with_places(events, "printed_at").checkpoint()
+    events = with_places(events, "printed_at", LONG_PERIOD_S).checkpoint()
+    return read_since(news.spans, folder, events.schema, "printed_at", LONG_PERIOD_S), events
 
 
 def _force_lines(rows: DataFrame) -> DataFrame:
@@ -393,8 +393,8 @@ def stream_session_features(
                 (F.col("max_temp_c") - F.col("first_temp.temp1_c")).alias("temp_rise_c"),
             )
         )
-        features = with_places(features, "end_at")
-        old = read_since(news.spans, features_dir, features.schema, "end_at")
+        features = with_places(features, "end_at", LONG_PERIOD_S)
+        old = read_since(news.spans, features_dir, features.schema, "end_at", LONG_PERIOD_S)
         replace_rows(old, features, features_dir, PARTITIONS)
 
     _follow_sessions(

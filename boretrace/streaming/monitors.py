@@ -27,6 +27,7 @@ from boretrace.streaming.late_data import (
     AVAILABLE_NOW,
     BUCKETS,
     FILE_SOURCE,
+    LONG_PERIOD_S,
     PARTITIONS,
     PLACE_COLUMNS,
     Trigger,
@@ -207,7 +208,7 @@ def _update_window_parts(changed: DataFrame, part_key: list[str], folder: str) -
 
     Several launches can send from one rig at once, while a batch knows only those that it touches.
     """
-    changed = with_places(changed, "window_start", owner="rig_id")
+    changed = with_places(changed, "window_start", by_rig=True)
     upsert(changed, changed.select(*_RIG_WINDOW, *part_key), folder, PARTITIONS)
     (earliest,) = changed.agg(F.min("second")).first()
     return (
@@ -245,7 +246,7 @@ def stream_overheat_alerts(
         messages, launches = split_batch(spark, batch)
         messages, news_at = with_places(messages, "arrived_at"), F.col("news_at")
         spans = launches.select("launch_id", "news_at", news_at.alias("since"), "last_at")
-        old_alerts = read_since(spans, alerts_dir, alerts_schema, "cleared_at")
+        old_alerts = read_since(spans, alerts_dir, alerts_schema, "cleared_at", LONG_PERIOD_S)
 
         # An open alert that lies wholly before the news goes on as one weighty reading. If the
         # news falls inside an alert, that is gone through again from its start.
@@ -292,7 +293,8 @@ def stream_overheat_alerts(
             F.max(temp).alias("peak_c"),
             F.max("arrived_at").alias("latest_at"),
         )
-        replace_rows(old_alerts, with_places(alerts, "cleared_at"), alerts_dir, PARTITIONS)
+        alerts = with_places(alerts, "cleared_at", LONG_PERIOD_S)
+        replace_rows(old_alerts, alerts, alerts_dir, PARTITIONS)
         history = messages.hint("rebalance", *PARTITIONS).write.mode("append")
         history.partitionBy(PARTITIONS).parquet(readings_dir)
 

@@ -59,3 +59,7 @@ def test_leaders_are_picked_before_the_shuffle(plan_of):
 def test_header_checks_shuffle_no_file_content(plan_of):
     shuffled = re.findall(r"\(\d+\) Exchange\nInput .*", plan_of("missing_headers"))
     assert shuffled and not any("content" in columns for columns in shuffled)
+
+
+def test_the_runs_of_one_baseline_are_spread_over_tasks(plan_of):
+    assert re.search(r"Left keys .*baseline_run_id#.*salt#", plan_of("curve_warp_distance"))

@@ -20,6 +20,7 @@ from tests.support import (
     message,
     records,
     run_file,
+    small_tasks,
     stated,
     upload,
     write_tables,
@@ -75,6 +76,18 @@ def test_a_popular_file_is_drawn_by_several_tasks(spark, odd_dir, monkeypatch):
     assert max(column(parts.groupBy("run_id").count(), "count")) > 2
 
 
+def test_a_very_long_run_is_drawn_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lines = [f"{n},{n % 50},21,20," for n in range(900)]
+    data_dir = write_tables(tmp_path, {"run_files": [upload(1, *lines)]})
+    with small_tasks(session):
+        series = charts.constant_feed_diagram(session, data_dir)
+    assert_same_rows(series, stated(data_dir, "constant_feed_diagram"))
+    assert series.select(F.input_file_name()).distinct().count() > 4
+
+
 def test_a_stopped_merge_is_invisible_and_a_repeated_one_changes_nothing(
     spark, odd_dir, tmp_path, monkeypatch
 ):
