@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from boretrace.functions.readings import CONTACT_N, PACKET_BYTES, Z_AXIS
 from boretrace.operators.skew import oversized_groups, window_columns
-from boretrace.plans.sessions import logged_rows, session_signals
+from boretrace.plans.sessions import TAIL, logged_rows, session_signals
 from boretrace.sources.run_files import (
     HEADERS,
     LAYOUTS,
@@ -574,7 +574,7 @@ def _resume_points(
     # Held signals, and the rows and lines that they give, can lie after the last arrival.
     outlines = signals.groupBy("launch_id").agg(
         F.min(opened_at).alias("opened_at"),
-        F.max(F.greatest("effect_at", "end_at")).alias("last_effect_at"),
+        (F.max("effect_at") + F.lit(TAIL)).alias("last_effect_at"),
     )
     recent = (
         launches.where(news_at.isNotNull())
