@@ -226,9 +226,12 @@ def _split_crowded_buckets(suffixes: DataFrame, length: int, bucket_rows: int) -
     bytes name the new bucket. At the latest with bands of one lead, a bucket is a single window.
     """
     finished, width, merged = [], _lead_count(length), False
+    # At most one row in ``bucket_rows`` can name a crowded bucket, so few files hold them all.
+    partitions = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = math.ceil(partitions / bucket_rows)
     while not (merged and width == 1):
         sizes = suffixes.groupBy("bucket").agg(F.count("*").alias("crowd"))
-        crowded = sizes.where(F.col("crowd") > bucket_rows).checkpoint()
+        crowded = sizes.where(F.col("crowd") > bucket_rows).repartition(files).checkpoint()
         if crowded.isEmpty():
             break
         marked = look_up_hot_keys(suffixes, crowded, "bucket", spread_by="doc_id")
