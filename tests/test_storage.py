@@ -1,15 +1,13 @@
-"""The shared folder, named files, and the change logs and journal of the streams."""
+"""The shared folder, named files, and updates of partitioned tables."""
 
-from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
-from boretrace.sources import storage
-from boretrace.streaming import journal
-from boretrace.streaming.journal import append_to_journal, current_rows, read_journal
-from tests.support import frame, records
+from boretrace.sources import storage, tables
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
@@ -24,7 +22,7 @@ def test_a_named_file_appears_whole_or_not_at_all(spark, tmp_path):
     def write(content):
         parts = spark.range(30_000, numPartitions=1).withColumn("content", content.cast("binary"))
         parts = parts.withColumns({"path": F.lit("a/b.csv"), "is_last": F.col("id") == 29_999})
-        storage.write_named_files(parts, str(tmp_path))
+        storage.write_named_files(parts.withColumn("kept_bytes", F.lit(0)), str(tmp_path))
 
     write(F.lit("x"))
     with pytest.raises(Exception, match="lost"):
@@ -32,33 +30,32 @@ def test_a_named_file_appears_whole_or_not_at_all(spark, tmp_path):
     assert (tmp_path / "a/b.csv").read_bytes() == b"x" * 30_000
 
 
-def test_a_change_log_replaces_inserts_and_empties_keys(spark):
-    batches = [
-        [("a", 1, None), ("a", 2, None), ("b", 3, None), ("c", 4, None), ("e", 5, None)],
-        [("a", 6, None), ("d", 7, None), ("e", None, True)],
-        [("d", 8, None), ("d", None, True), ("b", None, True), ("e", 9, None)],
-    ]
-    rows = [(*row, batch) for batch, changes in enumerate(batches) for row in changes]
-    changes = spark.createDataFrame(rows, "key string, value long, is_tombstone boolean, batch int")
-    current = sorted(current_rows(changes, ["key"]).collect())
-    assert current == [("a", 6), ("c", 4), ("d", 8), ("e", 9)]
-
-
-def test_messages_in_order_leave_older_batches_unread(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal, "INDEX_FOLDERS", 2)
-    # One batch comes twice, as it does after a stop.
-    for batch_id in (0, 1, 2, 2, 3):
-        at = datetime(2026, 5, 1, batch_id)
-        reading = {"launch_id": 1, "seq": batch_id + 1, "rig_id": "rig-a", "arrived_at": at}
-        batch = frame(spark, "force_readings", [reading]).withColumns(
-            {"feed": F.lit("force_readings"), "counts": F.lit(batch_id)}
-        )
-        index = append_to_journal(batch, batch_id, str(tmp_path))
-
-    assert [row["counts"] for row in records(index, "seq")] == [0, 1, 2, 3]
-    assert {Path(file).parent.name for file in index.inputFiles()} == {"2", "3"}
-    news = index.where(F.col("batch") == 3)
-    readings = read_journal(index.join(news, ["launch_id", "minute"], "left_semi"), str(tmp_path))
-    assert [row["counts"] for row in records(readings)] == [3]
-    opened = {Path(file).parent.name for file in readings.inputFiles() if "/messages/" in file}
-    assert opened == {"batch=3"}
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_file_is_continued_after_its_kept_bytes(tmp_path, is_mounted):
+    file_system = fs.LocalFileSystem()
+    if not is_mounted:
+        file_system = fs.SubTreeFileSystem("/", file_system)
+    (tmp_path / "run.csv").write_bytes(b"kept, and then outdated")
+    part = (None, pa.scalar(6), pa.scalar(b"new"), pa.scalar(True))
+    assert storage._write_file(file_system, f"{tmp_path}/run.csv", iter([part])) == 9
+    assert (tmp_path / "run.csv").read_bytes() == b"kept, new"
+
+
+def test_an_upsert_replaces_inserts_and_empties_keys_and_writes_no_more(spark, tmp_path):
+    def upsert(rows, keys):
+        new = spark.createDataFrame(rows, "key string, value long, part int")
+        given = spark.createDataFrame(keys, "key string, part int")
+        tables.upsert(new, given, str(tmp_path), ["part"])
+        return new.schema
+
+    upsert([("a", 1, 1), ("a", 2, 1), ("b", 3, 1), ("b", 3, 1), ("c", 4, 2), ("e", 5, None)], [])
+    [untouched] = tmp_path.glob("part=2/*.parquet")
+    rows = [("a", 6, 1), ("c", 4, 2), ("d", 7, 2), ("d", 7, 2)]
+    schema = upsert(rows, [("a", 1), ("c", 2), ("d", 2), ("e", None)])
+    stored = spark.read.parquet(str(tmp_path))
+    assert sorted(stored.collect()) == sorted([*rows, ("b", 3, 1), ("b", 3, 1)])
+    assert untouched.exists()
+
+    wanted = spark.createDataFrame([(1,), (9,)], "part int")
+    opened = tables.read_partitions(wanted, str(tmp_path), schema).inputFiles()
+    assert {Path(file).parent.name for file in opened} == {"part=1"}
