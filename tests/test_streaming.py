@@ -208,7 +208,7 @@ def steady_delivery(part):
     first_run = part << SHELF_BITS
     tables = {
         "force_readings": [message(1, *x, axes=[0, 0, -20_000_000 * (x[0] > 1)]) for x in seconds],
-        "temp_readings": [message(1, *x, asked_at=at(x[1]), ch1_c=50.0) for x in seconds[::4]],
+        "temp_readings": [message(1, *x, asked_at=at(x[1] - 2), ch1_c=50.0) for x in seconds[::4]],
         "feed_packets": [message(1, *x, payload=bytes(4)) for x in seconds[::2]],
         "run_files": [upload(first_run + n, "1,2,,,", folder=f"day {part}") for n in range(20)],
     }
