@@ -74,7 +74,7 @@ def build_index(documents: DataFrame, segment_bytes: int = 6 << 20) -> DataFrame
 
             size = len(counts) + 1
             offsets = pa.py_buffer(4 * np.r_[0, edges].astype(np.int32))
-            only_first_row = np.r_[0, np.full(size, len(rows))].astype(np.int32)
+            only_first_row = pa.array(np.zeros(size, np.int32), mask=np.arange(size) > 0)
             n_words = pc.list_value_length(words).fill_null(0)
             yield pa.record_batch(
                 {
@@ -84,8 +84,10 @@ def build_index(documents: DataFrame, segment_bytes: int = 6 << 20) -> DataFrame
                     "gaps": pa.Array.from_buffers(
                         pa.binary(), size, [None, offsets, pa.py_buffer(gaps)]
                     ),
-                    "doc_ids": pa.ListArray.from_arrays(only_first_row, rows["doc_id"]),
-                    "n_words": pa.ListArray.from_arrays(only_first_row, n_words),
+                    **{
+                        name: pa.ListArray.from_arrays([0, len(rows)], values).take(only_first_row)
+                        for name, values in (("doc_ids", rows["doc_id"]), ("n_words", n_words))
+                    },
                 }
             )
 
@@ -148,7 +150,7 @@ def find_phrases(
     frequencies = postings.groupBy("block", "term").agg(F.sum("count").alias("frequency"))
     rarest = (
         phrases.withColumn("term", F.explode("words"))
-        .join(frequencies, ["block", "term"], "left")
+        .join(F.broadcast(frequencies) if is_small else frequencies, ["block", "term"], "left")
         .groupBy("block", "words")
         .agg(
             F.first("query_ids").alias("query_ids"),
