@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -101,6 +101,7 @@ def write_archives(
     ensure_checkpoint_dir(spark)
     folder = qualify(spark, folder)
     date = f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    identity = F.concat_ws(" ", F.lit(date), "page_id", F.hex("digest"), "url")
     fetches = (
         pages.where(F.col("page_id").isNotNull())
         .select(
@@ -109,7 +110,7 @@ def write_archives(
             F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
         )
         .withColumn("digest", F.unhex(F.sha1("payload")))
-        .withColumn("fetch", F.md5(F.concat_ws(" ", F.lit(date), "page_id", F.hex("digest"), "url")))
+        .withColumn("fetch", F.md5(identity))
     )
     originals = (
         fetches.where(F.length("payload") >= min_revisit_bytes)
@@ -163,7 +164,11 @@ def _record(record_type: str, fetch: str, date: str, headers: str, block: bytes)
         f"WARC-Record-ID: {_record_id(fetch, record_type)}\r\nWARC-Date: {date}\r\n"
         f"{headers}Content-Length: {len(block)}\r\n\r\n"
     )
-    return zlib.compress(b"".join([head.encode(), block, b"\r\n\r\n"]), level=1, wbits=31)
+    content = b"".join([head.encode(), block, b"\r\n\r\n"])
+    # Setting up the default 32 kB window takes longer than compressing a short record.
+    window_bits = min(max(len(content).bit_length(), 10), zlib.MAX_WBITS)
+    packer = zlib.compressobj(level=1, wbits=16 + window_bits, memLevel=window_bits - 7)
+    return packer.compress(content) + packer.flush()
 
 
 def _transaction(
@@ -289,42 +294,34 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     spark = records.sparkSession
     folder = new_shared_folder(spark, "warc-records")
-    records.where(F.col("record_id").isNotNull()).write.parquet(folder, compression="zstd")
-    records = spark.read.parquet(folder)
-
-    def short(record_id: Column) -> Column:
-        return F.unhex(F.md5(record_id))
-
-    # Every record joins the circle of its own id and of each id that it names.
-    record_id, is_capture = F.col("record_id"), F.col("record_type").isin(*CAPTURE_TYPES)
-    named = F.transform("concurrent_to", short)
-    circles = records.select(
-        short(record_id).alias("key"),
-        is_capture.alias("is_capture"),
-        F.when(F.col("record_type") == "request", named).alias("named_by_request"),
-        F.explode(F.array_append(named, short(record_id))).alias("circle"),
-    )
-    # A request also passes on the ids that it names to those that name the request.
-    passed_on = F.when(F.col("key") == F.col("circle"), F.col("named_by_request"))
-    owners = F.when(F.col("is_capture"), F.array("key")).otherwise(passed_on)
-    membership = (
-        circles.where(~F.col("is_capture"))
-        .select("circle", "key")
-        .join(circles.select("circle", F.explode(owners).alias("capture")), "circle")
-        .select("key", "capture")
+    record_id, record_type = F.col("record_id"), F.col("record_type")
+    writer = records.where(record_id.isNotNull()).write
+    writer.option("parquet.enable.dictionary", "false").parquet(folder)
+    records = spark.read.schema(records.schema).parquet(folder)
+
+    # A capture claims its own id and those that it names. A request passes its own id on to the
+    # captures that it names. A companion goes to whoever claims its id or one that it names.
+    is_capture, is_request = record_type.isin(*CAPTURE_TYPES), record_type == "request"
+    own_and_named = F.array_append("concurrent_to", record_id)
+    claims = (
+        records.where(is_capture | is_request)
+        .withColumn("tie", F.when(is_capture, own_and_named).otherwise(F.col("concurrent_to")))
+        .withColumn("tie", F.explode("tie"))
+        .select(
+            F.when(is_capture, F.col("tie")).otherwise(record_id).alias("claimed"),
+            # Ids all start alike, so they sort much faster when reversed.
+            F.reverse(F.when(is_capture, record_id).otherwise(F.col("tie"))).alias("capture"),
+        )
     )
-    request = F.struct(record_id, "head", "payload")
-    metadata = F.struct(record_id, F.col("head").alias("fields"))
+    request = F.when(is_request, F.struct(record_id, "head", "payload"))
+    metadata = F.when(~is_request, F.struct(record_id, F.col("head").alias("fields")))
     companions = (
-        records.where(F.col("record_type").isin("request", "metadata"))
-        .withColumn("key", short(record_id))
-        .join(membership, "key")
+        records.where(record_type.isin("request", "metadata"))
+        .withColumn("claimed", F.explode(own_and_named))
+        .join(claims.hint("shuffle_hash"), "claimed")
         .repartition("capture")
         .groupBy("capture")
-        .agg(
-            F.min(F.when(F.col("record_type") == "request", request)).alias("request"),
-            F.collect_list(F.when(F.col("record_type") == "metadata", metadata)).alias("metadata"),
-        )
+        .agg(F.min(request).alias("request"), F.collect_list(metadata).alias("metadata"))
     )
     status = F.regexp_extract("head", r"^HTTP/\S+ (\d{3})", 1).try_cast("int")
     response = F.struct(
@@ -338,7 +335,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     return (
         records.where(is_capture)
-        .withColumn("capture", short(record_id))
+        .withColumn("capture", F.reverse(record_id))
         .repartition("capture")
         .dropDuplicates(["capture"])
         .join(companions, "capture", "left")
