@@ -21,7 +21,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -46,6 +46,8 @@ MAGIC = b"BTID"
 HEADER = "<4sIIII"
 MOST_LANES = 4096
 LEAST_LANE_IDS = 512
+# Lanes lie far apart in memory, so their ids are moved a cache line at a time.
+STEPS_AT_ONCE = 16
 
 # An id's probability is a whole number out of 2 ** (FREQUENCY_BITS + WEIGHT_BITS).
 FREQUENCY_BITS = 20
@@ -338,7 +340,7 @@ class _ContextMixer:
         self.id_at = None
         successes = self.successes.reshape(-1, 3).T
         weights = 1 + successes[1:] * ((1 << WEIGHT_BITS) - 3) // successes.sum(axis=0)
-        self.weights = weights.astype(np.int32, order="C")
+        self.weights = (weights[0] << WEIGHT_BITS | weights[1]).astype(np.int32)
 
     def predict(self) -> None:
         """Look up each lane's two guesses for its next id, and the weights of the three orders."""
@@ -347,7 +349,8 @@ class _ContextMixer:
         agree = self.guesses[0] == self.guesses[1]
         situations = 8 * self.confidences[0] + 2 * self.confidences[1] + agree
         self.situations = situations.astype(np.int64)
-        weights = self.weights.take(self.situations, axis=1, mode="wrap")
+        both = self.weights.take(self.situations, mode="wrap")
+        weights = np.stack([both >> WEIGHT_BITS, both & ((1 << WEIGHT_BITS) - 1)])
         self.base_weight = (1 << WEIGHT_BITS) - weights[0] - weights[1]
         self.masses = weights << FREQUENCY_BITS
 
@@ -381,7 +384,8 @@ class _ContextMixer:
         misses = ~self.hits
         votes = (self.hits & (self.confidences < 3)).view(np.int8) - misses.view(np.int8)
         voted = self.entries + votes
-        self.table[self.contexts] = voted + (4 * ids - voted) * (misses & (self.confidences == 0))
+        voted += (4 * ids - voted) * (misses & (self.confidences == 0))
+        self.table[self.contexts.ravel()] = voted.ravel()
         pairs = (self.contexts[0] * 40_503 + self.ids) & (PAIR_SLOTS - 1)
         self.contexts[0], self.contexts[1] = self.ids, len(self.id_counts) + pairs
 
@@ -402,15 +406,15 @@ def _range_encode(ids: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarra
     """
     lanes = _lanes(len(ids))
     steps = math.ceil(len(ids) / lanes)
-    lane_starts = np.arange(lanes) * steps
     model = _ContextMixer(alphabet, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
     # Word number n of a lane lies at n * lanes + lane.
     words = np.frombuffer(pa.allocate_buffer(4 * (steps + 2) * lanes), np.uint32)
     cursors = np.arange(lanes)
-    for step in range(steps):
-        # The last lane is filled up with repeats of the last id.
-        step_ids = ids.take(lane_starts + step, mode="clip").astype(np.int32)
+    # The last lane is filled up with repeats of the last id.
+    tile = np.arange(lanes)[:, None] * steps + np.arange(STEPS_AT_ONCE)
+    tiles = (ids.take(tile + first, mode="clip") for first in range(0, steps, STEPS_AT_ONCE))
+    for step_ids in islice(chain.from_iterable(x.T.astype(np.int32, "C") for x in tiles), steps):
         model.predict()
         starts, sizes = model.interval(step_ids)
         unit = width >> (FREQUENCY_BITS + WEIGHT_BITS)
@@ -443,10 +447,12 @@ def _range_decode(
     width = np.full(lanes, (1 << 64) - 1, np.uint64)
     steps = math.ceil(id_count / lanes)
     ids = np.frombuffer(pa.allocate_buffer(4 * steps * lanes), "<u4")
+    tile = np.empty((STEPS_AT_ONCE, lanes), np.int32)
     for step in range(steps):
+        row = step % STEPS_AT_ONCE
         model.predict()
         unit = width >> (FREQUENCY_BITS + WEIGHT_BITS)
-        ids[step::steps] = step_ids = model.ids_at((value // unit).astype(np.int32))
+        tile[row] = step_ids = model.ids_at((value // unit).astype(np.int32))
         starts, sizes = model.interval(step_ids)
         value, width = value - unit * starts, unit * sizes
         narrow = np.flatnonzero(width < 1 << 32)
@@ -454,4 +460,6 @@ def _range_decode(
         cursors[narrow] += 1
         width[narrow] <<= 32
         model.learn(step_ids)
+        if row == STEPS_AT_ONCE - 1 or step == steps - 1:
+            ids.reshape(lanes, steps)[:, step - row : step + 1] = tile[: row + 1].T
     return ids[:id_count]
