@@ -203,7 +203,7 @@ def test_folders_without_files_give_a_typed_empty_result(name, without_files, em
 
 
 def steady_delivery(part):
-    """The next ten minutes of one hot, overloaded session that never ends, and 20 new files."""
+    """The next ten minutes of one hot session that never ends, and 20 new files."""
     seconds = [(seq, seq - 1) for seq in range(PERIOD_S * part + 1, PERIOD_S * (part + 1) + 1)]
     first_run = part << SHELF_BITS
     tables = {
