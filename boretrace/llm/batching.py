@@ -249,17 +249,23 @@ def shard_of(key: Column, shards: Sequence[Shard]) -> Column:
     return leaf["child"]["name"].cast("int")
 
 
-def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id", group: str | None = None
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, counted from 0 in a fixed shuffled order.
 
     ``key`` should identify a row. Rows with equal keys, null included, share a shard and get
     neighbouring slots. Other columns are carried along; the two new ones replace those of the same
     name. No task sees a whole shard: slots are counted within hash ranges, whose sizes are summed.
+
+    To keep many rows in one shard, such as a source or the copies of a text, name their column as
+    ``group``. It then decides the shard, with null as one group. The key still decides the slot,
+    so even a group that holds most of the rows is numbered by many tasks.
     """
     placed = (
         rows.drop("shard", "slot")
         .select(F.col(key).alias("key"), F.struct("*").alias("given"))
-        .withColumn("shard", shard_of(F.col("key"), shards))
+        .withColumn("shard", shard_of(F.col("given")[group or key], shards))
         .withColumn("rank", F.xxhash64("key"))
         .withColumn("range", F.pmod("rank", F.lit(SLOT_RANGES)))
     )
@@ -276,11 +282,15 @@ def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
 
 
 def write_shards(
-    rows: DataFrame, folder: str, shards: Sequence[Shard], key: str = "doc_id"
+    rows: DataFrame,
+    folder: str,
+    shards: Sequence[Shard],
+    key: str = "doc_id",
+    group: str | None = None,
 ) -> None:
     """Store the rows with their slots as Parquet, in one ``shard=N`` folder per shard."""
     (
-        assign_shards(rows, shards, key)
+        assign_shards(rows, shards, key, group)
         .sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard")
         .parquet(folder)

@@ -128,3 +128,18 @@ def test_shards_are_written_with_null_keys_and_clashing_columns(spark, tmp_path)
 def test_empty_tables_give_no_sequences_and_no_shards(spark, no_corpus):
     assert batching.packed_sequences(spark, no_corpus).collect() == []
     assert batching.document_shards(spark, no_corpus).collect() == []
+
+
+def test_a_hot_group_keeps_to_one_shard_but_is_numbered_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    source = F.when(F.col("id") < 1500, "hot").when(F.col("id") < 1900, F.col("id").cast("string"))
+    rows = session.range(2000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    shards = [Shard(number, "region", f"rack-{number // 2}") for number in range(4)]
+
+    placed = batching.assign_shards(rows, shards, group="source")
+    found = placed.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert sorted(found["doc_id"]) == list(range(2000))
+    assert found.groupby("source", dropna=False)["shard"].nunique().max() == 1
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
+    assert found[found["source"] == "hot"]["task"].value_counts().max() < 500
