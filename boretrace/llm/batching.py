@@ -264,8 +264,11 @@ def assign_shards(
     """
     placed = (
         rows.drop("shard", "slot")
-        .select(F.col(key).alias("key"), F.struct("*").alias("given"))
-        .withColumn("shard", shard_of(F.col("given")[group or key], shards))
+        .select(
+            F.col(key).alias("key"),
+            F.struct("*").alias("given"),
+            shard_of(F.col(group or key), shards).alias("shard"),
+        )
         .withColumn("rank", F.xxhash64("key"))
         .withColumn("range", F.pmod("rank", F.lit(SLOT_RANGES)))
     )
