@@ -5,6 +5,9 @@
 ``near_duplicates``  group documents by SimHash and vectors by cosine
 ``repeats``          cut out passages that occur more than once
 ``decontamination``  index a corpus, search it for phrases and find benchmark leaks
+``licenses``         find the license notices that documents name or quote
+``importance``       draw the documents that resemble a target
+``merkle``           pin a corpus by one digest, and prove that a row belongs to it
 ``tokens``           turn texts into token ids and store them in compressed files
 ``batching``         pack documents into sequences and deal them out to shards
 """

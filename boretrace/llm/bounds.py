@@ -32,14 +32,21 @@ def look_up_hot_keys(rows: DataFrame, facts: DataFrame, key: str, spread_by: str
     """Give each row the facts of its key, or nulls, where one key may hold most of the rows.
 
     ``facts`` has one row per key and columns of fixed width. It is counted, so checkpoint it first.
-    Up to ``spark.boretrace.broadcastRows`` facts are broadcast. Beyond that, rows are salted by
-    ``spread_by``, and a fact is copied only to the salts at which its key occurs: a rare key costs
-    one copy, and a hot key is spread over all tasks.
+    Up to ``spark.boretrace.broadcastRows`` facts are broadcast, and more take a ``salted_join``.
     """
     settings = rows.sparkSession.conf
     if facts.count() <= int(settings.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         return rows.join(F.broadcast(facts), key, "left")
-    salts = int(settings.get("spark.sql.shuffle.partitions"))
+    return salted_join(rows, facts, key, spread_by)
+
+
+def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to one row of facts per key, of any width. ``rows`` is read twice.
+
+    Rows are salted by ``spread_by``, and a fact is copied only to the salts at which its key
+    occurs: a rare key costs one copy, and a hot key is spread over all tasks.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "salt").distinct().join(facts, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")

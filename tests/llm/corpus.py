@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts and addresses are made up."""
 
 import random
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -52,6 +53,11 @@ def prose(generator: random.Random, words: int, lang: str = "en") -> str:
     )
 
 
+def plain_words(text: str | None) -> list[str]:
+    """Runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased."""
+    return re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").encode().lower().decode())
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Store rows as tables. Short rows are filled with nulls, and clashing columns are added."""
     for name, rows in tables.items():
