@@ -61,8 +61,8 @@ def importance_weights(
     """
     if longest_ngram < 1 or not 0 < buckets <= MOST_BUCKETS:
         raise ValueError(f"longest_ngram must be positive, and buckets from 1 to {MOST_BUCKETS}")
-    identified = documents.where(F.col("doc_id").isNotNull())
-    own = _featurize(identified.select(F.col("doc_id").cast("long"), "text"), longest_ngram, buckets)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    own = _featurize(texts.where(F.col("doc_id").isNotNull()), longest_ngram, buckets)
     wanted = _featurize(target.select(F.lit(0).alias("doc_id"), "text"), longest_ngram, buckets)
 
     own_counts, wanted_counts = (_bucket_counts(side, buckets) + 1.0 for side in (own, wanted))
@@ -130,7 +130,7 @@ def draw_by_weight(
 
 
 def _featurize(texts: DataFrame, longest_ngram: int, buckets: int) -> _Features:
-    """Cut each ``doc_id``'s ``text`` into lines, and hash the n-grams of each distinct line once."""
+    """Cut each ``doc_id``'s ``text`` into lines, and hash each distinct line's n-grams once."""
     spark, words, reach = texts.sparkSession, F.col("words"), longest_ngram - 1
     text = F.coalesce("text", F.lit(""))
     cut = texts.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))

@@ -149,9 +149,9 @@ def verify_documents(manifest: Manifest, documents: DataFrame) -> DataFrame:
     claims = documents.groupBy(F.col("doc_id").cast("long").alias("doc_id"), claim).agg(
         F.count("*").alias("copies")
     )
-    first_place = F.min(F.struct("tree", "rank"))
-    by_digest = manifest.leaves.groupBy(F.col("digest").alias("claim")).agg(first_place.alias("own"))
-    by_id = manifest.leaves.groupBy("doc_id").agg(first_place.alias("namesake"))
+    leaves, first_place = manifest.leaves, F.min(F.struct("tree", "rank"))
+    by_digest = leaves.groupBy(F.col("digest").alias("claim")).agg(first_place.alias("own"))
+    by_id = leaves.groupBy("doc_id").agg(first_place.alias("namesake"))
     matched = claims.join(by_digest, "claim", "left").checkpoint()
     placed = (
         salted_join(matched, by_id, "doc_id", spread_by="claim")

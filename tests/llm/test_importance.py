@@ -68,7 +68,8 @@ def test_the_draw_equals_a_plain_one(spark, corpus, tmp_path):
     tables = write_tables(tmp_path, documents=[*rows, (None, "a")], benchmark=enumerate(targets))
     found = importance.importance_sample(spark, tables)
     assert {kind for _, kind in found.dtypes} == {"bigint"}
-    assert sorted(found.collect()) == [(i, *weights[i][1:], scores[i], ranks.get(i)) for i in scores]
+    expected = [(i, *weights[i][1:], scores[i], ranks.get(i)) for i in scores]
+    assert sorted(found.collect()) == expected
 
 
 def test_ngrams_reach_across_short_and_empty_lines(spark, corpus, salted_joins):
