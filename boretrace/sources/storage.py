@@ -84,6 +84,19 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def with_file_sizes(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``size`` of the file at each ``path`` below ``root``; null if there is none."""
+    root = qualify(files.sparkSession, root)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = resolve(root)
+        for batch in batches:
+            found = file_system.get_file_info([f"{base}/{x}" for x in batch["path"].to_pylist()])
+            yield batch.append_column("size", pa.array([x.size for x in found], pa.int64()))
+
+    return files.mapInArrow(measure, f"{files.schema.toDDL()}, size long")
+
+
 def write_named_files(parts: DataFrame, root: str) -> DataFrame:
     """Write each ``content`` to its ``path`` below ``root``. Returns each ``path`` and ``size``.
 

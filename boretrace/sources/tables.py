@@ -6,11 +6,15 @@ just what is still missing. As with all plain Parquet, a table takes one writer
 moment in which Spark swaps a rewritten partition in is not atomic.
 """
 
-from collections.abc import Collection, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
-from pyarrow.fs import FileType
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from boretrace.sources.storage import ensure_checkpoint_dir, file_type, qualify, resolve
@@ -22,60 +26,118 @@ SHELVES = 65_536
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many changed keys are broadcast to their rows. More are shuffled.
+BROADCAST_KEYS = 100_000
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 def shelf_of(number: Column | str) -> Column:
     """The partition of a run or launch in the tables that are looked up by id."""
     return F.pmod(F.shiftright(number, SHELF_BITS), SHELVES).cast("int").alias("shelf")
 
 
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row. Spark's hash alone would pass over nulls."""
+    values = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+
+
+def content_digest(hashes: Sequence[Column]) -> Column:
+    """Aggregate: 64 hex digits that stand for a group's ``row_hashes``, in whatever order.
+
+    The hashes are added up in halves, which cannot overflow. So rows are reduced where they are
+    read, however large the group. The digest tells of changes; it is no guard against forgery.
+    """
+    halves = [F.shiftright(part, 32) for x in hashes for part in (x, F.shiftleft(x, 32))]
+    return F.sha2(F.concat_ws(",", F.count("*"), *map(F.sum, halves)), 256)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that it costs no job."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_partitions(wanted: DataFrame, folder: str, schema: StructType) -> DataFrame:
     """The stored rows of the partitions that the rows of ``wanted`` name; no others are listed.
 
     Partition columns must hold numbers or dates. A table that does not exist yet has no rows.
     """
-    spark, names = wanted.sparkSession, []
-    if file_type(spark, folder) == FileType.Directory:
-        names = [name for (name,) in wanted.distinct().select(_folder_of(wanted.columns)).collect()]
-    return _read_folders(spark, folder, names, schema)
+    return read_folders(wanted.sparkSession, folder, _named_folders(wanted, folder), schema)
+
+
+def read_folders(
+    spark: SparkSession, table: str, names: Collection[str], schema: StructType
+) -> DataFrame:
+    """The rows in those of a table's named partition folders that exist."""
+    table = qualify(spark, table)
+    paths = [f"{table}/{name}" for name in existing_folders(spark, table, names)]
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(schema.names)
+
+
+def existing_folders(spark: SparkSession, table: str, names: Collection[str]) -> list[str]:
+    """Those of a table's named partition folders that exist."""
+    file_system, base = resolve(qualify(spark, table))
+    found = file_system.get_file_info([f"{base}/{name}" for name in names])
+    return [name for name, entry in zip(names, found) if entry.type == FileType.Directory]
+
+
+def append_rows(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Add rows to a table: one file for a small partition, many tasks for a large one."""
+    _write(rows.hint("rebalance", *partition_by), folder, partition_by, "append")
 
 
 def upsert(rows: DataFrame, keys: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Let ``rows`` replace all stored rows with these ``keys``, and keep all others.
 
     ``keys`` has the key columns and the partitions in which to look for them. A key that ``rows``
-    lacks is left without rows.
+    lacks is left without rows. Old and new rows are compared by one digest per key, so a merge that
+    changes nothing shuffles one row for each key and writes nothing.
     """
+    spark = rows.sparkSession
+    names = _named_folders(keys.select(*partition_by), folder)
+    if not names:
+        append_rows(rows, folder, partition_by)
+        return
+
+    ensure_checkpoint_dir(spark)
     key = F.struct(*[name for name in keys.columns if name not in partition_by])
-    stored = read_partitions(keys.select(*partition_by), folder, rows.schema)
-    old = stored.join(keys.select(key.alias("_key")), key == F.col("_key"), "left_semi")
-    replace_rows(old, rows, folder, partition_by)
+    place, digest = _folder_of(partition_by), content_digest(row_hashes(rows.columns))
+
+    def digests(table: DataFrame, name: str) -> DataFrame:
+        by_key = table.groupBy(*keys.columns).agg(digest.alias(name))
+        return by_key.select(key.alias("_key"), place.alias("_place"), name)
+
+    changes = (
+        digests(read_folders(spark, folder, names, rows.schema), "_old")
+        .join(keys.select(key.alias("_key")), "_key", "left_semi")
+        .join(digests(rows, "_new"), ["_key", "_place"], "full")
+        .where(~F.col("_old").eqNullSafe(F.col("_new")))
+        .checkpoint()
+    )
+    summary = changes.groupBy("_place").agg(F.count("_old"), F.count("_new")).collect()
+    if sum(lost + gained for _, lost, gained in summary) <= BROADCAST_KEYS:
+        changes = F.broadcast(changes)
+    is_changed = (key == F.col("_key")) & (place == F.col("_place"))
+    gone = changes.where(F.col("_old").isNotNull())
+    if summary:
+        added = rows.join(changes, is_changed, "left_semi").checkpoint()
+        _update(folder, partition_by, summary, added, lambda x: x.join(gone, is_changed, "anti"))
 
 
 def replace_rows(old: DataFrame, new: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """Let ``new`` take the place of ``old``, which are rows read from the table.
+    """Let ``new`` take the place of ``old``, which are a few rows read from the table.
 
-    Rows that are in both stay where they are. Files are sorted by the first three columns.
+    Rows that are in both stay where they are. To replace whole runs or launches, use ``upsert``.
     """
     ensure_checkpoint_dir(new.sparkSession)
-    columns, place = new.columns, _folder_of(partition_by)
-
-    def write(rows: DataFrame, mode: str) -> None:
-        (
-            # One file for a small partition, many tasks for a large one.
-            rows.hint("rebalance", *partition_by)
-            .sortWithinPartitions(*partition_by, *columns[:3])
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(folder)
-        )
-
     if old.isEmpty():
-        write(new, "append")
+        append_rows(new, folder, partition_by)
         return
 
     # Each distinct row, with how many copies of it the table gains or loses.
-    gain = F.col("_gain")
+    columns, gain = new.columns, F.col("_gain")
     changes = (
         old.select(*columns, F.lit(-1).alias("_gain"))
         .unionByName(new.withColumn("_gain", F.lit(1)))
@@ -85,19 +147,102 @@ def replace_rows(old: DataFrame, new: DataFrame, folder: str, partition_by: Sequ
         .checkpoint()
     )
     gone, added = changes.where(gain < 0).select(columns), changes.where(gain > 0).select(columns)
-    summary = changes.groupBy(place).agg(F.min(gain) < 0, F.max(gain) > 0).collect()
+    summary = changes.groupBy(_folder_of(partition_by)).agg(F.min(gain) < 0, F.max(gain) > 0)
+    _update(folder, partition_by, summary.collect(), added, lambda stored: stored.exceptAll(gone))
+
+
+def drop_keys(moved: DataFrame, keys: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Take these ``keys`` out of the partitions from which the ``moved`` rows were read.
+
+    A partition that this empties keeps no file, so the table must be read with its schema.
+    """
+
+    def thin_out(stored: DataFrame) -> DataFrame:
+        return stored.join(keys, keys.columns, "left_anti")
+
+    summary = [(name, True, False) for name in _named_folders(moved.select(*partition_by), folder)]
+    _update(folder, partition_by, summary, moved.limit(0), thin_out, keeps_schema=False)
+
+
+def compact(
+    spark: SparkSession,
+    folder: str,
+    names: Collection[str],
+    partition_by: Sequence[str],
+    spare_files: int = 1,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> None:
+    """Merge the small files of the partitions in or below the named folders of a table.
+
+    A partition is written again, in files of about ``target_bytes``, once it has more than twice
+    the files that its size calls for, and ``spare_files`` besides. However large it is, each file
+    that is added to it thus costs about one file's worth of rewriting.
+    """
+    table, files = qualify(spark, folder), defaultdict(list)
+    file_system, base = resolve(table)
+    for name in names:
+        below = FileSelector(f"{base}/{name}", allow_not_found=True, recursive=True)
+        for entry in file_system.get_file_info(below):
+            *levels, file_name = entry.path.removeprefix(f"{base}/").split("/")
+            if len(levels) == len(partition_by) and file_name.endswith(".parquet"):
+                files["/".join(levels)].append(entry)
+    needs = {name: sum(entry.size for entry in files[name]) / target_bytes for name in files}
+    ragged = [name for name in files if len(files[name]) > 2 * math.ceil(needs[name]) + spare_files]
+    if not ragged:
+        return
+
+    footer = pq.read_schema(files[ragged[0]][0].path, filesystem=file_system)
+    schema = from_arrow_schema(footer, prefer_timestamp_ntz=True)
+    for name in partition_by:
+        schema.add(name, "string")
+    in_ranges = read_folders(spark, table, ragged, schema).repartitionByRange(
+        math.ceil(sum(map(needs.get, ragged))), *partition_by, *footer.names[:3]
+    )
+    _write(in_ranges, folder, partition_by, "overwrite")
+
+
+def _update(
+    folder: str,
+    partition_by: Sequence[str],
+    summary: Sequence[tuple[str, int, int]],
+    added: DataFrame,
+    thin_out: Callable[[DataFrame], DataFrame],
+    keeps_schema: bool = True,
+) -> None:
+    """Store the ``added`` rows, and ``thin_out`` the partitions that lose some.
+
+    ``summary`` has each affected partition's folder, and whether it loses and gains rows.
+    """
+    place = _folder_of(partition_by)
     losing = {name for name, loses, _ in summary if loses}
     gaining = {name for name, _, gains in summary if gains}
     if losing:
-        staying = _read_folders(new.sparkSession, folder, losing, new.schema).exceptAll(gone)
+        staying = thin_out(read_folders(added.sparkSession, folder, losing, added.schema))
         if emptied := losing - gaining:
             emptied -= {name for (name,) in staying.select(place).distinct().collect()}
-        write(staying.unionByName(added.where(place.isin(losing))), "overwrite")
+        if losing - emptied:
+            rows = added.where(place.isin(losing)).unionByName(staying)
+            _write(rows.hint("rebalance", *partition_by), folder, partition_by, "overwrite")
         # A dynamic overwrite passes over partitions that are left without rows.
+        # Writing no rows leaves a file with the schema, unless they are to be partitioned.
+        writer = added.limit(0).write.partitionBy(*partition_by)
+        if keeps_schema:
+            writer = added.limit(0).drop(*partition_by).write
         for name in emptied:
-            new.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{folder}/{name}")
+            writer.mode("overwrite").parquet(f"{folder}/{name}")
     if gaining - losing:
-        write(added.where(~place.isin(losing)), "append")
+        append_rows(added.where(~place.isin(losing)), folder, partition_by)
+
+
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str) -> None:
+    """Append rows, or overwrite their partitions. Files are sorted by the first three columns."""
+    (
+        rows.sortWithinPartitions(*partition_by, *rows.columns[:3])
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(folder)
+    )
 
 
 def _folder_of(partition_by: Sequence[str]) -> Column:
@@ -109,14 +254,10 @@ def _folder_of(partition_by: Sequence[str]) -> Column:
     return F.concat_ws("/", *levels)
 
 
-def _read_folders(
-    spark: SparkSession, table: str, names: Collection[str], schema: StructType
-) -> DataFrame:
-    """The rows in those of a table's named partition folders that exist."""
-    table = qualify(spark, table)
-    file_system, base = resolve(table)
-    found = file_system.get_file_info([f"{base}/{name}" for name in names])
-    paths = [f"{table}/{name}" for name, x in zip(names, found) if x.type == FileType.Directory]
-    if not paths:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(schema.names)
+def _named_folders(wanted: DataFrame, table: str) -> list[str]:
+    """The existing folders of the partitions that the rows of ``wanted`` name."""
+    spark = wanted.sparkSession
+    if file_type(spark, table) != FileType.Directory:
+        return []
+    names = [name for (name,) in wanted.distinct().select(_folder_of(wanted.columns)).collect()]
+    return existing_folders(spark, table, names)

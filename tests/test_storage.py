@@ -59,3 +59,41 @@ def test_an_upsert_replaces_inserts_and_empties_keys_and_writes_no_more(spark, t
     wanted = spark.createDataFrame([(1,), (9,)], "part int")
     opened = tables.read_partitions(wanted, str(tmp_path), schema).inputFiles()
     assert {Path(file).parent.name for file in opened} == {"part=1"}
+
+
+def test_a_repeated_upsert_shuffles_a_row_per_key_and_writes_nothing(spark, tmp_path):
+    def shuffled_rows():
+        tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("repeat"))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(context.statusStore().lastStageAttempt(x).shuffleWriteRecords() for x in stages)
+
+    rows = spark.range(50_000, numPartitions=2).selectExpr("id % 5 AS key", "id", "0 AS part")
+    keys = spark.range(5, numPartitions=1).selectExpr("id AS key", "0 AS part")
+    tables.upsert(rows, keys, str(tmp_path), ["part"])
+    files = set(tmp_path.rglob("*"))
+    spark.sparkContext.setJobGroup("repeat", "merge the same rows again")
+    tables.upsert(rows, keys, str(tmp_path), ["part"])
+    assert 0 < shuffled_rows() < 50
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_value_that_moves_to_another_column_changes_the_digest(spark):
+    rows = spark.createDataFrame([(1, 7, None), (2, None, 7), (3, 7, None)], ["key", "a", "b"])
+    digest = tables.content_digest(tables.row_hashes(["a", "b"]))
+    first, moved, same = (row[1] for row in sorted(rows.groupBy("key").agg(digest).collect()))
+    assert first == same != moved
+
+
+def test_compaction_lets_the_files_follow_the_size_and_keeps_the_rows(spark, tmp_path):
+    rows = spark.range(103).selectExpr("id", "if(id < 100, NULL, 1) AS part").coalesce(1)
+    rows.write.option("maxRecordsPerFile", 1).partitionBy("part").parquet(f"{tmp_path}/table")
+    ragged, few = f"part={tables.NULL_PARTITION}", set(tmp_path.glob("table/part=1/*"))
+    size = sum(file.stat().st_size for file in tmp_path.glob(f"table/{ragged}/*.parquet"))
+
+    names = [ragged, "part=1", "part=2"]
+    tables.compact(spark, f"{tmp_path}/table", names, ["part"], target_bytes=size // 2 + 1)
+    assert len(list(tmp_path.glob(f"table/{ragged}/*.parquet"))) == 2
+    assert set(tmp_path.glob("table/part=1/*")) == few
+    assert sorted(spark.read.parquet(f"{tmp_path}/table").collect()) == rows.collect()
