@@ -1,10 +1,9 @@
 """How the streams stay exact when messages come days late, at a level cost when they do not.
 
-A watermark would drop late messages, yet one of them can change a lot: a launch's first force
-reading is its zero, and an early OFF moves every session after it. So the streams have none.
-Spark's state store keeps one small row per launch, with its zero and the span of its messages.
-The messages themselves, and the results, go to Parquet tables that are partitioned by time and by
-a bucket of launches or rigs.
+One late message can change a lot: a launch's first force reading is its zero, and an early OFF
+moves every session after it. So none is ever dropped. Spark's state store keeps what is needed of
+each live launch (``streaming.launches``). The messages themselves (``streaming.history``), and the
+results, go to Parquet tables that are partitioned by time and by a bucket of launches or rigs.
 
 A micro-batch works out each launch's results from its earliest new message on, and reads only the
 partitions from shortly before that moment. For messages in order this means appending a few rows.
@@ -12,16 +11,24 @@ A late message costs in proportion to how late it is. A batch that is replayed a
 its rows already stored, so nothing is lost or doubled.
 """
 
-from collections.abc import Mapping
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Mapping
 from types import MappingProxyType
 
-from pyarrow.fs import FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boretrace.sources.storage import ensure_checkpoint_dir, file_type
-from boretrace.sources.tables import read_partitions
+from boretrace.sources.storage import (
+    ensure_checkpoint_dir,
+    file_type,
+    make_folder,
+    qualify,
+    resolve,
+)
+from boretrace.sources.tables import NULL_PARTITION, existing_folders, no_rows, read_folders
 
 Trigger = Mapping[str, str | bool]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
@@ -37,54 +44,47 @@ PERIOD_S = 600
 LONG_PERIOD_S = 7 * 86_400
 BUCKETS = 16
 LAUNCHES_TOGETHER = 64
+# A partition that is still being written may have this many small files before they are merged.
+OPEN_SPARE_FILES = 30
 
 # The rows of up to this many launches are broadcast to their messages. More are shuffled.
 BROADCAST_LAUNCHES = 100_000
+# So many periods are asked for by name. For more, it is cheaper to list those that exist.
+MOST_PROBED_PERIODS = 1_000
 
 
-def with_launch_states(messages: DataFrame, *facts: Column) -> DataFrame:
-    """Add to a stream of messages one row with the ``state`` of each launch that they touch.
+class Attempt:
+    """One attempt at a micro-batch. ``is_replay`` says that an earlier one may have left rows."""
 
-    The state is a streaming aggregate: ``first_at``, ``last_at`` and the given ``facts``, which
-    must not depend on order or repeats. If the stream has force ``counts``, it also holds the zero
-    and the time ``read_at`` of that reading. Run the query in update mode.
-    """
-    if "counts" in messages.columns:
-        force_seq = F.when(F.col("feed") == "force_readings", F.col("seq"))
-        facts += (
-            F.min_by("counts", force_seq).alias("zero_counts"),
-            F.min_by("arrived_at", force_seq).alias("read_at"),
-        )
-    span = [F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")]
-    states = messages.groupBy("launch_id").agg(F.struct(*span, *facts).alias("state"))
-    return messages.unionByName(states, allowMissingColumns=True)
+    def __init__(self, spark: SparkSession, state_dir: str, batch_id: int) -> None:
+        self.batch_id, self.folder = batch_id, make_folder(spark, f"{state_dir}/attempt")
+        file_system, path = resolve(f"{self.folder}/batch_id")
+        mark, self.is_replay = str(batch_id).encode(), False
+        if file_system.get_file_info(path).is_file:
+            with file_system.open_input_stream(path) as stream:
+                self.is_replay = stream.read() == mark
+        if not self.is_replay:
+            with file_system.open_output_stream(path) as stream:
+                stream.write(mark)
 
+    @property
+    def may_find_rows(self) -> bool:
+        """Whether the batch's rows may be stored already: by it, or by an earlier stream."""
+        return self.is_replay or self.batch_id == 0
 
-def split_batch(spark: SparkSession, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The messages of a micro-batch of ``with_launch_states``, and one row for each launch.
+    def once(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows as the first attempt found them, for rows that build on what they replace."""
+        spark, folder = rows.sparkSession, f"{self.folder}/{name}"
+        stamped = rows.withColumn("batch_id", F.lit(self.batch_id).cast("long"))
 
-    A launch's results can have changed from ``news_at`` on. That is its earliest new message, or
-    its very first one if the zero may be new or a message without a time has come.
-    """
-    rows = checkpoint_batch(spark, batch)
-    is_message, news_at = F.col("state").isNull(), F.col("news_at")
-    launches = (
-        rows.groupBy("launch_id")
-        .agg(
-            F.any_value("state", True).alias("state"),
-            F.min("arrived_at").alias("news_at"),
-            F.bool_or(is_message & F.col("arrived_at").isNull()).alias("starts_over"),
-        )
-        .select("launch_id", "state.*", "news_at", "starts_over")
-    )
-    starts_over = F.col("starts_over")
-    if "read_at" in launches.columns:
-        starts_over |= F.col("read_at") >= news_at
-    news_at = F.when(starts_over, F.col("first_at")).otherwise(news_at)
-    launches = launches.withColumn("news_at", news_at).drop("starts_over").checkpoint()
-    if launches.count() <= BROADCAST_LAUNCHES:
-        launches = F.broadcast(launches)
-    return rows.where(is_message).drop("state"), launches
+        def stored() -> DataFrame:
+            found = spark.read.schema(stamped.schema).parquet(folder)
+            return found.where(F.col("batch_id") == self.batch_id).drop("batch_id")
+
+        is_whole = self.is_replay and file_type(spark, f"{folder}/_SUCCESS") == FileType.File
+        if not is_whole or stored().isEmpty():
+            stamped.write.mode("overwrite").parquet(folder)
+        return stored()
 
 
 def checkpoint_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def checkpoint_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
     session of its left side.
     """
     ensure_checkpoint_dir(spark)
-    return spark.createDataFrame([], batch.schema).limit(0).union(batch).checkpoint()
+    return no_rows(spark, batch.schema).union(batch).checkpoint()
 
 
 def with_places(
@@ -118,26 +118,59 @@ def with_places(
 def read_since(
     spans: DataFrame, folder: str, schema: StructType | str, time: str, period_s: int = PERIOD_S
 ) -> DataFrame:
-    """Each launch's stored rows whose ``time`` is at least its ``since``, or is still null.
+    """Each launch's stored rows whose ``time`` is at least its ``since``, or that have no period.
 
     ``spans`` has one row per ``launch_id``, and its ``last_at`` says where that launch's rows end.
     Its other columns are added to the rows.
     """
-    spark, added = spans.sparkSession, spans.drop("last_at")
-    none = spark.createDataFrame([], schema).limit(0)
-    if file_type(spark, folder) == FileType.NotFound:
-        return none.join(added, "launch_id").drop("since")
-
-    ends = with_places(spans, "last_at", period_s).withColumnRenamed("period", "last_period")
-    starts = with_places(ends, "since", period_s)
-    periods = F.array_append(F.sequence("period", "last_period"), F.lit(None).cast("long"))
-    wanted = starts.select(F.explode(periods).alias("period"), "bucket")
-    earliest, launch_count = starts.agg(F.min("second"), F.count("*")).first()
-    return (
-        read_partitions(wanted, folder, none.schema)
-        .where(F.col("second").isNull() | (F.col("second") >= earliest))
-        .join(F.broadcast(added) if launch_count <= BROADCAST_LAUNCHES else added, "launch_id")
-        .where(F.col(time).isNull() | (F.col(time) >= F.col("since")))
-        .drop("since")
-        .checkpoint()
-    )
+    spark, names = spans.sparkSession, []
+    none = no_rows(spark, schema)
+    if file_type(spark, folder) == FileType.Directory:
+        ends = with_places(spans, "last_at", period_s).withColumnRenamed("period", "last_period")
+        starts = (
+            with_places(ends, "since", period_s)
+            .groupBy("bucket", "period")
+            .agg(F.max("last_period").alias("last"), F.min("second").alias("second"), F.count("*"))
+            .collect()
+        )
+        timed = [start for start in starts if start.period is not None]
+        reaches = [(start.period, start.last, f"/bucket={start.bucket}") for start in timed]
+        timeless = {f"period={NULL_PARTITION}/bucket={start.bucket}" for start in starts}
+        names = existing_folders(spark, folder, period_folders(spark, folder, reaches) | timeless)
+    if not names:
+        return rows_since(none, spans, time)
+
+    earliest = min((start.second for start in timed), default=0)
+    is_recent = F.col("second").isNull() | (F.col("second") >= earliest)
+    if sum(start[-1] for start in starts) <= BROADCAST_LAUNCHES:
+        spans = F.broadcast(spans)
+    rows = read_folders(spark, folder, names, none.schema).where(is_recent)
+    return rows_since(rows, spans, time).checkpoint()
+
+
+def rows_since(rows: DataFrame, spans: DataFrame, time: str) -> DataFrame:
+    """What ``read_since`` gives, from rows that are already at hand."""
+    is_wanted = F.col("second").isNull() | (F.col(time) >= F.col("since"))
+    return rows.join(spans.drop("last_at"), "launch_id").where(is_wanted).drop("since")
+
+
+def period_folders(
+    spark: SparkSession, folder: str, reaches: Collection[tuple[int, int, str]]
+) -> set[str]:
+    """The names to look under for each first period, last period and path below a period.
+
+    A message that is stamped decades ago spans millions of periods, so long spans name only
+    the periods that the table has.
+    """
+    if sum(last - first for first, last, _ in reaches) <= MOST_PROBED_PERIODS:
+        spans = [(range(first, last + 1), below) for first, last, below in reaches]
+    else:
+        file_system, base = resolve(qualify(spark, folder))
+        entries = file_system.get_file_info(FileSelector(base, allow_not_found=True))
+        matches = (re.fullmatch(r"period=(-?\d+)", entry.base_name) for entry in entries)
+        stored = sorted(int(match[1]) for match in matches if match)
+        spans = [
+            (stored[bisect_left(stored, first) : bisect_right(stored, last)], below)
+            for first, last, below in reaches
+        ]
+    return {f"period={period}{below}" for periods, below in spans for period in periods}

@@ -1,50 +1,73 @@
 """The two loggers as streams: live feeds in; run files, a console and session tables out.
 
-What a session logs is decided by ``plans.sessions.logged_rows``, which the batch backfill uses as
-well. The list of launches is read as a stream too, so a launch may be listed after its messages.
-Each job keeps the table ``session_logs``. Its rows carry running values, such as their number and
-the origin of their clock, so a micro-batch goes on from the last stored row before its news instead
-of from the start of the session.
+Each launch's sessions, clock origin and feed latch are keyed state (``streaming.logger_state``),
+which turns messages into rows of the table ``session_logs``. For a launch, a batch is one of three:
+
+- In order. Its rows are appended, and no stored row or message is read.
+- Slightly late. The state gives the rows from the news on again, and they replace the stored ones.
+- Late, very large, replayed, or for a launch that was retired. The rows are worked out from the
+  stored messages by ``plans.sessions.logged_rows``, which the batch backfill uses as well. That
+  goes on from the last stored row before the news instead of from the start of the session.
+
+The list of launches is read as a stream too, so a launch may be listed after its messages.
 """
 
+import io
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import timedelta
-from typing import NamedTuple
+from typing import NamedTuple, TextIO
 
 import pyarrow as pa
-from pyarrow.fs import FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boretrace.functions.readings import CONTACT_N, PACKET_BYTES, Z_AXIS
-from boretrace.operators.skew import oversized_groups, window_columns
-from boretrace.plans.sessions import TAIL, logged_rows, session_signals
-from boretrace.sources.run_files import (
-    HEADERS,
-    LAYOUTS,
-    LINE_END,
-    csv_line,
-    run_file_name,
-    write_run_files,
+from boretrace.functions.readings import (
+    CONTACT_N,
+    OFF_CODE,
+    ON_CODE,
+    PACKET_BYTES,
+    Z_AXIS,
+    big_endian_float,
 )
+from boretrace.operators.skew import (
+    DEFAULT_TASK_ROWS,
+    TASK_ROWS_SETTING,
+    oversized_groups,
+    window_columns,
+)
+from boretrace.plans.sessions import TAIL, logged_rows, session_signals
+from boretrace.sources.run_files import LAYOUTS, LINE_END, csv_line, run_file_name, write_run_files
 from boretrace.sources.schemas import SCHEMAS
-from boretrace.sources.storage import file_type, make_folder, new_shared_folder, qualify, resolve
-from boretrace.sources.tables import read_partitions, replace_rows, shelf_of, upsert
+from boretrace.sources.storage import (
+    file_type,
+    make_folder,
+    new_shared_folder,
+    qualify,
+    resolve,
+    with_file_sizes,
+)
+from boretrace.sources.tables import append_rows, no_rows, replace_rows, shelf_of, upsert
+from boretrace.streaming.history import LaunchBatch, follow_launches
 from boretrace.streaming.late_data import (
     AVAILABLE_NOW,
     FILE_SOURCE,
     LONG_PERIOD_S,
     PARTITIONS,
+    PERIOD_S,
     PLACE_COLUMNS,
     Trigger,
     read_since,
-    split_batch,
-    with_launch_states,
+    rows_since,
     with_places,
 )
+from boretrace.streaming.launches import LATENESS, from_micros, to_micros
+from boretrace.streaming.logger_state import MOST_MESSAGES, NEVER, SessionLogger
 
+LOGGERS = ("constant", "regulation")
 SESSION = ["launch_id", "session_no"]
+_SPAN = ["launch_id", "since", "last_at", "rewinds", "printed_until"]
 SESSION_LOGS = (
     "launch_id bigint, session_no bigint, row_no bigint, seq bigint, arrived_at timestamp_ntz,"
     " start_at timestamp_ntz, origin_at timestamp_ntz, echo boolean, layout string, t_s double,"
@@ -59,7 +82,7 @@ SESSION_FEATURES = (
     " max_temp_c double, temp_rise_c double"
 )
 
-# A batch goes on from a stored force row that lies at most this long before its news.
+# A launch that is logged again goes on from a stored force row at most this long before its news.
 LOOKBACK = timedelta(seconds=3)
 
 # What the console prints, in the wording that the lab knows.
@@ -75,24 +98,31 @@ FIXED_LINES = {
 ORDER_WITHIN_AN_INSTANT = ["refused", "closed", "on", "opened", "bad_packet", "force", "off"]
 
 
-class _News(NamedTuple):
-    """What a micro-batch changes, for each launch from its ``news_at`` on."""
+class _Log(NamedTuple):
+    """What some launches log from their ``news_at`` on."""
 
-    batch_id: int
-    messages: DataFrame
-    # The wanted launches that the batch touches, with their state.
-    launches: DataFrame
-    # Their ``since`` and ``last_at``, which bound the stored rows that are to be replaced.
+    # Their ``since`` and ``last_at``, which bound the stored rows that the news can change.
     spans: DataFrame
-    # Their ONs and OFFs, and their sessions that were not over, with the running values ``before``.
-    signals: DataFrame
+    # Their sessions that were not over, and their rows of ``session_logs``.
     sessions: DataFrame
-    # Their messages of the other feeds from shortly before, and which launches have very many.
-    readings: DataFrame
-    long_launches: Column | None
-    # Their rows of ``session_logs`` as they were stored, and as they are now.
-    old_rows: DataFrame
     rows: DataFrame
+    # Their console lines other than forces.
+    events: DataFrame
+    # Of those that are logged again: the last stored rows that stay, and which have very many.
+    settled: DataFrame
+    long_launches: Column | None = None
+
+
+class _News(NamedTuple):
+    """What a micro-batch changes."""
+
+    batch: LaunchBatch
+    # Whether it has any ``sessions``, ``events``, ``refusals`` and ``torn_packets``, and whether
+    # any launch ``rewinds`` over stored rows. Steps with nothing to do cost no Spark job.
+    has: Row
+    log: _Log
+    # The stored rows of ``session_logs`` that those of the log replace.
+    old_rows: DataFrame
 
 
 def acquire_constant_feed(
@@ -102,9 +132,12 @@ def acquire_constant_feed(
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
     continuous: bool = False,
+    lateness: timedelta = LATENESS,
+    terminal: TextIO | None = None,
 ) -> DataFrame:
     """Turn the live force, temperature and control feeds into one five-column file per session."""
-    return _acquire(spark, data_dir, output_dir, state_dir, trigger, continuous, "constant", "L5")
+    options = output_dir, state_dir, trigger, continuous, lateness, terminal
+    return _acquire(spark, data_dir, "constant", "L5", *options)
 
 
 def acquire_regulated_force(
@@ -114,60 +147,59 @@ def acquire_regulated_force(
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
     continuous: bool = False,
+    lateness: timedelta = LATENESS,
+    terminal: TextIO | None = None,
 ) -> DataFrame:
     """Turn all four live feeds into one six-column file per session of force-regulated drilling."""
-    return _acquire(spark, data_dir, output_dir, state_dir, trigger, continuous, "regulation", "L6")
+    options = output_dir, state_dir, trigger, continuous, lateness, terminal
+    return _acquire(spark, data_dir, "regulation", "L6", *options)
 
 
 def _acquire(
     spark: SparkSession,
     data_dir: str,
+    logger: str,
+    layout: str,
     output_dir: str | None,
     state_dir: str | None,
     trigger: Trigger,
     continuous: bool,
-    logger: str,
-    layout: str,
+    lateness: timedelta,
+    terminal: TextIO | None,
 ) -> DataFrame:
     """Keep ``files/<launch_id>/output_<start>.csv`` up to date for the launches of one logger.
 
-    Beside the files it prints to ``console``, with every force if ``continuous``, and keeps the
-    table ``refused_launches``, and ``bad_packets`` if the layout has a feed column.
+    Beside the files it prints to ``console`` and to any ``terminal``, with every force if
+    ``continuous``. It keeps the table ``refused_launches``, and ``bad_packets`` if the layout has
+    a feed column.
     """
     output_dir = output_dir or state_dir or new_shared_folder(spark, f"{logger}-logger")
     state_dir = state_dir or f"{output_dir}/state"
-    logs_feed = "feed_mm_s" in LAYOUTS[layout]
+    feeds = ["temp_readings", "feed_packets"] if layout == "L6" else ["temp_readings"]
 
     def publish(news: _News) -> None:
-        path = F.concat_ws("/", "launch_id", run_file_name(F.col("start_at"))).alias("path")
-        kept_bytes = F.col("before.line_bytes") + len(HEADERS[layout] + LINE_END)
-        files = news.sessions.select(
-            *SESSION, F.lit(layout).alias("layout"), path, kept_bytes.alias("kept_bytes")
-        )
-        old_events, events = _console_events(news, f"{output_dir}/events")
-        opened = old_events.where(F.col("kind") == "opened")
-        old_files = opened.withColumnRenamed("printed_at", "start_at").select(path)
-        outdated = old_files.join(files, "path", "left_anti")
-        _mark_superseded(outdated, f"{output_dir}/files", news.batch_id)
-        write_run_files(files, news.rows, SESSION, f"{output_dir}/files")
-
-        status = F.when(F.col("read_at").isNull(), "no_reading").otherwise("refused")
-        launches = news.launches.select("*", status.alias("status"), shelf_of("launch_id"))
-        refused = launches.where(F.col("zero_counts").isNull()).select(
-            "launch_id", "rig_id", "status", "zero_counts", "read_at", "shelf"
-        )
-        touched = launches.select("launch_id", "shelf")
-        upsert(refused, touched, f"{output_dir}/refused_launches", ["shelf"])
-        if logs_feed:
-            torn = (
-                news.messages.where(~F.length("payload").isin(0, PACKET_BYTES))
-                .select("launch_id", "seq", "rig_id", "arrived_at", "payload")
-                .distinct()
-                .withColumn("shelf", shelf_of("launch_id"))
+        old_events = _old_events(news, output_dir)
+        if news.has.sessions:
+            _update_files(news, old_events, layout, f"{output_dir}/files")
+        if news.has.refusals:
+            status = F.when(F.col("read_at").isNull(), "no_reading").otherwise("refused")
+            launches = news.batch.launches.where(F.col("is_wanted"))
+            refused = launches.where(F.col("zero_counts").isNull()).select(
+                "launch_id", "rig_id", status.alias("status"), "zero_counts", "read_at", "shelf"
+            )
+            touched = launches.select("launch_id", "shelf")
+            upsert(refused, touched, f"{output_dir}/refused_launches", ["shelf"])
+        if news.has.torn_packets and "feed_packets" in feeds:
+            torn = news.batch.messages.where(_is_torn()).select(
+                "launch_id", "seq", "rig_id", "arrived_at", "payload", shelf_of("launch_id")
             )
-            packets = torn.select("launch_id", "seq", "shelf")
-            upsert(torn, packets, f"{output_dir}/bad_packets", ["shelf"])
-        _update_console(news, old_events, events, output_dir, continuous)
+            folder = f"{output_dir}/bad_packets"
+            if news.batch.attempt.may_find_rows:
+                upsert(torn, torn.select("launch_id", "seq", "shelf"), folder, ["shelf"])
+            else:
+                append_rows(torn, folder, ["shelf"])
+            news.batch.compact_shelves(folder)
+        _update_console(news, old_events, output_dir, continuous, terminal)
 
     logs = _follow_sessions(
         spark,
@@ -175,14 +207,34 @@ def _acquire(
         output_dir,
         state_dir,
         trigger,
-        feeds=["temp_readings", "feed_packets"] if logs_feed else ["temp_readings"],
-        is_wanted=F.col("logger") == logger,
+        lateness,
+        feeds=feeds,
+        loggers=[logger],
         publish=publish,
-        running_sum={"line_bytes": F.length(csv_line()).cast("long") + len(LINE_END)},
     )
     return logs.select(*SESSION, "row_no", *LAYOUTS[layout])
 
 
+def _update_files(news: _News, old_events: DataFrame, layout: str, root: str) -> None:
+    """Write the files of new sessions. Continue the others, less the lines that are replaced."""
+    path = F.concat_ws("/", "launch_id", run_file_name(F.col("start_at"))).alias("path")
+    goes_on = (F.col("start_at") < F.col("news_at")).alias("goes_on")
+    line_bytes = F.length(csv_line()) + len(LINE_END)
+    replaced = news.old_rows.groupBy(SESSION).agg(F.sum(line_bytes).alias("replaced_bytes"))
+    kept_bytes = F.when(F.col("goes_on"), F.col("size") - F.coalesce("replaced_bytes", F.lit(0)))
+    files = news.batch.attempt.once(
+        "files",
+        with_file_sizes(news.log.sessions.select(*SESSION, path, goes_on), root)
+        .join(replaced, SESSION, "left")
+        .select(*SESSION, F.lit(layout).alias("layout"), "path", kept_bytes.alias("kept_bytes")),
+    )
+    if news.has.rewinds:
+        opened = old_events.where(F.col("kind") == "opened")
+        old_files = opened.withColumnRenamed("printed_at", "start_at").select(path)
+        _mark_superseded(old_files.join(files, "path", "anti"), root, news.batch.attempt.batch_id)
+    write_run_files(files, news.log.rows, SESSION, root)
+
+
 def _mark_superseded(files: DataFrame, root: str, batch_id: int) -> None:
     """Keep the files at each ``path``, but add a suffix so that they no longer count as runs.
 
@@ -209,14 +261,15 @@ def logger_console(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    lateness: timedelta = LATENESS,
+    terminal: TextIO | None = None,
 ) -> DataFrame:
     """Print the console of both loggers: signals, files opened and closed, errors and forces."""
     output_dir = output_dir or state_dir or new_shared_folder(spark, "console")
     state_dir = state_dir or f"{output_dir}/state"
 
     def publish(news: _News) -> None:
-        old_events, events = _console_events(news, f"{output_dir}/events")
-        _update_console(news, old_events, events, output_dir, continuous=True)
+        _update_console(news, _old_events(news, output_dir), output_dir, True, terminal)
 
     logs = _follow_sessions(
         spark,
@@ -224,8 +277,8 @@ def logger_console(
         output_dir,
         state_dir,
         trigger,
+        lateness,
         feeds=["feed_packets"],
-        is_wanted=F.col("logger").isin("constant", "regulation"),
         publish=publish,
     )
     events = spark.read.schema(CONSOLE_LINES).parquet(make_folder(spark, f"{output_dir}/events"))
@@ -238,14 +291,18 @@ def live_echo(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    lateness: timedelta = LATENESS,
+    terminal: TextIO | None = None,
 ) -> DataFrame:
     """Print a line of text for every force reading that a launch with ``echo`` logs."""
     output_dir = output_dir or state_dir or new_shared_folder(spark, "live-echo")
     state_dir = state_dir or f"{output_dir}/state"
 
     def publish(news: _News) -> None:
-        folder = f"{output_dir}/echo/batch={news.batch_id}"
-        _print_new_lines(_force_lines(news.old_rows), _force_lines(news.rows), folder)
+        if news.has.sessions:
+            printed, lines = _force_lines(news.old_rows), _force_lines(news.log.rows)
+            folder = f"{output_dir}/echo/batch={news.batch.attempt.batch_id}"
+            _print_new_lines(printed, lines, folder, terminal)
 
     logs = _follow_sessions(
         spark,
@@ -253,59 +310,32 @@ def live_echo(
         output_dir,
         state_dir,
         trigger,
+        lateness,
         feeds=[],
-        is_wanted=F.col("echo"),
+        only_echo=True,
         publish=publish,
     )
     return _force_lines(logs).select("launch_id", F.col("item_no").alias("seq"), "line")
 
 
-def _console_events(news: _News, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The console's lines other than forces since each launch's news: as stored, and now."""
-    columns = ["launch_id", "kind", "item_no", "printed_at", "news_at"]
-    refusals = news.launches.where(F.col("zero_counts").isNull()).select(
-        "launch_id", F.lit("refused"), F.lit(0), "read_at", "news_at"
-    )
-    switch = F.when(F.col("is_on"), "on").otherwise("off")
-    switches = news.signals.select("launch_id", switch, "seq", "effect_at", "news_at")
-    opened = news.sessions.select("launch_id", F.lit("opened"), "session_no", "start_at", "news_at")
-    closed = news.sessions.select("launch_id", F.lit("closed"), "session_no", "end_at", "news_at")
+def _is_torn() -> Column:
+    """Whether a message is a packet that is neither empty nor whole."""
+    return (F.col("feed") == "feed_packets") & ~F.length("payload").isin(0, PACKET_BYTES)
 
-    # A torn packet belongs to the session that started last before it, unless that has ended.
-    torn = news.readings.where(~F.length("payload").isin(0, PACKET_BYTES))
-    session = F.struct("end_at", "news_at").alias("session")
-    regulated = news.sessions.where(F.col("logger") == "regulation")
-    starts = regulated.select("launch_id", F.col("start_at").alias("arrived_at"), session)
-    moments = starts.unionByName(torn["launch_id", "arrived_at", "seq"], allowMissingColumns=True)
-    bad_packets = (
-        window_columns(
-            moments,
-            partition_by=["launch_id"],
-            order_by=["arrived_at", "seq"],
-            split=news.long_launches,
-            drop_repeats=True,
-            latest={"session": F.col("session")},
-        )
-        .select("launch_id", "seq", "arrived_at", "session.*")
-        .where(F.col("seq").isNotNull())
-        .where(F.col("end_at").isNull() | (F.col("arrived_at") < F.col("end_at")))
-        .select("launch_id", F.lit("bad_packet"), "seq", "arrived_at", "news_at")
-    )
 
-    line = F.format_string(OPENED_LINE, run_file_name(F.col("printed_at")))
-    for kind, text in FIXED_LINES.items():
-        line = F.when(F.col("kind") == kind, text).otherwise(line)
-    events = (
-        refusals.union(switches)
-        .union(opened)
-        .union(closed)
-        .union(bad_packets)
-        .toDF(*columns)
-        .where(F.col("printed_at") >= F.col("news_at"))
-        .select(*columns[:-1], line.alias("line"))
-    )
-    events = with_places(events, "printed_at", LONG_PERIOD_S).checkpoint()
-    return read_since(news.spans, folder, events.schema, "printed_at", LONG_PERIOD_S), events
+def _old_events(news: _News, output_dir: str) -> DataFrame:
+    """The rows of the table ``events`` that the news replaces."""
+    schema, folder = f"{CONSOLE_LINES}, {PLACE_COLUMNS}", f"{output_dir}/events"
+    return _read_rewound(news.log.spans, news.has, folder, schema, "printed_at", LONG_PERIOD_S)
+
+
+def _read_rewound(
+    spans: DataFrame, has: Row, folder: str, schema: StructType | str, time: str, period_s: int
+) -> DataFrame:
+    """``read_since`` for the launches that rewind. Without any, the table is not touched."""
+    if not has.rewinds:
+        return rows_since(no_rows(spans.sparkSession, schema), spans, time)
+    return read_since(spans.where(F.col("rewinds")), folder, schema, time, period_s)
 
 
 def _force_lines(rows: DataFrame) -> DataFrame:
@@ -324,29 +354,56 @@ def _force_lines(rows: DataFrame) -> DataFrame:
 
 
 def _update_console(
-    news: _News, old_events: DataFrame, events: DataFrame, output_dir: str, continuous: bool
+    news: _News, old_events: DataFrame, output_dir: str, continuous: bool, terminal: TextIO | None
 ) -> None:
-    """Print a batch's lines to ``console``, and keep those other than forces in ``events``."""
-    printed, lines = old_events, events
-    if continuous:
-        printed = printed.unionByName(_force_lines(news.old_rows), allowMissingColumns=True)
-        lines = lines.unionByName(_force_lines(news.rows), allowMissingColumns=True)
-    _print_new_lines(printed, lines, f"{output_dir}/console/batch={news.batch_id}")
-    replace_rows(old_events, events, f"{output_dir}/events", PARTITIONS)
+    """Print the lines that are due to ``console``, and keep all but the forces in ``events``.
 
+    The table gets a line as soon as it is known. The text gets it when its time has come, so a file
+    is closed after the forces of its tail, and a signal that the tail held up comes after that.
+    """
+    line = F.format_string(OPENED_LINE, run_file_name(F.col("printed_at")))
+    for kind, text in FIXED_LINES.items():
+        line = F.when(F.col("kind") == kind, text).otherwise(line)
+    events = news.log.events.withColumn("line", line)
 
-def _print_new_lines(printed: DataFrame, lines: DataFrame, folder: str) -> None:
+    is_error = F.col("kind").isin("refused", "bad_packet")
+    printed = old_events.where(is_error | (to_micros("printed_at") <= F.col("printed_until")))
+    lines = events.where(is_error | (to_micros("printed_at") <= F.col("print_until")))
+    if continuous:
+        printed = printed.unionByName(_force_lines(news.old_rows), allowMissingColumns=True)
+        lines = lines.unionByName(_force_lines(news.log.rows), allowMissingColumns=True)
+    if news.has.events or (continuous and news.has.sessions):
+        folder = f"{output_dir}/console/batch={news.batch.attempt.batch_id}"
+        _print_new_lines(printed, lines, folder, terminal)
+    if news.has.events and news.batch.outline.has_news:
+        stored = events.where(F.col("is_news")).drop("is_news", "print_until")
+        stored = with_places(stored, "printed_at", LONG_PERIOD_S)
+        replace_rows(old_events, stored, f"{output_dir}/events", PARTITIONS)
+
+
+def _print_new_lines(
+    printed: DataFrame, lines: DataFrame, folder: str, terminal: TextIO | None
+) -> None:
     """Write a batch's lines as text, once. A line that a late message changes is printed again."""
-    if file_type(lines.sparkSession, f"{folder}/_SUCCESS") == FileType.NotFound:
-        turn = F.array_position(F.lit(ORDER_WITHIN_AN_INSTANT), F.col("kind"))
-        (
-            lines.join(printed, ["launch_id", "kind", "item_no", "line"], "left_anti")
-            .hint("rebalance", "launch_id")
-            .sortWithinPartitions("launch_id", "printed_at", turn, "item_no")
-            .select("line")
-            .write.mode("overwrite")
-            .text(folder)
-        )
+    spark = lines.sparkSession
+    if file_type(spark, f"{folder}/_SUCCESS") != FileType.NotFound:
+        return
+    turn = F.array_position(F.lit(ORDER_WITHIN_AN_INSTANT), F.col("kind"))
+    (
+        lines.join(printed, ["launch_id", "kind", "item_no", "line"], "left_anti")
+        .hint("rebalance", "launch_id")
+        .sortWithinPartitions("launch_id", "printed_at", turn, "item_no")
+        .select("line")
+        .write.mode("overwrite")
+        .text(folder)
+    )
+    if terminal:
+        file_system, base = resolve(qualify(spark, folder))
+        entries = file_system.get_file_info(FileSelector(base))
+        for path in sorted(entry.path for entry in entries if entry.base_name.startswith("part-")):
+            with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8") as text:
+                terminal.writelines(text)
+        terminal.flush()
 
 
 def stream_session_features(
@@ -355,8 +412,13 @@ def stream_session_features(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    lateness: timedelta = LATENESS,
 ) -> DataFrame:
-    """Keep a live table of sessions with their state, peak force, drill time and heat."""
+    """Keep a live table of sessions with their state, peak force, drill time and heat.
+
+    Each stored log row has its session's peaks so far. A late message goes on from the last row
+    before it, and messages in order from the session's row in this table.
+    """
     output_dir = output_dir or state_dir or new_shared_folder(spark, "session-features")
     state_dir = state_dir or f"{output_dir}/state"
     features_dir = f"{output_dir}/session_features"
@@ -372,30 +434,47 @@ def stream_session_features(
         "off": F.when(F.col("marker").isNotNull(), F.struct(*first, "t_s")),
     }
 
-    def publish(news: _News) -> None:
+    def summarise(rows: DataFrame, sessions: DataFrame) -> DataFrame:
         contact, off = F.col("contact"), F.col("off")
         has_end = off["earliness"] <= contact["earliness"]
         is_timed = has_end & (contact["t_s"] != 0) & (off["t_s"] != 0)
         features = (
-            news.sessions.select(*SESSION, "start_at", "end_at", "before.*")
-            .unionByName(news.rows.select(*SESSION, "row_no", *peaks), allowMissingColumns=True)
+            sessions.select(*SESSION, "start_at", "end_at")
+            .unionByName(rows.select(*SESSION, "row_no", *peaks), allowMissingColumns=True)
             .groupBy(SESSION)
             .agg(*[F.max(name).alias(name) for name in ("start_at", "end_at", "row_no", *peaks)])
+            .where(F.col("start_at").isNotNull())
             .select(
                 *SESSION,
                 F.when(F.col("end_at").isNull(), "open").otherwise("closed").alias("state"),
                 "start_at",
                 "end_at",
                 F.coalesce("row_no", F.lit(0)).alias("row_count"),
-                "max_force_n",
                 F.when(is_timed, off["t_s"] - contact["t_s"]).alias("drill_time_s"),
-                "max_temp_c",
                 (F.col("max_temp_c") - F.col("first_temp.temp1_c")).alias("temp_rise_c"),
+                *peaks,
             )
         )
-        features = with_places(features, "end_at", LONG_PERIOD_S)
-        old = read_since(news.spans, features_dir, features.schema, "end_at", LONG_PERIOD_S)
-        replace_rows(old, features, features_dir, PARTITIONS)
+        return with_places(features, "end_at", LONG_PERIOD_S)
+
+    def publish(news: _News) -> DataFrame | None:
+        log = news.log
+        if not news.has.sessions:
+            return None
+        schema = summarise(log.settled, log.sessions).schema
+        old = read_since(log.spans, features_dir, schema, "end_at", LONG_PERIOD_S)
+        so_far = log.settled.select(*SESSION, "row_no", *peaks).union(
+            old.where(~F.col("rewinds")).select(*SESSION, "row_count", *peaks)
+        )
+        rows = window_columns(
+            log.rows.withColumns(peaks).unionByName(so_far, allowMissingColumns=True),
+            partition_by=SESSION,
+            order_by=["row_no"],
+            split=log.long_launches,
+            running_max={name: F.col(name) for name in peaks},
+        ).checkpoint()
+        replace_rows(old, summarise(rows, log.sessions), features_dir, PARTITIONS)
+        return rows.where(F.col("arrived_at").isNotNull())
 
     _follow_sessions(
         spark,
@@ -403,10 +482,10 @@ def stream_session_features(
         output_dir,
         state_dir,
         trigger,
+        lateness,
         feeds=["temp_readings"],
-        is_wanted=F.col("logger").isin("constant", "regulation"),
         publish=publish,
-        running_max=peaks,
+        running=peaks,
     )
     stored = spark.read.schema(SESSION_FEATURES).parquet(make_folder(spark, features_dir))
     return stored.drop(*PARTITIONS)
@@ -418,151 +497,247 @@ def _follow_sessions(
     output_dir: str,
     state_dir: str,
     trigger: Trigger,
+    lateness: timedelta,
     *,
     feeds: Sequence[str],
-    is_wanted: Column,
-    publish: Callable[[_News], None],
-    running_sum: Mapping[str, Column] | None = None,
-    running_max: Mapping[str, Column] | None = None,
+    publish: Callable[[_News], DataFrame | None],
+    loggers: Sequence[str] = LOGGERS,
+    only_echo: bool = False,
+    running: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Stream the launch list, the signals, the forces and more ``feeds`` into ``session_logs``.
 
-    Only launches for which ``is_wanted`` holds are logged. Rows also get the given running values
-    within their session. ``publish`` sees each batch's changes before they are stored.
+    Only launches of the given ``loggers`` are logged. ``publish`` sees each batch's changes before
+    they are stored. If the rows are to carry ``running`` values, it returns them with those.
     """
     logs_dir = f"{output_dir}/session_logs"
-    signals_dir, readings_dir = f"{state_dir}/signals", f"{state_dir}/readings"
-    sums, peaks = {"row_no": F.lit(1).cast("long"), **(running_sum or {})}, running_max or {}
-    no_rows = spark.createDataFrame([], f"{SESSION_LOGS}, {PLACE_COLUMNS}")
-    logs_schema = no_rows.withColumns({**sums, **peaks}).schema
-
-    listings, *sources = (
+    no_logs = no_rows(spark, f"{SESSION_LOGS}, {PLACE_COLUMNS}").withColumns(dict(running or {}))
+    listings, stream, *sources = (
         spark.readStream.schema(SCHEMAS[name])
         .options(**FILE_SOURCE)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
         .withColumn("feed", F.lit(name))
         for name in ("logger_launches", "control_signals", "force_readings", *feeds)
     )
-    stream = listings.drop("started_at").withColumns(
-        {"asked_at": F.lit(None).cast("timestamp_ntz"), "payload": F.lit(None).cast("binary")}
-    )
+    absent = {"payload": "binary", "ch1_c": "float", "ch2_c": "float"}
+    stream = stream.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
     for source in sources:
         stream = stream.unionByName(source, allowMissingColumns=True)
+    stream = stream.withColumn("counts", F.get("axes", Z_AXIS)).drop("axes")
+
+    def update(batch: LaunchBatch) -> None:
+        # A first batch may be that of a new stream over old tables.
+        is_rerun = batch.attempt.batch_id == 0 and file_type(spark, logs_dir) != FileType.NotFound
+        reports = _classify(batch.reports, batch.attempt.is_replay or is_rerun, bool(running))
+        has = _needed_steps(reports)
+        reports = reports.where(F.col("is_wanted"))
+        if not any(has):
+            return
+
+        log = _log_from_state(reports, batch.output, no_logs)
+        if has.redo:
+            redone = reports.where(F.col("redo")).drop("sessions", "events")
+            again = _log_from_messages(batch, redone, logs_dir, no_logs.schema)
+            log = again._replace(
+                spans=log.spans.unionByName(again.spans),
+                sessions=log.sessions.unionByName(again.sessions),
+                rows=log.rows.join(redone, "launch_id", "left_anti").unionByName(again.rows),
+                events=log.events.unionByName(again.events),
+            )
+        old_rows = _read_rewound(log.spans, has, logs_dir, no_logs.schema, "arrived_at", PERIOD_S)
+        completed = publish(_News(batch, has, log, old_rows))
+        if has.sessions:
+            replace_rows(old_rows, completed if running else log.rows, logs_dir, PARTITIONS)
+
+    code, payload = F.col("code"), F.col("payload")
+    is_on = F.when(code == F.lit(ON_CODE), 1).when(code == F.lit(OFF_CODE), 0)
+    numbers = (
+        [F.col("counts"), F.col("ch1_c"), is_on, big_endian_float(payload)],
+        [F.col("ch2_c"), F.length(payload)],
+    )
+    most_messages = min(MOST_MESSAGES, int(spark.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)))
+    sparse_tables = [f"{output_dir}/{name}" for name in ("events", "session_features")]
+    follow_launches(
+        stream,
+        SessionLogger(loggers, only_echo, lateness, most_messages),
+        state_dir,
+        trigger,
+        update,
+        results={logs_dir: PERIOD_S} | dict.fromkeys(sparse_tables, LONG_PERIOD_S),
+        numbers=tuple(F.coalesce(*[x.cast("double") for x in own]) for own in numbers),
+        listings=listings,
+    )
+    return spark.read.schema(no_logs.schema).parquet(make_folder(spark, logs_dir))
+
+
+def _classify(reports: DataFrame, is_replay: bool, has_running_values: bool) -> DataFrame:
+    """Settle which launches ``redo`` their log and which of them ``rewinds`` over stored rows.
+
+    The state of a launch that was retired knows only what came since, so nothing is taken from it
+    and none of its lines is held back.
+    """
+    has_past, rewinds = F.col("has_past"), F.col("rewinds")
+    distrusted = F.lit(is_replay) | has_past | (rewinds & F.lit(has_running_values))
+    redo = F.col("news_at").isNotNull() & (F.col("redo") | distrusted)
+    bounds = ("printed_until", "print_until")
+    return reports.fillna(False, ["redo", "rewinds", "was_refused"]).withColumns(
+        {"redo": redo, "rewinds": rewinds | redo, "events": F.when(~has_past, F.col("events"))}
+        | {name: F.when(has_past, NEVER).otherwise(F.col(name)) for name in bounds}
+    )
+
+
+def _needed_steps(reports: DataFrame) -> Row:
+    """The ``has`` of a batch's ``_News``, and whether there is any launch to ``redo``."""
+    is_wanted, rewinds = F.col("is_wanted"), F.col("rewinds")
+    starts_over = F.col("has_news") & F.col("news_at").eqNullSafe(F.col("first_at"))
+    is_in_doubt = F.col("zero_counts").isNull() | F.col("was_refused") | F.col("has_past")
+    conditions = {
+        "redo": is_wanted & F.col("redo"),
+        "rewinds": is_wanted & rewinds,
+        "sessions": is_wanted & (rewinds | (F.size("sessions") > 0)),
+        "events": is_wanted & (rewinds | (F.size("events") > 0)),
+        "refusals": is_wanted & starts_over & is_in_doubt,
+        "torn_packets": F.col("has_torn_packets"),
+    }
+    return reports.agg(*[F.bool_or(x).alias(name) for name, x in conditions.items()]).collect()[0]
+
+
+def _log_from_state(reports: DataFrame, output: DataFrame, no_logs: DataFrame) -> _Log:
+    """What the keyed state gave for the launches that need not be logged again."""
+    news_at, redo = F.col("news_at"), F.col("redo")
+    launches = reports.where(news_at.isNotNull() & ~redo)
+
+    def with_times(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.withColumns({name: from_micros(name) for name in names})
+
+    spans = launches.withColumns({"since": news_at, "last_at": from_micros("logged_until")})
+    sessions = launches.select("launch_id", "news_at", F.inline("sessions"))
+    rows = with_times(output, "arrived_at", "start_at", "origin_at")
+    events = reports.select("launch_id", F.inline("events"), "print_until", redo, news_at)
+    # Lines that were held back can fall due in any launch.
+    events = with_times(events, "printed_at").where(~redo | (F.col("printed_at") < news_at))
+    return _Log(
+        spans=spans.select(_SPAN),
+        sessions=with_times(sessions, "start_at", "end_at"),
+        rows=with_places(rows, "arrived_at"),
+        events=events.drop("redo", "news_at"),
+        settled=no_logs,
+    )
+
+
+def _log_from_messages(
+    batch: LaunchBatch, launches: DataFrame, logs_dir: str, logs_schema: StructType
+) -> _Log:
+    """What the launches log, worked out from their stored and their new messages."""
     feed, arrived_at, news_at = F.col("feed"), F.col("arrived_at"), F.col("news_at")
-    stream = with_launch_states(
-        stream.withColumn("counts", F.get("axes", Z_AXIS)).drop("axes"),
-        F.max("logger").alias("logger"),
-        F.max("echo").alias("echo"),
-        F.max(F.when(feed == "logger_launches", F.col("rig_id"))).alias("rig_id"),
-        F.max(arrived_at - F.coalesce("asked_at", arrived_at)).alias("longest_read"),
+    new = batch.messages.join(launches, "launch_id", "left_semi").checkpoint()
+
+    # Holds add up over a launch, so its few signals are gone through from the first.
+    no_time = F.lit(None).cast("timestamp_ntz")
+    timeless = launches.select("launch_id", no_time.alias("since"), no_time.alias("last_at"))
+    all_signals = batch.read_messages(timeless).unionByName(new).where(feed == "control_signals")
+    long_lists = oversized_groups(all_signals, ["launch_id"])
+    effects = session_signals(all_signals, long_lists, keep_idle=True)
+    signals = effects.join(launches, "launch_id").checkpoint()
+    resumed = _resume_points(launches, signals, logs_dir, logs_schema)
+
+    before_news = resumed.select("launch_id", "since", "news_at", news_at.alias("last_at"))
+    settled = read_since(before_news, logs_dir, logs_schema, "arrived_at")
+    settled = settled.where(arrived_at < news_at)
+    counts = settled.groupBy(SESSION).agg(F.max("row_no").alias("rows_before"))
+    signals = signals.where(F.col("zero_counts").isNotNull())
+    is_over = F.coalesce(F.col("end_at") < news_at, F.lit(False))
+    current = signals.where((F.col("outcome") != "idle_stop") & ~is_over)
+    sessions = current.where(F.col("outcome") == "open")
+
+    stored = batch.read_messages(resumed.select("launch_id", "since", "last_at"))
+    readings = stored.unionByName(new).where(feed != "control_signals")
+    long_launches = oversized_groups(readings, ["launch_id"])
+    # Stand-ins for the forces that started the settled rows' clocks, which may be long past.
+    origins = settled.select("launch_id", "origin_at").dropna().distinct()
+    forces = (
+        readings.where(feed == "force_readings")
+        .select("launch_id", "seq", "arrived_at", "counts")
+        .union(origins.select("launch_id", F.lit(0), "origin_at", F.lit(0)))
+    )
+    unnumbered = logged_rows(
+        current.join(counts, SESSION, "left"),
+        forces,
+        readings.where(feed == "temp_readings") if "asked_at" in readings.columns else None,
+        readings.where(feed == "feed_packets"),
+        long_launches=long_launches,
+        carry=["echo", "news_at", "rows_before"],
+    )
+    rows = window_columns(
+        unnumbered.where(arrived_at >= news_at),
+        partition_by=SESSION,
+        order_by=["arrived_at", "kind", "seq"],
+        split=long_launches,
+        running_sum={"row_no": F.lit(1)},
+    ).withColumn("row_no", F.col("row_no") + F.coalesce("rows_before", F.lit(0)))
+    torn = readings.where(_is_torn())
+    return _Log(
+        spans=resumed.withColumn("since", news_at).select(_SPAN),
+        sessions=sessions.select(*SESSION, "news_at", "start_at", "end_at"),
+        rows=with_places(rows, "arrived_at").drop("kind", "news_at", "rows_before").checkpoint(),
+        events=_console_events(launches, signals, sessions, torn, long_launches).checkpoint(),
+        settled=settled,
+        long_launches=long_launches,
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        messages, all_launches = split_batch(spark, batch)
-        launches = all_launches.where(is_wanted)
-        # Messages of launches that are not listed yet are kept, in case they will be.
-        kept = messages.join(all_launches.where(~is_wanted), "launch_id", "left_anti")
-        new_signals = kept.where(feed == "control_signals").select(
-            "launch_id", "seq", "arrived_at", "code", shelf_of("launch_id")
-        )
-        new_readings = kept.where(feed.isin("force_readings", *feeds)).drop("code")
-        new_readings = with_places(new_readings, "arrived_at")
-
-        # Holds add up over a launch, so its few signals are always gone through from the first.
-        shelves = launches.select(shelf_of("launch_id"))
-        all_signals = read_partitions(shelves, signals_dir, new_signals.schema).union(new_signals)
-        all_signals = all_signals.join(launches, "launch_id", "left_semi")
-        effects = session_signals(
-            all_signals, oversized_groups(all_signals, ["launch_id"]), keep_idle=True
-        )
-        signals = effects.join(launches, "launch_id").checkpoint()
-        resumed = _resume_points(launches, signals, logs_dir, logs_schema)
 
-        stored = read_since(resumed, logs_dir, logs_schema, "arrived_at")
-        settled = stored.where(arrived_at < news_at)
-        befores = settled.groupBy(SESSION).agg(
-            F.struct(*[F.max(name).alias(name) for name in (*sums, *peaks)]).alias("before")
-        )
-        signals = signals.where(F.col("zero_counts").isNotNull())
-        is_over = F.coalesce(F.col("end_at") < news_at, F.lit(False))
-        current = signals.where((F.col("outcome") != "idle_stop") & ~is_over)
-        current = current.join(befores, SESSION, "left").checkpoint()
-
-        readings = (
-            read_since(resumed, readings_dir, new_readings.schema, "arrived_at")
-            .drop("news_at")
-            .unionByName(new_readings.join(launches, "launch_id", "left_semi"))
-        )
-        long_launches = oversized_groups(readings, ["launch_id"])
-        # Stand-ins for the forces that started the settled rows' clocks, which may be long past.
-        origins = settled.select(
-            "launch_id", F.lit(0).alias("seq"), "origin_at", F.lit(0).alias("counts")
-        )
-        forces = (
-            readings.where(feed == "force_readings")
-            .select("launch_id", "seq", "arrived_at", "counts")
-            .union(origins.dropna().distinct())
-        )
-        unnumbered = logged_rows(
-            current,
-            forces,
-            readings.where(feed == "temp_readings") if "temp_readings" in feeds else None,
-            readings.where(feed == "feed_packets") if "feed_packets" in feeds else None,
-            long_launches=long_launches,
-            carry=["echo", "news_at", "before"],
-        )
-        before = F.col("before")
-        rows = window_columns(
-            unnumbered.where(arrived_at >= news_at),
-            partition_by=SESSION,
-            order_by=["arrived_at", "kind", "seq"],
+def _console_events(
+    launches: DataFrame,
+    signals: DataFrame,
+    sessions: DataFrame,
+    torn: DataFrame,
+    long_launches: Column | None,
+) -> DataFrame:
+    """The console's lines other than forces since each launch's news."""
+    bounds = ["news_at", "print_until"]
+    refusals = launches.where(F.col("zero_counts").isNull()).select(
+        "launch_id", F.lit("refused"), F.lit(0), "read_at", *bounds
+    )
+    switch = F.when(F.col("is_on"), "on").otherwise("off")
+    switches = signals.select("launch_id", switch, "seq", "effect_at", *bounds)
+    opened = sessions.select("launch_id", F.lit("opened"), "session_no", "start_at", *bounds)
+    closed = sessions.select("launch_id", F.lit("closed"), "session_no", "end_at", *bounds)
+
+    # A torn packet belongs to the session that started last before it, unless that has ended.
+    session = F.struct("end_at", *bounds).alias("session")
+    regulated = sessions.where(F.col("logger") == "regulation")
+    starts = regulated.select("launch_id", F.col("start_at").alias("arrived_at"), session)
+    moments = starts.unionByName(torn["launch_id", "arrived_at", "seq"], allowMissingColumns=True)
+    bad_packets = (
+        window_columns(
+            moments,
+            partition_by=["launch_id"],
+            order_by=["arrived_at", "seq"],
             split=long_launches,
-            running_sum=sums,
-            running_max=peaks,
-        ).withColumns(
-            {name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in sums}
-            | {name: F.greatest(name, before[name]) for name in peaks}
-        )
-        rows = with_places(rows, "arrived_at").select(logs_schema.names).checkpoint()
-
-        news = _News(
-            batch_id=batch_id,
-            messages=messages,
-            launches=launches,
-            spans=resumed.select("launch_id", news_at.alias("since"), "last_at"),
-            signals=signals,
-            sessions=current.where(F.col("outcome") == "open"),
-            readings=readings,
-            long_launches=long_launches,
-            old_rows=stored.where(arrived_at >= news_at),
-            rows=rows,
+            drop_repeats=True,
+            latest={"session": F.col("session")},
         )
-        publish(news)
-        replace_rows(news.old_rows, rows, logs_dir, PARTITIONS)
-        # A replayed batch adds its messages again, which is harmless since repeats count once.
-        for new, folder, partitions in (
-            (new_signals, signals_dir, ["shelf"]),
-            (new_readings, readings_dir, PARTITIONS),
-        ):
-            writer = new.hint("rebalance", *partitions).write.mode("append")
-            writer.partitionBy(partitions).parquet(folder)
-
-    (
-        stream.drop("logger", "echo")
-        .writeStream.outputMode("update")
-        .foreachBatch(update)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
+        .select("launch_id", "seq", "arrived_at", "session.*")
+        .where(F.col("seq").isNotNull())
+        .where(F.col("end_at").isNull() | (F.col("arrived_at") < F.col("end_at")))
+        .select("launch_id", F.lit("bad_packet"), "seq", "arrived_at", *bounds)
+    )
+    return (
+        refusals.union(switches)
+        .union(opened)
+        .union(closed)
+        .union(bad_packets)
+        .toDF("launch_id", "kind", "item_no", "printed_at", *bounds)
+        .where(F.col("printed_at") >= F.col("news_at"))
+        .withColumn("is_news", F.lit(True))
+        .drop("news_at")
     )
-    return spark.read.schema(logs_schema).parquet(make_folder(spark, logs_dir))
 
 
 def _resume_points(
     launches: DataFrame, signals: DataFrame, logs_dir: str, logs_schema: StructType
 ) -> DataFrame:
-    """Per launch with messages: ``news_at``, ``since`` when to read, and where stored rows end.
+    """Per launch: ``news_at``, ``since`` when to read, and where stored rows end.
 
     A session that is under way needs a stored force row from just before the news, with a clock
     that was running before any temperature read in question began. After an outage or a restart
@@ -577,16 +752,12 @@ def _resume_points(
         (F.max("effect_at") + F.lit(TAIL)).alias("last_effect_at"),
     )
     recent = (
-        launches.where(news_at.isNotNull())
-        .join(outlines, "launch_id", "left")
-        .select(
-            "launch_id",
-            "news_at",
-            "opened_at",
-            "longest_read",
-            (news_at - F.lit(LOOKBACK)).alias("since"),
-            F.greatest("last_at", "last_effect_at").alias("last_at"),
+        launches.join(outlines, "launch_id", "left")
+        .withColumns(
+            {"since": news_at - F.lit(LOOKBACK), "last_at": F.greatest("last_at", "last_effect_at")}
         )
+        .select(*_SPAN, "news_at", "opened_at", "longest_read")
+        .checkpoint()
     )
     arrived_at = F.col("arrived_at")
     anchors = (
@@ -600,6 +771,7 @@ def _resume_points(
     since = F.when(F.col("is_anchored"), F.col("since")).otherwise(F.coalesce("opened_at", news_at))
     return (
         recent.join(anchors, "launch_id", "left")
-        .select("launch_id", "news_at", since.alias("since"), "last_at")
+        .withColumn("since", since)
+        .select(*_SPAN, "news_at")
         .checkpoint()
     )

@@ -4,39 +4,34 @@ Late messages count and repeated ones count once; ``streaming.late_data`` explai
 """
 
 import math
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boretrace.functions.readings import (
-    COUNTS_PER_NEWTON,
-    OFF_CODE,
-    ON_CODE,
-    OVERHEAT_C,
-    Z_AXIS,
-    count_once,
-)
+from boretrace.functions.readings import COUNTS_PER_NEWTON, OFF_CODE, ON_CODE, OVERHEAT_C, Z_AXIS
 from boretrace.operators.skew import oversized_groups, window_columns
 from boretrace.plans.reports import MEASURES, lab_averages, lab_sums, measure_runs
 from boretrace.sources.run_files import file_statuses, latest_revisions, parse_lines, split_lines
 from boretrace.sources.schemas import FORCE_READINGS, RIGS, RUN_FILES, SCHEMAS, TEMP_READINGS
 from boretrace.sources.storage import ensure_checkpoint_dir, make_folder, new_shared_folder
 from boretrace.sources.tables import read_partitions, replace_rows, shelf_of, upsert
+from boretrace.streaming.history import LaunchBatch, follow_launches
 from boretrace.streaming.late_data import (
     AVAILABLE_NOW,
     BUCKETS,
     FILE_SOURCE,
     LONG_PERIOD_S,
     PARTITIONS,
+    PERIOD_S,
     PLACE_COLUMNS,
     Trigger,
     checkpoint_batch,
     read_since,
-    split_batch,
-    with_launch_states,
     with_places,
 )
+from boretrace.streaming.launches import LATENESS, LaunchTracker
 
 RATE_WINDOW_S = 10
 CLEAR_BELOW_C = 45.0
@@ -148,10 +143,12 @@ def stream_rig_rates(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Watch each rig's sampling rates and faulty readings in ten-second windows.
 
-    The stream's state is one bit per message, in masks of 64, which ignore order and repeats.
+    The stream's state is each live launch's ranges of received numbers. They tell which messages
+    are new, so a batch only adds its counts and no message is stored.
     """
     output_dir = output_dir or state_dir or new_shared_folder(spark, "rig-rates")
     state_dir = state_dir or f"{output_dir}/state"
@@ -168,41 +165,64 @@ def stream_rig_rates(
     forces = forces.select(*message, F.get("axes", Z_AXIS).isNotNull().alias("is_good"))
     temps = temps.select(*message, (has_ch1 & has_ch2).alias("is_good"))
     is_force, is_good = F.col("feed") == "force_readings", F.col("is_good")
-    counts = (
-        forces.unionByName(temps)
-        .withColumn("window_start", F.window("arrived_at", f"{RATE_WINDOW_S} seconds")["start"])
-        .groupBy("rig_id", "window_start", "launch_id", F.shiftright("seq", 6).alias("mask_no"))
-        .agg(
-            count_once("seq", is_force & is_good).alias("good_force"),
-            count_once("seq", is_force & ~is_good).alias("bad_force"),
-            count_once("seq", ~is_force & is_good).alias("good_temp"),
-            count_once("seq", ~is_force & ~is_good).alias("bad_temp"),
-        )
-    )
+    parts_dir = f"{state_dir}/window_parts"
 
-    def update(changed: DataFrame, _: int) -> None:
-        changed = checkpoint_batch(spark, changed)
-        parts = _update_window_parts(changed, ["launch_id", "mask_no"], f"{state_dir}/window_parts")
-        rates = parts.groupBy(_RIG_WINDOW).agg(
-            (F.sum("good_force") / RATE_WINDOW_S).alias("force_hz"),
-            F.sum("bad_force").alias("bad_force"),
-            (F.sum("good_temp") / RATE_WINDOW_S).alias("temp_hz"),
-            F.sum("bad_temp").alias("bad_temp"),
+    def update(batch: LaunchBatch) -> None:
+        window = F.window("arrived_at", f"{RATE_WINDOW_S} seconds")
+        counts = (
+            batch.messages.withColumn("window_start", window["start"])
+            .groupBy("rig_id", "window_start")
+            .agg(
+                F.lit(batch.attempt.batch_id).cast("long").alias("batch_id"),
+                F.count_if(is_force & is_good).alias("good_force"),
+                F.count_if(is_force & ~is_good).alias("bad_force"),
+                F.count_if(~is_force & is_good).alias("good_temp"),
+                F.count_if(~is_force & ~is_good).alias("bad_temp"),
+            )
+            .checkpoint()
+        )
+        rates = (
+            _update_window_parts(counts, ["batch_id"], parts_dir)
+            .groupBy(_RIG_WINDOW)
+            .agg(
+                (F.sum("good_force") / RATE_WINDOW_S).alias("force_hz"),
+                F.sum("bad_force").alias("bad_force"),
+                (F.sum("good_temp") / RATE_WINDOW_S).alias("temp_hz"),
+                F.sum("bad_temp").alias("bad_temp"),
+            )
+            .checkpoint()
         )
-        upsert(rates, parts.select(_RIG_WINDOW), f"{output_dir}/rig_rates", PARTITIONS)
+        upsert(rates, rates.select(_RIG_WINDOW), f"{output_dir}/rig_rates", PARTITIONS)
 
-    (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(update)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    results = {parts_dir: PERIOD_S, f"{output_dir}/rig_rates": PERIOD_S}
+    stream = forces.unionByName(temps)
+    _watch(stream, update, state_dir, trigger, lateness, results, keeps_messages=False)
     stored = spark.read.schema(RIG_RATES).parquet(make_folder(spark, f"{output_dir}/rig_rates"))
     return stored.drop(*PARTITIONS)
 
 
+def _watch(
+    stream: DataFrame,
+    update: Callable[[LaunchBatch], None],
+    state_dir: str,
+    trigger: Trigger,
+    lateness: timedelta,
+    results: Mapping[str, int],
+    keeps_messages: bool = True,
+) -> None:
+    """``follow_launches`` for a monitor, which has nothing to update in a batch without news."""
+    follow_launches(
+        stream,
+        LaunchTracker(lateness),
+        state_dir,
+        trigger,
+        lambda batch: update(batch) if batch.outline.has_news else None,
+        results=results,
+        keeps_messages=keeps_messages,
+        numbers=(F.col("counts"),) if "counts" in stream.columns else (),
+    )
+
+
 def _update_window_parts(changed: DataFrame, part_key: list[str], folder: str) -> DataFrame:
     """Store the changed parts of some rigs' windows, and return all parts of those windows.
 
@@ -224,6 +244,7 @@ def stream_overheat_alerts(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Raise an alert when a specimen reaches 47 °C, and clear it below 45 °C.
 
@@ -231,7 +252,7 @@ def stream_overheat_alerts(
     """
     output_dir = output_dir or state_dir or new_shared_folder(spark, "overheat-alerts")
     state_dir = state_dir or f"{output_dir}/state"
-    alerts_dir, readings_dir = f"{output_dir}/overheat_alerts", f"{state_dir}/readings"
+    alerts_dir = f"{output_dir}/overheat_alerts"
     alerts_schema = f"{OVERHEAT_ALERTS}, latest_at timestamp_ntz, {PLACE_COLUMNS}"
     temps = (
         spark.readStream.schema(TEMP_READINGS)
@@ -242,10 +263,9 @@ def stream_overheat_alerts(
         .select("launch_id", "seq", "rig_id", "arrived_at", "temp_c")
     )
 
-    def update(batch: DataFrame, _: int) -> None:
-        messages, launches = split_batch(spark, batch)
-        messages, news_at = with_places(messages, "arrived_at"), F.col("news_at")
-        spans = launches.select("launch_id", "news_at", news_at.alias("since"), "last_at")
+    def update(batch: LaunchBatch) -> None:
+        news_at = F.col("news_at")
+        spans = batch.launches.select("launch_id", "news_at", news_at.alias("since"), "last_at")
         old_alerts = read_since(spans, alerts_dir, alerts_schema, "cleared_at", LONG_PERIOD_S)
 
         # An open alert that lies wholly before the news goes on as one weighty reading. If the
@@ -257,10 +277,10 @@ def stream_overheat_alerts(
         starts = spans.join(redone["launch_id", "raised_at", "raised_seq"], "launch_id", "left")
         starts = starts.withColumn("since", F.coalesce("raised_at", "since"))
         readings = (
-            read_since(starts, readings_dir, messages.schema, "arrived_at")
+            batch.read_messages(starts)
             .where(F.col("seq") >= F.coalesce("raised_seq", "seq"))
             .select(temps.columns)
-            .union(messages.select(temps.columns))
+            .union(batch.messages.select(temps.columns))
             .withColumn("weight", F.lit(1))
             .union(ongoing)
         )
@@ -295,18 +315,9 @@ def stream_overheat_alerts(
         )
         alerts = with_places(alerts, "cleared_at", LONG_PERIOD_S)
         replace_rows(old_alerts, alerts, alerts_dir, PARTITIONS)
-        history = messages.hint("rebalance", *PARTITIONS).write.mode("append")
-        history.partitionBy(PARTITIONS).parquet(readings_dir)
 
-    (
-        with_launch_states(temps)
-        .writeStream.outputMode("update")
-        .foreachBatch(update)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    stream = temps.withColumn("feed", F.lit("temp_readings"))
+    _watch(stream, update, state_dir, trigger, lateness, {alerts_dir: LONG_PERIOD_S})
     stored = spark.read.schema(OVERHEAT_ALERTS).parquet(make_folder(spark, alerts_dir))
     return stored.drop(*PARTITIONS)
 
@@ -317,77 +328,55 @@ def stream_sensor_uptime(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Cut each launch's force feed into unbroken stretches, so that outages show.
 
-    A stretch can last for weeks. Each stored reading therefore knows the start of its stretch and
-    its number in it, and a batch needs only those within one allowed gap before its news.
+    A stretch can last for weeks. A new reading only ever lengthens or joins stretches, so a batch
+    merges its readings with the stored stretches near them, and no reading is kept.
     """
     output_dir = output_dir or state_dir or new_shared_folder(spark, "sensor-uptime")
     state_dir = state_dir or f"{output_dir}/state"
-    stretches_dir, readings_dir = f"{output_dir}/sensor_uptime", f"{state_dir}/readings"
+    stretches_dir = f"{output_dir}/sensor_uptime"
     forces = (
         spark.readStream.schema(FORCE_READINGS)
         .options(**FILE_SOURCE)
         .parquet(f"{data_dir}/{{force_readings.parquet}}")
         .where(F.get("axes", Z_AXIS).isNotNull())
-        .select("launch_id", "seq", "arrived_at")
-    )
-    numbered_schema = (
-        f"{forces.schema.toDDL()}, first_at timestamp_ntz, number bigint, {PLACE_COLUMNS}"
+        .select("launch_id", F.lit("force_readings").alias("feed"), "seq", "arrived_at")
     )
 
-    def update(batch: DataFrame, _: int) -> None:
-        messages, launches = split_batch(spark, batch)
-        arrived_at, news_at, place = F.col("arrived_at"), F.col("news_at"), F.col("place")
-        since = (news_at - F.lit(LONGEST_GAP)).alias("since")
-        spans = launches.select("launch_id", "news_at", since, "last_at")
-        stored = read_since(spans, readings_dir, numbered_schema, "arrived_at")
-        readings = stored.unionByName(messages, allowMissingColumns=True)
-        long_launches = oversized_groups(readings, ["launch_id"])
-
-        paired = window_columns(
-            readings,
-            partition_by=["launch_id"],
-            order_by=["seq"],
-            split=long_launches,
-            drop_repeats=True,
-            running_sum={"place": F.lit(1)},
-            lag={"previous_at": arrived_at},
-        )
-        gap = arrived_at - F.col("previous_at")
-        known_start = F.struct("first_at", (place - F.col("number")).alias("places_before"))
-        own_start = F.struct(arrived_at.alias("first_at"), (place - 1).alias("places_before"))
-        start = F.when(arrived_at < news_at, known_start).when(
-            gap.isNull() | (gap > F.lit(LONGEST_GAP)), own_start
+    def update(batch: LaunchBatch) -> None:
+        since = (F.col("news_at") - F.lit(LONGEST_GAP)).alias("since")
+        spans = batch.launches.select("launch_id", since, "last_at")
+        old = read_since(spans, stretches_dir, f"{SENSOR_UPTIME}, {PLACE_COLUMNS}", "last_at")
+        # What a first batch finds is from another stream, and it has those readings again.
+        earlier = old if batch.attempt.batch_id else old.limit(0)
+        pieces = (
+            earlier.select("launch_id", "first_at", "last_at", "readings", F.lit(0).alias("seq"))
+            .union(batch.messages.select("launch_id", "arrived_at", "arrived_at", F.lit(1), "seq"))
+            .checkpoint()
         )
-        number = (place - F.col("start.places_before")).alias("number")
-        numbered = window_columns(
-            paired,
-            partition_by=["launch_id"],
-            order_by=["seq"],
-            split=long_launches,
-            latest={"start": start},
-        ).select(*forces.columns, "start.first_at", number)
-        numbered = with_places(numbered, "arrived_at").checkpoint()
-
-        stretches = numbered.groupBy("launch_id", "first_at").agg(
-            F.max(arrived_at).alias("last_at"), F.max("number").alias("readings")
+        in_time = {
+            "partition_by": ["launch_id"],
+            "order_by": ["first_at", "seq"],
+            "split": oversized_groups(pieces, ["launch_id"]),
+        }
+
+        gap = F.col("first_at") - F.col("reach_before")
+        start = F.when(gap.isNull() | (gap > F.lit(LONGEST_GAP)), F.col("first_at"))
+        reaching = window_columns(pieces, **in_time, running_max={"reach": F.col("last_at")})
+        paired = window_columns(reaching, **in_time, lag={"reach_before": F.col("reach")})
+        stretches = (
+            window_columns(paired, **in_time, latest={"start": start})
+            .groupBy("launch_id", F.col("start").alias("first_at"))
+            .agg(F.max("last_at").alias("last_at"), F.sum("readings").alias("readings"))
         )
-        stretches = with_places(stretches, "last_at")
-        old_stretches = read_since(spans, stretches_dir, stretches.schema, "last_at")
-        replace_rows(old_stretches, stretches, stretches_dir, PARTITIONS)
-        replace_rows(stored, numbered, readings_dir, PARTITIONS)
+        stretches = batch.attempt.once("stretches", with_places(stretches, "last_at"))
+        replace_rows(old, stretches, stretches_dir, PARTITIONS)
 
-    (
-        with_launch_states(forces)
-        .writeStream.outputMode("update")
-        .foreachBatch(update)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    results = {stretches_dir: PERIOD_S}
+    _watch(forces, update, state_dir, trigger, lateness, results, keeps_messages=False)
     stored = spark.read.schema(SENSOR_UPTIME).parquet(make_folder(spark, stretches_dir))
     return stored.drop(*PARTITIONS)
 
@@ -398,11 +387,12 @@ def stream_force_during_reads(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Pair each live temperature reading with the force that acted while it was being read."""
     output_dir = output_dir or state_dir or new_shared_folder(spark, "force-during-reads")
     state_dir = state_dir or f"{output_dir}/state"
-    pairs_dir, readings_dir = f"{output_dir}/force_during_reads", f"{state_dir}/readings"
+    pairs_dir = f"{output_dir}/force_during_reads"
     forces, temps = (
         spark.readStream.schema(SCHEMAS[name])
         .options(**FILE_SOURCE)
@@ -417,14 +407,13 @@ def stream_force_during_reads(
         *message, "asked_at", F.col("ch1_c").cast("double").alias("temp1_c")
     )
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: LaunchBatch) -> None:
         # Redo the reads that ended at or after a launch's news, with the forces from the start of
         # the first of them on.
-        messages, launches = split_batch(spark, batch)
-        messages, is_force = with_places(messages, "arrived_at"), F.col("feed") == "force_readings"
-        spans = launches.select("launch_id", F.col("news_at").alias("since"), "last_at")
+        messages, is_force = batch.messages.checkpoint(), F.col("feed") == "force_readings"
+        spans = batch.launches.select("launch_id", F.col("news_at").alias("since"), "last_at")
         reads = (
-            read_since(spans, readings_dir, messages.schema, "arrived_at")
+            batch.read_messages(spans)
             .unionByName(messages)
             .where(~is_force)
             .select("launch_id", "seq", "asked_at", "arrived_at", "temp1_c")
@@ -435,9 +424,7 @@ def stream_force_during_reads(
             F.min("asked_at").alias("since"), F.max("arrived_at").alias("last_at")
         )
         readings = (
-            read_since(read_spans, readings_dir, messages.schema, "arrived_at")
-            .unionByName(messages)
-            .where(F.col("counts").isNotNull())
+            batch.read_messages(read_spans).unionByName(messages).where(F.col("counts").isNotNull())
         )
         launch_ids = readings.select("launch_id").union(reads.select("launch_id"))
 
@@ -445,7 +432,7 @@ def stream_force_during_reads(
         zero, count = F.col("zero_counts"), F.col("count")
         pairs = (
             _counts_during_reads(reads, readings, oversized_groups(launch_ids, ["launch_id"]))
-            .join(launches, "launch_id")
+            .join(batch.launches.select("launch_id", "zero_counts"), "launch_id")
             .select(
                 "launch_id",
                 "seq",
@@ -459,18 +446,9 @@ def stream_force_during_reads(
         pairs = with_places(pairs, "arrived_at")
         old_pairs = read_since(spans, pairs_dir, pairs.schema, "arrived_at")
         replace_rows(old_pairs, pairs, pairs_dir, PARTITIONS)
-        history = messages.hint("rebalance", *PARTITIONS).write.mode("append")
-        history.partitionBy(PARTITIONS).parquet(readings_dir)
 
-    (
-        with_launch_states(forces.unionByName(temps, allowMissingColumns=True))
-        .writeStream.outputMode("update")
-        .foreachBatch(update)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    stream = forces.unionByName(temps, allowMissingColumns=True)
+    _watch(stream, update, state_dir, trigger, lateness, {pairs_dir: PERIOD_S})
     stored = spark.read.schema(FORCE_DURING_READS).parquet(make_folder(spark, pairs_dir))
     return stored.drop(*PARTITIONS)
 
@@ -552,6 +530,7 @@ def stream_overload_windows(
     output_dir: str | None = None,
     state_dir: str | None = None,
     trigger: Trigger = AVAILABLE_NOW,
+    lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Warn when a rig's force stays above its alarm level within a sliding second.
 
@@ -559,7 +538,7 @@ def stream_overload_windows(
     """
     output_dir = output_dir or state_dir or new_shared_folder(spark, "overload-windows")
     state_dir = state_dir or f"{output_dir}/state"
-    warnings_dir, readings_dir = f"{output_dir}/overload_windows", f"{state_dir}/readings"
+    warnings_dir, parts_dir = f"{output_dir}/overload_windows", f"{state_dir}/window_parts"
     forces = (
         spark.readStream.schema(FORCE_READINGS)
         .options(**FILE_SOURCE)
@@ -568,22 +547,20 @@ def stream_overload_windows(
         .drop("axes")
     )
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: LaunchBatch) -> None:
         rigs = spark.read.schema(RIGS).parquet(f"{data_dir}/rigs.parquet")
-        messages, launches = split_batch(spark, batch)
-        messages = with_places(messages, "arrived_at")
-        launches = launches.withColumn("since", F.col("news_at") - F.lit(OVERLOAD_WINDOW))
+        launches = batch.launches.withColumn("since", F.col("news_at") - F.lit(OVERLOAD_WINDOW))
         spans = launches.select("launch_id", "since", "last_at")
 
         force = (F.col("zero_counts") - F.col("counts")) / COUNTS_PER_NEWTON
         sliding_second = F.window("arrived_at", "1 second", "500 milliseconds")
         changed = (
-            read_since(spans, readings_dir, messages.schema, "arrived_at")
-            .unionByName(messages)
+            batch.read_messages(spans)
+            .unionByName(batch.messages)
             .select("launch_id", "seq", "rig_id", "arrived_at", "counts")
             .distinct()
             .join(rigs, "rig_id")
-            .join(launches, "launch_id")
+            .join(launches.select("launch_id", "zero_counts", "since"), "launch_id")
             .withColumn("window_start", sliding_second["start"])
             .where(F.col("window_start") >= F.col("since"))
             .groupBy("rig_id", "window_start", "launch_id")
@@ -594,7 +571,7 @@ def stream_overload_windows(
             )
             .checkpoint()
         )
-        parts = _update_window_parts(changed, ["launch_id"], f"{state_dir}/window_parts")
+        parts = _update_window_parts(changed, ["launch_id"], parts_dir).checkpoint()
         warnings = (
             parts.groupBy(_RIG_WINDOW)
             .agg(
@@ -605,18 +582,9 @@ def stream_overload_windows(
             .where(F.col("over_count") >= LEAST_OVERLOADS)
         )
         upsert(warnings, parts.select(_RIG_WINDOW), warnings_dir, PARTITIONS)
-        history = messages.hint("rebalance", *PARTITIONS).write.mode("append")
-        history.partitionBy(PARTITIONS).parquet(readings_dir)
 
-    (
-        with_launch_states(forces)
-        .writeStream.outputMode("update")
-        .foreachBatch(update)
-        .option("checkpointLocation", f"{state_dir}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    results = {parts_dir: PERIOD_S, warnings_dir: PERIOD_S}
+    _watch(forces, update, state_dir, trigger, lateness, results)
     stored = spark.read.schema(OVERLOAD_WINDOWS).parquet(make_folder(spark, warnings_dir))
     return stored.drop(*PARTITIONS)
 

@@ -31,6 +31,14 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_session(spark: SparkSession) -> SparkSession:
+    """A session for streams, where each partition costs a state store and a Python call."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the supplied tables at three sizes."""

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from io import StringIO
 from pathlib import Path
 from random import Random
 
@@ -20,6 +21,7 @@ from boretrace.streaming import loggers
 from boretrace.streaming.late_data import PERIOD_S
 from tests import odd_lab
 from tests.support import (
+    OFF,
     ON,
     assert_same_rows,
     at,
@@ -54,7 +56,7 @@ def deliveries(tables):
 
 
 @pytest.fixture(scope="module")
-def interrupted(request, spark, tmp_path_factory):
+def interrupted(request, small_session, tmp_path_factory):
     """Each job gets the odd lab in three deliveries, dies just after its first write for the
     second, and is started again. The values are its final rows and its output folder.
     """
@@ -72,7 +74,7 @@ def interrupted(request, spark, tmp_path_factory):
 
         def deliver(part):
             data_dir = write_tables(folder / "in", parts[part], part)
-            return JOBS[name](spark, data_dir, f"{folder}/out", f"{folder}/state")
+            return JOBS[name](small_session, data_dir, f"{folder}/out", f"{folder}/state")
 
         deliver(0)
         doomed.add(str(folder))
@@ -166,7 +168,7 @@ def test_a_late_signal_renames_its_session_and_leaves_other_launches_alone(spark
     assert sorted(rows.select("launch_id", "t_s").collect()) == [(1, 1.0), (1, 2.0), (2, 2.0)]
     assert sorted(file.name for file in tmp_path.glob("out/files/1/*")) == [
         "output_20260501_000002.csv",
-        "output_20260501_000005.csv.superseded-1",
+        "output_20260501_000005.csv.superseded-2",
     ]
     assert other.stat().st_mtime_ns == written_at
 
@@ -258,4 +260,76 @@ def test_batches_in_order_cost_the_same_however_much_came_before(name, steady):
     assert_same_rows(rows, stated(data_dir, name))
     # Folders that share a bucket add a row each.
     assert all(cost == pytest.approx(costs[2], abs=6) for cost in costs[2:]), costs
-    assert min(costs[2]) > 0
+    opened, written = costs[2]
+    assert written > 0 and (opened == 0) == (name in LOGGERS)
+
+
+def test_a_logger_in_order_takes_few_jobs_prints_in_time_and_leaves_few_files(
+    small_session, tmp_path
+):
+    context, terminal, job_counts = small_session.sparkContext, StringIO(), []
+
+    def next_job_id():
+        context.setJobGroup("probe", "learn the next job's id")
+        small_session.range(1).collect()
+        return max(context.statusTracker().getJobIdsForGroup("probe"))
+
+    # The second ON comes in the tail. The last delivery lies in the next period and closes this.
+    signals = {1: ON, 4: OFF, 6: ON}
+    for part, seconds in enumerate([[0, 1, 2], [4, 5, 6], [14], [16], [PERIOD_S]]):
+        tables = {
+            "logger_launches": [{"launch_id": 1, "logger": "regulation", "echo": True}][part:],
+            "control_signals": [message(1, x, x, code=signals[x]) for x in seconds if x in signals],
+            "force_readings": [
+                message(1, x + 1, x, axes=[0, 0, -x]) for x in seconds if x not in signals
+            ],
+        }
+        data_dir, first_job = write_tables(tmp_path / "in", tables, part), next_job_id()
+        rows = loggers.acquire_regulated_force(
+            small_session, data_dir, f"{tmp_path}/out", continuous=True, terminal=terminal
+        )
+        job_counts.append(next_job_id() - first_job - 1)
+
+    assert max(job_counts) <= 25, job_counts
+    assert_same_rows(rows, stated(data_dir, "acquire_regulated_force"))
+    assert terminal.getvalue().splitlines() == [
+        "PLC Start Logging Signal Received (True)",
+        "Logging data to output_20260501_000001.csv",
+        "Vrijeme: 0.00 s, Aksijalna sila: 0.000002 N",
+        "PLC Stop Logging Signal Received (False)",
+        "Vrijeme: 3.00 s, Aksijalna sila: 0.000005 N",
+        "Vrijeme: 12.00 s, Aksijalna sila: 0.000014 N",
+        "Finalizing CSV logging...",
+        "PLC Start Logging Signal Received (True)",
+        "Logging data to output_20260501_000015.csv",
+        "Vrijeme: 0.00 s, Aksijalna sila: 0.000016 N",
+        "Vrijeme: 584.00 s, Aksijalna sila: 0.000600 N",
+    ]
+    for table in ("session_logs", "state/live_messages"):
+        closed = min(tmp_path.glob(f"out/{table}/period=*"))
+        assert len(list(closed.glob("*/*.parquet"))) == 1
+
+
+@pytest.fixture(scope="module")
+def impatient(request, small_session, tmp_path_factory):
+    """Each job gets the odd lab in three deliveries, and retires launches after two seconds."""
+    parts, lateness = deliveries(odd_lab.tables(seed=1)), timedelta(seconds=2)
+
+    def run(name):
+        folder = tmp_path_factory.mktemp(name)
+        for part, tables in enumerate(parts):
+            data_dir = write_tables(folder / "in", tables, part)
+            rows = JOBS[name](small_session, data_dir, f"{folder}/out", lateness=lateness)
+        return rows.toArrow(), pq.read_table(folder / "out/state/retirements")
+
+    return side_by_side(request, run)
+
+
+# A logger, a monitor that reads its messages back, and one that only knows their numbers.
+@pytest.mark.parametrize(
+    "name", ["acquire_regulated_force", "stream_force_during_reads", "stream_rig_rates"]
+)
+def test_retiring_and_reviving_launches_changes_no_row(name, impatient, odd_dir):
+    rows, retirements = impatient[name].result()
+    assert_same_rows(rows, stated(odd_dir, name))
+    assert set(retirements["is_retired"].to_pylist()) == {True, False}
