@@ -83,6 +83,9 @@ def window_columns(
     latest: NamedColumns | None = None,
     lag: NamedColumns | None = None,
     lead: NamedColumns | None = None,
+    before: NamedColumns | None = None,
+    after: NamedColumns | None = None,
+    reach: int = 1,
 ) -> DataFrame:
     """Add window columns without giving any task the whole of a group that ``split`` names.
 
@@ -93,11 +96,13 @@ def window_columns(
     - ``running_sum``, ``running_max``: over the rows up to and including this one
     - ``latest``: the row's own value, or else the nearest one before it
     - ``lag``, ``lead``: the nearest value before, or after, the row
+    - ``before``, ``after``: an array of up to ``reach`` such values, the nearest first
 
     All of them skip nulls.
     """
     overall = overall or {}
     by_kind = {"sum": running_sum, "max": running_max, "latest": latest, "lag": lag, "lead": lead}
+    by_kind |= {"before": before, "after": after}
     kinds = {name: kind for kind, columns in by_kind.items() for name in columns or {}}
     operands = {name: by_kind[kind][name] for name, kind in kinds.items()}
 
@@ -110,7 +115,7 @@ def window_columns(
         ordinary = ordinary.withColumn("_repeat", reduce(and_, ties))
         ordinary = ordinary.where(~F.col("_repeat")).drop("_repeat")
     ordinary = ordinary.withColumns(operands).withColumns(
-        {name: _over(kind, name, in_group) for name, kind in kinds.items()}
+        {name: _over(kind, name, in_group, reach) for name, kind in kinds.items()}
         | {name: aggregate.over(whole_group) for name, aggregate in overall.items()}
     )
     if split is None:
@@ -142,11 +147,11 @@ def window_columns(
     across_ranges = Window.partitionBy("_group").orderBy("_range")
     carries = (
         ranges.groupBy("_group", "_range")
-        .agg(F.count("*"), *[_summary(kinds[name], name, place).alias(name) for name in kinds])
+        .agg(F.count("*"), *[_summary(kinds[x], x, place, reach).alias(x) for x in kinds])
         .select(
             "_group",
             "_range",
-            *[_over(kinds[name], name, across_ranges, -1).alias(f"_{name}") for name in kinds],
+            *[_over(kinds[x], x, across_ranges, reach, -1).alias(f"_{x}") for x in kinds],
         )
     )
     if overall:
@@ -158,18 +163,28 @@ def window_columns(
     in_range = Window.partitionBy("_range", "_group", *partition_by).orderBy(*order_by)
     stitched = ranges.join(carries.hint("shuffle_hash"), ["_group", "_range"]).withColumns(
         {
-            name: _stitch(kind, _over(kind, name, in_range), F.col(f"_{name}"))
+            name: _stitch(kind, _over(kind, name, in_range, reach), F.col(f"_{name}"), reach)
             for name, kind in kinds.items()
         }
     )
     return ordinary.unionByName(stitched.select(ordinary.columns))
 
 
-def _over(kind: str, name: str, window: WindowSpec, last_row: int = Window.currentRow) -> Column:
+def _over(
+    kind: str, name: str, window: WindowSpec, reach: int, last_row: int = Window.currentRow
+) -> Column:
     """The plain window expression of one kind, over the rows up to ``last_row``."""
+
+    def nearest(function: str, step: int) -> Column:
+        # The last argument skips nulls, which F.lag and F.lead cannot ask for.
+        arguments = F.col(name), F.lit(step), F.lit(None), F.lit(True)
+        return F.call_function(function, *arguments).over(window)
+
     if kind == "lead":
-        # The last argument skips nulls, which F.lead cannot ask for.
-        return F.call_function("lead", F.col(name), F.lit(1), F.lit(None), F.lit(True)).over(window)
+        return nearest("lead", 1)
+    if kind in ("before", "after"):
+        function = "lag" if kind == "before" else "lead"
+        return F.array_compact(F.array(*[nearest(function, 1 + step) for step in range(reach)]))
     so_far = window.rowsBetween(Window.unboundedPreceding, -1 if kind == "lag" else last_row)
     if kind == "sum":
         return F.sum(name).over(so_far)
@@ -178,22 +193,28 @@ def _over(kind: str, name: str, window: WindowSpec, last_row: int = Window.curre
     return F.last(name, ignorenulls=True).over(so_far)
 
 
-def _summary(kind: str, name: str, place: Column) -> Column:
+def _summary(kind: str, name: str, place: Column, reach: int) -> Column:
     """Aggregate: all that the other ranges need to know of a range."""
     if kind == "sum":
         return F.sum(name)
     if kind == "max":
         return F.max(name)
+    if kind in ("before", "after"):
+        placed = F.when(F.col(name).isNotNull(), F.struct(place, F.col(name).alias("_value")))
+        nearest_first = F.sort_array(F.collect_list(placed), asc=kind == "after")["_value"]
+        return F.when(F.count(name) > 0, F.slice(nearest_first, 1, reach))
     place_of_value = F.when(F.col(name).isNotNull(), place)
     return F.min_by(name, place_of_value) if kind == "lead" else F.max_by(name, place_of_value)
 
 
-def _stitch(kind: str, inside: Column, carried: Column) -> Column:
+def _stitch(kind: str, inside: Column, carried: Column, reach: int) -> Column:
     """A row's result within its own range, completed by what the range takes over."""
     if kind == "sum":
         return F.coalesce(inside + carried, inside, carried)
     if kind == "max":
         return F.greatest(inside, carried)
+    if kind in ("before", "after"):
+        return F.slice(F.concat(inside, F.flatten(carried)), 1, reach)
     return F.coalesce(inside, carried)
 
 

@@ -7,12 +7,12 @@ and its first line is the header of one of the two layouts.
 import math
 
 from pyarrow.fs import FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boretrace.functions.readings import CELLS, CHANNELS, CONTACT_N, MARKER, count_once
 from boretrace.operators.skew import exact_quantiles, oversized_groups, salt_of, window_columns
-from boretrace.plans.series import force_spikes, stuck_thermocouples
+from boretrace.plans.series import FROZEN_READINGS, SPIKE_JUMP_N, SPIKE_MADS, SPIKE_REACH
 from boretrace.sources.run_files import (
     ENCODING,
     FIRST_LINE,
@@ -35,7 +35,7 @@ from boretrace.sources.storage import (
     make_folder,
     new_shared_folder,
 )
-from boretrace.sources.tables import shelf_of, upsert
+from boretrace.sources.tables import read_partitions, shelf_of, upsert
 
 REQUIRED_COLUMNS = {
     "compare_force": ("t_s", "force_n", "marker"),
@@ -59,11 +59,19 @@ class UnreadableInput(ValueError):
 def ingest_run_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the run files of both layouts into one typed table that keeps their line order."""
+    """Load the run files of both layouts into one typed table that keeps their line order.
+
+    ``revisions`` notes what each run is loaded from, so an older upload in a later load is ignored.
+    """
     output_dir = output_dir or new_shared_folder(spark, "ingest")
     uploads = spark.read.schema(RUN_FILES).parquet(f"{data_dir}/run_files.parquet")
-    files, lines = load_uploads(uploads)
-    return ingest(files, lines, output_dir)
+
+    given = uploads.select("run_id", F.col("revision").alias("loaded"), shelf_of("run_id"))
+    revisions = read_partitions(given.select("shelf"), f"{output_dir}/revisions", given.schema)
+    current = uploads.join(revisions.drop("shelf"), "run_id", "left").where(
+        F.col("revision") >= F.coalesce("loaded", "revision")
+    )
+    return ingest(*load_uploads(current), output_dir)
 
 
 def ingest(files: DataFrame, lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
@@ -81,6 +89,9 @@ def ingest(files: DataFrame, lines: DataFrame, output_dir: str, strict: bool = F
         shelf = shelf_of("run_id")
     files = files.withColumn("shelf", shelf).checkpoint()
     given = files.select("run_id", "shelf")
+    if "revision" in files.columns:
+        revisions = files.select("run_id", F.col("revision").alias("loaded"), "shelf")
+        upsert(revisions, given, f"{output_dir}/revisions", ["shelf"])
 
     bad_lines = lines.where(F.col("reason").isNotNull()).select(
         "run_id", "row_no", "reason", "cell_no", "line", shelf
@@ -389,6 +400,8 @@ def repair_run_signals(
     all forces of its run. A probe that repeats one value keeps only the first of those readings.
     The copy is ``run_samples.parquet``, so the reports can read it, and ``repairs`` lists every
     value that was replaced or removed. Running it again replaces the given runs and keeps others.
+
+    All three repairs are windows in file order, so they share one shuffle of the samples.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_shared_folder(spark, "repaired-archive")
@@ -396,41 +409,53 @@ def repair_run_signals(
     long_runs = oversized_groups(samples, ["run_id"])
 
     row, probes = ["run_id", "row_no"], ["temp1_c", "temp2_c"]
-    spikes = force_spikes(spark, data_dir).select(*row, "median_n")
-    freezes = (
-        stuck_thermocouples(spark, data_dir)
-        .groupBy("run_id", F.col("first_row").alias("row_no"))
-        .pivot("channel", probes)
-        .agg(F.max("last_row"))
-        .withColumnsRenamed({probe: f"{probe}_frozen_until" for probe in probes})
+    in_file_order = {"partition_by": ["run_id"], "order_by": ["row_no"], "split": long_runs}
+    raw, near = F.col("force_n"), F.col("near")
+    neighboured = window_columns(
+        samples.replace(math.nan, None, CHANNELS),
+        **in_file_order,
+        drop_repeats=True,
+        before={"earlier_n": raw},
+        after={"later_n": raw},
+        reach=SPIKE_REACH,
+        lag={f"{probe}_before": F.col(probe) for probe in probes},
+        running_sum={f"{probe}_no": F.col(probe).isNotNull().cast("int") for probe in probes},
+    ).withColumn("near", F.when(raw.isNotNull(), F.concat("earlier_n", F.array(raw), "later_n")))
+
+    # Cheap to test and true of every spike, so few neighbourhoods need sorting.
+    is_rough = F.array_max(near) - F.array_min(near) > SPIKE_JUMP_N
+    middle = F.when((F.size(near) > 2 * SPIKE_REACH) & is_rough, F.sort_array(near)[SPIKE_REACH])
+    median, jump = F.col("median_n"), F.abs(raw - F.col("median_n"))
+    mad = F.sort_array(F.transform(near, lambda value: F.abs(value - median)))[SPIKE_REACH]
+    despiked = neighboured.withColumn("median_n", middle).withColumn(
+        "median_n", F.when(jump > SPIKE_JUMP_N, F.when(jump > SPIKE_MADS * mad, median))
     )
-    row_no, force = F.col("row_no"), F.coalesce("median_n", "force_n")
+
+    row_no, force = F.col("row_no"), F.coalesce(median, raw)
+    is_new = {x: F.col(x).isNotNull() & ~F.col(x).eqNullSafe(F.col(f"{x}_before")) for x in probes}
+    changes = {probe: F.when(is_new[probe], F.col(f"{probe}_no")) for probe in probes}
+    counts = {f"{probe}_count": F.count(probe) for probe in probes}
     marked = window_columns(
-        samples.replace(math.nan, None, CHANNELS)
-        .dropDuplicates(row)
-        .join(spikes, row, "left")
-        .join(freezes, row, "left"),
-        partition_by=["run_id"],
-        order_by=["row_no"],
-        split=long_runs,
-        overall={"contact_row": F.min(F.when(force > CONTACT_N, row_no))},
-        lag={f"{probe}_frozen_until": F.col(f"{probe}_frozen_until") for probe in probes},
+        despiked.drop("earlier_n", "later_n", "near"),
+        **in_file_order,
+        overall={"contact_row": F.min(F.when(force > CONTACT_N, row_no)), **counts},
+        latest={f"{probe}_first": changes[probe] for probe in probes},
+        lead={f"{probe}_next": changes[probe] for probe in probes},
+    ).withColumn("unloaded_n", F.when(row_no < F.col("contact_row"), force))
+
+    def is_frozen(probe: str) -> Column:
+        first = F.col(f"{probe}_first")
+        end = F.coalesce(f"{probe}_next", F.col(f"{probe}_count") + 1)
+        return (F.col(f"{probe}_no") > first) & (end - first >= FROZEN_READINGS)
+
+    flags = [is_frozen(probe).alias(f"{probe}_frozen") for probe in probes]
+    marked = (
+        _with_offsets(marked, long_runs)
+        .select(*samples.columns, median, "offset_n", *flags, shelf_of("run_id"))
+        .checkpoint()
     )
-    marked = marked.withColumns({"salt": salt_of("row_no"), "shelf": shelf_of("run_id")})
-    marked = marked.checkpoint()
-
-    offsets = exact_quantiles(
-        marked.withColumn("unloaded_n", F.when(row_no < F.col("contact_row"), force)),
-        group_by=["run_id"],
-        split=long_runs,
-        value="unloaded_n",
-        shares={"offset_n": 0.5},
-        also=[F.sequence(F.lit(0), F.max("salt")).alias("salts")],
-    ).select("run_id", F.explode("salts").alias("salt"), "offset_n")
-    frozen = {
-        probe: F.when(row_no <= F.col(f"{probe}_frozen_until"), F.col(probe)) for probe in probes
-    }
-    repaired = marked.join(offsets.fillna(0.0, ["offset_n"]), ["run_id", "salt"]).select(
+    frozen = {probe: F.when(F.col(f"{probe}_frozen"), F.col(probe)) for probe in probes}
+    repaired = marked.select(
         *row,
         "rig_id",
         "t_s",
@@ -461,6 +486,25 @@ def repair_run_signals(
     return stored.drop("shelf")
 
 
+def _with_offsets(rows: DataFrame, long_runs: Column | None) -> DataFrame:
+    """Add ``offset_n``: the median of each run's ``unloaded_n``, or 0 if it has none."""
+    median = F.percentile("unloaded_n", 0.5).over(Window.partitionBy("run_id"))
+    if long_runs is None:
+        return rows.withColumn("offset_n", F.coalesce(median, F.lit(0.0)))
+
+    oversized = rows.where(long_runs).withColumn("salt", salt_of("row_no"))
+    offsets = exact_quantiles(
+        oversized,
+        group_by=["run_id"],
+        split=F.lit(True),
+        value="unloaded_n",
+        shares={"offset_n": 0.5},
+        also=[F.sequence(F.lit(0), F.max("salt")).alias("salts")],
+    ).select("run_id", F.explode("salts").alias("salt"), "offset_n")
+    zeroed = oversized.join(offsets.fillna(0.0, ["offset_n"]), ["run_id", "salt"]).drop("salt")
+    return _with_offsets(rows.where(~long_runs), None).unionByName(zeroed)
+
+
 def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the run list with the samples: unlisted and empty runs, repeats and lost rows.
 

@@ -6,13 +6,21 @@ forces are measured against that. Repeated messages count once.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boretrace.functions.readings import COUNTS_PER_NEWTON, PACKET_BYTES, Z_AXIS, big_endian_float
+from boretrace.functions.readings import (
+    COUNTS_PER_NEWTON,
+    PACKET_BYTES,
+    Z_AXIS,
+    big_endian_float,
+    count_once,
+)
 from boretrace.operators.skew import oversized_groups, window_columns
 from boretrace.sources.schemas import FEED_PACKETS, FORCE_READINGS, LOGGER_LAUNCHES, SCHEMAS
-from boretrace.sources.storage import new_shared_folder
+from boretrace.sources.storage import file_type, new_shared_folder
+from boretrace.sources.tables import read_partitions, shelf_of, upsert
 
 
 def with_zeros(launches: DataFrame, force_readings: DataFrame) -> DataFrame:
@@ -33,6 +41,65 @@ def with_zeros(launches: DataFrame, force_readings: DataFrame) -> DataFrame:
     return launches.join(first_readings, "launch_id", "left").withColumn("status", status)
 
 
+def feed_extents(launches: DataFrame, **feeds: DataFrame) -> DataFrame:
+    """Per launch and feed: ``first_seq``, ``last_seq``, distinct ``messages`` and stored ``rows``.
+
+    A launch's listing counts as a feed of one message.
+    """
+    feeds["logger_launches"] = launches.withColumn("seq", F.lit(1))
+    numbers = [feeds[name].select("launch_id", F.lit(name).alias("feed"), "seq") for name in feeds]
+    blocks = reduce(DataFrame.union, numbers).groupBy("launch_id", "feed", F.shiftright("seq", 6))
+    return (
+        blocks.agg(F.min("seq"), F.max("seq"), count_once("seq"), F.count("*"))
+        .toDF("launch_id", "feed", "block", "first_seq", "last_seq", "messages", "rows")
+        .groupBy("launch_id", "feed")
+        .agg(
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
+            F.sum("messages").alias("messages"),
+            F.sum("rows").alias("rows"),
+        )
+        .withColumn("shelf", shelf_of("launch_id"))
+    )
+
+
+def set_aside_partial_launches(extents: DataFrame, output_dir: str) -> DataFrame:
+    """The launches of which an input has less than an earlier merge into this folder had.
+
+    A stray repeat or late message must not take the place of a whole launch. So ``merged_feeds``
+    notes the ``feed_extents`` of every launch that is listed and has forces and signals. A later
+    input must span those numbers with at least as many messages. Where it does not, the launch is
+    listed in ``partial_launches`` with what it falls short of, and is to be left as it is stored.
+    """
+    merged_dir, given = f"{output_dir}/merged_feeds", extents.select("launch_id", "shelf")
+    extents = extents.drop("rows")
+    partial = extents.limit(0)
+    if file_type(extents.sparkSession, merged_dir) == FileType.Directory:
+        new = F.col("new")
+        covers = (new["first_seq"] <= F.col("first_seq")) & (new["last_seq"] >= F.col("last_seq"))
+        offered = extents.select("launch_id", "feed", F.struct("*").alias("new"))
+        partial = (
+            read_partitions(given.select("shelf"), merged_dir, extents.schema)
+            .join(given, "launch_id", "left_semi")
+            .join(offered, ["launch_id", "feed"], "left")
+            .where(new.isNull() | ~covers | (new["messages"] < F.col("messages")))
+            .drop("new")
+            .checkpoint()
+        )
+        upsert(partial, given, f"{output_dir}/partial_launches", ["shelf"])
+
+    needed = ("logger_launches", "force_readings", "control_signals")
+    needs_met = F.count_if(F.col("feed").isin(*needed)).over(Window.partitionBy("launch_id"))
+    merged = (
+        extents.join(partial, "launch_id", "left_anti")
+        .withColumn("needs_met", needs_met)
+        .where(F.col("needs_met") == len(needed))
+        .drop("needs_met")
+    )
+    upsert(merged, merged.select("launch_id", "shelf"), merged_dir, ["shelf"])
+    return partial.select("launch_id")
+
+
 def zero_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each launch's force zero, and the launches that must refuse to start."""
     launches = spark.read.schema(LOGGER_LAUNCHES).parquet(f"{data_dir}/logger_launches.parquet")

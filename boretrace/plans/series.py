@@ -18,6 +18,12 @@ from boretrace.operators.skew import (
 )
 from boretrace.sources.schemas import RUN_SAMPLES
 
+# What counts as a spike and as a frozen probe unless a job is told otherwise.
+SPIKE_REACH = 4
+SPIKE_JUMP_N = 3.0
+SPIKE_MADS = 8.0
+FROZEN_READINGS = 10
+
 _STEPS_PER_STRETCH = 4_096
 
 
@@ -192,9 +198,9 @@ def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def force_spikes(
     spark: SparkSession,
     data_dir: str,
-    reach: int = 4,
-    least_jump_n: float = 3.0,
-    least_mads: float = 8.0,
+    reach: int = SPIKE_REACH,
+    least_jump_n: float = SPIKE_JUMP_N,
+    least_mads: float = SPIKE_MADS,
 ) -> DataFrame:
     """Find single-reading force glitches that can fake a run's contact or peak.
 
@@ -248,7 +254,9 @@ def force_spikes(
     )
 
 
-def stuck_thermocouples(spark: SparkSession, data_dir: str, least_readings: int = 10) -> DataFrame:
+def stuck_thermocouples(
+    spark: SparkSession, data_dir: str, least_readings: int = FROZEN_READINGS
+) -> DataFrame:
     """Find stretches in which a temperature probe repeats one value, as a frozen one does."""
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
     long_runs = oversized_groups(samples, ["run_id"])

@@ -25,7 +25,7 @@ from boretrace.functions.readings import (
     big_endian_float,
 )
 from boretrace.operators.skew import oversized_groups, window_columns
-from boretrace.plans.feeds import with_zeros
+from boretrace.plans.feeds import feed_extents, set_aside_partial_launches, with_zeros
 from boretrace.plans.reports import measure_runs
 from boretrace.sources.schemas import (
     CONTROL_SIGNALS,
@@ -203,8 +203,10 @@ def backfill_session_logs(
     """Rebuild the run logs of both loggers from the recorded feeds, as one table split by date.
 
     The sessions of each listed launch that has force readings here replace those stored for it in
-    ``session_logs``, under whatever date. Other launches stay, and unchanged rows are not written
-    again. Launches without a zero go to ``refused_launches``.
+    ``session_logs``, under whatever date. Other launches stay, and so do those of which this input
+    has less than was merged before; they are listed in ``partial_launches``. A date is split by
+    shelf, and only those with a changed session are written again. Launches without a zero go to
+    ``refused_launches``.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_shared_folder(spark, "backfill")
@@ -214,6 +216,15 @@ def backfill_session_logs(
     temps = spark.read.schema(TEMP_READINGS).parquet(f"{data_dir}/temp_readings.parquet")
     packets = spark.read.schema(FEED_PACKETS).parquet(f"{data_dir}/feed_packets.parquet")
 
+    extents = feed_extents(
+        launches,
+        control_signals=signals,
+        force_readings=forces,
+        temp_readings=temps,
+        feed_packets=packets,
+    ).checkpoint()
+    partial = set_aside_partial_launches(extents, output_dir)
+    launches = launches.join(partial, "launch_id", "left_anti")
     forces = forces.withColumn("counts", F.get("axes", Z_AXIS))
     zeroed = with_zeros(launches, forces).withColumn("shelf", shelf_of("launch_id")).checkpoint()
     refused = zeroed.where(F.col("status") != "ok").select(
@@ -227,21 +238,22 @@ def backfill_session_logs(
         .checkpoint()
     )
     logs = (
-        _session_logs(logged_signals, forces, temps, packets, carry=["rig_id"])
+        _session_logs(logged_signals, forces, temps, packets, extents, ["rig_id"])
         .withColumn("start_date", F.col("start_at").cast("date"))
         .select("launch_id", "session_no", "row_no", "rig_id", "start_date", "layout", *CELLS)
     )
+    shelved = logs.withColumn("shelf", shelf_of("launch_id"))
     logs_dir = make_folder(spark, f"{output_dir}/session_logs")
-    stored_dates = (
-        spark.read.schema(logs.schema)
+    stored_sessions = (
+        spark.read.schema(shelved.schema)
         .parquet(logs_dir)
-        .select("launch_id", "start_date")
+        .select("launch_id", "session_no", "start_date", "shelf")
         .distinct()
         .join(zeroed.where(F.col("status") != "no_reading"), "launch_id", "left_semi")
         .checkpoint()
     )
-    upsert(logs, stored_dates, logs_dir, ["start_date"])
-    return spark.read.schema(logs.schema).parquet(logs_dir).select(logs.columns)
+    upsert(shelved, stored_sessions, logs_dir, ["start_date", "shelf"])
+    return spark.read.schema(shelved.schema).parquet(logs_dir).select(logs.columns)
 
 
 def archive_logged_sessions(
@@ -253,7 +265,8 @@ def archive_logged_sessions(
     as its input. ``session_runs`` says which session has which run, and ``left_out_sessions`` lists
     the others with the reason. Ids count down from below all ids in use, where later uploads do not
     reach. They are recorded first, in ``run_ids``, so a session keeps its id for as long as it
-    keeps its launch and start. A run is listed only while all of its samples are stored.
+    keeps its launch and start. A run is listed only while all of its samples are stored. A launch
+    of which this input has less than was merged before stays as it is; see ``partial_launches``.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_shared_folder(spark, "live-archive")
@@ -273,6 +286,15 @@ def archive_logged_sessions(
         upsert(clean, samples["run_id", "shelf"].distinct(), samples_dir, ["shelf"])
         upsert(runs, runs["run_id", "shelf"], runs_dir, ["shelf"])
 
+    extents = feed_extents(
+        launches,
+        control_signals=signals,
+        force_readings=forces,
+        temp_readings=temps,
+        feed_packets=packets,
+    ).checkpoint()
+    partial = set_aside_partial_launches(extents, output_dir)
+    signals = signals.join(partial, "launch_id", "left_anti")
     forces = forces.withColumn("counts", F.get("axes", Z_AXIS))
     reason = (
         F.when(F.col("status").isNull(), "launch_unlisted")
@@ -310,7 +332,7 @@ def archive_logged_sessions(
     upsert(runs.limit(0), outdated["run_id", "shelf"], runs_dir, ["shelf"])
 
     logged_signals = judged.where(F.col("reason").isNull()).join(run_ids, identity)
-    logs = _session_logs(logged_signals, forces, temps, packets, carry=["rig_id", "run_id"])
+    logs = _session_logs(logged_signals, forces, temps, packets, extents, ["rig_id", "run_id"])
     new_samples = logs.withColumn("shelf", shelf_of("run_id")).select(samples.columns)
     upsert(new_samples, known["run_id", "shelf"], samples_dir, ["shelf"])
 
@@ -360,11 +382,11 @@ def _session_logs(
     forces: DataFrame,
     temps: DataFrame,
     packets: DataFrame,
+    extents: DataFrame,
     carry: Sequence[str],
 ) -> DataFrame:
     """All ``logged_rows`` of recorded feeds, numbered within their session by ``row_no``."""
-    launch_ids = [feed.select("launch_id") for feed in (signals, forces, temps, packets)]
-    long_launches = oversized_groups(reduce(DataFrame.union, launch_ids), ["launch_id"])
+    long_launches = oversized_groups(extents, ["launch_id"], frequency="rows")
     return window_columns(
         logged_rows(signals, forces, temps, packets, long_launches=long_launches, carry=carry),
         partition_by=["launch_id", "session_no"],

@@ -72,6 +72,9 @@ def test_every_kind_of_window_column(rows, values, any_plan):
         latest={"latest": value},
         lag={"previous": value},
         lead={"following": value},
+        before={"earlier": value},
+        after={"later": value},
+        reach=3,
     )
 
     scanned = records(windowed)
@@ -91,6 +94,8 @@ def test_every_kind_of_window_column(rows, values, any_plan):
             "latest": next(reversed(so_far), None),
             "previous": next(reversed(present(series[:at])), None),
             "following": next(iter(present(series[at + 1 :])), None),
+            "earlier": present(series[:at])[::-1][:3],
+            "later": present(series[at + 1 :])[:3],
         }
         assert {name: row[name] for name in expected} == expected
 

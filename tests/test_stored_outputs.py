@@ -132,6 +132,14 @@ def test_an_earlier_ingest_survives_a_later_one(spark, tmp_path):
     assert sorted(samples.select("run_id", "force_n").collect()) == [(1, 1.0), (2, 20.0), (3, 3.0)]
 
 
+def test_a_later_ingest_of_an_older_revision_changes_nothing(spark, tmp_path):
+    for revision in (2, 1):
+        tables = {"run_files": [upload(7, f"0.5,{revision},,,", revision=revision)]}
+        data_dir = write_tables(tmp_path / str(revision), tables)
+        samples = archive.ingest_run_files(spark, data_dir, f"{tmp_path}/out")
+    assert column(samples, "force_n") == [2.0]
+
+
 def test_every_axis_has_its_ticks_however_wide_it_is(spark, tmp_path):
     uploads = [upload(1, "0.1,1000001,,,", "0.2,,21,20,"), upload(2, "0,1,,,", "0.1,4e11,9,8,")]
     data_dir = write_tables(tmp_path / "in", {"run_files": uploads})
@@ -175,6 +183,26 @@ def test_a_backfill_keeps_other_launches_and_moves_its_own(spark, tmp_path):
     assert sorted(days) == [(1, 1, 2), (2, 3, 2), (3, 3, 2)]
 
 
+@pytest.mark.parametrize(
+    "job, stray_feed",
+    [
+        (sessions.backfill_session_logs, "force_readings"),
+        (sessions.archive_logged_sessions, "control_signals"),
+    ],
+)
+def test_a_repeated_message_does_not_replace_its_whole_launch(spark, tmp_path, job, stray_feed):
+    first, second = one_session(1, 10), one_session(2, 10)
+    second["logger_launches"] += first["logger_launches"]
+    second[stray_feed] += first[stray_feed][:1]
+    earlier, later = (
+        records(job(spark, write_tables(tmp_path / str(step), tables), f"{tmp_path}/out"))
+        for step, tables in enumerate([first, second])
+    )
+    assert earlier and all(row in later for row in earlier) and len(later) == 2 * len(earlier)
+    partial = spark.read.parquet(f"{tmp_path}/out/partial_launches").select("launch_id", "feed")
+    assert sorted(partial.collect()) == [(1, "control_signals"), (1, "force_readings")]
+
+
 def test_live_sessions_join_the_archive(spark, odd_dir, tmp_path):
     merged = sessions.archive_logged_sessions(spark, odd_dir, str(tmp_path)).toArrow()
     closed = stated(odd_dir, "stream_session_features").filter(pc.field("state") == "closed")
