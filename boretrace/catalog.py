@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 
 from boretrace.plans import (
     archive,
+    audits,
     charts,
     drilling,
     envelopes,
     feeds,
     fits,
     fleet,
+    forecasts,
     learning,
     reports,
     series,
@@ -28,12 +30,13 @@ from boretrace.plans import (
     studies,
     tool_logs,
 )
-from boretrace.streaming import loggers, monitors
+from boretrace.streaming import growing_files, history, loggers, monitors
 
 JOB_MODULES = (
     reports,
     charts,
     archive,
+    audits,
     series,
     drilling,
     studies,
@@ -42,11 +45,14 @@ JOB_MODULES = (
     fits,
     similarity,
     learning,
+    forecasts,
     feeds,
     sessions,
     tool_logs,
     loggers,
     monitors,
+    history,
+    growing_files,
 )
 
 # A job is a public function of those modules that takes ``(spark, data_dir)``.

@@ -4,7 +4,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyarrow.fs import FileType
 from pyspark.errors import AnalysisException
@@ -16,8 +16,10 @@ from boretrace.plans.archive import UnreadableInput, ingest
 from boretrace.plans.charts import KIND_LAYOUTS, draw_comparisons, draw_diagrams
 from boretrace.plans.reports import REPORT_LABELS, report_on_folders
 from boretrace.plans.tool_logs import extract_messages
-from boretrace.sources.run_files import load_folders
+from boretrace.sources.run_files import LAYOUTS, load_folders
 from boretrace.sources.storage import escape_glob, file_type, new_shared_folder, qualify
+from boretrace.streaming.growing_files import follow_folders
+from boretrace.streaming.late_data import AVAILABLE_NOW
 
 SHOWN_ROWS = 20
 
@@ -81,6 +83,9 @@ def _parser() -> ArgumentParser:
         options.add_argument("--output", help="folder for the results")
         options.add_argument("--state", help="streams: folder for the restart state")
         options.add_argument("--every", help='streams: keep running at this pace, as "10 seconds"')
+        options.add_argument(
+            "--lateness-days", type=float, help="streams: retire launches after so long a silence"
+        )
         return options
 
     for name, purpose, job in (
@@ -99,6 +104,11 @@ def _parser() -> ArgumentParser:
         compare.add_argument("--cut", action="store_true", help="end the curves at breakthrough")
     load = on_files("ingest", _ingest, "Load run files into a table of samples.")
     load.add_argument("--strict", action="store_true", help="fail on any bad line or file")
+    follow = on_files("follow", _follow, "Load the run files below a folder while they grow.")
+    follow.add_argument("--state", help="folder for the restart state")
+    follow.add_argument("--every", help='keep running at this pace, as "10 seconds"')
+    follow.add_argument("--folder", action="append", help="only this subfolder; may be repeated")
+    follow.add_argument("--layout", action="append", choices=list(LAYOUTS), help="only this layout")
     on_files("tool-log", _tool_log, "List the messages of XML conversion logs.")
     run = on_tables("run", "Run any job on the input tables.")
     run.add_argument("job", choices=list(JOBS), metavar="job")
@@ -142,6 +152,21 @@ def _ingest(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
     print(f"Loaded {samples.count()} samples.")
 
 
+def _follow(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
+    if [file_type(spark, path) for path in arguments.paths] != [FileType.Directory]:
+        raise UsageError("Give the one folder below which the run files lie.")
+    lines = follow_folders(
+        spark,
+        arguments.paths[0],
+        output_dir,
+        arguments.state or f"{output_dir}/state",
+        {"processingTime": arguments.every} if arguments.every else AVAILABLE_NOW,
+        folders=arguments.folder,
+        layouts=arguments.layout,
+    )
+    lines.groupBy("status").count().orderBy("status").show()
+
+
 def _tool_log(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
     paths = [escape_glob(path) for path in arguments.paths]
     logs = spark.read.text(paths, wholetext=True, pathGlobFilter="*.xml").select(
@@ -152,7 +177,9 @@ def _tool_log(spark: SparkSession, arguments: Namespace, output_dir: str) -> Non
 
 def _run_job(spark: SparkSession, arguments: Namespace, output_dir: str) -> None:
     job = JOBS[arguments.job]
-    options = {"output_dir": output_dir, "state_dir": arguments.state}
+    options = {"output_dir": output_dir, "state_dir": arguments.state, "terminal": sys.stdout}
+    if arguments.lateness_days is not None:
+        options["lateness"] = timedelta(days=arguments.lateness_days)
     if arguments.continuous:
         options["continuous"] = True
     if arguments.every:

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boretrace.functions.readings import CONTACT_N, LABELS, OVERHEAT_C, SETUP
+from boretrace.functions import student
 from boretrace.operators.skew import exact_quantiles, oversized_groups, window_columns
 from boretrace.plans.reports import MEASURES, measure_runs
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
@@ -27,6 +28,11 @@ NORMAL_975 = 1.959964
 # The ranks of estimated quantiles are off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+# The measures by which a setting is rated: force, heat and time.
+RATED_BY = ["max_force_n", "temp_rise_c", "drill_time_s"]
+# With fewer holes than this, a setting's spread is not estimated.
+LEAST_HOLES = 3
+
 # A fit that leaves less of the variance than this is perfect, and has no F value.
 LEAST_RESIDUAL_SHARE = 1e-9
 
@@ -416,14 +422,7 @@ def best_drilling_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         "temp_rise_c": "median_rise_c",
         "drill_time_s": "median_time_s",
     }
-    values = (
-        runs.dropna(subset=[*LABELS, "drill_mm"])
-        .where((F.col("layout") != "L5") | F.col("set_feed_mm_s").isNotNull())
-        .join(measure_runs(samples).dropna(subset=list(names)), "run_id")
-        .where(F.col("drill_time_s") > 0)
-        .unpivot(SETUP, list(names), "measure", "value")
-        .checkpoint()
-    )
+    values = _rated_runs(runs, samples).unpivot(SETUP, list(names), "measure", "value").checkpoint()
     settings = (
         exact_quantiles(
             values,
@@ -451,6 +450,63 @@ def best_drilling_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plan_further_holes(spark: SparkSession, data_dir: str, wanted_margin: float = 0.1) -> DataFrame:
+    """Say for each specimen and setting how many more holes give its means to within 10%.
+
+    Every specimen is paired with every setting that was tried on any. ``variation`` is the largest
+    standard deviation of force, heat and time as a share of its mean, and ``margin`` the half-width
+    of the 95% interval that this gives. A pair with fewer than three holes first needs three.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
+    samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
+
+    shares = [F.zeroifnull(F.try_divide(F.stddev_samp(name), F.avg(name))) for name in RATED_BY]
+    tried = (
+        _rated_runs(runs, samples)
+        .groupBy(SETUP)
+        .agg(
+            F.count("*").alias("run_count"),
+            F.when(F.count("*") >= LEAST_HOLES, F.greatest(*shares)).alias("variation"),
+        )
+        .checkpoint()
+    )
+    # Each setting lies in one part, and each specimen is sent to all parts.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = tried.select(*SETUP[1:], F.pmod(F.hash(*SETUP[1:]), parts).alias("part")).distinct()
+    each_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    specimens = tried.select("specimen").distinct().withColumn("part", each_part)
+    pairs = (
+        tried.unionByName(specimens.join(settings, "part").drop("part"), allowMissingColumns=True)
+        .groupBy(SETUP)
+        .agg(F.max("run_count").alias("run_count"), F.max("variation").alias("variation"))
+        .fillna(0, ["run_count"])
+    )
+
+    def margin(holes: Column) -> Column:
+        return F.col("variation") * student.student_975(holes - 1) / F.sqrt(holes)
+
+    # The normal distribution asks for a few holes less than Student's.
+    normal_need = F.floor(F.pow(F.col("variation") * student.NORMAL_975 / wanted_margin, 2))
+    least = F.greatest(normal_need, F.lit(LEAST_HOLES))
+    enough = F.filter(F.sequence(least, least + 8), lambda holes: margin(holes) <= wanted_margin)
+    return (
+        pairs.withColumn("margin", F.when(F.isnotnull("variation"), margin(F.col("run_count"))))
+        .withColumn("needed_runs", F.coalesce(F.array_min(enough), least))
+        .withColumn("more_runs", F.greatest(F.col("needed_runs") - F.col("run_count"), F.lit(0)))
+    )
+
+
+def _rated_runs(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The listed runs whose specimen and setting are known and that have all of ``RATED_BY``."""
+    return (
+        runs.dropna(subset=[*LABELS, "drill_mm"])
+        .where((F.col("layout") != "L5") | F.col("set_feed_mm_s").isNotNull())
+        .join(measure_runs(samples).dropna(subset=RATED_BY), "run_id")
+        .where(F.col("drill_time_s") > 0)
+    )
+
+
 def factor_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how much of each measure's variance is due to specimen, mode, drill, feed and rig.
 

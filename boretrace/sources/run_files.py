@@ -194,10 +194,13 @@ def read_files(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS, carry: Sequence[str] = ()
+) -> DataFrame:
     """Add the typed cells to ``split_lines``. ``is_sample`` marks the good data lines.
 
-    A bad line has the ``reason``, the ``cell_no`` at fault and its text in ``line``.
+    A bad line has the ``reason``, the ``cell_no`` at fault and its text in ``line``. The columns
+    named in ``carry`` are kept as well.
     """
     numbers = ["t_s", *CHANNELS]
 
@@ -248,7 +251,7 @@ def parse_lines(lines: DataFrame, missing_words: Sequence[str] = MISSING_WORDS)
         .withColumn("unreadable_cell", unreadable_cell)
         .withColumn("reason", reason)
         # Filters cannot be pushed through a generator. Otherwise each would repeat the parse.
-        .select("run_id", "layout", F.inline(F.array(parsed)))
+        .select("run_id", "layout", *carry, F.inline(F.array(parsed)))
     )
 
 
@@ -276,6 +279,21 @@ def file_statuses(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def land_uploads(uploads: DataFrame, root: str) -> DataFrame:
+    """Write the latest ``.csv`` uploads as files, and return each one's ``path`` and ``size``.
+
+    A name begins with the run's id and ``_``, which keeps equal names apart.
+    """
+    name = F.concat_ws("_", "run_id", safe_name(F.col("file_name")))
+    csv_files = (
+        latest_revisions(uploads)
+        .where(F.col("file_name").endswith(".csv"))
+        .select(F.concat_ws("/", safe_name(F.col("folder")), name).alias("path"), "content")
+        .withColumns({"kept_bytes": F.lit(0), "is_last": F.lit(True)})
+    )
+    return storage.write_named_files(csv_files, root)
+
+
 def load_uploads(
     uploads: DataFrame, layouts: Sequence[str] = tuple(LAYOUTS)
 ) -> tuple[DataFrame, DataFrame]:
@@ -288,16 +306,7 @@ def load_uploads(
     spark = uploads.sparkSession
     root = storage.new_shared_folder(spark, "uploads")
 
-    # The id keeps equal names apart.
-    name = F.concat_ws("_", "run_id", safe_name(F.col("file_name")))
-    csv_files = (
-        latest_revisions(uploads)
-        .where(F.col("file_name").endswith(".csv"))
-        .select(F.concat_ws("/", safe_name(F.col("folder")), name).alias("path"), "content")
-        .withColumns({"kept_bytes": F.lit(0), "is_last": F.lit(True)})
-    )
-    landed = storage.write_named_files(csv_files, f"{root}/folders")
-
+    landed = land_uploads(uploads, f"{root}/folders")
     run_id = F.regexp_extract("path", r"/(-?\d+)_[^/]*\z", 1).cast("long")
     parsed = parse_lines(split_lines(read_files(landed.withColumn("run_id", run_id)), layouts))
     parsed.write.parquet(f"{root}/lines")

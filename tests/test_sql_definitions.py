@@ -48,12 +48,16 @@ ORDER_DEPENDENT = [
 EAGER = [
     "acquire_constant_feed",
     "archive_logged_sessions",
+    "audit_archive_against_files",
     "classify_specimen",
     "compact_run_archive",
     "curve_warp_distance",
+    "feed_coverage",
     "folder_report",
     "force_profile_clusters",
+    "forecast_specimen_temperature",
     "layer_boundaries",
+    "plan_further_holes",
     "predict_breakthrough",
     "predict_temperature_rise",
     "rig_gain_fit",
