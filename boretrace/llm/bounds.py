@@ -50,3 +50,17 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) ->
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "salt").distinct().join(facts, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
+def sample_by_label(rows: DataFrame, label: str, value: str, most: int) -> DataFrame:
+    """The rows of up to ``most`` distinct examples for a classifier, about as many of each label.
+
+    An example's draw is a hash of its label and value, scaled by its label's size, and the lowest
+    draws win. So a rare label keeps all its examples, and the choice does not depend on the order
+    or the partitions of the rows. Neither column may hold nulls.
+    """
+    sizes = rows.groupBy(label).agg(F.approx_count_distinct(value).alias("size")).checkpoint()
+    draw = F.shiftrightunsigned(F.xxhash64(label, value), 11).cast("double") * F.col("size")
+    drawn = look_up_hot_keys(rows, sizes, label, spread_by=value).withColumn("draw", draw)
+    (cut,) = drawn.select("draw").distinct().orderBy("draw").limit(most).agg(F.max("draw")).first()
+    return drawn.where(F.col("draw") <= F.lit(cut)).select(rows.columns)
