@@ -3,8 +3,8 @@
 import json
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 
 from boretrace.llm.bounds import cut_batches
 from boretrace.llm.tokens import TEXT_BYTES_AT_ONCE, text_encoder
+from boretrace.operators.skew import window_columns
 from boretrace.sources.storage import new_shared_folder
 
 # A shard's rows are numbered in this many independent ranges.
 SLOT_RANGES = 1024
 
 
+class Layout(NamedTuple):
+    """So many ``copies`` of a sequence, which has for each of its ``runs`` a length and a count."""
+
+    runs: tuple[tuple[int, int], ...]
+    copies: int
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -64,14 +72,18 @@ def cut_into_pieces(
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pool_rows: int = 20_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
-    The pieces are dealt at random into pools of about ``pool_rows``, so each pool has the corpus's
-    mix of lengths. In each, sequences that provably belong to a best packing are fixed first, and
-    the rest is packed best-fit. Every piece is placed, and a pool wastes little beyond its last
-    sequence. Other columns are carried along; the two new ones replace those of the same name.
-    A length outside 1 to ``capacity`` is an error.
+    Pieces of one length can stand for each other, so all that packing needs of a corpus is how many
+    there are of each: at most ``capacity`` counts. On those, sequences that provably belong to a
+    best packing are fixed first, and the rest is packed best-fit. Spark then ranks the pieces of
+    each length, and the rank picks a place in those layouts. So the whole corpus is one instance
+    at any size, and the result does not depend on how it is partitioned.
+
+    Equally long pieces go by ``doc_id`` and ``piece``, and a repeated one is placed again. Other
+    columns are carried along; the two new ones replace those of the same name. An empty table gives
+    no rows. A length that is null or outside 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
     folder = new_shared_folder(spark, "pieces")
@@ -79,33 +91,47 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_rows: int = 20_000) -> Da
         F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")
     ).write.parquet(folder, compression="zstd")
     stored = spark.read.parquet(folder)
-    pools = max(1, math.ceil(stored.count() / pool_rows))
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "row")])
-        lengths = pool["length"].to_pylist()
-        if not 1 <= lengths[0] <= lengths[-1] <= capacity:
-            raise ValueError(f"a piece must have between 1 and {capacity} tokens")
-        fixed, rest = fix_dominant_sequences(lengths, capacity)
-        places = []
-        for number, sequence in enumerate(fixed + best_fit(rest, capacity)):
-            sequence_id, offset = number * pools + pool["pool"][0].as_py(), 0
-            for length in sequence:
-                places.append((length, sequence_id, offset))
-                offset += length
-        _, sequence_ids, offsets = zip(*sorted(places))
-        return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
-
-    places = (
-        stored.select("row", "given.doc_id", "given.piece", "given.length")
-        .withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(pools)))
-        .repartition(pools, "pool")
-        .groupBy("pool")
-        .applyInArrow(pack_pool, "row long, sequence_id long, offset long")
+    sizes = stored.select("row", "given.doc_id", "given.piece", "given.length")
+
+    length = F.col("length")
+    counts = dict(sizes.groupBy(F.when(length.between(1, capacity), length)).count().collect())
+    if None in counts:
+        raise ValueError(f"a piece must have between 1 and {capacity} tokens")
+    fixed, rest = fix_dominant_sequences(counts, capacity)
+    # The capacity bounds this table: a few layouts per length, with runs of different lengths.
+    slots = F.broadcast(spark.createDataFrame(_slots(fixed + best_fit(rest, capacity))))
+
+    ranked = window_columns(
+        sizes,
+        partition_by=["length"],
+        order_by=["doc_id", "piece", "row"],
+        split=F.lit(True),
+        running_sum={"rank": F.lit(1)},
+    )
+    turn, each = F.col("rank") - F.col("first_rank"), F.col("each")
+    is_own_run = (length == F.col("run_length")) & turn.between(0, each * F.col("copies") - 1)
+    places = ranked.join(slots, is_own_run).select(
+        "row",
+        (F.col("first_sequence") + F.call_function("div", turn, each)).alias("sequence_id"),
+        (F.col("first_offset") + turn % each * length).alias("offset"),
     )
     return stored.join(places, "row").select("given.*", "sequence_id", "offset")
 
 
+def _slots(layouts: list[Layout]) -> pa.Table:
+    """Per run of each layout: from which rank on it takes its length's pieces, and where to."""
+    rows, taken, sequences = [], Counter(), 0
+    for runs, copies in layouts:
+        offset = 0
+        for length, each in runs:
+            rows.append((length, each, copies, taken[length] + 1, sequences, offset))
+            taken[length] += each * copies
+            offset += each * length
+        sequences += copies
+    names = ["run_length", "each", "copies", "first_rank", "first_sequence", "first_offset"]
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=names)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and its ``pieces`` in order."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
@@ -115,33 +141,35 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def fix_dominant_sequences(lengths: list[int], capacity: int) -> tuple[list[list[int]], list[int]]:
-    """Sequences that some best packing contains, and the lengths that are left over.
+def fix_dominant_sequences(
+    pieces: Mapping[int, int], capacity: int
+) -> tuple[list[Layout], dict[int, int]]:
+    """Sequences that some best packing contains, and how many ``pieces`` of each length are left.
 
     This is the reduction of Martello and Toth ("Lower bounds and reduction procedures for the bin
     packing problem", 1990). A set of pieces dominates another if the other can be split into parts
     that each fit in place of one of its pieces. Going from the longest piece down, a set of up to
-    three that dominates every other set with that piece is fixed and leaves the instance.
+    three that dominates every other set with that piece is fixed and leaves the instance. With
+    fewer pieces it still dominates, so it is fixed as often as its pieces last.
     """
-    free, fixed = sorted(lengths), []
-    counts = np.bincount(np.asarray(lengths, np.int64), minlength=capacity + 1)
-    for length in sorted(set(lengths), reverse=True):
+    lengths, fixed = np.arange(capacity + 1), []
+    counts = np.array([pieces.get(length, 0) for length in range(capacity + 1)], np.int64)
+    for length in sorted(pieces, reverse=True):
         while counts[length]:
-            free.pop(bisect_right(free, length) - 1)
-            counts[length] -= 1
-            partners = _dominant_partners(free, counts, capacity - length)
+            others = counts - (lengths == length)
+            # No test looks at more than three pieces of one length.
+            free = np.repeat(lengths, np.minimum(others, 3))
+            partners = _dominant_partners(free, others, capacity - length)
             if partners is None:
-                insort(free, length)
-                counts[length] += 1
                 break
-            for partner in partners:
-                free.pop(bisect_right(free, partner) - 1)
-                counts[partner] -= 1
-            fixed.append([length, *partners])
-    return fixed, free
+            runs = Counter([length, *map(int, partners)])
+            copies = min(int(counts[own]) // each for own, each in runs.items())
+            counts[list(runs)] -= [each * copies for each in runs.values()]
+            fixed.append(Layout(tuple(runs.items()), copies))
+    return fixed, {length: int(counts[length]) for length in pieces if counts[length]}
 
 
-def _dominant_partners(free: list[int], counts: np.ndarray, room: int) -> list[int] | None:
+def _dominant_partners(free: np.ndarray, counts: np.ndarray, room: int) -> list[int] | None:
     """The lengths of the ascending ``free`` that fill ``room`` best, if that can be proved."""
     fitting = bisect_right(free, room)
     if fitting == 0:
@@ -167,20 +195,25 @@ def _dominant_partners(free: list[int], counts: np.ndarray, room: int) -> list[i
     return None
 
 
-def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Put each length, longest first, into the sequence that it leaves with the least room."""
-    sequences, rooms = [], []
-    for length in sorted(lengths, reverse=True):
-        tightest = bisect_left(rooms, (length, 0))
-        if tightest < len(rooms):
-            room, number = rooms.pop(tightest)
-        else:
-            room, number = capacity, len(sequences)
-            sequences.append([])
-        sequences[number].append(length)
-        if room > length:
-            insort(rooms, (room - length, number))
-    return sequences
+def best_fit(pieces: Mapping[int, int], capacity: int) -> list[Layout]:
+    """Put each piece, longest first, into the sequence that it leaves with the least room.
+
+    A sequence that takes a piece stays the tightest until no more of that length fit, and its
+    copies are next. So all copies of a layout are filled in one step.
+    """
+    layouts = []
+    for length, left in sorted(pieces.items(), reverse=True):
+        while left:
+            tightest = bisect_left(layouts, (length,))
+            has_room = tightest < len(layouts)
+            room, runs, copies = layouts.pop(tightest) if has_room else (capacity, (), left)
+            each = min(room // length, left)
+            filled = min(copies, left // each)
+            insort(layouts, (room - each * length, (*runs, (length, each)), filled))
+            if has_room and filled < copies:
+                insort(layouts, (room, runs, copies - filled))
+            left -= each * filled
+    return [Layout(runs, copies) for _, runs, copies in layouts]
 
 
 class Shard(NamedTuple):
@@ -260,7 +293,7 @@ def assign_shards(
 
     To keep many rows in one shard, such as a source or the copies of a text, name their column as
     ``group``. It then decides the shard, with null as one group. The key still decides the slot,
-    so even a group that holds most of the rows is numbered by many tasks.
+    so even a group that holds most of the rows is numbered by many tasks. No rows give none.
     """
     placed = (
         rows.drop("shard", "slot")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,12 +32,23 @@ def fewest_sequences(lengths: list[int], capacity: int) -> int:
     return best[-1][0]
 
 
+def spelled_out(layouts: list[batching.Layout]) -> list[list[int]]:
+    """The lengths in each sequence."""
+    return [
+        [length for length, each in runs for _ in range(each)]
+        for runs, copies in layouts
+        for _ in range(copies)
+    ]
+
+
 def test_fixing_dominant_sequences_never_costs_a_sequence():
     generator, sizes = random.Random(11), Counter()
     for _ in range(600):
         least, most = generator.choice([(1, 40), (8, 22), (10, 30)])
         lengths = [generator.randint(least, most) for _ in range(generator.randint(0, 9))]
-        fixed, rest = batching.fix_dominant_sequences(lengths, 40)
+        lengths = generator.choice([lengths, (lengths[:3] * 3)[: len(lengths)]])
+        layouts, left = batching.fix_dominant_sequences(Counter(lengths), 40)
+        fixed, rest = spelled_out(layouts), list(Counter(left).elements())
         assert sorted(sum(fixed, rest)) == sorted(lengths)
         assert all(sum(sequence) <= 40 for sequence in fixed)
         assert len(fixed) + fewest_sequences(rest, 40) == fewest_sequences(lengths, 40)
@@ -45,7 +57,25 @@ def test_fixing_dominant_sequences_never_costs_a_sequence():
 
 
 def test_best_fit_takes_the_tightest_sequence():
-    assert batching.best_fit([1, 4, 5, 7], 10) == [[7], [5, 4, 1]]
+    assert spelled_out(batching.best_fit(Counter([1, 4, 5, 7]), 10)) == [[5, 4, 1], [7]]
+    generator = random.Random(14)
+    for _ in range(100):
+        lengths, loads = generator.choices(generator.sample(range(1, 41), 7), k=90), []
+        for length in sorted(lengths, reverse=True):
+            fullest = max((load for load in loads if load + length <= 40), default=0)
+            loads = [*(Counter(loads) - Counter([fullest])).elements(), fullest + length]
+        sequences = spelled_out(batching.best_fit(Counter(lengths), 40))
+        assert sorted(sum(sequences, [])) == sorted(lengths)
+        assert sorted(map(sum, sequences)) == sorted(loads)
+
+
+def test_billions_of_pieces_take_few_layouts():
+    pieces = {length: 10**10 // (200 + length) for length in range(1, 4097)}
+    fixed, rest = batching.fix_dominant_sequences(pieces, 4096)
+    layouts = fixed + batching.best_fit(rest, 4096)
+    tokens = sum(length * count for length, count in pieces.items())
+    assert len(layouts) <= 4 * 4096
+    assert tokens / 4096 <= sum(layout.copies for layout in layouts) < 1.01 * tokens / 4096
 
 
 @pytest.fixture(scope="module")
@@ -77,10 +107,12 @@ def test_all_pieces_are_packed_without_gaps_into_few_sequences(spark, corpus):
     assert len(loads) <= math.ceil(loads.total() / 4096) + 1
 
 
-def test_sequences_from_many_pools_hold_their_pieces_in_order(spark):
+def test_sequences_hold_their_pieces_in_order_however_the_input_is_split(spark):
     rows = [(i, 0, 1 + i % 7, bytes([i, 0, 0, 0]) * (1 + i % 7), "x", "y") for i in range(200)]
     pieces = spark.createDataFrame(rows, ["doc_id", "piece", "length", "ids", "offset", "row"])
-    packed = batching.pack_pieces(pieces, 16, pool_rows=50)
+    packed = batching.pack_pieces(pieces, 16)
+    reshuffled = batching.pack_pieces(pieces.repartition(5, "ids"), 16)
+    assert sorted(packed.collect()) == sorted(reshuffled.collect())
     sequences = batching.assemble_sequences(packed).collect()
     assert sorted(piece.doc_id for row in sequences for piece in row.pieces) == list(range(200))
     for row in sequences:
@@ -101,6 +133,28 @@ def test_every_document_gets_a_slot_and_moves_only_to_a_new_shard(spark, corpus)
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def plain_descent(key: int, shards: list[Shard]) -> int:
+    """At each level, keep the shards below the child with the lowest weighted draw."""
+    seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+    region = "{0.generation}/{0.region}"
+    for pattern in (region, region + "/{0.rack}", "{0.number}"):
+        draws = {}
+        for name in map(pattern.format, shards):
+            uniform = ((xxhash.xxh64_intdigest(name.encode(), seed) >> 12) + 0.5) / 2**52
+            weight = sum(shard.weight for shard in shards if pattern.format(shard) == name)
+            draws[name] = -math.log(uniform) / weight
+        shards = [shard for shard in shards if pattern.format(shard) == min(draws, key=draws.get)]
+    return shards[0].number
+
+
+def test_shards_equal_those_of_a_plain_descent(spark, corpus):
+    shards = [Shard(number, f"region-{number // 8}", f"rack-{number // 4}") for number in range(16)]
+    grown = [*shards, Shard(16, "region-0", "rack-0", generation=1)]
+    for row in batching.document_shards(spark, corpus[1]).collect():
+        assert row.shard == plain_descent(row.doc_id, shards)
+        assert row.grown_shard == plain_descent(row.doc_id, grown)
+
+
 def test_shares_follow_weights_and_changes_stay_in_their_subtree(spark):
     shards = [Shard(n, f"r{n // 4}", f"k{n // 2}", weight=1 + n % 2) for n in range(8)]
     swapped = [shards[0]._replace(weight=2), shards[1]._replace(weight=1), *shards[2:]]
