@@ -231,7 +231,8 @@ def find_leaks(
     window, and an item without words has none. ``n_hit`` counts the document's words that lie in
     any occurrence of a window. ``item_ids`` are sorted as strings; a null id hits but is not
     listed, and a repeated one is listed once. Documents that share an id are judged as one: their
-    hits are pooled by position, and the largest word count is given.
+    hits are pooled by position, and the largest word count is given. An empty index gives no rows,
+    and an empty benchmark no hits.
     """
     words = F.col("words")
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))

@@ -61,8 +61,9 @@ def simhash_groups(
     most ``max_distance`` bits, and ``component_id`` is the smallest id that links lead to.
 
     A text that is shorter than a shingle is one shingle. Null and blank texts have the fingerprint
-    zero and link like any other. A repeated row comes back as often as it was given. Rows without
-    an id are left out, and other columns are ignored.
+    zero and link like any other, and a very long text is hashed whole, a part at a time. A repeated
+    row comes back as often as it was given. Rows without an id are left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
 
@@ -186,7 +187,8 @@ def cosine_groups(
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing.
     Vectors of different lengths do not link; equal vectors do. Rows that share an id are one
-    vector, the greatest. Rows without an id are left out, and other columns are ignored.
+    vector, the greatest. Rows without an id are left out, other columns are ignored, and an empty
+    table gives no rows.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")

@@ -15,6 +15,7 @@ all lanes advance together under one shared model, which lets numpy code thousan
 
 import math
 import os
+import re
 import string
 import struct
 import uuid
@@ -42,6 +43,9 @@ CACHE_BYTES = 24 << 20
 # The letters of Latin-1.
 PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
+# The form of a token such as <|endoftext|>. It cannot lie within a plain word or across a space.
+SPECIAL_TOKEN = r"[<\[][!-~]*[A-Za-z0-9][!-~]*"
+
 MAGIC = b"BTID"
 HEADER = "<4sIIII"
 MOST_LANES = 4096
@@ -82,7 +86,8 @@ def text_encoder(spark: SparkSession, tokenizer_file: str | None, end_id: int) -
 
     If the tokenizer encodes word by word, which a probe text decides, each Python worker remembers
     the ids of a bounded number of words and asks only about new ones. That is several times
-    faster. Other tokenizers get whole texts.
+    faster. Other tokenizers get whole texts, and so do those with an added token of any form but
+    that of a special one, since plain words bypass the added tokens.
     """
     tokenizer = Tokenizer.from_file(
         tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -90,7 +95,10 @@ def text_encoder(spark: SparkSession, tokenizer_file: str | None, end_id: int) -
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe = pa.array([f" It's  a\tb,\n\nc \r\n12 .\vd\fe?! {PLAIN_LETTERS}{string.punctuation} "])
-    by_word = _WordCache(tokenizer).ids_of_texts(probe) == _ids_of_texts(tokenizer, probe)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    by_word = all(re.fullmatch(SPECIAL_TOKEN, token) for token in added) and (
+        _WordCache(tokenizer).ids_of_texts(probe) == _ids_of_texts(tokenizer, probe)
+    )
     # A worker keeps a broadcast value from task to task, and with it the cache that it adds.
     shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
@@ -188,7 +196,8 @@ def write_token_store(
 
     A null text is empty and so has only the end id. Rows that share an id are all stored, in the
     order of their texts. Rows without an id are left out, and other columns are ignored. No rows
-    give a store without blocks. A folder that already holds a store is refused.
+    give a store without blocks. A very long text is stored whole, in one block. A folder that
+    already holds a store is refused.
     """
     folder = qualify(documents.sparkSession, folder)
     encode = text_encoder(documents.sparkSession, tokenizer_file, end_id)

@@ -95,7 +95,8 @@ def write_archives(
 
     Null HTML is empty, a null URL is ``about:blank``, and what a header cannot hold is
     percent-encoded. Exactly repeated rows give the same records again, which readers count once.
-    Rows without an id are left out, and other columns are ignored.
+    A page of any length is one record. Rows without an id are left out, other columns are ignored,
+    and an empty table gives an empty list.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)

@@ -33,6 +33,17 @@ def test_texts_get_the_ids_that_the_tokenizer_gives(spark, monkeypatch, name):
     check()
 
 
+@pytest.mark.parametrize("added", ["boretrace", "a boretrace", "e,", "<b>"])
+def test_added_tokens_are_heeded(spark, tmp_path, added):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{tokens.DEFAULT_TOKENIZER}")
+    tokenizer.add_tokens([added])
+    tokenizer.save(f"{tmp_path}/added.json")
+    text = "a boretrace, b<b> Boretraces"
+    ids, _ = tokens.text_encoder(spark, f"{tmp_path}/added.json", end_id=7)(pa.array([text]))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+    assert tokenizer.token_to_id(added) in ids
+
+
 @pytest.mark.parametrize("count, alphabet", [(1, 1), (2, 9), (513, 3), (70_001, 300_000)])
 def test_blocks_decode_to_what_was_encoded(count, alphabet):
     ids = np.random.default_rng(count).integers(alphabet, size=count, dtype=np.uint32)
