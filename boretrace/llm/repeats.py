@@ -50,19 +50,20 @@ def remove_repeats(
     whole_characters: bool = False,
     carry: Column | None = None,
     bucket_rows: int = 2000,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts somewhere else.
 
     Takes ``doc_id`` and ``text``. Returns ``doc_id``, ``n_bytes``, the removed ``spans`` (start and
     end, as offsets in UTF-8) and the ``kept`` bytes. All occurrences go, also those that overlap or
-    share a document. With ``whole_characters`` a character that loses a byte goes entirely, so that
-    ``kept`` is valid text. The value of ``carry`` comes back as ``carried``, which spares callers a
-    join. No more than ``bucket_rows`` suffixes have to meet in one task; that number changes the
-    plan, never the result.
-
-    A null text is empty, and texts shorter than ``length`` stay as they are. Rows that share an id
-    are one document, with the greatest of their texts. Rows without an id are left out, and other
-    columns are ignored.
+    share a document; with ``keep_first``, all but the first in the document with the smallest id.
+    With ``whole_characters`` a character that loses a byte goes entirely, so that ``kept`` is valid
+    text. The value of ``carry`` comes back as ``carried``, which spares callers a join. No more
+    than ``bucket_rows`` suffixes have to meet in one task; that changes the plan, never the result.
+
+    A null text is empty, texts shorter than ``length`` stay as they are, and long ones are searched
+    whole. Rows that share an id are one document, with the greatest of their texts. Rows without
+    an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < length <= WINDOWS_AT_ONCE:
         raise ValueError(f"length must be between 1 and {WINDOWS_AT_ONCE}")
@@ -114,7 +115,10 @@ def remove_repeats(
         _split_crowded_buckets(suffixes.drop("end"), length, bucket_rows)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_sort_buckets, length=length), "doc_id long, start int, end int")
+        .mapInArrow(
+            partial(_sort_buckets, length=length, keep_first=keep_first),
+            "doc_id long, start int, end int",
+        )
     )
     # The sorted suffixes' windows, less the unique ones among them, are the repeated windows.
     edges = (
@@ -253,12 +257,13 @@ def _split_crowded_buckets(suffixes: DataFrame, length: int, bucket_rows: int) -
                 context.substr(lead - high + 1, high - low + length).alias("context"),
                 "copies",
             )
-        # The place of a context matters only while it has a single copy.
+        # Of the places of equal contexts only the first can matter.
+        place = F.col("doc_id").cast("decimal(19,0)") * 2**31 + F.col("start")
         suffixes = (
             suffixes.groupBy("bucket", "lead", "context")
             .agg(
                 F.min("doc_id").alias("doc_id"),
-                F.min("start").alias("start"),
+                F.min_by("start", place).alias("start"),
                 F.sum("copies").alias("copies"),
             )
             .checkpoint()
@@ -267,7 +272,9 @@ def _split_crowded_buckets(suffixes: DataFrame, length: int, bucket_rows: int) -
     return reduce(DataFrame.unionByName, finished, suffixes)
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(
+    batches: Iterator[pa.RecordBatch], length: int, keep_first: bool
+) -> Iterator[pa.RecordBatch]:
     """Find the unique windows of a partition that is ordered by bucket, many buckets at a time."""
     waiting = None
     for batch in batches:
@@ -275,14 +282,20 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         buckets = rows["bucket"].to_numpy()
         complete = np.searchsorted(buckets, buckets[-1])
         if complete:
-            yield _unique_windows(rows.slice(0, complete), length)
+            yield _unique_windows(rows.slice(0, complete), length, keep_first)
         waiting = rows.slice(complete)
     if waiting is not None:
-        yield _unique_windows(waiting, length)
+        yield _unique_windows(waiting, length, keep_first)
 
 
-def _unique_windows(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The runs of windows that occur only once in these buckets, and so only once at all."""
+def _unique_windows(rows: pa.RecordBatch, length: int, keep_first: bool) -> pa.RecordBatch:
+    """The runs of windows that occur only once in these buckets, and so only once at all.
+
+    With ``keep_first`` the first of several equal windows counts as such a one.
+    """
+    if keep_first:
+        anchors = rows["start"].to_numpy() + rows["lead"].to_numpy()
+        rows = rows.take(np.lexsort([anchors, rows["doc_id"].to_numpy()]))
     contexts, leads = rows["context"].to_pylist(), rows["lead"].to_numpy()
     last_leads = leads - np.array([len(context) - length for context in contexts])
     copies = rows["copies"].to_numpy()
@@ -295,8 +308,12 @@ def _unique_windows(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
         members = np.flatnonzero((last_leads <= lead) & (lead <= leads))
         same_before = np.cumsum(shared_before < lead)[rank_before[members]]
         same_after = np.cumsum(shared_after < length - lead)[rank_after[members]]
-        _, windows = np.unique(same_after * (len(rows) + 1) + same_before, return_inverse=True)
-        unique[members, lead] = np.bincount(windows, copies[members])[windows] == 1
+        classes = same_after * (len(rows) + 1) + same_before
+        if keep_first:
+            unique[members[np.unique(classes, return_index=True)[1]], lead] = True
+        else:
+            _, windows = np.unique(classes, return_inverse=True)
+            unique[members, lead] = np.bincount(windows, copies[members])[windows] == 1
 
     owners, edges = np.nonzero(np.diff(unique, axis=1, prepend=False, append=False))
     owners = owners[::2]

@@ -13,16 +13,18 @@ from boretrace.llm import repeats
 from tests.llm.corpus import ODD_TEXTS, prose, write_tables
 
 
-def plain_removal(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
+def plain_removal(texts: list, length: int, keep_first: bool = False) -> list[tuple[list, bytes]]:
     """Per text, the removed spans and the bytes that are left."""
     contents = [(text or "").encode() for text in texts]
     counts = Counter(c[i : i + length] for c in contents for i in range(len(c) - length + 1))
-    results = []
+    results, seen = [], set()
     for content in contents:
         removed = bytearray(len(content))
         for i in range(len(content) - length + 1):
-            if counts[content[i : i + length]] > 1:
+            window = content[i : i + length]
+            if window in seen or (counts[window] > 1 and not keep_first):
                 removed[i : i + length] = b"x" * length
+            seen.add(window)
         spans = [match.span() for match in re.finditer(b"x+", removed)]
         results.append((spans, bytes(byte for byte, gone in zip(content, removed) if not gone)))
     return results
@@ -57,8 +59,11 @@ def test_passages_of_400_bytes_go_and_shorter_ones_stay(spark, tmp_path):
     assert sorted(repeats.repeated_passages(spark, tables).collect()) == expected
 
 
-@pytest.mark.parametrize("length, bucket_rows", [(1, 1), (14, 2), (48, 5)])
-def test_crowded_buckets_are_split_without_losing_a_repeat(spark, length, bucket_rows):
+@pytest.mark.parametrize(
+    "length, bucket_rows, keep_first",
+    [(1, 1, False), (14, 2, False), (48, 5, False), (15, 4, True)],
+)
+def test_crowded_buckets_are_split_without_losing_a_repeat(spark, length, bucket_rows, keep_first):
     generator = random.Random(length)
 
     def noise() -> str:
@@ -67,9 +72,9 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark, length, bucket
     texts = [f"{noise()} a line that nearly every text shares {noise()}" for _ in range(120)]
     texts += [texts[0]] * 20 + ["Q"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    found = repeats.remove_repeats(table, length, bucket_rows=bucket_rows).collect()
-    results = [(list(map(tuple, row.spans)), bytes(row.kept)) for row in sorted(found)]
-    assert results == plain_removal(texts, length)
+    found = repeats.remove_repeats(table, length, bucket_rows=bucket_rows, keep_first=keep_first)
+    results = [(list(map(tuple, row.spans)), bytes(row.kept)) for row in sorted(found.collect())]
+    assert results == plain_removal(texts, length, keep_first)
 
 
 def test_whole_characters_go_together(spark):
