@@ -1,15 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns that they were given. Rows without a ``doc_id`` go at
-the second stage, and of rows that share one, a single row stays there.
+tables. All but the last return the columns that they were given, whatever their names, and no rows
+give none. Rows without a ``doc_id`` go at the second stage, and of rows that share one, a single
+row stays there.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boretrace.llm import batching, decontamination, filters, near_duplicates, repeats
@@ -19,6 +20,8 @@ from boretrace.sources.storage import new_shared_folder
 LEAST_LANGUAGE_SCORE = 0.2
 # Short enough for any passage of more than 50 words at five bytes a word, spaces included.
 REPEAT_BYTES = 250
+# What is left of a document after a cut is a stub if it has fewer words than this.
+LEAST_WORDS_LEFT = 20
 SEQUENCE_TOKENS = 4096
 
 
@@ -26,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop texts that get none.
 
     Those are null texts, texts without a letter and texts in an unknown script. If no document is
-    labelled, only the first two kinds go.
+    labelled, only the first two kinds go. Repeated rows are judged alike.
     """
     model = filters.learn_languages(docs)
     if not model.languages:
@@ -35,13 +38,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null texts and texts without words are copies of each other.
+    """
     groups = near_duplicates.simhash_groups(docs, shingle_words=3, max_distance=2)
     firsts = groups.where(F.col("doc_id") == F.col("component_id"))
     same_id = Window.partitionBy("doc_id").orderBy(F.desc("given.text"))
     return (
         docs.join(firsts, "doc_id", "left_semi")
-        .select("doc_id", F.struct(*docs).alias("given"))
+        .select("doc_id", F.struct(_columns(docs)).alias("given"))
         .withColumn("copy", F.row_number().over(same_id))
         .where(F.col("copy") == 1)
         .select("given.*")
@@ -49,33 +55,50 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all occurrences of repeated passages, and drop documents of which nothing is left."""
-    others = F.struct(*docs.drop("text"))
-    cleaned = repeats.remove_repeats(docs, REPEAT_BYTES, whole_characters=True, carry=others)
-    text, is_whole = F.col("kept").cast("string"), F.size("spans") == 0
-    n_chars = F.when(is_whole, F.col("carried.n_chars")).otherwise(F.length(text))
-    return (
-        cleaned.where(is_whole | text.rlike(r"\S"))
-        .select(F.col("carried").withField("text", text).withField("n_chars", n_chars).alias("row"))
-        .select(*(F.col("row")[name].alias(name) for name in docs.columns))
+    """Cut out all but the first occurrence of each repeated passage, and drop the stubs left over.
+
+    Null and empty texts stay as they are, and of rows that share an id a single one stays. A column
+    ``n_chars`` is brought up to date.
+    """
+    others = F.struct(_columns(docs)).withField("text", F.left("text", F.lit(0)))
+    cleaned = repeats.remove_repeats(
+        docs, REPEAT_BYTES, whole_characters=True, carry=others, keep_first=True
     )
+    # The emptied text that was carried along is null where the given one was.
+    text, is_whole = F.concat("carried.text", F.col("kept").cast("string")), F.size("spans") == 0
+    row = F.col("carried").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(is_whole, row["n_chars"]).otherwise(F.length(text)))
+    is_kept = is_whole | (F.regexp_count(text, F.lit(r"\S+")) >= LEAST_WORDS_LEFT)
+    return cleaned.where(is_kept).select(row.alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that shares ten consecutive words with a benchmark item."""
+    """Drop every document that shares ten consecutive words with a benchmark item.
+
+    Null texts and rows without an id stay. Rows that share an id stay or go together.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     index_folder = new_shared_folder(spark, "word-index")
     decontamination.build_index(docs).write.parquet(index_folder)
     leaks = decontamination.find_leaks(spark.read.parquet(index_folder), benchmark, window_words=10)
-    return docs.join(leaks.where(F.col("n_hit") > 0), "doc_id", "left_anti").select(*docs)
+    return docs.join(leaks.where(F.col("n_hit") > 0), "doc_id", "left_anti").select(_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces with their token ids, and their places in the training sequences."""
+    """Each document's pieces with their token ids, and their places in the training sequences.
+
+    A null text has only its end id, a repeated row is packed again, and other columns are ignored.
+    """
     pieces = batching.cut_into_pieces(docs, capacity=SEQUENCE_TOKENS, end_id=1)
     return batching.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns in their order, quoted so that a dot in a name is only a dot."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("simhash_near_dedup", drop_near_duplicates),
