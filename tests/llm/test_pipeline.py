@@ -3,6 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import prose, write_tables
@@ -18,7 +19,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, tmp_path
     unreadable = [(20, None, "en"), (21, "", None), (22, "404 - 17 %", "en"), (23, "ωω ψ", None)]
     copies = [(30, clean[0][1], "en"), (31, f"{clean[3][1]} more", "en"), clean[5]]
     repeats = [(40, f"{before}<{passage}", "en"), (41, f"{passage}>{after}", "en")]
-    repeats.append((42, passage, "de"))
+    repeats.append((42, f"{passage}! {prose(generator, 5)}", "de"))
     leaks = [(50, f"{prose(generator, 70)} {item.upper()}.", "en")]
     rows = [
         (doc_id, text, lang, "web", len(text or ""))
@@ -37,10 +38,34 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, tmp_path
     survivors = kept.sort_by("doc_id").to_pylist()
     assert survivors[: len(clean)] == given.to_pylist()[: len(clean)]
     cut = [(row["text"], row["n_chars"]) for row in survivors[len(clean) :]]
-    assert cut == [(f"{before}<", len(before) + 1), (f">{after}", len(after) + 1)]
+    assert cut == [(text, len(text)) for text in (f"{before}<{passage}", f">{after}")]
     assert {row.doc_id for row in pieces} == left
     assert all(len(row.ids) == 4 * row.length and row.offset + row.length <= 4096 for row in pieces)
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [3, 3, 4]),
+        ("simhash_near_dedup", [1, 3, 4]),
+        ("suffix_array_dedup", [1, 2, 3, 4]),
+        ("benchmark_decontamination", [1, 2, 3, 3]),
+        ("best_fit_packing", [1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_alone_takes_nulls_repeats_and_odd_columns(spark, tmp_path, name, kept):
+    texts = {1: None, 2: "", 3: "said twice", 4: "a leaked item"}
+    rows = [("x", doc_id, texts[doc_id], None, "y") for doc_id in (1, 2, 3, 3, 4)]
+    schema = "`a.b` string, doc_id long, text string, lang string, `row``` string"
+    docs = spark.createDataFrame(rows, schema)
+    tables = write_tables(tmp_path, benchmark=[(1, "item")])
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
+    found = sorted(result.collect(), key=lambda row: row.doc_id)
+    assert [row.doc_id for row in found] == kept
+    if name != "best_fit_packing":
+        assert result.dtypes == docs.dtypes and set(map(tuple, found)) <= set(rows)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, no_corpus):
     assert corpus_pipeline.run(spark, no_corpus).collect() == []
