@@ -33,7 +33,11 @@ SHALLOW_DEPTH = 32
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in 400-byte strings that occur again, and what is left."""
+    """Per document, how many bytes lie in 400-byte strings that occur again, and what is left.
+
+    The hash is that of the remaining bytes. In their ``text``, a character that a cut went through
+    shows as U+FFFD.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return remove_repeats(documents, length=400).select(
         "doc_id",
@@ -41,6 +45,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

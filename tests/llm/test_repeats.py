@@ -52,9 +52,9 @@ def test_passages_of_400_bytes_go_and_shorter_ones_stay(spark, tmp_path):
     tables = write_tables(tmp_path, documents=[*rows, rows[-3], (None, halves)])
 
     expected = [
-        (i, len((texts[i] or "").encode()), sum(b - a for a, b in spans), len(spans), digest)
+        (i, len((texts[i] or "").encode()), sum(b - a for a, b in spans), len(spans), *left)
         for i, (spans, kept) in enumerate(plain_removal(texts, 400))
-        for digest in [hashlib.sha256(kept).hexdigest()]
+        for left in [(hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))]
     ]
     assert sorted(repeats.repeated_passages(spark, tables).collect()) == expected
 
