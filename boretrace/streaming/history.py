@@ -42,6 +42,7 @@ from boretrace.streaming.late_data import (
     PERIOD_S,
     Attempt,
     Trigger,
+    at_once,
     checkpoint_batch,
     period_folders,
     read_since,
@@ -168,11 +169,12 @@ def follow_launches(
 
     def process(rows: DataFrame, batch_id: int) -> None:
         attempt, rows = Attempt(spark, state_dir, batch_id), checkpoint_batch(spark, rows)
-        batch = LaunchBatch(rows, attempt, tracker, tables_dir or state_dir)
+        batch = LaunchBatch(rows, attempt, tracker, tables_dir or state_dir, keeps_messages)
         if batch.outline.reports:
             if update:
                 update(batch)
-            batch.store(keeps_messages)
+            batch.store_messages()
+            batch.finish_moves()
             batch.compact_closed_periods(results or {})
 
     writer = (
@@ -203,9 +205,15 @@ class LaunchBatch:
     """
 
     def __init__(
-        self, rows: DataFrame, attempt: Attempt, tracker: LaunchTracker, folder: str
+        self,
+        rows: DataFrame,
+        attempt: Attempt,
+        tracker: LaunchTracker,
+        folder: str,
+        keeps_messages: bool,
     ) -> None:
         self.spark, self.attempt = rows.sparkSession, attempt
+        self._is_unstored, self._moves = keeps_messages, []
         self._live_dir, self._history_dir = f"{folder}/live_messages", f"{folder}/history"
         self._retirements_dir = f"{folder}/retirements"
 
@@ -243,7 +251,12 @@ class LaunchBatch:
         self._columns = messages.columns
         if self.outline.has_repeats:
             messages = _without_ranges(messages, reports.select("launch_id", F.inline("known")))
-        self.messages = _placed(messages.dropDuplicates(MESSAGE))
+        self._delivered = _placed(messages)
+        self.messages = self._delivered.dropDuplicates(MESSAGE)
+
+    def messages_of(self, launches: DataFrame) -> DataFrame:
+        """The ``messages`` of these launches. Those of others are not shuffled."""
+        return self._delivered.join(launches, "launch_id", "left_semi").dropDuplicates(MESSAGE)
 
     def read_messages(self, spans: DataFrame) -> DataFrame:
         """The messages of earlier batches, as ``read_since`` gives them, from both tables.
@@ -256,41 +269,23 @@ class LaunchBatch:
         history = self._read_history(self.launches.where(F.col("was_retired")))
         return live.unionByName(rows_since(_placed(history.drop("shelf")), spans, "arrived_at"))
 
-    def store(self, keeps_messages: bool) -> None:
-        """Put the new messages where their launches belong, and move those that change sides."""
-        outline, is_retired, was_retired = self.outline, F.col("is_retired"), F.col("was_retired")
-        ends = [at for at in (outline.least_last_at, outline.most_last_at) if at is not None]
-        retires = any(at < self._cutoff for at in ends)
-        # Messages of launches that are not listed yet are kept, in case they will be wanted.
-        kept = self.reports.where(F.coalesce("is_wanted", F.lit(True)))
-        retiring, living = kept.where(is_retired), kept.where(~is_retired & F.col("has_news"))
-        is_careful, moves = self.attempt.may_find_rows, []
-
-        if keeps_messages and retires:
-            leaving = self._read_live(retiring.where(~was_retired))
-            if not leaving.isEmpty():
-                moves.append((leaving, retiring.select("launch_id"), self._live_dir, PARTITIONS))
-            if moves or outline.has_news:
-                rows = self.messages.join(retiring, "launch_id", "left_semi").unionByName(leaving)
-                if is_careful:
-                    rows = rows.join(self._read_history(retiring), MESSAGE, "left_anti")
-                shelved = rows.select(*self._columns, shelf_of("launch_id"))
-                append_rows(shelved, self._history_dir, ["shelf"])
-        if keeps_messages and outline.has_news and any(at >= self._cutoff for at in ends):
-            rows = self.messages.join(living, "launch_id", "left_semi")
-            if outline.has_retired:
-                revived = self._read_history(living.where(was_retired)).checkpoint()
-                moves.append((revived, living.select("launch_id"), self._history_dir, ["shelf"]))
-                rows = rows.unionByName(_placed(revived.drop("shelf")))
-            if is_careful:
-                rows = rows.join(self._read_live(living), MESSAGE, "left_anti")
-            append_rows(rows, self._live_dir, PARTITIONS)
-
-        if retires or outline.has_expired or outline.has_retired:
-            is_entered = F.col("is_expired") | is_retired | was_retired
+    def store_messages(self) -> None:
+        """Put the new messages where their launches belong, and copy those that change sides.
+
+        A job that has read all it needs may do this beside its own writes. It happens only once.
+        """
+        if self._is_unstored:
+            self._is_unstored = False
+            at_once(self.spark, self._add_to_history, self._add_to_live_messages)
+
+    def finish_moves(self) -> None:
+        """Enter the launches that are retired or revived, and take them out of their old tables."""
+        outline = self.outline
+        if self._is_overdue(outline.least_last_at) or outline.has_expired or outline.has_retired:
+            is_entered = F.col("is_expired") | F.col("is_retired") | F.col("was_retired")
             entries = self._entries_of(self._entries.where(is_entered))
             append_rows(entries, self._retirements_dir, ["shelf"])
-            for move in moves:
+            for move in self._moves:
                 drop_keys(*move)
             self.compact_shelves(self._history_dir)
             self.compact_shelves(self._retirements_dir)
@@ -315,6 +310,46 @@ class LaunchBatch:
             compact(self.spark, folder, closed, PARTITIONS)
             compact(self.spark, folder, still_open, PARTITIONS, OPEN_SPARE_FILES)
 
+    def _add_to_history(self) -> None:
+        """Store the messages of the retired launches, new or from ``live_messages``."""
+        outline, retiring = self.outline, self.reports.where(F.col("is_retired"))
+        parts = []
+        if outline.has_news and self._is_overdue(outline.least_last_at):
+            parts.append(self._messages_to_keep(retiring))
+        if self._is_overdue(outline.least_live_last_at):
+            leaving = self._read_live(retiring.where(~F.col("was_retired")))
+            if not leaving.isEmpty():
+                parts.append(leaving)
+                self._moves.append((leaving, retiring[["launch_id"]], self._live_dir, PARTITIONS))
+        if parts:
+            rows = reduce(DataFrame.unionByName, parts)
+            if self.attempt.may_find_rows:
+                rows = rows.join(self._read_history(retiring), MESSAGE, "left_anti")
+            shelved = rows.select(*self._columns, shelf_of("launch_id"))
+            append_rows(shelved, self._history_dir, ["shelf"])
+
+    def _add_to_live_messages(self) -> None:
+        """Store the messages of the live launches, new or from ``history``."""
+        outline, living = self.outline, self.launches.where(~F.col("is_retired"))
+        if not outline.has_news or self._is_overdue(outline.most_last_at):
+            return
+        rows = self._messages_to_keep(living)
+        if outline.has_retired:
+            revived = self._read_history(living.where(F.col("was_retired"))).checkpoint()
+            rows = rows.unionByName(_placed(revived.drop("shelf")))
+            self._moves.append((revived, living[["launch_id"]], self._history_dir, ["shelf"]))
+        if self.attempt.may_find_rows:
+            rows = rows.join(self._read_live(living), MESSAGE, "left_anti")
+        append_rows(rows, self._live_dir, PARTITIONS)
+
+    def _messages_to_keep(self, launches: DataFrame) -> DataFrame:
+        """The new messages of those launches that are wanted, or may be once they are listed."""
+        return self.messages_of(launches.where(F.coalesce("is_wanted", F.lit(True))))
+
+    def _is_overdue(self, last_at: int | None) -> bool:
+        """Whether a launch whose last message came then has been silent for too long."""
+        return last_at is not None and last_at < self._cutoff
+
     def _if_few(self, reports: DataFrame) -> DataFrame:
         """The reports, in one partition and to be broadcast if they have been counted to be few."""
         is_few = self.outline.reports <= BROADCAST_LAUNCHES
@@ -401,6 +436,7 @@ def _outline(reports: DataFrame) -> Row:
             F.max(watermark).alias("watermark"),
             F.max(F.greatest(watermark, "last_at")).alias("clock"),
             F.min("last_at").alias("least_last_at"),
+            F.min(F.when(~F.col("was_retired"), F.col("last_at"))).alias("least_live_last_at"),
             F.max("last_at").alias("most_last_at"),
             F.bool_or("has_news").alias("has_news"),
             F.bool_or("is_expired").alias("has_expired"),

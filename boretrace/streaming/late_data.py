@@ -13,10 +13,12 @@ its rows already stored, so nothing is lost or doubled.
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from types import MappingProxyType
 
 from pyarrow.fs import FileSelector, FileType
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -87,6 +89,16 @@ class Attempt:
         return stored()
 
 
+def at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, and return their results when all have ended.
+
+    A micro-batch is a chain of small jobs, which more machines do not shorten.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def checkpoint_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Run a stateful micro-batch exactly once, and hand its rows to the job's own session.
 

@@ -136,7 +136,8 @@ class SessionLogger(LaunchTracker):
 
     def on_news(self, fresh: np.ndarray, old: dict, report: dict) -> dict | None:
         is_joined = fresh["last_seq"] > fresh["seq"]
-        report["has_torn_packets"] = bool((is_joined | _is_torn(fresh)).any())
+        may_be_torn = _is_torn(fresh) | (is_joined & (fresh["feed"] == PACKET))
+        report["has_torn_packets"] = bool(may_be_torn.any())
         if report["is_wanted"] is False:
             return None
         news_at, last_at = report["news_at"], report["last_at"]

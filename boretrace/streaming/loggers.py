@@ -58,6 +58,7 @@ from boretrace.streaming.late_data import (
     PERIOD_S,
     PLACE_COLUMNS,
     Trigger,
+    at_once,
     read_since,
     rows_since,
     with_places,
@@ -121,9 +122,16 @@ class _News(NamedTuple):
     # any launch ``rewinds`` over stored rows. Steps with nothing to do cost no Spark job.
     has: Row
     log: _Log
-    # The stored rows of ``session_logs`` that those of the log replace.
+    # The folder of ``session_logs``, and the rows there that those of the log replace.
+    logs_dir: str
     old_rows: DataFrame
 
+    def store_rows(self, rows: DataFrame | None = None) -> None:
+        """Update ``session_logs``. Whatever builds on ``old_rows`` must be done before."""
+        if self.has.sessions:
+            rows = self.log.rows if rows is None else rows
+            replace_rows(self.old_rows, rows, self.logs_dir, PARTITIONS)
+
 
 def acquire_constant_feed(
     spark: SparkSession,
@@ -178,28 +186,20 @@ def _acquire(
     feeds = ["temp_readings", "feed_packets"] if layout == "L6" else ["temp_readings"]
 
     def publish(news: _News) -> None:
-        old_events = _old_events(news, output_dir)
-        if news.has.sessions:
-            _update_files(news, old_events, layout, f"{output_dir}/files")
-        if news.has.refusals:
-            status = F.when(F.col("read_at").isNull(), "no_reading").otherwise("refused")
-            launches = news.batch.launches.where(F.col("is_wanted"))
-            refused = launches.where(F.col("zero_counts").isNull()).select(
-                "launch_id", "rig_id", status.alias("status"), "zero_counts", "read_at", "shelf"
-            )
-            touched = launches.select("launch_id", "shelf")
-            upsert(refused, touched, f"{output_dir}/refused_launches", ["shelf"])
-        if news.has.torn_packets and "feed_packets" in feeds:
-            torn = news.batch.messages.where(_is_torn()).select(
-                "launch_id", "seq", "rig_id", "arrived_at", "payload", shelf_of("launch_id")
-            )
-            folder = f"{output_dir}/bad_packets"
-            if news.batch.attempt.may_find_rows:
-                upsert(torn, torn.select("launch_id", "seq", "shelf"), folder, ["shelf"])
-            else:
-                append_rows(torn, folder, ["shelf"])
-            news.batch.compact_shelves(folder)
-        _update_console(news, old_events, output_dir, continuous, terminal)
+        old_events, root = _old_events(news, output_dir), f"{output_dir}/files"
+        files, _, _ = at_once(
+            spark,
+            lambda: _plan_files(news, layout, root),
+            lambda: _print_console(news, old_events, output_dir, continuous, terminal),
+            lambda: _list_refusals(news, f"{output_dir}/refused_launches"),
+        )
+        at_once(
+            spark,
+            lambda: _write_files(news, files, old_events, root),
+            lambda: _store_events(news, old_events, output_dir),
+            lambda: _list_torn_packets(news, f"{output_dir}/bad_packets"),
+            news.store_rows,
+        )
 
     logs = _follow_sessions(
         spark,
@@ -215,24 +215,58 @@ def _acquire(
     return logs.select(*SESSION, "row_no", *LAYOUTS[layout])
 
 
-def _update_files(news: _News, old_events: DataFrame, layout: str, root: str) -> None:
-    """Write the files of new sessions. Continue the others, less the lines that are replaced."""
-    path = F.concat_ws("/", "launch_id", run_file_name(F.col("start_at"))).alias("path")
+def _plan_files(news: _News, layout: str, root: str) -> DataFrame | None:
+    """The files of the sessions with news. One that goes on keeps all but the replaced lines."""
+    if not news.has.sessions:
+        return None
     goes_on = (F.col("start_at") < F.col("news_at")).alias("goes_on")
     line_bytes = F.length(csv_line()) + len(LINE_END)
     replaced = news.old_rows.groupBy(SESSION).agg(F.sum(line_bytes).alias("replaced_bytes"))
     kept_bytes = F.when(F.col("goes_on"), F.col("size") - F.coalesce("replaced_bytes", F.lit(0)))
-    files = news.batch.attempt.once(
+    return news.batch.attempt.once(
         "files",
-        with_file_sizes(news.log.sessions.select(*SESSION, path, goes_on), root)
+        with_file_sizes(news.log.sessions.select(*SESSION, _file_path("start_at"), goes_on), root)
         .join(replaced, SESSION, "left")
         .select(*SESSION, F.lit(layout).alias("layout"), "path", kept_bytes.alias("kept_bytes")),
     )
+
+
+def _write_files(news: _News, files: DataFrame | None, old_events: DataFrame, root: str) -> None:
+    """Write the planned files, and set aside those of sessions that no longer exist."""
     if news.has.rewinds:
-        opened = old_events.where(F.col("kind") == "opened")
-        old_files = opened.withColumnRenamed("printed_at", "start_at").select(path)
+        old_files = old_events.where(F.col("kind") == "opened").select(_file_path("printed_at"))
         _mark_superseded(old_files.join(files, "path", "anti"), root, news.batch.attempt.batch_id)
-    write_run_files(files, news.log.rows, SESSION, root)
+    if news.has.sessions:
+        write_run_files(files, news.log.rows, SESSION, root)
+
+
+def _file_path(start: str) -> Column:
+    """The ``path`` of the file of a launch's session that starts at the named time."""
+    return F.concat_ws("/", "launch_id", run_file_name(F.col(start))).alias("path")
+
+
+def _list_refusals(news: _News, folder: str) -> None:
+    """Bring the table of launches without a zero up to date."""
+    if news.has.refusals:
+        status = F.when(F.col("read_at").isNull(), "no_reading").otherwise("refused")
+        launches = news.batch.launches.where(F.col("is_wanted"))
+        refused = launches.where(F.col("zero_counts").isNull()).select(
+            "launch_id", "rig_id", status.alias("status"), "zero_counts", "read_at", "shelf"
+        )
+        upsert(refused, launches.select("launch_id", "shelf"), folder, ["shelf"])
+
+
+def _list_torn_packets(news: _News, folder: str) -> None:
+    """Add the batch's torn packets, of whatever launch, to their table."""
+    if news.has.torn_packets:
+        torn = news.batch.messages.where(_is_torn()).select(
+            "launch_id", "seq", "rig_id", "arrived_at", "payload", shelf_of("launch_id")
+        )
+        if news.batch.attempt.may_find_rows:
+            upsert(torn, torn.select("launch_id", "seq", "shelf"), folder, ["shelf"])
+        else:
+            append_rows(torn, folder, ["shelf"])
+        news.batch.compact_shelves(folder)
 
 
 def _mark_superseded(files: DataFrame, root: str, batch_id: int) -> None:
@@ -269,7 +303,9 @@ def logger_console(
     state_dir = state_dir or f"{output_dir}/state"
 
     def publish(news: _News) -> None:
-        _update_console(news, _old_events(news, output_dir), output_dir, True, terminal)
+        old_events = _old_events(news, output_dir)
+        _print_console(news, old_events, output_dir, continuous=True, terminal=terminal)
+        at_once(spark, lambda: _store_events(news, old_events, output_dir), news.store_rows)
 
     logs = _follow_sessions(
         spark,
@@ -303,6 +339,7 @@ def live_echo(
             printed, lines = _force_lines(news.old_rows), _force_lines(news.log.rows)
             folder = f"{output_dir}/echo/batch={news.batch.attempt.batch_id}"
             _print_new_lines(printed, lines, folder, terminal)
+            news.store_rows()
 
     logs = _follow_sessions(
         spark,
@@ -353,20 +390,15 @@ def _force_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _update_console(
+def _print_console(
     news: _News, old_events: DataFrame, output_dir: str, continuous: bool, terminal: TextIO | None
 ) -> None:
-    """Print the lines that are due to ``console``, and keep all but the forces in ``events``.
+    """Print the lines that are due to ``console``.
 
-    The table gets a line as soon as it is known. The text gets it when its time has come, so a file
-    is closed after the forces of its tail, and a signal that the tail held up comes after that.
+    A line is due when its time has come. So a file is closed after the forces of its tail, and a
+    signal that the tail held up comes after that.
     """
-    line = F.format_string(OPENED_LINE, run_file_name(F.col("printed_at")))
-    for kind, text in FIXED_LINES.items():
-        line = F.when(F.col("kind") == kind, text).otherwise(line)
-    events = news.log.events.withColumn("line", line)
-
-    is_error = F.col("kind").isin("refused", "bad_packet")
+    events, is_error = _with_lines(news.log.events), F.col("kind").isin("refused", "bad_packet")
     printed = old_events.where(is_error | (to_micros("printed_at") <= F.col("printed_until")))
     lines = events.where(is_error | (to_micros("printed_at") <= F.col("print_until")))
     if continuous:
@@ -375,10 +407,22 @@ def _update_console(
     if news.has.events or (continuous and news.has.sessions):
         folder = f"{output_dir}/console/batch={news.batch.attempt.batch_id}"
         _print_new_lines(printed, lines, folder, terminal)
+
+
+def _store_events(news: _News, old_events: DataFrame, output_dir: str) -> None:
+    """Keep the lines other than forces in ``events``, from the moment that they are known."""
     if news.has.events and news.batch.outline.has_news:
-        stored = events.where(F.col("is_news")).drop("is_news", "print_until")
-        stored = with_places(stored, "printed_at", LONG_PERIOD_S)
-        replace_rows(old_events, stored, f"{output_dir}/events", PARTITIONS)
+        events = _with_lines(news.log.events).where(F.col("is_news")).drop("is_news", "print_until")
+        events = with_places(events, "printed_at", LONG_PERIOD_S)
+        replace_rows(old_events, events, f"{output_dir}/events", PARTITIONS)
+
+
+def _with_lines(events: DataFrame) -> DataFrame:
+    """Add the ``line`` that the console prints for each event."""
+    line = F.format_string(OPENED_LINE, run_file_name(F.col("printed_at")))
+    for kind, text in FIXED_LINES.items():
+        line = F.when(F.col("kind") == kind, text).otherwise(line)
+    return events.withColumn("line", line)
 
 
 def _print_new_lines(
@@ -457,10 +501,10 @@ def stream_session_features(
         )
         return with_places(features, "end_at", LONG_PERIOD_S)
 
-    def publish(news: _News) -> DataFrame | None:
+    def publish(news: _News) -> None:
         log = news.log
         if not news.has.sessions:
-            return None
+            return
         schema = summarise(log.settled, log.sessions).schema
         old = read_since(log.spans, features_dir, schema, "end_at", LONG_PERIOD_S)
         so_far = log.settled.select(*SESSION, "row_no", *peaks).union(
@@ -474,7 +518,7 @@ def stream_session_features(
             running_max={name: F.col(name) for name in peaks},
         ).checkpoint()
         replace_rows(old, summarise(rows, log.sessions), features_dir, PARTITIONS)
-        return rows.where(F.col("arrived_at").isNotNull())
+        news.store_rows(rows.where(F.col("arrived_at").isNotNull()))
 
     _follow_sessions(
         spark,
@@ -500,15 +544,15 @@ def _follow_sessions(
     lateness: timedelta,
     *,
     feeds: Sequence[str],
-    publish: Callable[[_News], DataFrame | None],
+    publish: Callable[[_News], None],
     loggers: Sequence[str] = LOGGERS,
     only_echo: bool = False,
     running: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Stream the launch list, the signals, the forces and more ``feeds`` into ``session_logs``.
 
-    Only launches of the given ``loggers`` are logged. ``publish`` sees each batch's changes before
-    they are stored. If the rows are to carry ``running`` values, it returns them with those.
+    Only launches of the given ``loggers`` are logged. ``publish`` gets each batch's changes and
+    must call their ``store_rows``, with the ``running`` values added if there are any.
     """
     logs_dir = f"{output_dir}/session_logs"
     no_logs = no_rows(spark, f"{SESSION_LOGS}, {PLACE_COLUMNS}").withColumns(dict(running or {}))
@@ -545,9 +589,8 @@ def _follow_sessions(
                 events=log.events.unionByName(again.events),
             )
         old_rows = _read_rewound(log.spans, has, logs_dir, no_logs.schema, "arrived_at", PERIOD_S)
-        completed = publish(_News(batch, has, log, old_rows))
-        if has.sessions:
-            replace_rows(old_rows, completed if running else log.rows, logs_dir, PARTITIONS)
+        news = _News(batch, has, log, logs_dir, old_rows)
+        at_once(spark, lambda: publish(news), batch.store_messages)
 
     code, payload = F.col("code"), F.col("payload")
     is_on = F.when(code == F.lit(ON_CODE), 1).when(code == F.lit(OFF_CODE), 0)
@@ -630,7 +673,7 @@ def _log_from_messages(
 ) -> _Log:
     """What the launches log, worked out from their stored and their new messages."""
     feed, arrived_at, news_at = F.col("feed"), F.col("arrived_at"), F.col("news_at")
-    new = batch.messages.join(launches, "launch_id", "left_semi").checkpoint()
+    new = batch.messages_of(launches).checkpoint()
 
     # Holds add up over a launch, so its few signals are gone through from the first.
     no_time = F.lit(None).cast("timestamp_ntz")
