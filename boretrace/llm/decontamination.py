@@ -13,15 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boretrace.llm.bounds import cut_batches
+from boretrace.llm.words import words_of
 from boretrace.sources.storage import ensure_checkpoint_dir, new_shared_folder
 
 # Words are runs of digits, letters a-z and all that is not ASCII, after lower-casing A-Z.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 DOCUMENT_LIST = ""
@@ -43,12 +42,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text as the index knows them; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER_CASE, UPPER_CASE.lower())
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
-
-
 def build_index(documents: DataFrame, segment_bytes: int = 6 << 20) -> DataFrame:
     """The postings of all words of each ``doc_id`` and ``text``. Store them before searching.
 
@@ -142,11 +135,14 @@ def find_phrases(
 
     # A common term has a row in every segment, so a join that must shuffle is salted.
     is_small = (terms.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0) <= broadcast_bytes
-    salts = 1 if is_small else math.isqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    terms = terms.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    postings = index.withColumn("salt", F.pmod(F.hash("segment"), F.lit(salts))).join(
-        F.broadcast(terms) if is_small else terms, ["term", "salt"]
-    )
+    salts = math.isqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def salted(lists: DataFrame, asked: DataFrame, *key: str) -> DataFrame:
+        copies = asked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        spread = lists.withColumn("salt", F.pmod(F.hash("segment"), F.lit(salts)))
+        return spread.join(copies, [*key, "salt"]).drop("salt")
+
+    postings = index.join(F.broadcast(terms), "term") if is_small else salted(index, terms, "term")
     frequencies = postings.groupBy("block", "term").agg(F.sum("count").alias("frequency"))
     rarest = (
         phrases.withColumn("term", F.explode("words"))
@@ -156,8 +152,12 @@ def find_phrases(
             F.first("query_ids").alias("query_ids"),
             F.min(F.struct(F.coalesce("frequency", F.lit(0)), "term"))["term"].alias("term"),
         )
+        .checkpoint()
     )
-    probes = rarest.join(postings.select("block", "term", "segment"), ["block", "term"])
+    holders = postings.select("block", "term", "segment")
+    if is_small:
+        holders = holders.join(F.broadcast(rarest.select("term").distinct()), "term")
+    probes = salted(holders, rarest, "block", "term")
 
     def search_segment(asked: pa.Table, lists: pa.Table) -> pa.Table:
         return _search_segment(asked, lists, slop)
@@ -169,7 +169,7 @@ def find_phrases(
     )
     return (
         asked.groupBy("in_segment", "of_block")
-        .cogroup(postings.drop("salt").groupBy("segment", "block"))
+        .cogroup(postings.groupBy("segment", "block"))
         .applyInArrow(search_segment, f"doc_id long, start long, end long, query_ids {ids_type}")
     )
 
