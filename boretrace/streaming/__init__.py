@@ -3,7 +3,8 @@
 Each takes ``(spark, data_dir, output_dir, state_dir, trigger)``. By default it processes what has
 landed, stops and returns its current result; started again with the same folders, it goes on where
 it left off. With a ``trigger`` such as ``{"processingTime": "1 minute"}`` it keeps running.
-If only ``state_dir`` is given, the output goes there as well.
+If only ``state_dir`` is given, the output goes there as well. Those that keep state per launch
+also take the ``lateness`` after which a silent launch is retired.
 
 Spark's file source insists on a folder unless its path is a pattern. The jobs put each table's name
 in braces to make it one, so that a table may also be a single file.
