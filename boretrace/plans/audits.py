@@ -161,7 +161,7 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     land_uploads(uploads, root)
 
     run_id = F.substring_index("file_name", "_", 1).cast("long")
-    regulated = read_run_lines(spark, root).where(F.col("layout") == "L6")
+    regulated = read_run_lines(spark, root, where=F.col("layout") == "L6")
     force_at, feed_at = (
         F.when(F.col("is_sample") & F.col(name).isNotNull(), F.col("t_s"))
         for name in ("force_n", "feed_mm_s")

@@ -22,7 +22,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -62,14 +63,18 @@ _DRAFT = re.compile(r"\..*\.tmp")
 _PROBE_BYTES = 4096
 
 
-def read_run_lines(spark: SparkSession, root: str, part_bytes: int = PART_BYTES) -> DataFrame:
-    """The ``LINES`` of the run files below ``root``.
+def read_run_lines(
+    spark: SparkSession, root: str, where: Column | str = "true", part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The ``LINES`` of the run files below ``root`` that meet ``where``, which is pushed down.
 
-    Spark keeps the filters that it has pushed into a Python source, so call this for each query.
+    Spark remembers the last filters that it pushed into a Python source, and applies them to other
+    uses of the same DataFrame too. So later filters are kept from the source by a generator.
     """
     options = _register(spark, part_bytes)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("run_files").options(**options).load(qualify(spark, root))
+    lines = spark.read.format("run_files").options(**options).load(qualify(spark, root))
+    return lines.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def stream_run_lines(

@@ -88,12 +88,18 @@ def test_filters_keep_other_files_from_being_listed_or_cut_into_lines(spark, lab
 
 def test_spark_pushes_its_filters_into_the_source(spark, lab):
     is_chosen = (F.col("folder") == "c") & (F.col("layout") == "L6") & (F.col("row_no") > 1)
-    chosen = run_source.read_run_lines(spark, str(lab), part_bytes=1000).where(is_chosen)
+    chosen = run_source.read_run_lines(spark, str(lab), where=is_chosen, part_bytes=1000)
     found = chosen.select("path", "row_no", "line", F.spark_partition_id())
     # Each file is a partition. This one is the second of its folder, and the last of all six.
     assert found.collect() == [("c/six.csv", 2, "3,7,8,,,", 1)]
 
 
+def test_one_use_of_the_lines_does_not_narrow_another(spark, lab):
+    lines = run_source.read_run_lines(spark, str(lab))
+    assert lines.where("layout = 'L5'").union(lines.where("layout = 'L6'")).count() == 18
+    assert lines.count() == 18
+
+
 def test_a_followed_folder_holds_half_lines_back_across_restarts(small_session, lab, tmp_path):
     folders = str(lab), f"{tmp_path}/out", f"{tmp_path}/state"
     with (lab / "a/five.csv").open("ab") as file:
