@@ -116,6 +116,8 @@ def side_by_side(
     """
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    # Threads would race to create the folder that holds all temporary ones.
+    request.getfixturevalue("tmp_path_factory").getbasetemp()
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(work, name) for name in names}
 
