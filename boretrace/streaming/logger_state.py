@@ -51,8 +51,9 @@ _STATE_SCHEMAS = {
     "signals": "seq long, arrived_at long, is_on boolean",
 }
 
-# A console line: its kind, its number and its time.
+# A console line: its kind, its number and its time. Errors are never held back.
 Event = tuple[str, int, int]
+ERRORS = ("refused", "bad_packet")
 
 
 class Effect(NamedTuple):
@@ -95,14 +96,16 @@ class Settled(NamedTuple):
 class SessionLogger(LaunchTracker):
     """Turns each launch's new messages into log rows, sessions and console events.
 
-    The rows and ``events`` replace those from ``news_at`` on if the report ``rewinds``, and are
-    simply added if not. Lines that lie ahead of the launch's clock, such as the one that closes a
-    tail, are reported again without ``is_news`` when a later message or a timer makes them due.
+    The rows replace those from ``news_at`` on if the report ``rewinds``, and the ``events`` do if
+    it ``retracts`` one. Otherwise they are simply added. Lines that lie ahead of the launch's
+    clock, such as the one that closes a tail, are reported again without ``is_news`` when a later
+    message or a timer makes them due.
     """
 
     REPORT = (
-        f"{LaunchTracker.REPORT}, redo boolean, rewinds boolean, was_refused boolean,"
-        " has_torn_packets boolean, logged_until long, printed_until long, print_until long,"
+        f"{LaunchTracker.REPORT}, redo boolean, rewinds boolean, retracts boolean,"
+        " was_refused boolean, has_torn_packets boolean,"
+        " logged_until long, printed_until long, print_until long,"
         " sessions array<struct<session_no: long, start_at: long, end_at: long>>,"
         " events array<struct<kind: string, item_no: long, printed_at: long, is_news: boolean>>"
     )
@@ -143,8 +146,8 @@ class SessionLogger(LaunchTracker):
         news_at, last_at = report["news_at"], report["last_at"]
         horizon, *origin = self.origin.get() or (-NEVER,)
         settled = Settled(*origin, latch=self.latch.get())
-        (recent,) = self.recent.get() or (b"",)
-        messages = _in_order(np.concatenate([np.frombuffer(recent, STRETCH), fresh]))
+        recent = np.frombuffer(*(self.recent.get() or (b"",)), STRETCH)
+        messages = _in_order(np.concatenate([recent, fresh]))
         if is_joined.any() or len(messages) > self.most_messages:
             has_lost_signals = (fresh["feed"][is_joined] == SIGNAL).any()
             horizon = NEVER if has_lost_signals else max(horizon, last_at + 1)
@@ -169,27 +172,21 @@ class SessionLogger(LaunchTracker):
                 logs.append(log)
                 if session.start_at < next_horizon < session.end_at:
                     next_settled = past
+        self._store(effects, messages, next_horizon, next_settled)
 
-        printed_until, _ = self.console.get() or (-NEVER, None)
-        ticks = fresh["last_at"][np.isin(fresh["feed"], (SIGNAL, FORCE))]
-        print_until = max(printed_until, int(ticks.max(initial=next_horizon - 1)))
-        events = signal_events(effects) if _logs(report) else []
-        written = set(signal_events(old_effects)) if _logs(old) and not rewinds else set()
-        errors = _error_events(current, messages, report)
-        news = {event for event in events + errors if event[2] >= news_at} - written
-        due = {event for event in events if printed_until < event[2] <= print_until}
         report |= {
             "redo": redo,
             "rewinds": rewinds,
             "was_refused": bool(old["is_wanted"]) and not _logs(old),
             "logged_until": max([last_at, *(x.effect_at + _TAIL_US for x in effects[-1:])]),
-            "printed_until": printed_until,
-            "print_until": print_until,
-            "events": _describe(due - news, False) + _describe(() if redo else news, True),
         }
-
-        self._store(effects, messages, next_horizon, next_settled)
-        self._hold_back(events, print_until)
+        ticks = fresh["last_at"][np.isin(fresh["feed"], (SIGNAL, FORCE))]
+        self._report_events(
+            report,
+            written=console_events(old_effects, recent, old),
+            events=console_events(effects, messages, report),
+            clock=int(ticks.max(initial=next_horizon - 1)),
+        )
         if redo or not _logs(report):
             return None
         report["sessions"] = [
@@ -242,6 +239,22 @@ class SessionLogger(LaunchTracker):
         else:
             self.latch.clear()
 
+    def _report_events(
+        self, report: dict, written: set[Event], events: set[Event], clock: int
+    ) -> None:
+        """Add the events that are new, and those that the launch's ``clock`` has now reached."""
+        written, news = ({x for x in own if x[2] >= report["news_at"]} for own in (written, events))
+        report["retracts"] = report["redo"] or not written <= news
+        news -= set() if report["retracts"] else written
+
+        printed_until, _ = self.console.get() or (-NEVER, None)
+        print_until = max(printed_until, clock)
+        timed = [event for event in events if event[0] not in ERRORS]
+        due = {event for event in timed if printed_until < event[2] <= print_until} - news
+        report |= {"printed_until": printed_until, "print_until": print_until}
+        report["events"] = _describe(due, False) + _describe(() if report["redo"] else news, True)
+        self._hold_back(timed, print_until)
+
     def _hold_back(self, events: list[Event], printed_until: int) -> None:
         """Note how far the console has got, and when a timer is to print the next line."""
         waiting = [at + _SETTLING_US for _, _, at in events if at > printed_until]
@@ -283,6 +296,20 @@ def signal_events(effects: list[Effect]) -> list[Event]:
     ]
 
 
+def console_events(effects: list[Effect], messages: np.ndarray, facts: dict) -> set[Event]:
+    """A launch's ``signal_events`` and the torn packets in its sessions, or else its refusal."""
+    if not (facts["is_wanted"] and "read_at" in facts):
+        return set()
+    if not _logs(facts):
+        return {("refused", 0, facts["read_at"])}
+    events = set(signal_events(effects))
+    torn = messages[_is_torn(messages) & (facts["logger"] == "regulation")]
+    for session in sessions_of(effects):
+        first, end = np.searchsorted(torn["arrived_at"], [session.start_at, session.end_at])
+        events |= {("bad_packet", *x) for x in torn[first:end][["seq", "arrived_at"]].tolist()}
+    return events
+
+
 def log_session(
     session: Session,
     past: Settled,
@@ -360,19 +387,6 @@ def _output_columns(logs: list[dict[str, np.ndarray]], report: dict) -> dict | N
     }
 
 
-def _error_events(sessions: list[Session], messages: np.ndarray, facts: dict) -> list[Event]:
-    """The console lines for a launch that refuses to start, or for torn packets in its sessions."""
-    if not _logs(facts):
-        return [("refused", 0, facts["read_at"])] if "read_at" in facts else []
-    torn = messages[_is_torn(messages) & (facts["logger"] == "regulation")]
-    spans = (np.searchsorted(torn["arrived_at"], [x.start_at, x.end_at]) for x in sessions)
-    return [
-        ("bad_packet", seq, arrived_at)
-        for first, end in spans
-        for seq, arrived_at in torn[first:end][["seq", "arrived_at"]].tolist()
-    ]
-
-
 def _is_overtaken(effects: list[Effect], facts: dict, news_at: int) -> bool:
     """Whether a launch may have written rows or errors that the news can change."""
     ends = [

@@ -64,11 +64,11 @@ from boretrace.streaming.late_data import (
     with_places,
 )
 from boretrace.streaming.launches import LATENESS, from_micros, to_micros
-from boretrace.streaming.logger_state import MOST_MESSAGES, NEVER, SessionLogger
+from boretrace.streaming.logger_state import ERRORS, MOST_MESSAGES, NEVER, SessionLogger
 
 LOGGERS = ("constant", "regulation")
 SESSION = ["launch_id", "session_no"]
-_SPAN = ["launch_id", "since", "last_at", "rewinds", "printed_until"]
+_SPAN = ["launch_id", "since", "last_at", "rewinds", "retracts", "printed_until"]
 SESSION_LOGS = (
     "launch_id bigint, session_no bigint, row_no bigint, seq bigint, arrived_at timestamp_ntz,"
     " start_at timestamp_ntz, origin_at timestamp_ntz, echo boolean, layout string, t_s double,"
@@ -119,7 +119,8 @@ class _News(NamedTuple):
 
     batch: LaunchBatch
     # Whether it has any ``sessions``, ``events``, ``refusals`` and ``torn_packets``, and whether
-    # any launch ``rewinds`` over stored rows. Steps with nothing to do cost no Spark job.
+    # any launch ``rewinds`` over stored rows or ``retracts`` a stored event. Steps with nothing to
+    # do cost no Spark job.
     has: Row
     log: _Log
     # The folder of ``session_logs``, and the rows there that those of the log replace.
@@ -233,7 +234,7 @@ def _plan_files(news: _News, layout: str, root: str) -> DataFrame | None:
 
 def _write_files(news: _News, files: DataFrame | None, old_events: DataFrame, root: str) -> None:
     """Write the planned files, and set aside those of sessions that no longer exist."""
-    if news.has.rewinds:
+    if news.has.retracts:
         old_files = old_events.where(F.col("kind") == "opened").select(_file_path("printed_at"))
         _mark_superseded(old_files.join(files, "path", "anti"), root, news.batch.attempt.batch_id)
     if news.has.sessions:
@@ -363,16 +364,17 @@ def _is_torn() -> Column:
 def _old_events(news: _News, output_dir: str) -> DataFrame:
     """The rows of the table ``events`` that the news replaces."""
     schema, folder = f"{CONSOLE_LINES}, {PLACE_COLUMNS}", f"{output_dir}/events"
-    return _read_rewound(news.log.spans, news.has, folder, schema, "printed_at", LONG_PERIOD_S)
+    spans = news.log.spans.where(F.col("retracts"))
+    return _read_if(news.has.retracts, spans, folder, schema, "printed_at", LONG_PERIOD_S)
 
 
-def _read_rewound(
-    spans: DataFrame, has: Row, folder: str, schema: StructType | str, time: str, period_s: int
+def _read_if(
+    has_any: bool, spans: DataFrame, folder: str, schema: StructType | str, time: str, period_s: int
 ) -> DataFrame:
-    """``read_since`` for the launches that rewind. Without any, the table is not touched."""
-    if not has.rewinds:
+    """``read_since``, without touching the table if there are known to be no ``spans``."""
+    if not has_any:
         return rows_since(no_rows(spans.sparkSession, schema), spans, time)
-    return read_since(spans.where(F.col("rewinds")), folder, schema, time, period_s)
+    return read_since(spans, folder, schema, time, period_s)
 
 
 def _force_lines(rows: DataFrame) -> DataFrame:
@@ -398,7 +400,7 @@ def _print_console(
     A line is due when its time has come. So a file is closed after the forces of its tail, and a
     signal that the tail held up comes after that.
     """
-    events, is_error = _with_lines(news.log.events), F.col("kind").isin("refused", "bad_packet")
+    events, is_error = _with_lines(news.log.events), F.col("kind").isin(*ERRORS)
     printed = old_events.where(is_error | (to_micros("printed_at") <= F.col("printed_until")))
     lines = events.where(is_error | (to_micros("printed_at") <= F.col("print_until")))
     if continuous:
@@ -588,7 +590,8 @@ def _follow_sessions(
                 rows=log.rows.join(redone, "launch_id", "left_anti").unionByName(again.rows),
                 events=log.events.unionByName(again.events),
             )
-        old_rows = _read_rewound(log.spans, has, logs_dir, no_logs.schema, "arrived_at", PERIOD_S)
+        rewound = log.spans.where(F.col("rewinds"))
+        old_rows = _read_if(has.rewinds, rewound, logs_dir, no_logs.schema, "arrived_at", PERIOD_S)
         news = _News(batch, has, log, logs_dir, old_rows)
         at_once(spark, lambda: publish(news), batch.store_messages)
 
@@ -614,7 +617,7 @@ def _follow_sessions(
 
 
 def _classify(reports: DataFrame, is_replay: bool, has_running_values: bool) -> DataFrame:
-    """Settle which launches ``redo`` their log and which of them ``rewinds`` over stored rows.
+    """Settle which launches ``redo`` their log, and so replace their stored rows and events.
 
     The state of a launch that was retired knows only what came since, so nothing is taken from it
     and none of its lines is held back.
@@ -623,8 +626,9 @@ def _classify(reports: DataFrame, is_replay: bool, has_running_values: bool) ->
     distrusted = F.lit(is_replay) | has_past | (rewinds & F.lit(has_running_values))
     redo = F.col("news_at").isNotNull() & (F.col("redo") | distrusted)
     bounds = ("printed_until", "print_until")
-    return reports.fillna(False, ["redo", "rewinds", "was_refused"]).withColumns(
-        {"redo": redo, "rewinds": rewinds | redo, "events": F.when(~has_past, F.col("events"))}
+    return reports.fillna(False, ["redo", "rewinds", "retracts", "was_refused"]).withColumns(
+        {"redo": redo, "events": F.when(~has_past, F.col("events"))}
+        | {name: F.col(name) | redo for name in ("rewinds", "retracts")}
         | {name: F.when(has_past, NEVER).otherwise(F.col(name)) for name in bounds}
     )
 
@@ -637,8 +641,9 @@ def _needed_steps(reports: DataFrame) -> Row:
     conditions = {
         "redo": is_wanted & F.col("redo"),
         "rewinds": is_wanted & rewinds,
+        "retracts": is_wanted & F.col("retracts"),
         "sessions": is_wanted & (rewinds | (F.size("sessions") > 0)),
-        "events": is_wanted & (rewinds | (F.size("events") > 0)),
+        "events": is_wanted & (F.col("retracts") | (F.size("events") > 0)),
         "refusals": is_wanted & starts_over & is_in_doubt,
         "torn_packets": F.col("has_torn_packets"),
     }

@@ -174,6 +174,7 @@ def test_after_every_batch_the_log_is_that_of_all_messages_so_far(processor, lag
                 news = [event for event in expected_events if event[2] >= news_at]
             if report.get("rewinds"):
                 log = [row for row in log if row[2] < news_at]
+            if report.get("retracts"):
                 events = [event for event in events if event[2] < news_at]
             log, events = log + rows, events + news
             assert (log, sorted(events)) == (expected_log, sorted(expected_events))
