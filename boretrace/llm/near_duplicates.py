@@ -7,9 +7,10 @@ one row in the search however large it is. The links that are found are then clo
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations, repeat
+from itertools import combinations, pairwise, repeat
 from operator import and_
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,32 @@ SHINGLES_AT_ONCE = 1 << 15
 # are whole numbers that float32 holds exactly, so all tasks agree on which blocks a pair passes.
 CODE_LENGTH = 1024
 ROTATION_SEED = 7
-NUMBERS_AT_ONCE = 1 << 20
+NUMBERS_AT_ONCE = 1 << 18
+# Within a task, so many neighbouring codes share one search for those in their range.
+LEAF_ROWS = 256
 
 LINKS_PER_TASK = 250_000
 
 
+class _Budgets(NamedTuple):
+    """How far apart the codes of linked vectors can be, as a whole and block by block."""
+
+    min_cosine: float
+    block_width: int
+    factor: float
+
+    def whole(self, dimensions: int) -> int:
+        """The greatest squared distance. Rounding adds at most 1 to each coordinate of it."""
+        distance = CODE_LENGTH * math.sqrt(2 - 2 * self.min_cosine) + math.sqrt(dimensions)
+        return math.ceil(distance**2)
+
+    def blocks(self, dimensions: int) -> list[tuple[slice, int]]:
+        """Each block's coordinates, and the squared distance within which it is searched."""
+        share, width = self.factor * self.whole(dimensions) / dimensions, self.block_width
+        spans = [(first, min(first + width, dimensions)) for first in range(0, dimensions, width)]
+        return [(slice(first, end), math.ceil(share * (end - first))) for first, end in spans]
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -172,6 +194,7 @@ def cosine_groups(
     block_width: int = 8,
     cell_rows: int = 16_384,
     tile_rows: int = 65_536,
+    budget_factor: float = 1.0,
 ) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` for each ``vec_id`` with its ``embedding``.
 
@@ -182,16 +205,21 @@ def cosine_groups(
     every candidate's cosine is checked in double precision. A cell with more than ``tile_rows``
     vectors is shared among tasks. The three sizes change the plan, never the result.
 
-    Tasks return link counts and a spanning forest instead of pairs, so a dense cluster gives rows
-    in proportion to its size.
+    The grids get only short codes. A vector follows to just those cells in which its code has a
+    candidate, and is verified there. Tasks return such rows, link counts and a spanning forest
+    instead of pairs, so a dense cluster gives rows in proportion to its size.
+
+    With a ``budget_factor`` of 1 no link is missed. A smaller one narrows every block's range,
+    which saves copies and comparisons, and can miss links but never makes a false one. In 64
+    dimensions, 0.7 still finds over 90% of the links that lie right at the threshold.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing.
     Vectors of different lengths do not link; equal vectors do. Rows that share an id are one
     vector, the greatest. Rows without an id are left out, other columns are ignored, and an empty
     table gives no rows.
     """
-    if not 0 < min_cosine <= 1:
-        raise ValueError("min_cosine must be above 0 and at most 1")
+    if not (0 < min_cosine <= 1 and 0 < budget_factor <= 1):
+        raise ValueError("min_cosine and budget_factor must be above 0 and at most 1")
     ensure_checkpoint_dir(embeddings.sparkSession)
     given = embeddings.select("embedding").schema[0].dataType
     is_float = isinstance(given, ArrayType) and given.elementType == FloatType()
@@ -223,40 +251,8 @@ def cosine_groups(
         .checkpoint()
     )
 
-    halvings = max(0, math.ceil(math.log2(max(points.count(), 1) / cell_rows)))
-    to_cells = partial(_to_cells, min_cosine=min_cosine, width=block_width, halvings=halvings)
-    placing = "dimensions int, code binary, block int, place long, is_home boolean"
-    cell = F.struct("dimensions", "block", "place")
-    crowded = (
-        points.select("dimensions", "code")
-        .mapInArrow(to_cells, placing)
-        .groupBy(cell.alias("cell"))
-        .agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-        .where(F.col("tiles") > 1)
-        .checkpoint()
-    )
-    placed = (
-        points.drop("digest")
-        .mapInArrow(to_cells, f"node long, copies long, vector {vector_type}, {placing}")
-        .withColumn("cell", cell)
-    )
-    tiles = F.coalesce("tiles", F.lit(1))
-
-    def join_tiles(rows: pa.Table) -> pa.Table:
-        return _range_join(rows, min_cosine, block_width)
-
-    found = (
-        look_up_hot_keys(placed, crowded, "cell", spread_by="node")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumn("tile_pair", F.least("tile", "other") * tiles + F.greatest("tile", "other"))
-        .withColumn("is_one_tile", F.col("tile") == F.col("other"))
-        .drop("cell", "tiles", "other")
-        .groupBy("dimensions", "block", "place", "tile_pair")
-        .applyInArrow(join_tiles, "node long, links long, root long")
-        .checkpoint()
-    )
-
+    budgets = _Budgets(min_cosine, block_width, budget_factor)
+    found = _link_points(points, budgets, cell_rows, tile_rows).checkpoint()
     forest = found.select(F.col("node").alias("left"), F.col("root").alias("right"))
     linked = (
         points.select("digest", "node", "copies")
@@ -277,6 +273,54 @@ def cosine_groups(
     )
 
 
+def _link_points(points: DataFrame, budgets: _Budgets, cell_rows: int, tile_rows: int) -> DataFrame:
+    """The rows that ``_verify`` gives for all cells of all blocks."""
+    halvings = max(0, math.ceil(math.log2(max(points.count(), 1) / cell_rows)))
+    to_cells = partial(_to_cells, budgets=budgets, halvings=halvings)
+    cell, tiles = ["dimensions", "block", "place"], F.coalesce("tiles", F.lit(1))
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in to_cells(batches):
+            _, firsts, sizes = np.unique(batch["place"], return_index=True, return_counts=True)
+            yield batch.select(cell).take(firsts).append_column("size", pa.array(sizes))
+
+    def screen(rows: pa.Table) -> pa.Table:
+        return _screen(rows, budgets)
+
+    def verify(rows: pa.Table) -> pa.Table:
+        return _verify(rows, budgets)
+
+    crowded = (
+        points.select("dimensions", "code")
+        .mapInArrow(count_cells, "dimensions int, block int, place long, size long")
+        .groupBy(F.struct(*cell).alias("cell"))
+        .agg(F.ceil(F.sum("size") / tile_rows).alias("tiles"))
+        .where(F.col("tiles") > 1)
+        .checkpoint()
+    )
+    placing = "node long, dimensions int, code binary, block int, place long, is_home boolean"
+    placed = (
+        points.select("node", "dimensions", "code")
+        .mapInArrow(to_cells, placing)
+        .withColumn("cell", F.struct(*cell))
+    )
+    tiled = (
+        look_up_hot_keys(placed, crowded, "cell", spread_by="node")
+        .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .withColumn("tile_pair", F.least("tile", "other") * tiles + F.greatest("tile", "other"))
+        .withColumn("side", F.signum(F.col("tile") - F.col("other")).cast("byte"))
+        .drop("cell", "tiles", "tile", "other")
+    )
+    return (
+        tiled.groupBy(*cell, "tile_pair")
+        .applyInArrow(screen, f"{placing}, tile_pair long, side byte")
+        .join(points.select("node", "copies", "vector").hint("shuffle_merge"), "node")
+        .groupBy(*cell, "tile_pair")
+        .applyInArrow(verify, "node long, links long, root long")
+    )
+
+
 def _by_dimensions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """All rows again, in small batches of equally long vectors."""
     for batch in batches:
@@ -299,14 +343,6 @@ def _code_matrix(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return numbers.reshape(len(codes), -1).astype(np.float32)
 
 
-def _blocks(dimensions: int, width: int, min_cosine: float) -> list[tuple[slice, int]]:
-    """Each block's coordinates and its share of the squared distance between linked codes."""
-    # Rounding changes each coordinate of a difference by at most 1.
-    distance = CODE_LENGTH * math.sqrt(2 - 2 * min_cosine) + math.sqrt(dimensions)
-    spans = [(first, min(first + width, dimensions)) for first in range(0, dimensions, width)]
-    return [(slice(a, b), math.ceil(distance**2 * (b - a) / dimensions)) for a, b in spans]
-
-
 def _rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each vector's ``code``. Sign flips and Hartley transforms rotate without a matrix."""
     for dimensions, rows in _by_dimensions(batches):
@@ -320,7 +356,7 @@ def _rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _to_cells(
-    batches: Iterator[pa.RecordBatch], min_cosine: float, width: int, halvings: int
+    batches: Iterator[pa.RecordBatch], budgets: _Budgets, halvings: int
 ) -> Iterator[pa.RecordBatch]:
     """Per block, send each row to its home cell and as a guest to cells within the block's range.
 
@@ -330,7 +366,7 @@ def _to_cells(
     for dimensions, batch in _by_dimensions(batches):
         codes = _code_matrix(batch["code"])
         coordinate = NormalDist(0, CODE_LENGTH / math.sqrt(dimensions))
-        for block, (columns, budget) in enumerate(_blocks(dimensions, width, min_cosine)):
+        for block, (columns, budget) in enumerate(budgets.blocks(dimensions)):
             axes = codes[:, columns].T
             rows, gaps = np.arange(len(batch)), np.zeros(len(batch))
             homes = places = np.zeros(len(batch), np.int64)
@@ -355,51 +391,110 @@ def _to_cells(
                 )
 
 
-def _range_join(rows: pa.Table, min_cosine: float, width: int) -> pa.Table:
-    """Find the links within one tile, or between two tiles, of one block's cell.
+def _screen(rows: pa.Table, budgets: _Budgets) -> pa.Table:
+    """Those rows of a cell that have a candidate there."""
+    join, has_candidate = _RangeJoin(rows, budgets), np.zeros(len(rows), bool)
+    for left, right in join.pairs_in_range():
+        is_open = ~(has_candidate[left] & has_candidate[right])
+        has_candidate[np.concatenate(join.candidates(left[is_open], right[is_open]))] = True
+    return rows.filter(has_candidate)
 
-    A link belongs to the first block whose budget it meets, so the blocks' results add up to their
-    union. Each linked node is returned with the number of vectors it links to here, copies
-    included, and with one node that stands for all that it is connected to here.
-    """
-    rows = rows.sort_by([("is_home", "descending")])
-    nodes, copies, tiles = (rows[name].to_numpy() for name in ("node", "copies", "tile"))
-    vectors, codes = _vector_matrix(rows["vector"]), _code_matrix(rows["code"])
-    norms = np.linalg.norm(vectors, axis=1)
-    home_count, one_tile = pc.sum(rows["is_home"]).as_py(), rows["is_one_tile"][0].as_py()
-    blocks = _blocks(codes.shape[1], width, min_cosine)
-    *earlier_blocks, (columns, budget) = blocks[: rows["block"][0].as_py() + 1]
 
-    # |a - b|^2 = |a|^2 - 2 a.b + |b|^2, written as one matrix product.
-    own = codes[:, columns]
-    squares = (own * own).sum(axis=1, keepdims=True)
-    probes = np.hstack([-2 * own, squares, np.ones_like(squares)])
-    targets = np.hstack([own, np.ones_like(squares), squares])
+def _verify(rows: pa.Table, budgets: _Budgets) -> pa.Table:
+    """Check the cosine of each of a cell's candidates in double precision.
 
+    Each linked node is returned with the number of vectors it links to here, copies included, and
+    with one node that stands for all that it is connected to here.
+    """
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    join, vectors = _RangeJoin(rows, budgets), _vector_matrix(rows["vector"])
+    norms = np.linalg.norm(vectors, axis=1)
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    step = max(1, NUMBERS_AT_ONCE // len(rows))
-    pairs_at_once = max(1, NUMBERS_AT_ONCE // codes.shape[1])
-    for first in range(0, home_count, step):
-        distances = probes[first : min(first + step, home_count)] @ targets[first:].T
-        in_range = np.flatnonzero(distances <= budget)
-        for start in range(0, len(in_range), pairs_at_once):
-            left, right = np.divmod(in_range[start : start + pairs_at_once], distances.shape[1])
-            left, right = left + first, right + first
-            wanted = (left < right) & (one_tile | (tiles[left] != tiles[right]))
-            left, right = left[wanted], right[wanted]
-            products = np.einsum("ij,ij->i", vectors[left], vectors[right])
-            linked = products / (norms[left] * norms[right]) >= min_cosine
-            left, right = left[linked], right[linked]
-            for earlier, earlier_budget in earlier_blocks:
-                missed = ((codes[left, earlier] - codes[right, earlier]) ** 2).sum(axis=1)
-                left, right = left[missed > earlier_budget], right[missed > earlier_budget]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            _unite(roots, left, right)
+    for pairs in join.pairs_in_range():
+        left, right = join.candidates(*pairs)
+        products = np.einsum("ij,ij->i", vectors[left], vectors[right])
+        linked = products / (norms[left] * norms[right]) >= budgets.min_cosine
+        left, right = left[linked], right[linked]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        _unite(roots, left, right)
     linked = links > 0
     return pa.table({"node": nodes[linked], "links": links[linked], "root": nodes[roots[linked]]})
 
 
+class _RangeJoin:
+    """The codes of one block's cell: of one tile, whose ``side`` is 0, or of two, at -1 and 1."""
+
+    def __init__(self, rows: pa.Table, budgets: _Budgets) -> None:
+        codes = _code_matrix(rows["code"])
+        self.block, self.whole_budget = rows["block"][0].as_py(), budgets.whole(codes.shape[1])
+        self.is_home, self.sides = rows["is_home"].to_numpy(), rows["side"].to_numpy()
+        self.blocks = [
+            (codes[:, columns].copy(), budget) for columns, budget in budgets.blocks(codes.shape[1])
+        ]
+        self.pairs_at_once = max(1, NUMBERS_AT_ONCE // codes.shape[1])
+
+    def pairs_in_range(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of rows within the block's budget, a few at a time. Guests meet only hosts.
+
+        The hosts are split into leaves, and each is compared with the later hosts and the guests
+        that lie within range of its bounding box.
+        """
+        codes, budget = self.blocks[self.block]
+        leaves = _leaves(codes, np.flatnonzero(self.is_home))
+        order = np.concatenate([*leaves, np.flatnonzero(~self.is_home)])
+        codes, sides = codes[order], self.sides[order]
+        # |a - b|^2 = |a|^2 - 2 a.b + |b|^2, written as one matrix product.
+        squares = (codes * codes).sum(axis=1, keepdims=True)
+        probes = np.hstack([-2 * codes, squares, np.ones_like(squares)]).T
+        targets = np.hstack([codes, np.ones_like(squares), squares])
+        axes, step = codes.T.copy(), NUMBERS_AT_ONCE // LEAF_ROWS
+
+        for first, end in pairwise(np.cumsum([0, *map(len, leaves)])):
+            box, later = axes[:, first:end], axes[:, first:]
+            gaps = later - later.clip(box.min(1, keepdims=True), box.max(1, keepdims=True))
+            near = first + np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= budget)
+            leaf, nearby = probes[:, first:end].copy(), targets.take(near, axis=0)
+            in_range = np.concatenate(
+                [
+                    start * (end - first) + np.flatnonzero(nearby[start:][:step] @ leaf <= budget)
+                    for start in range(0, len(near), step)
+                ]
+            )
+            for start in range(0, len(in_range), self.pairs_at_once):
+                right, left = np.divmod(in_range[start : start + self.pairs_at_once], end - first)
+                left, right = first + left, near[right]
+                is_wanted = (left < right) & (sides[left] == -sides[right])
+                yield order[left[is_wanted]], order[right[is_wanted]]
+
+    def candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those pairs in range that belong to this block, and whose whole codes allow a link.
+
+        A pair belongs to the first block whose budget it meets, so the blocks' results add up to
+        their union.
+        """
+        spent = np.zeros(len(left), np.float32)
+        for block, (codes, budget) in enumerate(self.blocks):
+            if len(left) == 0:
+                break
+            gaps = codes.take(left, axis=0) - codes.take(right, axis=0)
+            distances = np.einsum("ij,ij->i", gaps, gaps)
+            spent += distances
+            is_unclaimed = (distances > budget) | (block >= self.block)
+            kept = np.flatnonzero(is_unclaimed & (spent <= self.whole_budget))
+            left, right, spent = left[kept], right[kept], spent[kept]
+        return left, right
+
+
+def _leaves(codes: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """The rows in groups of up to ``LEAF_ROWS`` neighbours, by halving along the widest axis."""
+    if len(rows) <= LEAF_ROWS:
+        return [rows] if len(rows) else []
+    axes = codes.take(rows, axis=0).T.copy()
+    halves = np.array_split(rows[np.argsort(axes[axes.var(axis=1).argmax()])], 2)
+    return [leaf for half in halves for leaf in _leaves(codes, half)]
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of all pairs in place; every entry of ``roots`` stays its set's smallest."""
     while (apart := roots[left] != roots[right]).any():

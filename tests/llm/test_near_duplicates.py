@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boretrace.llm import near_duplicates
@@ -118,6 +119,40 @@ def test_fine_grids_and_small_tiles_give_the_same_groups(spark):
     assert sorted(found.collect()) == plain_cosine_groups(vectors)
 
 
+@pytest.fixture(scope="module")
+def borderline(spark) -> tuple[DataFrame, np.ndarray]:
+    """Pairs just above and just below a cosine of 0.9, and each vector's links among all pairs."""
+    generator = np.random.default_rng(5)
+    planes, _ = np.linalg.qr(generator.normal(size=(1500, 64, 2)))
+    angles = np.arccos(0.9 + generator.uniform(-1e-4, 1e-4, (1500, 1)))
+    turned = np.cos(angles) * planes[..., 0] + np.sin(angles) * planes[..., 1]
+    vectors = np.vstack([planes[..., 0], turned])
+    rows = list(enumerate(vectors.tolist()))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return table, (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+
+
+@pytest.mark.parametrize("budget_factor, least_recall", [(1.0, 1.0), (0.7, 0.9)])
+def test_recall_at_the_threshold_against_all_pairs(borderline, budget_factor, least_recall):
+    table, expected = borderline
+    groups = near_duplicates.cosine_groups(table, cell_rows=1500, budget_factor=budget_factor)
+    found = groups.toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert 0.4 < expected.mean() < 0.6
+    assert (found <= expected).all()
+    assert found.sum() >= least_recall * expected.sum()
+
+
+def test_a_dense_cluster_of_many_leaves_and_tiles_counts_each_link_once(spark):
+    generator = np.random.default_rng(6)
+    vectors = generator.normal(size=32) + 0.3 * generator.normal(size=(1200, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(enumerate(vectors.tolist()), ["vec_id", "embedding"])
+    groups = near_duplicates.cosine_groups(table, cell_rows=300, tile_rows=700)
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert expected.mean() > 300
+    assert groups.toArrow().sort_by("vec_id")["n_links"].to_pylist() == expected.tolist()
+
+
 def test_empty_tables_have_no_groups(spark, no_corpus):
     assert near_duplicates.simhash_near_duplicates(spark, no_corpus).collect() == []
     assert near_duplicates.embedding_near_duplicates(spark, no_corpus).collect() == []
