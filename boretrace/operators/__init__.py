@@ -1 +1 @@
-"""Windows and quantiles that stay distributed when one group holds much of the data."""
+"""Windows, quantiles and dominance counts that stay distributed when one group is very large."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from boretrace.functions.readings import CONTACT_N, LABELS, OVERHEAT_C, SETUP
 from boretrace.functions import student
+from boretrace.operators.dominance import count_dominating
 from boretrace.operators.skew import exact_quantiles, oversized_groups, window_columns
 from boretrace.plans.reports import MEASURES, measure_runs
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
@@ -411,7 +412,7 @@ def best_drilling_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find per specimen the settings that no other beats on force, heat and time together.
 
     A setting is a mode, a drill and a feed, and stands for its runs by their medians. It is beaten
-    by one that is worse in nothing and better in something. Only those summaries are compared.
+    by one that is worse in nothing and better in something. Settings are ranked, never paired.
     """
     ensure_checkpoint_dir(spark)
     runs = spark.read.schema(RUNS).parquet(f"{data_dir}/runs.parquet")
@@ -438,16 +439,8 @@ def best_drilling_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnsRenamed(names)
         .checkpoint()
     )
-
-    rivals = settings.select("specimen", F.array(*names.values()).alias("rival"))
-    own = F.array(*names.values())
-    is_no_worse = F.array_min(F.zip_with("rival", own, lambda theirs, ours: theirs <= ours))
-    return (
-        settings.join(rivals, "specimen")
-        .groupBy(settings.columns)
-        .agg(F.count_if(is_no_worse & (F.col("rival") != own)).alias("beaten_by"))
-        .withColumn("on_front", F.col("beaten_by") == 0)
-    )
+    counted = count_dominating(settings, ["specimen"], list(names.values()), "beaten_by")
+    return counted.withColumn("on_front", F.col("beaten_by") == 0)
 
 
 def plan_further_holes(spark: SparkSession, data_dir: str, wanted_margin: float = 0.1) -> DataFrame:
