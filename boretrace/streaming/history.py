@@ -15,9 +15,11 @@ from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import reduce
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from boretrace.operators.skew import oversized_groups, window_columns
 from boretrace.plans.sessions import session_signals
@@ -43,7 +45,6 @@ from boretrace.streaming.late_data import (
     Attempt,
     Trigger,
     at_once,
-    checkpoint_batch,
     period_folders,
     read_since,
     rows_since,
@@ -76,6 +77,14 @@ _RETIREMENT = ["launch_id", "first_at", "last_at", "longest_read", *_ZERO, *_LIS
 _STARTING = Lock()
 
 
+class _Parts(NamedTuple):
+    """The three kinds of rows in a micro-batch of ``with_launch_reports``."""
+
+    messages: DataFrame
+    reports: DataFrame
+    output: DataFrame
+
+
 def retire_stream_history(
     spark: SparkSession,
     data_dir: str,
@@ -166,10 +175,11 @@ def follow_launches(
     """
     spark = messages.sparkSession
     messages = messages.select(*MESSAGE, *messages.drop(*MESSAGE).columns)
+    staging_dir = new_shared_folder(spark, "micro-batch")
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        attempt, rows = Attempt(spark, state_dir, batch_id), checkpoint_batch(spark, rows)
-        batch = LaunchBatch(rows, attempt, tracker, tables_dir or state_dir, keeps_messages)
+        attempt, parts = Attempt(spark, state_dir, batch_id), _stage(spark, rows, staging_dir)
+        batch = LaunchBatch(parts, attempt, tracker, tables_dir or state_dir, keeps_messages)
         if batch.outline.reports:
             if update:
                 update(batch)
@@ -206,21 +216,20 @@ class LaunchBatch:
 
     def __init__(
         self,
-        rows: DataFrame,
+        parts: _Parts,
         attempt: Attempt,
         tracker: LaunchTracker,
         folder: str,
         keeps_messages: bool,
     ) -> None:
-        self.spark, self.attempt = rows.sparkSession, attempt
+        self.spark, self.attempt = parts.reports.sparkSession, attempt
         self._is_unstored, self._moves = keeps_messages, []
         self._live_dir, self._history_dir = f"{folder}/live_messages", f"{folder}/history"
         self._retirements_dir = f"{folder}/retirements"
 
-        report, output = F.col("report"), F.col("output")
+        fields = F.inline(F.array(F.from_json("report", tracker.REPORT)))
         reports = (
-            rows.where(report.isNotNull())
-            .select("launch_id", F.inline(F.array(F.from_json(report, tracker.REPORT))))
+            parts.reports.select("launch_id", fields)
             .fillna(False, ["is_newly_listed", "is_expired"])
             .withColumns(
                 {
@@ -245,18 +254,16 @@ class LaunchBatch:
             | {"longest_read": F.lit(MICROSECOND) * F.col("longest_read")}
         )
         self.launches = self.reports.where(F.col("has_news"))
-        self.output = rows.where(output.isNotNull()).select("output.*")
+        self.output = parts.output
 
-        messages = rows.where(report.isNull() & output.isNull()).drop("report", "output")
-        self._columns = messages.columns
+        messages, self._columns = parts.messages, parts.messages.columns
         if self.outline.has_repeats:
             messages = _without_ranges(messages, reports.select("launch_id", F.inline("known")))
-        self._delivered = _placed(messages)
-        self.messages = self._delivered.dropDuplicates(MESSAGE)
+        self._delivered, self.messages = messages, _each_once(messages)
 
     def messages_of(self, launches: DataFrame) -> DataFrame:
         """The ``messages`` of these launches. Those of others are not shuffled."""
-        return self._delivered.join(launches, "launch_id", "left_semi").dropDuplicates(MESSAGE)
+        return _each_once(self._delivered.join(launches, "launch_id", "left_semi"))
 
     def read_messages(self, spans: DataFrame) -> DataFrame:
         """The messages of earlier batches, as ``read_since`` gives them, from both tables.
@@ -371,7 +378,8 @@ class LaunchBatch:
             .where(F.col("batch_id") < self.attempt.batch_id)
             .join(self._if_few(reports).select("launch_id"), "launch_id", "left_semi")
         )
-        if entries.isEmpty():
+        # A launch is often entered a batch before its timer fires, so then asking is not worth it.
+        if not self.outline.has_expired and entries.isEmpty():
             return None
 
         zero = F.when(F.col("zero_seq").isNotNull(), F.struct(*_ZERO))
@@ -424,6 +432,30 @@ class LaunchBatch:
         )
 
 
+def _stage(spark: SparkSession, rows: DataFrame, folder: str) -> _Parts:
+    """Run a stateful micro-batch exactly once, and hand its rows to the job's own session.
+
+    Each kind of rows gets its own files, so a later step reads only the rows and columns it needs.
+    They take the place of the batch before, so the folder does not grow while the stream runs.
+    """
+    part = (
+        F.when(F.col("report").isNotNull(), "reports")
+        .when(F.col("output").isNotNull(), "output")
+        .otherwise("messages")
+    )
+    (
+        rows.withColumn("part", part)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("part")
+        .parquet(folder)
+    )
+    messages, reports, output = (
+        read_folders(spark, folder, [f"part={name}"], rows.schema) for name in _Parts._fields
+    )
+    return _Parts(messages.drop("report", "output"), reports, output.select("output.*"))
+
+
 def _outline(reports: DataFrame) -> Row:
     """What decides which steps a batch needs. Times are in microseconds."""
     length, watermark = PERIOD_S * 1_000_000, F.col("watermark")
@@ -449,6 +481,16 @@ def _outline(reports: DataFrame) -> Row:
     )
 
 
+def _each_once(messages: DataFrame) -> DataFrame:
+    """The messages without their repeats, and with their places.
+
+    Repeats are exact, so texts and lists can be part of the key, which lets Spark hash the rows
+    instead of sorting them twice. Floats stay out of it, since a key's -0.0 would become 0.0.
+    """
+    key = [x.name for x in messages.schema if not isinstance(x.dataType, FractionalType)]
+    return _placed(messages.dropDuplicates(key))
+
+
 def _placed(messages: DataFrame) -> DataFrame:
     """Add the messages' places in ``live_messages``. Signals lie in no period."""
     time = F.when(F.col("feed") != "control_signals", F.col("arrived_at"))
