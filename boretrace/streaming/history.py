@@ -55,6 +55,7 @@ from boretrace.streaming.launches import (
     LATENESS,
     MICROSECOND,
     LaunchTracker,
+    allowed_lead,
     from_micros,
     with_launch_reports,
 )
@@ -109,7 +110,8 @@ def retire_stream_history(
         for name in FEEDS
     ]
     stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
-    follow_launches(stream, LaunchTracker(lateness), state_dir, trigger, tables_dir=output_dir)
+    tracker = LaunchTracker(lateness, lead=allowed_lead(spark))
+    follow_launches(stream, tracker, state_dir, trigger, tables_dir=output_dir)
 
     live, history = (
         spark.read.schema(stream.schema)
@@ -466,7 +468,7 @@ def _outline(reports: DataFrame) -> Row:
         .agg(
             F.count("*").alias("reports"),
             F.max(watermark).alias("watermark"),
-            F.max(F.greatest(watermark, "last_at")).alias("clock"),
+            F.max(F.greatest(watermark, "clock")).alias("clock"),
             F.min("last_at").alias("least_last_at"),
             F.min(F.when(~F.col("was_retired"), F.col("last_at"))).alias("least_live_last_at"),
             F.max("last_at").alias("most_last_at"),

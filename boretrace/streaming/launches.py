@@ -5,6 +5,10 @@ delivered. Messages in order only lengthen a stretch, so the state grows with th
 the messages. The stretches tell repeats from news, and give the launch's span and its zero. An
 event-time timer drops the state once the launch has been silent for longer than the *lateness*.
 
+Silence is measured on the stream's *clock*: the latest message of any launch. That clock never goes
+back, so one rig whose date is years ahead would retire all launches for good. Setting
+``spark.boretrace.mostHoursAhead`` keeps messages from further in the future from moving it.
+
 Within tasks all times are whole microseconds since 1970.
 """
 
@@ -19,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
@@ -27,6 +31,7 @@ from pyspark.sql.types import StructType
 
 LATENESS = timedelta(days=7)
 MICROSECOND = timedelta(microseconds=1)
+MOST_AHEAD_SETTING = "spark.boretrace.mostHoursAhead"
 
 # In the order in which messages of one instant take effect.
 FEEDS = ("control_signals", "feed_packets", "force_readings", "temp_readings")
@@ -79,6 +84,12 @@ def from_micros(micros: str) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.lit(MICROSECOND) * F.col(micros)
 
 
+def allowed_lead(spark: SparkSession) -> timedelta | None:
+    """How far ahead of its batch a message may be stamped and move the clock; None for no limit."""
+    hours = spark.conf.get(MOST_AHEAD_SETTING, None)
+    return None if hours is None else timedelta(hours=float(hours))
+
+
 def join_stretches(stretches: np.ndarray) -> np.ndarray:
     """The fewest stretches that hold the same messages, ordered by feed and ``seq``."""
     joined = [stretches[:0]]
@@ -98,19 +109,22 @@ class LaunchTracker(StatefulProcessor):
 
     A report has the ``FACTS``. One on messages says from when on results can have changed, as
     ``news_at``: the earliest new message, or the launch's first if its zero or its listing is new.
-    It also names the ``known`` ranges that the batch repeats. The last one ``is_expired``, and has
-    all ranges that were ``received``.
+    It also names the ``known`` ranges that the batch repeats, and how far the launch moves the
+    ``clock``. The last one ``is_expired``, and has all ranges that were ``received``.
     """
 
     REPORT = (
         f"{FACTS}, watermark long, news_at long, is_newly_listed boolean, known {RANGES},"
-        f" is_expired boolean, received {RANGES}"
+        f" clock long, is_expired boolean, received {RANGES}"
     )
     OUTPUT = "launch_id long, report string"
 
-    def __init__(self, lateness: timedelta = LATENESS, most_messages: int = 0) -> None:
+    def __init__(
+        self, lateness: timedelta = LATENESS, most_messages: int = 0, lead: timedelta | None = None
+    ) -> None:
         """Up to ``most_messages`` of a launch and batch reach ``on_news`` one by one."""
         self.lateness, self.most_messages = lateness // MICROSECOND, most_messages
+        self.lead = None if lead is None else lead // MICROSECOND
         self.output = StructType.fromDDL(self.OUTPUT)
         self.launch_schema = StructType.fromDDL(
             "stretches binary, logger string, echo boolean, rig_id string, started_at long,"
@@ -135,6 +149,7 @@ class LaunchTracker(StatefulProcessor):
             "watermark": timerValues.getCurrentWatermarkInMs(),
             "is_newly_listed": old.logger is None and launch.logger is not None,
             "known": _ranges(known),
+            "clock": self._clock(received if self.lead is None else new, timerValues),
         }
         news_at, logged = int(fresh["arrived_at"].min()) if len(fresh) else None, None
         has_new_zero = news_at is not None and report.get("read_at", news_at - 1) >= news_at
@@ -209,6 +224,13 @@ class LaunchTracker(StatefulProcessor):
                 facts["zero_counts"] = int(first["value"])
         return facts
 
+    def _clock(self, stretches: np.ndarray, times: TimerValues) -> int | None:
+        """When the last of these messages came, unless that lies too far ahead to be believed."""
+        if len(stretches) == 0:
+            return None
+        last_at, now = int(stretches["last_at"].max()), 1000 * times.getCurrentProcessingTimeInMs()
+        return last_at if self.lead is None or last_at <= now + self.lead else None
+
     def _expiry(self, launch: Launch, facts: dict) -> int:
         """The last watermark at which the launch is still live."""
         return facts.get("last_at", launch.started_at) + self.lateness
@@ -245,7 +267,11 @@ def with_launch_reports(
     read_us = arrived_at - to_micros("asked_at") if "asked_at" in messages.columns else missing
     value, other = (*numbers, missing, missing)[:2]
     feed = F.coalesce(*[F.when(F.col("feed") == name, code) for code, name in enumerate(FEEDS)])
-    clock = F.timestamp_millis(F.least(F.greatest("last_at", F.lit(0)), F.lit(_LAST_WATERMARK)))
+    believed = F.col("last_at")
+    if tracker.lead is not None:
+        # In a stream the current time is that of the batch, also when it is replayed.
+        believed = F.when(believed <= F.unix_micros(F.current_timestamp()) + tracker.lead, believed)
+    clock = F.timestamp_millis(F.least(F.greatest(believed, F.lit(0)), F.lit(_LAST_WATERMARK)))
     packed = (
         messages.select(
             "launch_id",

@@ -116,9 +116,14 @@ class SessionLogger(LaunchTracker):
     )
 
     def __init__(
-        self, loggers: Collection[str], only_echo: bool, lateness: timedelta, most_messages: int
+        self,
+        loggers: Collection[str],
+        only_echo: bool,
+        lateness: timedelta,
+        most_messages: int,
+        lead: timedelta | None = None,
     ) -> None:
-        super().__init__(lateness, most_messages)
+        super().__init__(lateness, most_messages, lead)
         self.loggers, self.only_echo = loggers, only_echo
         self.schemas = {name: StructType.fromDDL(ddl) for name, ddl in _STATE_SCHEMAS.items()}
 

@@ -63,7 +63,7 @@ from boretrace.streaming.late_data import (
     rows_since,
     with_places,
 )
-from boretrace.streaming.launches import LATENESS, from_micros, to_micros
+from boretrace.streaming.launches import LATENESS, allowed_lead, from_micros, to_micros
 from boretrace.streaming.logger_state import ERRORS, MOST_MESSAGES, NEVER, SessionLogger
 
 LOGGERS = ("constant", "regulation")
@@ -605,7 +605,7 @@ def _follow_sessions(
     sparse_tables = [f"{output_dir}/{name}" for name in ("events", "session_features")]
     follow_launches(
         stream,
-        SessionLogger(loggers, only_echo, lateness, most_messages),
+        SessionLogger(loggers, only_echo, lateness, most_messages, allowed_lead(spark)),
         state_dir,
         trigger,
         update,

@@ -31,7 +31,7 @@ from boretrace.streaming.late_data import (
     read_since,
     with_places,
 )
-from boretrace.streaming.launches import LATENESS, LaunchTracker
+from boretrace.streaming.launches import LATENESS, LaunchTracker, allowed_lead
 
 RATE_WINDOW_S = 10
 CLEAR_BELOW_C = 45.0
@@ -213,7 +213,7 @@ def _watch(
     """``follow_launches`` for a monitor, which has nothing to update in a batch without news."""
     follow_launches(
         stream,
-        LaunchTracker(lateness),
+        LaunchTracker(lateness, lead=allowed_lead(stream.sparkSession)),
         state_dir,
         trigger,
         lambda batch: update(batch) if batch.outline.has_news else None,

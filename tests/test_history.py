@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from boretrace.streaming import history, late_data
+from boretrace.streaming.launches import MOST_AHEAD_SETTING
 from tests.support import OFF, ON, assert_same_rows, at, message, records, stated, write_tables
 
 DAY = 86_400
@@ -49,6 +50,22 @@ def test_launches_are_retired_and_revived_exactly_and_a_stop_loses_nothing(
     assert sorted(keys.collect()) == [(1,), (3,)]
 
 
+def test_a_date_far_ahead_counts_as_a_message_but_retires_nobody(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set(MOST_AHEAD_SETTING, 24)
+    days = [datetime(2020, 1, 1), datetime(2020, 1, 5), datetime(2020, 1, 9), datetime(2200, 1, 1)]
+    forces = [force(launch, 1, 0) | {"arrived_at": day} for launch, day in enumerate(days, 1)]
+    data_dir = write_tables(tmp_path / "in", {"force_readings": forces})
+
+    result = history.retire_stream_history(session, data_dir, f"{tmp_path}/out")
+    found = sorted(result.select("launch_id", "state", "live_messages").collect())
+    assert found == [(1, "retired", 0), (2, "live", 1), (3, "live", 1), (4, "live", 1)]
+    state = session.read.format("statestore").option("stateVarName", "launch")
+    keys = state.load(f"{tmp_path}/out/state/progress").select("key.launch_id")
+    assert sorted(keys.collect()) == [(2,), (3,), (4,)]
+
+
 def test_a_message_stamped_1970_makes_a_batch_ask_only_for_folders_that_exist(
     spark, tmp_path, monkeypatch
 ):
