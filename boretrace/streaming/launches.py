@@ -157,7 +157,7 @@ class LaunchTracker(StatefulProcessor):
             news_at = report.get("first_at")
         if news_at is not None:
             report["news_at"] = news_at
-            logged = self.on_news(fresh, self._facts(old), report)
+            logged = self.on_news(fresh, received, self._facts(old), report)
         if old.wake_at is not None:
             self.handle.deleteTimer(old.wake_at)
         self._keep(launch, report, not_before=1)
@@ -186,7 +186,9 @@ class LaunchTracker(StatefulProcessor):
         """Whether the job has a use for the launch; None while that is not known."""
         return True
 
-    def on_news(self, fresh: np.ndarray, old: dict, report: dict) -> dict | None:
+    def on_news(
+        self, fresh: np.ndarray, received: np.ndarray, old: dict, report: dict
+    ) -> dict | None:
         """For subclasses: add to the report, and return the columns of any further output rows."""
 
     def on_timer(self, report: dict) -> None:

@@ -3,7 +3,11 @@
 The feeds are delivered independently, so one of them always lags a little. The state therefore
 holds a launch's messages of the last ``SETTLING`` time. Everything before that *horizon* is boiled
 down to what the session under way still needs: its number of rows, the forces that started its
-clocks, and a feed value that no force has taken yet. Signals are folded in one at a time.
+clocks, and a feed value that no force has taken yet.
+
+Signals are folded in one at a time and then forgotten. Only while a signal's number is missing does
+the state keep an *anchor*, the effects from before the gap, and a bounded list of the signals since.
+If the missing one comes, they are folded again from there.
 
 From this alone a batch gets its log rows and console lines. For news from before the horizon the
 report asks the job to ``redo`` the launch from its stored messages, and keeps asking until the
@@ -35,25 +39,34 @@ from boretrace.streaming.launches import (
 SETTLING = timedelta(minutes=1)
 # A launch with more messages in one batch is logged by many tasks, from the stored messages.
 MOST_MESSAGES = 100_000
+# The state can take a signal that so many others have overtaken. After a still later one it no
+# longer knows the sessions, and the launch is logged from its stored messages until it is retired.
+REFOLDED_SIGNALS = 1_000
 
 NEVER = 2**62
 _TAIL_US, _SETTLING_US = TAIL // MICROSECOND, SETTLING // MICROSECOND
 # An OFF's row comes after the readings of its instant.
 _MARKER = TEMPERATURE + 1
 
+_EFFECTS = (
+    "effects array<struct<seq: long, effect_at: long, is_on: boolean, was_on: boolean,"
+    " session_no: long>>"
+)
 _STATE_SCHEMAS = {
-    "sessions": "effects array<struct<seq: long, effect_at: long, is_on: boolean, was_on: boolean,"
-    " session_no: long>>",
+    "sessions": _EFFECTS,
     "origin": "horizon long, is_sure boolean, row_count long, origin_ats array<long>",
     "latch": "packet_at long, feed_mm_s double",
     "recent": "messages binary",
     "console": "printed_until long, alarm long",
+    "anchor": f"{_EFFECTS}, signals_since long",
     "signals": "seq long, arrived_at long, is_on boolean",
 }
 
 # A console line: its kind, its number and its time. Errors are never held back.
 Event = tuple[str, int, int]
 ERRORS = ("refused", "bad_packet")
+# An ON or OFF as it came: its number, its arrival, and whether it is an ON.
+Signal = tuple[int, int, bool]
 
 
 class Effect(NamedTuple):
@@ -122,9 +135,10 @@ class SessionLogger(LaunchTracker):
         lateness: timedelta,
         most_messages: int,
         lead: timedelta | None = None,
+        refolded_signals: int = REFOLDED_SIGNALS,
     ) -> None:
         super().__init__(lateness, most_messages, lead)
-        self.loggers, self.only_echo = loggers, only_echo
+        self.loggers, self.only_echo, self.refolded_signals = loggers, only_echo, refolded_signals
         self.schemas = {name: StructType.fromDDL(ddl) for name, ddl in _STATE_SCHEMAS.items()}
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -134,7 +148,7 @@ class SessionLogger(LaunchTracker):
         self.latch = handle.getValueState("latch", self.schemas["latch"])
         self.recent = handle.getValueState("recent", self.schemas["recent"])
         self.console = handle.getValueState("console", self.schemas["console"])
-        # Only appended to, unless a signal comes after one with a higher number.
+        self.anchor = handle.getValueState("anchor", self.schemas["anchor"])
         self.signals = handle.getListState("signals", self.schemas["signals"])
 
     def wants(self, launch: Launch) -> bool | None:
@@ -142,7 +156,9 @@ class SessionLogger(LaunchTracker):
             return None
         return launch.logger in self.loggers and bool(launch.echo or not self.only_echo)
 
-    def on_news(self, fresh: np.ndarray, old: dict, report: dict) -> dict | None:
+    def on_news(
+        self, fresh: np.ndarray, received: np.ndarray, old: dict, report: dict
+    ) -> dict | None:
         is_joined = fresh["last_seq"] > fresh["seq"]
         may_be_torn = _is_torn(fresh) | (is_joined & (fresh["feed"] == PACKET))
         report["has_torn_packets"] = bool(may_be_torn.any())
@@ -153,13 +169,18 @@ class SessionLogger(LaunchTracker):
         settled = Settled(*origin, latch=self.latch.get())
         recent = np.frombuffer(*(self.recent.get() or (b"",)), STRETCH)
         messages = _in_order(np.concatenate([recent, fresh]))
-        if is_joined.any() or len(messages) > self.most_messages:
-            has_lost_signals = (fresh["feed"][is_joined] == SIGNAL).any()
-            horizon = NEVER if has_lost_signals else max(horizon, last_at + 1)
+        old_effects, signals = self._effects(), _signals_of(fresh)
+        is_refolded, effects = _is_late(signals, old_effects), None
+        if horizon < NEVER and SIGNAL not in fresh["feed"][is_joined]:
+            effects = old_effects
+            if SIGNAL in fresh["feed"]:
+                effects = self._fold(old_effects, signals, _lacks_signals(received), horizon)
+        if effects is None:
+            effects, horizon = [], NEVER
+        elif is_joined.any() or len(messages) > self.most_messages:
+            horizon = max(horizon, last_at + 1)
         settled = settled._replace(is_sure=settled.is_sure and news_at >= horizon)
 
-        old_effects = self._effects()
-        effects, is_refolded = self._fold(old_effects, fresh) if horizon < NEVER else ([], False)
         sessions = sessions_of(effects)
         current = [session for session in sessions if session.end_at >= news_at]
         needs_past = any(session.start_at < horizon for session in current)
@@ -216,27 +237,41 @@ class SessionLogger(LaunchTracker):
         return (self.console.get() or (None, None))[1]
 
     def _effects(self) -> list[Effect]:
-        """The stored effects: those of the sessions that reach the horizon, and the last."""
+        """The effects that were still needed after the batch before."""
         (effects,) = self.sessions.get() or ([],)
         return [Effect(*effect) for effect in effects]
 
-    def _fold(self, effects: list[Effect], fresh: np.ndarray) -> tuple[list[Effect], bool]:
-        """The effects with the new signals, and whether one was late, which takes all of them."""
-        own = _in_order(fresh[(fresh["feed"] == SIGNAL) & ~np.isnan(fresh["value"])])
-        signals = [(int(x["seq"]), int(x["arrived_at"]), bool(x["value"])) for x in own]
-        if signals:
+    def _fold(
+        self, effects: list[Effect], signals: list[Signal], has_gap: bool, horizon: int
+    ) -> list[Effect] | None:
+        """The effects with the new signals; None if one of them belongs before the anchor."""
+        stored = self.anchor.get()
+        anchor, count = ([Effect(*x) for x in stored[0]], stored[1]) if stored else (effects, 0)
+        if _is_late(signals, anchor):
+            return None
+        is_late, count = _is_late(signals, effects), count + len(signals)
+        is_full = has_gap and count > 2 * self.refolded_signals
+        since = sorted([*map(tuple, self.signals.get()), *signals]) if is_late or is_full else []
+        effects = fold_signals(anchor, since) if is_late else fold_signals(effects, signals)
+
+        if is_full:
+            count = self.refolded_signals
+            anchor = _still_needed(fold_signals(anchor, since[:-count]), horizon)
+            self.signals.put(since[-count:])
+        elif has_gap and signals:
             self.signals.appendList(signals)
-            if effects and signals[0][0] < effects[-1].seq:
-                return fold_signals([], sorted(map(tuple, self.signals.get()))), True
-        return fold_signals(effects, signals), False
+        if has_gap:
+            self.anchor.update((list(map(tuple, anchor)), count))
+        elif stored:
+            self.anchor.clear()
+            self.signals.clear()
+        return effects
 
     def _store(
         self, effects: list[Effect], messages: np.ndarray, horizon: int, settled: Settled
     ) -> None:
         """Keep what lies at or after the new horizon, and what is settled before it."""
-        under_way = {x.number for x in sessions_of(effects) if x.end_at >= horizon}
-        kept = [x for x in effects[:-1] if x.effect_at >= horizon or x.session_no in under_way]
-        self.sessions.update(([tuple(effect) for effect in kept + effects[-1:]],))
+        self.sessions.update((list(map(tuple, _still_needed(effects, horizon))),))
         self.origin.update((horizon, settled.is_sure, settled.row_count, list(settled.origin_ats)))
         self.recent.update((messages[messages["arrived_at"] >= horizon].tobytes(),))
         if settled.latch:
@@ -266,7 +301,7 @@ class SessionLogger(LaunchTracker):
         self.console.update((printed_until, min(waiting, default=None)))
 
 
-def fold_signals(effects: list[Effect], signals: Iterable[tuple[int, int, bool]]) -> list[Effect]:
+def fold_signals(effects: list[Effect], signals: Iterable[Signal]) -> list[Effect]:
     """Add signals to the effects. Each waits for the one before, and for its tail after an OFF."""
     effects = list(effects)
     for seq, arrived_at, is_on in signals:
@@ -392,6 +427,29 @@ def _output_columns(logs: list[dict[str, np.ndarray]], report: dict) -> dict | N
     }
 
 
+def _signals_of(messages: np.ndarray) -> list[Signal]:
+    """The ONs and OFFs among the messages, each once and in order."""
+    own = _in_order(messages[(messages["feed"] == SIGNAL) & ~np.isnan(messages["value"])])
+    return [(int(x["seq"]), int(x["arrived_at"]), bool(x["value"])) for x in own]
+
+
+def _lacks_signals(received: np.ndarray) -> bool:
+    """Whether a signal with a lower number than the highest so far can still come."""
+    return bool((received["seq"][received["feed"] == SIGNAL] > 1).any())
+
+
+def _is_late(signals: list[Signal], effects: list[Effect]) -> bool:
+    """Whether one of the signals belongs before the last of the effects."""
+    return bool(signals and effects) and signals[0][0] < effects[-1].seq
+
+
+def _still_needed(effects: list[Effect], horizon: int) -> list[Effect]:
+    """The effects from the horizon on, those of the sessions that reach it, and the last."""
+    under_way = {x.number for x in sessions_of(effects) if x.end_at >= horizon}
+    kept = [x for x in effects[:-1] if x.effect_at >= horizon or x.session_no in under_way]
+    return kept + effects[-1:]
+
+
 def _is_overtaken(effects: list[Effect], facts: dict, news_at: int) -> bool:
     """Whether a launch may have written rows or errors that the news can change."""
     ends = [

@@ -7,7 +7,8 @@ seconds. ``test_streaming`` and ``test_history`` run them in Spark.
 import json
 import math
 import pickle
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from random import Random
 from types import SimpleNamespace
@@ -45,11 +46,17 @@ class OneLaunch:
         return SimpleNamespace(
             get=lambda: self.reads.update([name]) or self.state.get(name),
             update=lambda value: self.state.update({name: value}),
-            appendList=lambda values: self.state.setdefault(name, []).extend(values),
             clear=lambda: self.state.pop(name, None),
         )
 
-    getListState = getValueState
+    def getListState(self, name: str, schema: object) -> SimpleNamespace:
+        value = self.getValueState(name, schema)
+        return SimpleNamespace(
+            get=lambda: iter(value.get() or ()),
+            put=value.update,
+            appendList=lambda values: self.state.setdefault(name, []).extend(values),
+            clear=value.clear,
+        )
 
     def deliver(self, messages: list[tuple], logger: str | None = None) -> tuple[dict, list]:
         """The report and the log rows for a batch of messages, and perhaps the listing."""
@@ -74,6 +81,13 @@ def processor(spark):
     return SessionLogger(["constant", "regulation"], False, timedelta(days=7), most_messages=400)
 
 
+@pytest.fixture(scope="module")
+def forgetful(spark):
+    """A processor that can fold only the last four to eight signals again."""
+    loggers = ["constant", "regulation"]
+    return SessionLogger(loggers, False, timedelta(days=7), most_messages=400, refolded_signals=4)
+
+
 def message(feed: int, seq: int, seconds: float, value: float, other=4, read_s=0.0) -> tuple:
     at = round(seconds * SECOND)
     return feed, seq, seq, at, at, round(read_s * SECOND), value, other
@@ -152,6 +166,33 @@ def events_of(report: dict, only_news: bool = False) -> list[tuple]:
     return [(event["kind"], event["item_no"], event["printed_at"]) for event in events]
 
 
+def follow(launch: OneLaunch, batches: Iterable[list[tuple]], logger: str) -> Iterator[str]:
+    """Deliver the batches, hold the log against the plain one after each, and name its path."""
+    so_far, log, events = [], [], []
+    for batch in batches:
+        report, rows = launch.deliver(batch, logger)
+        so_far += batch
+        expected_log, expected_events = plain_logger(so_far, logger == "regulation")
+        news_at, news = report.get("news_at"), events_of(report, only_news=True)
+        if report.get("redo"):
+            rows = [row for row in expected_log if row[2] >= news_at]
+            news = [event for event in expected_events if event[2] >= news_at]
+        if report.get("rewinds"):
+            log = [row for row in log if row[2] < news_at]
+        if report.get("retracts"):
+            events = [event for event in events if event[2] < news_at]
+        log, events = log + rows, events + news
+        assert (log, sorted(events)) == (expected_log, sorted(expected_events))
+        yield next((x for x in ("redo", "rewinds") if report.get(x)), "appends")
+
+
+def session(number: int) -> list[tuple]:
+    """The ON, the OFF and three forces of one of many sessions that are 20 seconds apart."""
+    start = 20 * number
+    signals = [message(SIGNAL, 2 * number + n + 1, start + 3 * n, 1 - n) for n in (0, 1)]
+    return signals + [message(FORCE, 3 * number + n + 1, start + 8 * n, -n) for n in range(3)]
+
+
 @pytest.mark.parametrize("lag_s, late_share", [(0, 0), (25, 0), (5, 0.01)])
 def test_after_every_batch_the_log_is_that_of_all_messages_so_far(processor, lag_s, late_share):
     taken = Counter()
@@ -163,22 +204,8 @@ def test_after_every_batch_the_log_is_that_of_all_messages_so_far(processor, lag
             for repeat_s in [0, random.uniform(0, 200)][: 1 + (random.random() < 0.1)]:
                 batches.setdefault((own[3] / SECOND + delay_s + repeat_s) // 10, []).append(own)
 
-        launch, so_far, log, events = OneLaunch(processor), [], [], []
-        for _, batch in sorted(batches.items()):
-            report, rows = launch.deliver(random.sample(batch, len(batch)), logger)
-            so_far += batch
-            expected_log, expected_events = plain_logger(so_far, logger == "regulation")
-            news_at, news = report.get("news_at"), events_of(report, only_news=True)
-            if report.get("redo"):
-                rows = [row for row in expected_log if row[2] >= news_at]
-                news = [event for event in expected_events if event[2] >= news_at]
-            if report.get("rewinds"):
-                log = [row for row in log if row[2] < news_at]
-            if report.get("retracts"):
-                events = [event for event in events if event[2] < news_at]
-            log, events = log + rows, events + news
-            assert (log, sorted(events)) == (expected_log, sorted(expected_events))
-            taken[next((x for x in ("redo", "rewinds") if report.get(x)), "appends")] += 1
+        shuffled = [random.sample(batch, len(batch)) for _, batch in sorted(batches.items())]
+        taken.update(follow(OneLaunch(processor), shuffled, logger))
     assert taken["appends"] and taken["rewinds"] and bool(taken["redo"]) == bool(late_share)
     # In order, only an OFF that a tail holds up writes a row ahead of the messages to come.
     assert lag_s or taken["appends"] > 4 * taken["rewinds"]
@@ -187,17 +214,54 @@ def test_after_every_batch_the_log_is_that_of_all_messages_so_far(processor, lag
 def test_the_thousandth_session_costs_what_the_tenth_did(processor):
     launch, sizes = OneLaunch(processor), []
     for number in range(1000):
-        start = 20 * number
-        signals = [message(SIGNAL, 2 * number + n + 1, start + 3 * n, 1 - n) for n in (0, 1)]
-        forces = [message(FORCE, 3 * number + n + 1, start + 8 * n, -n) for n in range(3)]
-        report, rows = launch.deliver(signals + forces, "regulation")
+        report, rows = launch.deliver(session(number), "regulation")
         assert not report["rewinds"]
         assert [row[:2] for row in rows] == [(number + 1, row_no) for row_no in (1, 2, 3)]
-        sizes.append(len(pickle.dumps({**launch.state, "signals": None})))
+        sizes.append(len(pickle.dumps(launch.state)))
     assert launch.reads["signals"] == 0
     assert max(sizes[10:]) < 1.2 * min(sizes[10:])
 
 
+def test_a_signal_that_never_comes_leaves_the_state_level(forgetful):
+    launch, kept = OneLaunch(forgetful), []
+    batches = [session(0), session(1)[1:], *map(session, range(2, 60))]
+    for path in follow(launch, batches, "regulation"):
+        assert path == "appends"
+        kept.append(len(launch.state.get("signals", ())) + len(launch.state.get("anchor", [()])[0]))
+    assert max(kept[30:]) <= max(kept[:30]) <= 12
+
+
+def test_a_late_signal_is_folded_in_and_frees_the_signals_since(forgetful):
+    launch, (late, *rest) = OneLaunch(forgetful), session(1)
+    batches = [session(0), rest, session(2), [late], session(3)]
+    paths = list(follow(launch, batches, "regulation"))
+    assert paths == ["appends"] * 3 + ["rewinds", "appends"]
+    assert not {"anchor", "signals"} & launch.state.keys()
+
+
+def test_a_signal_from_before_the_anchor_leaves_the_launch_to_its_stored_messages(forgetful):
+    late, *rest = session(1)
+    batches = [session(0), rest, *map(session, range(2, 12)), [late], session(12), session(13)]
+    paths = list(follow(OneLaunch(forgetful), batches, "constant"))
+    assert paths == ["appends"] * 12 + ["redo"] * 3
+
+
+def test_signals_that_overtake_each_other_give_the_plain_log(forgetful):
+    taken = Counter()
+    for seed in range(24):
+        random, seconds, batches = Random(seed), 0, defaultdict(list)
+        for seq in range(1, 50):
+            seconds += random.choice([0, 0.5, 3, 11, 20])
+            delay_s = random.choice([0] * 12 + [15, 30, 45, 150])
+            signal = message(SIGNAL, seq, seconds, random.choice([1, 1, 0, 0, math.nan]))
+            batches[(seconds + delay_s) // 20].append(signal)
+        for seq in range(1, 150):
+            batches[3 * seq // 20].append(message(FORCE, seq, 3 * seq, -seq))
+        in_order = [batches[number] for number in sorted(batches)]
+        taken.update(follow(OneLaunch(forgetful), in_order, ("constant", "regulation")[seed % 2]))
+    assert taken.keys() == {"appends", "rewinds", "redo"}
+
+
 def test_a_session_is_closed_after_its_tail_by_a_force_or_by_the_timer(processor):
     launch = OneLaunch(processor)
     signals = [message(SIGNAL, seq, seconds, seq % 2) for seq, seconds in enumerate([1, 3, 5], 1)]
