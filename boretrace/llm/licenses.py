@@ -111,14 +111,15 @@ TEMPLATES = (*BASE_PHRASES, *LICENSE_NAMES, *LICENSE_NOTICES)
 
 # The templates are broadcast, so more words than this in all of them are refused.
 MOST_TEMPLATE_WORDS = 200_000
-# A vote brings this many words beyond its own along, so that no text is shuffled or read twice.
-CONTEXT_WORDS = 9
+# Votes bring the words between them along, so that no text is shuffled or read twice. This is the
+# most that one brings from either side: enough for twenty edits in a row without a vote among them.
+CONTEXT_WORDS = 60
 
 # Words are compared by letting one character from here on stand for each word of the template.
 _FIRST_LETTER = 0x20000
 _TEMPLATES = (
     "array<struct<template: int, label: string, wording: array<string>, letters: array<string>,"
-    " gram_size: int, slack: int, least_votes: int>>"
+    " gram_size: int, slack: int, reach: int, least_votes: int>>"
 )
 _DOCUMENT = ["doc_id", "version", "n_words"]
 
@@ -157,15 +158,16 @@ def find_licenses(
     one's ``label``, and a ``similarity``: 1 less the edit distance in words over the template's
     length. A template without tolerance is found at every place, overlapping ones too.
 
-    Votes come from runs of ``gram_words``, or from the whole of a shorter template. A diagonal
-    that is the strongest within its template's allowed edits, the first if they tie, takes the
-    votes of those neighbours. Each edit spoils at most one vote per word of a run, which gives the
-    least number of votes. The span from the first vote to the last is verified; words that lie
-    more than ``CONTEXT_WORDS`` behind every vote count as changed.
+    Votes come from runs of ``gram_words``, or from shorter ones if a template's allowed edits could
+    spoil all those. A diagonal that is the strongest within the allowed edits, the first if they
+    tie, takes the votes of those neighbours. Each edit spoils at most one vote per word of a run,
+    which gives the least number of votes. Their span is widened to the template's ends, no further
+    than lowers the distance, and verified. Words that lie more than ``CONTEXT_WORDS`` beyond a vote
+    count as changed, which cannot happen within a match of the built-in templates.
 
-    Null and empty texts have no words. Rows that are equal in id and text are one document, and
-    other rows with one id, or none, are scanned each for itself. Other columns are ignored, and an
-    empty table gives no rows.
+    Null and empty texts have no words, and long ones are scanned whole. Rows that are equal in id
+    and text are one document, and other rows with one id, or none, are scanned each for itself.
+    Other columns are ignored, and an empty table gives no rows.
     """
     described = _describe(templates, gram_words)
     known = documents.sparkSession.range(1, numPartitions=1).select(
@@ -180,13 +182,20 @@ def find_licenses(
     template_grams = (
         known.withColumn("words", F.col("wording"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.size(words) - F.col("gram_size"))))
-        .select(own_hash.alias("gram"), template, position.alias("place"))
+        .select(
+            own_hash.alias("gram"),
+            template,
+            "gram_size",
+            "reach",
+            position.alias("place"),
+            F.get(words, position - 1).alias("word_before"),
+            F.get(words, position + F.col("gram_size")).alias("word_after"),
+        )
     )
 
     # Behind a generator the text is hashed and split once, and not again for every vote.
     text = F.coalesce("text", F.lit(""))
     document = F.struct("doc_id", F.xxhash64(text).alias("version"), words_of(text).alias("words"))
-    context = F.slice(words, position + 1, gram_words + CONTEXT_WORDS).alias("words")
     diagonals = (
         documents.select(F.inline(F.array(document)))
         .select("*", F.posexplode_outer(words).alias("position", "word"))
@@ -200,7 +209,7 @@ def find_licenses(
             F.size(words).cast("long").alias("n_words"),
             template,
             (position - F.col("place")).alias("diagonal"),
-            F.when(template.isNotNull(), F.struct(position, context)).alias("vote"),
+            F.when(template.isNotNull(), _vote()).alias("vote"),
         )
         .groupBy(*_DOCUMENT, "template", "diagonal")
         .agg(F.collect_set("vote").alias("votes"))
@@ -221,8 +230,7 @@ def find_licenses(
         .join(F.broadcast(known.select("template", "slack", "least_votes")), "template", "left")
         .withColumn("votes", F.when(is_peak & has_quorum, merged))
         .join(F.broadcast(known.drop("slack", "least_votes")), "template", "left")
-        .withColumn("edits", F.when(F.col("votes").isNotNull(), _edit_distance()))
-        .select(*_DOCUMENT, _verified_match().alias("match"))
+        .transform(_verify)
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
         .drop("version")
@@ -236,7 +244,9 @@ def _describe(templates: Sequence[Template], gram_words: int) -> list[dict]:
         wording = re.findall(WORD, text.encode().lower().decode())
         if not (wording and gram_words > 0 and 0 <= tolerance < 1):
             raise ValueError("a template needs words, runs of them and a tolerance from 0 below 1")
-        size, slack = min(gram_words, len(wording)), math.floor(tolerance * len(wording) + 1e-9)
+        slack = min(math.floor(tolerance * len(wording) + 1e-9), len(wording) - 1)
+        # However the edits fall, one of the pieces between them is at least this long.
+        size = min(gram_words, len(wording) // (slack + 1))
         letters = {word: chr(_FIRST_LETTER + n) for n, word in enumerate(dict.fromkeys(wording))}
         rows.append(
             {
@@ -246,6 +256,7 @@ def _describe(templates: Sequence[Template], gram_words: int) -> list[dict]:
                 "letters": [letters[word] for word in wording],
                 "gram_size": size,
                 "slack": slack,
+                "reach": min(size * slack, CONTEXT_WORDS),
                 "least_votes": len(wording) - size + 1 - size * slack,
             }
         )
@@ -254,29 +265,63 @@ def _describe(templates: Sequence[Template], gram_words: int) -> list[dict]:
     return rows
 
 
-def _edit_distance() -> Column:
-    """How many words must change to turn the span of the sorted ``votes`` into the ``wording``."""
+def _vote() -> Column:
+    """A vote with its own ``words``. At either end of an unbroken run, it brings those beyond."""
+    words, position, size, reach = map(F.col, ("words", "position", "gram_size", "reach"))
+    starts_run = F.get(words, position - 1) != F.col("word_before")
+    ends_run = F.get(words, position + size) != F.col("word_after")
+    before = F.when(starts_run, F.least(reach, position)).otherwise(0)
+    return F.struct(
+        position,
+        "place",
+        F.slice(words, position + 1 - before, before).alias("before"),
+        F.slice(words, position + 1, F.when(ends_run, size + reach).otherwise(size)).alias("words"),
+    )
+
 
-    def words_until(vote: Column, following: Column) -> Column:
-        count = F.coalesce(following["position"] - vote["position"], F.col("gram_size"))
-        return F.slice(F.concat(vote["words"], F.array_repeat(F.lit(""), count)), 1, count)
+def _verify(spans: DataFrame) -> DataFrame:
+    """Add the ``match`` that each row's sorted ``votes`` make; null if it differs too much.
+
+    The span runs from the first vote to the last. A ``lead`` and a ``trail`` widen it by the words
+    that best fit what the template has before and after those two.
+    """
+    first, last, size = F.element_at("votes", 1), F.element_at("votes", -1), F.col("gram_size")
+    wording = F.array_join("letters", "")
 
     def letter_of(word: Column) -> Column:
         return F.get("letters", F.array_position("wording", word).cast("int") - 1)
 
-    span = F.flatten(F.zip_with("votes", F.slice("votes", 2, F.size("votes")), words_until))
-    spelled = F.array_join(F.transform(span, letter_of), "", "?")
-    return F.levenshtein(spelled, F.array_join("letters", ""))
+    def spelled(words: Column) -> Column:
+        return F.array_join(F.transform(words, letter_of), "", "?")
+
+    def words_until(vote: Column, following: Column) -> Column:
+        count = F.coalesce(following["position"] - vote["position"], size)
+        return F.slice(F.concat(vote["words"], F.array_repeat(F.lit(""), count)), 1, count)
 
+    def closest_start(letters: str, wanted: Column) -> Column:
+        starts = F.transform(F.sequence(F.lit(0), F.length(letters)), lambda n: F.left(letters, n))
+        ranked = F.transform(starts, lambda x: F.struct(F.levenshtein(x, wanted), x.alias("start")))
+        return F.array_min(ranked)["start"]
 
-def _verified_match() -> Column:
-    """The match that a span's ``votes`` and ``edits`` make; null if it differs too much."""
-    first, last = (F.element_at("votes", index)["position"].cast("long") for index in (1, -1))
+    outwards = {
+        "backwards": spelled(F.reverse(first["before"])),
+        "onwards": F.substr(spelled(last["words"]), size + 1),
+    }
+    ends = {
+        "lead": F.reverse(closest_start("backwards", F.reverse(F.left(wording, first["place"])))),
+        "trail": closest_start("onwards", F.substr(wording, last["place"] + size + 1)),
+    }
+    voted = F.flatten(F.zip_with("votes", F.slice("votes", 2, F.size("votes")), words_until))
     match = F.struct(
-        first.alias("start"),
-        (last + F.col("gram_size")).alias("end"),
+        (first["position"] - F.length("lead")).cast("long").alias("start"),
+        (last["position"] + size + F.length("trail")).cast("long").alias("end"),
         "template",
         "label",
         (1 - F.col("edits") / F.size("wording")).alias("similarity"),
     )
-    return F.when(F.col("edits") <= F.col("slack"), match)
+    return (
+        spans.withColumns(outwards)
+        .withColumns(ends)
+        .withColumn("edits", F.levenshtein(F.concat("lead", spelled(voted), "trail"), wording))
+        .withColumn("match", F.when(F.col("edits") <= F.col("slack"), match))
+    )

@@ -29,6 +29,16 @@ def edit_distance(left: list[str], right: list[str]) -> int:
     return row[-1]
 
 
+def least_distance(words: list[str], wording: list[str]) -> int:
+    """The edit distance of the wording to the stretch of the words that is closest to it."""
+    row = [0] * (len(words) + 1)
+    for wanted in wording:
+        above, row = row, [row[0] + 1]
+        for place, word in enumerate(words):
+            row.append(min(above[place] + (word != wanted), above[place + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
 def test_phrases_are_found_at_every_place(spark, tmp_path):
     generator = random.Random(21)
     parts = "cc CC by BY nc all Rights reserved general public License lesser the mit É x".split()
@@ -78,6 +88,35 @@ def test_edited_notices_are_found_with_their_true_distance(spark):
             assert match.similarity == pytest.approx(1 - edits / len(wording))
 
 
+def test_matches_are_those_of_an_alignment_at_every_word(spark):
+    templates = [*LICENSE_NOTICES, Template("short", "free for any private use", tolerance=0.2)]
+    generator, cases = random.Random(23), []
+    for template in templates * 40:
+        # Corrupted on purpose: anywhere, or at every third word, which leaves no vote in between.
+        words = plain_words(template.text)
+        count = generator.randint(1, len(words) // 5 + 2)
+        first = generator.choice([0, 2, len(words) // 3, max(0, len(words) - 3 * count)])
+        in_a_row = range(first, len(words), 3)[:count]
+        chosen = generator.choice([in_a_row, generator.sample(range(len(words)), count)])
+        for place in sorted(chosen, reverse=True):
+            words[place : place + 1] = generator.choice([["zzz"], ["zzz", words[place]], []])
+        padding = [["ende"] * generator.choice([0, 1, 50]) for _ in range(2)]
+        cases.append((template, padding[0] + words + padding[1]))
+    rows = [(number, " ".join(words), "clash") for number, (_, words) in enumerate(cases)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, words string")
+
+    found, outcomes = sorted(licenses.find_licenses(table, templates).collect()), set()
+    for row, (template, words) in zip(found, cases, strict=True):
+        wording = plain_words(template.text)
+        edits = least_distance(words, wording)
+        outcomes.add(is_close := edits <= len(wording) // 5)
+        assert [match.label for match in row.matches] == [template.label] * is_close, words
+        for match in row.matches:
+            assert edit_distance(words[match.start : match.end], wording) == edits, words
+            assert match.similarity == pytest.approx(1 - edits / len(wording))
+    assert outcomes == {True, False}
+
+
 def test_votes_alone_do_not_make_a_match(spark):
     template = Template("letters", "a b c d e f g h i j k l m n o p q r s t", tolerance=0.2)
     text = "a b c d e f g h 1 2 3 4 5 n o p q r s t"
