@@ -137,8 +137,9 @@ def split_lines(files: DataFrame, layouts: Sequence[str] = tuple(LAYOUTS)) -> Da
 def read_files(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """The content of each ``run_id``'s file at ``path``, of ``size`` bytes, for ``split_lines``.
 
-    Every file is read in parts of whole lines, and an ordinary run is one part. The lines of all
-    parts but a file's last are counted first, so that any task can number those of any part.
+    An ordinary run is read whole, and only its path is shuffled. A file of more than ``part_bytes``
+    is read in parts of whole lines. The lines of all its parts but the last are counted first, so
+    that any task can number those of any part. ``files`` is read twice, so checkpoint it first.
     """
 
     def read_part(path: str, start: int) -> tuple[str | None, bytes]:
@@ -182,15 +183,23 @@ def read_files(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
 
     run_id = files.select("run_id").schema.toDDL()
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(part_bytes))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
-    return (
-        files.select("run_id", "path", "size", F.explode(starts).alias("start"))
-        .repartition(tasks, "path", "start")
-        .mapInArrow(count_lines, f"{run_id}, path string, size long, start long, lines long")
-        .withColumn("lines_before", lines_so_far - F.col("lines"))
-        .repartition(tasks, "path", "start")
-        .mapInArrow(read_parts, f"{run_id}, lines_before long, header string, content binary")
+    is_long, zero = F.col("size") > part_bytes, F.lit(0).cast("long")
+    parts = files.where(~is_long).select(
+        "run_id", "path", zero.alias("start"), zero.alias("lines_before")
+    )
+    if files.where(is_long).count():
+        starts = F.sequence(zero, F.col("size") - 1, F.lit(part_bytes))
+        lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
+        parts = parts.unionByName(
+            files.where(is_long)
+            .select("run_id", "path", "size", F.explode(starts).alias("start"))
+            .repartition(tasks, "path", "start")
+            .mapInArrow(count_lines, f"{run_id}, path string, size long, start long, lines long")
+            .withColumn("lines_before", lines_so_far - F.col("lines"))
+            .select(parts.columns)
+        )
+    return parts.repartition(tasks, "path", "start").mapInArrow(
+        read_parts, f"{run_id}, lines_before long, header string, content binary"
     )
 
 
