@@ -70,6 +70,7 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 # Ranges of ``seq`` are joined to messages in blocks of 2 ** _BLOCK_BITS numbers.
 _BLOCK_BITS = 10
 _LISTING = ["logger", "echo", "rig_id", "is_wanted"]
@@ -111,7 +112,7 @@ def retire_stream_history(
     ]
     stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
     tracker = LaunchTracker(lateness, lead=allowed_lead(spark))
-    follow_launches(stream, tracker, state_dir, trigger, tables_dir=output_dir)
+    follow_launches(stream, tracker, state_dir, trigger, tables_dir=output_dir, timer_batches=True)
 
     live, history = (
         spark.read.schema(stream.schema)
@@ -164,6 +165,7 @@ def follow_launches(
     *,
     results: Mapping[str, int] | None = None,
     keeps_messages: bool = True,
+    timer_batches: bool = False,
     tables_dir: str | None = None,
     numbers: tuple[Column, ...] = (),
     listings: DataFrame | None = None,
@@ -174,6 +176,9 @@ def follow_launches(
     have closed are compacted, also in the ``results``: the job's folders with their period lengths.
     The three tables lie in ``tables_dir``, or else with the state. ``numbers`` and ``listings`` are
     those of ``with_launch_reports``.
+
+    The timers that a batch makes due fire along with the next messages, which spares each delivery
+    a second micro-batch. A job that must not wait for those asks for ``timer_batches``.
     """
     spark = messages.sparkSession
     messages = messages.select(*MESSAGE, *messages.drop(*MESSAGE).columns)
@@ -197,10 +202,11 @@ def follow_launches(
         .trigger(**trigger)
     )
     # A query copies the session's settings as it starts, so they can be put back at once.
+    settings = STATE_STORE | {_BATCHES_WITHOUT_DATA: str(timer_batches).lower()}
     with _STARTING:
-        before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
-            _configure(spark, STATE_STORE)
+            _configure(spark, settings)
             query = writer.start()
         finally:
             _configure(spark, before)

@@ -211,6 +211,7 @@ def _acquire(
         lateness,
         feeds=feeds,
         loggers=[logger],
+        has_console=True,
         publish=publish,
     )
     return logs.select(*SESSION, "row_no", *LAYOUTS[layout])
@@ -316,6 +317,7 @@ def logger_console(
         trigger,
         lateness,
         feeds=["feed_packets"],
+        has_console=True,
         publish=publish,
     )
     events = spark.read.schema(CONSOLE_LINES).parquet(make_folder(spark, f"{output_dir}/events"))
@@ -549,12 +551,14 @@ def _follow_sessions(
     publish: Callable[[_News], None],
     loggers: Sequence[str] = LOGGERS,
     only_echo: bool = False,
+    has_console: bool = False,
     running: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Stream the launch list, the signals, the forces and more ``feeds`` into ``session_logs``.
 
     Only launches of the given ``loggers`` are logged. ``publish`` gets each batch's changes and
-    must call their ``store_rows``, with the ``running`` values added if there are any.
+    must call their ``store_rows``, with the ``running`` values added if there are any. A job that
+    ``has_console`` prints on timers, so they fire without waiting for further messages.
     """
     logs_dir = f"{output_dir}/session_logs"
     no_logs = no_rows(spark, f"{SESSION_LOGS}, {PLACE_COLUMNS}").withColumns(dict(running or {}))
@@ -610,6 +614,7 @@ def _follow_sessions(
         trigger,
         update,
         results={logs_dir: PERIOD_S} | dict.fromkeys(sparse_tables, LONG_PERIOD_S),
+        timer_batches=has_console,
         numbers=tuple(F.coalesce(*[x.cast("double") for x in own]) for own in numbers),
         listings=listings,
     )

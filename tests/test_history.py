@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from boretrace.streaming import history, late_data
+from boretrace.streaming import history, late_data, monitors
 from boretrace.streaming.launches import MOST_AHEAD_SETTING
 from tests.support import OFF, ON, assert_same_rows, at, message, records, stated, write_tables
 
@@ -50,6 +50,20 @@ def test_launches_are_retired_and_revived_exactly_and_a_stop_loses_nothing(
     assert sorted(keys.collect()) == [(1,), (3,)]
 
 
+def test_a_monitor_lets_go_of_a_silent_launch_with_the_next_messages(small_session, tmp_path):
+    # Launch 1 repeats a message while its timer is due, and again when its state is gone.
+    old = force(1, 1, 0)
+    parts = [[old, force(2, 1, 8 * DAY)], [old, force(2, 2, 8 * DAY)], [old, force(1, 2, 1)]]
+    state, held = small_session.read.format("statestore").option("stateVarName", "launch"), []
+    for part, forces in enumerate(parts):
+        data_dir = write_tables(tmp_path / "in", {"force_readings": forces}, part)
+        rates = monitors.stream_rig_rates(small_session, data_dir, f"{tmp_path}/out")
+        keys = state.load(f"{tmp_path}/out/state/progress").select("key.launch_id")
+        held.append(sorted(key for (key,) in keys.collect()))
+    assert held == [[1, 2], [2], [2]]
+    assert_same_rows(rates, stated(data_dir, "stream_rig_rates"))
+
+
 def test_a_date_far_ahead_counts_as_a_message_but_retires_nobody(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 1)

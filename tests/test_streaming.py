@@ -143,6 +143,12 @@ def test_the_echo_prints_as_it_goes_and_covers_every_final_line(name, interrupte
     assert set(rows["line"].to_pylist()) <= {line for lines in printed for line in lines}
 
 
+@pytest.mark.parametrize("name", ["live_echo", "stream_rig_rates"])
+def test_a_stream_without_a_console_takes_one_batch_per_delivery(name, interrupted):
+    commits = interrupted[name].result()[1].parent / "state/progress/commits"
+    assert sorted(file.name for file in commits.glob("[0-9]*")) == ["0", "1", "2"]
+
+
 @pytest.mark.parametrize("name", ["stream_folder_report"])
 def test_only_files_whose_latest_revision_is_unreadable_stay_skipped(
     name, spark, interrupted, odd_dir
@@ -325,9 +331,11 @@ def impatient(request, small_session, tmp_path_factory):
     return side_by_side(request, run)
 
 
-# A logger, a monitor that reads its messages back, and one that only knows their numbers.
+# Loggers with and without batches for their timers, a monitor that reads its messages back, and one
+# that only knows their numbers.
 @pytest.mark.parametrize(
-    "name", ["acquire_regulated_force", "stream_force_during_reads", "stream_rig_rates"]
+    "name",
+    ["acquire_regulated_force", "live_echo", "stream_force_during_reads", "stream_rig_rates"],
 )
 def test_retiring_and_reviving_launches_changes_no_row(name, impatient, odd_dir):
     rows, retirements = impatient[name].result()
