@@ -33,6 +33,8 @@ ROTATION_SEED = 7
 NUMBERS_AT_ONCE = 1 << 18
 # Within a task, so many neighbouring codes share one search for those in their range.
 LEAF_ROWS = 256
+# Few enough to stay in a core's own cache.
+DISTANCES_AT_ONCE = 1 << 17
 
 LINKS_PER_TASK = 250_000
 
@@ -339,8 +341,10 @@ def _vector_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _code_matrix(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row of whole numbers per packed code."""
-    numbers = np.frombuffer(b"".join(codes.to_pylist()), "<i2")
-    return numbers.reshape(len(codes), -1).astype(np.float32)
+    codes = codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes
+    all_codes = pa.ListArray.from_arrays([0, len(codes)], codes)
+    joined = pc.binary_join(all_codes, pa.scalar(b"", codes.type))[0].as_buffer()
+    return np.frombuffer(joined, "<i2").reshape(len(codes), -1).astype(np.float32)
 
 
 def _rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -433,6 +437,9 @@ class _RangeJoin:
             (codes[:, columns].copy(), budget) for columns, budget in budgets.blocks(codes.shape[1])
         ]
         self.pairs_at_once = max(1, NUMBERS_AT_ONCE // codes.shape[1])
+        # Fresh memory for each product would cost more than the product itself.
+        self._distances = np.empty(DISTANCES_AT_ONCE, np.float32)
+        self._flags = np.empty(DISTANCES_AT_ONCE // 8, np.uint64)
 
     def pairs_in_range(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of rows within the block's budget, a few at a time. Guests meet only hosts.
@@ -448,16 +455,19 @@ class _RangeJoin:
         squares = (codes * codes).sum(axis=1, keepdims=True)
         probes = np.hstack([-2 * codes, squares, np.ones_like(squares)]).T
         targets = np.hstack([codes, np.ones_like(squares), squares])
-        axes, step = codes.T.copy(), NUMBERS_AT_ONCE // LEAF_ROWS
+        axes = codes.T.copy()
+        all_gaps = np.empty_like(axes)
 
         for first, end in pairwise(np.cumsum([0, *map(len, leaves)])):
-            box, later = axes[:, first:end], axes[:, first:]
-            gaps = later - later.clip(box.min(1, keepdims=True), box.max(1, keepdims=True))
+            box, later, gaps = axes[:, first:end], axes[:, first:], all_gaps[:, first:]
+            later.clip(box.min(1, keepdims=True), box.max(1, keepdims=True), out=gaps)
+            gaps -= later
             near = first + np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= budget)
-            leaf, nearby = probes[:, first:end].copy(), targets.take(near, axis=0)
+            leaf, step = probes[:, first:end].copy(), DISTANCES_AT_ONCE // (end - first)
             in_range = np.concatenate(
                 [
-                    start * (end - first) + np.flatnonzero(nearby[start:][:step] @ leaf <= budget)
+                    start * (end - first)
+                    + self._at_most(targets.take(near[start:][:step], axis=0), leaf, budget)
                     for start in range(0, len(near), step)
                 ]
             )
@@ -467,6 +477,20 @@ class _RangeJoin:
                 is_wanted = (left < right) & (sides[left] == -sides[right])
                 yield order[left[is_wanted]], order[right[is_wanted]]
 
+    def _at_most(self, targets: np.ndarray, probes: np.ndarray, budget: int) -> np.ndarray:
+        """The places in the flattened product of two matrices that are within the budget.
+
+        Such places are rare, so their flags are searched eight at a time.
+        """
+        size = len(targets) * probes.shape[1]
+        distances, eights = self._distances[:size], self._flags[: math.ceil(size / 8)]
+        np.matmul(targets, probes, out=distances.reshape(len(targets), -1))
+        eights[-1] = 0
+        np.less_equal(distances, budget, out=eights.view(bool)[:size])
+        with_flags = np.flatnonzero(eights != 0)
+        places = np.flatnonzero(eights[with_flags].view(bool))
+        return 8 * with_flags[places >> 3] + (places & 7)
+
     def candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those pairs in range that belong to this block, and whose whole codes allow a link.
 
