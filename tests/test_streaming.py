@@ -19,6 +19,7 @@ from boretrace.sources.schemas import SCHEMAS
 from boretrace.sources.tables import SHELF_BITS
 from boretrace.streaming import loggers
 from boretrace.streaming.late_data import PERIOD_S
+from boretrace.streaming.logger_state import REFOLDED_SIGNALS
 from tests import odd_lab
 from tests.support import (
     OFF,
@@ -197,6 +198,23 @@ def test_a_launch_that_is_listed_after_its_last_message_gets_its_file(spark, tmp
     )
 
 
+def test_a_late_signal_among_thousands_is_folded_in_from_the_anchor(small_session, tmp_path):
+    last = 2 * REFOLDED_SIGNALS + 100
+    signals = [message(1, x, x, code=ON) for x in range(1, last) if x != last - 30]
+    forces = [message(1, x, x + 0.5, axes=[0, 0, -x]) for x in (1, last - 25, last - 5, last)]
+    on_time = {
+        "logger_launches": [{"launch_id": 1, "logger": "constant", "echo": True}],
+        "control_signals": signals,
+        "force_readings": forces,
+    }
+    late = {"control_signals": [message(1, last - 30, last - 30, code=OFF)]}
+    for part, tables in enumerate([on_time, late]):
+        data_dir = write_tables(tmp_path / "in", tables, part)
+        lines = loggers.live_echo(small_session, data_dir, f"{tmp_path}/out")
+    assert lines.count() == len(forces)
+    assert_same_rows(lines, stated(data_dir, "live_echo"))
+
+
 @pytest.fixture(scope="module")
 def without_files(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no-files")
