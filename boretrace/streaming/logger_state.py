@@ -6,8 +6,8 @@ down to what the session under way still needs: its number of rows, the forces t
 clocks, and a feed value that no force has taken yet.
 
 Signals are folded in one at a time and then forgotten. Only while a signal's number is missing does
-the state keep an *anchor*, the effects from before the gap, and a bounded list of the signals since.
-If the missing one comes, they are folded again from there.
+the state keep an *anchor*, the effects from before the gap, and a bounded list of the signals
+since. If the missing one comes, they are folded again from there.
 
 From this alone a batch gets its log rows and console lines. For news from before the horizon the
 report asks the job to ``redo`` the launch from its stored messages, and keeps asking until the
