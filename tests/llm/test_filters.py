@@ -186,6 +186,32 @@ def test_unruled_urls_get_the_verdicts_of_plain_calibrated_models(spark, tmp_pat
     assert min(chances) < 0.5 < max(chances)
 
 
+def test_every_url_that_is_not_set_aside_is_counted(spark):
+    urls = spark.range(30_000).selectExpr("concat('x://', id) AS url", "id % 3 = 0 AS accepted")
+    model = filters.learn_urls(urls)
+    expected = dict(urls.where("pmod(xxhash64(url), 5) != 0").groupBy("accepted").count().collect())
+    ends = {True: model.accepted[filters.URL_END], False: model.rejected[filters.URL_END]}
+    assert ends == expected
+
+
+def test_a_url_model_too_large_to_broadcast_judges_alike(spark, request):
+    generator = random.Random(10)
+    rows = [(f"x://{prose(generator, 2, x)}/\n😀", x == "fr") for x in ("fr", "de") * 40]
+    examples = spark.createDataFrame(rows, ["url", "accepted"])
+    asked = [None, "", "", "ωω\n😀", filters.URL_END, "a" * 5000, *(url for url, _ in rows[:9])]
+    urls = spark.createDataFrame(enumerate(asked), "id long, url string")
+    small = filters.learn_urls(examples)
+    expected = dict(urls.select("id", filters.url_acceptance(urls.url, small)).collect())
+
+    request.getfixturevalue("salted_joins")
+    large = filters.learn_urls(examples)
+    assert not large.accepted and not large.rejected
+    found = filters.judge_urls(urls, large).select("id", "acceptance").collect()
+    assert len(found) == len(asked) and dict(found) == pytest.approx(expected, rel=1e-9)
+    with pytest.raises(ValueError, match="judge_urls"):
+        filters.url_acceptance(urls.url, large)
+
+
 def test_the_url_ratio_of_a_worked_example(spark):
     end = filters.URL_END
     model = filters.UrlModel(0, accepted={"a": 3, end: 1}, rejected={end: 2})
