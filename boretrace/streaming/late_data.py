@@ -9,6 +9,11 @@ A micro-batch works out each launch's results from its earliest new message on,
 partitions from shortly before that moment. For messages in order this means appending a few rows.
 A late message costs in proportion to how late it is. A batch that is replayed after a stop finds
 its rows already stored, so nothing is lost or doubled.
+
+Short periods suit live messages, but would give a backlog a folder and a file for every launch. So
+a row whose hour, quarter day, day or week is over by the stream's clock is filed under the last
+period of the longest of these. Readers look there as well; for messages in order those periods lie
+ahead and do not exist yet.
 """
 
 import re
@@ -19,7 +24,7 @@ from types import MappingProxyType
 
 from pyarrow.fs import FileSelector, FileType
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +49,8 @@ PLACE_COLUMNS = "second bigint, period bigint, bucket int"
 # Tables with a row per message have short periods, and those with a few per session long ones.
 PERIOD_S = 600
 LONG_PERIOD_S = 7 * 86_400
+# The times whose rows share a period once they are over. Each is a multiple of the one before.
+BACKLOG_S = (3_600, 6 * 3_600, 86_400, LONG_PERIOD_S)
 BUCKETS = 16
 LAUNCHES_TOGETHER = 64
 # A partition that is still being written may have this many small files before they are merged.
@@ -110,23 +117,39 @@ def checkpoint_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
 
 
 def with_places(
-    rows: DataFrame, time: str, period_s: int = PERIOD_S, by_rig: bool = False
+    rows: DataFrame,
+    time: str,
+    period_s: int = PERIOD_S,
+    by_rig: bool = False,
+    clock: int | None = None,
 ) -> DataFrame:
     """Add the ``PLACE_COLUMNS``. Parquet can skip files by ``second``, unlike by a local time.
 
-    Neighbouring launches share a bucket, so a small lab writes few files.
+    Neighbouring launches share a bucket, so a small lab writes few files. Given the stream's
+    ``clock`` in microseconds, old rows share a period, so a backlog writes few files too.
     """
     owner = F.hash("rig_id") if by_rig else F.floor(F.col("launch_id") / LAUNCHES_TOGETHER)
     second = (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
-    return rows.withColumns(
-        {
-            "second": second,
-            "period": F.floor(second / period_s),
-            "bucket": F.pmod(owner, BUCKETS).cast("int"),
-        }
+    period, *later = _possible_periods(period_s)
+    if later and clock is not None:
+        current = clock // (period_s * 1_000_000)
+        period = F.greatest(period, *[F.when(last < current, last) for last in later])
+    return rows.withColumn("second", second).withColumns(
+        {"period": period, "bucket": F.pmod(owner, BUCKETS).cast("int")}
     )
 
 
+def _possible_periods(period_s: int) -> list[Column]:
+    """The period of a row's ``second``, and then the later ones under which it may be filed."""
+    own = F.floor(F.col("second") / period_s)
+    return [own, *(own - F.pmod(own, size) + size - 1 for size in _backlog_sizes(period_s))]
+
+
+def _backlog_sizes(period_s: int) -> list[int]:
+    """Those of ``BACKLOG_S`` that are longer than a period, as numbers of periods."""
+    return [seconds // period_s for seconds in BACKLOG_S if seconds > period_s]
+
+
 def read_since(
     spans: DataFrame, folder: str, schema: StructType | str, time: str, period_s: int = PERIOD_S
 ) -> DataFrame:
@@ -148,7 +171,8 @@ def read_since(
         timed = [start for start in starts if start.period is not None]
         reaches = [(start.period, start.last, f"/bucket={start.bucket}") for start in timed]
         timeless = {f"period={NULL_PARTITION}/bucket={start.bucket}" for start in starts}
-        names = existing_folders(spark, folder, period_folders(spark, folder, reaches) | timeless)
+        periods = period_folders(spark, folder, reaches, period_s)
+        names = existing_folders(spark, folder, periods | timeless)
     if not names:
         return rows_since(none, spans, time)
 
@@ -167,13 +191,16 @@ def rows_since(rows: DataFrame, spans: DataFrame, time: str) -> DataFrame:
 
 
 def period_folders(
-    spark: SparkSession, folder: str, reaches: Collection[tuple[int, int, str]]
+    spark: SparkSession, folder: str, reaches: Collection[tuple[int, int, str]], period_s: int
 ) -> set[str]:
     """The names to look under for each first period, last period and path below a period.
 
     A message that is stamped decades ago spans millions of periods, so long spans name only
-    the periods that the table has.
+    the periods that the table has. The later periods that may hold a span's rows are included.
     """
+    sizes = _backlog_sizes(period_s)
+    later = {(last - last % size + size - 1, below) for _, last, below in reaches for size in sizes}
+    reaches = [*reaches, *((period, period, below) for period, below in later)]
     if sum(last - first for first, last, _ in reaches) <= MOST_PROBED_PERIODS:
         spans = [(range(first, last + 1), below) for first, last, below in reaches]
     else:

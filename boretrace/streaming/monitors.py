@@ -372,8 +372,8 @@ def stream_sensor_uptime(
             .groupBy("launch_id", F.col("start").alias("first_at"))
             .agg(F.max("last_at").alias("last_at"), F.sum("readings").alias("readings"))
         )
-        stretches = batch.attempt.once("stretches", with_places(stretches, "last_at"))
-        replace_rows(old, stretches, stretches_dir, PARTITIONS)
+        stretches = with_places(stretches, "last_at", clock=batch.outline.clock)
+        replace_rows(old, batch.attempt.once("stretches", stretches), stretches_dir, PARTITIONS)
 
     results = {stretches_dir: PERIOD_S}
     _watch(forces, update, state_dir, trigger, lateness, results, keeps_messages=False)
