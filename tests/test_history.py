@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from boretrace.streaming import history, late_data, monitors
-from boretrace.streaming.launches import MOST_AHEAD_SETTING
+from boretrace.streaming.launches import MOST_AHEAD_SETTING, LaunchTracker
 from tests.support import OFF, ON, assert_same_rows, at, message, records, stated, write_tables
 
 DAY = 86_400
@@ -94,3 +94,36 @@ def test_a_message_stamped_1970_makes_a_batch_ask_only_for_folders_that_exist(
     spans = spans.selectExpr("*", "timestamp_ntz'2026-05-02' AS last_at")
     assert late_data.read_since(spans, f"{tmp_path}/table", rows.schema, "time").count() == 3
     assert len(asked) == 4
+
+
+def test_a_large_batch_reaches_the_tracker_a_few_megabytes_at_a_time(spark, tmp_path):
+    class Weighing(LaunchTracker):
+        REPORT = f"{LaunchTracker.REPORT}, sizes array<long>"
+
+        def handleInputRows(self, key, rows, timerValues):
+            chunks = list(rows)
+            self.sizes = [sum(map(len, chunk["stretches"])) for chunk in chunks]
+            return super().handleInputRows(key, chunks, timerValues)
+
+        def on_news(self, fresh, received, old, report):
+            report["sizes"] = self.sizes
+
+    session, sizes = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    forces = session.range(200_000).selectExpr(
+        "1L AS launch_id",
+        "'force_readings' AS feed",
+        "id AS seq",
+        "timestamp_ntz'2026-05-01' AS arrived_at",
+    )
+    forces.write.parquet(f"{tmp_path}/in")
+    history.follow_launches(
+        session.readStream.schema(forces.schema).parquet(f"{tmp_path}/in"),
+        Weighing(most_messages=200_000),
+        f"{tmp_path}/state",
+        late_data.AVAILABLE_NOW,
+        lambda batch: sizes.extend(batch.reports.first().sizes),
+        keeps_messages=False,
+    )
+    assert sum(sizes) > 12 << 20 and max(sizes) < 6 << 20
