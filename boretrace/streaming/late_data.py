@@ -139,6 +139,12 @@ def with_places(
     )
 
 
+def in_all_periods(keys: DataFrame) -> DataFrame:
+    """Each of these rows of ``with_places`` once for every period in which it may be stored."""
+    periods = F.array_distinct(F.array(_possible_periods(PERIOD_S)))
+    return keys.withColumn("period", F.explode(periods))
+
+
 def _possible_periods(period_s: int) -> list[Column]:
     """The period of a row's ``second``, and then the later ones under which it may be filed."""
     own = F.floor(F.col("second") / period_s)

@@ -28,6 +28,7 @@ from boretrace.streaming.late_data import (
     PLACE_COLUMNS,
     Trigger,
     checkpoint_batch,
+    in_all_periods,
     read_since,
     with_places,
 )
@@ -182,7 +183,7 @@ def stream_rig_rates(
             .checkpoint()
         )
         rates = (
-            _update_window_parts(counts, ["batch_id"], parts_dir)
+            _update_window_parts(counts, ["batch_id"], parts_dir, batch.outline.clock)
             .groupBy(_RIG_WINDOW)
             .agg(
                 (F.sum("good_force") / RATE_WINDOW_S).alias("force_hz"),
@@ -192,7 +193,8 @@ def stream_rig_rates(
             )
             .checkpoint()
         )
-        upsert(rates, rates.select(_RIG_WINDOW), f"{output_dir}/rig_rates", PARTITIONS)
+        windows = in_all_periods(rates.select(_RIG_WINDOW))
+        upsert(rates, windows, f"{output_dir}/rig_rates", PARTITIONS)
 
     results = {parts_dir: PERIOD_S, f"{output_dir}/rig_rates": PERIOD_S}
     stream = forces.unionByName(temps)
@@ -223,19 +225,24 @@ def _watch(
     )
 
 
-def _update_window_parts(changed: DataFrame, part_key: list[str], folder: str) -> DataFrame:
+def _update_window_parts(
+    changed: DataFrame, part_key: list[str], folder: str, clock: int | None = None
+) -> DataFrame:
     """Store the changed parts of some rigs' windows, and return all parts of those windows.
 
     Several launches can send from one rig at once, while a batch knows only those that it touches.
+    A window's parts may be stored in several periods, but come back with its place by ``clock``.
     """
-    changed = with_places(changed, "window_start", by_rig=True)
-    upsert(changed, changed.select(*_RIG_WINDOW, *part_key), folder, PARTITIONS)
+    changed = with_places(changed, "window_start", by_rig=True, clock=clock)
+    keys = in_all_periods(changed.select(*_RIG_WINDOW, *part_key))
+    upsert(changed, keys, folder, PARTITIONS)
     (earliest,) = changed.agg(F.min("second")).first()
-    return (
-        read_partitions(changed.select(PARTITIONS), folder, changed.schema)
+    parts = (
+        read_partitions(keys.select(PARTITIONS), folder, changed.schema)
         .where(F.col("second") >= earliest)
-        .join(changed, _RIG_WINDOW, "left_semi")
+        .join(changed, ["rig_id", "window_start"], "left_semi")
     )
+    return with_places(parts, "window_start", by_rig=True, clock=clock)
 
 
 def stream_overheat_alerts(

@@ -10,6 +10,7 @@ from tests.support import ON, assert_same_rows, at, message, side_by_side, state
 DAY = 86_400
 STREAMS = [
     "stream_sensor_uptime",
+    "stream_rig_rates",
 ]
 
 
