@@ -226,7 +226,7 @@ def _watch(
 
 
 def _update_window_parts(
-    changed: DataFrame, part_key: list[str], folder: str, clock: int | None = None
+    changed: DataFrame, part_key: list[str], folder: str, clock: int | None
 ) -> DataFrame:
     """Store the changed parts of some rigs' windows, and return all parts of those windows.
 
@@ -578,7 +578,8 @@ def stream_overload_windows(
             )
             .checkpoint()
         )
-        parts = _update_window_parts(changed, ["launch_id"], parts_dir).checkpoint()
+        clock = batch.outline.clock
+        parts = _update_window_parts(changed, ["launch_id"], parts_dir, clock).checkpoint()
         warnings = (
             parts.groupBy(_RIG_WINDOW)
             .agg(
@@ -588,7 +589,7 @@ def stream_overload_windows(
             )
             .where(F.col("over_count") >= LEAST_OVERLOADS)
         )
-        upsert(warnings, parts.select(_RIG_WINDOW), warnings_dir, PARTITIONS)
+        upsert(warnings, in_all_periods(parts.select(_RIG_WINDOW)), warnings_dir, PARTITIONS)
 
     results = {parts_dir: PERIOD_S, warnings_dir: PERIOD_S}
     _watch(forces, update, state_dir, trigger, lateness, results)

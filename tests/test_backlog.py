@@ -11,6 +11,7 @@ DAY = 86_400
 STREAMS = [
     "stream_sensor_uptime",
     "stream_rig_rates",
+    "stream_overload_windows",
 ]
 
 
