@@ -450,7 +450,7 @@ def stream_force_during_reads(
                 "arrived_at",
             )
         )
-        pairs = with_places(pairs, "arrived_at")
+        pairs = with_places(pairs, "arrived_at", clock=batch.outline.clock)
         old_pairs = read_since(spans, pairs_dir, pairs.schema, "arrived_at")
         replace_rows(old_pairs, pairs, pairs_dir, PARTITIONS)
 
