@@ -584,7 +584,7 @@ def _follow_sessions(
         if not any(has):
             return
 
-        log = _log_from_state(reports, batch.output, no_logs)
+        log = _log_from_state(batch, reports, no_logs)
         if has.redo:
             redone = reports.where(F.col("redo")).drop("sessions", "events")
             again = _log_from_messages(batch, redone, logs_dir, no_logs.schema)
@@ -655,7 +655,7 @@ def _needed_steps(reports: DataFrame) -> Row:
     return reports.agg(*[F.bool_or(x).alias(name) for name, x in conditions.items()]).collect()[0]
 
 
-def _log_from_state(reports: DataFrame, output: DataFrame, no_logs: DataFrame) -> _Log:
+def _log_from_state(batch: LaunchBatch, reports: DataFrame, no_logs: DataFrame) -> _Log:
     """What the keyed state gave for the launches that need not be logged again."""
     news_at, redo = F.col("news_at"), F.col("redo")
     launches = reports.where(news_at.isNotNull() & ~redo)
@@ -665,14 +665,14 @@ def _log_from_state(reports: DataFrame, output: DataFrame, no_logs: DataFrame) -
 
     spans = launches.withColumns({"since": news_at, "last_at": from_micros("logged_until")})
     sessions = launches.select("launch_id", "news_at", F.inline("sessions"))
-    rows = with_times(output, "arrived_at", "start_at", "origin_at")
+    rows = with_times(batch.output, "arrived_at", "start_at", "origin_at")
     events = reports.select("launch_id", F.inline("events"), "print_until", redo, news_at)
     # Lines that were held back can fall due in any launch.
     events = with_times(events, "printed_at").where(~redo | (F.col("printed_at") < news_at))
     return _Log(
         spans=spans.select(_SPAN),
         sessions=with_times(sessions, "start_at", "end_at"),
-        rows=with_places(rows, "arrived_at"),
+        rows=with_places(rows, "arrived_at", clock=batch.outline.clock),
         events=events.drop("redo", "news_at"),
         settled=no_logs,
     )
@@ -728,11 +728,12 @@ def _log_from_messages(
         split=long_launches,
         running_sum={"row_no": F.lit(1)},
     ).withColumn("row_no", F.col("row_no") + F.coalesce("rows_before", F.lit(0)))
+    rows = with_places(rows, "arrived_at", clock=batch.outline.clock)
     torn = readings.where(_is_torn())
     return _Log(
         spans=resumed.withColumn("since", news_at).select(_SPAN),
         sessions=sessions.select(*SESSION, "news_at", "start_at", "end_at"),
-        rows=with_places(rows, "arrived_at").drop("kind", "news_at", "rows_before").checkpoint(),
+        rows=rows.drop("kind", "news_at", "rows_before").checkpoint(),
         events=_console_events(launches, signals, sessions, torn, long_launches).checkpoint(),
         settled=settled,
         long_launches=long_launches,

@@ -13,6 +13,7 @@ STREAMS = [
     "stream_rig_rates",
     "stream_overload_windows",
     "stream_force_during_reads",
+    "stream_session_features",
 ]
 
 
