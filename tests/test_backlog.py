@@ -14,6 +14,7 @@ STREAMS = [
     "stream_overload_windows",
     "stream_force_during_reads",
     "stream_session_features",
+    "live_echo",
 ]
 
 
