@@ -19,7 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boretrace.functions.readings import CONTACT_N, SETPOINT_N
-from boretrace.operators.skew import overlapping_blocks, oversized_groups, salt_of, window_columns
+from boretrace.operators.skew import (
+    overlapping_blocks,
+    oversized_groups,
+    salt_of,
+    task_count,
+    window_columns,
+)
 from boretrace.plans.drilling import with_phases
 from boretrace.sources.schemas import RUN_SAMPLES, RUNS
 from boretrace.sources.storage import ensure_checkpoint_dir
@@ -59,7 +65,7 @@ def cooling_curve_fit(
     and lowers the squared error by ``A^2 / B``, with ``A = sum(y * exp(-x / tau))`` and
     ``B = sum(exp(-2 * x / tau))``. Both sums are smooth in ``log(tau)``, so their values at a few
     dozen Chebyshev nodes give them everywhere to rounding error. Spark adds them up at the nodes;
-    the search for the optimum needs no readings.
+    the search for the optimum needs no readings. More readings take more tasks, not larger ones.
     """
     ensure_checkpoint_dir(spark)
     samples = spark.read.schema(RUN_SAMPLES).parquet(f"{data_dir}/run_samples.parquet")
@@ -75,13 +81,16 @@ def cooling_curve_fit(
         F.min_by(moment, F.struct(-y, moment)).alias("peak"),
         F.explode(F.sequence(F.lit(0), F.max("salt"))).alias("salt"),
     )
+    tasks, block = task_count(readings), ["run_id", "salt"]
     points = (
-        readings.join(peaks.hint("shuffle_hash"), ["run_id", "salt"])
+        readings.repartition(tasks, *block)
+        .join(peaks.hint("shuffle_hash"), block)
         .where((F.col("peak_c") >= least_peak_c) & (moment >= F.col("peak")))
         .withColumn("peak_t_s", F.col("peak.t_s"))
-        .dropDuplicates(["run_id", "row_no"])
+        .dropDuplicates([*block, "row_no"])
         .select("run_id", "salt", "peak_t_s", (F.col("t_s") - F.col("peak_t_s")).alias("x"), y)
         .checkpoint()
+        .repartition(tasks, *block)
     )
 
     @F.pandas_udf("amplitude_c double, tau_s double")
@@ -104,12 +113,11 @@ def cooling_curve_fit(
     decay = F.exp(-x / F.col("tau_s"))
     fits = (
         points.withColumn("tau_s", F.explode(F.lit(_time_constant(_TAU_NODES).tolist())))
+        .groupBy(*block, "tau_s")
+        .agg(F.sum(y * decay).alias("a"), F.sum(decay * decay).alias("b"))
+        .repartition(tasks, "run_id")
         .groupBy("run_id", "tau_s")
-        .agg(
-            F.sum(y * decay).alias("a"),
-            F.sum(decay * decay).alias("b"),
-            F.max("salt").alias("last_salt"),
-        )
+        .agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.max("salt").alias("last_salt"))
         .groupBy("run_id", "last_salt")
         .agg(F.sort_array(F.collect_list(F.struct("tau_s", "a", "b"))).alias("sums"))
         .withColumn("fit", best_fit("sums.a", "sums.b"))
@@ -117,7 +125,7 @@ def cooling_curve_fit(
     )
     error = y - F.col("amplitude_c") * decay
     return (
-        points.join(fits.hint("shuffle_hash"), ["run_id", "salt"])
+        points.join(fits.hint("shuffle_hash"), block)
         .groupBy("run_id", "peak_t_s", "amplitude_c", "tau_s")
         .agg(F.count("*").alias("points"), F.sqrt(F.avg(error * error)).alias("rmse_c"))
         .where(F.col("points") >= least_points)

@@ -1,6 +1,7 @@
 """Fits and searches against brute force, and against what was planted in made-up runs."""
 
 import math
+import re
 from collections import defaultdict
 from contextlib import nullcontext
 from itertools import chain, combinations
@@ -219,6 +220,22 @@ def test_an_exact_cooling_curve_is_recovered(spark, tmp_path):
     assert max(row["rmse_c"] for row in found) < 1e-6
 
 
+def test_more_cooling_readings_take_more_tasks_and_give_the_same_fits(spark, tmp_path, capsys):
+    taus, x = [2.0, 7.3, 30.0], np.arange(300) / 4
+    holes = [
+        hole(run_id, 0.25, temp1_c=20 + 900 * np.exp(-x / tau), temp2_c=[20.0] * len(x))
+        for run_id, tau in enumerate(taus)
+    ]
+    with small_tasks(spark, rows=60):
+        result = fits.cooling_curve_fit(spark, tables_of(tmp_path, [*holes, holes[0]]))
+        result.explain()
+        found = records(result, "run_id")
+    tasks = re.findall(r"Exchange hashpartitioning\(.*salt#\w+, (\d+)\)", capsys.readouterr().out)
+    assert min(map(int, tasks)) >= 4 * len(x) / 60
+    assert [row["points"] for row in found] == [len(x)] * 3
+    assert [row["tau_s"] for row in found] == pytest.approx(taus, rel=1e-7)
+
+
 def assert_gains(found, peaks):
     """``peaks`` has a ``rig_id``, a ``condition`` and a ``peak`` for every run."""
     rigs, conditions = pd.get_dummies(peaks["rig_id"]), pd.get_dummies(peaks["condition"])
