@@ -145,9 +145,10 @@ class _WordCache:
     def ids_of_texts(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as packed uint32."""
         split = pc.ascii_split_whitespace(texts)
-        occurrences = split.flatten().dictionary_encode()
+        offsets, occurrences = split.offsets, split.flatten().dictionary_encode()
+        del split
         ids = self._ids_of_words(occurrences.dictionary).take(occurrences.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         """Look distinct words up, encode the rest, and move all to the front of the cache."""
@@ -156,8 +157,11 @@ class _WordCache:
         sources[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = np.flatnonzero(sources < 0)
         sources[new] = len(self.words) + np.arange(len(new))
+        # The tokenizer has no use for the memory that Arrow keeps from its hash tables.
+        pa.default_memory_pool().release_unused()
         ids = pa.concat_arrays([self.ids, self._ids_of_new_words(words.take(new))]).take(sources)
 
+        pa.default_memory_pool().release_unused()
         unused = places.is_null()
         self.words = pa.concat_arrays([words, self.words.filter(unused)])
         self.ids = pa.concat_arrays([ids, self.ids.filter(unused)])
