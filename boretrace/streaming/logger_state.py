@@ -34,6 +34,8 @@ from boretrace.streaming.launches import (
     TEMPERATURE,
     Launch,
     LaunchTracker,
+    decode_stretches,
+    encode_stretches,
 )
 
 SETTLING = timedelta(minutes=1)
@@ -143,12 +145,12 @@ class SessionLogger(LaunchTracker):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
-        self.sessions = handle.getValueState("sessions", self.schemas["sessions"])
-        self.origin = handle.getValueState("origin", self.schemas["origin"])
-        self.latch = handle.getValueState("latch", self.schemas["latch"])
-        self.recent = handle.getValueState("recent", self.schemas["recent"])
-        self.console = handle.getValueState("console", self.schemas["console"])
-        self.anchor = handle.getValueState("anchor", self.schemas["anchor"])
+        self.sessions = self.value_state("sessions", self.schemas["sessions"])
+        self.origin = self.value_state("origin", self.schemas["origin"])
+        self.latch = self.value_state("latch", self.schemas["latch"])
+        self.recent = self.value_state("recent", self.schemas["recent"])
+        self.console = self.value_state("console", self.schemas["console"])
+        self.anchor = self.value_state("anchor", self.schemas["anchor"])
         self.signals = handle.getListState("signals", self.schemas["signals"])
 
     def wants(self, launch: Launch) -> bool | None:
@@ -167,7 +169,7 @@ class SessionLogger(LaunchTracker):
         news_at, last_at = report["news_at"], report["last_at"]
         horizon, *origin = self.origin.get() or (-NEVER,)
         settled = Settled(*origin, latch=self.latch.get())
-        recent = np.frombuffer(*(self.recent.get() or (b"",)), STRETCH)
+        recent = decode_stretches(*(self.recent.get() or (b"",)))
         messages = _in_order(np.concatenate([recent, fresh]))
         old_effects, signals = self._effects(), _signals_of(fresh)
         is_refolded, effects = _is_late(signals, old_effects), None
@@ -273,7 +275,7 @@ class SessionLogger(LaunchTracker):
         """Keep what lies at or after the new horizon, and what is settled before it."""
         self.sessions.update((list(map(tuple, _still_needed(effects, horizon))),))
         self.origin.update((horizon, settled.is_sure, settled.row_count, list(settled.origin_ats)))
-        self.recent.update((messages[messages["arrived_at"] >= horizon].tobytes(),))
+        self.recent.update((encode_stretches(messages[messages["arrived_at"] >= horizon]),))
         if settled.latch:
             self.latch.update(tuple(settled.latch))
         else:
@@ -472,9 +474,9 @@ def _is_torn(messages: np.ndarray) -> np.ndarray:
 
 def _in_order(messages: np.ndarray) -> np.ndarray:
     """Each message once, in the order in which a logger handles them."""
-    messages = messages[np.lexsort([messages[name] for name in ("seq", "feed", "arrived_at")])]
-    differs = (np.diff(messages["seq"]) != 0) | (np.diff(messages["feed"]) != 0)
-    return np.concatenate([messages[:1], messages[1:][differs]])
+    order = np.lexsort([messages[name] for name in ("seq", "feed", "arrived_at")])
+    differs = (np.diff(messages["seq"][order]) != 0) | (np.diff(messages["feed"][order]) != 0)
+    return messages.take(np.concatenate([order[:1], order[1:][differs]]))
 
 
 def _describe(events: Iterable[Event], is_news: bool) -> list[dict]:

@@ -385,12 +385,14 @@ def _force_lines(rows: DataFrame) -> DataFrame:
     # to even.
     time = F.call_function("format_number", F.col("t_s"), F.lit("0.00"))
     force = F.call_function("format_number", F.col("force_n"), F.lit("0.000000"))
+    # Joining the parts spares ``format_string`` reading its pattern again for every line.
+    before, between, after = map(F.lit, ECHO_LINE.split("%s"))
     return rows.where(F.col("echo") & F.col("force_n").isNotNull()).select(
         "launch_id",
         F.lit("force").alias("kind"),
         F.col("seq").alias("item_no"),
         F.col("arrived_at").alias("printed_at"),
-        F.format_string(ECHO_LINE, time, force).alias("line"),
+        F.concat(before, time, between, force, after).alias("line"),
     )
 
 

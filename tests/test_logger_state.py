@@ -309,3 +309,31 @@ def test_received_numbers_stay_one_range_and_tell_repeats(spark):
     [report] = launch.advance(6500 * SECOND + WEEK + 1)
     assert report["received"] == [{"feed": "force_readings", "low": 1, "high": 6500}]
     assert launch.state == {}
+
+
+def busy_minute() -> list[tuple]:
+    """An ON, and then a minute of forces that differ a little."""
+    random = Random(1)
+    counts = [random.randrange(-40_000_000, 0) for _ in range(390)]
+    forces = [message(FORCE, seq, seq / 7, value) for seq, value in enumerate(counts, 1)]
+    return [message(SIGNAL, 1, 0, 1), *forces]
+
+
+def test_a_new_launch_asks_the_state_store_only_once(processor):
+    launch = OneLaunch(processor)
+    _, rows = launch.deliver(busy_minute(), "constant")
+    assert len(rows) == 390
+    assert launch.reads == {"launch": 1}
+    launch.deliver([message(FORCE, 391, 59, 0)])
+    assert launch.reads["launch"] == 2 and launch.reads["console"] == 1
+
+
+def test_recent_messages_take_little_state_and_a_late_one_finds_them(processor):
+    messages = busy_minute()
+    _, expected = OneLaunch(processor).deliver(messages, "constant")
+    launch = OneLaunch(processor)
+    launch.deliver(messages[:100] + messages[101:], "constant")
+    assert len(pickle.dumps(launch.state)) < len(messages) * STRETCH.itemsize / 4
+    report, rows = launch.deliver([messages[100]])
+    assert report["rewinds"] and not report["redo"]
+    assert rows == expected[99:]
