@@ -7,15 +7,19 @@ inside it where a short string has the lowest hash. Equal windows pick the same
 anchors are sorted. Two windows are equal exactly if the texts before their anchors agree for
 ``lead`` bytes and the suffixes for the rest, which the common prefixes of two suffix arrays tell:
 one read forwards and one backwards. Hashes only route suffixes to tasks; bytes decide.
+
+The same search finds windows of ``length`` words. Places, leads and lengths then count words.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,16 +40,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes lie in 400-byte strings that occur again, and what is left.
 
     The hash is that of the remaining bytes. In their ``text``, a character that a cut went through
-    shows as U+FFFD.
+    shows as U+FFFD. A passage of over 50 words is often shorter than 400 bytes and then stays, so
+    ``n_repeated_words`` tells how many words lie in such passages that occur again, cut or not.
     """
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return remove_repeats(documents, length=400).select(
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    # Once the few counts are stored, the first search's shuffles can go before the second begins.
+    counts = count_repeated_words(documents, length=51).checkpoint()
+    counted = documents.join(counts, "doc_id", "left")
+    return remove_repeats(counted, length=400, carry=F.col("n_repeated_words")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        F.coalesce("carried", F.lit(0)).alias("n_repeated_words"),
     )
 
 
@@ -70,13 +79,94 @@ def remove_repeats(
     whole. Rows that share an id are one document, with the greatest of their texts. Rows without
     an id are left out, other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < length <= WINDOWS_AT_ONCE:
-        raise ValueError(f"length must be between 1 and {WINDOWS_AT_ONCE}")
-    spark = documents.sparkSession
+    documents = _one_text_per_id(documents, carry)
+    edges = _find_repeats(documents, _Bytes(), length, bucket_rows, keep_first)
+    added = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    return documents.join(edges, "doc_id", "left").mapInArrow(
+        partial(_cut_out, length=length, whole_characters=whole_characters),
+        StructType([*documents.drop("text").schema, *StructType.fromDDL(added)]),
+    )
+
+
+def count_repeated_words(
+    documents: DataFrame, length: int = 51, bucket_rows: int = 2000
+) -> DataFrame:
+    """Count each word that lies in a run of ``length`` words which also starts somewhere else.
+
+    Takes ``doc_id`` and ``text``. Returns ``doc_id`` and ``n_repeated_words`` for the documents
+    that have any. Words end at ASCII white space, whose kind and amount do not matter, and are
+    compared byte for byte. All occurrences count, also those that overlap or share a document.
+    Null texts, ids and ``bucket_rows`` are treated as in ``remove_repeats``.
+    """
+    return (
+        _find_repeats(_one_text_per_id(documents), _Words(), length, bucket_rows, keep_first=False)
+        .mapInArrow(partial(_count_covered, length=length), "doc_id long, n_repeated_words long")
+        .where(F.col("n_repeated_words") > 0)
+    )
+
+
+class _Bytes:
+    """The unit of windows that are measured in bytes."""
+
+    width = 1
+
+    def split(self, text: bytes) -> bytes:
+        return text
+
+    def join(self, units: bytes) -> bytes:
+        return units
+
+    def hashes(self, units: bytes) -> np.ndarray:
+        return np.frombuffer(units, np.uint8)
+
+    def count(self, context: Column) -> Column:
+        return F.length(context)
+
+    def part(self, context: Column, first: Column, count: Column) -> Column:
+        return context.substr(first, count)
+
+    def spell(self, contexts: pa.Array) -> list[bytes]:
+        return contexts.to_pylist()
+
+
+class _Words:
+    """The unit of windows that are measured in words. A context has one space between its words."""
+
+    width = 4
+
+    def split(self, text: bytes) -> list[bytes]:
+        return text.split()
+
+    def join(self, units: list[bytes]) -> bytes:
+        return b" ".join(units)
+
+    def hashes(self, units: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(zlib.crc32, units), np.uint32, len(units))
+
+    def count(self, context: Column) -> Column:
+        return F.length(context) - F.octet_length(F.replace(context.cast("string"), F.lit(" "))) + 1
+
+    def part(self, context: Column, first: Column, count: Column) -> Column:
+        words, space = context.cast("string"), F.lit(" ")
+        head = F.call_function("substring_index", words, space, first + count - 1)
+        return F.call_function("substring_index", head, space, -count).cast("binary")
+
+    def spell(self, contexts: pa.Array) -> list[bytes]:
+        """The contexts with ``width`` bytes a word: its number among their distinct words."""
+        words = pc.split_pattern(contexts, b" ")
+        numbers = words.flatten().dictionary_encode().indices.to_numpy()
+        return [numbers[start:end].tobytes() for start, end in pairwise(words.offsets.to_pylist())]
+
+
+_Unit = _Bytes | _Words
+
+
+def _one_text_per_id(documents: DataFrame, carry: Column | None = None) -> DataFrame:
+    """Each id with the greatest of its texts as bytes, and that row's value of ``carry``."""
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     carried = [] if carry is None else [carry.alias("carried")]
     same_id = Window.partitionBy("doc_id").orderBy(F.desc("text"))
-    documents = (
+    return (
         documents.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long"), text, *carried)
         .repartition("doc_id")
@@ -84,12 +174,21 @@ def remove_repeats(
         .where(F.col("copy") == 1)
         .drop("copy")
     )
+
+
+def _find_repeats(
+    documents: DataFrame, unit: _Unit, length: int, bucket_rows: int, keep_first: bool
+) -> DataFrame:
+    """Per document that may have repeated windows, the ``edges`` of their runs."""
+    if not 0 < length <= WINDOWS_AT_ONCE:
+        raise ValueError(f"length must be between 1 and {WINDOWS_AT_ONCE}")
+    spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
 
     # A suffix that is alone in its bucket needs no sorting, so its text is never moved.
     loners = (
         texts.mapInArrow(
-            partial(_list_anchors, length=length),
+            partial(_list_anchors, unit=unit, length=length),
             "doc_id long, start int, windows int, bucket long",
         )
         .groupBy("bucket")
@@ -107,9 +206,10 @@ def remove_repeats(
     suffix_folder = new_shared_folder(spark, "suffixes")
     (
         texts.join(loners, "doc_id", "left")
+        # No text has more words than bytes, so this loses no window of words either.
         .where(F.length("text") - length + 1 > F.coalesce("lone_windows", F.lit(0)))
         .mapInArrow(
-            partial(_cut_suffixes, length=length),
+            partial(_cut_suffixes, unit=unit, length=length),
             "doc_id long, start int, end int, bucket long, lead int, context binary, copies long",
         )
         .write.parquet(suffix_folder, compression="zstd")
@@ -117,26 +217,21 @@ def remove_repeats(
     suffixes = spark.read.parquet(suffix_folder)
 
     unique_windows = (
-        _split_crowded_buckets(suffixes.drop("end"), length, bucket_rows)
+        _split_crowded_buckets(suffixes.drop("end"), unit, length, bucket_rows)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(
-            partial(_sort_buckets, length=length, keep_first=keep_first),
+            partial(_sort_buckets, unit=unit, length=length, keep_first=keep_first),
             "doc_id long, start int, end int",
         )
     )
     # The sorted suffixes' windows, less the unique ones among them, are the repeated windows.
-    edges = (
+    return (
         suffixes.select("doc_id", "start", "end")
         .unionByName(unique_windows)
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("edges"))
     )
-    added = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return documents.join(edges, "doc_id", "left").mapInArrow(
-        partial(_cut_out, length=length, whole_characters=whole_characters),
-        StructType([*documents.drop("text").schema, *StructType.fromDDL(added)]),
-    )
 
 
 def _lead_count(length: int) -> int:
@@ -155,11 +250,11 @@ class _AnchorFinder:
         self.places = np.arange(size, dtype=np.uint64)
         self.place_mask = np.uint64((1 << size.bit_length()) - 1)
 
-    def runs(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    def runs(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Start, end, anchor and hash of each run of windows with one anchor, a part at a time."""
         hashed = self.length - self.leads + 1
         for base in range(0, len(text) - self.length + 1, WINDOWS_AT_ONCE):
-            data = np.frombuffer(text, np.uint8, offset=base)[: WINDOWS_AT_ONCE + self.length - 1]
+            data = text[base : base + WINDOWS_AT_ONCE + self.length - 1]
             sums = np.zeros(len(data) + 1, np.uint64)
             np.cumsum(data * self.powers[: len(data)], out=sums[1:])
             hashes = (sums[hashed:] - sums[:-hashed]) * self.inverses[: len(sums) - hashed]
@@ -178,14 +273,16 @@ class _AnchorFinder:
             yield edges[:-1], edges[1:], anchors + base, hashes[anchors].view(np.int64)
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _list_anchors(
+    batches: Iterator[pa.RecordBatch], unit: _Unit, length: int
+) -> Iterator[pa.RecordBatch]:
     """One row per run of windows with the same anchor, whose hash names its bucket."""
     finder = _AnchorFinder(length)
     for batch in cut_batches(batches, "text", 1 << 20):
         parts = [
             (np.full(len(starts), doc_id), starts, ends - starts, hashes)
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-            for starts, ends, _, hashes in finder.runs(text)
+            for starts, ends, _, hashes in finder.runs(unit.hashes(unit.split(text)))
         ]
         if parts:
             doc_ids, starts, windows, buckets = map(np.concatenate, zip(*parts))
@@ -195,7 +292,9 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             )
 
 
-def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut_suffixes(
+    batches: Iterator[pa.RecordBatch], unit: _Unit, length: int
+) -> Iterator[pa.RecordBatch]:
     """For each anchor that shares its bucket, the ``context`` that its windows cover.
 
     ``lead`` is the anchor's place in the context. In periodic text, such as a long line of dashes,
@@ -206,10 +305,10 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     schema = pa.schema(numbers | {"lead": pa.int32(), "context": pa.binary(), "copies": pa.int64()})
 
     def suffixes_of(document: dict) -> Iterator[tuple]:
-        text, lone_starts = document["text"], set(document["lone_starts"] or ())
-        for part in finder.runs(text):
+        text, lone_starts = unit.split(document["text"]), set(document["lone_starts"] or ())
+        for part in finder.runs(unit.hashes(text)):
             runs = (
-                ((bucket, anchor - start, text[start : end + length - 1]), start, end)
+                ((bucket, anchor - start, unit.join(text[start : end + length - 1])), start, end)
                 for start, end, anchor, bucket in zip(*(column.tolist() for column in part))
             )
             for suffix, copies in groupby(runs, key=lambda run: run[0]):
@@ -227,7 +326,9 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
 
-def _split_crowded_buckets(suffixes: DataFrame, length: int, bucket_rows: int) -> DataFrame:
+def _split_crowded_buckets(
+    suffixes: DataFrame, unit: _Unit, length: int, bucket_rows: int
+) -> DataFrame:
     """The same windows in buckets of at most ``bucket_rows`` rows, equal ones still together.
 
     Equal contexts of a crowded bucket are merged first. If it stays crowded, its windows are split
@@ -237,21 +338,25 @@ def _split_crowded_buckets(suffixes: DataFrame, length: int, bucket_rows: int) -
     finished, width, merged = [], _lead_count(length), False
     # At most one row in ``bucket_rows`` can name a crowded bucket, so few files hold them all.
     partitions = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    files = math.ceil(partitions / bucket_rows)
+    files, tasks = math.ceil(partitions / bucket_rows), partitions
     while not (merged and width == 1):
         sizes = suffixes.groupBy("bucket").agg(F.count("*").alias("crowd"))
-        crowded = sizes.where(F.col("crowd") > bucket_rows).repartition(files).checkpoint()
-        if crowded.isEmpty():
+        crowded = sizes.where(F.col("crowd") > bucket_rows)
+        crowded = (crowded.coalesce(tasks) if merged else crowded.repartition(files)).checkpoint()
+        crowded_rows = crowded.agg(F.sum("crowd")).first()[0]
+        if not crowded_rows:
             break
+        # Later rounds mostly have few rows, which are not worth a task and a file per partition.
+        tasks = min(partitions, math.ceil(crowded_rows / bucket_rows))
         marked = look_up_hot_keys(suffixes, crowded, "bucket", spread_by="doc_id")
         finished.append(marked.where(F.col("crowd").isNull()).drop("crowd"))
         suffixes = marked.where(F.col("crowd").isNotNull())
         if merged:
             width = math.ceil(width / 4)
             lead, context, band = F.col("lead"), F.col("context"), F.col("band")
-            last_lead = lead - (F.length(context) - length)
+            last_lead = lead - (unit.count(context) - length)
             high, low = F.least(lead, band + width - 1), F.greatest(last_lead, band)
-            common = context.substr(lead - band + 1, F.lit(length - width + 1))
+            common = unit.part(context, lead - band + 1, F.lit(length - width + 1))
             suffixes = suffixes.withColumn(
                 "band", F.explode(F.sequence(last_lead - last_lead % width, lead, F.lit(width)))
             ).select(
@@ -259,7 +364,7 @@ def _split_crowded_buckets(suffixes: DataFrame, length: int, bucket_rows: int) -
                 (F.col("start") + lead - high).alias("start"),
                 F.xxhash64(band, common).alias("bucket"),
                 high.alias("lead"),
-                context.substr(lead - high + 1, high - low + length).alias("context"),
+                unit.part(context, lead - high + 1, high - low + length).alias("context"),
                 "copies",
             )
         # Of the places of equal contexts only the first can matter.
@@ -271,6 +376,7 @@ def _split_crowded_buckets(suffixes: DataFrame, length: int, bucket_rows: int) -
                 F.min_by("start", place).alias("start"),
                 F.sum("copies").alias("copies"),
             )
+            .coalesce(tasks)
             .checkpoint()
         )
         merged = True
@@ -278,7 +384,7 @@ def _split_crowded_buckets(suffixes: DataFrame, length: int, bucket_rows: int) -
 
 
 def _sort_buckets(
-    batches: Iterator[pa.RecordBatch], length: int, keep_first: bool
+    batches: Iterator[pa.RecordBatch], unit: _Unit, length: int, keep_first: bool
 ) -> Iterator[pa.RecordBatch]:
     """Find the unique windows of a partition that is ordered by bucket, many buckets at a time."""
     waiting = None
@@ -287,13 +393,15 @@ def _sort_buckets(
         buckets = rows["bucket"].to_numpy()
         complete = np.searchsorted(buckets, buckets[-1])
         if complete:
-            yield _unique_windows(rows.slice(0, complete), length, keep_first)
+            yield _unique_windows(rows.slice(0, complete), unit, length, keep_first)
         waiting = rows.slice(complete)
     if waiting is not None:
-        yield _unique_windows(waiting, length, keep_first)
+        yield _unique_windows(waiting, unit, length, keep_first)
 
 
-def _unique_windows(rows: pa.RecordBatch, length: int, keep_first: bool) -> pa.RecordBatch:
+def _unique_windows(
+    rows: pa.RecordBatch, unit: _Unit, length: int, keep_first: bool
+) -> pa.RecordBatch:
     """The runs of windows that occur only once in these buckets, and so only once at all.
 
     With ``keep_first`` the first of several equal windows counts as such a one.
@@ -301,12 +409,13 @@ def _unique_windows(rows: pa.RecordBatch, length: int, keep_first: bool) -> pa.R
     if keep_first:
         anchors = rows["start"].to_numpy() + rows["lead"].to_numpy()
         rows = rows.take(np.lexsort([anchors, rows["doc_id"].to_numpy()]))
-    contexts, leads = rows["context"].to_pylist(), rows["lead"].to_numpy()
-    last_leads = leads - np.array([len(context) - length for context in contexts])
+    contexts, leads = unit.spell(rows["context"]), rows["lead"].to_numpy()
+    last_leads = leads - np.array([len(context) // unit.width - length for context in contexts])
     copies = rows["copies"].to_numpy()
-    anchored = list(zip(contexts, leads.tolist()))
+    anchored = list(zip(contexts, (leads * unit.width).tolist()))
     rank_after, shared_after = _suffix_array([text[lead:] for text, lead in anchored])
     rank_before, shared_before = _suffix_array([text[:lead][::-1] for text, lead in anchored])
+    shared_after, shared_before = shared_after // unit.width, shared_before // unit.width
 
     unique = np.zeros((len(rows), _lead_count(length)), bool)
     for lead in range(last_leads.min(), leads.max() + 1):
@@ -409,19 +518,41 @@ def _common_prefix(left: bytes, right: bytes) -> int:
     return size - (difference.bit_length() + 7) // 8
 
 
+def _repeated_runs(edges: list[int] | None) -> Iterator[tuple[int, int]]:
+    """The runs of repeated windows: those with an odd number of ``edges`` at or before them."""
+    flips = set()
+    for edge in edges or ():
+        flips ^= {edge}
+    flips = sorted(flips)
+    return zip(flips[::2], flips[1::2])
+
+
+def _count_covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Per document, how many words its repeated windows cover."""
+    for batch in batches:
+        counts = []
+        for edges in batch["edges"]:
+            count = reached = 0
+            for start, windows_end in _repeated_runs(edges.as_py()):
+                end = windows_end + length - 1
+                count += end - max(start, reached)
+                reached = end
+            counts.append(count)
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "n_repeated_words": pa.array(counts, pa.int64())}
+        )
+
+
 def _cut_out(
     batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Remove the repeated windows: those with an odd number of ``edges`` at or before them."""
+    """Remove the bytes that the repeated windows cover."""
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in cut_batches(batches, "text", 1 << 22):
         texts, all_spans, kept = batch["text"].to_pylist(), [], []
         for text, edges in zip(texts, batch["edges"].to_pylist()):
-            flips = set()
-            for edge in edges or ():
-                flips ^= {edge}
-            flips, spans = sorted(flips), []
-            for start, windows_end in zip(flips[::2], flips[1::2]):
+            spans = []
+            for start, windows_end in _repeated_runs(edges):
                 end = windows_end + length - 1
                 while whole_characters and start > 0 and text[start] & 0xC0 == 0x80:
                     start -= 1

@@ -30,6 +30,17 @@ def plain_removal(texts: list, length: int, keep_first: bool = False) -> list[tu
     return results
 
 
+def plain_word_counts(texts: list, length: int) -> list[int]:
+    """Per text, how many words lie in runs of words that occur more than once."""
+    all_words = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
+    all_runs = [[tuple(w[i : i + length]) for i in range(len(w) - length + 1)] for w in all_words]
+    counts = Counter(run for runs in all_runs for run in runs)
+    return [
+        len({i + j for i, run in enumerate(runs) if counts[run] > 1 for j in range(length)})
+        for runs in all_runs
+    ]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b"a" * 31]), max_size=6), max_size=40))
 def test_deep_shallow_sort_orders_strings_with_long_common_prefixes(parts):
@@ -51,14 +62,50 @@ def test_passages_of_400_bytes_go_and_shorter_ones_stay(spark, tmp_path):
     rows = list(enumerate(texts))
     tables = write_tables(tmp_path, documents=[*rows, rows[-3], (None, halves)])
 
+    words = plain_word_counts(texts, 51)
     expected = [
         (i, len((texts[i] or "").encode()), sum(b - a for a, b in spans), len(spans), *left)
         for i, (spans, kept) in enumerate(plain_removal(texts, 400))
-        for left in [(hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))]
+        for left in [(hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"), words[i])]
     ]
     assert sorted(repeats.repeated_passages(spark, tables).collect()) == expected
 
 
+def test_passages_of_over_50_words_are_reported_however_few_their_bytes(spark, tmp_path):
+    short, fifty = [str(n) for n in range(51)], [f"w{n}" for n in range(50)]
+    long_text = prose(random.Random(5), repeats.WINDOWS_AT_ONCE + 100)
+    texts = [
+        f"before {' '.join(short)} after",
+        "\r\n\t".join(short),
+        f"one {' '.join(fifty)} two",
+        f"three {' '.join(fifty)} four",
+        None,
+        long_text,
+        " ".join(long_text.split()[-140:-80]),
+    ]
+    tables = write_tables(tmp_path, documents=enumerate(texts))
+    found = sorted(repeats.repeated_passages(spark, tables).collect())
+    assert [row.n_repeated_words for row in found] == [51, 51, 0, 0, 0, 60, 60]
+    assert [row.text for row in found[:4]] == texts[:4]
+
+
+@pytest.mark.parametrize("length, bucket_rows", [(1, 1), (9, 2), (20, 2000)])
+def test_repeated_words_are_counted_exactly_in_any_bucket(spark, length, bucket_rows):
+    generator = random.Random(length)
+
+    def noise() -> str:
+        # The last two words have the same CRC-32.
+        words = ["a", "aé", "a\u00a0a", "plumless", "buckeroo"]
+        return " ".join(generator.choices(words, k=generator.randrange(30)))
+
+    texts = [f"{noise()} a line that\tnearly  every text shares {noise()}" for _ in range(120)]
+    texts += [texts[0]] * 20 + [*ODD_TEXTS, "ha " * 70]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = repeats.count_repeated_words(table, length, bucket_rows)
+    expected = [(i, count) for i, count in enumerate(plain_word_counts(texts, length)) if count]
+    assert sorted(found.collect()) == expected
+
+
 @pytest.mark.parametrize(
     "length, bucket_rows, keep_first",
     [(1, 1, False), (14, 2, False), (48, 5, False), (15, 4, True)],
